@@ -1,0 +1,24 @@
+"""Merging delivered schedule versions into the stored clean flights."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from flightloom.feeds import FLIGHTS
+from flightloom.operators.cleanse import flight_changes, label_changes
+from flightloom.sources.scratch import job_scratch, materialize
+from flightloom.sources.store import Store
+
+
+def merge_flights(target: Store, arrivals: DataFrame) -> DataFrame:
+    """Insert new flights and replace superseded ones, and return all flights with their ``change``.
+
+    Only the winners are written, in one commit, so a stop leaves the old or the new state. The
+    better version wins whenever it arrived, so merging the same rows again changes nothing.
+    """
+    table = FLIGHTS.clean_table
+    with job_scratch(target.spark), target.commit() as commit:
+        before = commit.read(table)
+        changes = flight_changes(before, materialize(arrivals, "arrived-flights"))
+        commit.upsert(table, changes, ["raw_flight_id"])
+    return label_changes(before, target.read(table))
