@@ -122,6 +122,18 @@ def load_json(raw: Store, files: DataFrame) -> None:
         _record(commit, outcomes, "json", accepted="well_formed")
 
 
+def backfill(raw: Store, path: str, feed: Feed) -> None:
+    """Append bulk CSV exports, which may be too large to be read as whole files, to a raw table.
+
+    One bad line fails the whole load. A path that was loaded before is skipped.
+    """
+    with raw.commit() as commit:
+        done = commit.notes.setdefault("backfills", [])
+        if path not in done:
+            commit.append(feed.table, csv_files.scan_csv(raw.spark, path, feed))
+            done.append(path)
+
+
 def reshred(raw: Store, feed: Feed) -> None:
     """Create or replace a JSON feed's typed table from its documents, as after a schema change."""
     with raw.commit() as commit:

@@ -104,7 +104,7 @@ def scan_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     lines = spark.read.csv(path, "line string", header=True, sep="\x00\x01", quote="")
     refuse = f"raise_error(concat('Bad {feed.table} line: ', array_join(fields, ',')))"
     return (
-        lines.selectExpr("explode(array(split(line, ','))) AS fields")
+        lines.selectExpr("_metadata.file_name", "explode(array(split(line, ','))) AS fields")
         .where(f"IF({_is_bad(feed)}, {refuse}, true)")
-        .selectExpr(*_values(feed))
+        .selectExpr("file_name", *_values(feed))
     )

@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 
 from flightloom.session import build_session, session_settings
+from flightloom.sources.store import Store
+from tests.messy import messy_tables
+from tests.support import write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +38,19 @@ def no_broadcast(spark):
     """Plan as if every table were too large to broadcast."""
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture(scope="session")
+def messy():
+    """Awkward rows for every input table."""
+    return messy_tables(seed=2)
+
+
+@pytest.fixture(scope="session")
+def messy_dir(spark, tmp_path_factory, messy) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("messy"), messy)
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store(spark, str(tmp_path / "store"))
