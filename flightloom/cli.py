@@ -9,19 +9,18 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from flightloom.feeds import CSV_FEEDS, JSON_FEEDS
-from flightloom.operators.integrity import integrity_report
-from flightloom.operators.star import DEFAULT_CALENDAR, Calendar
 from flightloom.plans import load
-from flightloom.plans.build import build_warehouse
+from flightloom.plans.build import build_warehouse, check_star, refresh_warehouse
 from flightloom.plans.catalog import Catalog
-from flightloom.plans.curated import refresh_star
 from flightloom.plans.dashboard import overview_tiles, refresh_dashboard
 from flightloom.plans.publish import READABLE_LAYERS, inventory, publish
 from flightloom.plans.warehouse import Warehouse
+from flightloom.queries.context import STAGED_TABLES
 from flightloom.queries.registry import QUERIES
+from flightloom.schema import DEFAULT_CALENDAR, Calendar
 from flightloom.session import build_session
 from flightloom.sources.landing import read_landing, stream_landing
-from flightloom.sources.tables import LEXICON, STAGED_CSV, STAGED_JSON, read_table, stream_table
+from flightloom.sources.tables import LEXICON, read_table, stream_table
 from flightloom.streaming.cycles import CATCH_UP, REFRESH_INTERVAL
 from flightloom.streaming.service import follow
 
@@ -35,13 +34,15 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.catalog_prefix)
 
 
-def _deliveries(spark: SparkSession, args: Namespace, as_stream: bool = False) -> list[DataFrame]:
+def _deliveries(
+    spark: SparkSession, args: Namespace, as_stream: bool = False
+) -> dict[str, DataFrame]:
     """The CSV and the JSON deliveries, from a landing folder or from staged tables."""
     if args.landing:
         read = stream_landing if as_stream else read_landing
-        return [read(spark, args.landing, suffix) for suffix in ("csv", "json")]
+        return {kind: read(spark, args.landing, kind) for kind in STAGED_TABLES}
     read = stream_table if as_stream else read_table
-    return [read(spark, args.staged, table) for table in (STAGED_CSV, STAGED_JSON)]
+    return {kind: read(spark, args.staged, table) for kind, table in STAGED_TABLES.items()}
 
 
 def _emit(rows: DataFrame, output: str | None = None) -> None:
@@ -57,25 +58,20 @@ def _build(spark: SparkSession, args: Namespace) -> None:
     if args.history:
         warehouse.attach_history(args.history)
     calendar = Calendar(args.calendar_start, args.calendar_days)
-    print(build_warehouse(warehouse, *_deliveries(spark, args), args.as_of, calendar).asDict())
+    print(build_warehouse(warehouse, _deliveries(spark, args), args.as_of, calendar).asDict())
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Load new files and take them into the star schema, keeping its keys."""
-    warehouse = _warehouse(spark, args)
-    csv_files, json_files = _deliveries(spark, args)
-    load.load_csv(warehouse.raw, csv_files)
-    load.load_json(warehouse.raw, json_files)
-    refresh_star(warehouse.curated, warehouse.raw_feeds())
-    Catalog(warehouse)
+    print(refresh_warehouse(_warehouse(spark, args), _deliveries(spark, args)).asDict())
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Stream new files into the raw and staging layers, the audit log and the monitors."""
     warehouse = _warehouse(spark, args)
-    Catalog(warehouse)
+    Catalog.register(warehouse)
     every = CATCH_UP if args.once else timedelta(seconds=args.seconds)
-    follow(warehouse, *_deliveries(spark, args, as_stream=True), args.as_of.year, every)
+    follow(warehouse, _deliveries(spark, args, as_stream=True), args.as_of.year, every)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -90,8 +86,7 @@ def _reshred(spark: SparkSession, args: Namespace) -> None:
 
 def _check(spark: SparkSession, args: Namespace) -> int:
     """Run the grain and orphan checks. The exit code is 1 if either finds rows."""
-    star = _warehouse(spark, args).curated.snapshot().read
-    report = integrity_report(star("fact_disruption_event"), star("fact_flight_operation")).first()
+    report = check_star(_warehouse(spark, args))
     print(report.asDict())
     return 0 if report.passed else 1
 
@@ -110,7 +105,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL over the raw, stg and curated names."""
-    _emit(Catalog(_warehouse(spark, args)).sql(args.text), args.output)
+    _emit(Catalog.register(_warehouse(spark, args)).sql(args.text), args.output)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -138,8 +133,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def command(run: Callable, *parents: ArgumentParser) -> ArgumentParser:
-        name = run.__name__.lstrip("_")
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        name, purpose = run.__name__.lstrip("_"), run.__doc__
+        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
         added.set_defaults(run=run)
         return added
 

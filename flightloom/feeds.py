@@ -6,6 +6,7 @@ four cannot drift apart. Rules are SQL text because catalog views need them in t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 TIMESTAMP = "timestamp_ntz"
@@ -87,6 +88,25 @@ class Feed:
     def reject_view(self) -> str:
         return f"rejected_{self.name}"
 
+    @property
+    def flattening(self) -> list[str]:
+        """The select list that turns a raw row into flat rows."""
+        return [f"{sql} AS {name}" for field in self.fields for name, sql in field.flat.items()]
+
+    def normalisation(self, columns: Sequence[str]) -> list[str]:
+        """The select list that gives the named flat columns their clean values."""
+        rewrites = {name: field.clean for field in self.fields for name in field.flat}
+        return [f"{rewrites.get(name, KEEP).format(name)} AS {name}" for name in columns]
+
+    def conditions(self, current_year: int | None = None) -> dict[str, str]:
+        """Each rule's condition by its reason. Without a ``current_year`` the clock decides."""
+        year = "year(current_date())" if current_year is None else int(current_year)
+        return {rule.reason: f"({rule.holds.format(current_year=year)})" for rule in self.rules}
+
+    def validity(self, current_year: int | None = None) -> str:
+        """All rules as one condition."""
+        return f"({' AND '.join(self.conditions(current_year).values())})"
+
 
 AIRCRAFT = Feed(
     "aircraft",

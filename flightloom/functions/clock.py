@@ -1,45 +1,52 @@
-"""Arithmetic on zoneless timestamps, as SQL text.
+"""Arithmetic on zoneless timestamps.
 
 ``date_trunc``, ``date_format`` and ``timestampdiff`` pass through the session time zone, which
-moves wall-clock times that fall into a daylight-saving gap. These expressions never do.
+moves wall-clock times that fall into a daylight-saving gap. These functions never do.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from flightloom.feeds import TIMESTAMP
 
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_MICROSECOND = "INTERVAL '0.000001' SECOND"
+MICROSECOND = timedelta(microseconds=1)
 
 
-def microseconds(span: timedelta) -> int:
-    return span // timedelta(microseconds=1)
+def wall_clock(moment: date) -> Column:
+    """A date or a datetime as a zoneless timestamp, exactly as written."""
+    return F.lit(moment.isoformat()).cast(TIMESTAMP)
 
 
-def epoch_micros(timestamp: str) -> str:
+def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970."""
-    return f"CAST(CAST({timestamp} - {EPOCH} AS DECIMAL(19, 6)) * 1000000 AS BIGINT)"
+    return F.call_function("div", time - F.expr(EPOCH), F.lit(MICROSECOND))
 
 
-def floor_time(timestamp: str, step: timedelta) -> str:
-    """The last multiple of ``step`` at or before a time."""
-    return f"({timestamp} - pmod({epoch_micros(timestamp)}, {microseconds(step)}) * {_MICROSECOND})"
+def minutes_between(start: Column, end: Column) -> Column:
+    """The minutes from ``start`` to ``end``, with fractions."""
+    return (end - start).cast("bigint") / 60
 
 
-def ceil_time(timestamp: str, step: timedelta) -> str:
-    """The first multiple of ``step`` at or after a time."""
-    rest = f"pmod(-{epoch_micros(timestamp)}, {microseconds(step)})"
-    return f"({timestamp} + {rest} * {_MICROSECOND})"
+def floor_time(time: Column, step: timedelta) -> Column:
+    """The last multiple of ``step`` at or before a time."""
+    return time - F.pmod(epoch_micros(time), step // MICROSECOND) * F.lit(MICROSECOND)
 
 
-def interval(span: timedelta) -> str:
-    return f"({microseconds(span)} * {_MICROSECOND})"
+def ceil_time(time: Column, step: timedelta) -> Column:
+    """The first multiple of ``step`` at or after a time."""
+    return time + F.pmod(-epoch_micros(time), step // MICROSECOND) * F.lit(MICROSECOND)
 
 
-def month_start(timestamp: str) -> str:
-    return f"trunc(CAST({timestamp} AS DATE), 'month')"
+def month_start(time: Column) -> Column:
+    """The first day of a time's month."""
+    return F.trunc(time.cast("date"), "month")
 
 
-def to_the_second(timestamp: str) -> str:
+def to_the_second(time: Column) -> Column:
     """The text ``yyyy-MM-dd HH:mm:ss``."""
-    return f"substring_index(CAST({timestamp} AS STRING), '.', 1)"
+    return F.substring_index(time.cast("string"), ".", 1)

@@ -1,59 +1,55 @@
-"""Turning delivered text into typed values, as SQL text. Nothing here fails on bad input."""
+"""What delivered text must look like, and how it becomes typed values. Bad input never raises."""
 
 from __future__ import annotations
 
-from flightloom.feeds import TIMESTAMP, Field
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_TIME = r"\d\d:\d\d:\d\d"
-_CSV_TIMESTAMP = rf"r'\A{_DATE} {_TIME}\z'"
-_JSON_TIMESTAMP = rf"r'\A{_DATE}[T ]{_TIME}(\.\d+)?\z'"
-_INTEGER = r"r'\A-?\d+\z'"
+from flightloom.feeds import TIMESTAMP, Feed, Field
 
+# Days that exist in the calendar, and times of day. With these, one pass of a regular expression
+# validates a whole file without splitting it.
+_DAY_OF_ANY_YEAR = (
+    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])"
+    r"|(?:0[13-9]|1[0-2])-(?:29|30)"
+    r"|(?:0[13578]|1[02])-31"
+)
+_MULTIPLE_OF_FOUR = r"(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = rf"\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"
+_DATE = rf"(?:(?!0000)\d{{4}}-(?:{_DAY_OF_ANY_YEAR})|(?:{_LEAP_YEAR})-02-29)"
+_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+
+INTEGER = r"-?\d+"
 
-def csv_fault(field: Field, text: str) -> str:
-    """Why a CSV value does not fit its column, or null if it does. An empty value always fits."""
-    faults = {}
-    if field.type == TIMESTAMP:
-        impossible = f"try_cast({text} AS {TIMESTAMP}) IS NULL"
-        faults["BAD_TIMESTAMP"] = f"{text} NOT RLIKE {_CSV_TIMESTAMP} OR {impossible}"
-    elif field.type != "string":
-        faults["BAD_NUMBER"] = f"{text} NOT RLIKE {_INTEGER}"
-        faults["TOO_WIDE"] = f"length(replace({text}, '-')) > {field.width}"
-    elif field.width:
-        faults["TOO_WIDE"] = f"length({text}) > {field.width}"
-    branches = "".join(f" WHEN {condition} THEN '{fault}'" for fault, condition in faults.items())
-    return f"CASE WHEN {text} = '' THEN CAST(NULL AS STRING){branches} END"
 
+def exactly(pattern: str) -> str:
+    """A pattern that must match a whole text."""
+    return rf"\A(?:{pattern})\z"
 
-def csv_value(field: Field, text: str) -> str:
-    """A CSV value in its column's type. Empty is null, and spaces stay."""
-    return f"try_cast(nullif({text}, '') AS {field.type})"
 
+def csv_value_pattern(field: Field) -> str:
+    """The CSV values that fit a column's type and width. The empty value always fits."""
+    width = field.width or ""
+    if field.type == TIMESTAMP:
+        return f"(?:{_DATE} {_TIME})?"
+    if field.type == "string":
+        return rf"[^,\n]{{0,{width}}}"
+    return rf"(?:-?\d{{1,{width}}})?"
 
-def _json_text(document: str, *keys: str) -> str:
-    return f"try_variant_get({document}, '$.{'.'.join(keys)}', 'string')"
 
+def csv_line_pattern(feed: Feed) -> str:
+    """The CSV lines that have a fitting value for each column of a feed."""
+    return ",".join(map(csv_value_pattern, feed.fields))
 
-def json_value(field: Field, document: str) -> str:
-    """A document's value for a column; null if it is missing or unreadable.
 
-    Keys are case-sensitive. Numbers may be quoted, and fractions are rounded half away from zero.
-    In a text column, a value that is no string becomes compact JSON.
+def json_value(field: Field, text: Column) -> Column:
+    """A document's value, given as text, in its column's type; null if it is unreadable.
+
+    Times are zoneless ISO, with ``T`` or a space. Fractions of numbers round half away from zero.
     """
-    if field.members:
-        members = (f"{_json_text(document, field.name, name)} AS {name}" for name in field.members)
-        return f"struct({', '.join(members)})"
-    if field.repeated:
-        return f"try_variant_get({document}, '$.{field.name}', 'array<string>')"
-    text = _json_text(document, field.name)
     if field.type == "string":
         return text
     if field.type == TIMESTAMP:
-        return f"try_cast(regexp_extract({text}, {_JSON_TIMESTAMP}, 0) AS {TIMESTAMP})"
-    return f"try_cast(try_cast({text} AS DECIMAL(38, 0)) AS {field.type})"
-
-
-def json_is_unreadable(field: Field, document: str) -> str:
-    """Whether a document has a value for a number or time column that is neither."""
-    return f"({_json_text(document, field.name)} IS NOT NULL AND {json_value(field, document)} IS NULL)"
+        iso = exactly(rf"{_DATE}[T ]{_TIME}(?:\.\d+)?")
+        return F.regexp_extract(text, iso, 0).try_cast(TIMESTAMP)
+    return text.try_cast("decimal(38, 0)").try_cast(field.type)

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Minutes of delay that a flight must exceed to count as delayed, and as high risk.
 DELAYED_AFTER = 15
 HIGH_RISK_AFTER = 30
 
-DELAY_OR_ZERO = "coalesce(delay_minutes, 0)"
-IS_DELAYED = f"delay_minutes > {DELAYED_AFTER}"
+ON_TIME_PERCENTAGE = """
+    ((20000 * (total_flights - delayed_flights) + total_flights)
+     DIV (2 * nullif(total_flights, 0))) / 100D"""
+"""SQL for the share that is not delayed, rounded half up to two places, or null without rows.
+Whole-number arithmetic keeps exact halves from tipping the wrong way in floating point."""
+
 
+def delay_or_zero() -> Column:
+    """An event's delay. One that states none counts as on time."""
+    return F.coalesce("delay_minutes", F.lit(0))
 
-def on_time_percentage(total: str, delayed: str) -> str:
-    """SQL for the share that is not delayed, rounded half up to two places; null without rows.
 
-    Whole-number arithmetic keeps exact halves from tipping the wrong way in floating point.
-    """
-    return f"((20000 * ({total} - {delayed}) + {total}) DIV (2 * nullif({total}, 0))) / 100D"
+def is_delayed(minutes: str = "delay_minutes") -> Column:
+    """Whether a column of minutes is over the threshold, or null if it is null."""
+    return F.col(minutes) > DELAYED_AFTER

@@ -9,8 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[\p{L}\p{N}]+"
-SEPARATOR = r"[^\p{L}\p{N}]+"
-DIGIT = r"\p{N}"
+WORD_WITHOUT_DIGITS = r"(?<![\p{L}\p{N}])\p{L}++(?!\p{N})"
+_SEPARATOR = r"[^\p{L}\p{N}]+"
 _SENTENCE_BREAK = r"(?<=[.!?])\s+"
 
 # Words that say nothing about what a question asks for.
@@ -20,14 +20,29 @@ STOP_WORDS = frozenset(
 )
 
 
-def words(text: str) -> str:
-    """SQL for a text's runs of Unicode letters and digits, in lower case."""
-    return f"transform(regexp_extract_all({text}, r'{WORD}', 0), word -> lower(word))"
+def tidy(column: str) -> Column:
+    """A code in upper case and without surrounding spaces."""
+    return F.trim(F.upper(column))
 
 
-def sentences(text: str) -> str:
-    """SQL for a text's sentences, which end at white space after ``.``, ``!`` or ``?``."""
-    return f"split({text}, r'{_SENTENCE_BREAK}')"
+def words(text: Column, pattern: str = WORD) -> Column:
+    """A text's words in lower case. By default a word is a run of Unicode letters and digits."""
+    return F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), F.lower)
+
+
+def words_and_separators(text: Column) -> Column:
+    """A text cut at every word boundary, so that joining the pieces restores it."""
+    return F.regexp_extract_all(text, F.lit(f"{WORD}|{_SEPARATOR}"), 0)
+
+
+def sentences(text: Column) -> Column:
+    """A text's sentences, which end at white space after ``.``, ``!`` or ``?``."""
+    return F.split(text, _SENTENCE_BREAK)
+
+
+def capitalised(word: Column) -> Column:
+    """A word with its first letter in upper case and the others as they are."""
+    return F.concat(F.upper(F.substring(word, 1, 1)), F.substr(word, F.lit(2)))
 
 
 def keywords(question: str) -> list[str]:
@@ -35,11 +50,11 @@ def keywords(question: str) -> list[str]:
     return sorted({word.lower() for word in re.findall(r"[^\W_]+", question)} - STOP_WORDS)
 
 
-def fill(template: str, **values: str) -> Column:
-    """Fill each ``{name}`` with the SQL given for it, or else its column. Any null gives null."""
+def fill(template: str, **values: Column) -> Column:
+    """Fill each ``{name}`` with the value given for it, or else its column. Any null gives null."""
     parts = []
     for literal, name, _, _ in Formatter().parse(template):
         parts.append(F.lit(literal))
         if name:
-            parts.append(F.expr(f"STRING({values.get(name, name)})"))
+            parts.append(values[name] if name in values else F.col(name).cast("string"))
     return F.concat(*parts)

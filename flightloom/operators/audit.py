@@ -1,82 +1,71 @@
-"""Counting what cleansing keeps, rejects and loses.
+"""The audit log of the flights feed: how many rows were delivered, kept and rejected.
 
 Rejected flights are counted from one summary row per raw id rather than listed, so no count needs
-a ranking window and hot ids shrink before the shuffle.
+a ranking window and hot ids shrink before the shuffle. Summaries of different deliveries can be
+merged, which lets streams and replays update the counts without recounting.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightloom import feeds
-from flightloom.feeds import FEEDS, FLIGHTS, TIDY, Feed
-from flightloom.functions.clock import ceil_time
-from flightloom.operators.cleanse import FLIGHT_VERSION, flatten, passes, rule_conditions
-from flightloom.operators.frames import union_all
+from flightloom.feeds import FLIGHTS
+from flightloom.functions.clock import ceil_time, wall_clock
+from flightloom.operators.cleanse import flight_version, passes
+from flightloom.operators.frames import labelled, totals, union_all
 from flightloom.operators.timeline import running
-from flightloom.sources.tables import FeedRows
 
 AUDIT_INTERVAL = timedelta(minutes=5)
+AUDITED_TABLE = FLIGHTS.table.upper()
+COUNTS = ("total_records", "valid_records", "invalid_records")
 AUDIT_SCHEMA = (
     "table_name string, load_ts timestamp_ntz, "
     "total_records bigint, valid_records bigint, invalid_records bigint"
 )
 
-# What one raw flight id adds to each audit count, given its summary.
-COUNTS = {
-    "total_records": "versions",
-    "valid_records": "BIGINT(any_valid)",
-    "invalid_records": "versions - BIGINT(leader.passes IS NOT FALSE)",
-}
-
 # How two summaries of the same id combine.
-_SUMMARY = {"versions": "sum", "any_valid": "max", "leader": "min"}
-
-# The id by which feeds refer to a parent feed.
-_PARENTS = (
-    (
-        FLIGHTS,
-        "flight_id",
-        (feeds.CREW, feeds.GATES, feeds.TURNAROUNDS, feeds.EVENTS, feeds.ALERTS),
-    ),
-    (feeds.AIRCRAFT, "aircraft_id", (FLIGHTS, feeds.MAINTENANCE)),
-)
-
-
-def _total(value: str, name: str) -> str:
-    return f"coalesce(sum({value}), 0) AS {name}"
+_SUMMARY = {"versions": F.sum, "any_valid": F.max, "leader": F.min}
 
 
 def summarise_versions(raw_flights: DataFrame, *extra_keys: str) -> DataFrame:
     """Per raw flight id: its number of rows, whether any is valid, and the one that ranks first."""
+    verdict = passes(FLIGHTS)
+    named_in_rules = [column for column in FLIGHTS.columns if column in FLIGHTS.validity()]
     return raw_flights.groupBy("flight_id", *extra_keys).agg(
-        F.expr("count(*) AS versions"),
-        F.expr(f"max({passes(FLIGHTS)} IS TRUE) AS any_valid"),
-        F.expr(f"min({FLIGHT_VERSION}) AS leader"),
+        F.count("*").alias("versions"),
+        F.max(verdict.eqNullSafe(True)).alias("any_valid"),
+        F.min(flight_version(named_in_rules).withField("passes", verdict)).alias("leader"),
     )
 
 
 def merge_summaries(summaries: DataFrame) -> DataFrame:
     """Combine summaries of different deliveries into one per id."""
-    merged = (F.expr(f"{how}({column}) AS {column}") for column, how in _SUMMARY.items())
+    merged = (combine(column).alias(column) for column, combine in _SUMMARY.items())
     return summaries.groupBy("flight_id").agg(*merged)
 
 
+def counts_of_summary() -> dict[str, Column]:
+    """What one summary adds to each count. All versions are rejected but a blameless leader."""
+    versions = F.col("versions")
+    return {
+        "total_records": versions,
+        "valid_records": F.col("any_valid").cast("bigint"),
+        "invalid_records": F.when(~F.col("leader.passes"), versions).otherwise(versions - 1),
+    }
+
+
 def contributions(summaries: DataFrame, sign: int = 1) -> DataFrame:
     """What each summary adds to the audit counts, or with a negative sign takes away."""
-    return summaries.selectExpr(*(f"{sign} * ({sql}) AS {name}" for name, sql in COUNTS.items()))
+    return summaries.select(*((n * sign).alias(name) for name, n in counts_of_summary().items()))
 
 
 def audit_row(counts: DataFrame, load_ts: datetime) -> DataFrame:
     """One audit row that adds up partial counts."""
-    return counts.selectExpr(
-        f"'{FLIGHTS.table.upper()}' AS table_name",
-        f"TIMESTAMP_NTZ '{load_ts.replace(tzinfo=None).isoformat()}' AS load_ts",
-        *(_total(name, name) for name in COUNTS),
-    )
+    summed = counts.select(wall_clock(load_ts).alias("load_ts"), *totals(*COUNTS))
+    return labelled(summed, table_name=AUDITED_TABLE)
 
 
 def audit_flights(raw_flights: DataFrame, load_ts: datetime) -> DataFrame:
@@ -91,110 +80,21 @@ def replay_audit(
 
     ``delivered`` holds the rows they loaded, and both have an ``arrived_ts``. There is one row per
     tick with a file. Instead of recounting at every tick, each id reports how its own counts change
-    at the ticks that touch it, and the changes are summed up over time.
+    at the ticks that touch it, and the changes are summed up over time. The initial rows have no
+    tick, which sorts them first.
     """
-    tick = f"{ceil_time('arrived_ts', every)} AS load_ts"
-    arrivals = summarise_versions(union_all([initial, delivered.selectExpr("*", tick)]), "load_ts")
-    history = "OVER (PARTITION BY flight_id ORDER BY load_ts NULLS FIRST)"
+    tick = ceil_time(F.col("arrived_ts"), every).alias("load_ts")
+    history = Window.partitionBy("flight_id").orderBy("load_ts")
     changes = (
-        arrivals.selectExpr(
-            "flight_id", "load_ts", *(f"{how}({c}) {history} AS {c}" for c, how in _SUMMARY.items())
-        )
-        .selectExpr("flight_id", "load_ts", *(f"{sql} AS {name}" for name, sql in COUNTS.items()))
-        .selectExpr("load_ts", *(f"{c} - lag({c}, 1, 0) {history} AS {c}" for c in COUNTS))
+        summarise_versions(union_all([initial, delivered.select("*", tick)]), "load_ts")
+        .withColumns({column: how(column).over(history) for column, how in _SUMMARY.items()})
+        .withColumns(counts_of_summary())
+        .select("load_ts", *((F.col(n) - F.lag(n, 1, 0).over(history)).alias(n) for n in COUNTS))
     )
-    ticks = (
-        union_all([changes, files.selectExpr(tick)])
-        .groupBy("load_ts")
-        .agg(*(F.expr(_total(name, name)) for name in COUNTS))
-    )
-    return (
-        running(ticks, [], "load_ts", dict.fromkeys(COUNTS, "sum"))
-        .where("load_ts IS NOT NULL")
-        .selectExpr(
-            f"'{FLIGHTS.table.upper()}' AS table_name",
-            "load_ts",
-            *(f"running_{name} AS {name}" for name in COUNTS),
-        )
-    )
-
-
-def reconcile(raw: DataFrame, clean: DataFrame, feed: Feed, current_year: int | None) -> DataFrame:
-    """One row that accounts for all raw rows of a feed, given its stored clean table.
-
-    ``raw_rows = clean_rows + rejected_rows - in_both + in_neither`` unless that table is stale.
-    """
-    if feed is FLIGHTS:
-        outcomes = summarise_versions(raw).selectExpr(
-            "versions AS raw_rows",
-            f"{COUNTS['invalid_records']} AS rejected_rows",
-            "BIGINT(any_valid AND leader.passes IS NOT TRUE) AS in_both",
-            "BIGINT(leader.passes IS NULL) AS in_neither",
-        )
-    else:
-        verdict = passes(feed, current_year)
-        outcomes = flatten(raw, feed).selectExpr(
-            "1L AS raw_rows",
-            f"BIGINT({verdict} IS FALSE) AS rejected_rows",
-            "0L AS in_both",
-            f"BIGINT({verdict} IS NULL) AS in_neither",
-        )
-    counts = ("raw_rows", "clean_rows", "rejected_rows", "in_both", "in_neither")
-    return union_all([outcomes, clean.selectExpr("1L AS clean_rows")]).selectExpr(
-        f"'{feed.name}' AS feed", *(_total(name, name) for name in counts)
-    )
-
-
-def reject_reasons(raw: FeedRows, current_year: int | None = None) -> DataFrame:
-    """How many rows of each feed break each rule. A row counts under every rule that it breaks."""
-
-    def broken_rules(feed: Feed) -> DataFrame:
-        conditions = rule_conditions(feed, current_year).items()
-        counts = ", ".join(f"'{reason}', count_if(NOT {holds})" for reason, holds in conditions)
-        rows = flatten(raw(feed), feed)
-        return rows.selectExpr(f"'{feed.name}' AS feed", f"map({counts}) AS counts")
-
-    superseded = raw(FLIGHTS).selectExpr(
-        f"'{FLIGHTS.name}' AS feed",
-        "map('superseded', count(flight_id) - count(DISTINCT flight_id)) AS counts",
-    )
-    return (
-        union_all([*map(broken_rules, FEEDS), superseded])
-        .selectExpr("feed", "explode(counts) AS (reason, rejected_rows)")
-        .where("rejected_rows > 0")
-    )
-
-
-def unmatched_references(clean: FeedRows) -> DataFrame:
-    """Per feed, the clean rows whose parent is unknown, and how many a tidied id would save.
-
-    Parent ids are always tidy, so a single lookup of the tidied id answers both questions.
-    """
-
-    def against(parent: Feed, column: str, children: tuple[Feed, ...]) -> DataFrame:
-        mentions = union_all(
-            clean(child).selectExpr(f"'{child.name}' AS feed", f"{column} AS written")
-            for child in children
-        )
-        ids = (
-            mentions.selectExpr("*", f"{TIDY.format('written')} AS tidy")
-            .groupBy("feed", "tidy")
-            .agg(F.expr("count(*) AS uses"), F.expr("count_if(written != tidy) AS untidy"))
-        )
-        known = clean(parent).selectExpr(f"{column} AS tidy", "true AS known").distinct()
-        outcomes = ids.join(known, "tidy", "left").selectExpr(
-            "feed",
-            "uses AS clean_rows",
-            "IF(known, untidy, uses) AS unmatched_rows",
-            "IF(known, untidy, 0) AS fixable_rows",
-        )
-        names = F.explode(F.lit([child.name for child in children])).alias("feed")
-        even_if_empty = outcomes.sparkSession.range(1, numPartitions=1).select(names)
-        return union_all([outcomes, even_if_empty]).selectExpr("*", f"'{parent.name}' AS parent")
-
-    counts = ("clean_rows", "unmatched_rows", "fixable_rows")
-    return (
-        union_all(against(*link) for link in _PARENTS)
-        .groupBy("feed", "parent")
-        .agg(*(F.expr(_total(name, name)) for name in counts))
+    ticks = union_all([changes, files.select(tick)]).groupBy("load_ts").agg(*totals(*COUNTS))
+    cumulative = (
+        running(ticks, [], "load_ts", dict.fromkeys(COUNTS, F.sum))
+        .dropna(subset="load_ts")
+        .select("load_ts", *(F.col(f"running_{name}").alias(name) for name in COUNTS))
     )
+    return labelled(cumulative, table_name=AUDITED_TABLE)

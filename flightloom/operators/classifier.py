@@ -1,122 +1,130 @@
-"""Logistic regression over numeric and categorical columns: MLlib fits it, plain columns score it."""
+"""Logistic regression over numeric and categorical columns, as an MLlib pipeline."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightloom.sources.scratch import materialize
+
 MAX_LEVELS = 40
 """How many of a category's commonest values get a weight. Rarer values share the baseline."""
 
-WEIGHT_DECIMALS = 4
+PROBABILITY_DECIMALS = 4
 """Tasks finish in any order, which stirs the last digits of a fit. Rounding makes it repeatable."""
 
 
-def _commonest(rows: DataFrame, columns: Sequence[str]) -> list[list[str]]:
-    """Each column's commonest non-null values, at most ``MAX_LEVELS`` of them, commonest first."""
-    values = ", ".join(f"STRING({column})" for column in columns)
-    ranking = Window.partitionBy("feature").orderBy(F.desc("count"), "value")
-    leading = (
-        rows.selectExpr(f"posexplode(array({values})) AS (feature, value)")
-        .where("value IS NOT NULL")
-        .groupBy("feature", "value")
-        .count()
-        .select("feature", F.row_number().over(ranking).alias("place"), "value")
-        .where(f"place <= {MAX_LEVELS}")
-    )
-    levels = [[] for _ in columns]
-    for feature, _, value in sorted(leading.collect()):
-        levels[feature].append(value)
-    return levels
+@dataclass(frozen=True)
+class Features:
+    """What a model looks at. Any value may be null."""
 
+    numbers: Sequence[Column]
+    categories: Sequence[Column]
 
-def _strings(values: Sequence[str]) -> str:
-    """SQL for an array of arbitrary strings. Written in hexadecimal, they need no quoting."""
-    items = ", ".join(f"X'{value.encode().hex()}'" for value in values)
-    return f"CAST(array({items}) AS array<string>)"
+    def number_inputs(self) -> dict[str, Column]:
+        """Each number enters as its value, or 0, and as a flag that says it is missing."""
+        inputs = {}
+        for i, number in enumerate(self.numbers):
+            inputs[f"_number_{i}"] = F.coalesce(number.cast("double"), F.lit(0.0))
+            inputs[f"_missing_{i}"] = number.isNull()
+        return inputs
 
+    def category_inputs(self) -> dict[str, Column]:
+        """MLlib names a feature after its value and refuses empty names, hence the prefix."""
+        return {
+            f"_category_{i}": F.concat(F.lit("is "), value.cast("string"))
+            for i, value in enumerate(self.categories)
+        }
 
-def _level(category: str, levels: Sequence[str]) -> str:
-    """SQL for a value's place among the levels, from 1, or 0 for any other value."""
-    return f"INT(coalesce(array_position({_strings(levels)}, STRING({category})), 0))"
+    def added_to(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(self.number_inputs() | self.category_inputs())
 
 
-def _number_inputs(numbers: Sequence[str]) -> list[str]:
-    """Each number enters as its value, or 0, and as a flag that says it is missing."""
-    return [f"DOUBLE({sql})" for n in numbers for sql in (f"coalesce({n}, 0)", f"({n}) IS NULL")]
+def _commonest(examples: DataFrame, columns: Sequence[str]) -> list[list[str]]:
+    """Each column's commonest non-null values, at most ``MAX_LEVELS`` of them, commonest first.
+
+    Fitting a ``StringIndexer`` instead would collect every distinct value, however many there are.
+    """
+    ranking = Window.partitionBy("column").orderBy(F.desc("weight"), "value")
+    leading = (
+        examples.select(F.posexplode(F.array(*columns)).alias("column", "value"), "count")
+        .dropna()
+        .groupBy("column", "value")
+        .agg(F.sum("count").alias("weight"))
+        .select("column", F.row_number().over(ranking).alias("place"), "value")
+        .where(F.col("place") <= MAX_LEVELS)
+    )
+    levels = [[] for _ in columns]
+    for column, _, value in sorted(leading.collect()):
+        levels[column].append(value)
+    return levels
+
+
+def _pipeline(numbers: list[str], levels: dict[str, list[str]], penalty: float) -> Pipeline:
+    indices = [f"{category}_index" for category in levels]
+    flags = [f"{category}_flags" for category in levels]
+    indexers = [
+        StringIndexerModel.from_labels(values or ["unseen"], category, index, handleInvalid="keep")
+        for (category, values), index in zip(levels.items(), indices)
+    ]
+    return Pipeline(
+        stages=[
+            *indexers,
+            OneHotEncoder(inputCols=indices, outputCols=flags),
+            VectorAssembler(inputCols=numbers + flags, outputCol="features"),
+            LogisticRegression(weightCol="count", regParam=penalty, tol=1e-4),
+        ]
+    )
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted model: its classes, commonest first, and the SQL for the score of each."""
+    """A fitted model and its classes, commonest first. With fewer than two there is no model."""
 
+    features: Features
     classes: list[str]
-    scores: list[str]
+    model: PipelineModel | None
 
     @classmethod
-    def fit(
-        cls,
-        examples: DataFrame,
-        label: str,
-        numbers: Sequence[str],
-        categories: Sequence[str],
-        penalty: float,
-    ) -> Classifier:
-        """Learn a ``label`` from features. All three are SQL, and any feature may be null."""
-        classes, *levels = _commonest(examples, [label, *categories])
+    def fit(cls, rows: DataFrame, label: str, features: Features, penalty: float) -> Classifier:
+        """Learn a column's values, as text. Equal examples become one weighted example."""
+        numbers, categories = features.number_inputs(), features.category_inputs()
+        inputs = {"_class": F.col(label).cast("string"), **numbers, **categories}
+        examples = materialize(rows.withColumns(inputs).groupBy(*inputs).count(), "examples")
+        classes, *levels = _commonest(examples, ["_class", *categories])
         if len(classes) < 2:
-            return cls(classes, ["0D"] * len(classes))
-
-        inputs = _number_inputs(numbers)
-        places = [_level(category, values) for category, values in zip(categories, levels)]
-        flags = [
-            f"transform(sequence(0, {len(values)}), place -> DOUBLE(place = places[{i}]))"
-            for i, values in enumerate(levels)
-        ]
-        encoded = (
-            examples.selectExpr(
-                f"{_level(label, classes)} - 1D AS label",
-                f"array({', '.join(inputs)}) AS inputs",
-                f"array({', '.join(places)}) AS places",
-            )
-            .where("label >= 0")
-            .groupBy("label", "inputs", "places")
-            .count()
-            .withColumn("features", array_to_vector(F.expr(f"concat(inputs, {', '.join(flags)})")))
-        )
-        model = LogisticRegression(
-            family="multinomial", weightCol="count", regParam=penalty, tol=1e-4
-        ).fit(encoded)
-
-        scores = []
-        weights = model.coefficientMatrix.toArray().round(WEIGHT_DECIMALS)
-        borders = np.cumsum([len(inputs), *(len(values) + 1 for values in levels)])[:-1]
-        for bias, row in zip(model.interceptVector.toArray().round(WEIGHT_DECIMALS), weights):
-            slopes, *tables = np.split(row, borders)
-            terms = [f"{slope}D * {value}" for slope, value in zip(slopes, inputs)]
-            for table, place in zip(tables, places):
-                terms.append(f"array({', '.join(f'{weight}D' for weight in table)})[{place}]")
-            scores.append(" + ".join([f"{bias}D", *terms]))
-        return cls(classes, scores)
-
-    def _scored(self, rows: DataFrame, result: str, outcome: str) -> DataFrame:
-        scores = f"CAST(array({', '.join(self.scores)}) AS array<double>) AS _scores"
-        return rows.selectExpr("*", scores).withColumn(result, F.expr(outcome)).drop("_scores")
+            return cls(features, classes, None)
+
+        place = F.array_position(F.lit(classes), F.col("_class")) - 1
+        labelled = examples.withColumn("label", place).where("label >= 0")
+        pipeline = _pipeline(list(numbers), dict(zip(categories, levels)), penalty)
+        return cls(features, classes, pipeline.fit(labelled))
+
+    def _with_chances(self, rows: DataFrame) -> DataFrame:
+        """Add ``_chances``, the probability of each class."""
+        if self.model is None:
+            return rows.withColumn("_chances", F.lit([1.0]))
+        scored = self.model.transform(self.features.added_to(rows))
+        chances = vector_to_array("probability")
+        rounded = F.transform(chances, lambda chance: F.round(chance, PROBABILITY_DECIMALS))
+        return scored.withColumn("_chances", rounded)
 
     def predict(self, rows: DataFrame, result: str) -> DataFrame:
         """Add each row's likeliest class, or null if there was nothing to learn from."""
-        best = "INT(array_position(_scores, array_max(_scores))) - 1"
-        return self._scored(rows, result, f"get({_strings(self.classes)}, {best})")
+        best = F.array_position("_chances", F.array_max("_chances")).cast("int")
+        likeliest = F.try_element_at(F.lit(self.classes).cast("array<string>"), best)
+        return self._with_chances(rows).select(*rows.columns, likeliest.alias(result))
 
     def probability(self, rows: DataFrame, of: str, result: str) -> DataFrame:
         """Add each row's probability of one class, which is 0 for a class never seen."""
         if of not in self.classes:
             return rows.withColumn(result, F.lit(0.0))
-        odds = (f"exp(_scores[{i}] - _scores[{self.classes.index(of)}])" for i in range(len(self.classes)))
-        return self._scored(rows, result, f"1 / ({' + '.join(odds)})")
+        chance = F.get("_chances", self.classes.index(of))
+        return self._with_chances(rows).select(*rows.columns, chance.alias(result))

@@ -6,129 +6,142 @@ not, and the flights ``fl5`` and ``FL5`` both survive and then share an id.
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Sequence
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.feeds import FLIGHTS, Feed
 from flightloom.functions.clock import EPOCH
 from flightloom.sources.tables import FeedRows
 
-_RANKING_GROUPS = 4096
-
-
-def rule_conditions(feed: Feed, current_year: int | None = None) -> dict[str, str]:
-    """A feed's rules as SQL, by reason. Without a ``current_year`` the clock decides."""
-    year = "year(current_date())" if current_year is None else int(current_year)
-    return {rule.reason: f"({rule.holds.format(current_year=year)})" for rule in feed.rules}
+# Versions of a flight rank by departure: a missing one first, then the latest. Ties go to the least
+# raw values in these columns, nulls last.
+_DEPARTURE = "scheduled_departure_ts"
+_TIE_BREAKERS = [column for column in FLIGHTS.columns if column not in ("flight_id", _DEPARTURE)]
+_RANKING = ", ".join(
+    [f"{_DEPARTURE} DESC NULLS FIRST", *(f"{column} NULLS LAST" for column in _TIE_BREAKERS)]
+)
+
+# Versions first compete within salted heats, and only the winners of those then meet, so that no
+# task has to rank all rows of a hot or missing flight id.
+_REJECTED_FLIGHTS = """
+    WITH drawn AS (
+        SELECT *, pmod(xxhash64(spark_partition_id(), {columns}), 4096) AS heat FROM {source}
+    ), heats AS (
+        SELECT *, row_number() OVER (
+            PARTITION BY flight_id, heat ORDER BY {ranking}) > 1 AS lost_heat
+        FROM drawn
+    ), finals AS (
+        SELECT *, row_number() OVER (
+            PARTITION BY flight_id, IF(lost_heat, heat, -1) ORDER BY {ranking}) > 1 AS lost_final
+        FROM heats
+    )
+    SELECT {columns} FROM finals WHERE lost_heat OR lost_final OR NOT {passes}"""
 
+_REJECTED_ROWS = "SELECT * FROM (SELECT {columns} FROM {source}) WHERE NOT {passes}"
 
-def passes(feed: Feed, current_year: int | None = None) -> str:
-    """SQL that is true for a valid row, false for an invalid one, and else null."""
-    return f"({' AND '.join(rule_conditions(feed, current_year).values())})"
 
+class CleanFeeds(Protocol):
+    """Gives a feed's clean rows, with the named columns or else all of the feed's own."""
 
-def flat_columns(feed: Feed) -> list[str]:
-    return [f"{sql} AS {name}" for field in feed.fields for name, sql in field.flat.items()]
+    def __call__(self, feed: Feed, *columns: str) -> DataFrame: ...
 
 
-def _normalised_columns(feed: Feed) -> list[str]:
-    return [f"{field.clean.format(name)} AS {name}" for field in feed.fields for name in field.flat]
+def passes(feed: Feed, current_year: int | None = None) -> Column:
+    """True for a valid raw row, false for an invalid one, and null if a null leaves it open."""
+    return F.expr(feed.validity(current_year))
 
 
 def flatten(raw: DataFrame, feed: Feed) -> DataFrame:
     """Raw rows with flat columns. An event gives one row per tag, so none if it has no tags."""
-    return raw.selectExpr(*flat_columns(feed))
+    return raw.selectExpr(*feed.flattening)
 
 
-def _flight_version() -> str:
-    ties = (f"{name} IS NULL AS no_{name}, {name}" for name in FLIGHTS.columns[1:])
-    earliness = f"{EPOCH} - scheduled_departure_ts AS earliness"
-    return f"struct({earliness}, {', '.join(ties)}, {passes(FLIGHTS)} AS passes)"
+def flight_version(needed: Sequence[str]) -> Column:
+    """A raw flight row as one sortable struct that holds the ``needed`` columns. The least wins.
+
+    Ranking thereby becomes a ``min``, which Spark combines before it shuffles and can also keep as
+    streaming state. Tie-breakers behind the last needed column cannot change that column's value,
+    so they are left out and never read.
+    """
+    count = max((n for n, column in enumerate(_TIE_BREAKERS, 1) if column in needed), default=0)
+    members = [f"{EPOCH} - {_DEPARTURE} AS earliness", _DEPARTURE]
+    for column in _TIE_BREAKERS[:count]:
+        members += [f"{column} IS NULL AS no_{column}", column]
+    return F.expr(f"struct({', '.join(members)})")
 
 
-FLIGHT_VERSION = _flight_version()
-"""A raw flight row as one sortable value. The least ranks first: a missing departure, then the
-latest one, then the least remaining values with nulls last. Ranking thereby becomes a ``min``,
-which Spark combines before it shuffles and can also keep as streaming state."""
+def stored_columns(feed: Feed) -> list[str]:
+    """The columns of a stored clean table. Flights keep what later merges compare against."""
+    return ["raw_flight_id", *feed.columns, "version"] if feed is FLIGHTS else feed.columns
 
 
-def current_flights(raw: DataFrame) -> DataFrame:
-    """Clean flights, with the ``raw_flight_id`` and ``version`` that later merges compare against.
+def clean(
+    raw: DataFrame, feed: Feed, current_year: int | None = None, columns: Sequence[str] = ()
+) -> DataFrame:
+    """The valid rows of a feed, normalised. Works on streams too.
 
-    Each raw id keeps its valid version with the latest departure.
+    Only flights lose their repeats: each raw id keeps its valid version with the latest departure.
+    ``columns`` picks from ``stored_columns``. Naming few of them makes that ranking cheaper.
     """
+    columns = columns or feed.columns
+    valid = flatten(raw, feed).where(passes(feed, current_year))
+    if feed is not FLIGHTS:
+        return valid.selectExpr(*feed.normalisation(columns))
     return (
-        raw.where(passes(FLIGHTS))
-        .groupBy("flight_id")
-        .agg(F.expr(f"min({FLIGHT_VERSION}) AS version"))
-        .select("flight_id", "version", "version.*")
-        .selectExpr("flight_id AS raw_flight_id", *_normalised_columns(FLIGHTS), "version")
+        valid.groupBy("flight_id")
+        .agg(F.min(flight_version(columns)).alias("version"))
+        .select(F.col("flight_id").alias("raw_flight_id"), "flight_id", "version", "version.*")
+        .selectExpr(*feed.normalisation(columns))
     )
 
 
-def flight_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The rows of ``current_flights`` that raw ``arrivals`` add to or replace in a stored table."""
-    candidates = current_flights(arrivals)
+def clean_feeds(raw: FeedRows, current_year: int | None = None) -> CleanFeeds:
+    """``clean`` for whichever feeds a job asks for."""
+    return lambda feed, *columns: clean(raw(feed), feed, current_year, columns)
+
+
+def flight_changes(stored: DataFrame, arrivals: DataFrame, *inherited: str) -> DataFrame:
+    """The clean flights that raw ``arrivals`` add to a stored table or replace in it.
+
+    A replacement takes over the ``inherited`` columns of its stored row. For new ids they are null.
+    """
+    candidates = clean(arrivals, FLIGHTS, columns=stored_columns(FLIGHTS))
     # Narrowing the large table first lets a small delivery be broadcast instead of shuffling it.
-    rivals = stored.selectExpr("raw_flight_id", "version AS rival").join(
+    rivals = stored.select("raw_flight_id", F.col("version").alias("rival"), *inherited).join(
         candidates, "raw_flight_id", "left_semi"
     )
     contested = candidates.join(rivals, "raw_flight_id", "left")
     return contested.where("rival IS NULL OR version < rival").drop("rival")
 
 
-def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The flights of ``after``, each marked ``INSERTED``, ``UPDATED`` or ``UNCHANGED``."""
-    values = f"struct({', '.join(FLIGHTS.columns)})"
-    earlier = before.selectExpr("raw_flight_id", f"{values} AS earlier")
-    return after.join(earlier, "raw_flight_id", "left").selectExpr(
-        "raw_flight_id",
-        *FLIGHTS.columns,
-        f"""CASE WHEN earlier IS NULL THEN 'INSERTED'
-                 WHEN earlier <=> {values} THEN 'UNCHANGED'
-                 ELSE 'UPDATED' END AS change""",
+def label_changes(before: DataFrame, changes: DataFrame) -> DataFrame:
+    """All flights after ``flight_changes``, marked ``INSERTED``, ``UPDATED`` or ``UNCHANGED``."""
+    values = F.struct(*FLIGHTS.columns)
+    untouched = before.join(changes, "raw_flight_id", "left_anti")
+    replaced = before.join(changes, "raw_flight_id", "left_semi")
+    compared = changes.join(
+        replaced.select("raw_flight_id", values.alias("earlier")), "raw_flight_id", "left"
+    )
+    change = (
+        F.when(F.isnull("earlier"), "INSERTED")
+        .when(values.eqNullSafe(F.col("earlier")), "UNCHANGED")
+        .otherwise("UPDATED")
+    )
+    columns = ["raw_flight_id", *FLIGHTS.columns]
+    return compared.select(*columns, change.alias("change")).unionByName(
+        untouched.select(*columns, F.lit("UNCHANGED").alias("change"))
     )
-
-
-def clean(raw: DataFrame, feed: Feed, current_year: int | None = None) -> DataFrame:
-    """The valid rows of a feed, normalised. Only flights lose their repeats. Works on streams."""
-    if feed is FLIGHTS:
-        return current_flights(raw).select(*feed.columns)
-    valid = flatten(raw, feed).where(passes(feed, current_year))
-    return valid.selectExpr(*_normalised_columns(feed))
-
-
-def clean_feeds(raw: FeedRows, current_year: int | None = None) -> FeedRows:
-    """``clean`` for whichever feeds a job asks for."""
-    return cache(lambda feed: clean(raw(feed), feed, current_year))
 
 
 def rejected_sql(feed: Feed, source: str, current_year: int | None = None) -> str:
-    """The query behind ``rejected``, over the relation called ``source``."""
-    fails = f"NOT {passes(feed, current_year)}"
-    if feed is not FLIGHTS:
-        return f"SELECT * FROM (SELECT {', '.join(flat_columns(feed))} FROM {source}) WHERE {fails}"
-
-    # Versions first compete within salted groups, and only the group winners then meet, so that
-    # no task has to rank all rows of a hot or missing flight id.
-    columns = ", ".join(feed.columns)
-    return f"""
-        WITH grouped AS (
-            SELECT *, pmod(xxhash64(spark_partition_id(), {columns}), {_RANKING_GROUPS}) AS heat
-            FROM {source}
-        ), heats AS (
-            SELECT *, row_number() OVER (
-                PARTITION BY flight_id, heat ORDER BY {FLIGHT_VERSION}) > 1 AS lost_heat
-            FROM grouped
-        ), finals AS (
-            SELECT *, row_number() OVER (
-                PARTITION BY flight_id, IF(lost_heat, heat, -1)
-                ORDER BY {FLIGHT_VERSION}) > 1 AS lost_final
-            FROM heats
-        )
-        SELECT {columns} FROM finals WHERE lost_heat OR lost_final OR {fails}"""
+    """The query behind ``rejected`` and the reject views, over the relation called ``source``."""
+    shared = {"source": source, "passes": feed.validity(current_year)}
+    if feed is FLIGHTS:
+        return _REJECTED_FLIGHTS.format(columns=", ".join(feed.columns), ranking=_RANKING, **shared)
+    return _REJECTED_ROWS.format(columns=", ".join(feed.flattening), **shared)
 
 
 def rejected(raw: DataFrame, feed: Feed, current_year: int | None = None) -> DataFrame:

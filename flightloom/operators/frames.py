@@ -1,11 +1,12 @@
-"""Combining small results into one report."""
+"""Combining partial results into one report."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -16,4 +17,24 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def side_by_side(*single_rows: DataFrame) -> DataFrame:
     """Put one-row results with different columns into one row, without a join."""
     stacked = union_all(single_rows)
-    return stacked.selectExpr(*(f"max({column}) AS {column}" for column in stacked.columns))
+    return stacked.agg(*(F.max(column).alias(column) for column in stacked.columns))
+
+
+def labelled(rows: DataFrame, **labels: str) -> DataFrame:
+    """Put constant columns in front, so that stacked results can be told apart."""
+    return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
+
+
+def placeholders(spark: SparkSession, column: str, values: list[str]) -> DataFrame:
+    """One row per value. Stacked under the input of a grouping, it keeps empty groups in sight."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(values)).alias(column))
+
+
+def row_count(rows: DataFrame, name: str = "row_count") -> DataFrame:
+    """The number of rows as a one-row result."""
+    return rows.agg(F.count("*").alias(name))
+
+
+def totals(*columns: str) -> list[Column]:
+    """The sum of each column under its own name, and 0 if there is nothing to add up."""
+    return [F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in columns]

@@ -1,4 +1,8 @@
-"""Connected components and PageRank on edge tables."""
+"""Connected components and PageRank on edge tables.
+
+Both iterate, and both store each step in the shared checkpoint folder. That keeps their plans short
+and means that a lost executor costs at most one step.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.operators.frames import union_all
+from flightloom.operators.frames import totals, union_all
 from flightloom.operators.skew import spread_join
 from flightloom.sources.scratch import materialize
 
@@ -25,12 +29,15 @@ def _local_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the node of least random priority that any one task sees it connected to."""
     chunk_size = EDGES_PER_MERGE
 
+    # Nested functions travel with their tasks, so executors do not need this package installed.
     def merge(frames):
         chunk = pd.concat(frames)
         ends, nodes = pd.factorize(np.concatenate([chunk["a"], chunk["b"]]))
         priority = pd.util.hash_array(nodes, hash_key=f"{seed:016d}")
         order = np.argsort(priority, kind="stable")
         a, b = np.argsort(order)[ends].reshape(2, -1)
+        # Nodes are now numbered by priority. Hook each edge's greater root under its lesser one,
+        # flatten the trees, and repeat until no edge spans two of them.
         root = np.arange(len(nodes))
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
@@ -53,13 +60,17 @@ def _local_leaders(edges: DataFrame, seed: int) -> DataFrame:
             yield merge(held)
 
     proposals = edges.mapInPandas(merge_in_chunks, "node string, priority double, leader string")
-    return proposals.groupBy("node").agg(F.expr("min(struct(priority, leader)).leader AS leader"))
+    best = F.min(F.struct("priority", "leader"))["leader"]
+    return proposals.groupBy("node").agg(best.alias("leader"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column with their leaders, where they have one."""
-    moved = spread_join(rows, leaders.toDF(column, "_leader"), column, "left")
-    return moved.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
+def _follow(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in some columns with their leaders, where they have one."""
+    moved = rows
+    for column in columns:
+        moved = spread_join(moved, leaders.toDF(column, "_leader"), column, "left", probe=rows)
+        moved = moved.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
+    return moved
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -69,18 +80,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     by a constant factor whatever its shape (Bögeholz, Brand and Todor, 2020). Passes repeat until
     no edge is left, so there is no limit on the length of a chain.
     """
+    undirected = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     levels = []
     while True:
-        proper = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = materialize(proper.distinct(), "edges")
+        edges = materialize(edges.where("a != b").select(*undirected).distinct(), "edges")
         if edges.isEmpty():
             break
         levels.append(materialize(_local_leaders(edges, seed=len(levels)), "leaders"))
-        edges = _follow(_follow(edges, "a", levels[-1]), "b", levels[-1])
+        edges = _follow(edges, levels[-1], "a", "b")
 
     labels = levels.pop() if levels else edges.toDF("node", "leader")
     for level in reversed(levels):
-        labels = materialize(_follow(level, "leader", labels), "labels")
+        labels = materialize(_follow(level, labels, "leader"), "labels")
     return labels
 
 
@@ -99,24 +110,24 @@ def _rank_in_memory(links: DataFrame, tolerance: float, steps: int) -> DataFrame
 
 
 def _rank_with_joins(links: DataFrame, tolerance: float, steps: int) -> DataFrame:
-    nodes = links.selectExpr("explode(array(source, target)) AS node").distinct()
-    state = materialize(nodes.selectExpr("node", "0D AS inflow"), "ranks")
+    inflow = F.col("inflow")
+    nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    state = materialize(nodes.withColumn("inflow", F.lit(0.0)), "ranks")
     size = state.count()
     jump = 1 / size
     for _ in range(steps):
-        senders = state.selectExpr("node AS source", f"inflow + {jump}D AS score")
-        sent = spread_join(links, senders, "source").selectExpr("target node", "score * chance sent")
-        received = (
-            union_all([state.select("node", "inflow"), sent])
-            .groupBy("node")
-            .agg(F.expr("coalesce(sum(sent), 0) AS inflow"), F.expr("sum(inflow) AS before"))
+        senders = state.select(F.col("node").alias("source"), (inflow + jump).alias("score"))
+        sent = spread_join(links, senders, "source").select(
+            F.col("target").alias("node"), (F.col("score") * F.col("chance")).alias("inflow")
         )
+        earlier = state.select("node", inflow.alias("before"))
+        received = union_all([earlier, sent]).groupBy("node").agg(*totals("inflow", "before"))
         state = materialize(received, "ranks")
-        total, change = state.selectExpr("sum(inflow)", "sum(abs(inflow - before))").first()
+        total, change = state.agg(F.sum(inflow), F.sum(F.abs(inflow - F.col("before")))).first()
         jump = (1 - total) / size
         if change <= tolerance:
             break
-    return state.selectExpr("node", f"inflow + {jump}D AS score")
+    return state.select("node", (inflow + jump).alias("score"))
 
 
 def page_rank(
@@ -131,14 +142,13 @@ def page_rank(
     the walkers at dead ends. The edges are counted first, and only a graph within
     ``max_local_edges``, such as one over airports, is collected.
     """
-    totals = edges.groupBy("source").agg(F.expr("sum(weight) AS total"))
-    chances = spread_join(edges, totals, "source").selectExpr(
-        "source", "target", f"{damping}D * weight / total AS chance"
-    )
-    links = materialize(chances, "links")
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    chance = (damping * F.col("weight") / F.col("total")).alias("chance")
+    links = spread_join(edges, outgoing, "source").select("source", "target", chance)
+    links = materialize(links, "links")
     size = links.count()
     if size == 0:
-        return links.selectExpr("source AS node", "chance AS score")
+        return links.select("source", "chance").toDF("node", "score")
     steps = math.ceil(math.log(tolerance) / math.log(damping))
     rank = _rank_in_memory if size <= max_local_edges else _rank_with_joins
     return rank(links, tolerance, steps)

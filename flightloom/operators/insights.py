@@ -1,4 +1,4 @@
-"""Operational analyses that count each flight and each hour of duty once.
+"""Operational analyses that count each flight once.
 
 They work on the clean feeds, because the facts multiply rows by tags and by crew keys. Every feed
 is reduced to one row per flight before it meets another, so the joins neither fan out nor skew.
@@ -6,48 +6,46 @@ is reduced to one row per flight before it meets another, so the joins neither f
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightloom.feeds import ALERTS, CREW, EVENTS, FLIGHTS, GATES, TIDY, TURNAROUNDS
-from flightloom.functions.clock import EPOCH, epoch_micros, microseconds, month_start
-from flightloom.functions.punctuality import DELAY_OR_ZERO, DELAYED_AFTER, IS_DELAYED
+from flightloom.feeds import ALERTS, CREW, EVENTS, FLIGHTS, GATES, TURNAROUNDS
+from flightloom.functions.clock import epoch_micros, month_start
+from flightloom.functions.punctuality import delay_or_zero, is_delayed
+from flightloom.functions.text import tidy
+from flightloom.operators.cleanse import CleanFeeds
 from flightloom.operators.skew import spread_join
-from flightloom.operators.timeline import latest_as_of, running
-from flightloom.sources.tables import FeedRows
-
-_DELAYED_FLIGHTS = f"count_if(max_delay > {DELAYED_AFTER}) AS delayed_flights"
+from flightloom.operators.timeline import latest_as_of
+from flightloom.sources.scratch import materialize
 
 
 def worst_delays(events: DataFrame) -> DataFrame:
     """The largest delay reported for each flight id."""
-    return events.groupBy("flight_id").agg(F.expr(f"max({DELAY_OR_ZERO}) AS max_delay"))
+    return events.groupBy("flight_id").agg(F.max(delay_or_zero()).alias("max_delay"))
 
 
 def delayed_flights(flights: DataFrame, events: DataFrame) -> DataFrame:
     """The flights for whose id any event reports a delay."""
-    late_ids = events.where(IS_DELAYED).select("flight_id").distinct()
+    late_ids = events.where(is_delayed()).select("flight_id").distinct()
     return flights.join(late_ids, "flight_id", "left_semi")
 
 
 def _latest_value(rows: DataFrame, value: str, time: str) -> DataFrame:
     """Each flight's value at its latest time. Undated rows lose; ties go to the least value."""
-    rank = f"struct({time} IS NULL, {EPOCH} - {time}, {value} IS NULL, {value})"
-    return rows.groupBy("flight_id").agg(F.expr(f"min({rank}).{value} AS {value}"))
+    rank = F.struct(F.isnull(time), -epoch_micros(F.col(time)), F.isnull(value), value)
+    return rows.groupBy("flight_id").agg(F.min(rank)[value].alias(value))
 
 
-def operations_board(clean: FeedRows) -> DataFrame:
+def operations_board(clean: CleanFeeds) -> DataFrame:
     """One row per flight with its latest gate and readiness, crew, alerts and worst delay."""
-    board = clean(FLIGHTS).select(
-        "flight_id", "origin_airport", "destination_airport", "scheduled_departure_ts"
+    board = clean(
+        FLIGHTS, "flight_id", "origin_airport", "destination_airport", "scheduled_departure_ts"
     )
     for summary in (
         _latest_value(clean(GATES), "gate_number", "allocation_ts"),
         _latest_value(clean(TURNAROUNDS), "readiness_status", "turnaround_end_ts"),
-        clean(CREW).groupBy("flight_id").agg(F.expr("count(DISTINCT crew_id) AS crew_count")),
-        clean(ALERTS).groupBy("flight_id").agg(F.expr("count(DISTINCT alert_id) AS alert_count")),
+        clean(CREW).groupBy("flight_id").agg(F.count_distinct("crew_id").alias("crew_count")),
+        clean(ALERTS).groupBy("flight_id").agg(F.count_distinct("alert_id").alias("alert_count")),
         worst_delays(clean(EVENTS)),
     ):
         board = board.join(summary, "flight_id", "left")
@@ -56,34 +54,35 @@ def operations_board(clean: FeedRows) -> DataFrame:
 
 def monthly_punctuality(flights: DataFrame, events: DataFrame) -> DataFrame:
     """Per origin and month: flights, those with events, those delayed, and the share on time."""
-    on_time = "try_divide(100D * (reported_flights - delayed_flights), reported_flights)"
+    reported, delayed = F.count("max_delay"), F.count_if(is_delayed("max_delay"))
     return (
         flights.join(worst_delays(events), "flight_id", "left")
-        .groupBy("origin_airport", F.expr(f"{month_start('scheduled_departure_ts')} AS month"))
+        .groupBy("origin_airport", month_start(F.col("scheduled_departure_ts")).alias("month"))
         .agg(
-            F.expr("count(*) AS flights"),
-            F.expr("count(max_delay) AS reported_flights"),
-            F.expr(_DELAYED_FLIGHTS),
+            F.count("*").alias("flights"),
+            reported.alias("reported_flights"),
+            delayed.alias("delayed_flights"),
+            F.try_divide(100.0 * (reported - delayed), reported).alias("on_time_percentage"),
         )
-        .selectExpr("*", f"{on_time} AS on_time_percentage")
     )
 
 
 def readiness_delay_impact(
     flights: DataFrame, turnarounds: DataFrame, events: DataFrame
 ) -> DataFrame:
-    """Per origin, the worst delays of flights with any turnaround at risk against the ready ones."""
+    """Per origin, the worst delays of flights with any turnaround at risk against the others."""
+    any_at_risk = F.bool_or(F.col("readiness_status") == "AT_RISK")
     readiness = turnarounds.groupBy("flight_id").agg(
-        F.expr("IF(bool_or(readiness_status = 'AT_RISK'), 'AT_RISK', 'READY') AS readiness_status")
+        F.when(any_at_risk, "AT_RISK").otherwise("READY").alias("readiness_status")
     )
     return (
         flights.join(readiness, "flight_id")
         .join(worst_delays(events), "flight_id")
         .groupBy("origin_airport", "readiness_status")
         .agg(
-            F.expr("count(*) AS flights"),
-            F.expr(_DELAYED_FLIGHTS),
-            F.expr("avg(max_delay) AS avg_delay"),
+            F.count("*").alias("flights"),
+            F.count_if(is_delayed("max_delay")).alias("delayed_flights"),
+            F.avg("max_delay").alias("avg_delay"),
         )
     )
 
@@ -93,16 +92,15 @@ def top_delay_reasons(flights: DataFrame, events: DataFrame, top: int = 3) -> Da
 
     Spark cuts each partition to its top rows before it shuffles them by origin.
     """
-    reasons = (
-        events.where(IS_DELAYED)
-        .selectExpr("flight_id", f"{TIDY.format('delay_reason')} AS delay_reason")
+    stated = (
+        events.where(is_delayed())
+        .select("flight_id", tidy("delay_reason").alias("delay_reason"))
         .where("delay_reason != ''")
-        .distinct()
     )
     origins = flights.select("flight_id", "origin_airport").distinct()
     ranking = Window.partitionBy("origin_airport").orderBy(F.desc("count"), "delay_reason")
     return (
-        spread_join(reasons, origins, "flight_id")
+        spread_join(stated.distinct(), origins, "flight_id", probe=stated)
         .groupBy("origin_airport", "delay_reason")
         .count()
         .withColumn("reason_rank", F.row_number().over(ranking))
@@ -113,49 +111,28 @@ def top_delay_reasons(flights: DataFrame, events: DataFrame, top: int = 3) -> Da
 
 def alert_sla_breaches(alerts: DataFrame) -> DataFrame:
     """Per airport and cause, how often and how far delay estimates exceed the tolerated delay."""
-    breach = "delay_estimate > sla_threshold"
-    keys = (F.expr(f"{TIDY.format(c)} AS {c}") for c in ("impacted_airport", "alert_type"))
+    estimate, threshold = F.col("delay_estimate"), F.col("sla_threshold")
+    is_breach = estimate > threshold
+    keys = (tidy(column).alias(column) for column in ("impacted_airport", "alert_type"))
     return alerts.groupBy(*keys).agg(
-        F.expr("count(*) AS alerts"),
-        F.expr(f"count({breach}) AS measured"),
-        F.expr(f"count_if({breach}) AS breaches"),
-        F.expr(f"sum(IF({breach}, delay_estimate - sla_threshold, 0)) AS excess_minutes"),
-    )
-
-
-def crew_duty_hours(crew: DataFrame) -> DataFrame:
-    """Each person's flights and hours on duty per month. A duty belongs to the month it starts in.
-
-    Overlaps count once: a duty adds only the time beyond the latest end of the duties before it.
-    """
-    keys = ["crew_id", "month"]
-    duties = crew.where("crew_id IS NOT NULL").selectExpr(
-        "*", f"{month_start('duty_start_ts')} AS month"
-    )
-    spans = duties.groupBy(*keys, "duty_start_ts").agg(
-        F.expr(f"{epoch_micros('max(duty_end_ts)')} AS until")
-    )
-    fresh = f"greatest(0, until - greatest({epoch_micros('duty_start_ts')}, running_until))"
-    hours = (
-        running(spans, keys, "duty_start_ts", {"until": "max"}, include_current=False)
-        .groupBy(*keys)
-        .agg(F.expr(f"sum({fresh}) / {microseconds(timedelta(hours=1))} AS duty_hours"))
+        F.count("*").alias("alerts"),
+        F.count(is_breach).alias("measured"),
+        F.count_if(is_breach).alias("breaches"),
+        F.sum(F.when(is_breach, estimate - threshold).otherwise(0)).alias("excess_minutes"),
     )
-    flights = duties.groupBy(*keys).agg(F.expr("count(DISTINCT flight_id) AS flights"))
-    return flights.join(hours, keys)
 
 
 def clearance_at_departure(flights: DataFrame, maintenance: DataFrame) -> DataFrame:
     """Each flight with the last maintenance decision on its aircraft at or before departure."""
     time = "scheduled_departure_ts"
-    decisions = maintenance.selectExpr(
-        "aircraft_id", f"clearance_ts AS {time}", "maintenance_event_id", "status"
+    decisions = maintenance.select(
+        "aircraft_id", F.col("clearance_ts").alias(time), "maintenance_event_id", "status"
     )
-    departures = flights.select("flight_id", "aircraft_id", time)
-    return latest_as_of(departures, decisions, "aircraft_id", time).selectExpr(
+    departures = materialize(flights.select("flight_id", "aircraft_id", time), "departures")
+    return latest_as_of(departures, decisions, "aircraft_id", time).select(
         *departures.columns,
         "latest.maintenance_event_id",
-        f"latest.{time} AS clearance_ts",
+        F.col(f"latest.{time}").alias("clearance_ts"),
         "latest.status",
-        "latest.status <=> 'CLEARED' AS cleared",
+        F.col("latest.status").eqNullSafe("CLEARED").alias("cleared"),
     )

@@ -5,39 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.operators.frames import union_all
+from flightloom.operators.frames import totals, union_all
 from flightloom.operators.skew import spread_join
 
 
-def repeated_flights(operations: DataFrame) -> DataFrame:
-    """The flight keys that break the grain of one operation per flight."""
-    counts = operations.groupBy("flight_key").agg(F.expr("count(*) AS row_count"))
+def repeated_flights(operations: DataFrame, *labels: str) -> DataFrame:
+    """The grain check: flight keys with more than one operation, and their ``labels`` columns."""
+    counts = operations.groupBy("flight_key", *labels).agg(F.count("*").alias("row_count"))
     return counts.where("row_count > 1")
 
 
-def orphaned_events(disruptions: DataFrame, operations: DataFrame) -> DataFrame:
-    """The disruption facts whose flight has no operation."""
-    flown = operations.select("flight_key").distinct()
-    return spread_join(disruptions, flown, "flight_key", "left_anti")
+def without_operation(rows: DataFrame, operations: DataFrame) -> DataFrame:
+    """The orphan check: the rows whose ``flight_key`` has no operation."""
+    return spread_join(rows, operations.select("flight_key").distinct(), "flight_key", "left_anti")
 
 
 def integrity_report(disruptions: DataFrame, operations: DataFrame) -> DataFrame:
     """One row with both facts' sizes and the counts of both checks, from a single shuffle."""
     mentions = union_all(
         [
-            disruptions.selectExpr("flight_key", "true AS is_event"),
-            operations.selectExpr("flight_key", "false AS is_event"),
+            disruptions.select("flight_key", F.lit(1).alias("event_rows")),
+            operations.select("flight_key", F.lit(1).alias("operation_rows")),
         ]
     )
-    return (
+    events, flown = F.col("event_rows"), F.col("operation_rows")
+    per_flight = (
         mentions.groupBy("flight_key")
-        .agg(F.expr("count_if(is_event) AS events"), F.expr("count_if(NOT is_event) AS operations"))
-        .selectExpr(
-            "count_if(events > 0) AS event_flights",
-            "coalesce(sum(events), 0) AS event_rows",
-            "coalesce(sum(operations), 0) AS operation_rows",
-            "count_if(operations > 1) AS repeated_flights",
-            "coalesce(sum(IF(operations = 0, events, 0)), 0) AS orphan_rows",
+        .agg(*totals("event_rows", "operation_rows"))
+        .select(
+            F.when(events > 0, 1).alias("event_flights"),
+            events,
+            flown,
+            F.when(flown > 1, 1).alias("repeated_flights"),
+            F.when(flown == 0, events).alias("orphan_rows"),
         )
-        .selectExpr("*", "repeated_flights = 0 AND orphan_rows = 0 AS passed")
     )
+    report = per_flight.agg(*totals(*per_flight.columns))
+    return report.withColumn("passed", F.expr("repeated_flights = 0 AND orphan_rows = 0"))

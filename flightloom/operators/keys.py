@@ -20,21 +20,20 @@ def number_rows(
     split. Without it no shuffle is needed, and which row gets which key is open.
 
     Each partition numbers its own rows and is then shifted behind the partitions before it. The
-    rows are stored in between, so keys stay the same however often the result is read. Only one
-    pair of numbers per partition is collected.
+    rows are stored in between, so keys stay the same however often the result is read, and
+    whichever executors are lost. Only one pair of numbers per partition is collected.
     """
-    columns = [f"`{column}`" for column in rows.columns]
+    columns = rows.columns
     if order_by:
         rows = clustered(rows, *map(F.asc_nulls_last, order_by))
-    placed = materialize(
-        rows.selectExpr("*", "spark_partition_id() _part", "monotonically_increasing_id() _id"), key
-    )
-    extents = sorted(placed.groupBy("_part").agg(F.min("_id"), F.count("*")).collect())
+    places = {"_partition": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    placed = materialize(rows.withColumns(places), key)
+    extents = sorted(placed.groupBy("_partition").agg(F.min("_id"), F.count("*")).collect())
 
     shifts = [0] * (extents[-1][0] + 1 if extents else 1)
     next_key = start
-    for part, first_id, size in extents:
-        shifts[part] = next_key - first_id
+    for partition, first_id, size in extents:
+        shifts[partition] = next_key - first_id
         next_key += size
-    shift = f"array({', '.join(f'{value}L' for value in shifts)})[_part]"
-    return placed.selectExpr(f"_id + {shift} AS {key}", *columns)
+    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[_partition]")
+    return placed.select((F.col("_id") + shift).alias(key), *columns)

@@ -10,23 +10,25 @@ from string import Formatter
 
 from pyspark.sql import DataFrame
 
-from flightloom.functions.punctuality import IS_DELAYED, on_time_percentage
-from flightloom.operators.star import Tables
+from flightloom.functions.punctuality import DELAYED_AFTER, ON_TIME_PERCENTAGE
+from flightloom.sources.tables import Tables
+
+_IS_DELAYED = f"delay_minutes > {DELAYED_AFTER}"
 
 KPI_VIEWS = {
     # "Flights" here are disruption facts, so an event counts once for each of its tags.
     "kpi_on_time_performance": f"""
-        SELECT *, {on_time_percentage("total_flights", "delayed_flights")} AS on_time_percentage
-        FROM (SELECT count(*) AS total_flights, sum(INT({IS_DELAYED})) AS delayed_flights
+        SELECT *, {ON_TIME_PERCENTAGE} AS on_time_percentage
+        FROM (SELECT count(*) AS total_flights, sum(INT({_IS_DELAYED})) AS delayed_flights
               FROM {{fact_disruption_event}})""",
     "kpi_airport_delay": f"""
         SELECT origin_airport, sum(facts) AS delayed_flights
         FROM (SELECT flight_key, count(*) AS facts
-              FROM {{fact_disruption_event}} WHERE {IS_DELAYED} GROUP BY flight_key)
+              FROM {{fact_disruption_event}} WHERE {_IS_DELAYED} GROUP BY flight_key)
         JOIN {{dim_flight}} USING (flight_key)
         GROUP BY origin_airport
         ORDER BY delayed_flights DESC, origin_airport""",
-    # The number of crew facts per person, taken from their stored counts per key.
+    # The number of crew facts per person, taken from their stored counts.
     "kpi_crew_utilization": """
         SELECT crew_id, sum(fact_rows) AS flights_handled
         FROM {crew_fact_counts} JOIN {dim_crew} USING (crew_key)

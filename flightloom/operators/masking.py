@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The roles, those of them that see crew ids, and what everyone else sees instead.
@@ -15,29 +15,16 @@ MASK = "***MASKED***"
 
 
 def mask(rows: DataFrame, role: Column | str | None, column: str = "crew_id") -> DataFrame:
-    """Hide a column, nulls included, unless the role is trusted. No role is not trusted."""
+    """Hide a column, nulls included, unless the role is trusted. Having no role is untrusted."""
     is_trusted = F.lit(role).isin(*TRUSTED_ROLES)
     return rows.withColumn(column, F.when(is_trusted, F.col(column)).otherwise(MASK))
 
 
+def once_per_role(rows: DataFrame, roles: Sequence[str]) -> DataFrame:
+    """Every row once for each role, behind a ``role`` column."""
+    return rows.select(F.explode(F.lit(list(roles))).alias("role"), "*")
+
+
 def as_seen_by(rows: DataFrame, roles: Sequence[str]) -> DataFrame:
-    """Every row once per role, behind a ``role`` column and masked for that role."""
-    return mask(rows.select(F.explode(F.lit(list(roles))).alias("role"), "*"), F.col("role"))
-
-
-def busiest_crew(workload: DataFrame, roles: Sequence[str], top: int = 20) -> DataFrame:
-    """Per role, the people with the most crew facts, from their ``crew_workload``.
-
-    The mask comes before the grouping, so an untrusted role gets one total and learns nothing about
-    individuals. Spark cuts each partition to its top rows before it shuffles them by role.
-    """
-    people = workload.selectExpr("crew_id", "assignments * fact_rows AS facts")
-    ranking = Window.partitionBy("role").orderBy(F.desc("flights_handled"), "crew_id")
-    return (
-        as_seen_by(people, roles)
-        .groupBy("role", "crew_id")
-        .agg(F.expr("sum(facts) AS flights_handled"))
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= top)
-        .drop("place")
-    )
+    """Every row once for each role, masked for that role."""
+    return mask(once_per_role(rows, roles), F.col("role"))

@@ -1,17 +1,19 @@
-"""Alerts, delays, schedules and maintenance records put into words, and the text jobs run on them."""
+"""Alerts, delays, schedules and maintenance records put into words, and text jobs on those."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flightloom.functions.clock import to_the_second
 from flightloom.functions.text import fill
 from flightloom.operators import text
 from flightloom.operators.skew import spread_join
-from flightloom.operators.star import with_natural_ids
+from flightloom.operators.star import with_flight_id
 from flightloom.sources.scratch import materialize
 
 SOURCE = "source_text"
+ROUTE_COLUMNS = ("flight_id", "flight_number", "origin_airport", "destination_airport")
 
 # The sentence that describes each kind of row, and the question asked about maintenance.
 ALERT = (
@@ -33,9 +35,8 @@ ISSUE_QUESTION = "What is the issue category?"
 
 def describe_alerts(alerts: DataFrame, flights: DataFrame) -> DataFrame:
     """Each alert of a known flight. A missing value other than the advice leaves no text."""
-    routes = flights.select("flight_id", "flight_number", "origin_airport", "destination_airport")
-    sentence = fill(ALERT, recommendation="coalesce(recommendation, 'NONE')")
-    return spread_join(alerts, routes, "flight_id").select(
+    sentence = fill(ALERT, recommendation=F.coalesce("recommendation", F.lit("NONE")))
+    return spread_join(alerts, flights.select(*ROUTE_COLUMNS), "flight_id").select(
         "alert_id", "flight_id", "alert_type", "severity", "delay_estimate", sentence.alias(SOURCE)
     )
 
@@ -51,15 +52,13 @@ def describe_delay_reasons(events: DataFrame) -> DataFrame:
 
 def describe_schedules(flights: DataFrame) -> DataFrame:
     """Each flight's line in the schedule."""
-    times = {end: to_the_second(f"scheduled_{end}_ts") for end in ("departure", "arrival")}
-    return flights.withColumn(SOURCE, fill(SCHEDULE, **times)).select(
-        "flight_id", "flight_number", "origin_airport", "destination_airport", SOURCE
-    )
+    times = {end: to_the_second(F.col(f"scheduled_{end}_ts")) for end in ("departure", "arrival")}
+    return flights.withColumn(SOURCE, fill(SCHEDULE, **times)).select(*ROUTE_COLUMNS, SOURCE)
 
 
 def describe_maintenance(maintenance: DataFrame) -> DataFrame:
     """Each maintenance record."""
-    sentence = fill(MAINTENANCE, issue_category="coalesce(issue_category, 'UNKNOWN')")
+    sentence = fill(MAINTENANCE, issue_category=F.coalesce("issue_category", F.lit("UNKNOWN")))
     return maintenance.select(
         "maintenance_event_id", "aircraft_id", "status", "issue_category", sentence.alias(SOURCE)
     )
@@ -90,13 +89,14 @@ def maintenance_answers(maintenance: DataFrame, question: str = ISSUE_QUESTION)
 def delay_summaries(disruptions: DataFrame, dim_flight: DataFrame) -> DataFrame:
     """A short line for each disruption fact."""
     facts = disruptions.select("flight_key", "delay_minutes", "event_type")
-    described = with_natural_ids(facts, dim_flight).select(
-        "flight_id", fill(DISRUPTION).alias(SOURCE)
-    )
+    sentence = fill(DISRUPTION).alias(SOURCE)
+    described = with_flight_id(facts, dim_flight).select("flight_id", sentence)
     return text.summarise(described, SOURCE, "summary").drop(SOURCE)
 
 
 def event_type_sentiment(disruptions: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The tone of each disruption fact's event type."""
-    described = disruptions.select("event_type", fill(CAUSE).alias(SOURCE))
-    return text.score_sentiment(described, SOURCE, lexicon, "sentiment").drop(SOURCE)
+    """The tone of each disruption fact's event type. Types repeat, so each is scored once."""
+    types = disruptions.select("event_type")
+    described = types.distinct().withColumn(SOURCE, fill(CAUSE))
+    scores = text.score_sentiment(described, SOURCE, lexicon, "sentiment").drop(SOURCE)
+    return spread_join(types, materialize(scores, "event-type-scores"), "event_type", "left")

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.feeds import TIDY
-from flightloom.functions.punctuality import DELAYED_AFTER
-from flightloom.operators.classifier import Classifier
+from flightloom.functions.clock import minutes_between, wall_clock
+from flightloom.functions.punctuality import is_delayed
+from flightloom.functions.text import tidy
+from flightloom.operators.classifier import Classifier, Features
 from flightloom.operators.insights import worst_delays
 from flightloom.operators.skew import spread_join
 from flightloom.sources.scratch import materialize
@@ -21,54 +22,60 @@ from flightloom.sources.scratch import materialize
 _GROUND_TASKS = ("fueling", "catering", "cleaning", "baggage_load")
 
 
-def _minutes(start: str, end: str, low: int, high: int) -> str:
-    """SQL for the minutes between two times, held within bounds so that typos cannot dominate."""
-    return _within(f"BIGINT({end} - {start}) / 60", low, high)
-
-
-def _within(value: str, low: int, high: int) -> str:
-    return f"IF({value} IS NULL, NULL, greatest({low}, least({high}, {value})))"
-
+def _within(value: Column, low: int, high: int) -> Column:
+    """A number held within bounds, so that a typo cannot dominate a model. Null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def _flight_features() -> Features:
+    departure = F.col("scheduled_departure_ts")
+    return Features(
+        numbers=[
+            F.col("at_risk"),
+            *(F.col(f"{task}_open") for task in _GROUND_TASKS),
+            _within(F.col("ground_minutes"), 0, 240),
+            _within(minutes_between(F.col("ground_end_ts"), departure), -30, 30),
+            _within(minutes_between(departure, F.col("scheduled_arrival_ts")), 0, 1200),
+            _within(F.year(departure) - F.col("manufacture_year").cast("bigint"), 0, 50),
+        ],
+        categories=[
+            F.col("origin_airport"),
+            F.col("service_type"),
+            F.col("aircraft_type"),
+            F.floor(F.hour(departure) / 3),
+            F.month(departure),
+        ],
+    )
 
-_FLIGHT_NUMBERS = (
-    "INT(at_risk)",
-    *(f"INT({task}_open)" for task in _GROUND_TASKS),
-    "ground_minutes",
-    _minutes("ground_end_ts", "scheduled_departure_ts", -30, 30),
-    _minutes("scheduled_departure_ts", "scheduled_arrival_ts", 0, 1200),
-    _within("year(scheduled_departure_ts) - manufacture_year", 0, 50),
-)
-_FLIGHT_CATEGORIES = (
-    "origin_airport",
-    "service_type",
-    "aircraft_type",
-    "hour(scheduled_departure_ts) DIV 3",
-    "month(scheduled_departure_ts)",
-)
 
-_ALERT_NUMBERS = (
-    f"ln(1 + {_within('delay_estimate', 0, 10_000)})",
-    f"ln(1 + {_within('sla_threshold', 0, 10_000)})",
-    f"ln(1 + {_within('try_divide(delay_estimate, sla_threshold)', 0, 100)})",
-    "ln(1 + length(recommendation))",
-)
-_ALERT_CATEGORIES = (TIDY.format("alert_type"),)
+def _alert_features() -> Features:
+    estimate, threshold = F.col("delay_estimate"), F.col("sla_threshold")
+    return Features(
+        numbers=[
+            F.log1p(_within(estimate, 0, 10_000)),
+            F.log1p(_within(threshold, 0, 10_000)),
+            F.log1p(_within(F.try_divide(estimate, threshold), 0, 100)),
+            F.log1p(F.length("recommendation")),
+        ],
+        categories=[tidy("alert_type")],
+    )
 
 
-def _flight_features(flights: DataFrame, turnarounds: DataFrame, aircraft: DataFrame) -> DataFrame:
+def _with_preparation(flights: DataFrame, turnarounds: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Each flight with what is known about its ground work and its aircraft, or nulls."""
+    duration = minutes_between(F.col("turnaround_start_ts"), F.col("turnaround_end_ts"))
     ground = turnarounds.groupBy("flight_id").agg(
-        F.expr("bool_or(readiness_status = 'AT_RISK') AS at_risk"),
+        F.bool_or(F.col("readiness_status") == "AT_RISK").alias("at_risk"),
         *(
-            F.expr(f"bool_or(startswith(trim({task}_complete_flag), 'N')) AS {task}_open")
+            F.bool_or(F.trim(f"{task}_complete_flag").startswith("N")).alias(f"{task}_open")
             for task in _GROUND_TASKS
         ),
-        F.expr(f"max({_minutes('turnaround_start_ts', 'turnaround_end_ts', 0, 240)}) ground_minutes"),
-        F.expr("max(turnaround_end_ts) AS ground_end_ts"),
+        F.max(duration).alias("ground_minutes"),
+        F.max("turnaround_end_ts").alias("ground_end_ts"),
     )
     fleet = aircraft.groupBy("aircraft_id").agg(
-        F.expr("min(aircraft_type) AS aircraft_type"),
-        F.expr("BIGINT(min(manufacture_year)) AS manufacture_year"),
+        F.min("aircraft_type").alias("aircraft_type"),
+        F.min("manufacture_year").alias("manufacture_year"),
     )
     return spread_join(flights, fleet, "aircraft_id", "left").join(ground, "flight_id", "left")
 
@@ -85,12 +92,12 @@ def delay_risk(
     Events only supply the label. An earlier flight that shares its id with a later one is not
     learned from, because its label could stem from the later flight.
     """
-    outcomes = worst_delays(events).selectExpr("flight_id", f"max_delay > {DELAYED_AFTER} AS delayed")
-    labelled = _flight_features(flights, turnarounds, aircraft).join(outcomes, "flight_id", "left")
-    table = materialize(labelled, "flight-features")
-    upcoming = table.where(f"scheduled_departure_ts >= TIMESTAMP_NTZ '{cut_off}'")
-    past = table.where("delayed IS NOT NULL").join(upcoming, "flight_id", "left_anti")
-    model = Classifier.fit(past, "delayed", _FLIGHT_NUMBERS, _FLIGHT_CATEGORIES, penalty=0.02)
+    outcomes = worst_delays(events).select("flight_id", is_delayed("max_delay").alias("delayed"))
+    prepared = _with_preparation(flights, turnarounds, aircraft)
+    table = materialize(prepared.join(outcomes, "flight_id", "left"), "flight-features")
+    upcoming = table.where(F.col("scheduled_departure_ts") >= wall_clock(cut_off))
+    past = table.dropna(subset="delayed").join(upcoming, "flight_id", "left_anti")
+    model = Classifier.fit(past, "delayed", _flight_features(), penalty=0.02)
     return model.probability(upcoming, "true", "delay_probability").select(
         "flight_id", "scheduled_departure_ts", "delayed", "delay_probability"
     )
@@ -98,10 +105,9 @@ def delay_risk(
 
 def alert_severity(alerts: DataFrame, cut_off: date) -> DataFrame:
     """A ``predicted_severity`` for each alert that is ungraded, undated or from ``cut_off`` on."""
-    graded = alerts.withColumn("severity", F.expr(f"nullif({TIDY.format('severity')}, '')"))
-    is_example = f"(severity IS NOT NULL AND alert_ts < TIMESTAMP_NTZ '{cut_off}')"
-    examples = graded.where(is_example)
-    model = Classifier.fit(examples, "severity", _ALERT_NUMBERS, _ALERT_CATEGORIES, penalty=0.001)
-    return model.predict(graded.where(f"{is_example} IS NOT TRUE"), "predicted_severity").select(
+    graded = alerts.withColumn("severity", F.nullif(tidy("severity"), F.lit("")))
+    is_example = F.isnotnull("severity") & (F.col("alert_ts") < wall_clock(cut_off))
+    model = Classifier.fit(graded.where(is_example), "severity", _alert_features(), penalty=0.001)
+    return model.predict(graded.where(~is_example.eqNullSafe(True)), "predicted_severity").select(
         "alert_id", "alert_ts", "severity", "predicted_severity"
     )

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightloom.functions.clock import floor_time, interval
+from flightloom.functions.clock import floor_time
 from flightloom.operators.frames import union_all
 from flightloom.operators.graph import connected_components, page_rank
 from flightloom.operators.insights import delayed_flights
 from flightloom.operators.skew import spread_join
+from flightloom.operators.timeline import so_far
 from flightloom.sources.scratch import materialize
 
 KNOCK_ON_WINDOW = timedelta(minutes=180)
@@ -21,45 +22,53 @@ _INSTANT = ["resource", "at", "departs"]
 
 def _movements(late: DataFrame, crew: DataFrame) -> DataFrame:
     """An arrival and a departure for the aircraft and each crew member of every late flight."""
-    people = crew.where("crew_id IS NOT NULL").selectExpr("flight_id", "'C' || crew_id AS resource")
-    uses = union_all(
-        [
-            late.selectExpr("*", "'A' || aircraft_id AS resource"),
-            spread_join(people, late, "flight_id"),
-        ]
+    aircraft = late.withColumn("resource", F.concat(F.lit("A"), "aircraft_id"))
+    people = crew.dropna(subset="crew_id").select(
+        "flight_id", F.concat(F.lit("C"), "crew_id").alias("resource")
     )
-    ends = "stack(2, scheduled_arrival_ts, false, scheduled_departure_ts, true) AS (at, departs)"
-    return uses.selectExpr("flight_id", "resource", ends)
+    both_ends = F.stack(
+        F.lit(2), "scheduled_arrival_ts", F.lit(False), "scheduled_departure_ts", F.lit(True)
+    )
+    uses = union_all([aircraft, spread_join(people, late, "flight_id")])
+    return uses.select("flight_id", "resource", both_ends.alias("at", "departs"))
 
 
 def _handover_edges(movements: DataFrame, window: timedelta) -> DataFrame:
     """Edges that connect the same flights as all arrival-departure pairs within ``window`` would.
 
     Time is cut into blocks as long as the window, and a departure also joins the block before its
-    own, so every pair meets in some block. There the paired movements form unbroken runs: a
-    departure continues the run of the previous one if an arrival that reached that one reaches it
-    too. Each flight of a run is tied to the run's least flight, which takes one edge per movement.
+    own, so every pair meets in some block. There the paired movements form unbroken runs. Each
+    flight of a run is tied to the run's least flight, which takes one edge per movement.
     """
-    span = interval(window)
-    own_block = floor_time("at", window)
-    in_order = "PARTITION BY resource, block ORDER BY at, departs"
-    so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
-    earlier = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    later = "OVER (PARTITION BY resource, block ORDER BY at DESC, departs DESC)"
-    hubs = (
+    at, departs, reach = F.col("at"), F.col("departs"), F.col("reach")
+    own = floor_time(at, window)
+    blocks = F.when(departs, F.array(own, own - window)).otherwise(F.array(own))
+    block = Window.partitionBy("resource", "block")
+    in_order = block.orderBy("at", "departs")
+    in_reverse = block.orderBy(at.desc(), departs.desc())
+
+    instants = (
         movements.groupBy(*_INSTANT)
-        .agg(F.expr("min(flight_id) AS least_id"))
-        .selectExpr("*", f"{own_block} AS own")
-        .selectExpr("*", f"explode(IF(departs, array(own, own - {span}), array(own))) AS block")
-        .selectExpr("*", f"max(IF(departs, NULL, at + {span})) {so_far} AS reach")
-        .where("at <= reach")
-        .selectExpr("*", f"at <= max(IF(departs, reach, NULL)) {earlier} AS continues")
-        .selectExpr("*", f"count_if(departs AND continues IS NOT TRUE) {so_far} AS run")
-        .selectExpr("*", f"min(IF(departs, struct(at, run), NULL)) {later} AS onward")
-        .where(f"onward.at <= at + {span}")
-        .selectExpr(*_INSTANT, "min(least_id) OVER (PARTITION BY resource, block, onward.run) hub")
+        .agg(F.min("flight_id").alias("least_id"))
+        .withColumn("block", F.explode(blocks))
+    )
+    # Keep only the departures that the latest arrival before them reaches.
+    latest_reach = F.max(F.when(~departs, at + window)).over(so_far(in_order))
+    reached = instants.withColumn("reach", latest_reach).where(at <= reach)
+
+    # A departure continues the run of the one before if an arrival reaches both.
+    earlier_reach = F.max(F.when(departs, reach)).over(so_far(in_order, include_current=False))
+    starts_run = departs & F.coalesce(at > earlier_reach, F.lit(True))
+    runs = reached.withColumn("starts_run", starts_run).withColumn(
+        "run", F.count_if("starts_run").over(so_far(in_order))
     )
-    return spread_join(movements, hubs, _INSTANT).selectExpr("flight_id AS a", "hub AS b")
+    # An arrival belongs to the run of the next departure, if it reaches that.
+    next_departure = F.min(F.when(departs, F.struct("at", "run"))).over(so_far(in_reverse))
+    paired = runs.withColumn("onward", next_departure).where(F.col("onward.at") <= at + window)
+
+    hub = F.min("least_id").over(Window.partitionBy("resource", "block", "onward.run"))
+    hubs = paired.select(*_INSTANT, hub.alias("hub"))
+    return spread_join(movements, hubs, _INSTANT).select("flight_id", "hub").toDF("a", "b")
 
 
 def knock_on_clusters(
@@ -80,29 +89,28 @@ def knock_on_clusters(
         late.select("flight_id")
         .distinct()
         .join(leaders, "flight_id", "left")
-        .selectExpr("flight_id", "coalesce(leader, flight_id) AS leader")
+        .withColumn("leader", F.coalesce("leader", "flight_id"))
     )
     clusters = leaders.groupBy("leader").agg(
-        F.expr("min(flight_id) AS least_id"), F.expr("count(*) AS size")
+        F.min("flight_id").alias("least_id"), F.count("*").alias("size")
     )
-    return spread_join(members, clusters, "leader", "left").selectExpr(
+    return spread_join(members, clusters, "leader", "left", probe=leaders).select(
         "flight_id",
-        "coalesce(least_id, flight_id) AS cluster_id",
-        "coalesce(size, 1) AS cluster_size",
+        F.coalesce("least_id", "flight_id").alias("cluster_id"),
+        F.coalesce("size", F.lit(1)).alias("cluster_size"),
     )
 
 
 def airport_disruption_rank(flights: DataFrame, events: DataFrame) -> DataFrame:
     """Rank airports by PageRank over the network of delayed flights, weighted by their number."""
-    routes = flights.selectExpr(
-        "flight_id", "origin_airport AS source", "destination_airport AS target"
-    ).dropna()
-    weighted = delayed_flights(routes, events).groupBy("source", "target")
-    edges = materialize(weighted.agg(F.expr("count(*) AS weight")), "delayed-routes")
-    inbound = edges.groupBy(F.expr("target AS node")).agg(F.expr("sum(weight) AS arrivals"))
+    route = ["origin_airport", "destination_airport"]
+    weighted = delayed_flights(flights.dropna(subset=route), events).groupBy(*route).count()
+    edges = materialize(weighted.toDF("source", "target", "weight"), "delayed-routes")
+    inbound = edges.groupBy("target").sum("weight").toDF("node", "delayed_arrivals")
     return (
         page_rank(edges)
         .join(inbound, "node", "left")
-        .selectExpr("node AS airport_code", "coalesce(arrivals, 0) AS delayed_arrivals", "score")
+        .fillna(0, "delayed_arrivals")
+        .select(F.col("node").alias("airport_code"), "delayed_arrivals", "score")
         .orderBy(F.desc("score"), "airport_code")
     )

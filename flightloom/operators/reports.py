@@ -2,42 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.functions.punctuality import HIGH_RISK_AFTER, IS_DELAYED
-from flightloom.operators.frames import union_all
+from flightloom.functions.punctuality import HIGH_RISK_AFTER, is_delayed
+from flightloom.operators.frames import placeholders, totals, union_all
 from flightloom.operators.skew import spread_join
-from flightloom.operators.star import with_natural_ids
+from flightloom.operators.star import with_flight_id
+
+PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 PERCENTILE_ACCURACY = 10_000
 """The rank of an estimated percentile is off by at most one part in this many."""
 
-_MEAN_DELAY = "sum(delay_total) / sum(event_rows) AS avg_delay"
+
+def _mean_delay() -> Column:
+    return (F.sum("delay_total") / F.sum("event_rows")).alias("avg_delay")
 
 
 def flight_delays(disruptions: DataFrame, dim_flight: DataFrame) -> DataFrame:
-    """One row per flight with disruption facts: its airports, and the facts' counts and total delay.
+    """One row per flight with disruption facts: its airports, and the facts' counts and delay.
 
     Most delay reports only regroup this, so the largest table is read once and never shuffled.
     """
-    totals = disruptions.groupBy("flight_key").agg(
-        F.expr("count(*) AS event_rows"),
-        F.expr(f"count_if({IS_DELAYED}) AS delayed_rows"),
-        F.expr("sum(DOUBLE(delay_minutes)) AS delay_total"),
+    per_flight = disruptions.groupBy("flight_key").agg(
+        F.count("*").alias("event_rows"),
+        F.count_if(is_delayed()).alias("delayed_rows"),
+        F.sum(F.col("delay_minutes").cast("double")).alias("delay_total"),
     )
     airports = dim_flight.select("flight_key", "origin_airport", "destination_airport")
-    return totals.join(airports, "flight_key")
+    return per_flight.join(airports, "flight_key")
 
 
 def average_delay(delays: DataFrame) -> DataFrame:
     """The mean delay of all disruption facts, zeros and early flights included."""
-    return delays.selectExpr(_MEAN_DELAY)
+    return delays.agg(_mean_delay())
 
 
 def impacted_flights(delays: DataFrame) -> DataFrame:
     """The number of flights with any disruption fact, delayed or not."""
-    return delays.selectExpr("count(*) AS impacted_flights")
+    return delays.agg(F.count("*").alias("impacted_flights"))
 
 
 def impacted_flights_by_origin(delays: DataFrame) -> DataFrame:
@@ -45,25 +49,25 @@ def impacted_flights_by_origin(delays: DataFrame) -> DataFrame:
 
     ``delays`` has one row per flight already, so counting exactly is cheaper than any sketch.
     """
-    scoped = delays.selectExpr(
-        "stack(2, 'AIRPORT', origin_airport, 'ALL', NULL) AS (scope, origin_airport)", "event_rows"
+    scoped = delays.rollup("origin_airport").agg(
+        F.when(F.grouping("origin_airport") == 1, "ALL").otherwise("AIRPORT").alias("scope"),
+        F.sum("event_rows").alias("event_rows"),
+        F.count("*").alias("impacted_flights"),
     )
-    even_if_empty = delays.sparkSession.sql("SELECT 'ALL' AS scope")
+    even_if_empty = placeholders(delays.sparkSession, "scope", ["ALL"])
     return (
         union_all([scoped, even_if_empty])
         .groupBy("scope", "origin_airport")
-        .agg(
-            F.expr("coalesce(sum(event_rows), 0) AS event_rows"),
-            F.expr("count(event_rows) AS impacted_flights"),
-        )
+        .agg(*totals("event_rows", "impacted_flights"))
     )
 
 
 def slowest_routes(delays: DataFrame, top: int = 10) -> DataFrame:
     """The routes with the highest mean delay. Flights that lack an airport form the null route."""
+    route = F.concat("origin_airport", F.lit("-"), "destination_airport")
     return (
-        delays.groupBy(F.expr("concat(origin_airport, '-', destination_airport) AS route"))
-        .agg(F.expr(_MEAN_DELAY))
+        delays.groupBy(route.alias("route"))
+        .agg(_mean_delay())
         .orderBy(F.desc("avg_delay"), F.asc_nulls_last("route"))
         .limit(top)
     )
@@ -71,14 +75,14 @@ def slowest_routes(delays: DataFrame, top: int = 10) -> DataFrame:
 
 def airport_disruptions(delays: DataFrame) -> DataFrame:
     """Disruption facts per origin, with no delay threshold."""
-    return delays.groupBy("origin_airport").agg(F.expr("sum(event_rows) AS disruptions"))
+    return delays.groupBy("origin_airport").agg(F.sum("event_rows").alias("disruptions"))
 
 
 def repeated_disruption_routes(delays: DataFrame, more_than: int = 2) -> DataFrame:
     """Directed airport pairs with more than the given number of disruption facts."""
     return (
         delays.groupBy("origin_airport", "destination_airport")
-        .agg(F.expr("sum(event_rows) AS disruptions"))
+        .agg(F.sum("event_rows").alias("disruptions"))
         .where(F.col("disruptions") > more_than)
     )
 
@@ -87,16 +91,16 @@ def aircraft_type_delay(
     delays: DataFrame, operations: DataFrame, dim_aircraft: DataFrame
 ) -> DataFrame:
     """The mean delay per aircraft type. A fact counts once for each operation of its flight."""
-    per_aircraft = (
-        delays.join(operations, "flight_key")
-        .groupBy("aircraft_key")
-        .agg(F.expr("sum(delay_total) AS delay_total"), F.expr("sum(event_rows) AS event_rows"))
-    )
-    listings = dim_aircraft.groupBy("aircraft_key", "aircraft_type").count()
+    measures = ("delay_total", "event_rows")
+    flown = delays.join(operations, "flight_key")
+    per_aircraft = flown.groupBy("aircraft_key").agg(*totals(*measures))
+    copies = F.count("*").cast("double").alias("copies")
+    listings = dim_aircraft.groupBy("aircraft_key", "aircraft_type").agg(copies)
     return (
         listings.join(per_aircraft, "aircraft_key")
+        .withColumns({measure: F.col(measure) * F.col("copies") for measure in measures})
         .groupBy("aircraft_type")
-        .agg(F.expr("sum(count * delay_total) / sum(count * DOUBLE(event_rows)) AS avg_delay"))
+        .agg(_mean_delay())
     )
 
 
@@ -106,7 +110,7 @@ def high_risk_flights(
     """The disruption facts with the longest delays above ``over`` minutes. Copies each count."""
     risky = disruptions.where(F.col("delay_minutes") > over)
     return (
-        with_natural_ids(risky.select("flight_key", "delay_minutes", "event_type"), dim_flight)
+        with_flight_id(risky.select("flight_key", "delay_minutes", "event_type"), dim_flight)
         .select("flight_id", "delay_minutes", "event_type")
         .orderBy(F.desc("delay_minutes"), "flight_id", F.asc_nulls_last("event_type"))
         .limit(top)
@@ -120,46 +124,43 @@ def delay_percentiles(disruptions: DataFrame, dim_flight: DataFrame) -> DataFram
         dim_flight.select("flight_key", "origin_airport"),
         "flight_key",
     )
-    sketch = F.percentile_approx("delay_minutes", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
-    return (
-        located.groupBy("origin_airport")
-        .agg(F.expr("count(*) AS event_rows"), sketch.alias("p"))
-        .selectExpr("origin_airport", "event_rows", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99")
+    estimates = F.percentile_approx("delay_minutes", [*PERCENTILES.values()], PERCENTILE_ACCURACY)
+    return located.groupBy("origin_airport").agg(
+        F.count("*").alias("event_rows"),
+        *(estimates[place].alias(name) for place, name in enumerate(PERCENTILES)),
     )
 
 
 def aircraft_readiness_issues(clearances: DataFrame, dim_aircraft: DataFrame) -> DataFrame:
     """Maintenance facts per aircraft that have a status other than ``CLEARED``; null is none."""
     issues = clearances.where("status != 'CLEARED'").groupBy("aircraft_key").count()
-    listings = dim_aircraft.groupBy("aircraft_key", "aircraft_id").agg(F.expr("count(*) AS copies"))
+    listings = dim_aircraft.groupBy("aircraft_key", "aircraft_id").agg(F.count("*").alias("copies"))
     return (
         listings.join(issues, "aircraft_key")
         .groupBy("aircraft_id")
-        .agg(F.expr("sum(count * copies) AS issues"))
+        .agg(F.sum(F.col("count") * F.col("copies")).alias("issues"))
     )
 
 
-def flight_readiness(
-    operations: DataFrame, dim_flight: DataFrame, turnarounds: DataFrame
-) -> DataFrame:
-    """The status of each turnaround log, once for each operation of its flight."""
-    flown = with_natural_ids(operations.select("flight_key"), dim_flight)
+def flight_readiness(operations: DataFrame, turnarounds: DataFrame) -> DataFrame:
+    """The status of each turnaround log, once for each operation with its ``flight_id``."""
     logs = turnarounds.select("flight_id", "readiness_status")
-    return spread_join(logs, flown, "flight_id").select("flight_key", *logs.columns)
+    flown = operations.select("flight_key", "flight_id")
+    return spread_join(logs, flown, "flight_id").select(*flown.columns, "readiness_status")
 
 
 def readiness_breaches(turnarounds: DataFrame) -> DataFrame:
     """The number of turnarounds that were at risk."""
-    return turnarounds.where("readiness_status = 'AT_RISK'").selectExpr("count(*) AS breaches")
+    return turnarounds.where("readiness_status = 'AT_RISK'").agg(F.count("*").alias("breaches"))
 
 
 def turnaround_efficiency(turnarounds: DataFrame) -> DataFrame:
     """All and ready turnarounds per airport."""
     return turnarounds.groupBy("airport_code").agg(
-        F.expr("count(*) AS total"), F.expr("count_if(readiness_status = 'READY') AS ready")
+        F.count("*").alias("total"), F.count_if(F.col("readiness_status") == "READY").alias("ready")
     )
 
 
 def alerts_by_severity(alerts: DataFrame) -> DataFrame:
     """Alerts per severity. Ungraded alerts form the null group."""
-    return alerts.groupBy("severity").agg(F.expr("count(*) AS cnt"))
+    return alerts.groupBy("severity").agg(F.count("*").alias("cnt"))

@@ -1,6 +1,7 @@
-"""Joins and sorts that stay balanced when one key holds a large share of the rows.
+"""Keeping tasks balanced when one key holds a large share of the rows.
 
 Senders fill in a default flight id when they lack the real one, so hot keys are the normal case.
+Nothing here changes a result. Probes and size estimates only decide how the work is divided.
 """
 
 from __future__ import annotations
@@ -11,8 +12,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PROBE_FRACTION = 0.01
-MIN_PROBE_HITS = 10
+
+HOT_KEY_ROWS = 1_000
+"""From about this many rows on, a join splits a key. The bar is low because joins may multiply."""
+
 MAX_HOT_KEYS = 64
+"""Any further key holds less than a 64th of the rows, and is left to adaptive execution."""
+
+MIN_TASK_BYTES = 128 * 1024
+"""The least stored input that is worth a task of its own."""
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer expects, as ``explain("cost")`` prints it."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def across_cores(rows: DataFrame) -> DataFrame:
+    """Deal out an input whose scan is too small to occupy all cores, ahead of costly work per row.
+
+    Any larger input is already split well enough and is returned as it is, without a shuffle.
+    """
+    spark = rows.sparkSession
+    size = _estimated_bytes(rows)
+    scan_tasks = size // spark._jconf.filesOpenCostInBytes() + 1
+    useful_tasks = min(size // MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return rows.repartition(useful_tasks) if useful_tasks >= 2 * scan_tasks else rows
 
 
 def salt(rows: DataFrame) -> Column:
@@ -20,8 +50,7 @@ def salt(rows: DataFrame) -> Column:
 
     It does not depend on row order, so a task that is run again sends each row to the same place.
     """
-    columns = ", ".join(f"`{column}`" for column in rows.columns)
-    return F.expr(f"xxhash64(spark_partition_id(), {columns})")
+    return F.xxhash64(F.spark_partition_id(), rows["*"])
 
 
 def clustered(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -30,44 +59,47 @@ def clustered(rows: DataFrame, *order: Column | str) -> DataFrame:
     return salted.repartitionByRange(*order, "_salt").drop("_salt").sortWithinPartitions(*order)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
-def _hot_key_splits(rows: DataFrame, key_hash: str) -> dict[int, int]:
-    """Into how many parts to split each of the most frequent keys, judged from a small probe."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = (
-        rows.selectExpr(f"{key_hash} AS key")
+def hot_keys(rows: DataFrame, keys: Sequence[str], at_least: int) -> dict[int, int]:
+    """The hashes of the commonest keys with about ``at_least`` rows, and their hits in a probe."""
+    commonest = (
+        rows.select(*keys)
         .sample(PROBE_FRACTION, seed=0)
-        .groupBy("key")
+        .groupBy(F.xxhash64(*keys))
         .count()
-        .where(f"count >= {MIN_PROBE_HITS}")
+        .where(F.col("count") >= at_least * PROBE_FRACTION)
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
     )
-    return {key: min(hits, partitions) for key, hits in frequent.collect()}
+    return dict(commonest.collect())
 
 
 def spread_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join that splits the hot keys of ``rows`` over many tasks.
 
     A lookup within the broadcast threshold needs no help. Otherwise the rows of each hot key are
     salted and its lookup rows are repeated once per salt; all other keys are joined as they are.
-    The probe that finds the hot keys affects only the balance, never the result. Adaptive skew
-    handling cannot replace this, as it skips joins that reuse an aggregation's partitioning.
+    Adaptive skew handling cannot replace this, as it skips joins that reuse an aggregation's
+    partitioning and does not see how much a key multiplies.
+
+    If ``rows`` are costly to compute, pass as ``probe`` an input of theirs with the same keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = f"xxhash64({', '.join(keys)})"
-    splits = {} if fits_broadcast(lookup) else _hot_key_splits(rows, key_hash)
-    if not splits:
+    if fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
-    entries = ", ".join(f"{key}L, {count}" for key, count in splits.items())
-    parts = F.expr(f"coalesce(try_element_at(map({entries}), {key_hash}), 1)")
-    salted = rows.withColumn("_part", F.pmod(salt(rows), parts).cast("int"))
-    repeated = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.join(repeated, [*keys, "_part"], how).drop("_part")
+    hits = hot_keys(rows if probe is None else probe, keys, HOT_KEY_ROWS)
+    if not hits:
+        return rows.join(lookup, keys, how)
+
+    # Salts are hashed to partitions, so it takes several per partition to load them evenly.
+    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_hash = ", ".join(f"{key}L, {min(count, most_salts)}" for key, count in hits.items())
+    salts = F.coalesce(F.expr(f"map({by_hash})")[F.xxhash64(*keys)], F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(salt(rows), salts).cast("int"))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -1,4 +1,4 @@
-"""The star schema: five dimensions and four facts, derived from the clean feeds.
+"""Deriving the dimensions and facts of the star schema from the clean feeds.
 
 No feed has a unique key, and the joins do not pretend otherwise. A repeated aircraft listing gets
 two keys and doubles its facts, which the grain check reports. Ids are compared as cleansing left
@@ -7,276 +7,161 @@ them, so a lower-case or padded reference finds nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import date
-from threading import Lock
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightloom.feeds import AIRCRAFT, CREW, EVENTS, FLIGHTS, GATES, MAINTENANCE, TURNAROUNDS
-from flightloom.functions.punctuality import DELAY_OR_ZERO
+from flightloom import schema
+from flightloom.feeds import CREW, FLIGHTS, GATES, TURNAROUNDS, Feed
+from flightloom.functions.punctuality import delay_or_zero
+from flightloom.operators.cleanse import CleanFeeds, stored_columns
+from flightloom.operators.crew import crew_fact_counts
 from flightloom.operators.frames import union_all
 from flightloom.operators.keys import number_rows
-from flightloom.operators.skew import spread_join
-from flightloom.sources.tables import FeedRows
-
-Tables = Callable[[str], DataFrame]
-"""Gives a table by name."""
-
-# Each dimension's surrogate key, its natural id, and its other columns.
-KEYED_DIMENSIONS = {
-    "dim_flight": (
-        "flight_key",
-        "flight_id",
-        "flight_number",
-        "origin_airport",
-        "destination_airport",
-        "route_code",
-    ),
-    "dim_aircraft": (
-        "aircraft_key",
-        "aircraft_id",
-        "aircraft_type",
-        "fleet_group",
-        "seating_capacity",
-        "base_airport",
-    ),
-    "dim_crew": ("crew_key", "crew_id", "crew_role", "base_airport", "certification_type"),
-}
-
-# The declared columns of each fact. Facts hold surrogate keys only, never natural ids.
-FACTS = {
-    "fact_flight_operation": {
-        "flight_key": "bigint",
-        "aircraft_key": "bigint",
-        "date_key": "bigint",
-        "scheduled_departure_ts": "timestamp_ntz",
-        "scheduled_arrival_ts": "timestamp_ntz",
-    },
-    "fact_crew_assignment": {
-        "flight_key": "bigint",
-        "crew_key": "bigint",
-        "duty_start_ts": "timestamp_ntz",
-        "duty_end_ts": "timestamp_ntz",
-    },
-    "fact_disruption_event": {
-        "flight_key": "bigint",
-        "event_id": "string",
-        "event_ts": "timestamp_ntz",
-        "event_type": "string",
-        "delay_minutes": "bigint",
-    },
-    "fact_maintenance_clearance": {
-        "aircraft_key": "bigint",
-        "clearance_ts": "timestamp_ntz",
-        "status": "string",
-    },
-}
-
-CLUSTER_KEYS = {"fact_disruption_event": "flight_key", "fact_flight_operation": "date_key"}
-
-STAR_TABLES = (*KEYED_DIMENSIONS, "dim_airport", "dim_date", *FACTS)
-
-SUPPORT_TABLES = ("keyed_flights", "airport_uses", "crew_fact_counts")
-"""Stored with the star for incremental refreshes and fast KPIs, but never published."""
-
-
-@dataclass(frozen=True)
-class Calendar:
-    """The reporting calendar. Flights that depart outside it get no operation row."""
-
-    start: date = date(2024, 1, 1)
-    days: int = 1000
-
-    def dimension(self, spark: SparkSession) -> DataFrame:
-        """``dim_date``: one row per day, with keys from 1."""
-        dated = spark.range(self.days, numPartitions=1).selectExpr(
-            "id + 1 AS date_key", f"date_add(DATE '{self.start}', INT(id)) AS flight_date"
-        )
-        parts = (f"{part}(flight_date) AS {part}" for part in ("year", "month", "day"))
-        return dated.selectExpr("*", *parts)
-
-    def departures(self, flights: DataFrame) -> DataFrame:
-        """The flights within the calendar, with their ``date_key``, which needs no lookup."""
-        day = "CAST(scheduled_departure_ts AS DATE)"
-        return flights.selectExpr(
-            "flight_id",
-            "aircraft_id",
-            f"datediff({day}, DATE '{self.start}') + 1L AS date_key",
-            "scheduled_departure_ts",
-            "scheduled_arrival_ts",
-        ).where(f"date_key BETWEEN 1 AND {self.days}")
-
-
-DEFAULT_CALENDAR = Calendar()
-
-
-def keyed_dimension(name: str, clean_rows: DataFrame, start: int = 1) -> DataFrame:
-    """A dimension with one row and key per clean row. For crew that is per assignment."""
-    key, *columns = KEYED_DIMENSIONS[name]
-    return number_rows(clean_rows.select(*columns), key, start=start)
-
-
-def flight_airports(flights: DataFrame) -> DataFrame:
-    """Both ends of each flight, as ``airport_code``."""
-    return flights.selectExpr("explode(array(origin_airport, destination_airport)) AS airport_code")
-
-
-def airport_uses(flights: DataFrame, gates: DataFrame, turnarounds: DataFrame) -> DataFrame:
-    """How often each airport code, null included, occurs. Its codes are ``dim_airport``."""
-    ground = (rows.select("airport_code") for rows in (gates, turnarounds))
-    codes = union_all([flight_airports(flights), *ground])
-    return codes.groupBy("airport_code").agg(F.expr("count(*) AS uses"))
-
-
-def _with_key(rows: DataFrame, dimension: DataFrame) -> DataFrame:
-    key, natural_id = dimension.columns[:2]
-    return spread_join(rows, dimension.select(key, natural_id), natural_id)
-
-
-def with_natural_ids(fact: DataFrame, *dimensions: DataFrame) -> DataFrame:
-    """Append to a fact the natural id that its key into each dimension stands for."""
-    for dimension in dimensions:
-        key, natural_id = dimension.columns[:2]
-        resolved = spread_join(fact, dimension.select(key, natural_id), key)
-        fact = resolved.select(*fact.columns, natural_id)
-    return fact
-
-
-def _declared(name: str, rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in FACTS[name].items()))
-
-
-def operation_facts(
-    flights: DataFrame, dim_flight: DataFrame, dim_aircraft: DataFrame, calendar: Calendar
-) -> DataFrame:
-    """A row per flight within the calendar, flight key of its id, and key of its aircraft."""
-    keyed = _with_key(_with_key(calendar.departures(flights), dim_aircraft), dim_flight)
-    return _declared("fact_flight_operation", keyed)
+from flightloom.operators.skew import across_cores, spread_join
+from flightloom.schema import DEFAULT_CALENDAR, DIM_CREW, DIM_FLIGHT, Calendar, Dimension, Fact
+from flightloom.session import concurrently
+from flightloom.sources.tables import Tables
+
+_ROUTE = ("origin_airport", "destination_airport")
+
+
+def date_dimension(spark: SparkSession, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """One row per day of the calendar, with keys from 1."""
+    day = F.date_add(F.lit(calendar.start.isoformat()).cast("date"), F.col("id").cast("int"))
+    return spark.range(calendar.days, numPartitions=1).select(
+        (F.col("id") + 1).alias("date_key"),
+        day.alias("flight_date"),
+        F.year(day).alias("year"),
+        F.month(day).alias("month"),
+        F.day(day).alias("day"),
+    )
 
 
-def crew_facts(crew: DataFrame, dim_flight: DataFrame, dim_crew: DataFrame) -> DataFrame:
-    """A row per assignment on a known flight and crew key of the person.
+def airport_dimension(flights: DataFrame, gates: DataFrame, turnarounds: DataFrame) -> DataFrame:
+    """Every airport code, null included, of flights, gate allocations and turnarounds."""
+    both_ends = F.explode(F.array(*_ROUTE)).alias("airport_code")
+    on_the_ground = (rows.select("airport_code") for rows in (gates, turnarounds))
+    return union_all([flights.select(both_ends), *on_the_ground]).distinct()
 
-    A person has a key per assignment, so n assignments of which m are flown give m * n rows by
-    definition. The multiplying join comes last and is spread over tasks. Reports avoid this table
-    and use ``crew_workload``.
-    """
-    duties = crew.select("flight_id", "crew_id", "duty_start_ts", "duty_end_ts")
-    return _declared("fact_crew_assignment", _with_key(_with_key(duties, dim_flight), dim_crew))
 
-
-def _event_measures(events: DataFrame) -> DataFrame:
-    return events.selectExpr(
-        "flight_id", "event_id", "event_ts", "event_type", f"{DELAY_OR_ZERO} AS delay_minutes"
-    )
+def _fact_values(fact: Fact, rows: DataFrame, calendar: Calendar) -> DataFrame:
+    """A fact's rows before their keys are looked up. The date key follows from the date alone."""
+    if fact is schema.OPERATIONS:
+        first_day = F.lit(calendar.start.isoformat()).cast("date")
+        date_key = F.datediff(F.col("scheduled_departure_ts").cast("date"), first_day) + 1
+        rows = rows.where(date_key.between(1, calendar.days)).withColumn("date_key", date_key)
+    elif fact is schema.DISRUPTIONS:
+        rows = rows.withColumn("delay_minutes", delay_or_zero())
+    return rows.select(*fact.unkeyed_columns)
 
 
-def disruption_facts(events: DataFrame, dim_flight: DataFrame) -> DataFrame:
-    """A row per tag of each event of a known flight, delayed or not. A missing delay is 0."""
-    return _declared("fact_disruption_event", _with_key(_event_measures(events), dim_flight))
+def link_facts(
+    fact: Fact,
+    rows: DataFrame,
+    dimensions: Mapping[Dimension, DataFrame],
+    calendar: Calendar = DEFAULT_CALENDAR,
+) -> DataFrame:
+    """Turn clean rows into facts: the declared columns, followed by the ids behind their keys.
 
+    Dimensions are joined in the order given, so the one that multiplies rows should come last.
+    """
+    values = _fact_values(fact, rows, calendar)
+    linked = across_cores(values) if fact is schema.ASSIGNMENTS else values
+    for dimension, table in dimensions.items():
+        keys = table.select(dimension.key, dimension.natural_id)
+        linked = spread_join(linked, keys, dimension.natural_id, probe=values)
+    declared = (f"CAST({field.name} AS {field.type}) AS {field.name}" for field in fact.fields)
+    return linked.selectExpr(*declared, *fact.natural_ids)
 
-def maintenance_facts(maintenance: DataFrame, dim_aircraft: DataFrame) -> DataFrame:
-    """A row per maintenance decision and key of its aircraft."""
-    decisions = maintenance.select("aircraft_id", "clearance_ts", "status")
-    return _declared("fact_maintenance_clearance", _with_key(decisions, dim_aircraft))
 
+def with_flight_id(facts: DataFrame, dim_flight: DataFrame) -> DataFrame:
+    """Add the ``flight_id`` that each fact's ``flight_key`` stands for."""
+    return spread_join(facts, dim_flight.select("flight_key", "flight_id"), "flight_key")
 
-def crew_workload(crew: DataFrame, flights: DataFrame) -> DataFrame:
-    """The size of each person's share of the crew fact, without forming its rows.
 
-    A person has ``assignments`` keys. Each of them is on ``fact_rows`` facts, which name
-    ``distinct_flights`` flights. People without a known flight are absent.
-    """
-    duties = crew.where("crew_id IS NOT NULL").groupBy("crew_id", "flight_id").count()
-    namesakes = flights.groupBy("flight_id").agg(F.expr("count(*) AS flights"))
-    return (
-        spread_join(duties, namesakes, "flight_id", "left")
-        .groupBy("crew_id")
-        .agg(
-            F.expr("sum(count) AS assignments"),
-            F.expr("sum(count * flights) AS fact_rows"),
-            F.expr("sum(flights) AS distinct_flights"),
-        )
-        .where("fact_rows > 0")
-    )
+def _keys_in(table: str) -> tuple[Dimension, ...]:
+    """The dimensions whose keys a curated table holds."""
+    if table in schema.FACTS:
+        return schema.FACTS[table].dimensions
+    support = {schema.KEYED_FLIGHTS: DIM_FLIGHT, schema.CREW_FACT_COUNTS: DIM_CREW}
+    dimension = (schema.KEYED_DIMENSIONS | support).get(table)
+    return (dimension,) if dimension else ()
 
 
 class Star:
-    """The star's tables by name, each derived when first asked for. Safe to ask from many threads.
+    """One build of some curated ``tables``, which all agree on their keys.
 
-    ``keep`` is handed every derived table and returns the one to go on with. A build stores tables
-    there, so that facts take their keys from the stored dimensions.
+    Creating it gives out the keys that those tables need. The tables themselves stay lazy.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        clean: FeedRows,
+        clean: CleanFeeds,
+        tables: Collection[str] = schema.CURATED_TABLES,
         calendar: Calendar = DEFAULT_CALENDAR,
-        keep: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows,
     ):
-        self._keep = keep
-        self._tables: dict[str, DataFrame] = {}
-        self._recipes: dict[str, Callable[[], DataFrame]] = {
-            "keyed_flights": lambda: number_rows(clean(FLIGHTS), "flight_key"),
-            "dim_flight": lambda: self("keyed_flights").select(*KEYED_DIMENSIONS["dim_flight"]),
-            "dim_aircraft": lambda: keyed_dimension("dim_aircraft", clean(AIRCRAFT)),
-            "dim_crew": lambda: keyed_dimension("dim_crew", clean(CREW)),
-            "airport_uses": lambda: airport_uses(clean(FLIGHTS), clean(GATES), clean(TURNAROUNDS)),
-            "dim_airport": lambda: self("airport_uses").select("airport_code"),
-            "dim_date": lambda: calendar.dimension(spark),
-            "fact_flight_operation": lambda: operation_facts(
-                self("keyed_flights"), self("dim_flight"), self("dim_aircraft"), calendar
-            ),
-            "fact_crew_assignment": lambda: crew_facts(
-                clean(CREW), self("dim_flight"), self("dim_crew")
-            ),
-            "fact_disruption_event": lambda: disruption_facts(clean(EVENTS), self("dim_flight")),
-            "fact_maintenance_clearance": lambda: maintenance_facts(
-                clean(MAINTENANCE), self("dim_aircraft")
-            ),
-            "crew_fact_counts": lambda: per_crew_key(
-                crew_workload(clean(CREW), clean(FLIGHTS)), self("dim_crew")
-            ).select("crew_key", "fact_rows"),
-        }
-        self._locks = {name: Lock() for name in self._recipes}
-
-    def __call__(self, name: str) -> DataFrame:
-        with self._locks[name]:
-            if name not in self._tables:
-                self._tables[name] = self._keep(name, self._recipes[name]())
-            return self._tables[name]
-
-
-def per_crew_key(workload: DataFrame, dim_crew: DataFrame) -> DataFrame:
-    """Hand each person's ``crew_workload`` to all of that person's keys."""
-    return spread_join(dim_crew.select("crew_key", "crew_id"), workload, "crew_id")
-
-
-def unkeyed_star(clean: FeedRows, calendar: Calendar = DEFAULT_CALENDAR) -> Tables:
-    """The flight and aircraft side of the star with natural ids standing in for the keys.
+        def number(dimension: Dimension) -> DataFrame:
+            columns = dimension.feed_columns
+            if dimension is DIM_FLIGHT and schema.KEYED_FLIGHTS in tables:
+                columns = stored_columns(FLIGHTS)
+            elif dimension is DIM_FLIGHT and schema.OPERATIONS.name in tables:
+                columns = FLIGHTS.columns
+            return number_rows(clean(dimension.feed, *columns), dimension.key)
+
+        self._spark = spark
+        self._source = clean
+        self._calendar = calendar
+        self._keyed = concurrently(spark, number, {d for table in tables for d in _keys_in(table)})
+
+    def _clean(self, feed: Feed, *columns: str) -> DataFrame:
+        """Clean rows. Numbered flights are reused, so that their versions are ranked only once."""
+        if feed is FLIGHTS and DIM_FLIGHT in self._keyed:
+            return self._keyed[DIM_FLIGHT].select(*(columns or feed.columns))
+        return self._source(feed, *columns)
+
+    def dimension(self, dimension: Dimension) -> DataFrame:
+        return self._keyed[dimension].select(*dimension.columns)
+
+    def facts(self, fact: Fact) -> DataFrame:
+        """A fact's rows with the natural ids behind their keys, as ``link_facts`` gives them."""
+        dimensions = {dimension: self._keyed[dimension] for dimension in fact.dimensions}
+        return link_facts(fact, self._clean(fact.feed), dimensions, self._calendar)
+
+    def table(self, name: str) -> DataFrame:
+        """A curated table as it is stored."""
+        match name:
+            case schema.DIM_AIRPORT:
+                flights = self._clean(FLIGHTS, *_ROUTE)
+                return airport_dimension(flights, self._clean(GATES), self._clean(TURNAROUNDS))
+            case schema.DIM_DATE:
+                return date_dimension(self._spark, self._calendar)
+            case schema.KEYED_FLIGHTS:
+                return self._keyed[DIM_FLIGHT]
+            case schema.CREW_FACT_COUNTS:
+                flights = self._clean(FLIGHTS, "flight_id")
+                return crew_fact_counts(self._clean(CREW), flights, self._keyed[DIM_CREW])
+        if fact := schema.FACTS.get(name):
+            return self.facts(fact).select(*fact.columns)
+        return self.dimension(schema.KEYED_DIMENSIONS[name])
+
+
+def unkeyed_star(clean: CleanFeeds, calendar: Calendar = DEFAULT_CALENDAR) -> Tables:
+    """The facts and keyed dimensions, with natural ids standing in for the keys.
 
     A report that inner-joins each fact to each of its dimensions once gets the same answer here as
     from the real star, as that join then does the matching. This spares one-off reports the
     numbering and a join per key.
     """
-    recipes = {
-        "dim_flight": lambda: clean(FLIGHTS).selectExpr("flight_id AS flight_key", "*"),
-        "dim_aircraft": lambda: clean(AIRCRAFT).selectExpr("aircraft_id AS aircraft_key", "*"),
-        "fact_flight_operation": lambda: calendar.departures(clean(FLIGHTS)),
-        "fact_disruption_event": lambda: _event_measures(clean(EVENTS)),
-        "fact_maintenance_clearance": lambda: clean(MAINTENANCE),
-    }
 
     def table(name: str) -> DataFrame:
-        rows = recipes[name]()
-        if name not in FACTS:
-            return rows
-        as_keys = {"flight_id": "flight_key", "aircraft_id": "aircraft_key"}
-        return rows.withColumnsRenamed(as_keys).select(*FACTS[name])
+        if fact := schema.FACTS.get(name):
+            as_keys = {dimension.natural_id: dimension.key for dimension in fact.dimensions}
+            return _fact_values(fact, clean(fact.feed), calendar).withColumnsRenamed(as_keys)
+        dimension = schema.KEYED_DIMENSIONS[name]
+        rows = clean(dimension.feed, *dimension.feed_columns)
+        return rows.withColumn(dimension.key, F.col(dimension.natural_id))
 
     return table

@@ -6,13 +6,22 @@ are deterministic and only as good as the lexicon or glossary behind them.
 
 from __future__ import annotations
 
-import json
+from collections.abc import Callable
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.functions.text import DIGIT, SEPARATOR, WORD, keywords, sentences, words
-from flightloom.operators.skew import spread_join
+from flightloom.functions.text import (
+    WORD,
+    WORD_WITHOUT_DIGITS,
+    capitalised,
+    keywords,
+    sentences,
+    words,
+    words_and_separators,
+)
+from flightloom.operators.skew import across_cores, spread_join
 from flightloom.sources.scratch import materialize
 
 MAX_INLINE_TERMS = 500
@@ -21,38 +30,49 @@ MAX_INLINE_TERMS = 500
 STRONGEST_WEIGHT = 5
 
 
-def _digest(text: str) -> str:
+def _digest(text: str) -> Column:
     """A short stand-in for a text, so that shuffles do not carry it once per word."""
-    return f"unhex(sha2({text}, 256)) AS _digest"
+    return F.unhex(F.sha2(text, 256)).alias("_digest")
+
+
+def _distinct_texts(rows: DataFrame, text: str) -> DataFrame:
+    return across_cores(rows.select(text).dropna().distinct())
 
 
 def _attach(rows: DataFrame, text: str, per_text: DataFrame) -> DataFrame:
     """Left-join results that were worked out once per distinct text."""
-    keyed = rows.selectExpr("*", _digest(text))
-    return spread_join(keyed, per_text, "_digest", "left").drop("_digest")
+    return spread_join(rows.select("*", _digest(text)), per_text, "_digest", "left")
 
 
-def _with_dictionary(rows: DataFrame, text: str, entries: DataFrame) -> DataFrame:
-    """Add the map ``_dictionary`` with at least those ``(term, value)`` entries that a text uses."""
+def _with_dictionary(
+    rows: DataFrame, text: str, entries: DataFrame
+) -> tuple[DataFrame, Callable[[Column], Column]]:
+    """Prepare rows for looking up the words of their text among ``(term, value)`` entries.
+
+    Returned are the rows to go on with, and the function that gives a word's value or null.
+    """
+    entries = entries.dropna()
     head = entries.limit(MAX_INLINE_TERMS + 1).collect()
-    if len(head) <= MAX_INLINE_TERMS:
-        kind = f"map<string, {entries.dtypes[1][1]}>"
+    if 0 < len(head) <= MAX_INLINE_TERMS:
         least_values = dict(sorted(head, reverse=True))
-        return rows.withColumn("_dictionary", F.from_json(F.lit(json.dumps(least_values)), kind))
+        constant = F.create_map(*map(F.lit, chain.from_iterable(least_values.items())))
+        # Spark searches a map entry by entry but hashes a list, so unknown words are sieved first.
+        terms = [F.lit(term) for term in least_values]
+        return across_cores(rows), lambda word: F.when(word.isin(terms), constant[word])
 
-    terms = (
-        rows.select(text)
-        .distinct()
-        .selectExpr(_digest(text), f"array_distinct({words(text)}) AS terms")
-        .selectExpr("_digest", "explode(terms) AS term")
+    uses = _distinct_texts(rows, text).select(
+        _digest(text), F.array_distinct(words(F.col(text))).alias("terms")
     )
-    least_values = entries.groupBy("term").agg(F.expr("min(value) AS value"))
-    used = (
-        spread_join(terms, least_values, "term")
+    per_text = (
+        spread_join(
+            uses.select("_digest", F.explode("terms").alias("term")),
+            entries.groupBy("term").agg(F.min("value").alias("value")),
+            "term",
+        )
         .groupBy("_digest")
-        .agg(F.expr("map_from_entries(collect_list(struct(term, value))) AS _dictionary"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("term", "value"))).alias("_dictionary"))
     )
-    return _attach(rows, text, used)
+    return _attach(rows, text, per_text), lambda word: F.col("_dictionary")[word]
 
 
 def score_sentiment(rows: DataFrame, text: str, lexicon: DataFrame, result: str) -> DataFrame:
@@ -60,15 +80,12 @@ def score_sentiment(rows: DataFrame, text: str, lexicon: DataFrame, result: str)
 
     The lexicon has a lower-case ``term`` and a ``weight`` from -5 to 5 (Taboada et al., 2011).
     """
-    entries = lexicon.selectExpr("term", "BIGINT(weight) AS value").dropna()
-    weights = f"array_compact(transform({words(text)}, w -> try_element_at(_dictionary, w)))"
-    total = "aggregate(_weights, 0L, (total, weight) -> total + weight)"
-    return (
-        _with_dictionary(rows, text, entries)
-        .selectExpr("*", f"{weights} AS _weights")
-        .withColumn(result, F.expr(f"{total} / ({STRONGEST_WEIGHT}L * greatest(size(_weights), 1))"))
-        .drop("_dictionary", "_weights")
-    )
+    entries = lexicon.select("term", F.col("weight").alias("value"))
+    prepared, weight_of = _with_dictionary(rows, text, entries)
+    weights = F.array_compact(F.transform(words(F.col(text)), weight_of))
+    total = F.aggregate("_weights", F.lit(0.0), lambda total, weight: total + weight)
+    score = total / (STRONGEST_WEIGHT * F.greatest(F.size("_weights"), F.lit(1)))
+    return prepared.withColumn("_weights", weights).select(*rows.columns, score.alias(result))
 
 
 def translate(
@@ -78,61 +95,60 @@ def translate(
 
     Unknown words and all separators stay in place.
     """
-    pair = (F.col("from_lang") == from_lang) & (F.col("to_lang") == to_lang)
-    entries = (
-        glossary.where(pair & F.col("term").rlike(WORD))
-        .selectExpr("term", "replacement AS value")
-        .dropna()
-    )
-    pieces = f"regexp_extract_all({text}, r'{WORD}|{SEPARATOR}', 0)"
-    looked_up = "struct(piece AS old, try_element_at(_dictionary, lower(piece)) AS new)"
-    chosen = r"""CASE WHEN p.new IS NULL THEN p.old
-                      WHEN p.old RLIKE r'^\p{Lu}' THEN upper(left(p.new, 1)) || substring(p.new, 2)
-                      ELSE p.new END"""
-    replaced = f"transform(transform({pieces}, piece -> {looked_up}), p -> {chosen})"
-    return (
-        _with_dictionary(rows, text, entries)
-        .withColumn(result, F.expr(f"array_join({replaced}, '')"))
-        .drop("_dictionary")
+    applies = (F.col("from_lang") == from_lang) & (F.col("to_lang") == to_lang)
+    entries = glossary.where(applies & F.col("term").rlike(WORD))
+    prepared, replacement_of = _with_dictionary(
+        rows, text, entries.select("term", F.col("replacement").alias("value"))
     )
 
+    def translated(piece: Column) -> Column:
+        replacement = replacement_of(F.lower(piece))
+        return (
+            F.when(replacement.isNull(), piece)
+            .when(piece.rlike(r"^\p{Lu}"), capitalised(replacement))
+            .otherwise(replacement)
+        )
+
+    pieces = F.transform(words_and_separators(F.col(text)), translated)
+    return prepared.select(*rows.columns, F.array_join(pieces, "").alias(result))
+
 
 def answer(rows: DataFrame, text: str, question: str, result: str) -> DataFrame:
     """Quote the sentence with the most keywords of the question, from behind its last colon.
 
     The earlier sentence wins a tie. A text without any keyword has no answer.
     """
-    shared = f"size(array_intersect({words('sentence')}, _keywords))"
-    ranked = f"(sentence, place) -> struct(-{shared} AS lack, place, sentence)"
-    quote = "IF(_best.lack < 0, trim(substring_index(_best.sentence, ':', -1)), NULL)"
-    return (
-        rows.withColumn("_keywords", F.lit(keywords(question)).cast("array<string>"))
-        .selectExpr("*", f"array_min(transform({sentences(text)}, {ranked})) AS _best")
-        .withColumn(result, F.expr(quote))
-        .drop("_keywords", "_best")
-    )
+    asked = F.lit(keywords(question)).cast("array<string>")
 
+    def rated(sentence: Column, place: Column) -> Column:
+        hits = F.size(F.array_intersect(words(sentence), asked))
+        return F.struct(hits.alias("hits"), -place, sentence.alias("sentence"))
 
-def _best_sentences(texts: DataFrame, long_texts: DataFrame, length: int) -> DataFrame:
-    """The positions ``_keep`` of the highest-scoring sentences of each long text."""
+    best = F.array_max(F.transform(sentences(F.col(text)), rated))
+    quote = F.when(F.col("_best.hits") > 0, F.trim(F.substring_index("_best.sentence", ":", -1)))
+    return across_cores(rows).withColumn("_best", best).select(*rows.columns, quote.alias(result))
 
-    def terms(text: str) -> str:
-        return f"array_distinct(filter({words(text)}, w -> w NOT RLIKE r'{DIGIT}'))"
 
-    rarity = F.expr(f"{texts.count()}L - count(*) AS weight")
-    weights = texts.selectExpr(f"explode({terms('text')}) AS term").groupBy("term").agg(rarity)
+def _best_sentences(texts: DataFrame, text_count: int, length: int) -> DataFrame:
+    """The places ``_keep`` of the highest-scoring sentences of each text that has too many."""
+    weights = (
+        texts.select(F.explode(F.array_distinct(F.flatten("sentences"))).alias("term"))
+        .groupBy("term")
+        .agg((text_count - F.count("*")).alias("weight"))
+    )
     uses = (
-        long_texts.selectExpr(_digest("text"), f"{sentences('text')} AS sentences")
-        .selectExpr("_digest", "posexplode(sentences) AS (place, sentence)")
-        .selectExpr("_digest", "place", f"explode_outer({terms('sentence')}) AS term")
+        texts.where(F.size("sentences") > length)
+        .select("_digest", F.posexplode("sentences").alias("place", "terms"))
+        .select("_digest", "place", F.explode_outer("terms").alias("term"))
     )
-    best_first = "sort_array(collect_list(struct(lack, place)))"
+    # The list holds two numbers per sentence of a single text, however often that text occurs.
+    best_first = F.sort_array(F.collect_list(F.struct(-F.col("score"), "place")))
     return (
         spread_join(uses, materialize(weights, "word-weights"), "term", "left")
         .groupBy("_digest", "place")
-        .agg(F.expr("-coalesce(sum(weight), 0) AS lack"))
+        .agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("score"))
         .groupBy("_digest")
-        .agg(F.expr(f"slice({best_first}, 1, {length}).place AS _keep"))
+        .agg(F.slice(best_first, 1, length)["place"].alias("_keep"))
     )
 
 
@@ -141,13 +157,20 @@ def summarise(rows: DataFrame, text: str, result: str, length: int = 3) -> DataF
 
     A word without digits weighs the number of distinct texts that lack it, and a sentence scores
     the sum over its distinct words (Luhn, 1958; Spärck Jones, 1972). The earlier wins a tie. Each
-    distinct text is scored once, and only if it is too long.
+    distinct text is taken apart once, and scored only if it is too long.
     """
-    texts = materialize(rows.selectExpr(f"{text} AS text").dropna().distinct(), "texts")
-    long_texts = texts.where(f"size({sentences('text')}) > {length}")
-    kept = sentences(text)
-    if not long_texts.isEmpty():
-        choices = materialize(_best_sentences(texts, long_texts, length), "best-sentences")
+    kept = sentences(F.col(text))
+    terms = F.transform(kept, lambda part: F.array_distinct(words(part, WORD_WITHOUT_DIGITS)))
+    texts = materialize(
+        _distinct_texts(rows, text).select(_digest(text), terms.alias("sentences")), "texts"
+    )
+    text_count, longest = texts.agg(F.count("*"), F.max(F.size("sentences"))).first()
+    if not text_count or longest == 1:
+        return rows.withColumn(result, F.col(text))
+
+    columns = rows.columns
+    if longest > length:
+        choices = materialize(_best_sentences(texts, text_count, length), "best-sentences")
         rows = _attach(rows, text, choices)
-        kept = f"filter({kept}, (s, place) -> _keep IS NULL OR array_contains(_keep, place))"
-    return rows.withColumn(result, F.expr(f"array_join({kept}, ' ')")).drop("_keep")
+        kept = F.filter(kept, lambda _, place: F.isnull("_keep") | F.array_contains("_keep", place))
+    return rows.select(*columns, F.array_join(kept, " ").alias(result))

@@ -1,73 +1,119 @@
 """Running aggregates, as-of lookups and look-ahead windows that never pair rows up.
 
-A plain window would put all rows of a hot key into one task. Here every window also partitions by
-a stretch of time, and what one stretch must know about another travels as a single row.
+A plain window puts all rows of a key into one task. Where a key is too large for that, the windows
+here also partition by a stretch of time, and what one stretch must know about another travels as a
+single row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flightloom.functions.clock import floor_time, interval
+from flightloom.functions.clock import epoch_micros, floor_time
 from flightloom.operators.frames import union_all
-from flightloom.operators.skew import spread_join
+from flightloom.operators.skew import hot_keys, spread_join
+
+Aggregates = Mapping[str, Callable[[str], Column]]
+"""For each column, ``F.sum``, ``F.min`` or ``F.max``, which can all combine their own results."""
+
+MAX_WINDOW_ROWS = 10_000
+"""If a probe finds no key with more rows than this, one plain window does the job."""
+
+
+def _fits_one_window(rows: DataFrame, keys: Sequence[str]) -> bool:
+    return not hot_keys(rows, keys, MAX_WINDOW_ROWS)
+
+
+def _combined(aggregates: Aggregates) -> list[Column]:
+    return [combine(column).alias(column) for column, combine in aggregates.items()]
+
+
+def _scanned(aggregates: Aggregates, window: WindowSpec, prefix: str = "") -> list[Column]:
+    return [how(column).over(window).alias(prefix + column) for column, how in aggregates.items()]
+
+
+def so_far(window: WindowSpec, include_current: bool = True) -> WindowSpec:
+    """The rows of an ordered window up to the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
 
 
 def running(
     rows: DataFrame,
     keys: Sequence[str],
     time: str,
-    aggregates: Mapping[str, str],
+    aggregates: Aggregates,
     include_current: bool = True,
 ) -> DataFrame:
     """Add ``running_<column>`` for each column in ``aggregates``, per key and in time order.
 
-    An aggregate is ``sum``, ``min`` or ``max``. There must be at most one row per key and time.
-    Each day is scanned on its own, starting from one carried row that sums up the days before.
+    There must be at most one row per key and time. Each day is scanned on its own, starting from
+    one carried row that sums up the days before.
     """
+    dated = rows.withColumns({"_day": F.col(time).cast("date"), "_real": F.lit(True)})
+    days_before = so_far(Window.partitionBy(*keys).orderBy("_day"), include_current=False)
+    carried = (
+        dated.groupBy(*keys, "_day")
+        .agg(*_combined(aggregates))
+        .select(*keys, "_day", F.lit(False).alias("_real"), *_scanned(aggregates, days_before))
+    )
+    within_day = so_far(Window.partitionBy(*keys, "_day").orderBy("_real", time), include_current)
+    return (
+        union_all([dated, carried])
+        .select("*", *_scanned(aggregates, within_day, "running_"))
+        .where("_real")
+        .drop("_day", "_real")
+    )
 
-    def over(window, prefix: str = ""):
-        return [
-            F.call_function(how, column).over(window).alias(prefix + column)
-            for column, how in aggregates.items()
-        ]
 
-    dated = rows.selectExpr("*", f"CAST({time} AS DATE) AS _day", "true AS _real")
-    days = dated.groupBy(*keys, "_day").agg(
-        *(F.expr(f"{how}({column}) AS {column}") for column, how in aggregates.items())
-    )
-    start = Window.unboundedPreceding
-    days_before = Window.partitionBy(*keys).orderBy("_day").rowsBetween(start, -1)
-    carried = days.select(*keys, "_day", F.expr("false AS _real"), *over(days_before))
+def covered_time(spans: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """Prepare spans for a grouping by key in which overlaps count once.
+
+    Per key, the new column ``covered`` sums to the microseconds within at least one span: each span
+    adds only the time beyond the latest end of those before it. For large keys these amounts come
+    as rows of their own, with nulls in all other columns.
+    """
+    spans = spans.withColumn("until", epoch_micros(F.col(end)))
+    from_when = F.greatest(epoch_micros(F.col(start)), "running_until")
+    covered = F.greatest(F.col("until") - from_when, F.lit(0)).alias("covered")
+    latest_end = {"until": F.max}
 
-    within_day = Window.partitionBy(*keys, "_day").orderBy("_real", time)
-    so_far = within_day.rowsBetween(start, 0 if include_current else -1)
-    scanned = union_all([dated, carried]).select("*", *over(so_far, "running_"))
-    return scanned.where("_real").drop("_day", "_real")
+    if _fits_one_window(spans, keys):
+        before = so_far(Window.partitionBy(*keys).orderBy(start), include_current=False)
+        scanned = spans.select("*", *_scanned(latest_end, before, "running_"))
+        return scanned.select("*", covered).drop("until", "running_until")
+    starts = spans.groupBy(*keys, start).agg(*_combined(latest_end))
+    scanned = running(starts, keys, start, latest_end, include_current=False)
+    return union_all([spans.drop("until"), scanned.select(*keys, covered)])
 
 
 def latest_as_of(probes: DataFrame, records: DataFrame, key: str, time: str) -> DataFrame:
     """Give each probe the struct ``latest``: its key's last record at or before its time, or null.
 
     Both sides name their key and time alike. Of records with the same time the greatest wins,
-    comparing their other columns in order. Records without a time never qualify.
+    comparing their other columns in order. Records without a key or a time never qualify.
     """
     others = [column for column in records.columns if column not in (key, time)]
-    dated = records.where(f"{time} IS NOT NULL").select(
+    dated = records.dropna(subset=[key, time]).select(
         key, time, F.struct(time, *others).alias("record")
     )
-    instants = (
-        union_all([dated, probes.select(key, time).withColumn("asked", F.lit(True))])
-        .groupBy(key, time)
-        .agg(F.expr("max(record) AS record"), F.expr("max(asked) AS asked"))
-    )
-    answers = running(instants, [key], time, {"record": "max"}).where("asked")
-    latest = answers.selectExpr(key, time, "running_record AS latest")
-    return spread_join(probes, latest, [key, time], "left")
+    timeline = union_all([dated, probes.withColumn("asked", F.lit(True))])
+
+    if _fits_one_window(timeline, [key]):
+        latest = F.max("record").over(Window.partitionBy(key).orderBy(time))
+        answered = timeline.withColumn("latest", latest).where("asked")
+    else:
+        instants = timeline.groupBy(key, time).agg(*_combined({"record": F.max, "asked": F.max}))
+        answers = (
+            running(instants, [key], time, {"record": F.max})
+            .where("asked")
+            .select(key, time, F.col("running_record").alias("latest"))
+        )
+        answered = spread_join(probes, answers, [key, time], "left")
+    return answered.select(*probes.columns, "latest")
 
 
 def look_ahead(
@@ -76,7 +122,7 @@ def look_ahead(
     key: str,
     time: str,
     horizon: timedelta,
-    aggregates: Mapping[str, str],
+    aggregates: Aggregates,
 ) -> DataFrame:
     """Give each probe the ``min`` or ``max`` of columns over its key's records in the time ahead.
 
@@ -84,29 +130,26 @@ def look_ahead(
     blocks as long as the horizon, a span is the tail of one block plus the head of the next, and
     both are running aggregates (van Herk, 1992). The work is linear however dense the records are.
     """
-    merged = [F.expr(f"{how}({column}) AS {column}") for column, how in aggregates.items()]
-    step = interval(horizon)
-    ends = probes.selectExpr(
-        key, f"stack(2, {time}, true, false, {time} + {step}, false, true) AS ({time}, opens, closes)"
-    )
+    at = F.col(time)
+    starts = probes.select(key, time, F.lit(True).alias("opens"))
+    ends = probes.select(key, (at + horizon).alias(time), F.lit(True).alias("closes"))
     instants = (
-        union_all([records.select(key, time, *aggregates), ends])
+        union_all([records.select(key, time, *aggregates), starts, ends])
         .groupBy(key, time)
-        .agg(*merged, F.expr("max(opens) AS opens"), F.expr("max(closes) AS closes"))
-        .selectExpr("*", f"{floor_time(time, horizon)} AS block")
+        .agg(*_combined({**aggregates, "opens": F.max, "closes": F.max}))
+        .withColumn("block", floor_time(at, horizon))
     )
 
-    def scan(asked: str, asked_at: str, direction: str) -> str:
-        window = f"(PARTITION BY {key}, block ORDER BY {time} {direction} ROWS UNBOUNDED PRECEDING)"
-        values = (f"{how}({c}) OVER {window} AS {c}" for c, how in aggregates.items())
-        return f"struct({asked} AS asked, {asked_at} AS {time}, {', '.join(values)})"
+    def half(asked: str, probe_time: Column, order: Column) -> Column:
+        values = _scanned(aggregates, so_far(Window.partitionBy(key, "block").orderBy(order)))
+        return F.struct(F.col(asked).alias("asked"), probe_time.alias(time), *values)
 
-    halves = f"array({scan('opens', time, 'DESC')}, {scan('closes', f'{time} - {step}', 'ASC')})"
+    tail, head = half("opens", at, at.desc()), half("closes", at - horizon, at.asc())
     answers = (
-        instants.selectExpr(key, f"{halves} AS halves")
-        .selectExpr(key, "inline(halves)")
+        instants.select(key, F.array(tail, head).alias("halves"))
+        .select(key, F.inline("halves"))
         .where("asked")
         .groupBy(key, time)
-        .agg(*merged)
+        .agg(*_combined(aggregates))
     )
     return spread_join(probes, answers, [key, time], "left")

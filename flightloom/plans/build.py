@@ -1,23 +1,24 @@
-"""The whole batch run: from delivered files to the star schema and its views."""
+"""The batch runs of a warehouse: from delivered files to the star schema and its views."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 
 from flightloom.feeds import FEEDS, FLIGHTS
-from flightloom.operators.frames import union_all
+from flightloom.operators.frames import labelled, row_count, union_all
 from flightloom.operators.integrity import integrity_report
 from flightloom.operators.kpis import KPI_VIEWS
-from flightloom.operators.star import DEFAULT_CALENDAR, STAR_TABLES, Calendar
 from flightloom.plans.catalog import Catalog
-from flightloom.plans.curated import build_star
-from flightloom.plans.load import load_csv, load_json
+from flightloom.plans.curated import build_star, refresh_star
+from flightloom.plans.load import load_files
 from flightloom.plans.staging import append_audit, build_staging
 from flightloom.plans.warehouse import Warehouse
-from flightloom.session import concurrently
+from flightloom.schema import DEFAULT_CALENDAR, DISRUPTIONS, OPERATIONS, STAR_TABLES, Calendar
+from flightloom.session import concurrently, together
 
 logger = logging.getLogger(__name__)
 
@@ -29,28 +30,45 @@ RELATIONS = (
 
 def build_warehouse(
     warehouse: Warehouse,
-    csv_files: DataFrame,
-    json_files: DataFrame,
+    deliveries: Mapping[str, DataFrame],
     as_of: datetime,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> Row:
     """Load new files, rebuild the staging and curated layers, and name everything in the catalog.
 
     Refused files are listed in ``raw.load_history`` and refused documents in
-    ``raw.unreadable_documents``. Returned is the result of the grain and orphan checks, which warn
-    but do not stop the build. Every step is a commit, so after a stop the job is simply run again.
+    ``raw.unreadable_documents``. Returned is the result of ``check_star``. Every step is a commit,
+    so after a stop the job is simply run again.
     """
-    load_csv(warehouse.raw, csv_files)
-    load_json(warehouse.raw, json_files)
-
+    load_files(warehouse.raw, deliveries)
     raw = warehouse.raw_feeds()
-    staged = build_staging(warehouse, raw, as_of.year)
-    append_audit(warehouse.audit, raw(FLIGHTS), as_of)
-    star = build_star(warehouse.curated, raw, as_of.year, calendar=calendar, staged=staged)
-    Catalog(warehouse)
+    together(
+        warehouse.spark,
+        lambda: build_staging(warehouse, raw, as_of.year),
+        lambda: append_audit(warehouse.audit, raw(FLIGHTS), as_of),
+    )
+    build_star(warehouse.curated, raw, as_of.year, calendar=calendar, staged=warehouse.clean)
+    return _register_and_check(warehouse)
+
+
+def refresh_warehouse(warehouse: Warehouse, deliveries: Mapping[str, DataFrame]) -> Row:
+    """Load new files and take them into the star, keeping its keys. Staging is left to streams."""
+    load_files(warehouse.raw, deliveries)
+    refresh_star(warehouse.curated, warehouse.raw_feeds())
+    return _register_and_check(warehouse)
+
+
+def _register_and_check(warehouse: Warehouse) -> Row:
+    _, checks = together(
+        warehouse.spark, lambda: Catalog.register(warehouse), lambda: check_star(warehouse)
+    )
+    return checks
+
 
-    facts = star.read("fact_disruption_event"), star.read("fact_flight_operation")
-    checks = integrity_report(*facts).first()
+def check_star(warehouse: Warehouse) -> Row:
+    """Run the grain and orphan checks on the stored star. Violations are logged, not raised."""
+    star = warehouse.curated.snapshot()
+    checks = integrity_report(star.read(DISRUPTIONS.name), star.read(OPERATIONS.name)).first()
     if not checks.passed:
         logger.warning(
             "%d flights have several operations, and %d disruption facts have none.",
@@ -66,6 +84,6 @@ def relation_sizes(warehouse: Warehouse) -> DataFrame:
     def size(relation: tuple[str, str]) -> DataFrame:
         layer, name = relation
         rows = warehouse.spark.table(f"{warehouse.catalog_prefix}{layer}.{name}")
-        return rows.selectExpr(f"'{layer}' AS layer", f"'{name}' AS relation", "count(*) row_count")
+        return labelled(row_count(rows), layer=layer, relation=name)
 
     return union_all(concurrently(warehouse.spark, size, RELATIONS).values())

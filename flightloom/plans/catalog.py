@@ -2,27 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from threading import RLock
 
 from pyspark.sql import DataFrame
 
-from flightloom.feeds import ALERTS, EVENTS, FEEDS
-from flightloom.operators.cleanse import flat_columns, rejected_sql
+from flightloom.feeds import AIRCRAFT, FEEDS, JSON_FEEDS, Feed
+from flightloom.operators.cleanse import rejected_sql
 from flightloom.operators.kpis import KPI_VIEWS, kpi_sources
-from flightloom.plans.curated import ALL_TABLES
 from flightloom.plans.load import DOCUMENT_TABLES, HISTORY, UNREADABLE
-from flightloom.plans.warehouse import AUDIT_TABLE, Warehouse
+from flightloom.plans.warehouse import AUDIT_TABLE, RawFeeds, Warehouse
+from flightloom.schema import CURATED_TABLES
 from flightloom.session import concurrently
+from flightloom.sources.store import Snapshot
 from flightloom.sources.tables import table_path
 
 LAYERS = ("raw", "stg", "curated")
 
-Views = dict[str, str | None]
+_Views = dict[str, str | None]
 """The query behind each ``layer.name``, or ``None`` if the warehouse has no data for it."""
 
 
+def _table_views(layer: str, snapshot: Snapshot, names: Iterable[str]) -> _Views:
+    return {f"{layer}.{n}": snapshot.view_sql(n) if n in snapshot else None for n in names}
+
+
+def _raw_feed_view(raw: RawFeeds, feed: Feed) -> str:
+    """A feed's attached history and loaded rows. With neither, it is empty but has its columns."""
+    sources = []
+    if feed.table in raw.history:
+        sources.append(f"parquet.`{table_path(raw.history[feed.table], feed.table)}`")
+    if feed.table in raw.loads:
+        sources.append(f"({raw.loads.view_sql(feed.table)})")
+    if not sources:
+        return f"SELECT inline(CAST(NULL AS array<struct<{feed.schema}>>))"
+    columns = ", ".join(field.name for field in feed.fields)
+    return " UNION ALL ".join(f"SELECT {columns} FROM {source}" for source in sources)
+
+
+def _clean_view(staged: Snapshot, feed: Feed) -> str | None:
+    if feed.clean_table not in staged:
+        return None
+    return f"SELECT {', '.join(feed.columns)} FROM ({staged.view_sql(feed.clean_table)})"
+
+
 class Catalog:
-    """Keeps a view in Spark's catalog for every table and view of a warehouse.
+    """A view in Spark's catalog for every table and view of a warehouse. Get one with ``register``.
 
     Stored tables appear as views too, since replacing a view is atomic and never touches a file.
     The names follow every commit made through the ``Warehouse`` object. ``sql`` and ``table`` also
@@ -33,18 +58,17 @@ class Catalog:
         self._warehouse = warehouse
         self._spark = warehouse.spark
         self._lock = RLock()
-        self._registered: Views = {}
-        for layer in LAYERS:
-            namespace = self._qualified(layer)
-            location = f"{warehouse.root}/{layer}".replace("'", r"\'")
-            self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}'")
-            existing = self._spark.sql(f"SHOW VIEWS IN {namespace}").collect()
-            self._registered |= {f"{layer}.{v.viewName}": "" for v in existing if not v.isTemporary}
-        self.refresh()
-        warehouse.listeners.append(self.refresh)
+        self._defined: _Views = {}
 
-    def _qualified(self, name: str) -> str:
-        return self._warehouse.catalog_prefix + name
+    @classmethod
+    def register(cls, warehouse: Warehouse) -> Catalog:
+        """Create the three namespaces and their names, and keep those current from now on."""
+        catalog = cls(warehouse)
+        for layer in LAYERS:
+            catalog._open_namespace(layer)
+        catalog.refresh()
+        warehouse.after_commit = catalog.refresh
+        return catalog
 
     def sql(self, query: str) -> DataFrame:
         """Run SQL over the current contents of the layers."""
@@ -53,70 +77,61 @@ class Catalog:
             return self._spark.sql(query)
 
     def table(self, name: str, preview: int | None = None) -> DataFrame:
-        """Read ``layer.name`` whole, or as a ``preview`` of that many rows, whichever come first."""
+        """Read ``layer.name`` whole, or as a ``preview`` of that many of its rows."""
         rows = self.sql(f"TABLE {self._qualified(name)}")
         return rows if preview is None else rows.limit(preview)
 
     def refresh(self) -> None:
         """Point every name at the latest commit. Only names that changed are touched."""
         with self._lock:
-            tables, current_year = self._stored_tables()
-            self._register(tables)
-            self._register(self._derived_views(tables, current_year))
+            staged = {feed: self._warehouse.staging(feed).snapshot() for feed in FEEDS}
+            self._define(self._views_over_files(staged))
+            self._define(self._views_over_names(staged[AIRCRAFT].notes.get("current_year")))
 
-    def _register(self, views: Views) -> None:
-        def register(name: str) -> None:
+    def _qualified(self, name: str) -> str:
+        return self._warehouse.catalog_prefix + name
+
+    def _open_namespace(self, layer: str) -> None:
+        """Create a layer's namespace, and mark the views that it already has as out of date."""
+        namespace = self._qualified(layer)
+        location = f"{self._warehouse.root}/{layer}".replace("'", r"\'")
+        self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}'")
+        for view in self._spark.sql(f"SHOW VIEWS IN {namespace}").collect():
+            if not view.isTemporary:
+                self._defined[f"{layer}.{view.viewName}"] = "unknown"
+
+    def _define(self, views: _Views) -> None:
+        def define(name: str) -> None:
             if views[name]:
                 self._spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {views[name]}")
             else:
                 self._spark.sql(f"DROP VIEW IF EXISTS {self._qualified(name)}")
-            self._registered[name] = views[name]
+            self._defined[name] = views[name]
 
-        changed = [name for name, query in views.items() if self._registered.get(name) != query]
-        concurrently(self._spark, register, changed)
+        changed = [name for name, query in views.items() if self._defined.get(name) != query]
+        concurrently(self._spark, define, changed)
 
-    def _stored_tables(self) -> tuple[Views, int | None]:
-        """The views over files, and the year that the clean tables were built for."""
+    def _views_over_files(self, staged: dict[Feed, Snapshot]) -> _Views:
         raw = self._warehouse.raw_feeds()
-        views: Views = {}
-        for layer, snapshot, names in (
-            ("raw", raw.loads, (HISTORY, UNREADABLE, *DOCUMENT_TABLES)),
-            ("stg", self._warehouse.audit.snapshot(), (AUDIT_TABLE,)),
-            ("curated", self._warehouse.curated.snapshot(), ALL_TABLES),
-        ):
-            views |= {f"{layer}.{n}": snapshot.view_sql(n) if n in snapshot else None for n in names}
-
-        current_year = None
-        for feed in FEEDS:
-            sources = []
-            if data_dir := raw.history_dir(feed):
-                sources.append(f"parquet.`{table_path(data_dir, feed.table)}`")
-            if feed.table in raw.loads:
-                sources.append(f"({raw.loads.view_sql(feed.table)})")
-            columns = ", ".join(field.name for field in feed.fields)
-            parts = [f"SELECT {columns} FROM {source}" for source in sources]
-            no_rows = f"SELECT inline(CAST(NULL AS array<struct<{feed.schema}>>))"
-            views[f"raw.{feed.table}"] = " UNION ALL ".join(parts) or no_rows
-
-            staged = self._warehouse.staging(feed).snapshot()
-            current_year = current_year or staged.notes.get("current_year")
-            views[f"stg.{feed.clean_table}"] = (
-                f"SELECT {', '.join(feed.columns)} FROM ({staged.view_sql(feed.clean_table)})"
-                if feed.clean_table in staged
-                else None
-            )
-        return views, current_year
-
-    def _derived_views(self, tables: Views, current_year: int | None) -> Views:
-        """The views over other names: flattened JSON feeds, rejected rows and KPIs."""
-        views: Views = {}
+        return {
+            **{f"raw.{feed.table}": _raw_feed_view(raw, feed) for feed in FEEDS},
+            **_table_views("raw", raw.loads, (HISTORY, UNREADABLE, *DOCUMENT_TABLES)),
+            **{f"stg.{feed.clean_table}": _clean_view(staged[feed], feed) for feed in FEEDS},
+            **_table_views("stg", self._warehouse.audit.snapshot(), [AUDIT_TABLE]),
+            **_table_views("curated", self._warehouse.curated.snapshot(), CURATED_TABLES),
+        }
+
+    def _views_over_names(self, current_year: int | None) -> _Views:
+        """The flattened JSON feeds, the rejected rows and the KPIs."""
+        views: _Views = {}
         for feed in FEEDS:
             source = self._qualified(f"raw.{feed.table}")
             views[f"stg.{feed.reject_view}"] = rejected_sql(feed, source, current_year)
-            if feed in (EVENTS, ALERTS):
-                views[f"raw.flat_{feed.name}"] = f"SELECT {', '.join(flat_columns(feed))} FROM {source}"
+            if feed in JSON_FEEDS:
+                columns = ", ".join(feed.flattening)
+                views[f"raw.flat_{feed.name}"] = f"SELECT {columns} FROM {source}"
         for name, query in KPI_VIEWS.items():
             sources = {table: self._qualified(f"curated.{table}") for table in kpi_sources(name)}
-            is_built = all(tables[f"curated.{table}"] for table in sources)
+            is_built = all(self._defined.get(f"curated.{table}") for table in sources)
             views[f"curated.{name}"] = query.format(**sources) if is_built else None
         return views

@@ -2,57 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
-from functools import cache
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.feeds import AIRCRAFT, CREW, EVENTS, FLIGHTS, GATES, MAINTENANCE, TURNAROUNDS, Feed
-from flightloom.operators import star
-from flightloom.operators.cleanse import clean_feeds, flight_changes
+from flightloom import schema
+from flightloom.feeds import FLIGHTS, GATES, TURNAROUNDS, Feed
+from flightloom.operators.cleanse import CleanFeeds, clean_feeds, flight_changes
 from flightloom.operators.frames import union_all
 from flightloom.operators.keys import number_rows
 from flightloom.operators.skew import spread_join
-from flightloom.operators.star import CLUSTER_KEYS, KEYED_DIMENSIONS, Calendar
-from flightloom.plans.staging import staged_rows
+from flightloom.operators.star import Star, airport_dimension, link_facts
 from flightloom.plans.warehouse import RawFeeds
-from flightloom.session import concurrently
+from flightloom.schema import DIM_AIRCRAFT, DIM_FLIGHT, OPERATIONS, Calendar, Dimension, Fact
+from flightloom.session import concurrently, together
 from flightloom.sources.scratch import job_scratch, materialize
 from flightloom.sources.store import Commit, Snapshot, Store
-from flightloom.sources.tables import FeedRows
-
-ALL_TABLES = (*star.SUPPORT_TABLES, *star.STAR_TABLES)
 
 
 def build_star(
     curated: Store,
     raw: RawFeeds,
     current_year: int,
-    tables: Sequence[str] = ALL_TABLES,
-    calendar: Calendar = star.DEFAULT_CALENDAR,
-    staged: FeedRows | None = None,
+    tables: Sequence[str] = schema.CURATED_TABLES,
+    calendar: Calendar = schema.DEFAULT_CALENDAR,
+    staged: CleanFeeds | None = None,
 ) -> Snapshot:
     """Replace the curated layer with the given tables, all from one state of the feeds.
 
     Keys are given out afresh, so the tables change in one commit and no older table survives.
     ``staged`` passes clean tables that were already stored from the same ``raw`` state.
     """
-    clean = staged or cache(lambda feed: staged_rows(raw(feed), feed, current_year))
     with job_scratch(curated.spark), curated.commit() as commit:
-        commit.tables.clear()
-
-        def keep(name: str, rows: DataFrame) -> DataFrame:
-            return commit.replace(name, rows, CLUSTER_KEYS.get(name)) if name in tables else rows
+        star = Star(curated.spark, staged or clean_feeds(raw, current_year), tables, calendar)
 
-        def lean(feed: Feed) -> DataFrame:
-            return clean(feed) if "keyed_flights" in tables else clean(feed).select(*feed.columns)
+        def store(name: str) -> None:
+            fact = schema.FACTS.get(name)
+            commit.replace(name, star.table(name), fact and fact.cluster_by)
 
-        concurrently(curated.spark, star.Star(curated.spark, lean, calendar, keep), tables)
+        commit.tables.clear()
+        concurrently(curated.spark, store, tables)
         commit.notes = {
             "raw_commit": raw.loads.number,
-            "history": raw.loads.notes.get("history"),
+            "history": raw.history,
             "current_year": current_year,
             "calendar": [calendar.start.isoformat(), calendar.days],
         }
@@ -67,8 +62,8 @@ def refresh_star(curated: Store, raw: RawFeeds) -> Snapshot:
     so repeating or restarting a refresh changes nothing further.
     """
     with job_scratch(curated.spark), curated.commit() as commit:
-        is_complete = all(name in commit for name in ALL_TABLES)
-        if not is_complete or commit.notes["history"] != raw.loads.notes.get("history"):
+        is_complete = all(name in commit for name in schema.CURATED_TABLES)
+        if not is_complete or commit.notes["history"] != raw.history:
             raise ValueError("A refresh needs a complete star built from the same feed history.")
         if raw.loads.number > commit.notes["raw_commit"]:
             _Refresh(commit, raw).run()
@@ -77,112 +72,104 @@ def refresh_star(curated: Store, raw: RawFeeds) -> Snapshot:
 
 
 class _Refresh:
-    """One incremental refresh.
+    """One incremental refresh: first the dimensions, then the facts.
 
     Raw tables only grow, and a flight keeps its key and its id when a new version replaces it. So
-    three facts only gain rows: those with a new dimension row, and those of new feed rows with old
-    dimension rows. Only operations depend on a flight's version and are replaced.
+    three facts only gain rows. Operations alone depend on a flight's version and are replaced.
     """
 
     def __init__(self, commit: Commit, raw: RawFeeds):
-        since, year = commit.notes["raw_commit"], commit.notes["current_year"]
         start, days = commit.notes["calendar"]
         self.calendar = Calendar(date.fromisoformat(start), days)
         self.commit = commit
-        self.old = commit.base.read
-        self.arrived = lambda feed: raw.loads.appended_since(feed.table, since, feed.schema)
-        self.new = clean_feeds(self.arrived, year)
-        self.all = clean_feeds(raw, year)
+        self.raw = raw
+        self.new_rows = clean_feeds(self._arrived, commit.notes["current_year"])
+        self.all_rows = clean_feeds(raw, commit.notes["current_year"])
+        self.added: dict[Dimension, DataFrame] = {}
+        self.changed_flights: DataFrame | None = None
 
     def run(self) -> None:
-        self._together(self._merge_flights, self._add_aircraft, self._add_crew)
-        self._together(
-            self._recount_airports,
-            self._replace_operations,
-            self._add_crew_facts,
-            self._add_disruptions,
-            self._add_clearances,
-        )
-
-    def _together(self, *steps: Callable[[], None]) -> None:
-        concurrently(self.commit.store.spark, lambda step: step(), steps)
-
-    def _next_key(self, dimension: str) -> int:
-        key = KEYED_DIMENSIONS[dimension][0]
-        return self.old(dimension).selectExpr(f"coalesce(max({key}), 0) + 1").first()[0]
-
-    def _extend(self, dimension: str, feed: Feed) -> DataFrame:
-        rows = star.keyed_dimension(dimension, self.new(feed), self._next_key(dimension))
-        return self.commit.append(dimension, rows)
-
-    def _append(self, fact: str, *parts: DataFrame) -> DataFrame:
-        return self.commit.append(fact, union_all(parts), CLUSTER_KEYS.get(fact))
-
-    def _add_aircraft(self) -> None:
-        self.added_aircraft = self._extend("dim_aircraft", AIRCRAFT)
-
-    def _add_crew(self) -> None:
-        self.added_crew = self._extend("dim_crew", CREW)
-
-    def _merge_flights(self) -> None:
-        stored = self.old("keyed_flights")
-        changes = materialize(flight_changes(stored, self.arrived(FLIGHTS)), "flight-changes")
-        self.superseded = materialize(stored.join(changes, "raw_flight_id", "semi"), "superseded")
-        keys = self.superseded.select("raw_flight_id", "flight_key")
-        unseen = changes.join(keys, "raw_flight_id", "anti")
-        inserted = number_rows(unseen, "flight_key", start=self._next_key("dim_flight"))
-        changed = union_all([inserted, changes.join(keys, "raw_flight_id")])
-
-        columns = KEYED_DIMENSIONS["dim_flight"]
-        self.changed_flights = self.commit.upsert("keyed_flights", changed, ["flight_key"])
-        self.commit.upsert("dim_flight", self.changed_flights.select(*columns), ["flight_key"])
-        self.added_flights = inserted.select(*columns)
-
-    def _recount_airports(self) -> None:
-        gained = star.airport_uses(self.changed_flights, self.new(GATES), self.new(TURNAROUNDS))
-        lost = star.flight_airports(self.superseded).selectExpr("*", "-1L AS uses")
-        uses = (
-            union_all([self.old("airport_uses"), gained, lost])
-            .groupBy("airport_code")
-            .agg(F.expr("sum(uses) AS uses"))
-        )
-        in_use = self.commit.replace("airport_uses", uses.where("uses > 0"))
-        self.commit.replace("dim_airport", in_use.select("airport_code"))
+        spark = self.commit.store.spark
+        self.added = concurrently(spark, self._update_dimension, schema.KEYED_DIMENSIONS.values())
+        facts = (partial(self._update_fact, fact) for fact in schema.FACTS.values())
+        together(spark, *facts, self._replace_airports)
+
+    def _arrived(self, feed: Feed) -> DataFrame:
+        since = self.commit.base.notes["raw_commit"]
+        return self.raw.loads.appended_since(feed.table, since, feed.schema)
+
+    def _with_new_keys(self, dimension: Dimension, rows: DataFrame) -> DataFrame:
+        (last_key,) = self.commit.base.read(dimension.name).agg(F.max(dimension.key)).first()
+        return number_rows(rows, dimension.key, start=(last_key or 0) + 1)
+
+    def _update_dimension(self, dimension: Dimension) -> DataFrame:
+        """Store a dimension's changes, and return the rows that it gained."""
+        if dimension is DIM_FLIGHT:
+            return self._merge_flights()
+        rows = self.new_rows(dimension.feed, *dimension.feed_columns)
+        return self.commit.append(dimension.name, self._with_new_keys(dimension, rows))
+
+    def _merge_flights(self) -> DataFrame:
+        key = DIM_FLIGHT.key
+        stored = self.commit.base.read(schema.KEYED_FLIGHTS)
+        changes = materialize(flight_changes(stored, self._arrived(FLIGHTS), key), "flight-changes")
+        inserted = self._with_new_keys(DIM_FLIGHT, changes.where(F.isnull(key)).drop(key))
+        self.changed_flights = inserted.unionByName(changes.dropna(subset=key))
+        self.commit.upsert(schema.KEYED_FLIGHTS, self.changed_flights, [key])
+        self.commit.upsert(DIM_FLIGHT.name, self.changed_flights.select(*DIM_FLIGHT.columns), [key])
+        return inserted
+
+    def _replace_airports(self) -> None:
+        """A replaced flight version may have been the last to name an airport, so list all anew."""
+        flights = self.commit.read(DIM_FLIGHT.name)
+        airports = airport_dimension(flights, self.all_rows(GATES), self.all_rows(TURNAROUNDS))
+        self.commit.replace(schema.DIM_AIRPORT, airports)
+
+    def _link(self, fact: Fact, rows: DataFrame, keys: dict[Dimension, DataFrame]) -> DataFrame:
+        return link_facts(fact, rows, keys, self.calendar).select(*fact.columns)
+
+    def _update_fact(self, fact: Fact) -> None:
+        if fact is OPERATIONS:
+            self._replace_operations()
+            return
+        gained = self._gained_facts(fact)
+        if fact.cluster_by:
+            # Clustering samples its input first, which would scan the whole feed a second time.
+            gained = materialize(gained, "gained-facts")
+        added = self.commit.append(fact.name, gained, fact.cluster_by)
+        if fact is schema.ASSIGNMENTS:
+            counts = added.groupBy("crew_key").agg(F.count("*").alias("fact_rows"))
+            self.commit.append(schema.CREW_FACT_COUNTS, counts)
+
+    def _gained_facts(self, fact: Fact) -> DataFrame:
+        """The facts of new feed rows with old keys, and of any feed row with a new key.
+
+        A fact with several new keys counts under the first of them. New keys are joined first, so
+        the scan of the whole feed is cut down by a small table before anything is shuffled.
+        """
+        old = {dimension: self.commit.base.read(dimension.name) for dimension in fact.dimensions}
+        parts = [self._link(fact, self.new_rows(fact.feed), old)]
+        for place, dimension in enumerate(fact.dimensions):
+            keys = {
+                dimension: self.added[dimension],
+                **{earlier: old[earlier] for earlier in fact.dimensions[:place]},
+                **{later: self.commit.read(later.name) for later in fact.dimensions[place + 1 :]},
+            }
+            parts.append(self._link(fact, self.all_rows(fact.feed), keys))
+        return union_all(parts)
 
     def _replace_operations(self) -> None:
-        flights = self.commit.read("keyed_flights")
-        relisted = spread_join(flights, self.added_aircraft, "aircraft_id", "semi")
+        """Work out anew the operations of each flight id with a new version or aircraft listing."""
+        flights = self.commit.read(schema.KEYED_FLIGHTS)
+        relisted = spread_join(flights, self.added[DIM_AIRCRAFT], "aircraft_id", "left_semi")
         ids = union_all(rows.select("flight_id") for rows in (self.changed_flights, relisted))
-        touched = flights.join(materialize(ids.distinct(), "flight-ids"), "flight_id", "semi")
-        affected = materialize(touched.select("flight_key", *FLIGHTS.columns), "affected-flights")
-        facts = star.operation_facts(
-            affected, affected, self.commit.read("dim_aircraft"), self.calendar
-        )
-        name = "fact_flight_operation"
-        self.commit.upsert(name, facts, ["flight_key"], CLUSTER_KEYS[name], also_remove=affected)
-
-    def _add_crew_facts(self) -> None:
-        old_flights, old_crew = self.old("dim_flight"), self.old("dim_crew")
-        rekeyed = spread_join(self.all(CREW), self.added_crew.select("crew_id"), "crew_id", "semi")
-        added = self._append(
-            "fact_crew_assignment",
-            star.crew_facts(rekeyed, self.commit.read("dim_flight"), self.added_crew),
-            star.crew_facts(self.all(CREW), self.added_flights, old_crew),
-            star.crew_facts(self.new(CREW), old_flights, old_crew),
-        )
-        counts = added.groupBy("crew_key").agg(F.expr("count(*) AS fact_rows"))
-        self.commit.append("crew_fact_counts", counts)
-
-    def _add_disruptions(self) -> None:
-        self._append(
-            "fact_disruption_event",
-            star.disruption_facts(self.all(EVENTS), self.added_flights),
-            star.disruption_facts(self.new(EVENTS), self.old("dim_flight")),
-        )
-
-    def _add_clearances(self) -> None:
-        self._append(
-            "fact_maintenance_clearance",
-            star.maintenance_facts(self.all(MAINTENANCE), self.added_aircraft),
-            star.maintenance_facts(self.new(MAINTENANCE), self.old("dim_aircraft")),
+        touched = flights.join(materialize(ids.distinct(), "flight-ids"), "flight_id", "left_semi")
+        affected = materialize(touched.select(DIM_FLIGHT.key, *FLIGHTS.columns), "affected-flights")
+        keys = {DIM_FLIGHT: affected, DIM_AIRCRAFT: self.commit.read(DIM_AIRCRAFT.name)}
+        self.commit.upsert(
+            OPERATIONS.name,
+            self._link(OPERATIONS, affected, keys),
+            [DIM_FLIGHT.key],
+            OPERATIONS.cluster_by,
+            also_remove=affected,
         )

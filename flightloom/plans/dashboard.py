@@ -8,25 +8,26 @@ from pyspark.sql import DataFrame
 
 from flightloom.feeds import ALERTS, TURNAROUNDS
 from flightloom.operators import narratives, reports
+from flightloom.operators.cleanse import CleanFeeds
+from flightloom.operators.crew import CREW_SHOWN
 from flightloom.operators.frames import side_by_side
 from flightloom.operators.kpis import KPI_VIEWS, kpi, kpi_sources
-from flightloom.operators.star import Tables
+from flightloom.schema import CLEARANCES, DIM_AIRCRAFT, DIM_FLIGHT, DISRUPTIONS, OPERATIONS
 from flightloom.session import concurrently
 from flightloom.sources.scratch import job_scratch, materialize
 from flightloom.sources.store import Snapshot, Store
-from flightloom.sources.tables import FeedRows
-
-CREW_SHOWN = 20
+from flightloom.sources.tables import Tables
 
 SOURCE_TABLES = tuple(sorted({table for view in KPI_VIEWS for table in kpi_sources(view)}))
 """The curated tables that the dashboard reads."""
 
 
 def _result_sets(
-    star: Tables, clean: FeedRows, lexicon: DataFrame
+    star: Tables, clean: CleanFeeds, lexicon: DataFrame
 ) -> dict[str, Callable[[], DataFrame]]:
-    events, flights = star("fact_disruption_event"), star("dim_flight")
-    aircraft = star("dim_aircraft")
+    """How to compute each result set. Some run jobs of their own, so none is started here."""
+    flights, aircraft = star(DIM_FLIGHT.name), star(DIM_AIRCRAFT.name)
+    events, operations = star(DISRUPTIONS.name), star(OPERATIONS.name)
     delays = materialize(reports.flight_delays(events, flights), "flight-delays")
     return {
         "delay_summaries": lambda: narratives.delay_summaries(events, flights),
@@ -42,19 +43,19 @@ def _result_sets(
         "alerts_by_severity": lambda: reports.alerts_by_severity(clean(ALERTS)),
         "route_delay_top": lambda: reports.slowest_routes(delays),
         "airport_disruptions": lambda: reports.airport_disruptions(delays),
-        "aircraft_type_delay": lambda: reports.aircraft_type_delay(
-            delays, star("fact_flight_operation"), aircraft
-        ),
+        "aircraft_type_delay": lambda: reports.aircraft_type_delay(delays, operations, aircraft),
         "turnaround_efficiency": lambda: reports.turnaround_efficiency(clean(TURNAROUNDS)),
         "high_risk_flights": lambda: reports.high_risk_flights(events, flights),
         "repeated_disruption_routes": lambda: reports.repeated_disruption_routes(delays),
         "aircraft_readiness_issues": lambda: reports.aircraft_readiness_issues(
-            star("fact_maintenance_clearance"), aircraft
+            star(CLEARANCES.name), aircraft
         ),
     }
 
 
-def refresh_dashboard(target: Store, star: Tables, clean: FeedRows, lexicon: DataFrame) -> Snapshot:
+def refresh_dashboard(
+    target: Store, star: Tables, clean: CleanFeeds, lexicon: DataFrame
+) -> Snapshot:
     """Replace all result sets in one commit, so that a viewer never sees two builds mixed."""
     with job_scratch(target.spark), target.commit() as commit:
         results = _result_sets(star, clean, lexicon)

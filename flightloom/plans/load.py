@@ -1,125 +1,177 @@
 """Loading delivered files into the raw layer, each file once.
 
 A load's rows and its entries in the load history are one commit, so a file is either loaded and
-recorded, or neither. Files are parsed once into a scratch table split by feed, from which each raw
-table reads only its own part.
+recorded, or neither. However the feeds are mixed among the deliveries, each file is parsed once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.feeds import CSV_FEEDS, JSON_FEEDS, Feed
+from flightloom.functions.choices import by_feed
+from flightloom.operators.frames import labelled, union_all
+from flightloom.operators.skew import across_cores
 from flightloom.session import concurrently, session_settings
 from flightloom.sources import csv_files, json_files
 from flightloom.sources.scratch import job_scratch, materialize
 from flightloom.sources.store import Commit, Store
 
-HISTORY = "load_history"
-UNREADABLE = "unreadable_documents"
+CSV = "csv"
+JSON = "json"
+
 LOADED = "LOADED"
 FAILED = "FAILED"
 
-_OTHER = "other"
+# The raw layer's tables besides the feeds and their documents.
+HISTORY = "load_history"
+UNREADABLE = "unreadable_documents"
+OTHER_DOCUMENTS = "other_documents"
+MALFORMED_FILES = "malformed_json_files"
+EMPTY_FILES = "empty_json_files"
+
+DOCUMENT_SCHEMA = "file_name string, feed string, position bigint, src variant"
 _HISTORY_SCHEMA = (
     "file_name string, feed string, status string, rows_parsed bigint, bad_rows bigint, "
     "rows_loaded bigint, format string, arrived_ts timestamp_ntz, checksum bigint, load_number int"
 )
 _FILE = ("file_name", "feed", "arrived_ts", "checksum")
-_DOCUMENT = ("file_name", "feed", "position", "src")
 
+_Appends = dict[str, DataFrame]
+"""The rows that a load has yet to add, by raw table."""
 
-def document_table(feed_table: str) -> str:
-    return f"{feed_table}_documents"
 
+def document_table(feed: Feed) -> str:
+    return f"{feed.table}_documents"
 
-DOCUMENT_TABLES = tuple(map(document_table, [*(feed.table for feed in JSON_FEEDS), _OTHER]))
-DOCUMENT_SCHEMA = "file_name string, feed string, position bigint, src variant"
 
+DOCUMENT_TABLES = (*map(document_table, JSON_FEEDS), OTHER_DOCUMENTS)
 
-def _new_files(commit: Commit, files: DataFrame, kind: str, feeds: tuple[Feed, ...]) -> DataFrame:
+
+def _new_files(commit: Commit, files: DataFrame, kind: str) -> DataFrame:
     """The files still to be tried. A failed name is tried again only with changed content."""
-    known = ", ".join(f"'{feed.table}'" for feed in feeds)
-    files = files.selectExpr(
-        "*", "xxhash64(content) AS checksum", f"IF(feed IN ({known}), feed, '{_OTHER}') AS target"
-    )
+    files = files.withColumn("checksum", F.xxhash64("content"))
     if HISTORY not in commit:
         return files
-    tried = commit.read(HISTORY).where(f"format = '{kind}'")
-    earlier = tried.selectExpr("file_name AS tried_name", "checksum AS tried_checksum", "status")
-    settled = f"file_name = tried_name AND (status = '{LOADED}' OR checksum = tried_checksum)"
-    return files.join(earlier, F.expr(settled), "left_anti")
+    tried = commit.read(HISTORY).where(F.col("format") == kind)
+    is_settled = (files.file_name == tried.file_name) & (
+        (tried.status == LOADED) | (files.checksum == tried.checksum)
+    )
+    # Only names meet the ever-growing history, so that the files' contents are not shuffled.
+    names = files.join(tried, is_settled, "left_anti").select("file_name")
+    return files.join(materialize(names, "new-files"), "file_name", "left_semi")
+
+
+def _prepare_csv(_commit: Commit, files: DataFrame) -> _Appends:
+    """Validate the files and sort them by feed, so that each raw table reads only its own."""
+    target = by_feed(CSV_FEEDS, lambda feed: feed.table)
+    checked = csv_files.check_files(files).withColumn("target", target)
+    checked = materialize(checked, "csv-files", partition_by="target")
+    targets = {row.target for row in checked.select("target").distinct().collect()}
+    if not targets:
+        return {}
+
+    is_good = F.col("bad_rows") == 0
+    outcomes = checked.select(*_FILE, "rows_parsed", "bad_rows", is_good.alias("accepted"))
+    appends = {HISTORY: outcomes}
+    for feed in CSV_FEEDS:
+        if feed.table in targets:
+            own = checked.where(is_good & (F.col("target") == feed.table))
+            appends[feed.table] = csv_files.typed_rows(own, feed, "file_name")
+    return appends
+
+
+def _land_documents(commit: Commit, files: DataFrame) -> dict[str, DataFrame]:
+    """Append each document to its feed's document table, and note the files that have none."""
+    table = (
+        F.when(~F.col("well_formed"), MALFORMED_FILES)
+        .when(F.isnull("position"), EMPTY_FILES)
+        .otherwise(F.coalesce(by_feed(JSON_FEEDS, document_table), F.lit(OTHER_DOCUMENTS)))
+    )
+    with session_settings(files.sparkSession, json_files.LANDING_SETTINGS):
+        documents = json_files.flag_unreadable(json_files.split_documents(across_cores(files)))
+        return commit.append_each(documents.withColumn("table", table).drop("well_formed"), "table")
 
 
-def _targets(parsed: DataFrame) -> list[str]:
-    """Which of the few raw tables a load has files for."""
-    return [target for (target,) in parsed.select("target").distinct().collect()]
+def _prepare_json(commit: Commit, files: DataFrame) -> _Appends:
+    """Land the documents, and derive the typed rows and those to set aside from what was landed.
 
+    The first load creates both typed tables, even if it has no document for one.
+    """
+    landed = _land_documents(commit, files)
+    if not landed:
+        return {}
 
-def _record(commit: Commit, outcomes: DataFrame, kind: str, accepted: str) -> None:
-    entries = outcomes.selectExpr(
+    everything = union_all(
+        rows.withColumn("accepted", F.lit(name != MALFORMED_FILES)) for name, rows in landed.items()
+    )
+    is_unreadable = F.size("unreadable") > 0
+    appends = {
+        HISTORY: everything.groupBy(*_FILE, "accepted").agg(
+            F.count("position").alias("rows_parsed"), F.count_if(is_unreadable).alias("bad_rows")
+        ),
+        UNREADABLE: everything.where(is_unreadable).drop("accepted"),
+    }
+    for feed in JSON_FEEDS:
+        if document_table(feed) in landed:
+            appends[feed.table] = json_files.shred(landed[document_table(feed)], feed)
+        elif feed.table not in commit:
+            appends[feed.table] = commit.read(feed.table, feed.schema)
+    return appends
+
+
+def _history_entries(outcomes: DataFrame, load_number: int) -> DataFrame:
+    accepted = F.col("accepted")
+    good_rows = F.col("rows_parsed") - F.col("bad_rows")
+    return outcomes.select(
         "file_name",
         "feed",
-        f"IF({accepted}, '{LOADED}', '{FAILED}') AS status",
+        F.when(accepted, LOADED).otherwise(FAILED).alias("status"),
         "rows_parsed",
         "bad_rows",
-        f"IF({accepted}, rows_parsed - bad_rows, 0) AS rows_loaded",
-        f"'{kind}' AS format",
+        F.when(accepted, good_rows).otherwise(0).alias("rows_loaded"),
+        "format",
         "arrived_ts",
         "checksum",
-        f"{commit.number} AS load_number",
+        F.lit(load_number).alias("load_number"),
     )
-    commit.append(HISTORY, entries)
 
 
-def load_csv(raw: Store, files: DataFrame) -> None:
-    """Append new CSV files to their feeds' raw tables. A file with any bad line loads nothing.
+def load_files(raw: Store, deliveries: Mapping[str, DataFrame]) -> None:
+    """Load the new ones of the ``CSV`` and ``JSON`` deliveries, and record what became of each.
 
-    Each stored row keeps the ``file_name`` that it came from.
+    A CSV file with any bad line loads nothing, and each loaded row keeps its ``file_name``. A JSON
+    file that is not one well-formed array loads nothing. Its documents are landed whole and then
+    typed; one with an unreadable number or time is set aside instead.
     """
+    prepare = {CSV: _prepare_csv, JSON: _prepare_json}
     with job_scratch(raw.spark), raw.commit() as commit:
-        new_files = _new_files(commit, files, "csv", CSV_FEEDS)
-        checked = materialize(csv_files.check_files(new_files), "csv", partition_by="target")
-        targets = _targets(checked)
+        prepared = concurrently(
+            raw.spark,
+            lambda kind: prepare[kind](commit, _new_files(commit, deliveries[kind], kind)),
+            deliveries,
+        )
+        appends, outcomes = {}, []
+        for kind, tables in prepared.items():
+            if tables:
+                appends |= tables
+                outcomes.append(labelled(tables[HISTORY], format=kind))
+        if outcomes:
+            appends[HISTORY] = _history_entries(union_all(outcomes), commit.number)
+        concurrently(raw.spark, lambda name: commit.append(name, appends[name]), appends)
 
-        def load_feed(feed: Feed) -> None:
-            good = checked.where(f"target = '{feed.table}' AND bad_rows = 0")
-            commit.append(feed.table, csv_files.typed_rows(good, feed, "file_name"))
 
-        concurrently(raw.spark, load_feed, [feed for feed in CSV_FEEDS if feed.table in targets])
-        if targets:
-            _record(commit, checked, "csv", accepted="bad_rows = 0")
+def load_csv(raw: Store, files: DataFrame) -> None:
+    """``load_files`` for CSV deliveries alone."""
+    load_files(raw, {CSV: files})
 
 
 def load_json(raw: Store, files: DataFrame) -> None:
-    """Land new JSON files as whole documents, and append those to their feeds' typed raw tables.
-
-    A file that is not one well-formed array loads nothing. A document with an unreadable number or
-    time is landed, but set aside instead of typed.
-    """
-    with job_scratch(raw.spark), raw.commit() as commit:
-        new_files = _new_files(commit, files, "json", JSON_FEEDS)
-        with session_settings(files.sparkSession, json_files.PARSER_SETTINGS):
-            split = json_files.flag_unreadable(json_files.split_documents(new_files))
-            parsed = materialize(split, "json", partition_by="target")
-        targets = _targets(parsed)
-        if not targets:
-            return
-
-        documents = parsed.where("position IS NOT NULL")
-        own = {target: documents.where(f"target = '{target}'") for target in targets}
-        tables = {
-            UNREADABLE: documents.where("size(unreadable) > 0").select(*_DOCUMENT, "unreadable"),
-            **{document_table(target): rows.select(*_DOCUMENT) for target, rows in own.items()},
-            **{f.table: json_files.shred(own[f.table], f) for f in JSON_FEEDS if f.table in own},
-        }
-        concurrently(raw.spark, lambda name: commit.append(name, tables[name]), tables)
-        outcomes = parsed.groupBy(*_FILE, "well_formed").agg(
-            F.expr("count(position) AS rows_parsed"),
-            F.expr("count_if(size(unreadable) > 0) AS bad_rows"),
-        )
-        _record(commit, outcomes, "json", accepted="well_formed")
+    """``load_files`` for JSON deliveries alone."""
+    load_files(raw, {JSON: files})
 
 
 def backfill(raw: Store, path: str, feed: Feed) -> None:
@@ -137,17 +189,17 @@ def backfill(raw: Store, path: str, feed: Feed) -> None:
 def reshred(raw: Store, feed: Feed) -> None:
     """Create or replace a JSON feed's typed table from its documents, as after a schema change."""
     with raw.commit() as commit:
-        documents = commit.read(document_table(feed.table), DOCUMENT_SCHEMA)
+        documents = commit.read(document_table(feed), DOCUMENT_SCHEMA)
         commit.replace(feed.table, json_files.shred(json_files.flag_unreadable(documents), feed))
 
 
 def load_report(raw: Store, kind: str) -> DataFrame:
-    """The outcome of the latest attempt at each ``csv`` or ``json`` file."""
-    outcome = "struct(feed, status, rows_parsed, bad_rows, rows_loaded)"
+    """The outcome of the latest attempt at each ``CSV`` or ``JSON`` file."""
+    outcome = F.struct("feed", "status", "rows_parsed", "bad_rows", "rows_loaded")
     return (
         raw.read(HISTORY, _HISTORY_SCHEMA)
         .where(F.col("format") == kind)
         .groupBy("file_name")
-        .agg(F.expr(f"max_by({outcome}, load_number) AS latest"))
+        .agg(F.max_by(outcome, "load_number").alias("latest"))
         .select("file_name", "latest.*")
     )

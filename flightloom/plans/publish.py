@@ -7,15 +7,16 @@ that copy do the enforcing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flightloom.feeds import FEEDS
 from flightloom.operators import cleanse
-from flightloom.operators.frames import union_all
+from flightloom.operators.frames import labelled, union_all
 from flightloom.operators.kpis import KPI_VIEWS, kpi
 from flightloom.operators.masking import MASK, READ_ONLY, TRUSTED_ROLES, mask
-from flightloom.operators.star import STAR_TABLES
 from flightloom.plans.catalog import LAYERS
 from flightloom.plans.warehouse import Warehouse
+from flightloom.schema import DIM_CREW, STAR_TABLES
 from flightloom.session import concurrently
 from flightloom.sources.store import Snapshot
 
@@ -28,7 +29,7 @@ def _relations(warehouse: Warehouse, role: str) -> dict[str, DataFrame]:
     star, raw = warehouse.curated.snapshot(), warehouse.raw_feeds()
 
     def visible(table: str) -> DataFrame:
-        return mask(star.read(table), role) if table == "dim_crew" else star.read(table)
+        return mask(star.read(table), role) if table == DIM_CREW.name else star.read(table)
 
     relations = {f"curated.{table}": visible(table) for table in STAR_TABLES}
     relations |= {f"curated.{view}": kpi(view, visible) for view in KPI_VIEWS}
@@ -63,14 +64,11 @@ def inventory(copy: Snapshot, role: str) -> DataFrame:
 
     def describe(name: str) -> DataFrame:
         layer, relation = name.split(".")
-        is_masked = role not in TRUSTED_ROLES and "crew_id" in copy.tables[name].columns
-        masked_rows = f"count_if(crew_id = '{MASK}')" if is_masked else "0L"
-        return copy.read(name).selectExpr(
-            f"'{role}' AS role",
-            f"'{layer}' AS layer",
-            f"'{relation}' AS relation",
-            "count(*) AS row_count",
-            f"{masked_rows} AS masked_rows",
+        has_mask = role not in TRUSTED_ROLES and "crew_id" in copy.tables[name].columns
+        is_masked = F.col("crew_id") == MASK if has_mask else F.lit(False)
+        sizes = copy.read(name).agg(
+            F.count("*").alias("row_count"), F.count_if(is_masked).alias("masked_rows")
         )
+        return labelled(sizes, role=role, layer=layer, relation=relation)
 
     return union_all(map(describe, sorted(copy.tables)))

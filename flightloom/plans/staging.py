@@ -1,4 +1,4 @@
-"""Building the staging layer in batch."""
+"""Building the staging layer in batch, and merging deliveries into it."""
 
 from __future__ import annotations
 
@@ -11,33 +11,41 @@ from flightloom.feeds import FEEDS, FLIGHTS, Feed
 from flightloom.operators import audit, cleanse
 from flightloom.plans.warehouse import AUDIT_TABLE, Warehouse
 from flightloom.session import concurrently
+from flightloom.sources.scratch import materialize
 from flightloom.sources.store import Store
 from flightloom.sources.tables import FeedRows
 
 
-def staged_rows(raw: DataFrame, feed: Feed, current_year: int | None) -> DataFrame:
-    """A feed's clean rows as they are stored: flights keep what later merges need."""
-    if feed is FLIGHTS:
-        return cleanse.current_flights(raw)
-    return cleanse.clean(raw, feed, current_year)
-
-
 def build_staging(
     warehouse: Warehouse, raw: FeedRows, current_year: int, feeds: Sequence[Feed] = FEEDS
-) -> FeedRows:
-    """Create or replace the clean tables, and return them.
+) -> None:
+    """Create or replace the clean tables, which ``warehouse.clean`` then reads.
 
     Streams that kept these tables start over afterwards. Run this when the year changes, because a
     stream does not revisit the aircraft that it once found too new.
     """
 
-    def build(feed: Feed) -> DataFrame:
+    def build(feed: Feed) -> None:
+        rows = cleanse.clean(raw(feed), feed, current_year, cleanse.stored_columns(feed))
         with warehouse.staging(feed).commit() as commit:
-            commit.replace(feed.clean_table, staged_rows(raw(feed), feed, current_year))
+            commit.replace(feed.clean_table, rows)
             commit.notes = {"current_year": current_year, "generation": commit.number}
-        return warehouse.clean(feed)
 
-    return concurrently(warehouse.spark, build, feeds).__getitem__
+    concurrently(warehouse.spark, build, feeds)
+
+
+def merge_flights(target: Store, arrivals: DataFrame) -> DataFrame:
+    """Insert new flights and replace superseded ones, and return all flights with their ``change``.
+
+    Only the winners are written, in one commit, so a stop leaves the old or the new state. The
+    better version wins whenever it arrived, so merging the same rows again changes nothing.
+    """
+    with target.commit() as commit:
+        before = commit.read(FLIGHTS.clean_table)
+        winners = cleanse.flight_changes(before, materialize(arrivals, "arrived-flights"))
+        changes = materialize(winners, "flight-changes")
+        commit.upsert(FLIGHTS.clean_table, changes, ["raw_flight_id"])
+    return cleanse.label_changes(before, changes)
 
 
 def append_audit(log: Store, raw_flights: DataFrame, load_ts: datetime) -> None:

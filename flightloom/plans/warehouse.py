@@ -17,17 +17,18 @@ AUDIT_TABLE = "flight_audit"
 
 
 class RawFeeds:
-    """The raw feeds at one moment: each feed's attached history plus the rows loaded so far."""
+    """The raw feeds at one moment: each feed's attached history plus the rows loaded so far.
+
+    ``history`` names, by raw table, the data folder that the table starts from.
+    """
 
     def __init__(self, loads: Snapshot):
         self.loads = loads
+        self.history: dict[str, str] = loads.notes.get("history", {})
         self._spark = loads.store.spark
 
-    def history_dir(self, feed: Feed) -> str | None:
-        return self.loads.notes.get("history", {}).get(feed.table)
-
     def __call__(self, feed: Feed) -> DataFrame:
-        data_dir = self.history_dir(feed)
+        data_dir = self.history.get(feed.table)
         parts = [read_table(self._spark, data_dir, feed.table)] if data_dir else []
         if feed.table in self.loads or not parts:
             parts.append(self.loads.read(feed.table, feed.schema).drop("file_name"))
@@ -35,7 +36,7 @@ class RawFeeds:
 
     def stream(self, feed: Feed) -> DataFrame:
         """The same rows, followed by all that are loaded later."""
-        data_dir = self.history_dir(feed)
+        data_dir = self.history.get(feed.table)
         parts = [stream_table(self._spark, data_dir, feed.table)] if data_dir else []
         return union_all([*parts, self.loads.store.stream(feed.table, feed.schema)])
 
@@ -43,7 +44,7 @@ class RawFeeds:
 class Warehouse:
     """A folder with the layers ``raw``, ``stg`` and ``curated``, and the results made from them.
 
-    Tables that must change together share a store. ``listeners`` are called after every commit
+    Tables that must change together share a store. ``after_commit`` is called after every commit
     made through this object. ``catalog_prefix`` goes before the layer names in Spark's catalog, so
     that several warehouses can share one.
     """
@@ -52,7 +53,7 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.catalog_prefix = catalog_prefix
-        self.listeners: list[Callable[[], None]] = []
+        self.after_commit: Callable[[], None] = lambda: None
         self.raw = self._store("raw")
         self.audit = self._store(f"stg/{AUDIT_TABLE}")
         self.curated = self._store("curated")
@@ -60,16 +61,12 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new warehouse in the shared scratch folder, which leaves a shared catalog's names alone."""
+        """A new warehouse in the scratch folder, which leaves a shared catalog's names alone."""
         is_private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
         return cls(spark, scratch_path(spark, "warehouse"), "" if is_private else "scratch_")
 
     def _store(self, name: str) -> Store:
-        return Store(self.spark, f"{self.root}/{name}", self._notify)
-
-    def _notify(self) -> None:
-        for listener in self.listeners:
-            listener()
+        return Store(self.spark, f"{self.root}/{name}", lambda: self.after_commit())
 
     def staging(self, feed: Feed) -> Store:
         """The store of one clean table. Each has its own, as each is kept by its own stream."""
@@ -96,6 +93,6 @@ class Warehouse:
         """The raw feeds as they are now. Later loads do not change what this reads."""
         return RawFeeds(self.raw.snapshot())
 
-    def clean(self, feed: Feed) -> DataFrame:
-        """A stored clean table. Flights also carry the columns that merges need."""
-        return self.staging(feed).read(feed.clean_table)
+    def clean(self, feed: Feed, *columns: str) -> DataFrame:
+        """A stored clean table, with the named columns or else all of the feed's own."""
+        return self.staging(feed).read(feed.clean_table).select(*(columns or feed.columns))

@@ -5,30 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightloom.feeds import CREW, FLIGHTS
-from flightloom.operators import masking
+from flightloom.operators import crew, masking
 from flightloom.operators.frames import union_all
 from flightloom.operators.masking import ENGINEER, READ_ONLY, TRUSTED_ROLES
-from flightloom.operators.star import Star, crew_workload
+from flightloom.operators.star import Star
 from flightloom.plans.curated import build_star
 from flightloom.plans.publish import inventory, publish
 from flightloom.queries.context import AS_OF, cleansed, scratch_warehouse
+from flightloom.schema import DIM_CREW
+from flightloom.session import concurrently
 
 
 def mask_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crew dimension as an engineer sees it, and as a read-only user does."""
-    dim_crew = Star(spark, cleansed(spark, data_dir))("dim_crew")
+    dim_crew = Star(spark, cleansed(spark, data_dir), [DIM_CREW.name]).dimension(DIM_CREW)
     return masking.as_seen_by(dim_crew, [ENGINEER, READ_ONLY])
 
 
 def masked_crew_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's top twenty crew members for each role."""
+    """The dashboard's top twenty crew members for each role. Read-only users get one total."""
     clean = cleansed(spark, data_dir)
-    workload = crew_workload(clean(CREW), clean(FLIGHTS))
-    return masking.busiest_crew(workload, [*TRUSTED_ROLES, READ_ONLY])
+    handled = crew.flights_handled(clean(CREW), clean(FLIGHTS, "flight_id"))
+    return crew.busiest_crew(handled, [*TRUSTED_ROLES, READ_ONLY])
 
 
 def publish_for_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the engineers' and the read-only users' copies, and list what each holds."""
     warehouse = scratch_warehouse(spark, data_dir)
     build_star(warehouse.curated, warehouse.raw_feeds(), AS_OF.year)
-    return union_all(inventory(publish(warehouse, role), role) for role in (ENGINEER, READ_ONLY))
+    copies = concurrently(
+        spark, lambda role: inventory(publish(warehouse, role), role), [ENGINEER, READ_ONLY]
+    )
+    return union_all(copies.values())

@@ -4,23 +4,31 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from flightloom.operators.cleanse import clean_feeds
-from flightloom.operators.star import Tables
-from flightloom.plans.curated import ALL_TABLES, build_star
+from flightloom.operators.cleanse import CleanFeeds, clean_feeds
+from flightloom.plans.curated import build_star
+from flightloom.plans.load import CSV, JSON
 from flightloom.plans.warehouse import Warehouse
-from flightloom.sources.tables import FeedRows, read_feeds
+from flightloom.schema import CURATED_TABLES
+from flightloom.sources.tables import STAGED_CSV, STAGED_JSON, Tables, read_feeds, read_table
 
 AS_OF = datetime(2026, 6, 1)
 """The reporting time of all queries. It is fixed so that results do not change with the clock."""
 
+STAGED_TABLES = {CSV: STAGED_CSV, JSON: STAGED_JSON}
 
-def cleansed(spark: SparkSession, data_dir: str) -> FeedRows:
+
+def cleansed(spark: SparkSession, data_dir: str) -> CleanFeeds:
     """The data folder's feeds, cleansed on the fly."""
     return clean_feeds(read_feeds(spark, data_dir), AS_OF.year)
 
 
+def staged_deliveries(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The data folder's delivered files, by format."""
+    return {kind: read_table(spark, data_dir, table) for kind, table in STAGED_TABLES.items()}
+
+
 def scratch_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse whose raw layer starts from the data folder's feeds."""
     warehouse = Warehouse.scratch(spark)
@@ -32,4 +40,4 @@ def stored_star(spark: SparkSession, data_dir: str, *tables: str) -> Tables:
     """Store the named curated tables, or all of them, and read them back."""
     warehouse = scratch_warehouse(spark, data_dir)
     raw = warehouse.raw_feeds()
-    return build_star(warehouse.curated, raw, AS_OF.year, tables or ALL_TABLES).read
+    return build_star(warehouse.curated, raw, AS_OF.year, tables or CURATED_TABLES).read

@@ -5,18 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightloom.feeds import CREW, FLIGHTS
+from flightloom import schema
+from flightloom.feeds import AIRCRAFT, CREW, EVENTS, FLIGHTS
 from flightloom.operators import integrity
-from flightloom.operators.frames import union_all
+from flightloom.operators.frames import labelled, row_count, totals, union_all
 from flightloom.operators.keys import number_rows
-from flightloom.operators.star import CLUSTER_KEYS, STAR_TABLES, Star, with_natural_ids
+from flightloom.operators.star import Star, link_facts
 from flightloom.plans.build import build_warehouse, relation_sizes
 from flightloom.plans.catalog import Catalog
 from flightloom.plans.curated import build_star, refresh_star
-from flightloom.plans.load import load_csv, load_json
+from flightloom.plans.load import load_files
 from flightloom.plans.staging import build_staging
-from flightloom.queries.context import AS_OF, cleansed, scratch_warehouse, stored_star
-from flightloom.sources.tables import STAGED_CSV, STAGED_JSON, read_table
+from flightloom.queries.context import (
+    AS_OF,
+    cleansed,
+    scratch_warehouse,
+    staged_deliveries,
+    stored_star,
+)
+from flightloom.schema import DIM_FLIGHT, DISRUPTIONS, OPERATIONS, STAR_TABLES, Fact
+from flightloom.session import together
 
 # An analyst's question across all three layers. ``{0}`` is the warehouse's catalog prefix.
 DEPARTURES_BY_LAYER = """
@@ -37,74 +45,85 @@ DEPARTURES_BY_LAYER = """
 
 def surrogate_keys(spark: SparkSession, data_dir: str, start: int = 1) -> DataFrame:
     """Number the clean crew assignments without gaps, the same way on every run."""
-    return number_rows(cleansed(spark, data_dir)(CREW), "assignment_key", CREW.columns, start)
+    assignments = cleansed(spark, data_dir)(CREW)
+    return number_rows(assignments, "assignment_key", order_by=CREW.columns, start=start)
 
 
-def _stored(spark: SparkSession, data_dir: str, table: str, *dimensions: str) -> DataFrame:
-    """Store a table and read it back, with the natural ids behind its keys into ``dimensions``."""
-    star = stored_star(spark, data_dir, *dimensions, table)
-    return with_natural_ids(star(table), *map(star, dimensions))
+def _stored_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return stored_star(spark, data_dir, name)(name)
 
 
 def dim_flight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flight dimension, with a key per clean flight."""
-    return _stored(spark, data_dir, "dim_flight")
+    return _stored_dimension(spark, data_dir, DIM_FLIGHT.name)
 
 
 def dim_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the aircraft dimension, with a key per clean listing."""
-    return _stored(spark, data_dir, "dim_aircraft")
+    return _stored_dimension(spark, data_dir, schema.DIM_AIRCRAFT.name)
 
 
 def dim_crew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the crew dimension, with a key per clean assignment rather than per person."""
-    return _stored(spark, data_dir, "dim_crew")
+    return _stored_dimension(spark, data_dir, schema.DIM_CREW.name)
 
 
 def dim_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every airport code of clean flights, gate allocations and turnarounds."""
-    return _stored(spark, data_dir, "dim_airport")
+    return _stored_dimension(spark, data_dir, schema.DIM_AIRPORT)
+
+
+def _stored_fact(spark: SparkSession, data_dir: str, fact: Fact) -> DataFrame:
+    """Store a fact and its dimensions, and return its rows with the ids behind their keys.
+
+    The stored fact has no ids. Linking the feed to the stored dimensions once more gives the same
+    rows with them, and moves less data than joining the larger fact back to those dimensions.
+    """
+    star = stored_star(spark, data_dir, fact.name, *(table.name for table in fact.dimensions))
+    dimensions = {table: star(table.name) for table in fact.dimensions}
+    return link_facts(fact, cleansed(spark, data_dir)(fact.feed), dimensions)
 
 
 def fact_flight_operation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each clean flight's flight, aircraft and date keys."""
-    return _stored(spark, data_dir, "fact_flight_operation", "dim_flight", "dim_aircraft")
+    return _stored_fact(spark, data_dir, OPERATIONS)
 
 
 def fact_crew_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each clean assignment with its flight key and every crew key of the person."""
-    return _stored(spark, data_dir, "fact_crew_assignment", "dim_flight", "dim_crew")
+    return _stored_fact(spark, data_dir, schema.ASSIGNMENTS)
 
 
 def fact_disruption_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each clean event of a known flight with its flight key."""
-    return _stored(spark, data_dir, "fact_disruption_event", "dim_flight")
+    return _stored_fact(spark, data_dir, DISRUPTIONS)
 
 
 def fact_maintenance_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each clean maintenance record of a known aircraft with its aircraft key."""
-    return _stored(spark, data_dir, "fact_maintenance_clearance", "dim_aircraft")
+    return _stored_fact(spark, data_dir, schema.CLEARANCES)
+
+
+def _flight_star(spark: SparkSession, data_dir: str) -> Star:
+    return Star(spark, cleansed(spark, data_dir), [OPERATIONS.name, DISRUPTIONS.name])
 
 
 def grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the flights whose key is on more than one operation."""
-    star = Star(spark, cleansed(spark, data_dir))
-    repeated = integrity.repeated_flights(star("fact_flight_operation"))
-    named = with_natural_ids(repeated, star("dim_flight"))
-    return named.select("flight_key", "flight_id", "row_count")
+    return integrity.repeated_flights(_flight_star(spark, data_dir).facts(OPERATIONS), "flight_id")
 
 
 def orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the disruption facts whose flight has no operation."""
-    star = Star(spark, cleansed(spark, data_dir))
-    facts = star("fact_disruption_event"), star("fact_flight_operation")
-    return with_natural_ids(integrity.orphaned_events(*facts), star("dim_flight"))
+    """List the disruption facts whose flight has no operation. No other facts are formed."""
+    star = _flight_star(spark, data_dir)
+    unflown = integrity.without_operation(star.dimension(DIM_FLIGHT), star.facts(OPERATIONS))
+    return link_facts(DISRUPTIONS, cleansed(spark, data_dir)(EVENTS), {DIM_FLIGHT: unflown})
 
 
 def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the size, grain and orphan checks on one build of the star, and say if it passed."""
-    star = Star(spark, cleansed(spark, data_dir))
-    return integrity.integrity_report(star("fact_disruption_event"), star("fact_flight_operation"))
+    star = _flight_star(spark, data_dir)
+    return integrity.integrity_report(star.facts(DISRUPTIONS), star.facts(OPERATIONS))
 
 
 def fact_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,28 +134,30 @@ def fact_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store disruptions by flight and operations by date, and count the rows read back for each."""
-    star = stored_star(spark, data_dir, "dim_flight", "dim_date", *CLUSTER_KEYS)
+    tables = (DISRUPTIONS.name, OPERATIONS.name, DIM_FLIGHT.name, schema.DIM_DATE)
+    star = stored_star(spark, data_dir, *tables)
 
-    def census(fact: str, dimension: str, label: str) -> DataFrame:
-        key = CLUSTER_KEYS[fact]
-        sizes = star(fact).groupBy(key).count().join(star(dimension), key)
-        return sizes.selectExpr(f"'{fact}' AS relation", f"STRING({label}) cluster_value", "count")
+    def census(fact: Fact, dimension: str, label: str) -> DataFrame:
+        per_key = star(fact.name).groupBy(fact.cluster_by).agg(F.count("*").alias("row_count"))
+        per_value = (
+            per_key.join(star(dimension), fact.cluster_by)
+            .groupBy(F.col(label).cast("string").alias("cluster_value"))
+            .agg(*totals("row_count"))
+        )
+        return labelled(per_value, relation=fact.name)
 
-    parts = (
-        census("fact_disruption_event", "dim_flight", "flight_id"),
-        census("fact_flight_operation", "dim_date", "flight_date"),
-    )
-    return union_all(parts).groupBy("relation", "cluster_value").agg(F.expr("sum(count) row_count"))
+    by_flight = census(DISRUPTIONS, DIM_FLIGHT.name, "flight_id")
+    return by_flight.unionByName(census(OPERATIONS, schema.DIM_DATE, "flight_date"))
 
 
 def curated_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole star, and count each table's rows and the values of its leading key."""
-    star = stored_star(spark, data_dir)
+    star = stored_star(spark, data_dir, *STAR_TABLES)
 
     def census(name: str) -> DataFrame:
         rows = star(name)
-        distinct_keys = f"count(DISTINCT {rows.columns[0]}) AS distinct_keys"
-        return rows.selectExpr(f"'{name}' AS relation", "count(*) AS row_count", distinct_keys)
+        distinct_keys = F.count_distinct(rows.columns[0]).alias("distinct_keys")
+        return labelled(rows.agg(F.count("*").alias("row_count"), distinct_keys), relation=name)
 
     return union_all(map(census, STAR_TABLES))
 
@@ -144,23 +165,25 @@ def curated_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def curated_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star, refresh it with the delivered files, and count rows before and after."""
     warehouse = scratch_warehouse(spark, data_dir)
-    before = build_star(warehouse.curated, warehouse.raw_feeds(), AS_OF.year)
-    load_csv(warehouse.raw, read_table(spark, data_dir, STAGED_CSV))
-    load_json(warehouse.raw, read_table(spark, data_dir, STAGED_JSON))
+    feeds_before_loading = warehouse.raw_feeds()
+    before, _ = together(
+        spark,
+        lambda: build_star(warehouse.curated, feeds_before_loading, AS_OF.year),
+        lambda: load_files(warehouse.raw, staged_deliveries(spark, data_dir)),
+    )
     after = refresh_star(warehouse.curated, warehouse.raw_feeds())
     sizes = union_all(
-        snapshot.read(name).selectExpr(f"'{name}' AS relation", f"count(*) AS {column}")
+        labelled(row_count(star.read(name), column), relation=name)
         for name in STAR_TABLES
-        for snapshot, column in ((before, "rows_before"), (after, "rows_after"))
+        for column, star in (("rows_before", before), ("rows_after", after))
     )
-    return sizes.groupBy("relation").agg(*(F.max(c).alias(c) for c in ("rows_before", "rows_after")))
+    return sizes.groupBy("relation").agg(*totals("rows_before", "rows_after"))
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take all feeds and delivered files through every layer, and count each relation's rows."""
     warehouse = scratch_warehouse(spark, data_dir)
-    deliveries = (read_table(spark, data_dir, table) for table in (STAGED_CSV, STAGED_JSON))
-    build_warehouse(warehouse, *deliveries, AS_OF)
+    build_warehouse(warehouse, staged_deliveries(spark, data_dir), AS_OF)
     return relation_sizes(warehouse)
 
 
@@ -168,14 +191,17 @@ def layer_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the layers in the catalog, and follow each airport's departures through all three."""
     warehouse = scratch_warehouse(spark, data_dir)
     raw = warehouse.raw_feeds()
-    build_staging(warehouse, raw, AS_OF.year, [FLIGHTS])
-    needed = ("dim_airport", "dim_flight", "fact_disruption_event")
-    build_star(warehouse.curated, raw, AS_OF.year, needed)
-    return Catalog(warehouse).sql(DEPARTURES_BY_LAYER.format(warehouse.catalog_prefix))
+    needed = (schema.DIM_AIRPORT, DIM_FLIGHT.name, DISRUPTIONS.name)
+    together(
+        spark,
+        lambda: build_staging(warehouse, raw, AS_OF.year, [FLIGHTS, AIRCRAFT]),
+        lambda: build_star(warehouse.curated, raw, AS_OF.year, needed),
+    )
+    return Catalog.register(warehouse).sql(DEPARTURES_BY_LAYER.format(warehouse.catalog_prefix))
 
 
 def table_scan(
     spark: SparkSession, data_dir: str, name: str = "raw.flat_events", preview: int | None = None
 ) -> DataFrame:
-    """Read a raw table or a reject view by its catalog name, whole unless a preview is asked for."""
-    return Catalog(scratch_warehouse(spark, data_dir)).table(name, preview)
+    """Read a raw table or a reject view by its catalog name, whole unless a preview is wanted."""
+    return Catalog.register(scratch_warehouse(spark, data_dir)).table(name, preview)

@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightloom.feeds import ALERTS, CREW, FLIGHTS, TURNAROUNDS
-from flightloom.operators import reports
+from flightloom.operators import crew, reports
 from flightloom.operators.kpis import kpi, kpi_sources
-from flightloom.operators.star import Star, crew_workload, per_crew_key, unkeyed_star
+from flightloom.operators.star import Star, unkeyed_star
 from flightloom.plans.dashboard import SOURCE_TABLES, overview_tiles, refresh_dashboard
 from flightloom.plans.warehouse import Warehouse
 from flightloom.queries.context import cleansed, stored_star
+from flightloom.schema import (
+    CLEARANCES,
+    DIM_AIRCRAFT,
+    DIM_CREW,
+    DIM_FLIGHT,
+    DISRUPTIONS,
+    OPERATIONS,
+)
 from flightloom.sources.tables import LEXICON, read_table
 
 
@@ -22,7 +30,7 @@ def _kpi_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def _disruptions_and_flights(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     star = unkeyed_star(cleansed(spark, data_dir))
-    return star("fact_disruption_event"), star("dim_flight")
+    return star(DISRUPTIONS.name), star(DIM_FLIGHT.name)
 
 
 def _flight_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,17 +76,15 @@ def kpi_flight_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def crew_distinct_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of distinct flights that the crew fact links to each crew key."""
     clean = cleansed(spark, data_dir)
-    workload = crew_workload(clean(CREW), clean(FLIGHTS))
-    keyed = per_crew_key(workload, Star(spark, clean)("dim_crew"))
-    return keyed.select("crew_key", "crew_id", "distinct_flights")
+    dim_crew = Star(spark, clean, [DIM_CREW.name]).dimension(DIM_CREW)
+    return crew.distinct_flights(clean(CREW), clean(FLIGHTS, "flight_id"), dim_crew)
 
 
 def flight_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turnaround readiness logged for each flight operation."""
     clean = cleansed(spark, data_dir)
-    star = Star(spark, clean)
-    operations = star("fact_flight_operation")
-    return reports.flight_readiness(operations, star("dim_flight"), clean(TURNAROUNDS))
+    operations = Star(spark, clean, [OPERATIONS.name]).facts(OPERATIONS)
+    return reports.flight_readiness(operations, clean(TURNAROUNDS))
 
 
 def average_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +130,8 @@ def airport_disruptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def aircraft_type_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean delay of each aircraft type."""
     star = unkeyed_star(cleansed(spark, data_dir))
-    delays = reports.flight_delays(star("fact_disruption_event"), star("dim_flight"))
-    return reports.aircraft_type_delay(delays, star("fact_flight_operation"), star("dim_aircraft"))
+    delays = _flight_delays(spark, data_dir)
+    return reports.aircraft_type_delay(delays, star(OPERATIONS.name), star(DIM_AIRCRAFT.name))
 
 
 def turnaround_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,5 +152,4 @@ def repeated_disruption_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def aircraft_readiness_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's maintenance facts that are not cleared."""
     star = unkeyed_star(cleansed(spark, data_dir))
-    clearances = star("fact_maintenance_clearance")
-    return reports.aircraft_readiness_issues(clearances, star("dim_aircraft"))
+    return reports.aircraft_readiness_issues(star(CLEARANCES.name), star(DIM_AIRCRAFT.name))

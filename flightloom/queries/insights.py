@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flightloom.feeds import AIRCRAFT, ALERTS, CREW, EVENTS, FLIGHTS, MAINTENANCE, TURNAROUNDS
-from flightloom.operators import insights, predictions, propagation
+from flightloom.operators import crew, insights, predictions, propagation
 from flightloom.queries.context import cleansed
 
 TRAINING_CUT_OFF = date(2025, 10, 1)
@@ -21,12 +21,13 @@ def flight_operations_board(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Punctuality per origin and month, counting each flight once."""
     clean = cleansed(spark, data_dir)
-    return insights.monthly_punctuality(clean(FLIGHTS), clean(EVENTS))
+    flights = clean(FLIGHTS, "flight_id", "origin_airport", "scheduled_departure_ts")
+    return insights.monthly_punctuality(flights, clean(EVENTS))
 
 
 def crew_duty_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crew member's flights and hours on duty per month, counting overlaps once."""
-    return insights.crew_duty_hours(cleansed(spark, data_dir)(CREW))
+    return crew.duty_hours(cleansed(spark, data_dir)(CREW))
 
 
 def alert_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,8 @@ def alert_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 def readiness_delay_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per origin, the delays of flights with a turnaround at risk against those that were ready."""
     clean = cleansed(spark, data_dir)
-    return insights.readiness_delay_impact(clean(FLIGHTS), clean(TURNAROUNDS), clean(EVENTS))
+    flights = clean(FLIGHTS, "flight_id", "origin_airport")
+    return insights.readiness_delay_impact(flights, clean(TURNAROUNDS), clean(EVENTS))
 
 
 def clearance_at_departure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,7 @@ def clearance_at_departure(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_reason_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three reasons that delayed the most flights at each origin."""
     clean = cleansed(spark, data_dir)
-    return insights.top_delay_reasons(clean(FLIGHTS), clean(EVENTS))
+    return insights.top_delay_reasons(clean(FLIGHTS, "flight_id", "origin_airport"), clean(EVENTS))
 
 
 def knock_on_delay_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +63,8 @@ def knock_on_delay_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_disruption_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports by how much delay flows into them across the route network."""
     clean = cleansed(spark, data_dir)
-    return propagation.airport_disruption_rank(clean(FLIGHTS), clean(EVENTS))
+    flights = clean(FLIGHTS, "flight_id", "origin_airport", "destination_airport")
+    return propagation.airport_disruption_rank(flights, clean(EVENTS))
 
 
 def delay_risk_model(

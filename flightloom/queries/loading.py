@@ -16,7 +16,7 @@ from flightloom.sources.tables import STAGED_CSV, STAGED_JSON, read_table
 
 
 def csv_scan(spark: SparkSession, data_dir: str, feed: Feed = CREW) -> DataFrame:
-    """Read a feed's good CSV deliveries as typed rows with their file name, without storing them."""
+    """Read a feed's good CSV deliveries as typed rows with their file name. Nothing is stored."""
     return csv_files.loadable_rows(read_table(spark, data_dir, STAGED_CSV), feed, "file_name")
 
 

@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightloom import feeds
 from flightloom.feeds import FLIGHTS, Feed
-from flightloom.operators import audit, cleanse
-from flightloom.operators.frames import union_all
+from flightloom.operators import audit, cleanse, quality
 from flightloom.plans.catalog import Catalog
-from flightloom.plans.merge import merge_flights
-from flightloom.plans.staging import append_audit, build_staging
+from flightloom.plans.staging import append_audit, build_staging, merge_flights
 from flightloom.plans.warehouse import AUDIT_TABLE, Warehouse
 from flightloom.queries.context import AS_OF, cleansed, scratch_warehouse
 from flightloom.sources.csv_files import loadable_rows
@@ -111,28 +109,28 @@ def rejected_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the owner of each feed how many rows break each rule."""
-    return audit.reject_reasons(read_feeds(spark, data_dir), AS_OF.year)
+    return quality.reject_reasons(read_feeds(spark, data_dir), AS_OF.year)
 
 
 def unmatched_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the clean rows that the star's joins would lose, and those a tidied id would save."""
-    return audit.unmatched_references(cleansed(spark, data_dir))
+    return quality.unmatched_references(cleansed(spark, data_dir))
 
 
 def table_replace(spark: SparkSession, data_dir: str, feed: Feed = feeds.TURNAROUNDS) -> DataFrame:
     """Create or replace one feed's clean table, and read it back."""
     warehouse = Warehouse.scratch(spark)
-    stored = build_staging(warehouse, read_feeds(spark, data_dir), AS_OF.year, [feed])
-    return stored(feed).select(*feed.columns)
+    build_staging(warehouse, read_feeds(spark, data_dir), AS_OF.year, [feed])
+    return warehouse.clean(feed)
 
 
 def staging_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store eight clean tables, name eight reject views, and reconcile both with the input."""
     warehouse = scratch_warehouse(spark, data_dir)
     raw = warehouse.raw_feeds()
-    stored = build_staging(warehouse, raw, AS_OF.year)
-    Catalog(warehouse)
-    return union_all(audit.reconcile(raw(f), stored(f), f, AS_OF.year) for f in feeds.FEEDS)
+    build_staging(warehouse, raw, AS_OF.year)
+    Catalog.register(warehouse)
+    return quality.reconcile(raw, warehouse.clean, AS_OF.year)
 
 
 def load_audit(spark: SparkSession, data_dir: str, load_ts: datetime = AS_OF) -> DataFrame:

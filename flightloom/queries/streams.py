@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightloom.feeds import ALERTS, EVENTS, FEEDS, FLIGHTS, Feed
-from flightloom.operators.frames import union_all
+from flightloom.operators.frames import labelled, union_all
 from flightloom.plans.warehouse import Warehouse
 from flightloom.queries.context import AS_OF, stored_star
+from flightloom.schema import DIM_FLIGHT
 from flightloom.sources.tables import STAGED_CSV, stream_table
 from flightloom.streaming import monitors
 from flightloom.streaming.cycles import CATCH_UP, await_all
@@ -33,21 +35,20 @@ def stream_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     feeds = [feed for feed in FEEDS if feed is not FLIGHTS]
     await_all(*(_keep_clean(warehouse, data_dir, feed) for feed in feeds))
-    return union_all(
-        warehouse.clean(feed).selectExpr(
-            f"'{feed.name}' AS feed",
-            "count(*) AS clean_rows",
-            f"count(DISTINCT {feed.columns[0]}) AS distinct_ids",
-        )
-        for feed in feeds
-    )
+
+    def census(feed: Feed) -> DataFrame:
+        distinct_ids = F.count_distinct(feed.columns[0]).alias("distinct_ids")
+        sizes = warehouse.clean(feed).agg(F.count("*").alias("clean_rows"), distinct_ids)
+        return labelled(sizes, feed=feed.name)
+
+    return union_all(map(census, feeds))
 
 
 def stream_refresh_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the clean flight table as schedule versions arrive, and return it."""
     warehouse = Warehouse.scratch(spark)
     await_all(_keep_clean(warehouse, data_dir, FLIGHTS))
-    return warehouse.clean(FLIGHTS).select(*FLIGHTS.columns)
+    return warehouse.clean(FLIGHTS)
 
 
 def stream_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,7 @@ def stream_on_time_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each origin's punctuality as events arrive against the clean schedule."""
     target = Warehouse.scratch(spark).live(monitors.ORIGIN_PUNCTUALITY)
     events = stream_table(spark, data_dir, EVENTS.table)
-    dim_flight = stored_star(spark, data_dir, "dim_flight")("dim_flight")
+    dim_flight = stored_star(spark, data_dir, DIM_FLIGHT.name)(DIM_FLIGHT.name)
     await_all(monitors.keep_origin_punctuality(target, events, dim_flight, CATCH_UP))
     return target.read(monitors.ORIGIN_PUNCTUALITY)
 

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightloom.feeds import ALERTS, EVENTS, FLIGHTS, MAINTENANCE
 from flightloom.operators import narratives
-from flightloom.operators.star import unkeyed_star, with_natural_ids
+from flightloom.operators.star import unkeyed_star, with_flight_id
 from flightloom.queries.context import cleansed
+from flightloom.schema import DIM_FLIGHT, DISRUPTIONS
 from flightloom.sources.tables import GLOSSARY, LEXICON, read_table
 
 
 def alert_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every alert with its flight, and keep the three most distinctive sentences."""
     clean = cleansed(spark, data_dir)
-    return narratives.alert_summaries(clean(ALERTS), clean(FLIGHTS))
+    return narratives.alert_summaries(clean(ALERTS), clean(FLIGHTS, *narratives.ROUTE_COLUMNS))
 
 
 def delay_reason_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +40,11 @@ def maintenance_answers(
 def delay_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every disruption fact a summary of at most three sentences."""
     star = unkeyed_star(cleansed(spark, data_dir))
-    return narratives.delay_summaries(star("fact_disruption_event"), star("dim_flight"))
+    return narratives.delay_summaries(star(DISRUPTIONS.name), star(DIM_FLIGHT.name))
 
 
 def event_type_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the tone of every disruption fact's event type from -1 to 1."""
     star = unkeyed_star(cleansed(spark, data_dir))
-    disruptions = with_natural_ids(star("fact_disruption_event"), star("dim_flight"))
+    disruptions = with_flight_id(star(DISRUPTIONS.name), star(DIM_FLIGHT.name))
     return narratives.event_type_sentiment(disruptions, read_table(spark, data_dir, LEXICON))

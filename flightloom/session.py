@@ -58,9 +58,17 @@ def concurrently(
     The jobs inherit the caller's job group and scheduler pool. The first failure is raised once
     all jobs have ended.
     """
+    items = list(items)
+    if len(items) == 1:
+        return {items[0]: job(items[0])}
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = {
             item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
             for item in items
         }
     return {item: future.result() for item, future in futures.items()}
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps ``concurrently``, and return their results in order."""
+    return list(concurrently(spark, lambda step: step(), steps).values())

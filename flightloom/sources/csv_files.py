@@ -1,97 +1,114 @@
 """Reading and validating delivered CSV files.
 
-The format is plain: lines end in LF or CRLF, the first line and empty lines are skipped, every comma
-splits, quotes mean nothing, and fields map to columns by position. Deliveries come as one row per
-file with ``file_name``, ``feed`` and ``content``. All work on them is local to that row.
+The format is plain: lines end in LF or CRLF, the first line and empty lines are skipped, every
+comma splits, quotes mean nothing, and fields map to columns by position. An empty field is null,
+and spaces stay.
+
+Deliveries come as one row per file with ``file_name``, ``feed`` and ``content``. A file is judged
+and split within that row, so refusing a file as a whole takes no shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightloom.feeds import CSV_FEEDS, Feed
-from flightloom.functions.parsing import csv_fault, csv_value
+from flightloom.feeds import CSV_FEEDS, TIMESTAMP, Feed
+from flightloom.functions.choices import by_feed
+from flightloom.functions.parsing import INTEGER, csv_line_pattern, csv_value_pattern, exactly
 
-_LINES = r"split(content, '\r?\n')"
-_DATA_LINES = f"filter({_LINES}, (line, number) -> number > 0 AND line != '')"
 
+def _count_lines(other_than: str = "") -> Column:
+    """The lines of ``content`` after the first that are not empty and do not match a pattern."""
+    return F.regexp_count("content", F.lit(rf"\n(?!(?:{other_than})?(?:\r?\n|\z))")).cast("bigint")
 
-def _faults(feed: Feed) -> list[str]:
-    return [csv_fault(field, f"get(fields, {i})") for i, field in enumerate(feed.fields)]
 
+def _count_bad_lines(feed: Feed) -> Column:
+    return _count_lines(other_than=csv_line_pattern(feed))
 
-def _is_bad(feed: Feed) -> str:
-    any_fault = f"coalesce({', '.join(_faults(feed))}) IS NOT NULL"
-    return f"(size(fields) != {len(feed.fields)} OR {any_fault})"
 
+def _is_good_line(feed: Feed) -> Column:
+    return F.col("line").rlike(exactly(csv_line_pattern(feed)))
 
-def _values(feed: Feed) -> list[str]:
-    return [
-        f"{csv_value(field, f'get(fields, {i})')} AS {field.name}"
-        for i, field in enumerate(feed.fields)
-    ]
 
+def _data_lines(files: DataFrame, *keep: str) -> DataFrame:
+    """One row per data ``line``, with its ``line_number``, which counts from 1 at the header."""
+    return (
+        files.select(*keep, F.posexplode(F.split("content", r"\r?\n")).alias("index", "line"))
+        .where("index > 0 AND line != ''")
+        .selectExpr(*keep, "index + 1L AS line_number", "line")
+    )
 
-def _bad_line_count(is_bad: str) -> str:
-    lines = f"transform({_DATA_LINES}, line -> split(line, ','))"
-    return f"BIGINT(size(filter({lines}, fields -> {is_bad})))"
+
+def _parse_lines(lines: DataFrame, feed: Feed, *keep: str) -> DataFrame:
+    values = (
+        f"try_cast(nullif(get(fields, {position}), '') AS {field.type}) AS {field.name}"
+        for position, field in enumerate(feed.fields)
+    )
+    # The generator keeps Spark from splitting a line once more for each later filter.
+    fields = F.explode(F.array(F.split("line", ",")))
+    return lines.select(*keep, fields.alias("fields")).selectExpr(*keep, *values)
 
 
 def check_files(files: DataFrame) -> DataFrame:
     """Add ``rows_parsed`` and ``bad_rows`` to each file. All lines of an unknown feed are bad."""
-    by_feed = " ".join(f"WHEN '{feed.table}' THEN {_is_bad(feed)}" for feed in CSV_FEEDS)
-    return files.selectExpr(
-        "*",
-        f"BIGINT(size({_DATA_LINES})) AS rows_parsed",
-        f"{_bad_line_count(f'CASE feed {by_feed} ELSE true END')} AS bad_rows",
-    )
+    bad_rows = F.coalesce(by_feed(CSV_FEEDS, _count_bad_lines), "rows_parsed")
+    return files.withColumn("rows_parsed", _count_lines()).withColumn("bad_rows", bad_rows)
 
 
 def typed_rows(files: DataFrame, feed: Feed, *keep: str) -> DataFrame:
     """The lines of files known to be good, as typed rows behind the file columns in ``keep``."""
-    return (
-        files.selectExpr(*keep, f"explode({_DATA_LINES}) AS line")
-        .selectExpr(*keep, "split(line, ',') AS fields")
-        .selectExpr(*keep, *_values(feed))
-    )
+    return _parse_lines(_data_lines(files, *keep), feed, *keep)
 
 
 def loadable_rows(files: DataFrame, feed: Feed, *keep: str) -> DataFrame:
     """The typed rows of those files of a feed that have no bad line."""
-    good = files.where(f"feed = '{feed.table}' AND {_bad_line_count(_is_bad(feed))} = 0")
+    good = files.where((F.col("feed") == feed.table) & (_count_bad_lines(feed) == 0))
     return typed_rows(good, feed, *keep)
 
 
+def _declared_columns(spark: SparkSession) -> DataFrame:
+    """One row for each of the few dozen columns of the CSV feeds."""
+    declared = [
+        {
+            "feed": feed.table,
+            "position": position,
+            "column_name": field.name,
+            "type": field.type,
+            "pattern": exactly(csv_value_pattern(field)),
+        }
+        for feed in CSV_FEEDS
+        for position, field in enumerate(feed.fields)
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(declared))
+
+
 def list_faults(files: DataFrame) -> DataFrame:
     """One row per fault in the files of the six CSV feeds, for senders to repair.
 
-    Lines count from 1 at the header. A line with the wrong number of fields has the one fault
-    ``FIELD_COUNT``; otherwise a value can be a ``BAD_TIMESTAMP``, a ``BAD_NUMBER`` or ``TOO_WIDE``.
+    A line with the wrong number of fields has the one fault ``FIELD_COUNT``. Otherwise each value
+    can be a ``BAD_TIMESTAMP``, a ``BAD_NUMBER`` or ``TOO_WIDE``. Only bad lines are taken apart.
     """
-
-    def finding(column: str, fault: str, value: str) -> str:
-        return f"struct({column} AS column_name, {fault} AS fault, {value} AS value)"
-
-    miscounted = finding("STRING(NULL)", "'FIELD_COUNT'", "STRING(NULL)")
-    branches = []
-    for feed in CSV_FEEDS:
-        findings = ", ".join(
-            finding(f"'{field.name}'", fault, f"get(fields, {i})")
-            for i, (field, fault) in enumerate(zip(feed.fields, _faults(feed)))
-            if field.width or field.type != "string"
-        )
-        branches.append(
-            f"WHEN '{feed.table}' THEN "
-            f"IF(size(fields) = {len(feed.fields)}, array({findings}), array({miscounted}))"
-        )
+    bad_files = files.where(by_feed(CSV_FEEDS, _count_bad_lines) > 0)
+    lines = _data_lines(bad_files, "file_name", "feed")
+    fields = F.split("line", ",")
+    is_complete = F.size(fields) == by_feed(CSV_FEEDS, lambda feed: len(feed.fields))
+    values = lines.where(~by_feed(CSV_FEEDS, _is_good_line)).select(
+        "*", F.posexplode_outer(F.when(is_complete, fields)).alias("position", "value")
+    )
+    fault = (
+        F.when(F.isnull("position"), "FIELD_COUNT")
+        .when(F.regexp_like("value", "pattern"), None)
+        .when(F.col("type") == TIMESTAMP, "BAD_TIMESTAMP")
+        .when((F.col("type") == "string") | F.col("value").rlike(exactly(INTEGER)), "TOO_WIDE")
+        .otherwise("BAD_NUMBER")
+    )
+    declared = F.broadcast(_declared_columns(files.sparkSession))
     return (
-        files.where(F.col("feed").isin([feed.table for feed in CSV_FEEDS]))
-        .selectExpr("file_name", "feed", f"posexplode({_LINES}) AS (number, line)")
-        .where("number > 0 AND line != ''")
-        .selectExpr("file_name", "feed", "number + 1L AS line_number", "split(line, ',') AS fields")
-        .selectExpr("file_name", "line_number", f"inline(CASE feed {' '.join(branches)} END)")
-        .where("fault IS NOT NULL")
+        values.join(declared, ["feed", "position"], "left")
+        .select("file_name", "line_number", "column_name", fault.alias("fault"), "value")
+        .dropna(subset="fault")
     )
 
 
@@ -102,9 +119,6 @@ def scan_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     overlooks faults in columns that a query does not select.
     """
     lines = spark.read.csv(path, "line string", header=True, sep="\x00\x01", quote="")
-    refuse = f"raise_error(concat('Bad {feed.table} line: ', array_join(fields, ',')))"
-    return (
-        lines.selectExpr("_metadata.file_name", "explode(array(split(line, ','))) AS fields")
-        .where(f"IF({_is_bad(feed)}, {refuse}, true)")
-        .selectExpr("file_name", *_values(feed))
-    )
+    refuse = F.raise_error(F.concat(F.lit(f"Bad {feed.table} line: "), "line"))
+    checked = lines.where(F.when(_is_good_line(feed), True).otherwise(refuse))
+    return _parse_lines(checked.select("_metadata.file_name", "line"), feed, "file_name")

@@ -11,6 +11,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+TEMPORARY = "pending-"
+"""How the names of temporary subfolders start. Only a killed job leaves one behind."""
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names given to methods are relative to it."""
@@ -56,21 +59,22 @@ class Folder:
             stream.close()
 
     def rename(self, name: str, new_name: str) -> None:
-        """Rename a direct subfolder, failing if the new name is taken."""
+        """Rename a subfolder, failing if the new name is taken."""
         if self.exists(new_name) or not self._system.rename(self._at(name), self._at(new_name)):
             raise FileExistsError(f"{self.path}/{new_name}")
         # Hadoop moves a folder *into* a target that appeared after the check above.
-        misplaced = f"{new_name}/{name}"
+        misplaced = f"{new_name}/{name.rpartition('/')[2]}"
         if self.exists(misplaced):
             self._system.rename(self._at(misplaced), self._at(name))
             raise FileExistsError(f"{self.path}/{new_name}")
 
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
-        """Make a subfolder with a random name, and remove it again when the block ends."""
-        made = self._at(f"job-{uuid.uuid4().hex}")
+        """Make a subfolder with a random name, and remove it when the block ends unless renamed."""
+        name = f"{TEMPORARY}{uuid.uuid4().hex}"
+        made = self._at(name)
         self._system.mkdirs(made)
         try:
-            yield made.toString()
+            yield name
         finally:
             self._system.delete(made, True)

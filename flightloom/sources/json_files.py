@@ -1,15 +1,26 @@
-"""Splitting delivered JSON arrays into documents, and shredding documents into typed rows."""
+"""Splitting delivered JSON arrays into documents, and shredding documents into typed rows.
+
+Keys are case-sensitive, and unknown ones stay in the document. Numbers may be quoted. In a text
+column, a value that is no string becomes compact JSON.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.feeds import JSON_FEEDS, Feed
-from flightloom.functions.parsing import json_is_unreadable, json_value
+from flightloom.feeds import JSON_FEEDS, Feed, Field
+from flightloom.functions.choices import by_feed
+from flightloom.functions.parsing import json_value
 
-PARSER_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
-"""JSON allows a key twice, and the last one wins. Spark refuses such files without this setting."""
+LANDING_SETTINGS = {
+    # JSON allows a key twice, and the last one wins. Spark refuses such files by default.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Landed documents are always read whole, so storing each key on its own would gain nothing.
+    "spark.sql.variant.writeShredding.enabled": "false",
+}
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -21,52 +32,53 @@ def split_documents(files: DataFrame) -> DataFrame:
     whether the file is exactly one JSON array. A damaged file or an empty array keeps one row with
     a null position, so that it can be reported.
     """
+    kept = [column for column in files.columns if column != "content"]
+
     # Spark's parser ignores whatever follows a complete value. So the file is parsed as the first
     # of two arrays, and the second, which holds its checksum, proves that parsing reached the end.
-    seal = "CAST(xxhash64(content) AS STRING)"
-    sealed = F.expr(f"concat('[', content, ',[', {seal}, ']]')")
-    kept = [column for column in files.columns if column != "content"]
-    is_whole = "size(arrays) = 2 AND to_json(get(arrays, 1)) = concat('[', seal, ']')"
+    seal = F.format_string("[%s]", F.xxhash64("content"))
+    sealed = F.concat(F.lit("["), "content", F.lit(","), "seal", F.lit("]"))
+    parsed = files.withColumn("seal", seal).select(
+        *kept, "seal", F.from_json(sealed, "array<array<variant>>", _STRICT).alias("arrays")
+    )
+    reached_the_end = (F.size("arrays") == 2) & (F.to_json(F.get("arrays", 1)) == F.col("seal"))
+    elements = F.when(reached_the_end, F.get("arrays", 0))
+
     return (
-        files.select(
-            *kept,
-            F.expr(f"{seal} AS seal"),
-            F.from_json(sealed, "array<array<variant>>", _STRICT).alias("arrays"),
-        )
-        .selectExpr("*", f"({is_whole} AND get(arrays, 0) IS NOT NULL) IS TRUE AS well_formed")
-        .selectExpr(
-            *kept, "well_formed", "posexplode_outer(IF(well_formed, arrays[0], NULL)) AS (i, src)"
-        )
-        .selectExpr(*kept, "well_formed", "i + 1L AS position", "src")
+        parsed.select(*kept, elements.alias("elements"), elements.isNotNull().alias("well_formed"))
+        .select(*kept, "well_formed", F.posexplode_outer("elements").alias("index", "src"))
+        .selectExpr(*kept, "well_formed", "index + 1L AS position", "src")
     )
 
 
 def flag_unreadable(documents: DataFrame) -> DataFrame:
     """Add ``unreadable``: the keys, if any, that should hold a number or a time but do not."""
 
-    def keys(feed: Feed) -> str:
-        return ", ".join(
-            f"IF({json_is_unreadable(field, 'src')}, '{field.name}', NULL)"
-            for field in feed.fields
-            if field.type != "string"
-        )
+    def name_if_unreadable(field: Field) -> Column:
+        text = F.try_variant_get("src", f"$.{field.name}", "string")
+        return F.when(json_value(field, text).isNull() & text.isNotNull(), field.name)
 
-    by_feed = " ".join(f"WHEN '{feed.table}' THEN array({keys(feed)})" for feed in JSON_FEEDS)
-    return documents.selectExpr(
-        "*", f"array_compact(CASE feed {by_feed} ELSE array() END) AS unreadable"
-    )
+    def unreadable_keys(feed: Feed) -> Column:
+        return F.array(*(name_if_unreadable(f) for f in feed.fields if f.type != "string"))
+
+    keys = F.coalesce(by_feed(JSON_FEEDS, unreadable_keys), F.array())
+    return documents.withColumn("unreadable", F.array_compact(keys))
 
 
 def shred(documents: DataFrame, feed: Feed) -> DataFrame:
     """The readable ones of a feed's flagged documents, as rows of its raw table."""
-    readable = documents.where(
-        f"feed = '{feed.table}' AND position IS NOT NULL AND size(unreadable) = 0"
+    all_text = ", ".join(replace(field, type="string").ddl for field in feed.fields)
+    return (
+        documents.where(F.size("unreadable") == 0)
+        .select(F.try_variant_get("src", "$", f"struct<{all_text}>").alias("text"))
+        .select(*(json_value(f, F.col(f"text.{f.name}")).alias(f.name) for f in feed.fields))
     )
-    return readable.selectExpr(*(f"{json_value(f, 'src')} AS {f.name}" for f in feed.fields))
 
 
 def as_text(documents: DataFrame) -> DataFrame:
     """Documents as JSON text, with the number of top-level keys of those that are objects."""
-    return documents.selectExpr(
-        "file_name", "feed", "position", "coalesce(to_json(src), 'null') AS src"
-    ).selectExpr("*", "array_size(json_object_keys(src)) AS key_count")
+    text = F.coalesce(F.to_json("src"), F.lit("null"))
+    keys = F.map_keys(F.try_variant_get("src", "$", "map<string, variant>"))
+    return documents.select(
+        "file_name", "feed", "position", text.alias("src"), F.array_size(keys).alias("key_count")
+    )

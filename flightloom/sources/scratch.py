@@ -40,8 +40,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 @contextmanager
 def job_scratch(spark: SparkSession) -> Iterator[None]:
     """Free the scratch tables made in a block when it ends. For jobs that store their results."""
-    with Folder(spark, _shared_folder(spark)).temporary_subfolder() as path:
-        token = _job_folder.set(path)
+    shared = Folder(spark, _shared_folder(spark))
+    with shared.temporary_subfolder() as name:
+        token = _job_folder.set(f"{shared.path}/{name}")
         try:
             yield
         finally:

@@ -1,7 +1,7 @@
-"""Parquet tables that change together or not at all.
+"""Publishing the Parquet output of a job all at once.
 
 Overwriting a Parquet folder is not atomic, and neither is writing two of them. So a job writes all
-its output under one pending folder and then renames that folder to the next commit number::
+its output under one temporary folder and then renames that folder to the next commit number::
 
     curated/00000001/dim_flight/          a whole table
     curated/00000002/dim_crew.added/      appended rows
@@ -10,13 +10,12 @@ its output under one pending folder and then renames that folder to the next com
 
 Readers follow the highest number, so a job that stops half way leaves no trace. Committed files are
 never changed or removed. The file system must rename folders atomically, as streaming checkpoints
-also require.
+also require. Spark reads, writes and joins all rows; this module only decides on folder names.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.operators.skew import clustered
-from flightloom.sources.files import Folder
+from flightloom.sources.files import TEMPORARY, Folder
 
 MAX_OPEN_UPSERTS = 96
 """Upserts that readers merge on the fly before the table is written whole again."""
@@ -123,11 +122,11 @@ class Commit(Snapshot):
     Each write returns the written rows, read back. They stay readable until the commit ends.
     """
 
-    def __init__(self, base: Snapshot):
+    def __init__(self, base: Snapshot, pending: str):
         super().__init__(base.store, base.number + 1, deepcopy(base.tables), deepcopy(base.notes))
         self.base = base
         self._final = _folder_name(self.number)
-        self._pending = f"pending-{uuid.uuid4().hex}"
+        self._pending = pending
 
     def _path(self, folder: str) -> str:
         return super()._path(folder.replace(f"{self._final}/", f"{self._pending}/"))
@@ -137,12 +136,15 @@ class Commit(Snapshot):
         (clustered(rows, cluster_by) if cluster_by else rows).write.parquet(self._path(folder))
         return folder
 
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_commit", F.lit(self.number))
+
     def _add(self, name: str, suffix: str, rows: DataFrame, cluster_by: str | None) -> DataFrame:
         table = self.tables.setdefault(name, Table(dict(rows.dtypes)))
         if set(rows.columns) != set(table.columns):
             rows = rows.toDF(*table.columns)
         casts = (f"CAST(`{c}` AS {kind}) AS `{c}`" for c, kind in table.columns.items())
-        numbered = rows.selectExpr(*casts, f"{self.number} AS _commit")
+        numbered = self._numbered(rows.selectExpr(*casts))
         table.additions.append(self._write(f"{name}.{suffix}", numbered, cluster_by))
         return self._scan(table.schema, table.additions[-1:])
 
@@ -155,6 +157,18 @@ class Commit(Snapshot):
         """Add rows, cast to the table's types. Columns match by name, or else by position."""
         return self._add(name, "added", rows, cluster_by)
 
+    def append_each(self, rows: DataFrame, to: str) -> dict[str, DataFrame]:
+        """Add each row to the table that its column ``to`` names, in a single pass."""
+        self._numbered(rows).write.parquet(self._path(f"{self._final}/_split"), partitionBy=to)
+        written = {}
+        for partition in self.store.folder.find(f"{self._pending}/_split/{to}=*"):
+            name = partition.rpartition("=")[2]
+            self.store.folder.rename(partition, f"{self._pending}/{name}.added")
+            table = self.tables.setdefault(name, Table(dict(rows.drop(to).dtypes)))
+            table.additions.append(f"{self._final}/{name}.added")
+            written[name] = self._scan(table.schema, table.additions[-1:])
+        return written
+
     def upsert(
         self,
         name: str,
@@ -174,13 +188,13 @@ class Commit(Snapshot):
         table.key = list(key)
         table.superseding.append(table.additions[-1])
         if also_remove is not None:
-            keys = also_remove.selectExpr(*key, f"{self.number} AS _commit")
+            keys = self._numbered(also_remove.select(*key))
             table.superseding.append(self._write(f"{name}.removed", keys))
         if len(table.superseding) > MAX_OPEN_UPSERTS:
             self.replace(name, self.read(name), cluster_by)
         return written
 
-    def _finish(self) -> None:
+    def _publish(self) -> None:
         tables = {name: asdict(table) for name, table in self.tables.items()}
         contents = json.dumps({"tables": tables, "notes": self.notes})
         self.store.folder.write_text(f"{self._pending}/{_CONTENTS}", contents)
@@ -188,7 +202,7 @@ class Commit(Snapshot):
 
 
 class Store:
-    """A folder of numbered commits. Of two jobs that write at the same time, the later one fails."""
+    """A folder of numbered commits. Of two jobs that write at once, the later one fails."""
 
     def __init__(self, spark: SparkSession, path: str, on_commit: Callable[[], None] | None = None):
         self.spark = spark
@@ -216,15 +230,17 @@ class Store:
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Collect writes, and make them visible together if the block ends without an error."""
-        commit = Commit(self.snapshot())
-        yield commit
-        if (commit.tables, commit.notes) != (commit.base.tables, commit.base.notes):
-            commit._finish()
-            if self._on_commit:
-                self._on_commit()
+        with self.folder.temporary_subfolder() as pending:
+            commit = Commit(self.snapshot(), pending)
+            yield commit
+            if (commit.tables, commit.notes) == (commit.base.tables, commit.base.notes):
+                return
+            commit._publish()
+        if self._on_commit:
+            self._on_commit()
 
     def unused_folders(self) -> list[str]:
-        """Folders that only older snapshots or stopped jobs refer to, for a retention policy.
+        """Folders that only older snapshots or killed jobs refer to, for a retention policy.
 
         Appended rows are never listed, because streams and incremental jobs replay them.
         """
@@ -232,7 +248,7 @@ class Store:
         tables = self.snapshot().tables.values()
         used = {folder for table in tables for folder in table.row_folders + table.superseding}
         unused = [f for f in stored if f not in used and not f.endswith(".added")]
-        return [f"{self.path}/{folder}" for folder in unused + self.folder.find("pending-*")]
+        return [f"{self.path}/{folder}" for folder in unused + self.folder.find(f"{TEMPORARY}*")]
 
 
 def _folder_name(number: int) -> str:

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from flightloom.feeds import FEEDS, Feed
 
 FeedRows = Callable[[Feed], DataFrame]
-"""Gives a feed's rows on demand, so that a job only touches the feeds that it needs."""
+"""Gives a feed's raw rows on demand, so that a job only touches the feeds that it needs."""
+
+Tables = Callable[[str], DataFrame]
+"""Gives a table by name."""
 
 STAGED_CSV = "staged_csv_files"
 STAGED_JSON = "staged_json_files"

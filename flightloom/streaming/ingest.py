@@ -8,12 +8,10 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from flightloom.plans.load import load_csv, load_json
+from flightloom.plans.load import load_files
 from flightloom.sources.store import Store
 from flightloom.streaming.cycles import REFRESH_INTERVAL, scheduled
 
-LOADERS = {"csv": load_csv, "json": load_json}
-
 # The CSV and the JSON stream commit to the same store, so they take turns.
 _one_load_at_a_time = Lock()
 
@@ -21,15 +19,14 @@ _one_load_at_a_time = Lock()
 def ingest(
     raw: Store, files: DataFrame, kind: str, every: timedelta | None = REFRESH_INTERVAL
 ) -> StreamingQuery:
-    """Start loading a stream of ``csv`` or ``json`` deliveries, by the rules of the batch loads.
+    """Start loading a stream of ``CSV`` or ``JSON`` deliveries, by the rules of the batch loads.
 
     A bad file is entered in the load history and the stream runs on. That history also makes a
     replayed cycle, or a file that a batch load took first, load nothing twice.
     """
-    loader = LOADERS[kind]
 
     def load(batch: DataFrame, _cycle: int) -> None:
         with _one_load_at_a_time:
-            loader(raw, batch)
+            load_files(raw, {kind: batch})
 
     return scheduled(files, f"{raw.path}/checkpoint-{kind}", every).foreachBatch(load).start()

@@ -7,16 +7,19 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flightloom.feeds import ALERTS, EVENTS, TIDY
-from flightloom.functions.clock import floor_time, interval
-from flightloom.functions.punctuality import DELAY_OR_ZERO, IS_DELAYED, on_time_percentage
-from flightloom.operators import cleanse, reports, star
-from flightloom.operators.frames import union_all
+from flightloom.feeds import ALERTS, EVENTS
+from flightloom.functions.clock import floor_time
+from flightloom.functions.punctuality import ON_TIME_PERCENTAGE, delay_or_zero, is_delayed
+from flightloom.functions.text import tidy
+from flightloom.operators import cleanse, reports
+from flightloom.operators.frames import totals, union_all
+from flightloom.operators.star import link_facts
 from flightloom.operators.timeline import look_ahead
+from flightloom.schema import DIM_FLIGHT, DISRUPTIONS
 from flightloom.sources.scratch import materialize
 from flightloom.sources.store import Commit, Store
 from flightloom.streaming.cycles import REFRESH_INTERVAL, maintain
@@ -29,10 +32,13 @@ ALERT_CONFIRMATIONS = "alert_confirmations"
 
 CONFIRMATION_WINDOW = timedelta(hours=3)
 
+_SEEN_EVENTS = "seen_events"
+_SIGNALS = "signals"
+
 
 def _valid(events: DataFrame) -> DataFrame:
     """Raw events that pass their rules. They are not flattened, so untagged ones count too."""
-    return events.where(cleanse.passes(EVENTS))
+    return events.where(cleanse.passes(EVENTS)).withColumn("delay_minutes", delay_or_zero())
 
 
 def keep_flight_status(
@@ -42,14 +48,12 @@ def keep_flight_status(
 
     Spark's state is one row per flight, and a cycle writes only the flights that it touched.
     """
-    latest = (
-        "max(struct(event_ts, event_id, upper(status_code) AS status_code, "
-        f"{DELAY_OR_ZERO} AS delay_minutes)) AS latest"
-    )
+    latest = F.max(F.struct("event_ts", "event_id", "status_code", "delay_minutes"))
     statuses = (
         _valid(events)
+        .withColumn("status_code", F.upper("status_code"))
         .groupBy("flight_id")
-        .agg(F.expr(latest), F.expr(f"max({DELAY_OR_ZERO}) AS max_delay"))
+        .agg(latest.alias("latest"), F.max("delay_minutes").alias("max_delay"))
         .select("flight_id", "latest.*", "max_delay")
         .select("flight_id", "event_id", "event_ts", "status_code", "delay_minutes", "max_delay")
     )
@@ -71,28 +75,28 @@ def keep_hourly_delays(
     hour = ["airport_code", "hour_start"]
     readings = (
         _valid(events)
-        .where("event_ts IS NOT NULL")
-        .selectExpr(
+        .dropna(subset="event_ts")
+        .select(
             "event_id",
             "event_ts",
-            f"{TIDY.format('airport_code')} AS airport_code",
-            f"{DELAY_OR_ZERO} AS delay_minutes",
-            f"{floor_time('event_ts', timedelta(hours=1))} AS hour_start",
-            f"CAST(event_ts AS DATE) AS {DAY}",
+            "delay_minutes",
+            tidy("airport_code").alias("airport_code"),
+            floor_time(F.col("event_ts"), timedelta(hours=1)).alias("hour_start"),
+            F.col("event_ts").cast("date").alias(DAY),
         )
     )
 
     def apply(commit: Commit, batch: DataFrame) -> None:
-        arrived = commit.append("seen_events", batch, cluster_by=DAY)
-        earlier = recall(commit.base, "seen_events", arrived, [DAY, *hour])
+        arrived = commit.append(_SEEN_EVENTS, batch.sortWithinPartitions(DAY))
+        earlier = recall(commit.base, _SEEN_EVENTS, arrived, [DAY, *hour])
         figures = (
             union_all([arrived, earlier])
             .distinct()
             .groupBy(*hour)
             .agg(
-                F.expr("count(*) AS event_count"),
-                F.expr(f"count_if({IS_DELAYED}) AS delayed_events"),
-                F.expr("max(delay_minutes) AS max_delay"),
+                F.count("*").alias("event_count"),
+                F.count_if(is_delayed()).alias("delayed_events"),
+                F.max("delay_minutes").alias("max_delay"),
             )
         )
         commit.upsert(HOURLY_DELAYS, figures, hour)
@@ -113,19 +117,29 @@ def keep_origin_punctuality(
     """
 
     def apply(commit: Commit, batch: DataFrame) -> None:
-        facts = commit.append("fact_disruption_event", star.disruption_facts(batch, dim_flight))
-        gains = reports.flight_delays(facts, dim_flight).selectExpr(
-            "origin_airport", "event_rows AS total_flights", "delayed_rows AS delayed_flights"
+        linked = link_facts(DISRUPTIONS, batch, {DIM_FLIGHT: dim_flight})
+        facts = commit.append(DISRUPTIONS.name, linked.select(*DISRUPTIONS.columns))
+        gains = reports.flight_delays(facts, dim_flight).select(
+            "origin_airport",
+            F.col("event_rows").alias("total_flights"),
+            F.col("delayed_rows").alias("delayed_flights"),
         )
         figures = (
             union_all([gains, commit.read(ORIGIN_PUNCTUALITY, gains.schema.toDDL())])
             .groupBy("origin_airport")
-            .agg(*(F.sum(count).alias(count) for count in ("total_flights", "delayed_flights")))
+            .agg(*totals("total_flights", "delayed_flights"))
+            .withColumn("on_time_percentage", F.expr(ON_TIME_PERCENTAGE))
         )
-        on_time = F.expr(on_time_percentage("total_flights", "delayed_flights"))
-        commit.replace(ORIGIN_PUNCTUALITY, figures.withColumn("on_time_percentage", on_time))
+        commit.replace(ORIGIN_PUNCTUALITY, figures)
+
+    # Spark prunes no columns across a cycle's boundary, so the stream names the ones it needs.
+    clean_events = cleanse.clean(events, EVENTS, columns=DISRUPTIONS.unkeyed_columns)
+    return maintain(target, clean_events, apply, every)
 
-    return maintain(target, cleanse.clean(events, EVENTS), apply, every)
+
+def _once_per_day(rows: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Each row once for every ``day`` that the span from ``start`` to ``end`` touches."""
+    return rows.withColumn(DAY, F.explode(F.sequence(start.cast("date"), end.cast("date"))))
 
 
 def keep_alert_confirmations(
@@ -135,39 +149,43 @@ def keep_alert_confirmations(
     every: timedelta | None = REFRESH_INTERVAL,
     window: timedelta = CONFIRMATION_WINDOW,
 ) -> StreamingQuery:
-    """Start keeping, for every dated alert, whether a delay of its flight followed within ``window``.
+    """Start keeping, for each dated alert, whether a delay of its flight followed in ``window``.
 
     A stream-to-stream join would hold both streams in state for ever, and pair every alert of a hot
-    flight with every event. Instead both are logged by day, and a cycle looks again at its own
-    alerts and at the earlier ones that its delays could confirm.
+    flight with every event. Instead both are logged by day, as signals, and a cycle looks again at
+    its own alerts and at the earlier ones that its delays could confirm.
     """
-    flight_day = ["flight_id", DAY]
-    raised = cleanse.clean(alerts, ALERTS).selectExpr("flight_id", "alert_ts AS at", "alert_id")
-    delayed = _valid(events).where(IS_DELAYED)
+    at, is_alert, flight_day = F.col("at"), F.isnotnull("alert_id"), ["flight_id", DAY]
+    raised = cleanse.clean(alerts, ALERTS, columns=["flight_id", "alert_ts", "alert_id"])
+    delayed = _valid(events).where(is_delayed()).select("flight_id", "event_ts", "delay_minutes")
+    times = {"alert_ts": "at", "event_ts": "at"}
     signals = (
-        union_all([raised, delayed.selectExpr("flight_id", "event_ts AS at", "delay_minutes")])
-        .where("at IS NOT NULL")
-        .selectExpr("*", f"CAST(at AS DATE) AS {DAY}")
+        union_all(rows.withColumnsRenamed(times) for rows in (raised, delayed))
+        .dropna(subset="at")
+        .withColumn(DAY, at.cast("date"))
     )
 
-    def days_between(rows: DataFrame, start: str, end: str) -> DataFrame:
-        return rows.withColumn(DAY, F.expr(f"explode(sequence(DATE({start}), DATE({end})))"))
-
     def apply(commit: Commit, batch: DataFrame) -> None:
-        arrived = commit.append("signals", batch.distinct(), cluster_by=DAY)
-        new_delays = arrived.where("alert_id IS NULL")
-        reach_back = days_between(new_delays, f"at - {interval(window)}", "at")
-        nearby = union_all([arrived, recall(commit.base, "signals", reach_back, flight_day)])
-        reviewed = materialize(nearby.where("alert_id IS NOT NULL").distinct(), "alerts")
-
-        reach_ahead = days_between(reviewed, "at", f"at + {interval(window)}")
-        earlier = recall(commit.base, "signals", reach_ahead, flight_day)
-        delays = union_all([new_delays, earlier.where("alert_id IS NULL")]).selectExpr(
-            "flight_id", "at", "at AS first_delay_ts", "delay_minutes AS max_delay"
+        arrived = commit.append(_SIGNALS, batch.distinct().sortWithinPartitions(DAY))
+
+        def signals_near(rows: DataFrame, start: Column, end: Column) -> DataFrame:
+            days = _once_per_day(rows, start, end)
+            return union_all([arrived, recall(commit.base, _SIGNALS, days, flight_day)])
+
+        open_alerts = signals_near(arrived.where(~is_alert), at - window, at).where(is_alert)
+        reviewed = materialize(open_alerts.distinct(), "alerts")
+        delays = (
+            signals_near(reviewed, at, at + window)
+            .where(~is_alert)
+            .withColumns({"first_delay_ts": at, "max_delay": F.col("delay_minutes")})
         )
-        wanted = {"first_delay_ts": "min", "max_delay": "max"}
-        verdicts = look_ahead(reviewed, delays, "flight_id", "at", window, wanted).selectExpr(
-            "alert_id", "flight_id", "at AS alert_ts", "max_delay IS NOT NULL AS confirmed", *wanted
+        evidence = {"first_delay_ts": F.min, "max_delay": F.max}
+        verdicts = look_ahead(reviewed, delays, "flight_id", "at", window, evidence).select(
+            "alert_id",
+            "flight_id",
+            at.alias("alert_ts"),
+            F.isnotnull("max_delay").alias("confirmed"),
+            *evidence,
         )
         commit.upsert(ALERT_CONFIRMATIONS, verdicts, ["alert_id", "flight_id", "alert_ts"])
 

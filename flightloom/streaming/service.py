@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -16,19 +17,15 @@ from flightloom.streaming.staging import keep_audit, keep_clean
 
 def follow(
     warehouse: Warehouse,
-    csv_files: DataFrame,
-    json_files: DataFrame,
+    deliveries: Mapping[str, DataFrame],
     current_year: int,
     every: timedelta | None = REFRESH_INTERVAL,
 ) -> None:
-    """Load two streams of deliveries, and keep staging, the audit log and the monitors current.
+    """Load streams of deliveries, and keep staging, the audit log and the monitors current.
 
     This returns when a stream fails or, with ``CATCH_UP``, when all that has arrived is processed.
     """
-    loads = [
-        ingest(warehouse.raw, csv_files, "csv", every),
-        ingest(warehouse.raw, json_files, "json", every),
-    ]
+    loads = [ingest(warehouse.raw, files, kind, every) for kind, files in deliveries.items()]
     if every is CATCH_UP:
         await_all(*loads)
 

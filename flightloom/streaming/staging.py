@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from flightloom.feeds import FLIGHTS, Feed
-from flightloom.operators import audit
+from flightloom.operators import audit, cleanse
 from flightloom.operators.frames import union_all
-from flightloom.plans.staging import staged_rows
 from flightloom.plans.warehouse import AUDIT_TABLE
 from flightloom.sources.scratch import materialize
 from flightloom.sources.store import Commit, Store
@@ -44,7 +43,8 @@ def keep_clean(
         else:
             commit.append(feed.clean_table, rows)
 
-    return maintain(target, staged_rows(raw, feed, current_year), apply, every)
+    clean_rows = cleanse.clean(raw, feed, current_year, cleanse.stored_columns(feed))
+    return maintain(target, clean_rows, apply, every)
 
 
 def keep_audit(

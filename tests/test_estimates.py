@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flightloom.feeds import AIRCRAFT, ALERTS, EVENTS, FLIGHTS, TURNAROUNDS
 from flightloom.operators import predictions, reports
-from flightloom.operators.classifier import Classifier
+from flightloom.operators.classifier import Classifier, Features
 from flightloom.queries.context import cleansed
 from flightloom.queries.dashboard import approx_delay_percentiles
 from flightloom.queries.definitions import defining_sql
@@ -93,12 +93,16 @@ def test_models_score_every_awkward_row(spark, messy_dir):
         ([], None),
         ([("only", 1, "x")], "only"),
         ([("it's", 1, "o'\\é"), ("other", None, None)] * 5, "it's"),
+        ([("small", 1, None), ("large", 9, None)] * 5, "small"),
+        ([("small", 1, ""), ("large", 9, "__unknown")] * 5, "small"),
     ],
 )
 def test_classifier_with_little_to_learn_from(spark, examples, expected):
     schema = "grade string, size int, kind string"
-    model = Classifier.fit(frame(spark, schema, examples), "grade", ["size"], ["kind"], penalty=0.1)
-    assert model.predict(frame(spark, schema, [(None, 1, "o'\\é")]), "guess").first().guess == expected
+    features = Features(numbers=[F.col("size")], categories=[F.col("kind")])
+    model = Classifier.fit(frame(spark, schema, examples), "grade", features, penalty=0.1)
+    guesses = model.predict(frame(spark, schema, [(None, 1, "o'\\é")]), "guess")
+    assert guesses.first().guess == expected
 
 
 def assert_percentiles(found, delays_by_origin):
@@ -112,7 +116,8 @@ def assert_percentiles(found, delays_by_origin):
 
 
 def test_delay_percentiles_of_small_groups(spark, messy_dir, sample_dir):
-    sql = f"SELECT origin_airport, list(delay_minutes) FROM ({defining_sql('disruptions')}) GROUP BY 1"
+    sql = f"""SELECT origin_airport, list(delay_minutes)
+              FROM ({defining_sql("disruptions")}) GROUP BY origin_airport"""
     for data_dir in (messy_dir, sample_dir):
         found = approx_delay_percentiles(spark, data_dir).collect()
         assert_percentiles(found, dict(run_sql(data_dir, sql).fetchall()))

@@ -72,7 +72,8 @@ def exact_page_rank(edges):
 
 @pytest.mark.parametrize("max_local_edges", [0, 100])
 def test_page_rank_with_a_loop_a_dead_end_and_an_unreached_node(spark, max_local_edges):
-    edges = [("a", "a", 3), ("a", "b", 3), ("b", "a", 1), ("b", "b", 1), ("b", "", 1), ("d", "a", 9)]
+    edges = [("a", "a", 3), ("a", "b", 3), ("b", "a", 1), ("b", "b", 1)]
+    edges += [("b", "", 1), ("d", "a", 9)]
     rows = frame(spark, "source string, target string, weight bigint", edges)
     ranks = graph.page_rank(rows, tolerance=1e-8, max_local_edges=max_local_edges)
     assert dict(ranks.collect()) == pytest.approx(exact_page_rank(edges), abs=1e-7)

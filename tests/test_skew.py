@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from flightloom.feeds import FLIGHTS
 from flightloom.operators import cleanse
+from flightloom.operators.crew import distinct_flights, flights_handled
 from flightloom.operators.keys import number_rows
 from flightloom.operators.skew import spread_join
-from flightloom.operators.star import crew_workload
 from flightloom.session import session_settings
 from tests.support import assert_same_rows, at, frame, table_of
 
@@ -91,4 +91,7 @@ def test_crew_workload_does_not_form_the_pairs_of_a_hot_person(spark):
     assignments = 300_000
     crew = spark.range(assignments).selectExpr("'CR1' AS crew_id", "STRING(id DIV 2) AS flight_id")
     flights = spark.range(100_000).selectExpr("STRING(id) AS flight_id")
-    assert_same_rows(crew_workload(crew, flights), [("CR1", assignments, 200_000, 100_000)])
+    assert_same_rows(flights_handled(crew, flights), [("CR1", assignments * 200_000)])
+    dim_crew = spark.range(assignments).selectExpr("id AS crew_key", "'CR1' AS crew_id")
+    per_key = distinct_flights(crew, flights, dim_crew).groupBy("distinct_flights").count()
+    assert_same_rows(per_key, [(100_000, assignments)])

@@ -1,12 +1,15 @@
 """The time operators against brute force over all pairs."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightloom.functions.clock import ceil_time, floor_time, to_the_second
-from flightloom.operators.timeline import latest_as_of, look_ahead, running
+from flightloom.operators import timeline
+from flightloom.operators.timeline import covered_time, latest_as_of, look_ahead, running
 from tests.support import assert_same_rows, at, frame
 
 SCHEMA = "key string, at timestamp_ntz, value bigint"
@@ -28,17 +31,36 @@ def test_running_sum_carries_over_days(spark, include_current):
     for key, time, value in rows:
         before = [v for k, t, v in rows if k == key and t < time] + [value] * include_current
         expected.append((key, time, value, sum(before) if before else None))
-    result = running(frame(spark, SCHEMA, rows), ["key"], "at", {"value": "sum"}, include_current)
+    result = running(frame(spark, SCHEMA, rows), ["key"], "at", {"value": F.sum}, include_current)
     assert_same_rows(result, expected)
 
 
-def test_latest_as_of(spark):
+@pytest.fixture(params=["one window", "day by day"])
+def any_key_size(request, monkeypatch):
+    if request.param == "day by day":
+        monkeypatch.setattr(timeline, "hot_keys", lambda *_: {0: 1})
+
+
+def test_covered_time_counts_overlaps_once(spark, any_key_size):
+    dice = random.Random(6)
+    spans = [(dice.choice("aab"), dice.randrange(300), dice.randrange(1, 6)) for _ in range(80)]
+    spans += [*spans[:5], ("a", 10, 100), ("c", 0, 1)]
+    midnight, hour = at("2024-03-08"), timedelta(hours=1)
+    rows = [(k, midnight + start * hour, midnight + (start + n) * hour) for k, start, n in spans]
+    hours = Counter(key for key, _ in {(k, start + h) for k, start, n in spans for h in range(n)})
+
+    duties = frame(spark, "key string, start timestamp_ntz, end timestamp_ntz", rows)
+    covered = covered_time(duties, ["key"], "start", "end").groupBy("key").sum("covered")
+    assert_same_rows(covered, [(key, count * 3_600_000_000) for key, count in hours.items()])
+
+
+def test_latest_as_of(spark, any_key_size):
     records = readings(2, 40) + [("a", None, 99), ("d", at("1999-01-01"), 1)]
     probes = [row[:2] for row in readings(3, 200) + records[:40]] + [("d", at("2030-01-01"))]
-    expected = [
-        (key, time, max(((t, v) for k, t, v in records if k == key and t and t <= time), default=None))
-        for key, time in probes
-    ]
+    expected = []
+    for key, time in probes:
+        earlier = [(t, v) for k, t, v in records if k == key and t and t <= time]
+        expected.append((key, time, max(earlier, default=None)))
     asked = frame(spark, "key string, at timestamp_ntz", probes)
     assert_same_rows(latest_as_of(asked, frame(spark, SCHEMA, records), "key", "at"), expected)
 
@@ -52,8 +74,8 @@ def test_look_ahead_includes_both_ends(spark, start):
         ahead = [v for k, t, v in records if k == key and time <= t <= time + horizon]
         expected.append((key, time, max(ahead, default=None)))
     asked = frame(spark, "key string, at timestamp_ntz", probes)
-    result = look_ahead(asked, frame(spark, SCHEMA, records), "key", "at", horizon, {"value": "max"})
-    assert_same_rows(result, expected)
+    seen = frame(spark, SCHEMA, records)
+    assert_same_rows(look_ahead(asked, seen, "key", "at", horizon, {"value": F.max}), expected)
 
 
 @pytest.mark.parametrize(
@@ -65,8 +87,8 @@ def test_look_ahead_includes_both_ends(spark, start):
     ],
 )
 def test_clock_arithmetic_ignores_the_session_time_zone(spark, time, floor, ceiling):
-    step = timedelta(minutes=5)
-    row = frame(spark, "t timestamp_ntz", [(at(time),)]).selectExpr(
-        floor_time("t", step), ceil_time("t", step), to_the_second("t")
+    step, moment = timedelta(minutes=5), F.col("t")
+    row = frame(spark, "t timestamp_ntz", [(at(time),)]).select(
+        floor_time(moment, step), ceil_time(moment, step), to_the_second(moment)
     )
     assert row.first() == (at(floor), at(ceiling), time[:19])

@@ -11,16 +11,15 @@ from flightloom.cli import main
 from flightloom.feeds import AIRCRAFT, FEEDS, FLIGHTS, GATES
 from flightloom.operators import cleanse, masking, star
 from flightloom.operators.kpis import KPI_VIEWS, kpi
-from flightloom.operators.star import FACTS, KEYED_DIMENSIONS, STAR_TABLES
 from flightloom.plans.build import relation_sizes
 from flightloom.plans.catalog import Catalog
 from flightloom.plans.curated import build_star, refresh_star
 from flightloom.plans.load import load_csv, load_json
-from flightloom.plans.merge import merge_flights
 from flightloom.plans.publish import publish
-from flightloom.plans.staging import build_staging
+from flightloom.plans.staging import build_staging, merge_flights
 from flightloom.plans.warehouse import AUDIT_TABLE, Warehouse
 from flightloom.queries.context import AS_OF, scratch_warehouse
+from flightloom.schema import FACTS, KEYED_DIMENSIONS, STAR_TABLES
 from flightloom.sources.csv_files import loadable_rows
 from flightloom.sources.tables import STAGED_CSV, STAGED_JSON, read_table
 from tests.support import (
@@ -40,7 +39,8 @@ def built_root(spark, tmp_path_factory, messy_dir):
     warehouse = Warehouse(spark, str(root))
     warehouse.attach_history(messy_dir)
     raw = warehouse.raw_feeds()
-    build_star(warehouse.curated, raw, AS_OF.year, staged=build_staging(warehouse, raw, AS_OF.year))
+    build_staging(warehouse, raw, AS_OF.year)
+    build_star(warehouse.curated, raw, AS_OF.year, staged=warehouse.clean)
     return root
 
 
@@ -53,9 +53,8 @@ def warehouse(spark, tmp_path, built_root):
 def without_keys(snapshot, name):
     """A star table with every surrogate key replaced by the dimension row that it stands for."""
     rows = snapshot.read(name)
-    for dimension, (key, *_) in KEYED_DIMENSIONS.items():
-        if name in FACTS and key in rows.columns:
-            rows = rows.join(snapshot.read(dimension), key, "left")
+    for dimension in FACTS[name].dimensions if name in FACTS else ():
+        rows = rows.join(snapshot.read(dimension.name), dimension.key, "left")
     return rows.drop(*OPEN_KEYS)
 
 
@@ -77,11 +76,11 @@ def test_refreshes_equal_a_rebuild_and_keep_their_keys(spark, warehouse, store,
         assert_same_rows(without_keys(refreshed, name), without_keys(rebuilt, name))
     for name in KPI_VIEWS:
         assert_same_rows(kpi(name, refreshed.read), kpi(name, rebuilt.read))
-    counts = refreshed.read("crew_fact_counts").groupBy("crew_key").sum("fact_rows")
-    assert_same_rows(counts, refreshed.read("fact_crew_assignment").groupBy("crew_key").count())
+    facts_per_person = without_keys(refreshed, "fact_crew_assignment").groupBy("crew_id").count()
+    assert_same_rows(kpi("kpi_crew_utilization", refreshed.read), facts_per_person)
 
-    for name, columns in KEYED_DIMENSIONS.items():
-        lasting = columns[:2] if name == "dim_flight" else columns
+    for name, dimension in KEYED_DIMENSIONS.items():
+        lasting = dimension.columns[:2] if name == "dim_flight" else dimension.columns
         before, after = (bag(state.read(name).select(*lasting)) for state in (first, refreshed))
         assert before < after
         assert sorted(row[0] for row in after.elements()) == list(range(1, after.total() + 1))
@@ -111,7 +110,7 @@ def test_a_flight_retimed_out_of_the_calendar_loses_its_operation_and_airport(sp
 
 def test_a_failed_rebuild_leaves_the_old_star(warehouse, monkeypatch):
     before = warehouse.curated.snapshot()
-    monkeypatch.setattr(star, "maintenance_facts", lambda *_: 1 / 0)
+    monkeypatch.setattr(star, "crew_fact_counts", lambda *_: 1 / 0)
     with pytest.raises(ZeroDivisionError):
         build_star(warehouse.curated, warehouse.raw_feeds(), AS_OF.year)
     assert warehouse.curated.snapshot().tables == before.tables
@@ -136,7 +135,7 @@ def test_merging_the_same_files_again_changes_nothing(spark, warehouse, messy_di
 
 
 def test_views_by_name_follow_the_tables(spark, warehouse, messy_dir):
-    catalog = Catalog(warehouse)
+    catalog = Catalog.register(warehouse)
     for name in (*(f"curated.{view}" for view in KPI_VIEWS), "stg.rejected_flights"):
         assert_matches_definition(spark.table(name), messy_dir, name.partition(".")[2])
     assert catalog.table("stg.clean_flights").columns == FLIGHTS.columns
@@ -148,7 +147,7 @@ def test_views_by_name_follow_the_tables(spark, warehouse, messy_dir):
     append_raw(Warehouse(spark, warehouse.root), GATES, {})
     assert catalog.sql("SELECT count(*) FROM stg.rejected_gates").first()[0] == rejected + 2
 
-    Catalog(scratch_warehouse(spark, messy_dir))
+    Catalog.register(scratch_warehouse(spark, messy_dir))
     assert not spark.catalog.tableExists("curated.kpi_maintenance")
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from flightloom import feeds
 from flightloom.feeds import TIMESTAMP
-from flightloom.operators.star import Calendar
+from flightloom.operators.star import date_dimension
 from flightloom.plans.dashboard import overview_tiles, refresh_dashboard
 from flightloom.plans.warehouse import Warehouse
 from flightloom.queries.context import cleansed, stored_star
@@ -168,7 +168,7 @@ def test_dashboard_has_eighteen_result_sets_that_a_refresh_replaces(spark, examp
 
 
 def test_calendar_has_a_thousand_days(spark):
-    days = Calendar().dimension(spark).collect()
+    days = date_dimension(spark).collect()
     assert len(days) == 1000
     assert days[0] == (1, date(2024, 1, 1), 2024, 1, 1)
     assert days[-1] == (1000, date(2026, 9, 26), 2026, 9, 26)
