@@ -5,6 +5,7 @@ from __future__ import annotations
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from flightloom.plans import load
 from flightloom.plans.build import build_warehouse, check_star, refresh_warehouse
 from flightloom.plans.catalog import Catalog
 from flightloom.plans.dashboard import overview_tiles, refresh_dashboard
+from flightloom.plans.enrich import LanguageModel, enrich
 from flightloom.plans.publish import READABLE_LAYERS, inventory, publish
 from flightloom.plans.warehouse import Warehouse
 from flightloom.queries.context import STAGED_TABLES
@@ -98,6 +100,13 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
     _emit(overview_tiles(refresh_dashboard(warehouse.dashboard, star, warehouse.clean, lexicon)))
 
 
+def _enrich(spark: SparkSession, args: Namespace) -> None:
+    """Ask a language model of yours about all alerts, delays, schedules and maintenance records."""
+    warehouse = _warehouse(spark, args)
+    model = LanguageModel(args.model, resolve_name(args.model), args.batch_size)
+    _emit(enrich(warehouse.replies, warehouse.clean, model), args.output)
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Write the copy that a role may read."""
     _emit(inventory(publish(_warehouse(spark, args), args.role), args.role))
@@ -156,6 +165,11 @@ def _parser() -> ArgumentParser:
     command(_reshred, located).add_argument("feed", choices=_JSON_FEEDS)
     command(_check, located)
     command(_dashboard, located).add_argument("data_dir", help="data folder with the lexicon")
+
+    asked = command(_enrich, located, written)
+    asked.add_argument("model", help="module:function that loads the model")
+    asked.add_argument("--batch-size", type=int, default=LanguageModel.batch_size)
+
     command(_publish, located).add_argument("role", choices=READABLE_LAYERS)
     command(_sql, located, written).add_argument("text")
 

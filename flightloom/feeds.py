@@ -80,6 +80,10 @@ class Feed:
         """Column names after flattening."""
         return [name for field in self.fields for name in field.flat]
 
+    @property
+    def flat_schema(self) -> str:
+        return ", ".join(f"{name} {field.type}" for field in self.fields for name in field.flat)
+
     @property
     def clean_table(self) -> str:
         return f"clean_{self.name}"

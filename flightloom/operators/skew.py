@@ -91,7 +91,8 @@ def spread_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
-        return rows.join(lookup, keys, how)
+        # Spark's estimates ignore exploded arrays, so without the hint it may pick the wrong side.
+        return rows.join(F.broadcast(lookup), keys, how)
     hits = hot_keys(rows if probe is None else probe, keys, HOT_KEY_ROWS)
     if not hits:
         return rows.join(lookup, keys, how)

@@ -1,4 +1,7 @@
-"""Making a warehouse's layers queryable by name, as ``raw.*``, ``stg.*`` and ``curated.*``."""
+"""Making a warehouse's layers queryable by name, as ``raw.*``, ``stg.*`` and ``curated.*``.
+
+The tables of the streaming monitors go by ``live.*``.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,7 @@ from flightloom.operators.cleanse import rejected_sql
 from flightloom.operators.kpis import KPI_VIEWS, kpi_sources
 from flightloom.plans.load import DOCUMENT_TABLES, HISTORY, UNREADABLE
 from flightloom.plans.warehouse import AUDIT_TABLE, RawFeeds, Warehouse
-from flightloom.schema import CURATED_TABLES
+from flightloom.schema import CURATED_TABLES, LIVE_TABLES
 from flightloom.session import concurrently
 from flightloom.sources.store import Snapshot
 from flightloom.sources.tables import table_path
@@ -62,9 +65,9 @@ class Catalog:
 
     @classmethod
     def register(cls, warehouse: Warehouse) -> Catalog:
-        """Create the three namespaces and their names, and keep those current from now on."""
+        """Create the namespaces and their names, and keep those current from now on."""
         catalog = cls(warehouse)
-        for layer in LAYERS:
+        for layer in (*LAYERS, "live"):
             catalog._open_namespace(layer)
         catalog.refresh()
         warehouse.after_commit = catalog.refresh
@@ -113,13 +116,16 @@ class Catalog:
 
     def _views_over_files(self, staged: dict[Feed, Snapshot]) -> _Views:
         raw = self._warehouse.raw_feeds()
-        return {
+        views = {
             **{f"raw.{feed.table}": _raw_feed_view(raw, feed) for feed in FEEDS},
             **_table_views("raw", raw.loads, (HISTORY, UNREADABLE, *DOCUMENT_TABLES)),
             **{f"stg.{feed.clean_table}": _clean_view(staged[feed], feed) for feed in FEEDS},
             **_table_views("stg", self._warehouse.audit.snapshot(), [AUDIT_TABLE]),
             **_table_views("curated", self._warehouse.curated.snapshot(), CURATED_TABLES),
         }
+        for table in LIVE_TABLES:
+            views |= _table_views("live", self._warehouse.live(table).snapshot(), [table])
+        return views
 
     def _views_over_names(self, current_year: int | None) -> _Views:
         """The flattened JSON feeds, the rejected rows and the KPIs."""

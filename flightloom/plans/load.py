@@ -68,7 +68,7 @@ def _new_files(commit: Commit, files: DataFrame, kind: str) -> DataFrame:
 def _prepare_csv(_commit: Commit, files: DataFrame) -> _Appends:
     """Validate the files and sort them by feed, so that each raw table reads only its own."""
     target = by_feed(CSV_FEEDS, lambda feed: feed.table)
-    checked = csv_files.check_files(files).withColumn("target", target)
+    checked = csv_files.check_files(across_cores(files)).withColumn("target", target)
     checked = materialize(checked, "csv-files", partition_by="target")
     targets = {row.target for row in checked.select("target").distinct().collect()}
     if not targets:

@@ -58,6 +58,7 @@ class Warehouse:
         self.audit = self._store(f"stg/{AUDIT_TABLE}")
         self.curated = self._store("curated")
         self.dashboard = self._store("dashboard")
+        self.replies = self._store("replies")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flightloom import schema
 from flightloom.feeds import ALERTS, EVENTS, FEEDS, FLIGHTS, Feed
 from flightloom.operators.frames import labelled, union_all
+from flightloom.plans.load import CSV
 from flightloom.plans.warehouse import Warehouse
 from flightloom.queries.context import AS_OF, stored_star
-from flightloom.schema import DIM_FLIGHT
 from flightloom.sources.tables import STAGED_CSV, stream_table
 from flightloom.streaming import monitors
 from flightloom.streaming.cycles import CATCH_UP, await_all
@@ -21,34 +24,37 @@ from flightloom.streaming.staging import keep_audit, keep_clean, latest_audit
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load arriving CSV files of all six feeds, and return the flights with their file names."""
     raw = Warehouse.scratch(spark).raw
-    await_all(ingest(raw, stream_table(spark, data_dir, STAGED_CSV), "csv", CATCH_UP))
+    await_all(ingest(raw, stream_table(spark, data_dir, STAGED_CSV), CSV, CATCH_UP))
     return raw.read(FLIGHTS.table, f"file_name string, {FLIGHTS.schema}")
 
 
-def _keep_clean(warehouse: Warehouse, data_dir: str, feed: Feed) -> StreamingQuery:
-    raw = stream_table(warehouse.spark, data_dir, feed.table)
-    return keep_clean(warehouse.staging(feed), raw, feed, AS_OF.year, CATCH_UP)
+def _kept_clean(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> dict[Feed, DataFrame]:
+    """Run one cleansing stream per feed, side by side, and read their tables back."""
+    warehouse = Warehouse.scratch(spark)
+
+    def start(feed: Feed) -> StreamingQuery:
+        raw = stream_table(spark, data_dir, feed.table)
+        return keep_clean(warehouse.staging(feed), raw, feed, AS_OF.year, CATCH_UP)
+
+    await_all(*map(start, feeds))
+    return {f: warehouse.staging(f).read(f.clean_table, f.flat_schema) for f in feeds}
 
 
 def stream_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the seven append-only clean tables, and count the rows and ids of each."""
-    warehouse = Warehouse.scratch(spark)
-    feeds = [feed for feed in FEEDS if feed is not FLIGHTS]
-    await_all(*(_keep_clean(warehouse, data_dir, feed) for feed in feeds))
+    tables = _kept_clean(spark, data_dir, [feed for feed in FEEDS if feed is not FLIGHTS])
 
     def census(feed: Feed) -> DataFrame:
         distinct_ids = F.count_distinct(feed.columns[0]).alias("distinct_ids")
-        sizes = warehouse.clean(feed).agg(F.count("*").alias("clean_rows"), distinct_ids)
+        sizes = tables[feed].agg(F.count("*").alias("clean_rows"), distinct_ids)
         return labelled(sizes, feed=feed.name)
 
-    return union_all(map(census, feeds))
+    return union_all(map(census, tables))
 
 
 def stream_refresh_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the clean flight table as schedule versions arrive, and return it."""
-    warehouse = Warehouse.scratch(spark)
-    await_all(_keep_clean(warehouse, data_dir, FLIGHTS))
-    return warehouse.clean(FLIGHTS)
+    return _kept_clean(spark, data_dir, [FLIGHTS])[FLIGHTS].select(*FLIGHTS.columns)
 
 
 def stream_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,34 +64,33 @@ def stream_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_audit(log)
 
 
+def _monitored(table: str, keep: Callable[..., StreamingQuery], *inputs: DataFrame) -> DataFrame:
+    """Run a monitor over its inputs, and read its live table back."""
+    target = Warehouse.scratch(inputs[0].sparkSession).live(table)
+    await_all(keep(target, *inputs, every=CATCH_UP))
+    return target.read(table, schema.LIVE_TABLES[table])
+
+
 def stream_flight_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every flight's latest status and worst delay as events arrive out of order."""
-    target = Warehouse.scratch(spark).live(monitors.FLIGHT_STATUS)
     events = stream_table(spark, data_dir, EVENTS.table)
-    await_all(monitors.keep_flight_status(target, events, CATCH_UP))
-    return target.read(monitors.FLIGHT_STATUS)
+    return _monitored(schema.FLIGHT_STATUS, monitors.keep_flight_status, events)
 
 
 def stream_delay_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the reported delays per airport and hour as events arrive."""
-    target = Warehouse.scratch(spark).live(monitors.HOURLY_DELAYS)
     events = stream_table(spark, data_dir, EVENTS.table)
-    await_all(monitors.keep_hourly_delays(target, events, CATCH_UP))
-    return target.read(monitors.HOURLY_DELAYS)
+    return _monitored(schema.HOURLY_DELAYS, monitors.keep_hourly_delays, events)
 
 
 def stream_on_time_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each origin's punctuality as events arrive against the clean schedule."""
-    target = Warehouse.scratch(spark).live(monitors.ORIGIN_PUNCTUALITY)
     events = stream_table(spark, data_dir, EVENTS.table)
-    dim_flight = stored_star(spark, data_dir, DIM_FLIGHT.name)(DIM_FLIGHT.name)
-    await_all(monitors.keep_origin_punctuality(target, events, dim_flight, CATCH_UP))
-    return target.read(monitors.ORIGIN_PUNCTUALITY)
+    flights = stored_star(spark, data_dir, schema.DIM_FLIGHT.name)(schema.DIM_FLIGHT.name)
+    return _monitored(schema.ORIGIN_PUNCTUALITY, monitors.keep_origin_punctuality, events, flights)
 
 
 def stream_alert_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep, for every alert, whether a real delay followed within three hours."""
-    target = Warehouse.scratch(spark).live(monitors.ALERT_CONFIRMATIONS)
     alerts, events = (stream_table(spark, data_dir, feed.table) for feed in (ALERTS, EVENTS))
-    await_all(monitors.keep_alert_confirmations(target, alerts, events, CATCH_UP))
-    return target.read(monitors.ALERT_CONFIRMATIONS)
+    return _monitored(schema.ALERT_CONFIRMATIONS, monitors.keep_alert_confirmations, alerts, events)

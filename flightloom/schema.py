@@ -1,6 +1,7 @@
-"""The star schema: its five dimensions and four facts.
+"""What the warehouse makes of the feeds: five dimensions, four facts and four live tables.
 
-``operators.star`` derives their rows, and ``plans.curated`` stores them.
+``operators.star`` derives the star's rows and ``plans.curated`` stores them. The live tables are
+kept by ``streaming.monitors``.
 """
 
 from __future__ import annotations
@@ -151,3 +152,27 @@ KEYED_FLIGHTS = "keyed_flights"
 CREW_FACT_COUNTS = "crew_fact_counts"
 
 CURATED_TABLES = (*STAR_TABLES, KEYED_FLIGHTS, CREW_FACT_COUNTS)
+
+FLIGHT_STATUS = "flight_status"
+HOURLY_DELAYS = "hourly_delays"
+ORIGIN_PUNCTUALITY = "origin_punctuality"
+ALERT_CONFIRMATIONS = "alert_confirmations"
+
+LIVE_TABLES = {
+    FLIGHT_STATUS: (
+        "flight_id string, event_id string, event_ts timestamp_ntz, status_code string, "
+        "delay_minutes bigint, max_delay bigint"
+    ),
+    HOURLY_DELAYS: (
+        "airport_code string, hour_start timestamp_ntz, event_count bigint, "
+        "delayed_events bigint, max_delay bigint"
+    ),
+    ORIGIN_PUNCTUALITY: (
+        "origin_airport string, total_flights bigint, delayed_flights bigint, "
+        "on_time_percentage double"
+    ),
+    ALERT_CONFIRMATIONS: (
+        "alert_id string, flight_id string, alert_ts timestamp_ntz, confirmed boolean, "
+        "first_delay_ts timestamp_ntz, max_delay bigint"
+    ),
+}

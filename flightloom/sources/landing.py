@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightloom.sources.files import Folder
+from flightloom.sources.tables import stream_files
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -30,12 +31,6 @@ def read_landing(spark: SparkSession, landing: str, suffix: str) -> DataFrame:
     return _deliveries(spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(paths))
 
 
-def stream_landing(
-    spark: SparkSession, landing: str, suffix: str, files_per_cycle: int | None = None
-) -> DataFrame:
+def stream_landing(spark: SparkSession, landing: str, suffix: str) -> DataFrame:
     """The files of the landing folder as they arrive."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    if files_per_cycle:
-        reader = reader.option("maxFilesPerTrigger", files_per_cycle)
-    # By default Spark ignores a late file whose modification time is over a week old.
-    return _deliveries(reader.option("maxFileAge", "36500d").load(f"{landing}/*/*.{suffix}"))
+    return _deliveries(stream_files(spark, f"{landing}/*/*.{suffix}", _FILE_SCHEMA, "binaryFile"))

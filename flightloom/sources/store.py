@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from flightloom.operators.skew import clustered
 from flightloom.sources.files import TEMPORARY, Folder
+from flightloom.sources.tables import stream_files
 
 MAX_OPEN_UPSERTS = 96
 """Upserts that readers merge on the fly before the table is written whole again."""
@@ -225,7 +226,7 @@ class Store:
 
     def stream(self, name: str, schema: str) -> DataFrame:
         """All rows appended to a table so far and from now on."""
-        return self.spark.readStream.schema(schema).parquet(f"{self.path}/{_COMMITS}/{name}.added")
+        return stream_files(self.spark, f"{self.path}/{_COMMITS}/{name}.added", schema)
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:

@@ -19,6 +19,9 @@ STAGED_JSON = "staged_json_files"
 LEXICON = "sentiment_lexicon"
 GLOSSARY = "translation_glossary"
 
+MAX_CYCLE_BYTES = 256 * 2**30
+"""A stream works off a larger backlog in several cycles, so that a stop loses little progress."""
+
 DELIVERY_SCHEMA = "file_name string, feed string, arrived_ts timestamp_ntz, content string"
 
 SCHEMAS = {
@@ -44,12 +47,17 @@ def read_feeds(spark: SparkSession, data_dir: str) -> FeedRows:
     return lambda feed: read_table(spark, data_dir, feed.table)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_cycle: int | None = None
+def stream_files(
+    spark: SparkSession, pattern: str, schema: str, kind: str = "parquet"
 ) -> DataFrame:
+    """The present and future files that match a pattern, as a stream."""
+    # By default Spark ignores a late file whose modification time is over a week old.
+    return spark.readStream.load(
+        pattern, kind, schema, maxBytesPerTrigger=MAX_CYCLE_BYTES, maxFileAge="36500d"
+    )
+
+
+def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of the data folder as a stream of its present and future files."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_cycle:
-        reader = reader.option("maxFilesPerTrigger", files_per_cycle)
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-    return reader.parquet(table_path(data_dir, "{" + table + "}"))
+    return stream_files(spark, table_path(data_dir, "{" + table + "}"), SCHEMAS[table])

@@ -19,17 +19,20 @@ from flightloom.operators import cleanse, reports
 from flightloom.operators.frames import totals, union_all
 from flightloom.operators.star import link_facts
 from flightloom.operators.timeline import look_ahead
-from flightloom.schema import DIM_FLIGHT, DISRUPTIONS
+from flightloom.schema import (
+    ALERT_CONFIRMATIONS,
+    DIM_FLIGHT,
+    DISRUPTIONS,
+    FLIGHT_STATUS,
+    HOURLY_DELAYS,
+    LIVE_TABLES,
+    ORIGIN_PUNCTUALITY,
+)
 from flightloom.sources.scratch import materialize
 from flightloom.sources.store import Commit, Store
 from flightloom.streaming.cycles import REFRESH_INTERVAL, maintain
 from flightloom.streaming.recall import DAY, recall
 
-FLIGHT_STATUS = "flight_status"
-HOURLY_DELAYS = "hourly_delays"
-ORIGIN_PUNCTUALITY = "origin_punctuality"
-ALERT_CONFIRMATIONS = "alert_confirmations"
-
 CONFIRMATION_WINDOW = timedelta(hours=3)
 
 _SEEN_EVENTS = "seen_events"
@@ -125,7 +128,7 @@ def keep_origin_punctuality(
             F.col("delayed_rows").alias("delayed_flights"),
         )
         figures = (
-            union_all([gains, commit.read(ORIGIN_PUNCTUALITY, gains.schema.toDDL())])
+            union_all([gains, commit.read(ORIGIN_PUNCTUALITY, LIVE_TABLES[ORIGIN_PUNCTUALITY])])
             .groupBy("origin_airport")
             .agg(*totals("total_flights", "delayed_flights"))
             .withColumn("on_time_percentage", F.expr(ON_TIME_PERCENTAGE))

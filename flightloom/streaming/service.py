@@ -7,6 +7,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from flightloom import schema
 from flightloom.feeds import ALERTS, EVENTS, FEEDS, FLIGHTS
 from flightloom.plans.warehouse import Warehouse
 from flightloom.streaming import monitors
@@ -34,9 +35,9 @@ def follow(
         *loads,
         *(keep_clean(warehouse.staging(f), stream(f), f, current_year, every) for f in FEEDS),
         keep_audit(warehouse.audit, stream(FLIGHTS), every),
-        monitors.keep_flight_status(live(monitors.FLIGHT_STATUS), stream(EVENTS), every),
-        monitors.keep_hourly_delays(live(monitors.HOURLY_DELAYS), stream(EVENTS), every),
+        monitors.keep_flight_status(live(schema.FLIGHT_STATUS), stream(EVENTS), every),
+        monitors.keep_hourly_delays(live(schema.HOURLY_DELAYS), stream(EVENTS), every),
         monitors.keep_alert_confirmations(
-            live(monitors.ALERT_CONFIRMATIONS), stream(ALERTS), stream(EVENTS), every
+            live(schema.ALERT_CONFIRMATIONS), stream(ALERTS), stream(EVENTS), every
         ),
     )

@@ -77,3 +77,18 @@ def test_query_matches_its_definition(spark, mixed_dir, name):
 def test_query_on_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)
     assert_matches_definition(result, empty_dir, DEFINITIONS.get(name, name))
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "descending"),
+    [
+        ("kpi_airport_delay", "delayed_flights", True),
+        ("kpi_crew_utilization", "flights_handled", True),
+        ("kpi_flight_trend", "flight_date", False),
+        ("route_delay_top", "avg_delay", True),
+        ("high_risk_flights", "delay_minutes", True),
+    ],
+)
+def test_rankings_come_in_order(spark, mixed_dir, name, column, descending):
+    values = [row[column] for row in QUERIES[name](spark, mixed_dir).collect()]
+    assert values == sorted(values, reverse=descending)

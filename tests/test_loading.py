@@ -1,6 +1,8 @@
 """Loading delivered files. The damaged files here are made up for the tests."""
 
 import json
+import random
+import re
 
 import pytest
 from pyspark.errors import PySparkException
@@ -67,6 +69,36 @@ def test_every_fault_is_listed_with_its_line(spark):
     )
 
 
+def test_exactly_the_times_of_the_calendar_are_accepted(spark):
+    days = [f"{year:04}-02-29" for year in range(2500)]
+    days += [f"{y}-{m:02}-{d:02}" for y in (2023, 2024) for m in range(14) for d in range(33)]
+    times = [f"{day} 00:00:00" for day in days]
+    times += [f"2024-01-01 {h}:{m}:{s}" for h in (23, 24) for m in (59, 60) for s in (59, 60)]
+
+    def parsed(text):
+        try:
+            return [(text, at(text))]
+        except ValueError:
+            return []
+
+    files = deliveries(spark, GATES.table, **{time: f"h\n{gate(time)}" for time in times})
+    loaded = csv_files.loadable_rows(files, GATES, "file_name").select("file_name", "allocation_ts")
+    assert_same_rows(loaded, [row for time in set(times) for row in parsed(time)])
+
+
+def test_whole_files_are_judged_like_their_lines_one_by_one(spark):
+    dice = random.Random(3)
+    pieces = [gate(""), gate("2024-01-01 10:00:00"), "\n", "\n", "\r\n", "\r", ",", " ", "\u2028"]
+    contents = {str(n): "".join(dice.choices(pieces, k=dice.randrange(9))) for n in range(2000)}
+    expected = []
+    for name, content in contents.items():
+        lines = [line.split(",") for line in re.split(r"\r?\n", content)[1:] if line]
+        good = [line for line in lines if line[6:] in ([""], ["2024-01-01 10:00:00"])]
+        expected.append((name, len(lines), len(lines) - len(good)))
+    checked = csv_files.check_files(deliveries(spark, GATES.table, **contents))
+    assert_same_rows(checked.select("file_name", "rows_parsed", "bad_rows"), expected)
+
+
 def test_a_bad_file_loads_nothing_and_no_file_loads_twice(spark, store):
     good = f"h\n{listing()}\n{listing()}"
     files = deliveries(

@@ -1,5 +1,6 @@
 """Streams end up like their batch definitions, over several cycles, restarts and crashes."""
 
+import os
 import random
 import time
 from datetime import timedelta
@@ -10,12 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from flightloom import schema
 from flightloom.feeds import AIRCRAFT, ALERTS, CREW, CSV_FEEDS, EVENTS, FLIGHTS
 from flightloom.operators.audit import audit_flights
 from flightloom.plans.load import load_report
 from flightloom.plans.staging import append_audit, build_staging
 from flightloom.plans.warehouse import AUDIT_TABLE, Warehouse
 from flightloom.queries.context import AS_OF, stored_star
+from flightloom.queries.registry import QUERIES
 from flightloom.queries.streams import stream_audit
 from flightloom.sources.csv_files import loadable_rows
 from flightloom.sources.store import Store
@@ -24,7 +27,14 @@ from flightloom.streaming import monitors, recall
 from flightloom.streaming.cycles import CATCH_UP, await_all
 from flightloom.streaming.ingest import ingest
 from flightloom.streaming.staging import keep_audit, keep_clean
-from tests.support import arrow_table, assert_matches_definition, assert_same_rows, at, table_of
+from tests.support import (
+    arrow_table,
+    assert_matches_definition,
+    assert_same_rows,
+    at,
+    table_of,
+    write_data_dir,
+)
 
 
 class Arrivals:
@@ -115,8 +125,8 @@ def test_audit_query_returns_the_last_entry(spark, messy_dir):
 @pytest.mark.parametrize(
     ("keep", "table"),
     [
-        (monitors.keep_flight_status, monitors.FLIGHT_STATUS),
-        (monitors.keep_hourly_delays, monitors.HOURLY_DELAYS),
+        (monitors.keep_flight_status, schema.FLIGHT_STATUS),
+        (monitors.keep_hourly_delays, schema.HOURLY_DELAYS),
     ],
 )
 def test_event_monitor(store, arrivals, messy_dir, keep, table):
@@ -135,7 +145,7 @@ def test_origin_punctuality(spark, store, arrivals, messy_dir):
         return monitors.keep_origin_punctuality(target, events, star("dim_flight"), CATCH_UP)
 
     run_with_a_crash(store, arrivals, [EVENTS.table], start)
-    table = monitors.ORIGIN_PUNCTUALITY
+    table = schema.ORIGIN_PUNCTUALITY
     assert_matches_definition(store.read(table), messy_dir, table)
     assert_same_rows(store.read("fact_disruption_event"), star("fact_disruption_event"))
 
@@ -151,7 +161,7 @@ def test_alert_confirmations_when_too_many_days_arrive_to_prune(
     monkeypatch.setattr(recall, "MAX_PRUNED_DAYS", 1)
     tables = [ALERTS.table, EVENTS.table]
     run_with_a_crash(store, arrivals, tables, lambda target: confirm(target, arrivals))
-    table = monitors.ALERT_CONFIRMATIONS
+    table = schema.ALERT_CONFIRMATIONS
     assert_matches_definition(store.read(table), messy_dir, table)
 
 
@@ -164,7 +174,7 @@ def test_a_delay_after_midnight_confirms_an_alert_whichever_arrives_first(store,
         arrivals.deliver(EVENTS.table, [delay | {"flight_id": late}])
         await_all(confirm(store, arrivals))
     assert_same_rows(
-        store.read(monitors.ALERT_CONFIRMATIONS),
+        store.read(schema.ALERT_CONFIRMATIONS),
         [("AL", flight, raised, True, delayed, 16) for flight in ("FL1", "FL2")],
     )
 
@@ -204,3 +214,34 @@ def test_a_timed_stream_picks_up_new_files_while_it_runs(store, arrivals, messy_
         query.stop()
     assert_matches_definition(store.read(CREW.clean_table), messy_dir, CREW.clean_table)
     assert (Path(urlparse(store.path).path) / "checkpoint-0").is_dir()
+
+
+def test_a_backlog_takes_several_cycles_and_no_file_is_too_old(
+    store, arrivals, messy_dir, monkeypatch
+):
+    def catch_up():
+        await_all(keep_clean(store, arrivals.stream(CREW.table), CREW, every=CATCH_UP))
+
+    monkeypatch.setattr("flightloom.sources.tables.MAX_CYCLE_BYTES", 1)
+    arrivals.deliver_third(0, CREW.table)
+    arrivals.deliver_third(1, CREW.table)
+    catch_up()
+    assert store.snapshot().number == 2
+    arrivals.deliver_third(2, CREW.table)
+    os.utime(Path(table_path(arrivals.folder, CREW.table)) / "3.parquet", (1, 1))
+    catch_up()
+    assert_matches_definition(store.read(CREW.clean_table), messy_dir, CREW.clean_table)
+
+
+@pytest.mark.parametrize(
+    ("name", "definition"),
+    [
+        ("stream_refresh_flights", "clean_flights"),
+        ("stream_flight_status", schema.FLIGHT_STATUS),
+        ("stream_delay_monitor", schema.HOURLY_DELAYS),
+        ("stream_alert_confirmation", schema.ALERT_CONFIRMATIONS),
+    ],
+)
+def test_a_stream_that_has_seen_no_file_gives_an_empty_table(spark, tmp_path, name, definition):
+    result = QUERIES[name](spark, str(tmp_path))
+    assert_matches_definition(result, write_data_dir(tmp_path, {}), definition)

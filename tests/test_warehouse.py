@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightloom.cli import main
-from flightloom.feeds import AIRCRAFT, FEEDS, FLIGHTS, GATES
+from flightloom.feeds import AIRCRAFT, EVENTS, FEEDS, FLIGHTS, GATES
 from flightloom.operators import cleanse, masking, star
 from flightloom.operators.kpis import KPI_VIEWS, kpi
 from flightloom.plans.build import relation_sizes
@@ -202,6 +202,8 @@ def test_command_line_from_landing_folder_to_dashboard(spark, tmp_path, messy, m
         expected = cleanse.clean(raw(feed), feed, AS_OF.year)
         assert_same_rows(spark.table(f"stg.{feed.clean_table}"), expected)
     assert warehouse.audit.read(AUDIT_TABLE).count() == 2
+    reported = raw(EVENTS).where(cleanse.passes(EVENTS)).select("flight_id").distinct()
+    assert_same_rows(spark.table("live.flight_status").select("flight_id"), reported)
 
     assert main(["check", root]) == 1
     assert main(["dashboard", root, messy_dir]) == 0
