@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, Namespace
+import logging
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from pkgutil import resolve_name
@@ -15,10 +16,10 @@ from flightloom.plans.build import build_warehouse, check_star, refresh_warehous
 from flightloom.plans.catalog import Catalog
 from flightloom.plans.dashboard import overview_tiles, refresh_dashboard
 from flightloom.plans.enrich import LanguageModel, enrich
-from flightloom.plans.publish import READABLE_LAYERS, inventory, publish
-from flightloom.plans.warehouse import Warehouse
+from flightloom.plans.publish import inventory, publish
+from flightloom.plans.warehouse import READABLE_LAYERS, Warehouse
 from flightloom.queries.context import STAGED_TABLES
-from flightloom.queries.registry import QUERIES
+from flightloom.queries.registry import QUERIES, purpose
 from flightloom.schema import DEFAULT_CALENDAR, Calendar
 from flightloom.session import build_session
 from flightloom.sources.landing import read_landing, stream_landing
@@ -97,7 +98,9 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Store the dashboard's result sets and show its overview tiles."""
     warehouse = _warehouse(spark, args)
     star, lexicon = warehouse.curated.snapshot().read, read_table(spark, args.data_dir, LEXICON)
-    _emit(overview_tiles(refresh_dashboard(warehouse.dashboard, star, warehouse.clean, lexicon)))
+    results = refresh_dashboard(warehouse.dashboard, star, warehouse.clean, lexicon)
+    Catalog.register(warehouse)
+    _emit(overview_tiles(results))
 
 
 def _enrich(spark: SparkSession, args: Namespace) -> None:
@@ -109,7 +112,16 @@ def _enrich(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Write the copy that a role may read."""
-    _emit(inventory(publish(_warehouse(spark, args), args.role), args.role))
+    warehouse = _warehouse(spark, args)
+    copy = publish(warehouse, args.role)
+    Catalog.register(warehouse)
+    _emit(inventory(copy, args.role))
+
+
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that only outdated tables or killed jobs refer to. Nothing is removed."""
+    for folder in _warehouse(spark, args).unused_folders():
+        print(folder)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -164,6 +176,7 @@ def _parser() -> ArgumentParser:
 
     command(_reshred, located).add_argument("feed", choices=_JSON_FEEDS)
     command(_check, located)
+    command(_unused, located)
     command(_dashboard, located).add_argument("data_dir", help="data folder with the lexicon")
 
     asked = command(_enrich, located, written)
@@ -174,11 +187,15 @@ def _parser() -> ArgumentParser:
     command(_sql, located, written).add_argument("text")
 
     query = command(_query, written)
-    query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:29}{purpose(name)}" for name in QUERIES)
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the names below")
     query.add_argument("data_dir")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     return args.run(build_session(), args) or 0

@@ -53,3 +53,8 @@ def json_value(field: Field, text: Column) -> Column:
         iso = exactly(rf"{_DATE}[T ]{_TIME}(?:\.\d+)?")
         return F.regexp_extract(text, iso, 0).try_cast(TIMESTAMP)
     return text.try_cast("decimal(38, 0)").try_cast(field.type)
+
+
+def json_keys(document: str) -> Column:
+    """The distinct top-level keys of a variant column, or null if its value is no object."""
+    return F.map_keys(F.try_variant_get(document, "$", "map<string, variant>"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightloom.feeds import ALERTS, CREW, EVENTS, FLIGHTS, GATES, TURNAROUNDS
-from flightloom.functions.clock import epoch_micros, month_start
+from flightloom.functions.clock import MICROSECOND, epoch_micros, month_start
 from flightloom.functions.punctuality import delay_or_zero, is_delayed
 from flightloom.functions.text import tidy
 from flightloom.operators.cleanse import CleanFeeds
@@ -136,3 +136,30 @@ def clearance_at_departure(flights: DataFrame, maintenance: DataFrame) -> DataFr
         "latest.status",
         F.col("latest.status").eqNullSafe("CLEARED").alias("cleared"),
     )
+
+
+def rotation_breaks(flights: DataFrame) -> DataFrame:
+    """The flights that cannot leave as planned, given where their aircraft's previous leg ends.
+
+    That leg is the last to depart strictly earlier. It may land ``elsewhere``, or be
+    ``still_flying`` at the planned departure.
+    """
+    time, arrival = "scheduled_departure_ts", "scheduled_arrival_ts"
+    departure_columns = ("flight_id", "aircraft_id", time, "origin_airport")
+    legs = materialize(flights.select(*departure_columns, arrival, "destination_airport"), "legs")
+    just_after = (F.col(time) + MICROSECOND).alias(time)
+    departed = legs.select("aircraft_id", just_after, arrival, "flight_id", "destination_airport")
+
+    lands_at, lands_by = F.col("latest.destination_airport"), F.col(f"latest.{arrival}")
+    return (
+        latest_as_of(legs.select(*departure_columns), departed, "aircraft_id", time)
+        .select(
+            *departure_columns,
+            F.col("latest.flight_id").alias("previous_flight_id"),
+            lands_at.alias("previous_destination"),
+            lands_by.alias("previous_arrival_ts"),
+            F.coalesce(lands_at != F.col("origin_airport"), F.lit(False)).alias("elsewhere"),
+            (lands_by > F.col(time)).alias("still_flying"),
+        )
+        .where("elsewhere OR still_flying")
+    )

@@ -20,7 +20,7 @@ MAX_HOT_KEYS = 64
 """Any further key holds less than a 64th of the rows, and is left to adaptive execution."""
 
 MIN_TASK_BYTES = 128 * 1024
-"""The least stored input that is worth a task of its own."""
+"""The least stored input that is worth a task of its own, if each row takes some parsing."""
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -33,7 +33,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def across_cores(rows: DataFrame) -> DataFrame:
+def across_cores(rows: DataFrame, task_bytes: int = MIN_TASK_BYTES) -> DataFrame:
     """Deal out an input whose scan is too small to occupy all cores, ahead of costly work per row.
 
     Any larger input is already split well enough and is returned as it is, without a shuffle.
@@ -41,7 +41,7 @@ def across_cores(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     size = _estimated_bytes(rows)
     scan_tasks = size // spark._jconf.filesOpenCostInBytes() + 1
-    useful_tasks = min(size // MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    useful_tasks = min(size // task_bytes, spark.sparkContext.defaultParallelism)
     return rows.repartition(useful_tasks) if useful_tasks >= 2 * scan_tasks else rows
 
 

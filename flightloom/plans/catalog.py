@@ -1,6 +1,7 @@
 """Making a warehouse's layers queryable by name, as ``raw.*``, ``stg.*`` and ``curated.*``.
 
-The tables of the streaming monitors go by ``live.*``.
+Once they exist, the monitors' tables go by ``live.*``, the dashboard's result sets by
+``dashboard.*``, and each role's copy by names such as ``read_only_role_curated.*``.
 """
 
 from __future__ import annotations
@@ -14,14 +15,12 @@ from flightloom.feeds import AIRCRAFT, FEEDS, JSON_FEEDS, Feed
 from flightloom.operators.cleanse import rejected_sql
 from flightloom.operators.kpis import KPI_VIEWS, kpi_sources
 from flightloom.plans.load import DOCUMENT_TABLES, HISTORY, UNREADABLE
-from flightloom.plans.warehouse import AUDIT_TABLE, RawFeeds, Warehouse
+from flightloom.plans.warehouse import AUDIT_TABLE, LAYERS, READABLE_LAYERS, RawFeeds, Warehouse
 from flightloom.schema import CURATED_TABLES, LIVE_TABLES
 from flightloom.session import concurrently
 from flightloom.sources.store import Snapshot
 from flightloom.sources.tables import table_path
 
-LAYERS = ("raw", "stg", "curated")
-
 _Views = dict[str, str | None]
 """The query behind each ``layer.name``, or ``None`` if the warehouse has no data for it."""
 
@@ -61,13 +60,14 @@ class Catalog:
         self._warehouse = warehouse
         self._spark = warehouse.spark
         self._lock = RLock()
+        self._namespaces: set[str] = set()
         self._defined: _Views = {}
 
     @classmethod
     def register(cls, warehouse: Warehouse) -> Catalog:
         """Create the namespaces and their names, and keep those current from now on."""
         catalog = cls(warehouse)
-        for layer in (*LAYERS, "live"):
+        for layer in LAYERS:
             catalog._open_namespace(layer)
         catalog.refresh()
         warehouse.after_commit = catalog.refresh
@@ -88,7 +88,7 @@ class Catalog:
         """Point every name at the latest commit. Only names that changed are touched."""
         with self._lock:
             staged = {feed: self._warehouse.staging(feed).snapshot() for feed in FEEDS}
-            self._define(self._views_over_files(staged))
+            self._define(self._layer_views(staged) | self._result_views())
             self._define(self._views_over_names(staged[AIRCRAFT].notes.get("current_year")))
 
     def _qualified(self, name: str) -> str:
@@ -96,8 +96,10 @@ class Catalog:
 
     def _open_namespace(self, layer: str) -> None:
         """Create a layer's namespace, and mark the views that it already has as out of date."""
+        self._namespaces.add(layer)
         namespace = self._qualified(layer)
-        location = f"{self._warehouse.root}/{layer}".replace("'", r"\'")
+        # The location holds no data, so dropping the namespace cannot delete any.
+        location = f"{self._warehouse.root}/namespaces/{layer}".replace("'", r"\'")
         self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}'")
         for view in self._spark.sql(f"SHOW VIEWS IN {namespace}").collect():
             if not view.isTemporary:
@@ -111,20 +113,30 @@ class Catalog:
                 self._spark.sql(f"DROP VIEW IF EXISTS {self._qualified(name)}")
             self._defined[name] = views[name]
 
+        needed = {name.partition(".")[0] for name, query in views.items() if query}
+        for layer in needed - self._namespaces:
+            self._open_namespace(layer)
         changed = [name for name, query in views.items() if self._defined.get(name) != query]
         concurrently(self._spark, define, changed)
 
-    def _views_over_files(self, staged: dict[Feed, Snapshot]) -> _Views:
+    def _layer_views(self, staged: dict[Feed, Snapshot]) -> _Views:
         raw = self._warehouse.raw_feeds()
-        views = {
+        return {
             **{f"raw.{feed.table}": _raw_feed_view(raw, feed) for feed in FEEDS},
             **_table_views("raw", raw.loads, (HISTORY, UNREADABLE, *DOCUMENT_TABLES)),
             **{f"stg.{feed.clean_table}": _clean_view(staged[feed], feed) for feed in FEEDS},
             **_table_views("stg", self._warehouse.audit.snapshot(), [AUDIT_TABLE]),
             **_table_views("curated", self._warehouse.curated.snapshot(), CURATED_TABLES),
         }
+
+    def _result_views(self) -> _Views:
+        dashboard = self._warehouse.dashboard.snapshot()
+        views = _table_views("dashboard", dashboard, dashboard.tables)
         for table in LIVE_TABLES:
             views |= _table_views("live", self._warehouse.live(table).snapshot(), [table])
+        for role in READABLE_LAYERS:
+            copy = self._warehouse.published(role).snapshot()
+            views |= {f"{role.lower()}_{name}": copy.view_sql(name) for name in copy.tables}
         return views
 
     def _views_over_names(self, current_year: int | None) -> _Views:

@@ -40,6 +40,11 @@ _HISTORY_SCHEMA = (
 )
 _FILE = ("file_name", "feed", "arrived_ts", "checksum")
 
+LONG_FILE_LINES = 10_000
+
+_CSV_TASK_BYTES = 2**20
+"""Each task writes a file per feed, so smaller tasks would cost more than they save."""
+
 _Appends = dict[str, DataFrame]
 """The rows that a load has yet to add, by raw table."""
 
@@ -65,22 +70,31 @@ def _new_files(commit: Commit, files: DataFrame, kind: str) -> DataFrame:
     return files.join(materialize(names, "new-files"), "file_name", "left_semi")
 
 
+def _csv_rows(files: DataFrame, feed: Feed, longest: int) -> DataFrame:
+    """The rows of good files. Only the lines of long ones are shuffled."""
+    is_long = F.col("rows_parsed") > LONG_FILE_LINES
+    parts = [csv_files.typed_rows(files.where(~is_long), feed, "file_name")]
+    if longest > LONG_FILE_LINES:
+        parts.append(csv_files.typed_rows(files.where(is_long), feed, "file_name", rebalance=True))
+    return union_all(parts)
+
+
 def _prepare_csv(_commit: Commit, files: DataFrame) -> _Appends:
     """Validate the files and sort them by feed, so that each raw table reads only its own."""
     target = by_feed(CSV_FEEDS, lambda feed: feed.table)
-    checked = csv_files.check_files(across_cores(files)).withColumn("target", target)
-    checked = materialize(checked, "csv-files", partition_by="target")
-    targets = {row.target for row in checked.select("target").distinct().collect()}
-    if not targets:
+    checked = csv_files.check_files(across_cores(files, _CSV_TASK_BYTES))
+    checked = materialize(checked.withColumn("target", target), "csv-files", partition_by="target")
+    longest_by_feed = dict(checked.groupBy("target").max("rows_parsed").collect())
+    if not longest_by_feed:
         return {}
 
     is_good = F.col("bad_rows") == 0
     outcomes = checked.select(*_FILE, "rows_parsed", "bad_rows", is_good.alias("accepted"))
     appends = {HISTORY: outcomes}
     for feed in CSV_FEEDS:
-        if feed.table in targets:
+        if feed.table in longest_by_feed:
             own = checked.where(is_good & (F.col("target") == feed.table))
-            appends[feed.table] = csv_files.typed_rows(own, feed, "file_name")
+            appends[feed.table] = _csv_rows(own, feed, longest_by_feed[feed.table])
     return appends
 
 

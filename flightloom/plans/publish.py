@@ -13,15 +13,12 @@ from flightloom.feeds import FEEDS
 from flightloom.operators import cleanse
 from flightloom.operators.frames import labelled, union_all
 from flightloom.operators.kpis import KPI_VIEWS, kpi
-from flightloom.operators.masking import MASK, READ_ONLY, TRUSTED_ROLES, mask
-from flightloom.plans.catalog import LAYERS
-from flightloom.plans.warehouse import Warehouse
+from flightloom.operators.masking import MASK, TRUSTED_ROLES, mask
+from flightloom.plans.warehouse import READABLE_LAYERS, Warehouse
 from flightloom.schema import DIM_CREW, STAR_TABLES
 from flightloom.session import concurrently
 from flightloom.sources.store import Snapshot
 
-READABLE_LAYERS = {READ_ONLY: ("curated",), **dict.fromkeys(TRUSTED_ROLES, LAYERS)}
-
 
 def _relations(warehouse: Warehouse, role: str) -> dict[str, DataFrame]:
     """Everything that a role may read, by ``layer.name``."""

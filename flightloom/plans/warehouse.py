@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightloom.feeds import FEEDS, Feed
 from flightloom.operators.frames import union_all
+from flightloom.operators.masking import READ_ONLY, TRUSTED_ROLES
+from flightloom.schema import LIVE_TABLES
 from flightloom.sources.files import Folder
 from flightloom.sources.scratch import scratch_path
 from flightloom.sources.store import Snapshot, Store
 from flightloom.sources.tables import read_table, stream_table
 
+LAYERS = ("raw", "stg", "curated")
+READABLE_LAYERS = {READ_ONLY: ("curated",), **dict.fromkeys(TRUSTED_ROLES, LAYERS)}
 AUDIT_TABLE = "flight_audit"
 
 
@@ -81,6 +85,14 @@ class Warehouse:
         """The tables of one streaming monitor."""
         return self._store(f"live/{monitor}")
 
+    def unused_folders(self) -> list[str]:
+        """What a retention policy may remove once no job or reader that started earlier is left."""
+        stores = [self.raw, self.audit, self.curated, self.dashboard, self.replies]
+        stores += map(self.staging, FEEDS)
+        stores += map(self.published, READABLE_LAYERS)
+        stores += map(self.live, LIVE_TABLES)
+        return [folder for store in stores for folder in store.unused_folders()]
+
     def attach_history(self, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> None:
         """Let the feed tables of a data folder be the start of the raw tables, without copying."""
         location = Folder(self.spark, data_dir).path

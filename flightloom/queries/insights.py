@@ -48,6 +48,11 @@ def clearance_at_departure(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.clearance_at_departure(clean(FLIGHTS), clean(MAINTENANCE))
 
 
+def aircraft_rotation_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flights whose aircraft is scheduled to be at another airport, or still in the air."""
+    return insights.rotation_breaks(cleansed(spark, data_dir)(FLIGHTS))
+
+
 def delay_reason_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three reasons that delayed the most flights at each origin."""
     clean = cleansed(spark, data_dir)

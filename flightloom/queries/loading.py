@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightloom.feeds import ALERTS, CREW, EVENTS, GATES, Feed
+from flightloom.operators import deliveries
 from flightloom.operators.cleanse import flatten
 from flightloom.operators.frames import union_all
 from flightloom.plans import load
 from flightloom.plans.warehouse import Warehouse
-from flightloom.queries.context import scratch_warehouse
+from flightloom.queries.context import scratch_warehouse, staged_deliveries
 from flightloom.sources import csv_files, json_files
 from flightloom.sources.store import Store
 from flightloom.sources.tables import STAGED_CSV, STAGED_JSON, read_table
@@ -29,7 +30,7 @@ def load_csv_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV files into six raw tables, and report the outcome for each file."""
     raw = Warehouse.scratch(spark).raw
     load.load_csv(raw, read_table(spark, data_dir, STAGED_CSV))
-    return load.load_report(raw, "csv")
+    return load.load_report(raw, load.CSV)
 
 
 def table_append(spark: SparkSession, data_dir: str, feed: Feed = GATES) -> DataFrame:
@@ -48,16 +49,29 @@ def _load_json(spark: SparkSession, data_dir: str, feed: Feed | None = None) ->
     return raw
 
 
+def _landed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    landed = _load_json(spark, data_dir).snapshot()
+    return union_all(landed.read(table, load.DOCUMENT_SCHEMA) for table in load.DOCUMENT_TABLES)
+
+
 def json_array_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every element of the delivered JSON arrays whole, unknown keys included."""
-    landed = _load_json(spark, data_dir).snapshot()
-    tables = (landed.read(table, load.DOCUMENT_SCHEMA) for table in load.DOCUMENT_TABLES)
-    return json_files.as_text(union_all(tables))
+    return json_files.as_text(_landed_documents(spark, data_dir))
+
+
+def unknown_json_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the keys in delivered documents that no column takes, to catch drifting senders."""
+    return deliveries.unknown_keys(_landed_documents(spark, data_dir))
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the files that repeat an earlier delivery under a new name, and so count twice."""
+    return deliveries.resent_files(union_all(staged_deliveries(spark, data_dir).values()))
 
 
 def json_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered JSON files, and report damaged files and unreadable documents per file."""
-    return load.load_report(_load_json(spark, data_dir), "json")
+    return load.load_report(_load_json(spark, data_dir), load.JSON)
 
 
 def load_event_files(spark: SparkSession, data_dir: str) -> DataFrame:

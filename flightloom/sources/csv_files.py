@@ -57,9 +57,15 @@ def check_files(files: DataFrame) -> DataFrame:
     return files.withColumn("rows_parsed", _count_lines()).withColumn("bad_rows", bad_rows)
 
 
-def typed_rows(files: DataFrame, feed: Feed, *keep: str) -> DataFrame:
-    """The lines of files known to be good, as typed rows behind the file columns in ``keep``."""
-    return _parse_lines(_data_lines(files, *keep), feed, *keep)
+def typed_rows(files: DataFrame, feed: Feed, *keep: str, rebalance: bool = False) -> DataFrame:
+    """The lines of files known to be good, as typed rows behind the file columns in ``keep``.
+
+    With ``rebalance`` the lines are dealt out first, so that no task parses a long file alone.
+    """
+    lines = _data_lines(files, *keep)
+    if rebalance:
+        lines = lines.repartition(*keep, "line_number")
+    return _parse_lines(lines, feed, *keep)
 
 
 def loadable_rows(files: DataFrame, feed: Feed, *keep: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flightloom.feeds import JSON_FEEDS, Feed, Field
 from flightloom.functions.choices import by_feed
-from flightloom.functions.parsing import json_value
+from flightloom.functions.parsing import json_keys, json_value
 
 LANDING_SETTINGS = {
     # JSON allows a key twice, and the last one wins. Spark refuses such files by default.
@@ -77,8 +77,6 @@ def shred(documents: DataFrame, feed: Feed) -> DataFrame:
 
 def as_text(documents: DataFrame) -> DataFrame:
     """Documents as JSON text, with the number of top-level keys of those that are objects."""
-    text = F.coalesce(F.to_json("src"), F.lit("null"))
-    keys = F.map_keys(F.try_variant_get("src", "$", "map<string, variant>"))
-    return documents.select(
-        "file_name", "feed", "position", text.alias("src"), F.array_size(keys).alias("key_count")
-    )
+    text = F.coalesce(F.to_json("src"), F.lit("null")).alias("src")
+    key_count = F.array_size(json_keys("src")).alias("key_count")
+    return documents.select("file_name", "feed", "position", text, key_count)

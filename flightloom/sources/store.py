@@ -16,6 +16,7 @@ also require. Spark reads, writes and joins all rows; this module only decides o
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -28,6 +29,8 @@ from flightloom.operators.skew import clustered
 from flightloom.sources.files import TEMPORARY, Folder
 from flightloom.sources.tables import stream_files
 
+logger = logging.getLogger(__name__)
+
 MAX_OPEN_UPSERTS = 96
 """Upserts that readers merge on the fly before the table is written whole again."""
 
@@ -200,6 +203,8 @@ class Commit(Snapshot):
         contents = json.dumps({"tables": tables, "notes": self.notes})
         self.store.folder.write_text(f"{self._pending}/{_CONTENTS}", contents)
         self.store.folder.rename(self._pending, self._final)
+        changed = [name for name in self.tables if self.tables[name] != self.base.tables.get(name)]
+        logger.info("Committed %s/%s: %s", self.store.path, self._final, ", ".join(sorted(changed)))
 
 
 class Store:

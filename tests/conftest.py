@@ -11,9 +11,12 @@ from tests.support import write_data_dir
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """One session for all tests. Its time zone has daylight saving, which must change nothing."""
+    """One session for all tests, which retries a failed task once.
+
+    Its time zone has daylight saving, which must change nothing.
+    """
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.driver.memory": "6g",
             # Thousands of tiny jobs never repay the JVM's optimising compiler.

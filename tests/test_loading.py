@@ -6,6 +6,7 @@ import re
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from flightloom.feeds import AIRCRAFT, ALERTS, EVENTS, GATES
 from flightloom.operators.cleanse import flatten
@@ -123,6 +124,18 @@ def test_a_bad_file_loads_nothing_and_no_file_loads_twice(spark, store):
     assert_same_rows(load.load_report(store, "csv"), [*report, repaired])
 
 
+def test_the_lines_of_a_long_file_are_spread_over_tasks(spark, store):
+    tails = [f"T{number}" for number in range(load.LONG_FILE_LINES + 1)]
+    long = "\n".join(["header", *map(listing, tails)])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        load.load_csv(store, deliveries(spark, AIRCRAFT.table, long=long, short=f"h\n{listing()}"))
+    loaded = store.read(AIRCRAFT.table)
+    expected = [("short", "T1"), *(("long", tail) for tail in tails)]
+    assert_same_rows(loaded.select("file_name", "tail_number"), expected)
+    sizes = [size for _, size in loaded.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) < len(tails) / 4
+
+
 def test_bulk_csv_is_split_over_tasks_and_loaded_once(spark, store, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text("\r\n".join(["header", *(listing(f'#"{n} ') for n in range(500))]))

@@ -174,6 +174,17 @@ def test_the_read_only_copy_holds_no_crew_id_in_any_file(warehouse):
             assert real_ids.isdisjoint(column)
 
 
+def test_a_published_copy_is_readable_by_name_and_the_one_it_replaced_is_unused(spark, warehouse):
+    first = publish(warehouse, masking.READ_ONLY)
+    assert warehouse.unused_folders() == []
+    Catalog.register(warehouse)
+    publish(warehouse, masking.READ_ONLY)
+    assert len(warehouse.unused_folders()) == len(first.tables)
+    crew = spark.table("read_only_role_curated.dim_crew")
+    assert all("/00000002/" in file for file in crew.inputFiles())
+    assert_same_rows(crew.select("crew_id").distinct(), [(masking.MASK,)])
+
+
 def test_an_unknown_role_gets_nothing(warehouse):
     with pytest.raises(ValueError, match="Unknown role"):
         publish(warehouse, "GUEST")
@@ -210,6 +221,8 @@ def test_command_line_from_landing_folder_to_dashboard(spark, tmp_path, messy, m
     assert main(["sql", root, "SELECT DISTINCT status FROM raw.load_history"]) == 0
     printed = capsys.readouterr().out
     assert "impacted_flights" in printed and "FAILED" in printed
+    trends = (spark.table(f"{layer}.kpi_flight_trend") for layer in ("dashboard", "curated"))
+    assert_same_rows(*trends)
 
     assert main(["build", root, "--history", messy_dir, *source, *as_of]) == 0
     assert_matches_definition(relation_sizes(warehouse), messy_dir, "warehouse_build")
@@ -219,3 +232,9 @@ def test_command_line_writes_a_query_result(spark, tmp_path, messy_dir):
     output = str(tmp_path / "result")
     assert main(["query", "alerts_by_severity", messy_dir, "--output", output]) == 0
     assert_matches_definition(spark.read.parquet(output), messy_dir, "alerts_by_severity")
+
+
+def test_command_line_lists_every_query_with_its_purpose(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "The ten routes with the highest mean delay." in capsys.readouterr().out
