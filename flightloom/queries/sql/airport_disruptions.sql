@@ -1 +1,2 @@
-SELECT origin_airport, total_flights AS disruptions FROM {{origin_punctuality}}
+SELECT origin_airport, total_flights AS disruptions
+FROM {{origin_punctuality}}

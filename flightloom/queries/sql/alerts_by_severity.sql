@@ -1 +1,3 @@
-SELECT severity, count(*) AS cnt FROM {{clean_alerts}} GROUP BY ALL
+SELECT severity, count(*) AS cnt
+FROM {{clean_alerts}}
+GROUP BY ALL

@@ -1 +1,2 @@
-SELECT avg_delay FROM {{dashboard_refresh}}
+SELECT avg_delay
+FROM {{dashboard_refresh}}

@@ -7,4 +7,5 @@ SELECT * REPLACE (
     upper(trim(base_airport, ' ')) AS base_airport,
     trim(certification_type, ' ') AS certification_type,
     upper(trim(assignment_status, ' ')) AS assignment_status)
-WHERE COLUMNS(['assignment_id', 'flight_id', 'crew_role']) IS NOT NULL AND duty_start_ts < duty_end_ts
+WHERE COLUMNS(['assignment_id', 'flight_id', 'crew_role']) IS NOT NULL
+    AND duty_start_ts < duty_end_ts

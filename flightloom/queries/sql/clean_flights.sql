@@ -1 +1,2 @@
-SELECT * EXCLUDE (raw_flight_id) FROM {{current_flights}}
+SELECT * EXCLUDE (raw_flight_id)
+FROM {{current_flights}}

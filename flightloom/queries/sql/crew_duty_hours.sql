@@ -10,4 +10,5 @@ WITH marks AS (
 )
 SELECT crew_id, month, count(DISTINCT flight_id) AS flights,
        sum(micros) FILTER (open_duties > 0) / 3600000000 AS duty_hours
-FROM stretches GROUP BY ALL
+FROM stretches
+GROUP BY ALL

@@ -6,8 +6,10 @@ WITH described AS (
            [20, 20, 10, 10, 30, 20, NULL, NULL, 30, 30] FROM (DESCRIBE flights_scheduled)
     UNION ALL SELECT 'crew_assignments', list((column_name, column_type)),
            [20, 20, 20, 50, 10, 100, NULL, NULL, 30] FROM (DESCRIBE crew_assignments)
-    UNION ALL SELECT 'gate_allocations', list((column_name, column_type)), [] FROM (DESCRIBE gate_allocations)
-    UNION ALL SELECT 'turnaround_logs', list((column_name, column_type)), [] FROM (DESCRIBE turnaround_logs)
+    UNION ALL SELECT 'gate_allocations', list((column_name, column_type)), []
+    FROM (DESCRIBE gate_allocations)
+    UNION ALL SELECT 'turnaround_logs', list((column_name, column_type)), []
+    FROM (DESCRIBE turnaround_logs)
     UNION ALL SELECT 'maintenance_clearances', list((column_name, column_type)), []
            FROM (DESCRIBE maintenance_clearances)
 )

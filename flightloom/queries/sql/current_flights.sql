@@ -1,3 +1,4 @@
+-- Clean flights with the raw id that each came from.
 FROM {{ranked_flights}}
 SELECT flight_id AS raw_flight_id, * EXCLUDE (valid, place, kept) REPLACE (
     upper(trim(flight_id, ' ')) AS flight_id,

@@ -1 +1,2 @@
-SELECT COLUMNS('^flight_|_airport$|^route_code$') FROM {{clean_flights}}
+SELECT COLUMNS('^flight_|_airport$|^route_code$')
+FROM {{clean_flights}}

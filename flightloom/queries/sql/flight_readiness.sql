@@ -1 +1,3 @@
-SELECT flight_id, readiness_status FROM {{operations}} JOIN {{clean_turnarounds}} USING (flight_id)
+SELECT flight_id, readiness_status
+FROM {{operations}}
+JOIN {{clean_turnarounds}} USING (flight_id)

@@ -1 +1,2 @@
-SELECT impacted_flights FROM {{dashboard_refresh}}
+SELECT impacted_flights
+FROM {{dashboard_refresh}}

@@ -1 +1,3 @@
-SELECT crew_id, count(*) AS flights_handled FROM {{fact_crew_assignment}} GROUP BY ALL
+SELECT crew_id, count(*) AS flights_handled
+FROM {{fact_crew_assignment}}
+GROUP BY ALL

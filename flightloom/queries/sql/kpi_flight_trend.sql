@@ -1 +1,3 @@
-SELECT scheduled_departure_ts::DATE AS flight_date, count(*) AS total_flights FROM {{operations}} GROUP BY ALL
+SELECT scheduled_departure_ts::DATE AS flight_date, count(*) AS total_flights
+FROM {{operations}}
+GROUP BY ALL

@@ -1,2 +1,3 @@
 SELECT aircraft_id, count(*) AS total_events, count(*) FILTER (status = 'CLEARED') AS cleared_events
-FROM {{fact_maintenance_clearance}} GROUP BY ALL
+FROM {{fact_maintenance_clearance}}
+GROUP BY ALL

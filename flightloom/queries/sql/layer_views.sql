@@ -4,5 +4,6 @@ SELECT airport_code,
        (SELECT count(*) FROM {{clean_flights}}
         WHERE origin_airport IS NOT DISTINCT FROM airport.airport_code) AS clean_departures,
        (SELECT count(*) FROM {{disruptions}}
-        WHERE origin_airport IS NOT DISTINCT FROM airport.airport_code AND delay_minutes > 15) AS delayed_flights
+        WHERE origin_airport IS NOT DISTINCT FROM airport.airport_code
+            AND delay_minutes > 15) AS delayed_flights
 FROM {{dim_airport}} AS airport

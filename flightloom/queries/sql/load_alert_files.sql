@@ -1 +1,2 @@
-WITH disruption_alerts AS {{delivered_alerts}} FROM {{flat_alerts}}
+WITH disruption_alerts AS {{delivered_alerts}}
+FROM {{flat_alerts}}

@@ -1 +1,2 @@
-WITH flight_status_events AS {{delivered_events}} FROM {{flat_events}}
+WITH flight_status_events AS {{delivered_events}}
+FROM {{flat_events}}

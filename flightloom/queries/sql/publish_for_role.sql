@@ -9,9 +9,11 @@ WITH everything AS (
     UNION ALL SELECT 'raw', 'flight_status_events', count(*) FROM flight_status_events
     UNION ALL SELECT 'raw', 'disruption_alerts', count(*) FROM disruption_alerts
 )
-SELECT 'DATA_ENGINEER_ROLE' AS role, *, 0::BIGINT AS masked_rows FROM everything
+SELECT 'DATA_ENGINEER_ROLE' AS role, *, 0::BIGINT AS masked_rows
+FROM everything
 UNION ALL
 SELECT 'READ_ONLY_ROLE', layer, relation,
        if(relation = 'kpi_crew_utilization', least(row_count, 1), row_count) AS visible_rows,
        if(relation IN ('dim_crew', 'kpi_crew_utilization'), visible_rows, 0)
-FROM everything WHERE layer = 'curated'
+FROM everything
+WHERE layer = 'curated'

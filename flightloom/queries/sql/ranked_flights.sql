@@ -1,7 +1,8 @@
 -- Every raw flight with its verdict, and its place among all versions and among equally valid ones.
 WITH judged AS (
     SELECT *, row_number() OVER () AS copy,
-           flight_id || aircraft_id IS NOT NULL AND scheduled_departure_ts < scheduled_arrival_ts AS valid
+           flight_id || aircraft_id IS NOT NULL
+               AND scheduled_departure_ts < scheduled_arrival_ts AS valid
     FROM flights_scheduled
 ), placed AS (
     SELECT *, row_number() OVER (

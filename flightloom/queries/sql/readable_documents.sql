@@ -1,3 +1,4 @@
+-- The documents whose numbers and times can all be read.
 FROM {{json_documents}}
 WHERE list_bool_and(
     [value IS NULL OR try_cast(value AS DECIMAL(38, 6)) IS NOT NULL FOR value IN

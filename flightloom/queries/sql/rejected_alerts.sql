@@ -1 +1,2 @@
-FROM {{flat_alerts}} WHERE alert_id || flight_id || impacted_airport IS NULL
+FROM {{flat_alerts}}
+WHERE alert_id || flight_id || impacted_airport IS NULL

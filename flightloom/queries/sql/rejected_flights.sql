@@ -1 +1,3 @@
-SELECT * EXCLUDE (valid, place, kept) FROM {{ranked_flights}} WHERE place > 1 OR NOT valid
+SELECT * EXCLUDE (valid, place, kept)
+FROM {{ranked_flights}}
+WHERE place > 1 OR NOT valid

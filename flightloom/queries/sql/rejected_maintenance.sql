@@ -1 +1,2 @@
-FROM maintenance_clearances WHERE maintenance_event_id || aircraft_id IS NULL
+FROM maintenance_clearances
+WHERE maintenance_event_id || aircraft_id IS NULL

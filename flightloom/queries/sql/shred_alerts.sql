@@ -1 +1,2 @@
-FROM {{flat_alerts}} UNION ALL FROM {{load_alert_files}}
+FROM {{flat_alerts}}
+UNION ALL FROM {{load_alert_files}}

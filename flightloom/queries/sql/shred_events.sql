@@ -1 +1,2 @@
-FROM {{flat_events}} UNION ALL FROM {{load_event_files}}
+FROM {{flat_events}}
+UNION ALL FROM {{load_event_files}}

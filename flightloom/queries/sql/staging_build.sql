@@ -1,6 +1,7 @@
 WITH sizes (feed, raw_rows, in_both) AS (
     SELECT 'aircraft', count(*), 0 FROM aircraft_master
-    UNION ALL SELECT 'flights', count(*), count(*) FILTER (kept AND place > 1) FROM {{ranked_flights}}
+    UNION ALL SELECT 'flights', count(*), count(*) FILTER (kept AND place > 1)
+    FROM {{ranked_flights}}
     UNION ALL SELECT 'crew', count(*), 0 FROM crew_assignments
     UNION ALL SELECT 'gates', count(*), 0 FROM gate_allocations
     UNION ALL SELECT 'turnarounds', count(*), 0 FROM turnaround_logs

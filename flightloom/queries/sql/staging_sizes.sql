@@ -1,3 +1,4 @@
+-- The number of clean and rejected rows of every feed.
 SELECT 'clean_aircraft' AS relation, count(*) AS row_count FROM {{clean_aircraft}}
 UNION ALL SELECT 'rejected_aircraft', count(*) FROM {{rejected_aircraft}}
 UNION ALL SELECT 'clean_flights', count(*) FROM {{clean_flights}}

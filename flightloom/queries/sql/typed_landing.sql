@@ -7,8 +7,10 @@ SELECT DISTINCT file_name, line_number, if(is_complete, column_name, NULL) AS co
             WHEN column_type = 'TIMESTAMP'
                  AND strftime(try_strptime(written, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S')
                      IS DISTINCT FROM written THEN 'BAD_TIMESTAMP'
-            WHEN column_type = 'INTEGER' AND NOT regexp_full_match(written, '-?[0-9]+') THEN 'BAD_NUMBER'
-            WHEN length(if(column_type = 'INTEGER', ltrim(written, '-'), written)) > width THEN 'TOO_WIDE'
+            WHEN column_type = 'INTEGER' AND NOT regexp_full_match(written, '-?[0-9]+')
+                THEN 'BAD_NUMBER'
+            WHEN length(if(column_type = 'INTEGER', ltrim(written, '-'), written)) > width
+                THEN 'TOO_WIDE'
        END AS fault,
        if(is_complete, written, NULL) AS value
 FROM cells
