@@ -40,12 +40,14 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 def _deliveries(
     spark: SparkSession, args: Namespace, as_stream: bool = False
 ) -> dict[str, DataFrame]:
-    """The CSV and the JSON deliveries, from a landing folder or from staged tables."""
+    """The CSV and the JSON deliveries from a landing folder or staged tables, if one is given."""
     if args.landing:
         read = stream_landing if as_stream else read_landing
         return {kind: read(spark, args.landing, kind) for kind in STAGED_TABLES}
-    read = stream_table if as_stream else read_table
-    return {kind: read(spark, args.staged, table) for kind, table in STAGED_TABLES.items()}
+    if args.staged:
+        read = stream_table if as_stream else read_table
+        return {kind: read(spark, args.staged, table) for kind, table in STAGED_TABLES.items()}
+    return {}
 
 
 def _emit(rows: DataFrame, output: str | None = None) -> None:
@@ -65,7 +67,7 @@ def _build(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Load new files and take them into the star schema, keeping its keys."""
+    """Load any new files, and take all newly loaded rows into the star, keeping its keys."""
     print(refresh_warehouse(_warehouse(spark, args), _deliveries(spark, args)).asDict())
 
 
@@ -140,7 +142,7 @@ def _parser() -> ArgumentParser:
     located.add_argument("--catalog-prefix", default="", help="goes before the layer names")
 
     delivered = ArgumentParser(add_help=False)
-    source = delivered.add_mutually_exclusive_group(required=True)
+    source = delivered.add_mutually_exclusive_group()
     source.add_argument("--landing", help="folder with a subfolder of files per feed")
     source.add_argument("--staged", help="data folder with the two tables of staged files")
 

@@ -3,8 +3,7 @@ WITH described AS (
            format('Alert ID: {}. Flight: {} ({}). Route: {} to {}. Type: {}, Severity: {}. '
                   || 'Delay: {} minutes. Impacted Airport: {}. Recommendation: {}.',
                   alert_id, flight_number, flight_id, origin_airport, destination_airport,
-                  alert_type,
-                  severity, delay_estimate, impacted_airport,
+                  alert_type, severity, delay_estimate, impacted_airport,
                   coalesce(recommendation, 'NONE')) AS source_text
     FROM {{clean_alerts}} JOIN {{clean_flights}} USING (flight_id)
 )

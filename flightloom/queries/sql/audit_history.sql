@@ -1,8 +1,8 @@
 -- Recounts all flights at every tick.
 WITH files AS (
     SELECT file_name,
-           time_bucket(INTERVAL 5 MINUTE,
-               arrived_ts - INTERVAL 1 MICROSECOND) + INTERVAL 5 MINUTE AS tick
+           time_bucket(INTERVAL 5 MINUTE, arrived_ts - INTERVAL 1 MICROSECOND)
+               + INTERVAL 5 MINUTE AS tick
     FROM staged_csv_files WHERE feed = 'flights_scheduled'
 ), versions AS (
     SELECT *, TIMESTAMP '-infinity' AS tick FROM flights_scheduled

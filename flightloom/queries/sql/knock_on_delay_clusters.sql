@@ -3,8 +3,8 @@ WITH RECURSIVE late AS (
 ), uses AS (
     SELECT flight_id, COLUMNS('^scheduled_.*_ts'), 'aircraft ' || aircraft_id AS resource FROM late
     UNION
-    SELECT flight_id, COLUMNS('^scheduled_.*_ts'), 'crew ' || crew_id FROM late
-    JOIN {{clean_crew}} USING (flight_id)
+    SELECT flight_id, COLUMNS('^scheduled_.*_ts'), 'crew ' || crew_id
+    FROM late JOIN {{clean_crew}} USING (flight_id)
 ), links AS (
     SELECT unnest([inbound.flight_id, outbound.flight_id]) AS a,
            unnest([outbound.flight_id, inbound.flight_id]) AS b

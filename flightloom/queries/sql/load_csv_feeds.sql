@@ -1,7 +1,8 @@
 WITH counted AS (
     SELECT file_name, files.feed, count(line_number) AS rows_parsed,
-           count(line_number) FILTER (is_faulty
-               OR files.feed NOT IN (SELECT feed FROM {{csv_columns}})) AS bad_rows
+           count(line_number)
+               FILTER (is_faulty OR files.feed NOT IN (SELECT feed FROM {{csv_columns}}))
+               AS bad_rows
     FROM staged_csv_files AS files
     LEFT JOIN {{csv_lines}} USING (file_name)
     LEFT JOIN (SELECT DISTINCT file_name, line_number, true AS is_faulty FROM {{typed_landing}})

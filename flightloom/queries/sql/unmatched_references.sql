@@ -19,6 +19,6 @@ SELECT feed, links.parent, count(mentions.id) AS clean_rows,
 FROM links
 LEFT JOIN mentions USING (feed)
 LEFT JOIN known AS exact ON exact.parent = links.parent AND exact.id = mentions.id
-LEFT JOIN known AS tidied ON tidied.parent = links.parent
-    AND tidied.id = upper(trim(mentions.id, ' '))
+LEFT JOIN known AS tidied
+       ON tidied.parent = links.parent AND tidied.id = upper(trim(mentions.id, ' '))
 GROUP BY ALL
