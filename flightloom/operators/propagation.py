@@ -16,6 +16,7 @@ from flightloom.operators.timeline import so_far
 from flightloom.sources.scratch import materialize
 
 KNOCK_ON_WINDOW = timedelta(minutes=180)
+LEG_COLUMNS = ("flight_id", "aircraft_id", "scheduled_departure_ts", "scheduled_arrival_ts")
 
 _INSTANT = ["resource", "at", "departs"]
 
@@ -79,10 +80,7 @@ def knock_on_clusters(
     Two delayed flights are linked if they share the aircraft or a crew member, and one departs
     within ``window`` after the other's scheduled arrival. An unlinked flight is a chain of one.
     """
-    legs = flights.select(
-        "flight_id", "aircraft_id", "scheduled_departure_ts", "scheduled_arrival_ts"
-    )
-    late = materialize(delayed_flights(legs, events), "late-flights")
+    late = materialize(delayed_flights(flights.select(*LEG_COLUMNS), events), "late-flights")
     movements = materialize(_movements(late, crew), "movements")
     leaders = connected_components(_handover_edges(movements, window)).toDF("flight_id", "leader")
     members = (

@@ -90,6 +90,16 @@ def _keys_in(table: str) -> tuple[Dimension, ...]:
     return (dimension,) if dimension else ()
 
 
+def _columns_to_number(dimension: Dimension, tables: Collection[str]) -> list[str]:
+    """What is kept beside a dimension's keys: no more than the given tables take from there."""
+    if dimension is DIM_FLIGHT and schema.KEYED_FLIGHTS in tables:
+        return stored_columns(FLIGHTS)
+    needed = set(dimension.feed_columns) if dimension.name in tables else {dimension.natural_id}
+    if dimension is DIM_FLIGHT and schema.OPERATIONS.name in tables:
+        needed.update(schema.OPERATIONS.feed_columns)
+    return [column for column in dimension.feed.columns if column in needed]
+
+
 class Star:
     """One build of some curated ``tables``, which all agree on their keys.
 
@@ -104,11 +114,7 @@ class Star:
         calendar: Calendar = DEFAULT_CALENDAR,
     ):
         def number(dimension: Dimension) -> DataFrame:
-            columns = dimension.feed_columns
-            if dimension is DIM_FLIGHT and schema.KEYED_FLIGHTS in tables:
-                columns = stored_columns(FLIGHTS)
-            elif dimension is DIM_FLIGHT and schema.OPERATIONS.name in tables:
-                columns = FLIGHTS.columns
+            columns = _columns_to_number(dimension, tables)
             return number_rows(clean(dimension.feed, *columns), dimension.key)
 
         self._spark = spark
@@ -118,17 +124,21 @@ class Star:
 
     def _clean(self, feed: Feed, *columns: str) -> DataFrame:
         """Clean rows. Numbered flights are reused, so that their versions are ranked only once."""
-        if feed is FLIGHTS and DIM_FLIGHT in self._keyed:
-            return self._keyed[DIM_FLIGHT].select(*(columns or feed.columns))
+        columns = columns or feed.columns
+        numbered = self._keyed.get(DIM_FLIGHT)
+        if feed is FLIGHTS and numbered is not None and set(columns) <= set(numbered.columns):
+            return numbered.select(*columns)
         return self._source(feed, *columns)
 
-    def dimension(self, dimension: Dimension) -> DataFrame:
-        return self._keyed[dimension].select(*dimension.columns)
+    def keys(self, dimension: Dimension) -> DataFrame:
+        """A dimension's keys with their natural ids."""
+        return self._keyed[dimension].select(dimension.key, dimension.natural_id)
 
     def facts(self, fact: Fact) -> DataFrame:
         """A fact's rows with the natural ids behind their keys, as ``link_facts`` gives them."""
         dimensions = {dimension: self._keyed[dimension] for dimension in fact.dimensions}
-        return link_facts(fact, self._clean(fact.feed), dimensions, self._calendar)
+        rows = self._clean(fact.feed, *fact.feed_columns)
+        return link_facts(fact, rows, dimensions, self._calendar)
 
     def table(self, name: str) -> DataFrame:
         """A curated table as it is stored."""
@@ -145,7 +155,8 @@ class Star:
                 return crew_fact_counts(self._clean(CREW), flights, self._keyed[DIM_CREW])
         if fact := schema.FACTS.get(name):
             return self.facts(fact).select(*fact.columns)
-        return self.dimension(schema.KEYED_DIMENSIONS[name])
+        dimension = schema.KEYED_DIMENSIONS[name]
+        return self._keyed[dimension].select(*dimension.columns)
 
 
 def unkeyed_star(clean: CleanFeeds, calendar: Calendar = DEFAULT_CALENDAR) -> Tables:
@@ -159,7 +170,8 @@ def unkeyed_star(clean: CleanFeeds, calendar: Calendar = DEFAULT_CALENDAR) -> Ta
     def table(name: str) -> DataFrame:
         if fact := schema.FACTS.get(name):
             as_keys = {dimension.natural_id: dimension.key for dimension in fact.dimensions}
-            return _fact_values(fact, clean(fact.feed), calendar).withColumnsRenamed(as_keys)
+            rows = clean(fact.feed, *fact.feed_columns)
+            return _fact_values(fact, rows, calendar).withColumnsRenamed(as_keys)
         dimension = schema.KEYED_DIMENSIONS[name]
         rows = clean(dimension.feed, *dimension.feed_columns)
         return rows.withColumn(dimension.key, F.col(dimension.natural_id))

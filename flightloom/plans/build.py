@@ -44,7 +44,7 @@ def build_warehouse(
     raw = warehouse.raw_feeds()
     together(
         warehouse.spark,
-        lambda: build_staging(warehouse, raw, as_of.year),
+        lambda: build_staging(warehouse, raw, as_of.year, raw_commit=raw.loads.number),
         lambda: append_audit(warehouse.audit, raw(FLIGHTS), as_of),
     )
     build_star(warehouse.curated, raw, as_of.year, calendar=calendar, staged=warehouse.clean)

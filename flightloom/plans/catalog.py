@@ -11,7 +11,7 @@ from threading import RLock
 
 from pyspark.sql import DataFrame
 
-from flightloom.feeds import AIRCRAFT, FEEDS, JSON_FEEDS, Feed
+from flightloom.feeds import FEEDS, JSON_FEEDS, Feed
 from flightloom.operators.cleanse import rejected_sql
 from flightloom.operators.kpis import KPI_VIEWS, kpi_sources
 from flightloom.plans.load import DOCUMENT_TABLES, HISTORY, UNREADABLE
@@ -89,7 +89,8 @@ class Catalog:
         with self._lock:
             staged = {feed: self._warehouse.staging(feed).snapshot() for feed in FEEDS}
             self._define(self._layer_views(staged) | self._result_views())
-            self._define(self._views_over_names(staged[AIRCRAFT].notes.get("current_year")))
+            years = (snapshot.notes.get("current_year") for snapshot in staged.values())
+            self._define(self._views_over_names(next(filter(None, years), None)))
 
     def _qualified(self, name: str) -> str:
         return self._warehouse.catalog_prefix + name
@@ -140,7 +141,7 @@ class Catalog:
         return views
 
     def _views_over_names(self, current_year: int | None) -> _Views:
-        """The flattened JSON feeds, the rejected rows and the KPIs."""
+        """The flattened JSON feeds, the KPIs, and the rows rejected as of staging's year."""
         views: _Views = {}
         for feed in FEEDS:
             source = self._qualified(f"raw.{feed.table}")

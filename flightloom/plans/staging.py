@@ -17,19 +17,28 @@ from flightloom.sources.tables import FeedRows
 
 
 def build_staging(
-    warehouse: Warehouse, raw: FeedRows, current_year: int, feeds: Sequence[Feed] = FEEDS
+    warehouse: Warehouse,
+    raw: FeedRows,
+    current_year: int,
+    feeds: Sequence[Feed] = FEEDS,
+    raw_commit: int | None = None,
 ) -> None:
     """Create or replace the clean tables, which ``warehouse.clean`` then reads.
 
-    Streams that kept these tables start over afterwards. Run this when the year changes, because a
-    stream does not revisit the aircraft that it once found too new.
+    Run this when the year changes, because a stream does not revisit the aircraft that it once
+    found too new. Streams that kept these tables get new checkpoints. If ``raw_commit`` says which
+    state of the raw layer ``raw`` reads, they can go on from there instead of starting over.
     """
 
     def build(feed: Feed) -> None:
         rows = cleanse.clean(raw(feed), feed, current_year, cleanse.stored_columns(feed))
         with warehouse.staging(feed).commit() as commit:
             commit.replace(feed.clean_table, rows)
-            commit.notes = {"current_year": current_year, "generation": commit.number}
+            commit.notes = {
+                "current_year": current_year,
+                "raw_commit": raw_commit,
+                "generation": commit.number,
+            }
 
     concurrently(warehouse.spark, build, feeds)
 

@@ -94,7 +94,10 @@ class Warehouse:
         return [folder for store in stores for folder in store.unused_folders()]
 
     def attach_history(self, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> None:
-        """Let the feed tables of a data folder be the start of the raw tables, without copying."""
+        """Let the feed tables of a data folder be the start of the raw tables, without copying.
+
+        They must not change from then on. New rows come as deliveries.
+        """
         location = Folder(self.spark, data_dir).path
         with self.raw.commit() as commit:
             history = commit.notes.setdefault("history", {})

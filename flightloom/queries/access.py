@@ -18,7 +18,7 @@ from flightloom.session import concurrently
 
 def mask_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crew dimension as an engineer sees it, and as a read-only user does."""
-    dim_crew = Star(spark, cleansed(spark, data_dir), [DIM_CREW.name]).dimension(DIM_CREW)
+    dim_crew = Star(spark, cleansed(spark, data_dir), [DIM_CREW.name]).table(DIM_CREW.name)
     return masking.as_seen_by(dim_crew, [ENGINEER, READ_ONLY])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom import schema
-from flightloom.feeds import AIRCRAFT, CREW, EVENTS, FLIGHTS
+from flightloom.feeds import CREW, EVENTS, FLIGHTS
 from flightloom.operators import integrity
 from flightloom.operators.frames import labelled, row_count, totals, union_all
 from flightloom.operators.keys import number_rows
@@ -81,7 +81,7 @@ def _stored_fact(spark: SparkSession, data_dir: str, fact: Fact) -> DataFrame:
     """
     star = stored_star(spark, data_dir, fact.name, *(table.name for table in fact.dimensions))
     dimensions = {table: star(table.name) for table in fact.dimensions}
-    return link_facts(fact, cleansed(spark, data_dir)(fact.feed), dimensions)
+    return link_facts(fact, cleansed(spark, data_dir)(fact.feed, *fact.feed_columns), dimensions)
 
 
 def fact_flight_operation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the disruption facts whose flight has no operation. No other facts are formed."""
     star = _flight_star(spark, data_dir)
-    unflown = integrity.without_operation(star.dimension(DIM_FLIGHT), star.facts(OPERATIONS))
+    unflown = integrity.without_operation(star.keys(DIM_FLIGHT), star.facts(OPERATIONS))
     return link_facts(DISRUPTIONS, cleansed(spark, data_dir)(EVENTS), {DIM_FLIGHT: unflown})
 
 
@@ -194,7 +194,7 @@ def layer_views(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = (schema.DIM_AIRPORT, DIM_FLIGHT.name, DISRUPTIONS.name)
     together(
         spark,
-        lambda: build_staging(warehouse, raw, AS_OF.year, [FLIGHTS, AIRCRAFT]),
+        lambda: build_staging(warehouse, raw, AS_OF.year, [FLIGHTS]),
         lambda: build_star(warehouse.curated, raw, AS_OF.year, needed),
     )
     return Catalog.register(warehouse).sql(DEPARTURES_BY_LAYER.format(warehouse.catalog_prefix))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightloom.feeds import ALERTS, CREW, FLIGHTS, TURNAROUNDS
 from flightloom.operators import crew, reports
+from flightloom.operators.keys import number_rows
 from flightloom.operators.kpis import kpi, kpi_sources
 from flightloom.operators.star import Star, unkeyed_star
 from flightloom.plans.dashboard import SOURCE_TABLES, overview_tiles, refresh_dashboard
@@ -76,8 +77,8 @@ def kpi_flight_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def crew_distinct_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of distinct flights that the crew fact links to each crew key."""
     clean = cleansed(spark, data_dir)
-    dim_crew = Star(spark, clean, [DIM_CREW.name]).dimension(DIM_CREW)
-    return crew.distinct_flights(clean(CREW), clean(FLIGHTS, "flight_id"), dim_crew)
+    keys = number_rows(clean(CREW, DIM_CREW.natural_id), DIM_CREW.key)
+    return crew.distinct_flights(clean(CREW), clean(FLIGHTS, "flight_id"), keys)
 
 
 def flight_readiness(spark: SparkSession, data_dir: str) -> DataFrame:

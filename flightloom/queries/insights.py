@@ -45,7 +45,8 @@ def readiness_delay_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def clearance_at_departure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight with the last maintenance decision on its aircraft before it departs."""
     clean = cleansed(spark, data_dir)
-    return insights.clearance_at_departure(clean(FLIGHTS), clean(MAINTENANCE))
+    flights = clean(FLIGHTS, "flight_id", "aircraft_id", "scheduled_departure_ts")
+    return insights.clearance_at_departure(flights, clean(MAINTENANCE))
 
 
 def aircraft_rotation_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,8 @@ def delay_reason_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def knock_on_delay_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delayed flights grouped into chains that pass delay on through aircraft or crew."""
     clean = cleansed(spark, data_dir)
-    return propagation.knock_on_clusters(clean(FLIGHTS), clean(EVENTS), clean(CREW))
+    flights = clean(FLIGHTS, *propagation.LEG_COLUMNS)
+    return propagation.knock_on_clusters(flights, clean(EVENTS), clean(CREW))
 
 
 def airport_disruption_rank(spark: SparkSession, data_dir: str) -> DataFrame:

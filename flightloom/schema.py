@@ -61,6 +61,11 @@ class Fact:
         """The columns before the keys are looked up."""
         return [*self.natural_ids, *(field.name for field in self.values)]
 
+    @property
+    def feed_columns(self) -> list[str]:
+        """The columns of the feed that the fact is made from."""
+        return [column for column in self.unkeyed_columns if column in self.feed.columns]
+
 
 @dataclass(frozen=True)
 class Calendar:

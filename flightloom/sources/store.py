@@ -229,9 +229,11 @@ class Store:
         """A table at the latest commit."""
         return self.snapshot().read(name, schema)
 
-    def stream(self, name: str, schema: str) -> DataFrame:
-        """All rows appended to a table so far and from now on."""
-        return stream_files(self.spark, f"{self.path}/{_COMMITS}/{name}.added", schema)
+    def stream(self, name: str, schema: str, after: int = 0) -> DataFrame:
+        """The rows appended to a table ``after`` some commit, so far and from now on."""
+        pattern = f"{self.path}/{_COMMITS}/{name}.added"
+        appended = stream_files(self.spark, pattern, f"{schema}, _commit int")
+        return appended.where(F.col("_commit") > after).drop("_commit")
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:

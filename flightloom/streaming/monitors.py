@@ -136,7 +136,7 @@ def keep_origin_punctuality(
         commit.replace(ORIGIN_PUNCTUALITY, figures)
 
     # Spark prunes no columns across a cycle's boundary, so the stream names the ones it needs.
-    clean_events = cleanse.clean(events, EVENTS, columns=DISRUPTIONS.unkeyed_columns)
+    clean_events = cleanse.clean(events, EVENTS, columns=DISRUPTIONS.feed_columns)
     return maintain(target, clean_events, apply, every)
 
 

@@ -6,9 +6,10 @@ from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from flightloom import schema
-from flightloom.feeds import ALERTS, EVENTS, FEEDS, FLIGHTS
+from flightloom.feeds import ALERTS, EVENTS, FEEDS, FLIGHTS, Feed
 from flightloom.plans.warehouse import Warehouse
 from flightloom.streaming import monitors
 from flightloom.streaming.cycles import CATCH_UP, REFRESH_INTERVAL, await_all
@@ -16,6 +17,22 @@ from flightloom.streaming.ingest import ingest
 from flightloom.streaming.staging import keep_audit, keep_clean
 
 
+def _keep_staged(
+    warehouse: Warehouse, feed: Feed, current_year: int, every: timedelta | None
+) -> StreamingQuery:
+    """Go on from the last batch build, if there was one.
+
+    Flights still read all earlier rows once, since their state must know each id's best version.
+    """
+    table = warehouse.staging(feed)
+    built_from = table.snapshot().notes.get("raw_commit")
+    if built_from is None or feed is FLIGHTS:
+        rows = warehouse.raw_feeds().stream(feed)
+    else:
+        rows = warehouse.raw.stream(feed.table, feed.schema, after=built_from)
+    return keep_clean(table, rows, feed, current_year, every, extend=built_from is not None)
+
+
 def follow(
     warehouse: Warehouse,
     deliveries: Mapping[str, DataFrame],
@@ -33,7 +50,7 @@ def follow(
     stream, live = warehouse.raw_feeds().stream, warehouse.live
     await_all(
         *loads,
-        *(keep_clean(warehouse.staging(f), stream(f), f, current_year, every) for f in FEEDS),
+        *(_keep_staged(warehouse, feed, current_year, every) for feed in FEEDS),
         keep_audit(warehouse.audit, stream(FLIGHTS), every),
         monitors.keep_flight_status(live(schema.FLIGHT_STATUS), stream(EVENTS), every),
         monitors.keep_hourly_delays(live(schema.HOURLY_DELAYS), stream(EVENTS), every),

@@ -27,16 +27,18 @@ def keep_clean(
     feed: Feed,
     current_year: int | None = None,
     every: timedelta | None = REFRESH_INTERVAL,
+    extend: bool = False,
 ) -> StreamingQuery:
     """Start keeping a feed's clean table current, with the batch rules, from its raw stream.
 
     Seven feeds need no state and append their new clean rows. For flights, Spark keeps each raw
-    id's best version so far, and a cycle replaces only the ids that it touched.
+    id's best version so far, and a cycle replaces only the ids that it touched. The very first
+    cycle replaces the table, unless the stream is to ``extend`` one that a batch job built.
     """
 
     def apply(commit: Commit, rows: DataFrame) -> None:
         commit.notes["current_year"] = current_year
-        if commit.notes["cycle"] == 0:
+        if commit.notes["cycle"] == 0 and not extend:
             commit.replace(feed.clean_table, rows)
         elif feed is FLIGHTS:
             commit.upsert(feed.clean_table, rows, ["raw_flight_id"])

@@ -212,6 +212,8 @@ def test_command_line_from_landing_folder_to_dashboard(spark, tmp_path, messy, m
     for feed in FEEDS:
         expected = cleanse.clean(raw(feed), feed, AS_OF.year)
         assert_same_rows(spark.table(f"stg.{feed.clean_table}"), expected)
+        staged = warehouse.staging(feed).snapshot().tables[feed.clean_table]
+        assert staged.whole == f"00000001/{feed.clean_table}" and staged.additions
     assert warehouse.audit.read(AUDIT_TABLE).count() == 2
     reported = raw(EVENTS).where(cleanse.passes(EVENTS)).select("flight_id").distinct()
     assert_same_rows(spark.table("live.flight_status").select("flight_id"), reported)
