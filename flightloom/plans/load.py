@@ -41,13 +41,11 @@ _HISTORY_SCHEMA = (
 _FILE = ("file_name", "feed", "arrived_ts", "checksum")
 
 LONG_FILE_LINES = 10_000
+"""The lines of a longer CSV file are shuffled, so that many tasks share the work on it."""
 
 _CSV_TASK_BYTES = 2**20
 """Each task writes a file per feed, so smaller tasks would cost more than they save."""
 
-_Appends = dict[str, DataFrame]
-"""The rows that a load has yet to add, by raw table."""
-
 
 def document_table(feed: Feed) -> str:
     return f"{feed.table}_documents"
@@ -70,32 +68,29 @@ def _new_files(commit: Commit, files: DataFrame, kind: str) -> DataFrame:
     return files.join(materialize(names, "new-files"), "file_name", "left_semi")
 
 
-def _csv_rows(files: DataFrame, feed: Feed, longest: int) -> DataFrame:
-    """The rows of good files. Only the lines of long ones are shuffled."""
-    is_long = F.col("rows_parsed") > LONG_FILE_LINES
-    parts = [csv_files.typed_rows(files.where(~is_long), feed, "file_name")]
-    if longest > LONG_FILE_LINES:
-        parts.append(csv_files.typed_rows(files.where(is_long), feed, "file_name", rebalance=True))
-    return union_all(parts)
-
+def _load_csv(commit: Commit, files: DataFrame) -> DataFrame | None:
+    """Append the good files to their raw tables, and return each file's outcome, if there are any.
 
-def _prepare_csv(_commit: Commit, files: DataFrame) -> _Appends:
-    """Validate the files and sort them by feed, so that each raw table reads only its own."""
+    The validated files are first stored by feed, so that each table reads only its own.
+    """
     target = by_feed(CSV_FEEDS, lambda feed: feed.table)
     checked = csv_files.check_files(across_cores(files, _CSV_TASK_BYTES))
     checked = materialize(checked.withColumn("target", target), "csv-files", partition_by="target")
-    longest_by_feed = dict(checked.groupBy("target").max("rows_parsed").collect())
-    if not longest_by_feed:
-        return {}
+    most_lines = dict(checked.groupBy("target").max("rows_parsed").collect())
+    if not most_lines:
+        return None
+    is_good, is_long = F.col("bad_rows") == 0, F.col("rows_parsed") > LONG_FILE_LINES
 
-    is_good = F.col("bad_rows") == 0
-    outcomes = checked.select(*_FILE, "rows_parsed", "bad_rows", is_good.alias("accepted"))
-    appends = {HISTORY: outcomes}
-    for feed in CSV_FEEDS:
-        if feed.table in longest_by_feed:
-            own = checked.where(is_good & (F.col("target") == feed.table))
-            appends[feed.table] = _csv_rows(own, feed, longest_by_feed[feed.table])
-    return appends
+    def append(feed: Feed) -> None:
+        own = checked.where(is_good & (F.col("target") == feed.table))
+        rows = csv_files.typed_rows(own.where(~is_long), feed, "file_name")
+        if most_lines[feed.table] > LONG_FILE_LINES:
+            spread = csv_files.typed_rows(own.where(is_long), feed, "file_name", rebalance=True)
+            rows = rows.unionByName(spread)
+        commit.append(feed.table, rows)
+
+    concurrently(files.sparkSession, append, (f for f in CSV_FEEDS if f.table in most_lines))
+    return checked.select(*_FILE, "rows_parsed", "bad_rows", is_good.alias("accepted"))
 
 
 def _land_documents(commit: Commit, files: DataFrame) -> dict[str, DataFrame]:
@@ -110,31 +105,30 @@ def _land_documents(commit: Commit, files: DataFrame) -> dict[str, DataFrame]:
         return commit.append_each(documents.withColumn("table", table).drop("well_formed"), "table")
 
 
-def _prepare_json(commit: Commit, files: DataFrame) -> _Appends:
-    """Land the documents, and derive the typed rows and those to set aside from what was landed.
+def _load_json(commit: Commit, files: DataFrame) -> DataFrame | None:
+    """Land the documents and type them, and return each file's outcome, if there are any.
 
     The first load creates both typed tables, even if it has no document for one.
     """
     landed = _land_documents(commit, files)
     if not landed:
-        return {}
-
+        return None
     everything = union_all(
         rows.withColumn("accepted", F.lit(name != MALFORMED_FILES)) for name, rows in landed.items()
     )
     is_unreadable = F.size("unreadable") > 0
-    appends = {
-        HISTORY: everything.groupBy(*_FILE, "accepted").agg(
-            F.count("position").alias("rows_parsed"), F.count_if(is_unreadable).alias("bad_rows")
-        ),
-        UNREADABLE: everything.where(is_unreadable).drop("accepted"),
-    }
+
+    appends = {UNREADABLE: everything.where(is_unreadable).drop("accepted")}
     for feed in JSON_FEEDS:
         if document_table(feed) in landed:
             appends[feed.table] = json_files.shred(landed[document_table(feed)], feed)
         elif feed.table not in commit:
             appends[feed.table] = commit.read(feed.table, feed.schema)
-    return appends
+    concurrently(files.sparkSession, lambda name: commit.append(name, appends[name]), appends)
+
+    return everything.groupBy(*_FILE, "accepted").agg(
+        F.count("position").alias("rows_parsed"), F.count_if(is_unreadable).alias("bad_rows")
+    )
 
 
 def _history_entries(outcomes: DataFrame, load_number: int) -> DataFrame:
@@ -161,21 +155,19 @@ def load_files(raw: Store, deliveries: Mapping[str, DataFrame]) -> None:
     file that is not one well-formed array loads nothing. Its documents are landed whole and then
     typed; one with an unreadable number or time is set aside instead.
     """
-    prepare = {CSV: _prepare_csv, JSON: _prepare_json}
+    loaders = {CSV: _load_csv, JSON: _load_json}
     with job_scratch(raw.spark), raw.commit() as commit:
-        prepared = concurrently(
-            raw.spark,
-            lambda kind: prepare[kind](commit, _new_files(commit, deliveries[kind], kind)),
-            deliveries,
-        )
-        appends, outcomes = {}, []
-        for kind, tables in prepared.items():
-            if tables:
-                appends |= tables
-                outcomes.append(labelled(tables[HISTORY], format=kind))
+
+        def load(kind: str) -> DataFrame | None:
+            return loaders[kind](commit, _new_files(commit, deliveries[kind], kind))
+
+        outcomes = [
+            labelled(files, format=kind)
+            for kind, files in concurrently(raw.spark, load, deliveries).items()
+            if files is not None
+        ]
         if outcomes:
-            appends[HISTORY] = _history_entries(union_all(outcomes), commit.number)
-        concurrently(raw.spark, lambda name: commit.append(name, appends[name]), appends)
+            commit.append(HISTORY, _history_entries(union_all(outcomes), commit.number))
 
 
 def load_csv(raw: Store, files: DataFrame) -> None:

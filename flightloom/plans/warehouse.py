@@ -18,6 +18,7 @@ from flightloom.sources.tables import read_table, stream_table
 LAYERS = ("raw", "stg", "curated")
 READABLE_LAYERS = {READ_ONLY: ("curated",), **dict.fromkeys(TRUSTED_ROLES, LAYERS)}
 AUDIT_TABLE = "flight_audit"
+SCRATCH_PREFIX = "scratch_"
 
 
 class RawFeeds:
@@ -65,10 +66,9 @@ class Warehouse:
         self.replies = self._store("replies")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new warehouse in the scratch folder, which leaves a shared catalog's names alone."""
-        is_private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        return cls(spark, scratch_path(spark, "warehouse"), "" if is_private else "scratch_")
+    def scratch(cls, spark: SparkSession, catalog_prefix: str = SCRATCH_PREFIX) -> Warehouse:
+        """A new warehouse in the scratch folder. Its prefix spares the names of a real one."""
+        return cls(spark, scratch_path(spark, "warehouse"), catalog_prefix)
 
     def _store(self, name: str) -> Store:
         return Store(self.spark, f"{self.root}/{name}", lambda: self.after_commit())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightloom.operators.cleanse import CleanFeeds, clean_feeds
 from flightloom.plans.curated import build_star
 from flightloom.plans.load import CSV, JSON
-from flightloom.plans.warehouse import Warehouse
+from flightloom.plans.warehouse import SCRATCH_PREFIX, Warehouse
 from flightloom.schema import CURATED_TABLES
 from flightloom.sources.tables import STAGED_CSV, STAGED_JSON, Tables, read_feeds, read_table
 
@@ -29,9 +29,11 @@ def staged_deliveries(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
     return {kind: read_table(spark, data_dir, table) for kind, table in STAGED_TABLES.items()}
 
 
-def scratch_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+def scratch_warehouse(
+    spark: SparkSession, data_dir: str, catalog_prefix: str = SCRATCH_PREFIX
+) -> Warehouse:
     """A new warehouse whose raw layer starts from the data folder's feeds."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, catalog_prefix)
     warehouse.attach_history(data_dir)
     return warehouse
 

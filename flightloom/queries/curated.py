@@ -181,15 +181,22 @@ def curated_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take all feeds and delivered files through every layer, and count each relation's rows."""
+    """Take all feeds and delivered files through every layer, and count each relation's rows.
+
+    The layers stay queryable under names such as ``scratch_curated.kpi_airport_delay``.
+    """
     warehouse = scratch_warehouse(spark, data_dir)
     build_warehouse(warehouse, staged_deliveries(spark, data_dir), AS_OF)
     return relation_sizes(warehouse)
 
 
 def layer_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the layers in the catalog, and follow each airport's departures through all three."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    """Name the layers in the catalog, and follow each airport's departures through all three.
+
+    The namespaces are ``raw``, ``stg`` and ``curated``, with a prefix if others share the catalog.
+    """
+    is_private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    warehouse = scratch_warehouse(spark, data_dir, "" if is_private else "scratch_layers_")
     raw = warehouse.raw_feeds()
     needed = (schema.DIM_AIRPORT, DIM_FLIGHT.name, DISRUPTIONS.name)
     together(
@@ -204,4 +211,5 @@ def table_scan(
     spark: SparkSession, data_dir: str, name: str = "raw.flat_events", preview: int | None = None
 ) -> DataFrame:
     """Read a raw table or a reject view by its catalog name, whole unless a preview is wanted."""
-    return Catalog.register(scratch_warehouse(spark, data_dir)).table(name, preview)
+    catalog = Catalog.register(scratch_warehouse(spark, data_dir, "scratch_scan_"))
+    return catalog.table(name, preview)

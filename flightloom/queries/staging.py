@@ -125,8 +125,11 @@ def table_replace(spark: SparkSession, data_dir: str, feed: Feed = feeds.TURNARO
 
 
 def staging_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store eight clean tables, name eight reject views, and reconcile both with the input."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    """Store eight clean tables, name eight reject views, and reconcile both with the input.
+
+    Both stay queryable under names such as ``scratch_only_stg.rejected_gates``.
+    """
+    warehouse = scratch_warehouse(spark, data_dir, "scratch_only_")
     raw = warehouse.raw_feeds()
     build_staging(warehouse, raw, AS_OF.year)
     Catalog.register(warehouse)

@@ -1,9 +1,12 @@
 """Every query against the SQL that defines it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 
 from flightloom.queries.registry import QUERIES
+from flightloom.schema import KEYED_DIMENSIONS
 from flightloom.sources.tables import GLOSSARY, LEXICON, SCHEMAS, table_path
 from tests.support import OPEN_KEYS, assert_matches_definition, write_data_dir
 
@@ -31,24 +34,6 @@ OPEN_ENDED = {
     "stream_audit",
 }
 
-# Queries that must return rows, or store tables, even when there is no input.
-ALWAYS_ANSWER = [
-    "curated_incremental_refresh",
-    "dashboard_refresh",
-    "impacted_flights_by_origin",
-    "knock_on_delay_clusters",
-    "kpi_on_time_performance",
-    "load_audit",
-    "load_csv_feeds",
-    "load_event_files",
-    "masked_crew_utilization",
-    "staging_build",
-    "star_integrity_report",
-    "stream_cleanse",
-    "stream_ingest",
-    "unmatched_references",
-]
-
 
 @pytest.fixture(scope="module")
 def mixed_dir(spark, tmp_path_factory, data_root, messy):
@@ -65,18 +50,37 @@ def empty_dir(spark, tmp_path_factory):
     return write_data_dir(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, mixed_dir, empty_dir):
+    """The outcome for each selected query. Several run at once, to keep the cores busy."""
+
+    def compare(name):
+        for data_dir in (mixed_dir, empty_dir):
+            result = QUERIES[name](spark, data_dir)
+            assert_matches_definition(result, data_dir, DEFINITIONS.get(name, name))
+            for key in set(result.columns) & set(OPEN_KEYS):
+                assert result.where(f"{key} IS NULL").isEmpty()
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        names = (test.callspec.params["name"] for test in tests)
+        return {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - OPEN_ENDED))
-def test_query_matches_its_definition(spark, mixed_dir, name):
-    result = QUERIES[name](spark, mixed_dir)
-    assert_matches_definition(result, mixed_dir, DEFINITIONS.get(name, name))
-    for key in set(result.columns) & set(OPEN_KEYS):
-        assert result.where(f"{key} IS NULL").isEmpty()
+def test_query_matches_its_definition_on_awkward_and_on_empty_tables(comparisons, name):
+    comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", sorted(OPEN_ENDED))
+def test_open_ended_query_on_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []
 
 
-@pytest.mark.parametrize("name", ALWAYS_ANSWER)
-def test_query_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    assert_matches_definition(result, empty_dir, DEFINITIONS.get(name, name))
+@pytest.mark.parametrize("name", KEYED_DIMENSIONS)
+def test_dimension_keys_count_from_one(spark, mixed_dir, name):
+    keys = sorted(row[0] for row in QUERIES[name](spark, mixed_dir).collect())
+    assert keys == list(range(1, len(keys) + 1))
 
 
 @pytest.mark.parametrize(

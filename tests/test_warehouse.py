@@ -147,7 +147,7 @@ def test_views_by_name_follow_the_tables(spark, warehouse, messy_dir):
     append_raw(Warehouse(spark, warehouse.root), GATES, {})
     assert catalog.sql("SELECT count(*) FROM stg.rejected_gates").first()[0] == rejected + 2
 
-    Catalog.register(scratch_warehouse(spark, messy_dir))
+    Catalog.register(scratch_warehouse(spark, messy_dir, catalog_prefix=""))
     assert not spark.catalog.tableExists("curated.kpi_maintenance")
 
 
