@@ -196,8 +196,17 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    args = _parser().parse_args(arguments)
+def _configure_logging(spark: SparkSession) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return args.run(build_session(), args) or 0
+    # This logger prints a harmless stack trace whenever files are read through a glob pattern.
+    noisy = "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink"
+    spark._jvm.org.apache.logging.log4j.core.config.Configurator.setLevel(noisy, "ERROR")
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command, and return its exit code."""
+    args = _parser().parse_args(arguments)
+    spark = build_session()
+    _configure_logging(spark)
+    return args.run(spark, args) or 0

@@ -44,6 +44,7 @@ class Features:
         }
 
     def added_to(self, rows: DataFrame) -> DataFrame:
+        """The rows with all input columns of a model."""
         return rows.withColumns(self.number_inputs() | self.category_inputs())
 
 

@@ -51,6 +51,7 @@ class LanguageModel:
     batch_size: int = 32
 
     def reply_to(self, prompt: Column) -> Column:
+        """The model's reply to each prompt, asked in batches on the executors."""
         load = self.load
 
         def make_predictor():

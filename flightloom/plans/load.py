@@ -48,6 +48,7 @@ _CSV_TASK_BYTES = 2**20
 
 
 def document_table(feed: Feed) -> str:
+    """The raw table that holds a JSON feed's documents as they were delivered."""
     return f"{feed.table}_documents"
 
 

@@ -41,9 +41,11 @@ class Folder:
         return self._name(matches[-1]) if matches else None
 
     def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
         return self._system.exists(self._at(name))
 
     def read_text(self, name: str) -> str:
+        """The contents of a small file."""
         stream = self._system.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode()

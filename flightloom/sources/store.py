@@ -107,7 +107,8 @@ class Snapshot:
         columns = ", ".join(f"`{column}`" for column in table.columns)
 
         def files(folders: Sequence[str]) -> str:
-            return f"parquet.`{self._path('{' + ','.join(folders) + '}')}`"
+            pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+            return f"parquet.`{self._path(pattern)}`"
 
         parts = []
         if table.whole:

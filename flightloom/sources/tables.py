@@ -34,6 +34,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where a data folder keeps a table."""
     return f"{data_dir}/{table}.parquet"
 
 
