@@ -12,7 +12,7 @@ from flightloom.operators.star import with_flight_id
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-PERCENTILE_ACCURACY = 10_000
+PERCENTILE_ACCURACY = 1_000
 """The rank of an estimated percentile is off by at most one part in this many."""
 
 
