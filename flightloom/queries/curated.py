@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom import schema
-from flightloom.feeds import CREW, EVENTS, FLIGHTS
+from flightloom.feeds import CREW, EVENTS, FLIGHTS, GATES, TURNAROUNDS
 from flightloom.operators import integrity
 from flightloom.operators.frames import labelled, row_count, totals, union_all
 from flightloom.operators.keys import number_rows
@@ -16,6 +16,7 @@ from flightloom.plans.catalog import Catalog
 from flightloom.plans.curated import build_star, refresh_star
 from flightloom.plans.load import load_files
 from flightloom.plans.staging import build_staging
+from flightloom.plans.warehouse import Warehouse
 from flightloom.queries.context import (
     AS_OF,
     cleansed,
@@ -196,7 +197,8 @@ def layer_views(spark: SparkSession, data_dir: str) -> DataFrame:
     The namespaces are ``raw``, ``stg`` and ``curated``, with a prefix if others share the catalog.
     """
     is_private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-    warehouse = scratch_warehouse(spark, data_dir, "" if is_private else "scratch_layers_")
+    warehouse = Warehouse.scratch(spark, "" if is_private else "scratch_layers_")
+    warehouse.attach_history(data_dir, [FLIGHTS, GATES, TURNAROUNDS, EVENTS])
     raw = warehouse.raw_feeds()
     needed = (schema.DIM_AIRPORT, DIM_FLIGHT.name, DISRUPTIONS.name)
     together(

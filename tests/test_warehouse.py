@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightloom.cli import main
-from flightloom.feeds import AIRCRAFT, EVENTS, FEEDS, FLIGHTS, GATES
+from flightloom.feeds import AIRCRAFT, EVENTS, FEEDS, FLIGHTS, GATES, TURNAROUNDS
 from flightloom.operators import cleanse, masking, star
 from flightloom.operators.kpis import KPI_VIEWS, kpi
 from flightloom.plans.build import relation_sizes
@@ -19,9 +19,10 @@ from flightloom.plans.publish import publish
 from flightloom.plans.staging import build_staging, merge_flights
 from flightloom.plans.warehouse import AUDIT_TABLE, Warehouse
 from flightloom.queries.context import AS_OF, scratch_warehouse
+from flightloom.queries.curated import layer_views
 from flightloom.schema import FACTS, KEYED_DIMENSIONS, STAR_TABLES
 from flightloom.sources.csv_files import loadable_rows
-from flightloom.sources.tables import STAGED_CSV, STAGED_JSON, read_table
+from flightloom.sources.tables import STAGED_CSV, STAGED_JSON, read_table, table_path
 from tests.support import (
     OPEN_KEYS,
     assert_matches_definition,
@@ -151,6 +152,13 @@ def test_views_by_name_follow_the_tables(spark, warehouse, messy_dir):
     assert not spark.catalog.tableExists("curated.kpi_maintenance")
 
 
+def test_the_question_across_layers_needs_only_its_four_feeds(spark, tmp_path, messy_dir):
+    for feed in (FLIGHTS, GATES, TURNAROUNDS, EVENTS):
+        shutil.copy(table_path(messy_dir, feed.table), tmp_path)
+    assert_matches_definition(layer_views(spark, str(tmp_path)), messy_dir, "layer_views")
+    assert spark.table("raw.crew_assignments").isEmpty()
+
+
 @pytest.mark.parametrize("role", [masking.READ_ONLY, "sysadmin", "crew_id", None])
 def test_untrusted_roles_see_the_mask_even_for_null(spark, role):
     crew = frame(spark, "crew_id string, crew_role string", [("SYSADMIN", "PILOT"), (None, None)])
