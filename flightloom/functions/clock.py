@@ -27,6 +27,12 @@ def epoch_micros(time: Column) -> Column:
     return F.call_function("div", time - F.expr(EPOCH), F.lit(MICROSECOND))
 
 
+def epoch_hours(time: Column) -> Column:
+    """The number of a time's clock hour, counted from 1970."""
+    hour = timedelta(hours=1)
+    return F.call_function("div", floor_time(time, hour) - F.expr(EPOCH), F.lit(hour))
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """The minutes from ``start`` to ``end``, with fractions."""
     return (end - start).cast("bigint") / 60

@@ -81,17 +81,25 @@ class Snapshot:
     def _scan(self, schema: str, folders: Sequence[str]) -> DataFrame:
         return self.store.spark.read.schema(schema).parquet(*map(self._path, folders))
 
-    def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """A table's rows. Given a ``schema``, a table that does not exist yet reads as empty."""
+    def read(
+        self,
+        name: str,
+        schema: str | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """A table's rows. Given a ``schema``, a table that does not exist yet reads as empty.
+
+        ``narrow`` may drop unwanted rows early, before the join that hides replaced ones.
+        """
         if name not in self:
             if schema is None:
                 raise LookupError(f"There is no table {name} in {self.store.path}.")
             return self._scan(schema, [])
         table = self.tables[name]
         if not table.superseding:
-            return self._scan(table.schema, table.row_folders)
+            return narrow(self._scan(table.schema, table.row_folders))
         numbered = f"{table.schema}, _commit int"
-        stored = self._scan(numbered, table.row_folders).alias("stored")
+        stored = narrow(self._scan(numbered, table.row_folders)).alias("stored")
         newer = self._scan(numbered, table.superseding).alias("newer")
         return stored.join(newer, F.expr(table.is_superseded), "left_anti").drop("_commit")
 

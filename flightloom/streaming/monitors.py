@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightloom.feeds import ALERTS, EVENTS
-from flightloom.functions.clock import floor_time
+from flightloom.functions.clock import epoch_hours, floor_time
 from flightloom.functions.punctuality import ON_TIME_PERCENTAGE, delay_or_zero, is_delayed
 from flightloom.functions.text import tidy
 from flightloom.operators import cleanse, reports
@@ -31,7 +31,7 @@ from flightloom.schema import (
 from flightloom.sources.scratch import materialize
 from flightloom.sources.store import Commit, Store
 from flightloom.streaming.cycles import REFRESH_INTERVAL, maintain
-from flightloom.streaming.recall import DAY, recall
+from flightloom.streaming.recall import HOUR, recall
 
 CONFIRMATION_WINDOW = timedelta(hours=3)
 
@@ -72,10 +72,10 @@ def keep_hourly_delays(
 ) -> StreamingQuery:
     """Start keeping the events, delayed events and worst delay per airport and clock hour.
 
-    An event sent again counts once, however much later. So the events seen are logged by day, and
+    An event sent again counts once, however much later. So the events seen are logged by hour, and
     a cycle recounts the hours that it touches from that log.
     """
-    hour = ["airport_code", "hour_start"]
+    keys = ["airport_code", "hour_start"]
     readings = (
         _valid(events)
         .dropna(subset="event_ts")
@@ -84,25 +84,25 @@ def keep_hourly_delays(
             "event_ts",
             "delay_minutes",
             tidy("airport_code").alias("airport_code"),
-            floor_time(F.col("event_ts"), timedelta(hours=1)).alias("hour_start"),
-            F.col("event_ts").cast("date").alias(DAY),
+            epoch_hours(F.col("event_ts")).alias(HOUR),
         )
     )
 
     def apply(commit: Commit, batch: DataFrame) -> None:
-        arrived = commit.append(_SEEN_EVENTS, batch.sortWithinPartitions(DAY))
-        earlier = recall(commit.base, _SEEN_EVENTS, arrived, [DAY, *hour])
+        arrived = commit.append(_SEEN_EVENTS, batch.sortWithinPartitions(HOUR))
+        earlier = recall(commit.base, _SEEN_EVENTS, arrived, [HOUR, "airport_code"])
         figures = (
             union_all([arrived, earlier])
             .distinct()
-            .groupBy(*hour)
+            .withColumn("hour_start", floor_time(F.col("event_ts"), timedelta(hours=1)))
+            .groupBy(*keys)
             .agg(
                 F.count("*").alias("event_count"),
                 F.count_if(is_delayed()).alias("delayed_events"),
                 F.max("delay_minutes").alias("max_delay"),
             )
         )
-        commit.upsert(HOURLY_DELAYS, figures, hour)
+        commit.upsert(HOURLY_DELAYS, figures, keys)
 
     return maintain(target, readings, apply, every)
 
@@ -140,9 +140,9 @@ def keep_origin_punctuality(
     return maintain(target, clean_events, apply, every)
 
 
-def _once_per_day(rows: DataFrame, start: Column, end: Column) -> DataFrame:
-    """Each row once for every ``day`` that the span from ``start`` to ``end`` touches."""
-    return rows.withColumn(DAY, F.explode(F.sequence(start.cast("date"), end.cast("date"))))
+def _once_per_hour(rows: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Each row once for every clock hour that the span from ``start`` to ``end`` touches."""
+    return rows.withColumn(HOUR, F.explode(F.sequence(epoch_hours(start), epoch_hours(end))))
 
 
 def keep_alert_confirmations(
@@ -155,25 +155,25 @@ def keep_alert_confirmations(
     """Start keeping, for each dated alert, whether a delay of its flight followed in ``window``.
 
     A stream-to-stream join would hold both streams in state for ever, and pair every alert of a hot
-    flight with every event. Instead both are logged by day, as signals, and a cycle looks again at
+    flight with every event. Instead both are logged by hour, as signals, and a cycle looks again at
     its own alerts and at the earlier ones that its delays could confirm.
     """
-    at, is_alert, flight_day = F.col("at"), F.isnotnull("alert_id"), ["flight_id", DAY]
+    at, is_alert = F.col("at"), F.isnotnull("alert_id")
     raised = cleanse.clean(alerts, ALERTS, columns=["flight_id", "alert_ts", "alert_id"])
     delayed = _valid(events).where(is_delayed()).select("flight_id", "event_ts", "delay_minutes")
     times = {"alert_ts": "at", "event_ts": "at"}
     signals = (
         union_all(rows.withColumnsRenamed(times) for rows in (raised, delayed))
         .dropna(subset="at")
-        .withColumn(DAY, at.cast("date"))
+        .withColumn(HOUR, epoch_hours(at))
     )
 
     def apply(commit: Commit, batch: DataFrame) -> None:
-        arrived = commit.append(_SIGNALS, batch.distinct().sortWithinPartitions(DAY))
+        arrived = commit.append(_SIGNALS, batch.distinct().sortWithinPartitions(HOUR))
 
         def signals_near(rows: DataFrame, start: Column, end: Column) -> DataFrame:
-            days = _once_per_day(rows, start, end)
-            return union_all([arrived, recall(commit.base, _SIGNALS, days, flight_day)])
+            hours = _once_per_hour(rows, start, end)
+            return union_all([arrived, recall(commit.base, _SIGNALS, hours, [HOUR, "flight_id"])])
 
         open_alerts = signals_near(arrived.where(~is_alert), at - window, at).where(is_alert)
         reviewed = materialize(open_alerts.distinct(), "alerts")

@@ -13,25 +13,35 @@ from pyspark.sql import functions as F
 
 from flightloom.sources.store import Snapshot
 
-DAY = "day"
+HOUR = "hour_number"
+"""The column that a history is sorted by. Parquet can skip by a number, not by a zoneless time."""
 
-MAX_PRUNED_DAYS = 400
-"""A cycle that touches more days than this scans the history rather than listing them."""
+MAX_PRUNED_HOURS = 10_000
+"""A cycle that touches more hours than this scans the history rather than listing them."""
+
+
+def _within_hours(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    hours = wanted.select(HOUR).distinct().limit(MAX_PRUNED_HOURS + 1).collect()
+    if not hours:
+        return stored.limit(0)
+    if len(hours) > MAX_PRUNED_HOURS:
+        return stored
+    return stored.where(f"{HOUR} IN ({', '.join(str(hour) for (hour,) in hours)})")
 
 
 def recall(snapshot: Snapshot, table: str, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a table whose keys occur in ``wanted``; null matches null.
 
     A table that does not exist yet reads as empty, with the columns of ``wanted``. If one key is
-    the date ``day``, the wanted days are pushed into the scan, which skips the files of all others.
+    ``HOUR``, the wanted hours are pushed into the scan, which skips the pages of all others.
     """
     if table not in snapshot:
         return wanted.limit(0)
-    stored = snapshot.read(table)
-    if DAY in keys:
-        days = wanted.select(DAY).distinct().limit(MAX_PRUNED_DAYS + 1).collect()
-        if len(days) <= MAX_PRUNED_DAYS:
-            stored = stored.where(F.col(DAY).isin([day for (day,) in days]))
-    asked = wanted.selectExpr(*(f"{key} AS wanted_{key}" for key in keys)).distinct()
-    same_keys = " AND ".join(f"{key} <=> wanted_{key}" for key in keys)
-    return stored.join(asked, F.expr(same_keys), "left_semi")
+    asked = wanted.select(*(F.col(key).alias(f"wanted_{key}") for key in keys)).distinct()
+    same_keys = [F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in keys]
+
+    def narrow(stored: DataFrame) -> DataFrame:
+        candidates = _within_hours(stored, wanted) if HOUR in keys else stored
+        return candidates.join(asked, same_keys, "left_semi")
+
+    return snapshot.read(table, narrow=narrow)

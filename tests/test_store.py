@@ -1,3 +1,5 @@
+"""Publishing tables all at once, and the scratch space of jobs."""
+
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -39,6 +41,16 @@ def test_append_matches_columns_by_name_or_else_by_position(spark, store):
     assert_holds(store, [("a", 1), ("b", 2)])
 
 
+def test_one_pass_appends_to_several_tables(spark, store):
+    write(store, "replace", [("a", 1)])
+    rows = frame(spark, f"{SCHEMA}, table string", [("b", 2, "fares"), ("c", 3, "refunds")])
+    with store.commit() as commit:
+        assert commit.append_each(rows, "table").keys() == {"fares", "refunds"}
+    assert_holds(store, [("a", 1), ("b", 2)])
+    assert_same_rows(store.read("refunds"), [("c", 3)])
+    assert_same_rows(store.snapshot().appended_since("fares", 1, SCHEMA), [("b", 2)])
+
+
 def test_upsert_replaces_all_rows_of_a_key_including_null(spark, store):
     write(store, "upsert", [("a", 1), ("a", 2), (None, 3), ("b", 4), ("c", 5)], ["id"])
     write(store, "upsert", [("a", 6), (None, 7), ("d", 8)], ["id"])
@@ -64,6 +76,7 @@ def test_a_stop_before_the_commit_leaves_no_trace(spark, store):
         raise KeyboardInterrupt
     assert_holds(store, [("a", 1)])
     assert "other" not in store.snapshot()
+    assert store.folder.find("*") == ["00000001"]
 
 
 def test_a_snapshot_ignores_later_commits(store):

@@ -155,16 +155,26 @@ def confirm(target, arrivals):
     return monitors.keep_alert_confirmations(target, alerts, events, CATCH_UP)
 
 
-def test_alert_confirmations_when_too_many_days_arrive_to_prune(
-    store, arrivals, messy_dir, monkeypatch
-):
-    monkeypatch.setattr(recall, "MAX_PRUNED_DAYS", 1)
+@pytest.mark.parametrize("most_hours", [1, recall.MAX_PRUNED_HOURS], ids=["scanned", "pruned"])
+def test_alert_confirmations(store, arrivals, messy_dir, monkeypatch, most_hours):
+    monkeypatch.setattr(recall, "MAX_PRUNED_HOURS", most_hours)
     tables = [ALERTS.table, EVENTS.table]
     run_with_a_crash(store, arrivals, tables, lambda target: confirm(target, arrivals))
     table = schema.ALERT_CONFIRMATIONS
     assert_matches_definition(store.read(table), messy_dir, table)
 
 
+def test_a_cycle_pushes_its_hours_into_the_scan_of_the_history(spark, store, capsys):
+    history = spark.range(1000).toDF(recall.HOUR)
+    with store.commit() as commit:
+        commit.append("history", history)
+    wanted = history.where(f"{recall.HOUR} IN (3, 700)")
+    recalled = recall.recall(store.snapshot(), "history", wanted, [recall.HOUR])
+    recalled.explain("formatted")
+    assert f"PushedFilters: [In({recall.HOUR}" in capsys.readouterr().out
+    assert_same_rows(recalled, [(3,), (700,)])
+
+
 def test_a_delay_after_midnight_confirms_an_alert_whichever_arrives_first(store, arrivals):
     raised, delayed = at("2025-05-01 23:00"), at("2025-05-02 02:00")
     alert = {"alert_id": "AL", "alert_ts": raised, "impacted_airport": "AAA"}

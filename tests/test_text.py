@@ -1,3 +1,5 @@
+"""The four text jobs on made-up texts whose results were worked out by hand."""
+
 import pytest
 
 from flightloom.operators import text
