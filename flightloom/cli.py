@@ -11,10 +11,14 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 
 from flightloom.feeds import CSV_FEEDS, JSON_FEEDS
+from flightloom.operators.deliveries import resent_files
+from flightloom.operators.frames import union_all
+from flightloom.operators.masking import ENGINEER, masked_star
 from flightloom.plans import load
 from flightloom.plans.build import build_warehouse, check_star, refresh_warehouse
 from flightloom.plans.catalog import Catalog
 from flightloom.plans.dashboard import overview_tiles, refresh_dashboard
+from flightloom.plans.diagnose import REPORTS
 from flightloom.plans.enrich import LanguageModel, enrich
 from flightloom.plans.publish import inventory, publish
 from flightloom.plans.warehouse import READABLE_LAYERS, Warehouse
@@ -22,6 +26,7 @@ from flightloom.queries.context import STAGED_TABLES
 from flightloom.queries.registry import QUERIES, purpose
 from flightloom.schema import DEFAULT_CALENDAR, Calendar
 from flightloom.session import build_session
+from flightloom.sources.csv_files import list_faults
 from flightloom.sources.landing import read_landing, stream_landing
 from flightloom.sources.tables import LEXICON, read_table, stream_table
 from flightloom.streaming.cycles import CATCH_UP, REFRESH_INTERVAL
@@ -96,10 +101,26 @@ def _check(spark: SparkSession, args: Namespace) -> int:
     return 0 if report.passed else 1
 
 
+def _diagnose(spark: SparkSession, args: Namespace) -> None:
+    """Report on what the warehouse's checks find, and on the rows that it rejects or loses."""
+    _emit(REPORTS[args.report](_warehouse(spark, args)), args.output)
+
+
+def _faults(spark: SparkSession, args: Namespace) -> None:
+    """List every fault in the delivered CSV files, for their senders to repair."""
+    _emit(list_faults(_deliveries(spark, args)[load.CSV]), args.output)
+
+
+def _resent(spark: SparkSession, args: Namespace) -> None:
+    """List the delivered files that repeat an earlier one under a new name."""
+    _emit(resent_files(union_all(_deliveries(spark, args).values())), args.output)
+
+
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Store the dashboard's result sets and show its overview tiles."""
     warehouse = _warehouse(spark, args)
-    star, lexicon = warehouse.curated.snapshot().read, read_table(spark, args.data_dir, LEXICON)
+    star = masked_star(warehouse.curated.snapshot().read, args.role)
+    lexicon = read_table(spark, args.data_dir, LEXICON)
     results = refresh_dashboard(warehouse.dashboard, star, warehouse.clean, lexicon)
     Catalog.register(warehouse)
     _emit(overview_tiles(results))
@@ -136,15 +157,20 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _emit(QUERIES[args.name](spark, args.data_dir), args.output)
 
 
+def _delivery_options(required: bool) -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    source = options.add_mutually_exclusive_group(required=required)
+    source.add_argument("--landing", help="folder with a subfolder of files per feed")
+    source.add_argument("--staged", help="data folder with the two tables of staged files")
+    return options
+
+
 def _parser() -> ArgumentParser:
     located = ArgumentParser(add_help=False)
     located.add_argument("warehouse", help="the warehouse's folder")
     located.add_argument("--catalog-prefix", default="", help="goes before the layer names")
 
-    delivered = ArgumentParser(add_help=False)
-    source = delivered.add_mutually_exclusive_group()
-    source.add_argument("--landing", help="folder with a subfolder of files per feed")
-    source.add_argument("--staged", help="data folder with the two tables of staged files")
+    delivered, maybe_delivered = _delivery_options(required=True), _delivery_options(required=False)
 
     dated = ArgumentParser(add_help=False)
     dated.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now())
@@ -161,12 +187,12 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    build = command(_build, located, delivered, dated)
+    build = command(_build, located, maybe_delivered, dated)
     build.add_argument("--history", help="data folder whose feed tables the raw layer starts from")
     build.add_argument("--calendar-start", type=date.fromisoformat, default=DEFAULT_CALENDAR.start)
     build.add_argument("--calendar-days", type=int, default=DEFAULT_CALENDAR.days)
 
-    command(_refresh, located, delivered)
+    command(_refresh, located, maybe_delivered)
 
     stream = command(_follow, located, delivered, dated)
     stream.add_argument("--seconds", type=float, default=REFRESH_INTERVAL.total_seconds())
@@ -179,7 +205,13 @@ def _parser() -> ArgumentParser:
     command(_reshred, located).add_argument("feed", choices=_JSON_FEEDS)
     command(_check, located)
     command(_unused, located)
-    command(_dashboard, located).add_argument("data_dir", help="data folder with the lexicon")
+    command(_diagnose, located, written).add_argument("report", choices=REPORTS)
+    command(_faults, delivered, written)
+    command(_resent, delivered, written)
+
+    dashboard = command(_dashboard, located)
+    dashboard.add_argument("data_dir", help="data folder with the lexicon")
+    dashboard.add_argument("--role", choices=READABLE_LAYERS, default=ENGINEER, help="its viewers")
 
     asked = command(_enrich, located, written)
     asked.add_argument("model", help="module:function that loads the model")

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightloom.schema import DIM_CREW
+from flightloom.sources.tables import Tables
+
 # The roles, those of them that see crew ids, and what everyone else sees instead.
 ENGINEER = "DATA_ENGINEER_ROLE"
 READ_ONLY = "READ_ONLY_ROLE"
@@ -20,6 +23,11 @@ def mask(rows: DataFrame, role: Column | str | None, column: str = "crew_id") ->
     return rows.withColumn(column, F.when(is_trusted, F.col(column)).otherwise(MASK))
 
 
+def masked_star(star: Tables, role: str | None) -> Tables:
+    """The curated tables as a role sees them. Only the crew dimension holds crew ids."""
+    return lambda name: mask(star(name), role) if name == DIM_CREW.name else star(name)
+
+
 def once_per_role(rows: DataFrame, roles: Sequence[str]) -> DataFrame:
     """Every row once for each role, behind a ``role`` column."""
     return rows.select(F.explode(F.lit(list(roles))).alias("role"), "*")

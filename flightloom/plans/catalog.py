@@ -87,10 +87,8 @@ class Catalog:
     def refresh(self) -> None:
         """Point every name at the latest commit. Only names that changed are touched."""
         with self._lock:
-            staged = {feed: self._warehouse.staging(feed).snapshot() for feed in FEEDS}
-            self._define(self._layer_views(staged) | self._result_views())
-            years = (snapshot.notes.get("current_year") for snapshot in staged.values())
-            self._define(self._views_over_names(next(filter(None, years), None)))
+            self._define(self._layer_views() | self._result_views())
+            self._define(self._views_over_names(self._warehouse.staging_year()))
 
     def _qualified(self, name: str) -> str:
         return self._warehouse.catalog_prefix + name
@@ -120,7 +118,8 @@ class Catalog:
         changed = [name for name, query in views.items() if self._defined.get(name) != query]
         concurrently(self._spark, define, changed)
 
-    def _layer_views(self, staged: dict[Feed, Snapshot]) -> _Views:
+    def _layer_views(self) -> _Views:
+        staged = {feed: self._warehouse.staging(feed).snapshot() for feed in FEEDS}
         raw = self._warehouse.raw_feeds()
         return {
             **{f"raw.{feed.table}": _raw_feed_view(raw, feed) for feed in FEEDS},

@@ -200,6 +200,13 @@ def reshred(raw: Store, feed: Feed) -> None:
         commit.replace(feed.table, json_files.shred(json_files.flag_unreadable(documents), feed))
 
 
+def landed_documents(raw: Store) -> DataFrame:
+    """The documents of all feeds, as they were delivered."""
+    snapshot = raw.snapshot()
+    tables = (snapshot.read(table, DOCUMENT_SCHEMA) for table in DOCUMENT_TABLES)
+    return union_all(tables).select("file_name", "feed", "position", "src")
+
+
 def load_report(raw: Store, kind: str) -> DataFrame:
     """The outcome of the latest attempt at each ``CSV`` or ``JSON`` file."""
     outcome = F.struct("feed", "status", "rows_parsed", "bad_rows", "rows_loaded")

@@ -13,9 +13,9 @@ from flightloom.feeds import FEEDS
 from flightloom.operators import cleanse
 from flightloom.operators.frames import labelled, union_all
 from flightloom.operators.kpis import KPI_VIEWS, kpi
-from flightloom.operators.masking import MASK, TRUSTED_ROLES, mask
+from flightloom.operators.masking import MASK, TRUSTED_ROLES, masked_star
 from flightloom.plans.warehouse import READABLE_LAYERS, Warehouse
-from flightloom.schema import DIM_CREW, STAR_TABLES
+from flightloom.schema import STAR_TABLES
 from flightloom.session import concurrently
 from flightloom.sources.store import Snapshot
 
@@ -24,10 +24,7 @@ def _relations(warehouse: Warehouse, role: str) -> dict[str, DataFrame]:
     """Everything that a role may read, by ``layer.name``."""
     layers = READABLE_LAYERS[role]
     star, raw = warehouse.curated.snapshot(), warehouse.raw_feeds()
-
-    def visible(table: str) -> DataFrame:
-        return mask(star.read(table), role) if table == DIM_CREW.name else star.read(table)
-
+    visible = masked_star(star.read, role)
     relations = {f"curated.{table}": visible(table) for table in STAR_TABLES}
     relations |= {f"curated.{view}": kpi(view, visible) for view in KPI_VIEWS}
     year = star.notes["current_year"]

@@ -109,6 +109,11 @@ class Warehouse:
         """The raw feeds as they are now. Later loads do not change what this reads."""
         return RawFeeds(self.raw.snapshot())
 
+    def staging_year(self) -> int | None:
+        """The year that the clean tables were built for, or ``None`` if there are none."""
+        years = (self.staging(feed).snapshot().notes.get("current_year") for feed in FEEDS)
+        return next(filter(None, years), None)
+
     def clean(self, feed: Feed, *columns: str) -> DataFrame:
         """A stored clean table, with the named columns or else all of the feed's own."""
         return self.staging(feed).read(feed.clean_table).select(*(columns or feed.columns))

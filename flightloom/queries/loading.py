@@ -49,19 +49,14 @@ def _load_json(spark: SparkSession, data_dir: str, feed: Feed | None = None) ->
     return raw
 
 
-def _landed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    landed = _load_json(spark, data_dir).snapshot()
-    return union_all(landed.read(table, load.DOCUMENT_SCHEMA) for table in load.DOCUMENT_TABLES)
-
-
 def json_array_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every element of the delivered JSON arrays whole, unknown keys included."""
-    return json_files.as_text(_landed_documents(spark, data_dir))
+    return json_files.as_text(load.landed_documents(_load_json(spark, data_dir)))
 
 
 def unknown_json_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys in delivered documents that no column takes, to catch drifting senders."""
-    return deliveries.unknown_keys(_landed_documents(spark, data_dir))
+    return deliveries.unknown_keys(load.landed_documents(_load_json(spark, data_dir)))
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flightloom.feeds import AIRCRAFT, ALERTS, EVENTS, GATES
 from flightloom.operators.cleanse import flatten
+from flightloom.operators.deliveries import unknown_keys
 from flightloom.plans import load
 from flightloom.queries.loading import json_array_scan
 from flightloom.session import session_settings
@@ -245,3 +246,17 @@ def test_an_event_gives_one_row_per_element_of_its_tags(spark, store):
     rows = flatten(store.read(EVENTS.table), EVENTS).select("event_id", "gate", "tags")
     tags = ["x", "x", None, "5", '{"k":1}']
     assert_same_rows(rows, [*(("a", "7", tag) for tag in tags), ("b", None, "y")])
+
+
+def test_unknown_keys_are_counted_and_matched_to_the_columns_they_resemble(spark, store):
+    content = json.dumps([{"alert_id": "a", "SEVERITY": "x", "note": None}, {"note": 1}, 7])
+    files = deliveries(spark, ALERTS.table, a=content, b=content)
+    load.load_json(store, files.union(deliveries(spark, "weather", c='[{"severity": 1}]')))
+    assert_same_rows(
+        unknown_keys(load.landed_documents(store)),
+        [
+            (ALERTS.table, "SEVERITY", 2, 2, "severity"),
+            (ALERTS.table, "note", 4, 2, None),
+            ("weather", "severity", 1, 1, None),
+        ],
+    )

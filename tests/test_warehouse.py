@@ -14,6 +14,7 @@ from flightloom.operators.kpis import KPI_VIEWS, kpi
 from flightloom.plans.build import relation_sizes
 from flightloom.plans.catalog import Catalog
 from flightloom.plans.curated import build_star, refresh_star
+from flightloom.plans.diagnose import REPORTS
 from flightloom.plans.load import load_csv, load_json
 from flightloom.plans.publish import publish
 from flightloom.plans.staging import build_staging, merge_flights
@@ -152,6 +153,26 @@ def test_views_by_name_follow_the_tables(spark, warehouse, messy_dir):
     assert not spark.catalog.tableExists("curated.kpi_maintenance")
 
 
+@pytest.mark.parametrize("report", REPORTS)
+def test_reports_on_a_stored_warehouse(spark, warehouse, messy_dir, tmp_path, report):
+    if report == "unknown_json_keys":
+        load_json(warehouse.raw, read_table(spark, messy_dir, STAGED_JSON))
+    output = str(tmp_path / "report")
+    assert main(["diagnose", warehouse.root, report, "--output", output]) == 0
+    definition = "staging_build" if report == "reconciliation" else report
+    assert_matches_definition(spark.read.parquet(output), messy_dir, definition)
+
+
+@pytest.mark.parametrize(
+    ("command", "definition"), [("faults", "typed_landing"), ("resent", "resent_files")]
+)
+def test_reports_on_deliveries(spark, data_root, tmp_path, command, definition):
+    staged, output = str(data_root / "sf0.01"), str(tmp_path / "report")
+    assert main([command, "--staged", staged, "--output", output]) == 0
+    assert not spark.read.parquet(output).isEmpty()
+    assert_matches_definition(spark.read.parquet(output), staged, definition)
+
+
 def test_the_question_across_layers_needs_only_its_four_feeds(spark, tmp_path, messy_dir):
     for feed in (FLIGHTS, GATES, TURNAROUNDS, EVENTS):
         shutil.copy(table_path(messy_dir, feed.table), tmp_path)
@@ -227,7 +248,9 @@ def test_command_line_from_landing_folder_to_dashboard(spark, tmp_path, messy, m
     assert_same_rows(spark.table("live.flight_status").select("flight_id"), reported)
 
     assert main(["check", root]) == 1
-    assert main(["dashboard", root, messy_dir]) == 0
+    assert main(["dashboard", root, messy_dir, "--role", masking.READ_ONLY]) == 0
+    shown = spark.table("dashboard.kpi_crew_utilization").select("crew_id")
+    assert_same_rows(shown, [(masking.MASK,)])
     assert main(["sql", root, "SELECT DISTINCT status FROM raw.load_history"]) == 0
     printed = capsys.readouterr().out
     assert "impacted_flights" in printed and "FAILED" in printed
