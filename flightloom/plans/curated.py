@@ -132,31 +132,29 @@ class _Refresh:
         if fact is OPERATIONS:
             self._replace_operations()
             return
-        gained = self._gained_facts(fact)
-        if fact.cluster_by:
-            # Clustering samples its input first, which would scan the whole feed a second time.
-            gained = materialize(gained, "gained-facts")
-        added = self.commit.append(fact.name, gained, fact.cluster_by)
+        added = self.commit.append(fact.name, self._gained_facts(fact), fact.cluster_by)
         if fact is schema.ASSIGNMENTS:
             counts = added.groupBy("crew_key").agg(F.count("*").alias("fact_rows"))
             self.commit.append(schema.CREW_FACT_COUNTS, counts)
 
     def _gained_facts(self, fact: Fact) -> DataFrame:
-        """The facts of new feed rows with old keys, and of any feed row with a new key.
+        """The facts of any feed row with a new key, and of new feed rows with only old keys.
 
-        A fact with several new keys counts under the first of them. New keys are joined first, so
-        the scan of the whole feed is cut down by a small table before anything is shuffled.
+        A fact with several new keys counts under the first of them.
         """
-        old = {dimension: self.commit.base.read(dimension.name) for dimension in fact.dimensions}
-        parts = [self._link(fact, self.new_rows(fact.feed), old)]
-        for place, dimension in enumerate(fact.dimensions):
-            keys = {
-                dimension: self.added[dimension],
-                **{earlier: old[earlier] for earlier in fact.dimensions[:place]},
-                **{later: self.commit.read(later.name) for later in fact.dimensions[place + 1 :]},
-            }
-            parts.append(self._link(fact, self.all_rows(fact.feed), keys))
-        return union_all(parts)
+        keys = {dimension: self.commit.read(dimension.name) for dimension in fact.dimensions}
+        parts = []
+        for dimension in fact.dimensions:
+            rows = self._rows_with_new_key(fact, dimension)
+            parts.append(self._link(fact, rows, keys | {dimension: self.added[dimension]}))
+            keys[dimension] = self.commit.base.read(dimension.name)
+        return union_all([*parts, self._link(fact, self.new_rows(fact.feed), keys)])
+
+    def _rows_with_new_key(self, fact: Fact, dimension: Dimension) -> DataFrame:
+        """The feed rows of any age that match a dimension's new rows, found in a single scan."""
+        new_ids = self.added[dimension].select(dimension.natural_id).distinct()
+        rows = self.all_rows(fact.feed, *fact.feed_columns)
+        return materialize(spread_join(rows, new_ids, dimension.natural_id, "left_semi"), "matches")
 
     def _replace_operations(self) -> None:
         """Work out anew the operations of each flight id with a new version or aircraft listing."""
