@@ -1,3 +1,10 @@
 """A flight-operations warehouse built from Spark DataFrame and Structured Streaming jobs."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The package's functions travel with their tasks, so executors do not need it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

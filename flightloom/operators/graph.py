@@ -16,34 +16,36 @@ from pyspark.sql import functions as F
 
 from flightloom.operators.frames import totals, union_all
 from flightloom.operators.skew import spread_join
-from flightloom.sources.scratch import materialize
+from flightloom.sources.scratch import job_scratch, materialize
 
-EDGES_PER_MERGE = 1_000_000
+EDGES_PER_MERGE = 500_000
 """The most edges that a task holds in memory while it looks for components."""
 
 MAX_LOCAL_EDGES = 250_000
 """Up to this many edges, PageRank iterates in memory rather than with a Spark job per step."""
 
 
+def component_roots(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For nodes 0 to ``size`` - 1, the least node that the edges ``(a, b)`` connect each one to."""
+    root = np.arange(size)
+    # Hook each edge's greater root under its lesser one, flatten the trees, and repeat.
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _local_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the node of least random priority that any one task sees it connected to."""
-    chunk_size = EDGES_PER_MERGE
 
-    # Nested functions travel with their tasks, so executors do not need this package installed.
     def merge(frames):
         chunk = pd.concat(frames)
         ends, nodes = pd.factorize(np.concatenate([chunk["a"], chunk["b"]]))
-        priority = pd.util.hash_array(nodes, hash_key=f"{seed:016d}")
+        priority = pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed))
         order = np.argsort(priority, kind="stable")
         a, b = np.argsort(order)[ends].reshape(2, -1)
-        # Nodes are now numbered by priority. Hook each edge's greater root under its lesser one,
-        # flatten the trees, and repeat until no edge spans two of them.
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        leader = order[root]
+        leader = order[component_roots(a, b, len(nodes))]
         return pd.DataFrame(
             {"node": nodes[order], "priority": priority[leader] / 2**64, "leader": nodes[leader]}
         )
@@ -53,46 +55,51 @@ def _local_leaders(edges: DataFrame, seed: int) -> DataFrame:
         for batch in batches:
             held.append(batch)
             size += len(batch)
-            if size >= chunk_size:
+            if size >= EDGES_PER_MERGE:
                 yield merge(held)
                 held, size = [], 0
         if size:
             yield merge(held)
 
-    proposals = edges.mapInPandas(merge_in_chunks, "node string, priority double, leader string")
+    kind = dict(edges.dtypes)["a"]
+    proposals = edges.mapInPandas(merge_in_chunks, f"node {kind}, priority double, leader {kind}")
     best = F.min(F.struct("priority", "leader"))["leader"]
     return proposals.groupBy("node").agg(best.alias("leader"))
 
 
-def _follow(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
-    """Replace the nodes in some columns with their leaders, where they have one."""
+def follow_leaders(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in some columns with their stored leaders, where they have one."""
     moved = rows
     for column in columns:
-        moved = spread_join(moved, leaders.toDF(column, "_leader"), column, "left", probe=rows)
+        moved = moved.join(leaders.toDF(column, "_leader"), column, "left")
         moved = moved.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
     return moved
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the string pairs ``(a, b)`` with a ``leader`` common to its component.
+    """Label each ``node`` of the pairs ``(a, b)`` with a ``leader`` common to its component.
 
-    Loops are ignored. Each pass merges nodes into leaders picked at random, which shrinks the graph
-    by a constant factor whatever its shape (Bögeholz, Brand and Todor, 2020). Passes repeat until
-    no edge is left, so there is no limit on the length of a chain.
+    Nodes are strings or integers. Loops and pairs with a null are ignored. Each pass merges nodes
+    into leaders picked at random, which shrinks the graph by a constant factor whatever its shape
+    (Bögeholz, Brand and Todor, 2020). Passes repeat until no edge is left, so there is no limit on
+    the length of a chain.
     """
     undirected = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    levels = []
-    while True:
-        edges = materialize(edges.where("a != b").select(*undirected).distinct(), "edges")
-        if edges.isEmpty():
-            break
-        levels.append(materialize(_local_leaders(edges, seed=len(levels)), "leaders"))
-        edges = _follow(edges, levels[-1], "a", "b")
-
-    labels = levels.pop() if levels else edges.toDF("node", "leader")
-    for level in reversed(levels):
-        labels = materialize(_follow(level, labels, "leader"), "labels")
-    return labels
+    with job_scratch(edges.sparkSession) as keep:
+        levels = []
+        while True:
+            edges = materialize(edges.where("a != b").select(*undirected).distinct(), "edges")
+            tasks = math.ceil(edges.count() / EDGES_PER_MERGE)
+            if not tasks:
+                break
+            leaders = _local_leaders(edges.coalesce(tasks), seed=len(levels))
+            levels.append(materialize(leaders, "leaders"))
+            edges = follow_leaders(edges, levels[-1], "a", "b")
+
+        labels = levels.pop() if levels else edges.toDF("node", "leader")
+        for level in reversed(levels):
+            labels = materialize(follow_leaders(level, labels, "leader"), "labels")
+        return keep(labels)
 
 
 def _rank_in_memory(links: DataFrame, tolerance: float, steps: int) -> DataFrame:

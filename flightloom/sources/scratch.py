@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,18 +16,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
 
-@cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="flightloom-")
-
-
 def _shared_folder(spark: SparkSession) -> str:
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return f"{configured.rstrip('/')}/flightloom"
-    if spark.sparkContext.master.startswith("local"):
-        return _local_folder()
-    raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
+    """The checkpoint folder, or else a folder in Spark's warehouse, which is shared as well."""
+    folder = (
+        spark.conf.get(CHECKPOINT_SETTING, None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/scratch"
+    )
+    return f"{folder.rstrip('/')}/flightloom"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -37,14 +31,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_job_folder.get() or _shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def _store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
-def job_scratch(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch tables made in a block when it ends. For jobs that store their results."""
+def job_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the scratch tables made in a block when it ends.
+
+    Yields a function that works like ``materialize``, for results that must outlive the block.
+    """
+    results = scratch_path(spark, "results")
     shared = Folder(spark, _shared_folder(spark))
     with shared.temporary_subfolder() as name:
         token = _job_folder.set(f"{shared.path}/{name}")
         try:
-            yield
+            yield lambda rows: _store(rows, f"{results}/{uuid.uuid4().hex}")
         finally:
             _job_folder.reset(token)
 
@@ -53,9 +56,8 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     """Compute ``rows`` once into a scratch table and read that back.
 
     Unlike a cache, the copy survives the loss of executors, so values that would differ if they
-    were computed again stay fixed. Its file size also tells Spark whether it may be broadcast.
+    were computed again stay fixed. Its file size also tells Spark whether it may be broadcast, and
+    adaptive execution can split the hot keys of a join with it, which it cannot do where the join
+    reuses the partitioning of an aggregation.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession, label), partition_by)
