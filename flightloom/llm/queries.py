@@ -5,10 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightloom.llm import language, quality, simhash, urls
+from flightloom.llm import (
+    bpe,
+    embeddings,
+    language,
+    licenses,
+    ngram_model,
+    packing,
+    quality,
+    repeats,
+    simhash,
+    urls,
+)
+from flightloom.llm.steps import in_waves, stored_steps
+from flightloom.llm.tokens import tokenizer_path
 from flightloom.operators.skew import across_cores
 from flightloom.sources.tables import table_path
 
+PACKING_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
+
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+ENCODING_WAVES = 4
+
 URL_RULES = (
     (urls.ALLOW, "com/"),
     (urls.BLOCK, "example.com/en/"),
@@ -17,12 +36,26 @@ URL_RULES = (
     (urls.BLOCK, "net/fr/"),
 )
 
+# The statements that a scan must always report.
+BASE_PHRASES = (
+    licenses.phrase("mit", "under the mit license"),
+    licenses.phrase("apache-2", "apache license version 2"),
+    licenses.phrase("cc-by-nc", "cc by nc"),
+)
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """A table of the data folder, split so that it occupies all cores."""
     return across_cores(spark.read.parquet(table_path(data_dir, table)))
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies among sequences of 4096 tokens."""
+    docs = read_corpus(spark, data_dir)
+    pieces = packing.cut_pieces(docs, tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def _held_out() -> Column:
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
     return fold.eqNullSafe(2).alias("held_out")
@@ -36,17 +69,75 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("doc_id", _held_out(), "lang_pred", "score")
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids, and of the text that they decode to."""
+    docs, tokenizer = read_corpus(spark, data_dir), tokenizer_path(BYTE_TOKENIZER)
+
+    def round_trip(some_docs: DataFrame) -> DataFrame:
+        digests = {
+            "n_tokens": F.size("ids").cast("long"),
+            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
+        }
+        encoded = bpe.encode_documents(some_docs, words).withColumns(digests)
+        decoded = bpe.decode_documents(encoded, pieces)
+        return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+    with stored_steps(spark) as keep:
+        words, pieces = bpe.build_word_table(docs, tokenizer), bpe.piece_table(spark, tokenizer)
+        return keep(in_waves(docs, round_trip, ENCODING_WAVES))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's repetition counts and compression ratios, and whether to keep it."""
     return quality.assess_quality(read_corpus(spark, data_dir))
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and group among those of its label, from a cosine of 0.98."""
+    return embeddings.group_near_embeddings(read_corpus(spark, data_dir, "embeddings"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint over three-word shingles, and its group within two bits."""
     return simhash.group_near_duplicates(read_corpus(spark, data_dir))
 
 
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a trigram model of the whole corpus predicts every document."""
+    docs = read_corpus(spark, data_dir)
+    with stored_steps(spark) as keep:
+        model = ngram_model.train_backoff_model(docs, order=3, leave_one_out=True)
+        return keep(ngram_model.score_documents(docs, model))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in 200-byte strings that occur again, and what is left."""
+    return repeats.find_repeats(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether ``URL_RULES`` allow or block every page, directly or through an alias."""
     pages = read_corpus(spark, data_dir, "pages")
     return urls.judge_urls(pages, urls.rule_table(spark, URL_RULES))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document states, and where it holds one of ``BASE_PHRASES``."""
+    signatures = (*BASE_PHRASES, *licenses.SIGNATURES)
+    base_labels = F.sort_array(F.array_distinct("pinned_matches.label"))
+    return licenses.scan_licenses(read_corpus(spark, data_dir), signatures).select(
+        "doc_id",
+        "n_words",
+        F.size("pinned_matches").cast("long").alias("n_base"),
+        F.array_min("pinned_matches.start").alias("first_word"),
+        F.array_max("pinned_matches.start").alias("last_word"),
+        F.array_join(base_labels, ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )

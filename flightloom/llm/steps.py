@@ -6,7 +6,9 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flightloom.operators.frames import union_all
 from flightloom.session import session_settings
 from flightloom.sources.scratch import job_scratch
 
@@ -18,6 +20,8 @@ _STEP_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing rather than sorting wherever each partition of one side proves this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
@@ -34,3 +38,14 @@ def stored_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFram
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_waves(docs: DataFrame, job: Callable[[DataFrame], DataFrame], waves: int) -> DataFrame:
+    """Run a per-document job on one share of all documents after another, and stack the results.
+
+    Each wave's shuffle files are freed before the next begins, which divides the peak of scratch
+    disk by ``waves``. The price is one more scan of the documents per wave.
+    """
+    wave = F.pmod(F.xxhash64("doc_id"), F.lit(waves))
+    with stored_steps(docs.sparkSession) as keep:
+        return union_all([keep(job(docs.where(wave == number))) for number in range(waves)])
