@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from flightloom.llm.batches import binary_array, flat_bytes, offsets_of, whole_groups
 from flightloom.llm.columns import doc_id
-from flightloom.llm.steps import shuffle_partitions, stored_steps
+from flightloom.llm.steps import stored_steps
 from flightloom.llm.tokens import encode_each, load_tokenizer, read_tokenizer
+from flightloom.session import shuffle_partitions
 
 # A word is white space and what follows it, up to the next white space or, after letters, a
 # punctuation mark. The tokenizer always cuts there too, whichever Unicode version either side has.

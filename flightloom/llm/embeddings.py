@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from flightloom.llm.batches import key_changes, offsets_of, run_starts, whole_groups
 from flightloom.llm.components import least_in_component
 from flightloom.llm.multi_index import MultiIndex
-from flightloom.llm.steps import shuffle_partitions, stored_steps
+from flightloom.llm.steps import stored_steps
+from flightloom.operators.frames import totals
 from flightloom.operators.graph import component_roots
+from flightloom.session import shuffle_partitions
 from flightloom.sources.scratch import materialize
 
 _UNINDEXED = -1
@@ -191,3 +193,34 @@ def group_near_embeddings(
             F.coalesce("first", "node").alias("component_id"),
         ).union(vectors.where(~_usable()).select("vec_id", F.lit(0), "vec_id"))
         return keep(result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
+
+
+def measure_recall(
+    vectors: DataFrame, groups: DataFrame, threshold: float = 0.98, every: int = 50
+) -> float | None:
+    """The share of true links that ``groups`` found for the rows whose id is divisible by ``every``.
+
+    Those queries are compared with all rows of their label by brute force, block against block.
+    The result is ``None`` if they have no link.
+    """
+    block_rows, same = 2048, ["label", "length"]
+    usable = vectors.where(_usable()).select("vec_id", "label", "embedding")
+    usable = usable.withColumn("length", F.size("embedding"))
+    is_query = F.col("vec_id") % every == 0
+    rows, queries = usable.agg(F.count("*"), F.count_if(is_query)).first()
+    blocks = {"across": queries // block_rows + 1, "down": rows // block_rows + 1}
+
+    def dealt(side: DataFrame, own: str, other: str):
+        placed = side.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(blocks[own])))
+        repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+        return repeated.groupBy(*same, *blocks)
+
+    def count_links(asking: pa.Table, asked: pa.Table) -> pa.Table:
+        sides = (_by_length(side["embedding"].combine_chunks()) for side in (asking, asked))
+        links = [(_unit(a) @ _unit(b).T >= threshold).sum() for (_, a), (_, b) in zip(*sides)]
+        return pa.table({"links": pa.array(links, pa.int64())})
+
+    asking = dealt(usable.where(is_query).toDF(*usable.columns), "across", "down")
+    pairs = asking.cogroup(dealt(usable, "down", "across")).applyInArrow(count_links, "links long")
+    true = pairs.agg(*totals("links")).first()[0] - queries
+    return groups.where(is_query).agg(*totals("n_links")).first()[0] / true if true else None

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from flightloom.llm.batches import flat_bytes, run_starts, text_batches
 from flightloom.llm.columns import doc_id, text_bytes
-from flightloom.llm.steps import shuffle_partitions, stored_steps
+from flightloom.llm.steps import stored_steps
 from flightloom.operators.frames import totals, union_all
+from flightloom.session import shuffle_partitions
 from flightloom.sources.scratch import materialize
 
 COMMON_WORDS = 2**18

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from flightloom.llm.batches import binary_array, expand, offsets_of, text_batches
 from flightloom.llm.columns import doc_id
 from flightloom.llm.pack_plan import Pattern, plan_patterns
-from flightloom.llm.steps import shuffle_partitions, stored_steps
+from flightloom.llm.steps import stored_steps
 from flightloom.llm.tokens import WordEncoder, read_tokenizer
+from flightloom.session import shuffle_partitions
 
 SEQUENCE_TOKENS = 4096
 

@@ -37,7 +37,8 @@ from flightloom.llm.batches import (
 )
 from flightloom.llm.columns import document_key, text_bytes
 from flightloom.llm.run_index import RunLengthIndex
-from flightloom.llm.steps import shuffle_partitions, stored_steps
+from flightloom.llm.steps import stored_steps
+from flightloom.session import shuffle_partitions
 from flightloom.sources.scratch import materialize
 
 INDEX_BYTES = 2**18

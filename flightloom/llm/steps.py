@@ -35,11 +35,6 @@ def stored_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFram
         yield keep
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def in_waves(docs: DataFrame, job: Callable[[DataFrame], DataFrame], waves: int) -> DataFrame:
     """Run a per-document job on one share of all documents after another, and stack the results.
 
