@@ -193,8 +193,20 @@ def _long_matches(segments: DataFrame, window: int) -> DataFrame:
     return shards.sortWithinPartitions("anchor").mapInArrow(mark_long_matches, schema)
 
 
-def _repeated_ranges(texts: DataFrame, window: int, anchors: Sequence[int]) -> DataFrame:
-    """Ranges ``(source, start, end)`` that together cover exactly the repeated windows.
+def _merge_ranges(ranges: pa.Array) -> pa.Array:
+    """Turn each sorted list of ranges into the maximal runs that it covers."""
+    rows, _ = expand(ranges.value_lengths().to_numpy())
+    starts, ends = (field.to_numpy() for field in ranges.flatten().flatten())
+    # Shifting each list past the one before lets one running maximum serve all of them.
+    reach = np.maximum.accumulate(ends + (rows << 32))
+    firsts = np.flatnonzero(starts + (rows << 32) > np.append(-1, reach[:-1]))
+    runs = [starts[firsts], np.maximum.reduceat(ends, firsts)]
+    offsets = rows[firsts].searchsorted(np.arange(len(ranges) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(runs, ["start", "end"]))
+
+
+def _repeated_spans(texts: DataFrame, window: int, anchors: Sequence[int]) -> DataFrame:
+    """For each ``source`` with a repeated window, the maximal ``spans`` that such windows cover.
 
     ``texts`` has a ``source`` key, the bytes of its ``text``, and how many ``copies`` it stands for.
     """
@@ -203,37 +215,25 @@ def _repeated_ranges(texts: DataFrame, window: int, anchors: Sequence[int]) -> D
     segments = materialize(_distinct_segments(places, texts), "segments")
     crowded = segments.where("crowded").select(F.col("digest").alias("source"), "copies", "text")
     if longer and crowded.count():
-        marks = _long_matches(segments.where("NOT crowded"), window)
-        marks = marks.union(_repeated_ranges(crowded, window, longer))
+        inner = _repeated_spans(crowded, window, longer).select("source", F.inline_outer("spans"))
+        marks = _long_matches(segments.where("NOT crowded"), window).union(inner)
     else:
         marks = _long_matches(segments, window)
     marks = materialize(marks, "marks").toDF("digest", "from", "to")
-    ends = ((F.col("start") + F.col(end)) for end in ("from", "to"))
-    return places.join(marks, "digest").select("source", *ends).toDF("source", "start", "end")
-
-
-def _merge_ranges(ranges: pa.Array) -> pa.Array:
-    """Turn each sorted list of ranges into the maximal runs that it covers."""
-    rows, _ = expand(ranges.value_lengths().to_numpy())
-    starts, ends = (field.to_numpy() for field in ranges.flatten().flatten())
-    # Shifting each list past the one before lets one running maximum serve all of them.
-    reach = np.maximum.accumulate(ends + (rows << 32))
-    firsts = np.flatnonzero(starts + (rows << 32) > np.append(-1, reach[:-1]))
-    runs = [starts[firsts], np.maximum.reduceat(ends, firsts)]
-    offsets = rows[firsts].searchsorted(np.arange(len(ranges) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(runs, ["start", "end"]))
+    at = F.col("start")
+    placed = F.struct((at + F.col("from")).alias("start"), (at + F.col("to")).alias("end"))
+    merge = F.arrow_udf(_merge_ranges, "array<struct<start: long, end: long>>")
+    ranges = places.join(marks, "digest").groupBy("source").agg(F.collect_set(placed).alias("all"))
+    return ranges.select("source", merge(F.sort_array("all")).alias("spans"))
 
 
 def _with_spans(docs: DataFrame, window: int) -> DataFrame:
     """Each ``row`` of ``docs`` without its text, the bytes of that ``text``, and its ``spans``."""
     anchors = sorted({max(window // 4, 1), window - window // 8, window})
     source = document_key().alias("source")
-    merge = F.arrow_udf(_merge_ranges, "array<struct<start: long, end: long>>")
     with stored_steps(docs.sparkSession) as keep:
         texts = docs.select(source, F.lit(1).alias("copies"), text_bytes())
-        ranges = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges")
-        found = _repeated_ranges(texts, window, anchors).groupBy("source").agg(ranges)
-        found = keep(found.select("source", merge("ranges").alias("spans")))
+        found = keep(_repeated_spans(texts, window, anchors))
     rows = docs.select(source, F.struct("*").dropFields("text").alias("row"), F.col("text"))
     joined = rows.join(found, "source", "left")
     return joined.select("row", "text", F.coalesce("spans", F.array()).alias("spans"))
