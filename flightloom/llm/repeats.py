@@ -42,7 +42,10 @@ from flightloom.session import shuffle_partitions
 from flightloom.sources.scratch import materialize
 
 INDEX_BYTES = 2**18
-"""How many bytes of segments a task indexes at once. An anchor with twice as many is crowded."""
+"""How many bytes of segments a task indexes at once."""
+
+CROWDED_FROM = 128
+"""An anchor is crowded if it has more places than this, or than would fit one index."""
 
 _HASH_BLOCK = 2**15
 _HASH_BASE = 0x9E3779B97F4A7C15
@@ -128,13 +131,14 @@ def _segment_places(texts: DataFrame, window: int, anchor: int) -> DataFrame:
 
 def _shared_places(texts: DataFrame, window: int, anchor: int) -> DataFrame:
     """The places of the segments whose anchor occurs again, and whether it is ``crowded``."""
+    most_places = min(CROWDED_FROM, INDEX_BYTES // window)
     with stored_steps(texts.sparkSession) as keep:
         places = materialize(_segment_places(texts, window, anchor), "places")
         shared = (
             places.groupBy("anchor")
             .agg(F.sum("copies").alias("n"))
             .where("n > 1")
-            .select("anchor", (F.col("n") * window > INDEX_BYTES).alias("crowded"))
+            .select("anchor", (F.col("n") > most_places).alias("crowded"))
         )
         return keep(places.join(materialize(shared, "anchors"), "anchor"))
 
