@@ -21,25 +21,26 @@ _TERMINATOR = 0
 
 def _suffix_array(symbols: np.ndarray, remaining: np.ndarray) -> np.ndarray:
     """Sort suffixes by prefix doubling. Each ends at its terminator, and ties go by position."""
-    size = len(symbols)
+    size, longest = len(symbols), remaining.max()
     place_bits = (size - 1).bit_length()
-    places, ranks, depth = np.arange(size, dtype=np.uint64), symbols.astype(np.uint32), 1
+    places, ranks, depth = np.arange(size, dtype=np.uint32), symbols.astype(np.uint32), 1
+    keys, order = np.empty((2, size), np.uint64)
     while True:
         rank_bits = max(int(ranks.max()).bit_length(), 1)
         fields = (64 - place_bits) // rank_bits
-        keys = ranks.astype(np.uint64)
+        keys[:] = ranks
         for shift in range(depth, min(fields * depth, size), depth):
             keys <<= rank_bits
             keys[:-shift] |= ranks[shift:] * (remaining[:-shift] > shift)
         keys <<= place_bits
         keys |= places
         keys.sort()
-        order = (keys & (2**place_bits - 1)).view(np.int64)
+        suffixes = np.bitwise_and(keys, 2**place_bits - 1, out=order).view(np.int64)
         depth *= fields
-        if depth >= remaining.max():
-            return order
+        if depth >= longest:
+            return suffixes
         keys >>= place_bits
-        ranks[order[1:]] = np.cumsum(keys[1:] != keys[:-1], dtype=np.uint32)
+        ranks[suffixes[1:]] = np.cumsum(keys[1:] != keys[:-1], dtype=np.uint32)
 
 
 def _common_prefixes(symbols: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -54,43 +55,59 @@ def _common_prefixes(symbols: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.nd
     return lengths
 
 
+class _RunStarts:
+    """The first rows of all runs as a bit vector, which tells a row's run in constant time."""
+
+    def __init__(self, starts: np.ndarray, rows: int):
+        flags = np.zeros(-(-rows // 64) * 64, bool)
+        flags[starts] = True
+        self._words = np.packbits(flags, bitorder="little").view("<u8")
+        self._before = offsets_of(np.bitwise_count(self._words)) - 1
+
+    def run_of(self, rows: np.ndarray) -> np.ndarray:
+        words, later_bits = rows >> 6, (~rows & 63).view(np.uint64)
+        return self._before[words] + np.bitwise_count(self._words[words] << later_bits)
+
+
 @dataclass(frozen=True)
 class RunLengthIndex:
-    """The runs of the transform of some segments, whose first rows are the segments' terminators."""
+    """The runs of the transform of some segments, whose first rows are the segments' terminators.
+
+    ``runs`` has five numbers per run: its first and its last row; how far a step back in the text
+    moves its rows; and how far, after that step, the first row agrees with the row above it and the
+    last row with the row below it.
+    """
 
     segment_offsets: np.ndarray
-    run_offsets: np.ndarray
-    """The first row of each run, and then the number of rows."""
-    run_targets: np.ndarray
-    """The row that a step back in the text leads to from a run's first row."""
-    match_above: np.ndarray
-    """How far that target agrees with the row above it."""
-    match_below: np.ndarray
-    """How far the target of the run's last row agrees with the row below it."""
+    starts: _RunStarts
+    runs: np.ndarray
 
     @classmethod
     def build(cls, data: np.ndarray, offsets: np.ndarray) -> RunLengthIndex:
         """Index the byte segments ``data[offsets[i]:offsets[i + 1]]``."""
-        symbols = np.insert(data.astype(np.uint16) + 1, offsets[1:], _TERMINATOR)
+        # Numbering only the bytes that occur lets the first round of sorting see more of them.
+        alphabet = np.cumsum(np.bincount(data) > 0, dtype=np.uint16)
+        symbols = np.insert(alphabet[data], offsets[1:], _TERMINATOR)
         if len(symbols) > MAX_SYMBOLS:
             raise ValueError(f"One index holds at most {MAX_SYMBOLS} symbols.")
         terminators = np.flatnonzero(symbols == _TERMINATOR)
         remaining = np.repeat(terminators, np.diff(offsets) + 1) - np.arange(len(symbols))
         before = _suffix_array(symbols, remaining.astype(np.int32)) - 1
         before[before < 0] = len(symbols) - 1
-        transform = symbols[before]
 
-        runs = np.append(run_starts(transform), len(symbols))
-        by_symbol = np.argsort(transform[runs[:-1]], kind="stable")
-        first_samples, last_samples = before[runs[by_symbol]], before[runs[by_symbol + 1] - 1]
+        firsts = run_starts(symbols[before])
+        lasts = np.append(firsts[1:], len(symbols)) - 1
+        by_symbol = np.argsort(symbols[before[firsts]], kind="stable")
+        first_samples, last_samples = before[firsts[by_symbol]], before[lasts[by_symbol]]
         # A step back keeps the rows of a run together, and puts it below the previous run of its
         # symbol. So new neighbours meet only at run ends, where the samples locate their texts.
         seams = _common_prefixes(symbols, last_samples[:-1], first_samples[1:])
-        targets, above, below = np.zeros((3, len(by_symbol)), np.int32)
-        targets[by_symbol] = offsets_of(np.diff(runs)[by_symbol])[:-1]
+        targets, above, below = np.zeros((3, len(firsts)), np.int32)
+        targets[by_symbol] = offsets_of((lasts - firsts + 1)[by_symbol])[:-1]
         above[by_symbol[1:]] = seams
         below[by_symbol[:-1]] = seams
-        return cls(offsets, runs.astype(np.int32), targets, above, below)
+        runs = np.stack([firsts, lasts, targets - firsts, above, below], axis=1, dtype=np.int32)
+        return cls(offsets, _RunStarts(firsts, len(symbols)), runs)
 
     def matching_statistics(self) -> np.ndarray:
         """For each byte, the length of the longest string from there that also starts elsewhere.
@@ -100,18 +117,17 @@ class RunLengthIndex:
         simply grow by one (Giuliani, Romana and Rossi, 2022). The text is not needed.
         """
         lengths = np.diff(self.segment_offsets)
-        rows = np.argsort(-lengths, kind="stable").astype(np.int32)
+        rows = np.argsort(-lengths, kind="stable")
         ends = self.segment_offsets[rows + 1]
         above = below = np.zeros(len(rows), np.int32)
         statistics = np.zeros(self.segment_offsets[-1], np.int32)
         unfinished = len(rows) - np.cumsum(np.bincount(lengths))[:-1]
         for step, count in enumerate(unfinished, start=1):
             rows = rows[:count]
-            runs = self.run_offsets.searchsorted(rows, "right") - 1
-            depth = rows - self.run_offsets[runs]
-            at_run_end = rows + 1 == self.run_offsets[runs + 1]
-            above = np.where(depth == 0, self.match_above[runs], above[:count] + 1)
-            below = np.where(at_run_end, self.match_below[runs], below[:count] + 1)
-            rows = self.run_targets[runs] + depth
+            run = self.runs.take(self.starts.run_of(rows), axis=0)
+            first, last, move, seam_above, seam_below = run.T
+            above = np.where(rows == first, seam_above, above[:count] + 1)
+            below = np.where(rows == last, seam_below, below[:count] + 1)
+            rows = rows + move
             statistics[ends[:count] - step] = np.maximum(above, below)
         return statistics

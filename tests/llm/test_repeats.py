@@ -36,7 +36,7 @@ def test_matching_statistics(segments):
 
 def test_copies_add_no_runs():
     segment = prose(1, 50).encode()
-    assert len(index_of([segment] * 100).run_targets) == len(index_of([segment]).run_targets)
+    assert len(index_of([segment] * 100).runs) == len(index_of([segment]).runs)
 
 
 def assert_exact(spark, rows, window):
