@@ -7,6 +7,7 @@ are joined back by a bounded broadcast, so no hot word is ever shuffled, and the
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 
 from flightloom.llm.batches import binary_array, flat_bytes, offsets_of, whole_groups
 from flightloom.llm.columns import doc_id
-from flightloom.llm.steps import stored_steps
+from flightloom.llm.steps import in_waves, stored_steps
 from flightloom.llm.tokens import encode_each, load_tokenizer, read_tokenizer
-from flightloom.session import shuffle_partitions
+from flightloom.session import session_settings, shuffle_partitions
 
 # A word is white space and what follows it, up to the next white space or, after letters, a
 # punctuation mark. The tokenizer always cuts there too, whichever Unicode version either side has.
@@ -30,6 +31,13 @@ COMMON_WORD_BYTES = 64
 
 _RUN_WORDS = 1024
 
+# Rows of single words or tokens are tiny. Unless batches are limited by rows alone, Spark measures
+# the whole batch after each of them, which costs ten times as much as all other work.
+TOKEN_ROW_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "100000",
+}
+
 
 @dataclass(frozen=True)
 class WordTable:
@@ -105,6 +113,8 @@ def encode_documents(docs: DataFrame, table: WordTable) -> DataFrame:
     ``table`` must have been built from documents that include these. Rows equal in ``doc_id`` and
     ``text`` are one document and give one row, and a null id is an id like any other. A null or
     empty text has no ids. Other columns are ignored, and no rows give no rows.
+
+    The result is lazy and is best computed under ``TOKEN_ROW_SETTINGS``, as ``encode_corpus`` does.
     """
     document = ["doc_id", "checksum"]
     words = docs.select(
@@ -165,6 +175,8 @@ def decode_documents(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
     The vocabulary is broadcast, so a row's pieces stay together and in order, and nothing is
     shuffled. Special tokens are spelled out, unknown and null ids are skipped, broken UTF-8 becomes
     U+FFFD, and null or empty ids give an empty text. Other columns, at least one, travel along.
+
+    The result is lazy and is best computed under ``TOKEN_ROW_SETTINGS``, as ``decode_corpus`` does.
     """
     others = F.struct("*").dropFields("ids", "text").alias("row")
     tokens = encoded.select(others, F.posexplode_outer("ids").alias("position", "id"))
@@ -175,3 +187,27 @@ def decode_documents(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
     )
     schema = tokens.select("row", F.lit("").alias("text")).schema.toNullable()
     return spelled.mapInArrow(_join_pieces, schema).select("row.*", "text")
+
+
+def encode_corpus(
+    docs: DataFrame,
+    tokenizer_file: str,
+    waves: int = 4,
+    then: Callable[[DataFrame], DataFrame] = lambda encoded: encoded,
+) -> DataFrame:
+    """Build the word table, run ``encode_documents`` ``in_waves``, and store the result.
+
+    ``then`` may turn each wave's rows into whatever should be stored instead of the ids.
+    """
+    spark = docs.sparkSession
+    with stored_steps(spark) as keep:
+        table = build_word_table(docs, tokenizer_file)
+        with session_settings(spark, TOKEN_ROW_SETTINGS):
+            return in_waves(docs, lambda some: keep(then(encode_documents(some, table))), waves)
+
+
+def decode_corpus(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Run ``decode_documents`` and store the result."""
+    spark = encoded.sparkSession
+    with stored_steps(spark) as keep, session_settings(spark, TOKEN_ROW_SETTINGS):
+        return keep(decode_documents(encoded, piece_table(spark, tokenizer_file)))

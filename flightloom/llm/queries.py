@@ -17,7 +17,7 @@ from flightloom.llm import (
     simhash,
     urls,
 )
-from flightloom.llm.steps import in_waves, stored_steps
+from flightloom.llm.steps import stored_steps
 from flightloom.llm.tokens import tokenizer_path
 from flightloom.operators.skew import across_cores
 from flightloom.sources.tables import table_path
@@ -26,7 +26,6 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
-ENCODING_WAVES = 4
 
 URL_RULES = (
     (urls.ALLOW, "com/"),
@@ -71,20 +70,18 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids, and of the text that they decode to."""
-    docs, tokenizer = read_corpus(spark, data_dir), tokenizer_path(BYTE_TOKENIZER)
+    tokenizer = tokenizer_path(BYTE_TOKENIZER)
+    pieces = bpe.piece_table(spark, tokenizer)
 
-    def round_trip(some_docs: DataFrame) -> DataFrame:
+    def digest_and_decode(encoded: DataFrame) -> DataFrame:
         digests = {
             "n_tokens": F.size("ids").cast("long"),
             "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
         }
-        encoded = bpe.encode_documents(some_docs, words).withColumns(digests)
-        decoded = bpe.decode_documents(encoded, pieces)
+        decoded = bpe.decode_documents(encoded.withColumns(digests), pieces)
         return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
-    with stored_steps(spark) as keep:
-        words, pieces = bpe.build_word_table(docs, tokenizer), bpe.piece_table(spark, tokenizer)
-        return keep(in_waves(docs, round_trip, ENCODING_WAVES))
+    return bpe.encode_corpus(read_corpus(spark, data_dir), tokenizer, then=digest_and_decode)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,9 +38,8 @@ def stored_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFram
 def in_waves(docs: DataFrame, job: Callable[[DataFrame], DataFrame], waves: int) -> DataFrame:
     """Run a per-document job on one share of all documents after another, and stack the results.
 
-    Each wave's shuffle files are freed before the next begins, which divides the peak of scratch
-    disk by ``waves``. The price is one more scan of the documents per wave.
+    The job stores its result within ``stored_steps``, so each wave's shuffle files are freed before
+    the next begins. That divides the peak of scratch disk by ``waves``, for one more scan each.
     """
     wave = F.pmod(F.xxhash64("doc_id"), F.lit(waves))
-    with stored_steps(docs.sparkSession) as keep:
-        return union_all([keep(job(docs.where(wave == number))) for number in range(waves)])
+    return union_all([job(docs.where(wave == number)) for number in range(waves)])

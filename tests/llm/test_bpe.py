@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
-from flightloom.llm.bpe import build_word_table, decode_documents, encode_documents, piece_table
+from flightloom.llm.bpe import build_word_table, decode_corpus, encode_documents, piece_table
 from flightloom.llm.queries import BYTE_TOKENIZER, PACKING_TOKENIZER, bpe_round_trip, read_corpus
 from flightloom.llm.tokens import tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -45,7 +45,7 @@ def test_any_ids_decode_as_in_the_library(spark, file, library):
     lists += [list(range(0, 50_257, 5)), [50_256, 64, 99_999], None]
     encoded = frame(spark, "row int, ids array<int>", [*enumerate(lists), (None, [64, None, 65])])
     expected = [(n, library.decode(ids or [], False)) for n, ids in enumerate(lists)]
-    assert_same_rows(decode_documents(encoded, piece_table(spark, file)), [*expected, (None, "ab")])
+    assert_same_rows(decode_corpus(encoded, file), [*expected, (None, "ab")])
 
 
 def test_the_sample_corpus_survives_the_round_trip(spark, data_root, library):
