@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.llm.batches import flat_bytes, run_starts, text_batches
+from flightloom.llm.batches import offsets_of, run_starts, text_batches
 from flightloom.llm.columns import doc_id, text_bytes
 from flightloom.llm.steps import stored_steps
 from flightloom.operators.frames import totals, union_all
@@ -37,8 +37,8 @@ SHARD_TEXT_BYTES = 2**23
 """A task merges the counts of about as many n-grams as so much text holds."""
 
 _BATCH_BYTES = 2**20
-_BASE, _MIXER = 0x9E3779B97F4A7C15, 0x2545F4914F6CDD1D
-_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
+_MIXER = 0x2545F4914F6CDD1D
+_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(8)] + [-1])
 
 
 class _Ngrams(NamedTuple):
@@ -57,24 +57,30 @@ def _ngram_hash(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def _spellings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each word's bytes, which are read eight at a time."""
+    eight_from = np.ndarray(len(data) - 7, "<i8", data, strides=1)
+    spellings = eight_from[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+    longer, read = np.flatnonzero(lengths > 8), 8
+    while len(longer):
+        left = lengths[longer] - read
+        more = eight_from[starts[longer] + read] & _LOW_BYTES[np.minimum(left, 8)]
+        spellings[longer] = _ngram_hash(spellings[longer], read) ^ more
+        longer, read = longer[left > 8], read + 8
+    return spellings
+
+
 def _words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Ngrams]]:
     """Small batches, each with its words, which are runs of anything but ASCII white space."""
-    powers = inverse_powers = np.zeros(0, np.uint64)
     for batch in text_batches(batches, _BATCH_BYTES):
-        data, offsets = flat_bytes(batch["text"])
-        data = np.insert(data, offsets, ord(" "))
-        if len(data) > len(powers):
-            powers, inverse_powers = (
-                np.cumprod(np.full(len(data) * 9 // 8, base, np.uint64))
-                for base in (_BASE, pow(_BASE, -1, 2**64))
-            )
-        in_word = _IN_WORD.take(data)
+        texts = batch["text"].to_pylist()
+        data = np.frombuffer(b" ".join([b"", *texts, b" " * 8]), np.uint8)
+        in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
         before, last = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
-        sums = np.cumsum(data * powers[: len(data)])
-        spelling = ((sums[last] - sums[before]) * inverse_powers[before]).view(np.int64)
-        counts = np.diff(before.searchsorted(offsets + np.arange(len(offsets))))
+        counts = np.diff(before.searchsorted(offsets_of([len(text) + 1 for text in texts])))
         rows, lengths = np.repeat(np.arange(len(batch), dtype=np.int32), counts), last - before
-        yield batch, _Ngrams(rows, _ngram_hash(lengths, spelling), lengths, spelling)
+        spellings = _spellings(data, before + 1, lengths)
+        yield batch, _Ngrams(rows, _ngram_hash(lengths, spellings), lengths, spellings)
 
 
 def _ngrams(words: _Ngrams, order: int) -> list[_Ngrams]:
