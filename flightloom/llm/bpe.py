@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from flightloom.llm.batches import binary_array, flat_bytes, offsets_of, whole_groups
 from flightloom.llm.columns import doc_id
+from flightloom.llm.frequent import commonest
 from flightloom.llm.steps import in_waves, stored_steps
 from flightloom.llm.tokens import encode_each, load_tokenizer, read_tokenizer
 from flightloom.session import session_settings, shuffle_partitions
@@ -78,20 +79,7 @@ def build_word_table(
         counts = docs.select(F.explode(_words()).alias("word")).groupBy("word").count()
         words = keep(counts.mapInArrow(encode_words, "word string, count long, ids array<int>"))
         short = words.where(F.octet_length("word") <= COMMON_WORD_BYTES)
-        common = short.where(F.col("count") > _count_to_beat(short, common_words))
-        return WordTable(words.drop("count"), keep(common.drop("count")))
-
-
-def _count_to_beat(words: DataFrame, places: int) -> int:
-    """The least count that at most ``places`` words exceed.
-
-    N occurrences can make only about the square root of 2N different counts, so few rows come back.
-    """
-    for count, size in sorted(words.groupBy(F.col("count").alias("n")).count().collect())[::-1]:
-        places -= size
-        if places < 0:
-            return count
-    return 0
+        return WordTable(words.drop("count"), keep(commonest(short, common_words).drop("count")))
 
 
 def _run_starts(batch: pa.RecordBatch) -> np.ndarray:

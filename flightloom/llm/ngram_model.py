@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 
 from flightloom.llm.batches import offsets_of, run_starts, text_batches
 from flightloom.llm.columns import doc_id, text_bytes
+from flightloom.llm.frequent import commonest
 from flightloom.llm.steps import stored_steps
 from flightloom.operators.frames import totals, union_all
 from flightloom.session import shuffle_partitions
 from flightloom.sources.scratch import materialize
 
-COMMON_WORDS = 2**18
-"""The gains of at most so many of the commonest words are broadcast, and not joined."""
+COMMON_NGRAMS = 2**19
+"""The gains of at most so many of the commonest n-grams are broadcast, and not joined."""
 
 SHARD_TEXT_BYTES = 2**23
 """A task merges the counts of about as many n-grams as so much text holds."""
@@ -208,55 +209,53 @@ def train_backoff_model(
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
-    return hashes >> 32 & (4 * COMMON_WORDS - 1)
+    return hashes >> 32 & (4 * COMMON_NGRAMS - 1)
 
 
-def _common_words(model: BackoffModel) -> Broadcast:
-    """The hashes and gains of common words by ``_slot``. A word that loses its slot is joined."""
-    words = model.tables[0]
-    # At most COMMON_WORDS words can each make up more than that share of the corpus.
-    share = F.exp("score") * COMMON_WORDS > 1
-    common = words.where(share).toArrow().sort_by([("count", "ascending"), ("ngram", "ascending")])
-    hashes, gains = np.full(4 * COMMON_WORDS, -1), np.zeros(4 * COMMON_WORDS, np.float32)
+def _common_ngrams(ngrams: DataFrame) -> Broadcast:
+    """The hashes and gains of common n-grams by ``_slot``. One that loses its slot is joined."""
+    common = commonest(ngrams, COMMON_NGRAMS).select("ngram", "count", "gain").toArrow()
+    common = common.sort_by("count")
+    hashes, gains = np.full(4 * COMMON_NGRAMS, -1), np.zeros(4 * COMMON_NGRAMS, np.float32)
     slots = _slot(common["ngram"].to_numpy())
     hashes[slots], gains[slots] = common["ngram"].to_numpy(), common["gain"].to_numpy()
-    return words.sparkSession.sparkContext.broadcast((hashes, gains))
+    return ngrams.sparkSession.sparkContext.broadcast((hashes, gains))
 
 
 def _base_scores(texts: DataFrame, model: BackoffModel, common: Broadcast) -> DataFrame:
-    """Each document's ``n_words``, and its ``log_score`` if only the common words were known."""
+    """Each document's ``n_words``, and its ``log_score`` if only the common n-grams were known."""
     order, log_backoff, log_unknown = len(model.tables), model.log_backoff, model.log_unknown
 
-    def score_common_words(batches):
+    def score_common_ngrams(batches):
         hashes, gains = common.value
         for batch, words in _words(batches):
-            slots, sizes = _slot(words.ngram), np.bincount(words.row, minlength=len(batch))
-            gain = np.bincount(words.row, gains[slots] * (hashes[slots] == words.ngram), len(batch))
-            penalties = sum(np.maximum(sizes - shorter, 0) for shorter in range(order))
-            score = sizes * log_unknown + penalties * log_backoff + gain
+            sizes = np.bincount(words.row, minlength=len(batch))
+            score = sizes * log_unknown
+            for rows, ngrams, _, _ in _ngrams(words, order):
+                known = np.flatnonzero(hashes[_slot(ngrams)] == ngrams)
+                score += np.bincount(rows, minlength=len(batch)) * log_backoff
+                score += np.bincount(rows[known], gains[_slot(ngrams[known])], len(batch))
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": sizes, "log_score": score})
 
-    return texts.mapInArrow(score_common_words, "doc_id long, n_words long, log_score double")
+    return texts.mapInArrow(score_common_ngrams, "doc_id long, n_words long, log_score double")
 
 
 def _exploded(texts: DataFrame, order: int, wave: _Wave, common: Broadcast) -> DataFrame:
-    """One row of ``doc_id`` and ``ngram`` for each n-gram of a wave that is not a common word."""
+    """One row of ``doc_id`` and ``ngram`` for each n-gram of a wave that is not a common one."""
 
     def explode_ngrams(batches):
         common_hashes, _ = common.value
         for batch, words in _words(batches):
-            for ngrams in _ngrams(words, order):
-                chosen = np.flatnonzero(wave.holds(ngrams.ngram))
-                if ngrams is words:
-                    hashes = words.ngram[chosen]
-                    chosen = chosen[common_hashes[_slot(hashes)] != hashes]
-                ids = batch["doc_id"].take(ngrams.row[chosen])
-                yield pa.record_batch({"doc_id": ids, "ngram": ngrams.ngram[chosen]})
+            for rows, hashes, _, _ in _ngrams(words, order):
+                chosen = np.flatnonzero(wave.holds(hashes))
+                chosen = chosen[common_hashes[_slot(hashes[chosen])] != hashes[chosen]]
+                ids = batch["doc_id"].take(rows[chosen])
+                yield pa.record_batch({"doc_id": ids, "ngram": hashes[chosen]})
 
     return texts.mapInArrow(explode_ngrams, "doc_id long, ngram long")
 
 
-def score_documents(docs: DataFrame, model: BackoffModel, waves: int = 5) -> DataFrame:
+def score_documents(docs: DataFrame, model: BackoffModel, waves: int = 3) -> DataFrame:
     """``doc_id``, ``n_words``, the natural ``log_score`` of the whole text, and its ``perplexity``.
 
     Backoff scores are not probabilities, so the perplexity only ranks documents: lower is more like
@@ -265,7 +264,8 @@ def score_documents(docs: DataFrame, model: BackoffModel, waves: int = 5) -> Dat
     no rows.
     """
     texts, order = docs.select(doc_id(), text_bytes()), len(model.tables)
-    gains, common = union_all(model.tables).select("ngram", "gain"), _common_words(model)
+    ngrams = union_all(model.tables)
+    gains, common = ngrams.select("ngram", "gain"), _common_ngrams(ngrams)
     with stored_steps(docs.sparkSession) as keep:
         parts = [_base_scores(texts, model, common)]
         for wave in (_Wave(number, waves) for number in range(waves)):
