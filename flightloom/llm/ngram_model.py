@@ -34,8 +34,8 @@ from flightloom.sources.scratch import materialize
 COMMON_NGRAMS = 2**19
 """The gains of at most so many of the commonest n-grams are broadcast, and not joined."""
 
-SHARD_TEXT_BYTES = 2**23
-"""A task merges the counts of about as many n-grams as so much text holds."""
+SHARD_NGRAMS = 2**21
+"""A task merges the counts of at most about so many n-grams at once."""
 
 _BATCH_BYTES = 2**20
 _MIXER = 0x2545F4914F6CDD1D
@@ -157,15 +157,6 @@ class BackoffModel:
     log_unknown: float
 
 
-def _corpus_size(texts: DataFrame) -> tuple[int, int]:
-    def measure(batches):
-        for batch, words in _words(batches):
-            yield pa.record_batch({"words": [len(words.row)], "bytes": [batch.nbytes]})
-
-    sizes = texts.select("text").mapInArrow(measure, "words long, bytes long")
-    return sizes.agg(*totals("words", "bytes")).first()
-
-
 def train_backoff_model(
     docs: DataFrame,
     order: int = 3,
@@ -180,9 +171,7 @@ def train_backoff_model(
     once, with one more penalty. Null texts are empty, and repeated rows count again.
     """
     spark, texts, discount = docs.sparkSession, docs.select(text_bytes()), int(leave_one_out)
-    words, size = _corpus_size(texts)
-    log_backoff, log_unknown = math.log(backoff), -math.log(max(words - discount, 1))
-    shards = max(shuffle_partitions(spark), math.ceil(size / SHARD_TEXT_BYTES))
+    log_backoff = math.log(backoff)
 
     def scored(length: int, shorter: DataFrame) -> DataFrame:
         with stored_steps(spark) as keep:
@@ -197,9 +186,13 @@ def train_backoff_model(
         return ngrams.select("ngram", "count", "score", gain)
 
     with stored_steps(spark) as keep:
-        unigrams = _count(texts, 1, _Wave(0, 1), shards, discount)
+        vocabulary = materialize(_count(texts, 1, _Wave(0, 1), shuffle_partitions(spark), 0), "words")
+        (words,) = vocabulary.agg(*totals("count")).first()
+        log_unknown = -math.log(max(words - discount, 1))
+        unigrams = vocabulary.withColumn("count", F.col("count") - discount).where("count > 0")
         unigrams = unigrams.withColumn("score", (F.log("count") + log_unknown).cast("float"))
         tables = [keep(with_gain(unigrams, F.lit(log_unknown)))]
+    shards = max(shuffle_partitions(spark), math.ceil(words / waves / SHARD_NGRAMS))
     for length in range(2, order + 1):
         with stored_steps(spark) as keep:
             suffixes = tables[-1].select("ngram", "score").toDF("suffix", "fallback")
