@@ -17,7 +17,7 @@ from flightloom.llm.batches import binary_array, expand, offsets_of, text_batche
 from flightloom.llm.columns import doc_id
 from flightloom.llm.pack_plan import Pattern, plan_patterns
 from flightloom.llm.steps import stored_steps
-from flightloom.llm.tokens import WordEncoder, read_tokenizer
+from flightloom.llm.tokens import TextEncoder, read_tokenizer
 from flightloom.session import shuffle_partitions
 
 SEQUENCE_TOKENS = 4096
@@ -37,7 +37,7 @@ def cut_pieces(
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
 
     def tokenize(batches):
-        encoder = WordEncoder(definition.value)
+        encoder = TextEncoder(definition.value)
         for batch in text_batches(batches, 2**22):
             ids, offsets = encoder.encode(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1

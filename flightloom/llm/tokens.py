@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterator, Sequence
 from pathlib import Path
@@ -17,7 +18,12 @@ from flightloom.llm.batches import flat_bytes, offsets_of
 
 MAX_REMEMBERED_WORDS = 750_000
 
-_WORDS_AT_ONCE = 1024
+_TEXTS_AT_ONCE = 1024
+
+# Latin-1 letters never combine with each other, so a word of them is normalised letter by letter.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_PLAIN_WORD = re.compile(f"({_LETTER}+)([.,;:!?]*)")
+_PROBE = "  The U.S. isn't\n\nONE word,or\tTwo?! Größe: 12ab, überall; tokenizations... end. "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -39,38 +45,58 @@ def load_tokenizer(definition: str) -> Tokenizer:
 
 def encode_each(tokenizer: Tokenizer, texts: Sequence[str]) -> Iterator[list[int]]:
     """The ids of each text, without added special tokens."""
-    for start in range(0, len(texts), _WORDS_AT_ONCE):
-        some = texts[start : start + _WORDS_AT_ONCE]
+    for start in range(0, len(texts), _TEXTS_AT_ONCE):
+        some = texts[start : start + _TEXTS_AT_ONCE]
         for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
             yield encoding.ids
 
 
-class WordEncoder:
-    """Encodes texts for a tokenizer that drops white space, so that each word stands alone.
-
-    The ids of the first ``MAX_REMEMBERED_WORDS`` words are kept, and later ones are encoded again.
+class _WordIds(dict):
+    """The ids of each word, as bytes, of which the first ``MAX_REMEMBERED_WORDS`` are kept."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spelling = {}
+        for letter in re.findall(_LETTER, "".join(map(chr, range(256)))):
+            text = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+            if splitter := tokenizer.pre_tokenizer:
+                text = "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+            self._spelling[ord(letter)] = text
+
+    def __missing__(self, word: str) -> bytes:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            ids = array("I", *encode_each(self._tokenizer, [word])).tobytes()
+        elif (letters := plain[1].lower()) != word:
+            ids = self[letters] + self[plain[2]]
+        else:
+            tokens = self._model.tokenize(word.translate(self._spelling))
+            ids = array("I", [token.id for token in tokens]).tobytes()
+        if len(self) < MAX_REMEMBERED_WORDS:
+            self[word] = ids
+        return ids
+
+
+class TextEncoder:
+    """Encodes whole texts as the tokenizer does without added special tokens.
+
+    A tokenizer that ignores case and drops white space sees each word on its own. If a probe shows
+    that it is one of those, a task encodes each distinct word only once.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = load_tokenizer(definition)
-        self._known: dict[str, bytes] = {}
-        apart, a, b = encode_each(self._tokenizer, [" a \n b ", "a", "b"])
-        if apart != a + b:
-            raise ValueError("This tokenizer keeps white space; use bpe.encode_documents for it.")
-
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, encode_each(self._tokenizer, [words[i] for i in missing])):
-            found[place] = array("I", ids).tobytes()
-        room = MAX_REMEMBERED_WORDS - len(self._known)
-        self._known.update((words[place], found[place]) for place in missing[:room])
-        return found
+        self._words = _WordIds(self._tokenizer)
+        whole = array("I", *encode_each(self._tokenizer, [_PROBE])).tobytes()
+        self._by_word = whole == b"".join(self._words[word] for word in _PROBE.split())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and where each text's ids start. Null counts as empty."""
-        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        """The ids of all texts end to end, and where each text's start. Null counts as empty."""
+        texts = texts.fill_null("")
+        if not self._by_word:
+            ids = pa.array(encode_each(self._tokenizer, texts.to_pylist()), pa.list_(pa.uint32()))
+            return ids.flatten().to_numpy(), offsets_of(ids.value_lengths().to_numpy())
+        words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        distinct = pa.array(self._ids_of(coded.dictionary.to_pylist()), pa.large_binary())
-        data, word_offsets = flat_bytes(distinct.take(coded.indices))
+        distinct = [self._words[word] for word in coded.dictionary.to_pylist()]
+        data, word_offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(coded.indices))
         return data.view(np.uint32), word_offsets[offsets_of(words.value_lengths().to_numpy())] // 4

@@ -1,9 +1,11 @@
 """Packing: the plan uses every piece once and wastes little, and the sequences hold every token."""
 
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,13 +14,13 @@ from tokenizers import Tokenizer
 from flightloom.llm.pack_plan import enumerate_patterns, fit_repeats, plan_patterns
 from flightloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from flightloom.llm.queries import BYTE_TOKENIZER, PACKING_TOKENIZER, packed_sequences, read_corpus
-from flightloom.llm.tokens import tokenizer_path
+from flightloom.llm.tokens import TextEncoder, read_tokenizer, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
 
-def plain_pieces(rows, capacity):
-    tokenizer = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER))
+def plain_pieces(rows, capacity, name=PACKING_TOKENIZER):
+    tokenizer = Tokenizer.from_file(tokenizer_path(name))
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         for piece, start in enumerate(range(0, len(ids), capacity)):
@@ -62,6 +64,15 @@ def test_a_realistic_histogram_is_packed_within_a_thousandth_of_its_bound(docume
     assert plan.total() <= 1.001 * lengths.sum() * documents_each / 512
 
 
+def test_encoding_word_by_word_equals_the_library():
+    dice, file = random.Random(1), tokenizer_path(PACKING_TOKENIZER)
+    pieces = [*"  \n.,!:'sSaZéÉßÿ×Σ1<|>\u0301\u00a0\x1f😀", "<|endoftext|>", "<|EndOfText|>", "'LL"]
+    texts = ["".join(dice.choices(pieces, k=dice.randrange(12))) for _ in range(20_000)]
+    ids, offsets = TextEncoder(read_tokenizer(file)).encode(pa.array(texts))
+    expected = Tokenizer.from_file(file).encode_batch(texts, add_special_tokens=False)
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [e.ids for e in expected]
+
+
 def test_sequences_hold_exactly_the_tokens_of_all_rows(spark, monkeypatch):
     monkeypatch.setattr("flightloom.llm.tokens.MAX_REMEMBERED_WORDS", 50)
     texts = [*ODD_TEXTS, *(prose(n, n % 25) for n in range(300)), prose(1, 20_000)]
@@ -95,8 +106,13 @@ def test_no_documents(spark):
     assert assemble_sequences(pack_pieces(pieces)).collect() == []
 
 
-def test_unfit_inputs_are_refused(spark):
+def test_a_tokenizer_that_keeps_case_and_white_space(spark):
+    rows = list(enumerate(ODD_TEXTS))
+    found = cut_pieces(documents(spark, rows), tokenizer_path(BYTE_TOKENIZER), 1, 9).collect()
+    expected = plain_pieces(rows, 9, BYTE_TOKENIZER)
+    assert_same_rows([(*row[:4], bytes(row.ids)) for row in found], expected)
+
+
+def test_a_piece_longer_than_a_sequence_is_refused(spark):
     with pytest.raises(ValueError, match="fits no sequence"):
         pack_pieces(spark.sql("SELECT 1 AS doc_id, 0 AS piece, 9 AS length"), capacity=8)
-    with pytest.raises(Exception, match="keeps white space"):
-        cut_pieces(documents(spark, [(1, "a")]), tokenizer_path(BYTE_TOKENIZER), 1).collect()
