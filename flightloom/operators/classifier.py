@@ -7,15 +7,18 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.sources.scratch import materialize
+from flightloom.sources.scratch import job_scratch, materialize
 
-MAX_LEVELS = 40
-"""How many of a category's commonest values get a weight. Rarer values share the baseline."""
+SLOTS_PER_VALUE = 16
+"""Category values are hashed into so many times as many slots, so that few of them collide."""
+
+MAX_WEIGHTS = 2**22
+"""The most slots times classes. It bounds the model, whose values then share slots more often."""
 
 PROBABILITY_DECIMALS = 4
 """Tasks finish in any order, which stirs the last digits of a fit. Rounding makes it repeatable."""
@@ -37,10 +40,11 @@ class Features:
         return inputs
 
     def category_inputs(self) -> dict[str, Column]:
-        """MLlib names a feature after its value and refuses empty names, hence the prefix."""
+        """Each value enters twice, so that two values which share one slot differ in the other."""
         return {
-            f"_category_{i}": F.concat(F.lit("is "), value.cast("string"))
+            f"_category_{i}_{copy}": value.cast("string")
             for i, value in enumerate(self.categories)
+            for copy in (1, 2)
         }
 
     def added_to(self, rows: DataFrame) -> DataFrame:
@@ -48,38 +52,20 @@ class Features:
         return rows.withColumns(self.number_inputs() | self.category_inputs())
 
 
-def _commonest(examples: DataFrame, columns: Sequence[str]) -> list[list[str]]:
-    """Each column's commonest non-null values, at most ``MAX_LEVELS`` of them, commonest first.
+def _classes(examples: DataFrame) -> list[str]:
+    """All classes, commonest first."""
+    most = MAX_WEIGHTS // SLOTS_PER_VALUE
+    sizes = examples.groupBy("_class").sum("count").take(most + 1)
+    if len(sizes) > most:
+        raise ValueError(f"A model cannot tell apart more than {most} classes.")
+    return [name for _, name in sorted((-size, name) for name, size in sizes)]
 
-    Fitting a ``StringIndexer`` instead would collect every distinct value, however many there are.
-    """
-    ranking = Window.partitionBy("column").orderBy(F.desc("weight"), "value")
-    leading = (
-        examples.select(F.posexplode(F.array(*columns)).alias("column", "value"), "count")
-        .dropna()
-        .groupBy("column", "value")
-        .agg(F.sum("count").alias("weight"))
-        .select("column", F.row_number().over(ranking).alias("place"), "value")
-        .where(F.col("place") <= MAX_LEVELS)
-    )
-    levels = [[] for _ in columns]
-    for column, _, value in sorted(leading.collect()):
-        levels[column].append(value)
-    return levels
-
-
-def _pipeline(numbers: list[str], levels: dict[str, list[str]], penalty: float) -> Pipeline:
-    indices = [f"{category}_index" for category in levels]
-    flags = [f"{category}_flags" for category in levels]
-    indexers = [
-        StringIndexerModel.from_labels(values or ["unseen"], category, index, handleInvalid="keep")
-        for (category, values), index in zip(levels.items(), indices)
-    ]
+
+def _pipeline(numbers: list[str], categories: list[str], slots: int, penalty: float) -> Pipeline:
     return Pipeline(
         stages=[
-            *indexers,
-            OneHotEncoder(inputCols=indices, outputCols=flags),
-            VectorAssembler(inputCols=numbers + flags, outputCol="features"),
+            FeatureHasher(inputCols=categories, outputCol="_values", numFeatures=slots),
+            VectorAssembler(inputCols=[*numbers, "_values"], outputCol="features"),
             LogisticRegression(weightCol="count", regParam=penalty, tol=1e-4),
         ]
     )
@@ -95,18 +81,20 @@ class Classifier:
 
     @classmethod
     def fit(cls, rows: DataFrame, label: str, features: Features, penalty: float) -> Classifier:
-        """Learn a column's values, as text. Equal examples become one weighted example."""
+        """Learn every value of a column, as text. Equal examples become one weighted example."""
         numbers, categories = features.number_inputs(), features.category_inputs()
         inputs = {"_class": F.col(label).cast("string"), **numbers, **categories}
-        examples = materialize(rows.withColumns(inputs).groupBy(*inputs).count(), "examples")
-        classes, *levels = _commonest(examples, ["_class", *categories])
-        if len(classes) < 2:
-            return cls(features, classes, None)
-
-        place = F.array_position(F.lit(classes), F.col("_class")) - 1
-        labelled = examples.withColumn("label", place).where("label >= 0")
-        pipeline = _pipeline(list(numbers), dict(zip(categories, levels)), penalty)
-        return cls(features, classes, pipeline.fit(labelled))
+        known = rows.dropna(subset=label).withColumns(inputs)
+        with job_scratch(rows.sparkSession):
+            examples = materialize(known.groupBy(*inputs).count(), "examples")
+            classes = _classes(examples)
+            if len(classes) < 2:
+                return cls(features, classes, None)
+            values = sum(examples.agg(*map(F.approx_count_distinct, categories)).first())
+            slots = min(SLOTS_PER_VALUE * max(values, 1), MAX_WEIGHTS // len(classes))
+            place = F.array_position(F.lit(classes), F.col("_class")) - 1
+            pipeline = _pipeline(list(numbers), list(categories), slots, penalty)
+            return cls(features, classes, pipeline.fit(examples.withColumn("label", place)))
 
     def _with_chances(self, rows: DataFrame) -> DataFrame:
         """Add ``_chances``, the probability of each class."""

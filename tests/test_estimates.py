@@ -105,6 +105,14 @@ def test_classifier_with_little_to_learn_from(spark, examples, expected):
     assert guesses.first().guess == expected
 
 
+@pytest.mark.parametrize(("kinds", "grades"), [(60, 2), (50, 50)])
+def test_classifier_learns_every_value_and_every_class(spark, kinds, grades):
+    rows = spark.range(10 * kinds).selectExpr(f"id % {kinds} AS kind", f"STRING(id % {grades}) AS grade")
+    model = Classifier.fit(rows, "grade", Features([], [F.col("kind")]), penalty=0.001)
+    assert len(model.classes) == grades
+    assert model.predict(rows, "guess").where("guess = grade").count() == 10 * kinds
+
+
 def assert_percentiles(found, delays_by_origin):
     assert {row.origin_airport for row in found} == delays_by_origin.keys()
     for origin, event_rows, *percentiles in found:
