@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightloom.feeds import CSV_FEEDS, JSON_FEEDS
 from flightloom.operators.deliveries import resent_files
 from flightloom.operators.frames import union_all
-from flightloom.operators.masking import ENGINEER, masked_star
+from flightloom.operators.masking import ENGINEER, READABLE_LAYERS
 from flightloom.plans import load
 from flightloom.plans.build import build_warehouse, check_star, refresh_warehouse
 from flightloom.plans.catalog import Catalog
@@ -21,7 +21,7 @@ from flightloom.plans.dashboard import overview_tiles, refresh_dashboard
 from flightloom.plans.diagnose import REPORTS
 from flightloom.plans.enrich import LanguageModel, enrich
 from flightloom.plans.publish import inventory, publish
-from flightloom.plans.warehouse import READABLE_LAYERS, Warehouse
+from flightloom.plans.warehouse import Warehouse
 from flightloom.queries.context import STAGED_TABLES
 from flightloom.queries.registry import QUERIES, purpose
 from flightloom.schema import DEFAULT_CALENDAR, Calendar
@@ -77,16 +77,21 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
-    """Stream new files into the raw and staging layers, the audit log and the monitors."""
+    """Stream new files through every layer, and keep the audit log and the live tables current."""
     warehouse = _warehouse(spark, args)
-    Catalog.register(warehouse)
     every = CATCH_UP if args.once else timedelta(seconds=args.seconds)
     follow(warehouse, _deliveries(spark, args, as_stream=True), args.as_of.year, every)
 
 
-def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Append bulk CSV exports of any size to a raw table, all or nothing."""
-    load.backfill(_warehouse(spark, args).raw, args.path, _CSV_FEEDS[args.feed])
+def _backfill(spark: SparkSession, args: Namespace) -> int:
+    """Append a bulk export of any size to a raw table, all or nothing: CSV, or one JSON array."""
+    raw = _warehouse(spark, args).raw
+    if args.feed in _CSV_FEEDS:
+        load.backfill(raw, args.path, _CSV_FEEDS[args.feed])
+    elif not load.load_export(raw, args.path, _JSON_FEEDS[args.feed]):
+        print(f"{args.path} is not one well-formed JSON array.")
+        return 1
+    return 0
 
 
 def _reshred(spark: SparkSession, args: Namespace) -> None:
@@ -119,9 +124,9 @@ def _resent(spark: SparkSession, args: Namespace) -> None:
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Store the dashboard's result sets and show its overview tiles."""
     warehouse = _warehouse(spark, args)
-    star = masked_star(warehouse.curated.snapshot().read, args.role)
+    target, star = warehouse.dashboard(args.role), warehouse.curated.snapshot().read
     lexicon = read_table(spark, args.data_dir, LEXICON)
-    results = refresh_dashboard(warehouse.dashboard, star, warehouse.clean, lexicon)
+    results = refresh_dashboard(target, star, warehouse.clean, lexicon, args.role)
     Catalog.register(warehouse)
     _emit(overview_tiles(results))
 
@@ -148,8 +153,8 @@ def _unused(spark: SparkSession, args: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run SQL over the raw, stg and curated names."""
-    _emit(Catalog.register(_warehouse(spark, args)).sql(args.text), args.output)
+    """Run SQL over the raw, stg and curated names, as their owner or under a role."""
+    _emit(Catalog.register(_warehouse(spark, args)).sql(args.text, args.role), args.output)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -199,8 +204,8 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--once", action="store_true", help="stop after catching up")
 
     backfill = command(_backfill, located)
-    backfill.add_argument("feed", choices=_CSV_FEEDS)
-    backfill.add_argument("path", help="a file, a folder or a pattern")
+    backfill.add_argument("feed", choices=_CSV_FEEDS | _JSON_FEEDS)
+    backfill.add_argument("path", help="a file, or for CSV also a folder or a pattern")
 
     command(_reshred, located).add_argument("feed", choices=_JSON_FEEDS)
     command(_check, located)
@@ -218,7 +223,10 @@ def _parser() -> ArgumentParser:
     asked.add_argument("--batch-size", type=int, default=LanguageModel.batch_size)
 
     command(_publish, located).add_argument("role", choices=READABLE_LAYERS)
-    command(_sql, located, written).add_argument("text")
+
+    statement = command(_sql, located, written)
+    statement.add_argument("text")
+    statement.add_argument("--role", help="refuse what it may not read, and mask crew ids for it")
 
     query = command(_query, written)
     query.formatter_class = RawDescriptionHelpFormatter

@@ -56,5 +56,5 @@ def json_value(field: Field, text: Column) -> Column:
 
 
 def json_keys(document: str) -> Column:
-    """The distinct top-level keys of a variant column, or null if its value is no object."""
-    return F.map_keys(F.try_variant_get(document, "$", "map<string, variant>"))
+    """The distinct top-level keys of a column of JSON text, or null if its value is no object."""
+    return F.array_distinct(F.json_object_keys(document))

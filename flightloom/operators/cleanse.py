@@ -98,6 +98,11 @@ def clean(
     )
 
 
+def clean_unflattened(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The valid rows of a JSON feed, normalised but still nested, for work that tags only repeat."""
+    return raw.where(passes(feed)).selectExpr(*feed.normalisation(raw.columns))
+
+
 def clean_feeds(raw: FeedRows, current_year: int | None = None) -> CleanFeeds:
     """``clean`` for whichever feeds a job asks for."""
     return lambda feed, *columns: clean(raw(feed), feed, current_year, columns)

@@ -25,11 +25,11 @@ def _duties(crew: DataFrame) -> DataFrame:
     return crew.select("crew_id", "flight_id").dropna(subset="crew_id")
 
 
-def _flights_per_person(duties: DataFrame, flights: DataFrame, crew: DataFrame) -> DataFrame:
+def _flights_per_person(duties: DataFrame, flights: DataFrame) -> DataFrame:
     """Per person with a known flight: their ``duties``, and the ``flights`` that those match."""
     namesakes = flights.groupBy("flight_id").agg(F.count("*").alias("flights"))
     return (
-        spread_join(duties, namesakes, "flight_id", "left", probe=crew)
+        spread_join(duties, namesakes, "flight_id", "left")
         .groupBy("crew_id")
         .agg(F.count("*").alias("duties"), F.sum("flights").alias("flights"))
         .where("flights > 0")
@@ -38,7 +38,7 @@ def _flights_per_person(duties: DataFrame, flights: DataFrame, crew: DataFrame)
 
 def flights_handled(crew: DataFrame, flights: DataFrame) -> DataFrame:
     """The number of crew facts of each person who has any."""
-    people = _flights_per_person(_duties(crew), flights, crew)
+    people = _flights_per_person(_duties(crew), flights)
     return people.select("crew_id", (F.col("duties") * F.col("flights")).alias("flights_handled"))
 
 
@@ -51,7 +51,7 @@ def crew_fact_counts(crew: DataFrame, flights: DataFrame, dim_crew: DataFrame) -
 
 def distinct_flights(crew: DataFrame, flights: DataFrame, dim_crew: DataFrame) -> DataFrame:
     """The number of flights that the crew fact links to each key, the same for all of a person."""
-    people = _flights_per_person(_duties(crew).distinct(), flights, crew)
+    people = _flights_per_person(_duties(crew).distinct(), flights)
     counts = people.select("crew_id", F.col("flights").alias("distinct_flights"))
     keys = dim_crew.select("crew_key", "crew_id")
     return spread_join(keys, counts, "crew_id").select(*keys.columns, "distinct_flights")

@@ -5,12 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.feeds import JSON_FEEDS
+from flightloom.feeds import ALERTS, EVENTS, GATES, JSON_FEEDS, MAINTENANCE, TURNAROUNDS, Feed
 from flightloom.functions.choices import by_feed
+from flightloom.functions.clock import epoch_micros
 from flightloom.functions.parsing import json_keys
+from flightloom.operators.frames import union_all
 from flightloom.operators.skew import spread_join
+from flightloom.operators.timeline import running
+from flightloom.session import session_settings
+from flightloom.sources import csv_files, json_files
 from flightloom.sources.scratch import materialize
 
+# The feeds that report what has happened, and the column that says when.
+REPORTED_AT = {
+    TURNAROUNDS: "turnaround_end_ts",
+    GATES: "allocation_ts",
+    MAINTENANCE: "clearance_ts",
+    EVENTS: "event_ts",
+    ALERTS: "alert_ts",
+}
+
 
 def resent_files(files: DataFrame) -> DataFrame:
     """The files that repeat an earlier file of their feed under a new name.
@@ -45,3 +59,45 @@ def unknown_keys(documents: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("documents"), F.count_distinct("file_name").alias("files"))
         .withColumn("resembles", F.when(F.array_contains(declared, F.lower(key)), F.lower(key)))
     )
+
+
+def _lags(files: DataFrame, feed: Feed) -> DataFrame:
+    """For each record that a feed's files load, the whole seconds from its time to its arrival."""
+    if feed in JSON_FEEDS:
+        documents = json_files.split_documents(files.where(F.col("feed") == feed.table))
+        flagged = json_files.flag_unreadable(documents.dropna(subset="position"))
+        records = json_files.shred(flagged, feed, "feed", "arrived_ts")
+    else:
+        records = csv_files.loadable_rows(files, feed, "feed", "arrived_ts")
+    micros = epoch_micros(F.col("arrived_ts")) - epoch_micros(F.col(REPORTED_AT[feed]))
+    return records.withColumn("micros", micros).selectExpr(
+        "feed", "DATE(arrived_ts) AS arrival_date", "(micros - pmod(micros, 1000000)) DIV 1000000 AS lag"
+    )
+
+
+def freshness(csv_deliveries: DataFrame, json_deliveries: DataFrame) -> DataFrame:
+    """Per reporting feed and day of arrival, the exact median, 95th percentile and largest lag.
+
+    Records are first counted per second of lag, and those counts are summed up an hour of lag at a
+    time. So no task ranks the records, or even the lags, of a whole day.
+    """
+    group, lag, count = ["feed", "arrival_date"], F.col("lag"), F.col("count")
+    lags = union_all(
+        _lags(json_deliveries if feed in JSON_FEEDS else csv_deliveries, feed) for feed in REPORTED_AT
+    )
+    with session_settings(lags.sparkSession, json_files.PARSING_SETTINGS):
+        counts = materialize(lags.groupBy(*group, "lag").count(), "lag-counts")
+    sizes = counts.groupBy(*group).agg(
+        F.sum(count).alias("records"),
+        F.sum(F.when(lag.isNotNull(), count).otherwise(0)).alias("timed_records"),
+    )
+    timed = counts.dropna(subset="lag")
+    ranked = running(timed, group, "lag", {"count": F.sum}, stretch=F.floor(lag / 3600))
+
+    def percentile(percent: int):
+        reached = 100 * F.col("running_count") >= percent * F.col("timed_records")
+        return F.min(F.when(reached, lag)).alias(f"p{percent}_lag")
+
+    tails = spread_join(ranked, sizes, group).groupBy(*group)
+    figures = tails.agg(percentile(50), percentile(95), F.max(lag).alias("max_lag"))
+    return sizes.join(figures, group, "left")

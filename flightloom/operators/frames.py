@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightloom.session import shuffle_partitions
+
+_COPIES_AT_ONCE = 100_000
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name. A column that a part lacks is null there."""
@@ -38,3 +42,15 @@ def row_count(rows: DataFrame, name: str = "row_count") -> DataFrame:
 def totals(*columns: str) -> list[Column]:
     """The sum of each column under its own name, and 0 if there is nothing to add up."""
     return [F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in columns]
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Undo a count: each row as often as its positive column ``times`` says, without that column.
+
+    Large counts are cut up and dealt out first, so that many tasks share the copies of one row.
+    """
+    kept = [column for column in rows.columns if column != times]
+    left = F.explode(F.sequence(times, F.lit(1), F.lit(-_COPIES_AT_ONCE))).alias("_left")
+    copies = F.array_repeat(F.lit(True), F.least("_left", F.lit(_COPIES_AT_ONCE)).cast("int"))
+    dealt = rows.select(*kept, left).repartition(shuffle_partitions(rows.sparkSession))
+    return dealt.select(*kept, F.explode(copies)).select(*kept)

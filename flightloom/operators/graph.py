@@ -1,7 +1,7 @@
 """Connected components and PageRank on edge tables.
 
-Both iterate, and both store each step in the shared checkpoint folder. That keeps their plans short
-and means that a lost executor costs at most one step.
+Both iterate, and both store their progress in the shared checkpoint folder. That keeps their plans
+short, bounds what a lost executor costs, and lets adaptive execution split hot nodes.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ import math
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +20,8 @@ from flightloom.sources.scratch import job_scratch, materialize
 EDGES_PER_MERGE = 500_000
 """The most edges that a task holds in memory while it looks for components."""
 
-MAX_LOCAL_EDGES = 250_000
-"""Up to this many edges, PageRank iterates in memory rather than with a Spark job per step."""
+STEPS_PER_CHECK = 5
+"""PageRank stores its scores and tests for convergence after so many steps."""
 
 
 def component_roots(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
@@ -102,60 +101,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return keep(labels)
 
 
-def _rank_in_memory(links: DataFrame, tolerance: float, steps: int) -> DataFrame:
-    table = links.toArrow().sort_by([("source", "ascending"), ("target", "ascending")]).to_pandas()
-    ends, nodes = pd.factorize(np.concatenate([table["source"], table["target"]]))
-    source, target = np.split(ends, 2)
-    inflow, jump = np.zeros(len(nodes)), 1 / len(nodes)
-    for _ in range(steps):
-        before = inflow
-        inflow = np.bincount(target, (before[source] + jump) * table["chance"], len(nodes))
-        jump = (1 - inflow.sum()) / len(nodes)
-        if np.abs(inflow - before).sum() <= tolerance:
-            break
-    return links.sparkSession.createDataFrame(pa.table({"node": nodes, "score": inflow + jump}))
-
-
-def _rank_with_joins(links: DataFrame, tolerance: float, steps: int) -> DataFrame:
-    inflow = F.col("inflow")
-    nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    state = materialize(nodes.withColumn("inflow", F.lit(0.0)), "ranks")
-    size = state.count()
-    jump = 1 / size
-    for _ in range(steps):
-        senders = state.select(F.col("node").alias("source"), (inflow + jump).alias("score"))
-        sent = spread_join(links, senders, "source").select(
-            F.col("target").alias("node"), (F.col("score") * F.col("chance")).alias("inflow")
-        )
-        earlier = state.select("node", inflow.alias("before"))
-        received = union_all([earlier, sent]).groupBy("node").agg(*totals("inflow", "before"))
-        state = materialize(received, "ranks")
-        total, change = state.agg(F.sum(inflow), F.sum(F.abs(inflow - F.col("before")))).first()
-        jump = (1 - total) / size
-        if change <= tolerance:
-            break
-    return state.select("node", (inflow + jump).alias("score"))
-
-
-def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-13,
-    max_local_edges: int = MAX_LOCAL_EDGES,
-) -> DataFrame:
+def _rank_step(links: DataFrame, scores: DataFrame, jumps: DataFrame) -> DataFrame:
+    sent = links.join(scores.select("node", "score").toDF("source", "score"), "source").select(
+        F.col("target").alias("node"), (F.col("score") * F.col("chance")).alias("score")
+    )
+    return union_all([jumps, sent]).groupBy("node").agg(*totals("score", "before", "leak"))
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node`` of ``(source, target, weight)`` edges.
 
     A score is what flows in along edges plus an equal share of all that does not: the restarts, and
-    the walkers at dead ends. The edges are counted first, and only a graph within
-    ``max_local_edges``, such as one over airports, is collected.
+    the walkers at dead ends. That share is only measured at each check. Its size merely scales the
+    fixed point, so normalising then is enough, and the steps in between form a single plan.
     """
+    score, before, leak = F.col("score"), F.col("before"), F.col("leak")
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     chance = (damping * F.col("weight") / F.col("total")).alias("chance")
-    links = spread_join(edges, outgoing, "source").select("source", "target", chance)
-    links = materialize(links, "links")
-    size = links.count()
-    if size == 0:
-        return links.select("source", "chance").toDF("node", "score")
-    steps = math.ceil(math.log(tolerance) / math.log(damping))
-    rank = _rank_in_memory if size <= max_local_edges else _rank_with_joins
-    return rank(links, tolerance, steps)
+    with job_scratch(edges.sparkSession) as keep:
+        links = spread_join(edges, outgoing, "source").select("source", "target", chance)
+        links = materialize(links, "links")
+        ends = links.select(F.stack(F.lit(2), "source", F.lit(1 - damping), "target", F.lit(1.0)))
+        nodes = ends.toDF("node", "leak").groupBy("node").agg(F.min(leak).alias("leak"))
+        nodes = materialize(nodes, "nodes")
+        size, leaked = nodes.agg(F.count("*"), F.avg(leak)).first()
+        state = nodes.withColumn("score", F.lit(1 / max(size, 1)))
+
+        steps = math.ceil(math.log(tolerance) / math.log(damping)) if size else 0
+        for _ in range(0, steps, STEPS_PER_CHECK):
+            jump = F.lit(leaked / size).alias("score")
+            jumps = state.select("node", jump, score.alias("before"), leak)
+            for _ in range(STEPS_PER_CHECK):
+                state = _rank_step(links, state, jumps)
+            state = materialize(state, "ranks")
+            sums = F.sum(score), F.sum(score * leak) / F.sum(score), F.sum(F.abs(score - before))
+            total, leaked, change = state.agg(*sums).first()
+            state = state.withColumn("score", score / total)
+            if change <= tolerance:
+                break
+        return keep(state.select("node", "score"))

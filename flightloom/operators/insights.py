@@ -100,7 +100,7 @@ def top_delay_reasons(flights: DataFrame, events: DataFrame, top: int = 3) -> Da
     origins = flights.select("flight_id", "origin_airport").distinct()
     ranking = Window.partitionBy("origin_airport").orderBy(F.desc("count"), "delay_reason")
     return (
-        spread_join(stated.distinct(), origins, "flight_id", probe=stated)
+        spread_join(stated.distinct(), origins, "flight_id")
         .groupBy("origin_airport", "delay_reason")
         .count()
         .withColumn("reason_rank", F.row_number().over(ranking))

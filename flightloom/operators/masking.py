@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.schema import DIM_CREW
+from flightloom.schema import DIM_CREW, LAYERS
 from flightloom.sources.tables import Tables
 
 # The roles, those of them that see crew ids, and what everyone else sees instead.
@@ -16,6 +16,8 @@ READ_ONLY = "READ_ONLY_ROLE"
 TRUSTED_ROLES = (ENGINEER, "ACCOUNTADMIN", "SYSADMIN")
 MASK = "***MASKED***"
 
+READABLE_LAYERS = {READ_ONLY: ("curated",), **dict.fromkeys(TRUSTED_ROLES, LAYERS)}
+
 
 def mask(rows: DataFrame, role: Column | str | None, column: str = "crew_id") -> DataFrame:
     """Hide a column, nulls included, unless the role is trusted. Having no role is untrusted."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flightloom.functions.clock import to_the_second
 from flightloom.functions.text import fill
 from flightloom.operators import text
+from flightloom.operators.frames import repeat_rows, totals
 from flightloom.operators.skew import spread_join
 from flightloom.operators.star import with_flight_id
 from flightloom.sources.scratch import materialize
@@ -41,11 +42,11 @@ def describe_alerts(alerts: DataFrame, flights: DataFrame) -> DataFrame:
     )
 
 
-def describe_delay_reasons(events: DataFrame) -> DataFrame:
+def describe_delay_reasons(events: DataFrame, *keep: str) -> DataFrame:
     """Each event that states a reason."""
     return (
         events.where("delay_reason IS NOT NULL")
-        .select("event_id", "flight_id", "event_type", "delay_reason", "delay_minutes")
+        .select("event_id", "flight_id", "event_type", "delay_reason", "delay_minutes", *keep)
         .withColumn(SOURCE, fill(DELAY_REASON))
     )
 
@@ -71,8 +72,10 @@ def alert_summaries(alerts: DataFrame, flights: DataFrame) -> DataFrame:
 
 
 def delay_reason_sentiment(events: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The tone of each stated delay reason."""
-    return text.score_sentiment(describe_delay_reasons(events), SOURCE, lexicon, "sentiment_score")
+    """The tone of each stated delay reason, once per tag. Takes ``cleanse.clean_unflattened``."""
+    described = describe_delay_reasons(events.where(F.size("tags") > 0), "tags")
+    scored = text.score_sentiment(described, SOURCE, lexicon, "sentiment_score")
+    return scored.withColumn("tags", F.explode("tags")).drop("tags")
 
 
 def schedule_translation(flights: DataFrame, glossary: DataFrame) -> DataFrame:
@@ -91,12 +94,21 @@ def delay_summaries(disruptions: DataFrame, dim_flight: DataFrame) -> DataFrame:
     facts = disruptions.select("flight_key", "delay_minutes", "event_type")
     sentence = fill(DISRUPTION).alias(SOURCE)
     described = with_flight_id(facts, dim_flight).select("flight_id", sentence)
-    return text.summarise(described, SOURCE, "summary").drop(SOURCE)
-
-
-def event_type_sentiment(disruptions: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The tone of each disruption fact's event type. Types repeat, so each is scored once."""
-    types = disruptions.select("event_type")
-    described = types.distinct().withColumn(SOURCE, fill(CAUSE))
-    scores = text.score_sentiment(described, SOURCE, lexicon, "sentiment").drop(SOURCE)
-    return spread_join(types, materialize(scores, "event-type-scores"), "event_type", "left")
+    return text.summarise(materialize(described, "delay-texts"), SOURCE, "summary").drop(SOURCE)
+
+
+def event_type_sentiment(
+    disruptions: DataFrame, lexicon: DataFrame, dim_flight: DataFrame | None = None
+) -> DataFrame:
+    """The tone of each disruption fact's event type. Types are counted, scored once and repeated.
+
+    Given a ``dim_flight``, each fact counts once for each flight there that has its key.
+    """
+    if dim_flight is None:
+        types = disruptions.groupBy("event_type").count()
+    else:
+        per_flight = disruptions.groupBy("flight_key", "event_type").count()
+        matched = spread_join(per_flight, dim_flight.select("flight_key"), "flight_key")
+        types = matched.groupBy("event_type").agg(*totals("count"))
+    scores = text.score_sentiment(types.withColumn(SOURCE, fill(CAUSE)), SOURCE, lexicon, "sentiment")
+    return repeat_rows(scores.drop(SOURCE), "count")

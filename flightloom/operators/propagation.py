@@ -13,7 +13,7 @@ from flightloom.operators.graph import connected_components, page_rank
 from flightloom.operators.insights import delayed_flights
 from flightloom.operators.skew import spread_join
 from flightloom.operators.timeline import so_far
-from flightloom.sources.scratch import materialize
+from flightloom.sources.scratch import job_scratch, materialize
 
 KNOCK_ON_WINDOW = timedelta(minutes=180)
 LEG_COLUMNS = ("flight_id", "aircraft_id", "scheduled_departure_ts", "scheduled_arrival_ts")
@@ -81,8 +81,9 @@ def knock_on_clusters(
     within ``window`` after the other's scheduled arrival. An unlinked flight is a chain of one.
     """
     late = materialize(delayed_flights(flights.select(*LEG_COLUMNS), events), "late-flights")
-    movements = materialize(_movements(late, crew), "movements")
-    leaders = connected_components(_handover_edges(movements, window)).toDF("flight_id", "leader")
+    with job_scratch(flights.sparkSession) as keep:
+        edges = _handover_edges(materialize(_movements(late, crew), "movements"), window)
+        leaders = keep(connected_components(edges).toDF("flight_id", "leader"))
     members = (
         late.select("flight_id")
         .distinct()
@@ -92,7 +93,7 @@ def knock_on_clusters(
     clusters = leaders.groupBy("leader").agg(
         F.min("flight_id").alias("least_id"), F.count("*").alias("size")
     )
-    return spread_join(members, clusters, "leader", "left", probe=leaders).select(
+    return spread_join(members, clusters, "leader", "left").select(
         "flight_id",
         F.coalesce("least_id", "flight_id").alias("cluster_id"),
         F.coalesce("size", F.lit(1)).alias("cluster_size"),

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.functions.punctuality import HIGH_RISK_AFTER, is_delayed
+from flightloom.functions.punctuality import HIGH_RISK_AFTER, ON_TIME_PERCENTAGE, is_delayed
 from flightloom.operators.frames import placeholders, totals, union_all
-from flightloom.operators.skew import spread_join
+from flightloom.operators.skew import many_to_many_join, spread_join
 from flightloom.operators.star import with_flight_id
+from flightloom.sources.scratch import materialize
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -34,6 +35,19 @@ def flight_delays(disruptions: DataFrame, dim_flight: DataFrame) -> DataFrame:
     return per_flight.join(airports, "flight_key")
 
 
+def on_time_performance(delays: DataFrame) -> DataFrame:
+    """The view ``kpi_on_time_performance``, without another pass over the facts."""
+    (total,) = totals("event_rows")
+    sums = delays.agg(total.alias("total_flights"), F.sum("delayed_rows").alias("delayed_flights"))
+    return sums.withColumn("on_time_percentage", F.expr(ON_TIME_PERCENTAGE))
+
+
+def airport_delay(delays: DataFrame) -> DataFrame:
+    """The rows of the view ``kpi_airport_delay``, without another pass over the facts."""
+    delayed = F.sum("delayed_rows").alias("delayed_flights")
+    return delays.where("delayed_rows > 0").groupBy("origin_airport").agg(delayed)
+
+
 def average_delay(delays: DataFrame) -> DataFrame:
     """The mean delay of all disruption facts, zeros and early flights included."""
     return delays.agg(_mean_delay())
@@ -145,8 +159,8 @@ def aircraft_readiness_issues(clearances: DataFrame, dim_aircraft: DataFrame) ->
 def flight_readiness(operations: DataFrame, turnarounds: DataFrame) -> DataFrame:
     """The status of each turnaround log, once for each operation with its ``flight_id``."""
     logs = turnarounds.select("flight_id", "readiness_status")
-    flown = operations.select("flight_key", "flight_id")
-    return spread_join(logs, flown, "flight_id").select(*flown.columns, "readiness_status")
+    flown = materialize(operations.select("flight_key", "flight_id"), "operations")
+    return many_to_many_join(logs, flown, "flight_id").select(*flown.columns, "readiness_status")
 
 
 def readiness_breaches(turnarounds: DataFrame) -> DataFrame:

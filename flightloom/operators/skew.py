@@ -1,36 +1,33 @@
 """Keeping tasks balanced when one key holds a large share of the rows.
 
 Senders fill in a default flight id when they lack the real one, so hot keys are the normal case.
-Nothing here changes a result. Probes and size estimates only decide how the work is divided.
+Nothing here changes a result. Counts and size estimates only decide how the work is divided.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PROBE_FRACTION = 0.01
+from flightloom.session import bytes_setting, estimated_bytes, shuffle_partitions
 
-HOT_KEY_ROWS = 1_000
-"""From about this many rows on, a join splits a key. The bar is low because joins may multiply."""
+PARTS_PER_PARTITION = 8
+"""The parts of hot keys are hashed to partitions, so it takes several each to load them evenly."""
 
-MAX_HOT_KEYS = 64
-"""Any further key holds less than a 64th of the rows, and is left to adaptive execution."""
+MIN_PART_ROWS = 100
+"""A key is not split into parts with less work than this."""
 
 MIN_TASK_BYTES = 128 * 1024
 """The least stored input that is worth a task of its own, if each row takes some parsing."""
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark's optimizer expects, as ``explain("cost")`` prints it."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    threshold = bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return estimated_bytes(rows) <= threshold
 
 
 def across_cores(rows: DataFrame, task_bytes: int = MIN_TASK_BYTES) -> DataFrame:
@@ -39,8 +36,8 @@ def across_cores(rows: DataFrame, task_bytes: int = MIN_TASK_BYTES) -> DataFrame
     Any larger input is already split well enough and is returned as it is, without a shuffle.
     """
     spark = rows.sparkSession
-    size = _estimated_bytes(rows)
-    scan_tasks = size // spark._jconf.filesOpenCostInBytes() + 1
+    size = estimated_bytes(rows)
+    scan_tasks = size // bytes_setting(spark, "spark.sql.files.openCostInBytes") + 1
     useful_tasks = min(size // task_bytes, spark.sparkContext.defaultParallelism)
     return rows.repartition(useful_tasks) if useful_tasks >= 2 * scan_tasks else rows
 
@@ -59,18 +56,60 @@ def clustered(rows: DataFrame, *order: Column | str) -> DataFrame:
     return salted.repartitionByRange(*order, "_salt").drop("_salt").sortWithinPartitions(*order)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], at_least: int) -> dict[int, int]:
-    """The hashes of the commonest keys with about ``at_least`` rows, and their hits in a probe."""
-    commonest = (
-        rows.select(*keys)
-        .sample(PROBE_FRACTION, seed=0)
-        .groupBy(F.xxhash64(*keys))
-        .count()
-        .where(F.col("count") >= at_least * PROBE_FRACTION)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """For the hash of each hot key of a join, into how many parts to split either side."""
+
+    row_parts: dict[int, int]
+    lookup_parts: dict[int, int]
+
+
+def hot_keys(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str]) -> HotKeys:
+    """Count the keys of both sides in one pass over their key columns, and plan their splits.
+
+    A key's work is its rows on both sides plus the pairs that they make. It is hot if that exceeds
+    one part's share of all work. That bounds the number of hot keys by the number of parts, so all
+    of them are split. The larger side is split first, since the other is repeated for each part.
+    """
+    key, parts = F.xxhash64(*_names(on)), PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    sides = rows.select(key, F.lit(1.0), F.lit(0.0)).union(lookup.select(key, F.lit(0.0), F.lit(1.0)))
+    counts = (
+        sides.toDF("key", "rows", "lookups")
+        .groupBy("key")
+        .agg(F.sum("rows").alias("rows"), F.sum("lookups").alias("lookups"))
+        .withColumn("work", F.expr("rows + lookups + rows * lookups"))
     )
-    return dict(commonest.collect())
+    per_part = counts.agg(F.greatest(F.sum("work") / parts, F.lit(MIN_PART_ROWS))).scalar()
+    needs = counts.withColumn("work", F.ceil(F.col("work") / per_part)).where("work > 1")
+
+    plan = HotKeys({}, {})
+    for key_hash, row_count, lookup_count, wanted in needs.collect():
+        # Splitting in proportion to the sides' sizes repeats the fewest rows.
+        balanced = round((wanted * row_count / max(lookup_count, 1)) ** 0.5)
+        plan.row_parts[key_hash] = row_parts = min(max(balanced, 1), wanted)
+        plan.lookup_parts[key_hash] = -(-wanted // row_parts)
+    return plan
+
+
+def _parts_of(parts: dict[int, int]) -> Column:
+    """The number of parts of a row's key. Spark scans a map but hashes a list, so that goes first."""
+    hashes = ", ".join(f"{key}L" for key in parts)
+    entries = ", ".join(f"{key}L, {count}" for key, count in parts.items())
+    return F.expr(f"IF(_hash IN ({hashes}), map({entries})[_hash], 1)")
+
+
+def _dealt(side: DataFrame, keys: list[str], parts: dict[str, dict[int, int]], own: str):
+    """Put each row into one of its own side's parts, and repeat it for all of the other's."""
+    mine = F.pmod(salt(side), _parts_of(parts[own])).cast("int")
+    side = side.withColumn(own, mine)
+    for name in parts.keys() - {own}:
+        side = side.withColumn(name, F.explode(F.sequence(F.lit(0), _parts_of(parts[name]) - 1)))
+    # A stated number keeps adaptive execution from merging parts that are small until they meet.
+    return side.repartition(shuffle_partitions(side.sparkSession), *keys, *parts)
 
 
 def spread_join(
@@ -78,29 +117,44 @@ def spread_join(
     lookup: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    probe: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti equi-join that splits the hot keys of ``rows`` over many tasks.
-
-    A lookup within the broadcast threshold needs no help. Otherwise the rows of each hot key are
-    salted and its lookup rows are repeated once per salt; all other keys are joined as they are.
-    Adaptive skew handling cannot replace this, as it skips joins that reuse an aggregation's
-    partitioning and does not see how much a key multiplies.
+    """An inner, left, semi or anti equi-join whose hot keys spread over many tasks. It runs no job.
 
-    If ``rows`` are costly to compute, pass as ``probe`` an input of theirs with the same keys.
+    A lookup within the broadcast threshold needs no help. Otherwise both sides are shuffled afresh,
+    because adaptive execution splits large partitions only where a join does not reuse the
+    partitioning of an aggregation. It goes by input size, though, and cannot see that a key
+    multiplies. Where both sides may repeat a key, pass their ``hot_keys``, which are then salted.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _names(on)
     if fits_broadcast(lookup):
         # Spark's estimates ignore exploded arrays, so without the hint it may pick the wrong side.
         return rows.join(F.broadcast(lookup), keys, how)
-    hits = hot_keys(rows if probe is None else probe, keys, HOT_KEY_ROWS)
-    if not hits:
-        return rows.join(lookup, keys, how)
-
-    # Salts are hashed to partitions, so it takes several per partition to load them evenly.
-    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_hash = ", ".join(f"{key}L, {min(count, most_salts)}" for key, count in hits.items())
-    salts = F.coalesce(F.expr(f"map({by_hash})")[F.xxhash64(*keys)], F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(salt(rows), salts).cast("int"))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    rows, lookup = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"The two sides must have the same types for {', '.join(keys)}.")
+    keys.append("_hash")
+    if hot is None or not hot.row_parts:
+        return rows.join(lookup, keys, how).drop("_hash")
+
+    row_parts, lookup_parts = hot.row_parts, hot.lookup_parts
+    if how != "inner":
+        # A row must see all its matches in one task to know whether it has any.
+        row_parts = {key: count * lookup_parts[key] for key, count in row_parts.items()}
+        lookup_parts = dict.fromkeys(lookup_parts, 1)
+    parts = {"_row_part": row_parts, "_lookup_part": lookup_parts}
+    left, right = _dealt(rows, keys, parts, "_row_part"), _dealt(lookup, keys, parts, "_lookup_part")
+    return left.join(right, [*keys, *parts], how).drop("_hash", *parts)
+
+
+def many_to_many_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], counted: DataFrame | None = None
+) -> DataFrame:
+    """An inner ``spread_join`` that first finds the ``hot_keys``, unless it can broadcast.
+
+    If ``rows`` are costly to compute, pass as ``counted`` an input of theirs with the same keys.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), on)
+    hot = hot_keys(rows if counted is None else counted, lookup, on)
+    return spread_join(rows, lookup, on, hot=hot)

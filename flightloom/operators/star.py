@@ -19,7 +19,7 @@ from flightloom.operators.cleanse import CleanFeeds, stored_columns
 from flightloom.operators.crew import crew_fact_counts
 from flightloom.operators.frames import union_all
 from flightloom.operators.keys import number_rows
-from flightloom.operators.skew import across_cores, spread_join
+from flightloom.operators.skew import across_cores, many_to_many_join, spread_join
 from flightloom.schema import DEFAULT_CALENDAR, DIM_CREW, DIM_FLIGHT, Calendar, Dimension, Fact
 from flightloom.session import concurrently
 from flightloom.sources.tables import Tables
@@ -39,10 +39,10 @@ def date_dimension(spark: SparkSession, calendar: Calendar = DEFAULT_CALENDAR) -
     )
 
 
-def airport_dimension(flights: DataFrame, gates: DataFrame, turnarounds: DataFrame) -> DataFrame:
-    """Every airport code, null included, of flights, gate allocations and turnarounds."""
+def airport_dimension(flights: DataFrame, *ground_work: DataFrame) -> DataFrame:
+    """Every airport code, null included, of flights and of gate allocations or turnarounds."""
     both_ends = F.explode(F.array(*_ROUTE)).alias("airport_code")
-    on_the_ground = (rows.select("airport_code") for rows in (gates, turnarounds))
+    on_the_ground = (rows.select("airport_code") for rows in ground_work)
     return union_all([flights.select(both_ends), *on_the_ground]).distinct()
 
 
@@ -71,7 +71,7 @@ def link_facts(
     linked = across_cores(values) if fact is schema.ASSIGNMENTS else values
     for dimension, table in dimensions.items():
         keys = table.select(dimension.key, dimension.natural_id)
-        linked = spread_join(linked, keys, dimension.natural_id, probe=values)
+        linked = many_to_many_join(linked, keys, dimension.natural_id, counted=values)
     declared = (f"CAST({field.name} AS {field.type}) AS {field.name}" for field in fact.fields)
     return linked.selectExpr(*declared, *fact.natural_ids)
 
@@ -81,6 +81,15 @@ def with_flight_id(facts: DataFrame, dim_flight: DataFrame) -> DataFrame:
     return spread_join(facts, dim_flight.select("flight_key", "flight_id"), "flight_key")
 
 
+def with_natural_ids(fact: Fact, star: Tables) -> DataFrame:
+    """A stored fact, followed by the id that each of its keys stands for."""
+    rows = star(fact.name)
+    for dimension in fact.dimensions:
+        ids = star(dimension.name).select(dimension.key, dimension.natural_id)
+        rows = spread_join(rows, ids, dimension.key)
+    return rows.select(*fact.columns, *fact.natural_ids)
+
+
 def _keys_in(table: str) -> tuple[Dimension, ...]:
     """The dimensions whose keys a curated table holds."""
     if table in schema.FACTS:

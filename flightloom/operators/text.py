@@ -6,8 +6,9 @@ are deterministic and only as good as the lexicon or glossary behind them.
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Callable
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +23,10 @@ from flightloom.functions.text import (
     words_and_separators,
 )
 from flightloom.operators.skew import across_cores, spread_join
-from flightloom.sources.scratch import materialize
+from flightloom.sources.scratch import job_scratch, materialize
 
-MAX_INLINE_TERMS = 500
-"""A dictionary up to this size becomes a constant in the plan. A larger one is joined."""
+MAX_DICTIONARY_TERMS = 500_000
+"""A lexicon or glossary travels with the plan, so a larger one is refused."""
 
 STRONGEST_WEIGHT = 5
 
@@ -44,35 +45,20 @@ def _attach(rows: DataFrame, text: str, per_text: DataFrame) -> DataFrame:
     return spread_join(rows.select("*", _digest(text)), per_text, "_digest", "left")
 
 
-def _with_dictionary(
-    rows: DataFrame, text: str, entries: DataFrame
-) -> tuple[DataFrame, Callable[[Column], Column]]:
-    """Prepare rows for looking up the words of their text among ``(term, value)`` entries.
+def _dictionary(entries: DataFrame) -> Callable[[Column], Column]:
+    """The function that gives a word's value among ``(term, value)`` entries, or null.
 
-    Returned are the rows to go on with, and the function that gives a word's value or null.
+    Spark searches a map entry by entry, so the terms are hashed into as many maps as there are terms.
     """
-    entries = entries.dropna()
-    head = entries.limit(MAX_INLINE_TERMS + 1).collect()
-    if 0 < len(head) <= MAX_INLINE_TERMS:
-        least_values = dict(sorted(head, reverse=True))
-        constant = F.create_map(*map(F.lit, chain.from_iterable(least_values.items())))
-        # Spark searches a map entry by entry but hashes a list, so unknown words are sieved first.
-        terms = [F.lit(term) for term in least_values]
-        return across_cores(rows), lambda word: F.when(word.isin(terms), constant[word])
-
-    uses = _distinct_texts(rows, text).select(
-        _digest(text), F.array_distinct(words(F.col(text))).alias("terms")
-    )
-    per_text = (
-        spread_join(
-            uses.select("_digest", F.explode("terms").alias("term")),
-            entries.groupBy("term").agg(F.min("value").alias("value")),
-            "term",
-        )
-        .groupBy("_digest")
-        .agg(F.map_from_entries(F.collect_list(F.struct("term", "value"))).alias("_dictionary"))
-    )
-    return _attach(rows, text, per_text), lambda word: F.col("_dictionary")[word]
+    pairs = entries.dropna().take(MAX_DICTIONARY_TERMS + 1)
+    if len(pairs) > MAX_DICTIONARY_TERMS:
+        raise ValueError(f"A dictionary may have at most {MAX_DICTIONARY_TERMS} terms.")
+    buckets = [{} for _ in range(len(pairs) + 1)]
+    for term, value in sorted(pairs, reverse=True):
+        buckets[zlib.crc32(term.encode()) % len(buckets)][term] = value
+    kind = dict(entries.dtypes)["value"]
+    constant = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, {kind}>>")
+    return lambda word: F.get(constant, (F.crc32(word) % len(buckets)).cast("int"))[word]
 
 
 def score_sentiment(rows: DataFrame, text: str, lexicon: DataFrame, result: str) -> DataFrame:
@@ -81,11 +67,11 @@ def score_sentiment(rows: DataFrame, text: str, lexicon: DataFrame, result: str)
     The lexicon has a lower-case ``term`` and a ``weight`` from -5 to 5 (Taboada et al., 2011).
     """
     entries = lexicon.select("term", F.col("weight").alias("value"))
-    prepared, weight_of = _with_dictionary(rows, text, entries)
-    weights = F.array_compact(F.transform(words(F.col(text)), weight_of))
+    weights = F.array_compact(F.transform(words(F.col(text)), _dictionary(entries)))
     total = F.aggregate("_weights", F.lit(0.0), lambda total, weight: total + weight)
     score = total / (STRONGEST_WEIGHT * F.greatest(F.size("_weights"), F.lit(1)))
-    return prepared.withColumn("_weights", weights).select(*rows.columns, score.alias(result))
+    weighted = across_cores(rows).withColumn("_weights", weights)
+    return weighted.select(*rows.columns, score.alias(result))
 
 
 def translate(
@@ -97,9 +83,7 @@ def translate(
     """
     applies = (F.col("from_lang") == from_lang) & (F.col("to_lang") == to_lang)
     entries = glossary.where(applies & F.col("term").rlike(WORD))
-    prepared, replacement_of = _with_dictionary(
-        rows, text, entries.select("term", F.col("replacement").alias("value"))
-    )
+    replacement_of = _dictionary(entries.select("term", F.col("replacement").alias("value")))
 
     def translated(piece: Column) -> Column:
         replacement = replacement_of(F.lower(piece))
@@ -110,7 +94,7 @@ def translate(
         )
 
     pieces = F.transform(words_and_separators(F.col(text)), translated)
-    return prepared.select(*rows.columns, F.array_join(pieces, "").alias(result))
+    return across_cores(rows).select(*rows.columns, F.array_join(pieces, "").alias(result))
 
 
 def answer(rows: DataFrame, text: str, question: str, result: str) -> DataFrame:
@@ -161,16 +145,14 @@ def summarise(rows: DataFrame, text: str, result: str, length: int = 3) -> DataF
     """
     kept = sentences(F.col(text))
     terms = F.transform(kept, lambda part: F.array_distinct(words(part, WORD_WITHOUT_DIGITS)))
-    texts = materialize(
-        _distinct_texts(rows, text).select(_digest(text), terms.alias("sentences")), "texts"
-    )
-    text_count, longest = texts.agg(F.count("*"), F.max(F.size("sentences"))).first()
-    if not text_count or longest == 1:
-        return rows.withColumn(result, F.col(text))
-
     columns = rows.columns
-    if longest > length:
-        choices = materialize(_best_sentences(texts, text_count, length), "best-sentences")
-        rows = _attach(rows, text, choices)
-        kept = F.filter(kept, lambda _, place: F.isnull("_keep") | F.array_contains("_keep", place))
+    with job_scratch(rows.sparkSession) as keep:
+        taken_apart = _distinct_texts(rows, text).select(_digest(text), terms.alias("sentences"))
+        texts = materialize(taken_apart, "texts")
+        text_count, longest = texts.agg(F.count("*"), F.max(F.size("sentences"))).first()
+        if not text_count or longest == 1:
+            return rows.withColumn(result, F.col(text))
+        if longest > length:
+            rows = _attach(rows, text, keep(_best_sentences(texts, text_count, length)))
+            kept = F.filter(kept, lambda _, at: F.isnull("_keep") | F.array_contains("_keep", at))
     return rows.select(*columns, F.array_join(kept, " ").alias(result))

@@ -1,8 +1,7 @@
 """Running aggregates, as-of lookups and look-ahead windows that never pair rows up.
 
-A plain window puts all rows of a key into one task. Where a key is too large for that, the windows
-here also partition by a stretch of time, and what one stretch must know about another travels as a
-single row.
+A plain window puts all rows of a key into one task. The windows here also partition by a stretch of
+time, and what one stretch must know about another travels as a single row.
 """
 
 from __future__ import annotations
@@ -15,18 +14,11 @@ from pyspark.sql import functions as F
 
 from flightloom.functions.clock import epoch_micros, floor_time
 from flightloom.operators.frames import union_all
-from flightloom.operators.skew import hot_keys, spread_join
+from flightloom.operators.skew import spread_join
 
 Aggregates = Mapping[str, Callable[[str], Column]]
 """For each column, ``F.sum``, ``F.min`` or ``F.max``, which can all combine their own results."""
 
-MAX_WINDOW_ROWS = 10_000
-"""If a probe finds no key with more rows than this, one plain window does the job."""
-
-
-def _fits_one_window(rows: DataFrame, keys: Sequence[str]) -> bool:
-    return not hot_keys(rows, keys, MAX_WINDOW_ROWS)
-
 
 def _combined(aggregates: Aggregates) -> list[Column]:
     return [combine(column).alias(column) for column, combine in aggregates.items()]
@@ -47,25 +39,27 @@ def running(
     time: str,
     aggregates: Aggregates,
     include_current: bool = True,
+    stretch: Column | None = None,
 ) -> DataFrame:
     """Add ``running_<column>`` for each column in ``aggregates``, per key and in time order.
 
-    There must be at most one row per key and time. Each day is scanned on its own, starting from
-    one carried row that sums up the days before.
+    There must be at most one row per key and time. Each ``stretch``, by default a day, is scanned
+    on its own, starting from one carried row that sums up the stretches before.
     """
-    dated = rows.withColumns({"_day": F.col(time).cast("date"), "_real": F.lit(True)})
-    days_before = so_far(Window.partitionBy(*keys).orderBy("_day"), include_current=False)
+    stretch = F.col(time).cast("date") if stretch is None else stretch
+    placed = rows.withColumns({"_stretch": stretch, "_real": F.lit(True)})
+    before = so_far(Window.partitionBy(*keys).orderBy("_stretch"), include_current=False)
     carried = (
-        dated.groupBy(*keys, "_day")
+        placed.groupBy(*keys, "_stretch")
         .agg(*_combined(aggregates))
-        .select(*keys, "_day", F.lit(False).alias("_real"), *_scanned(aggregates, days_before))
+        .select(*keys, "_stretch", F.lit(False).alias("_real"), *_scanned(aggregates, before))
     )
-    within_day = so_far(Window.partitionBy(*keys, "_day").orderBy("_real", time), include_current)
+    within = so_far(Window.partitionBy(*keys, "_stretch").orderBy("_real", time), include_current)
     return (
-        union_all([dated, carried])
-        .select("*", *_scanned(aggregates, within_day, "running_"))
+        union_all([placed, carried])
+        .select("*", *_scanned(aggregates, within, "running_"))
         .where("_real")
-        .drop("_day", "_real")
+        .drop("_stretch", "_real")
     )
 
 
@@ -73,18 +67,13 @@ def covered_time(spans: DataFrame, keys: Sequence[str], start: str, end: str) ->
     """Prepare spans for a grouping by key in which overlaps count once.
 
     Per key, the new column ``covered`` sums to the microseconds within at least one span: each span
-    adds only the time beyond the latest end of those before it. For large keys these amounts come
-    as rows of their own, with nulls in all other columns.
+    adds only the time beyond the latest end of those before it. These amounts come as rows of their
+    own, with nulls in all other columns.
     """
     spans = spans.withColumn("until", epoch_micros(F.col(end)))
     from_when = F.greatest(epoch_micros(F.col(start)), "running_until")
     covered = F.greatest(F.col("until") - from_when, F.lit(0)).alias("covered")
     latest_end = {"until": F.max}
-
-    if _fits_one_window(spans, keys):
-        before = so_far(Window.partitionBy(*keys).orderBy(start), include_current=False)
-        scanned = spans.select("*", *_scanned(latest_end, before, "running_"))
-        return scanned.select("*", covered).drop("until", "running_until")
     starts = spans.groupBy(*keys, start).agg(*_combined(latest_end))
     scanned = running(starts, keys, start, latest_end, include_current=False)
     return union_all([spans.drop("until"), scanned.select(*keys, covered)])
@@ -100,20 +89,18 @@ def latest_as_of(probes: DataFrame, records: DataFrame, key: str, time: str) ->
     dated = records.dropna(subset=[key, time]).select(
         key, time, F.struct(time, *others).alias("record")
     )
-    timeline = union_all([dated, probes.withColumn("asked", F.lit(True))])
-
-    if _fits_one_window(timeline, [key]):
-        latest = F.max("record").over(Window.partitionBy(key).orderBy(time))
-        answered = timeline.withColumn("latest", latest).where("asked")
-    else:
-        instants = timeline.groupBy(key, time).agg(*_combined({"record": F.max, "asked": F.max}))
-        answers = (
-            running(instants, [key], time, {"record": F.max})
-            .where("asked")
-            .select(key, time, F.col("running_record").alias("latest"))
-        )
-        answered = spread_join(probes, answers, [key, time], "left")
-    return answered.select(*probes.columns, "latest")
+    asked = probes.select(key, time, F.lit(True).alias("asked"))
+    instants = (
+        union_all([dated, asked])
+        .groupBy(key, time)
+        .agg(*_combined({"record": F.max, "asked": F.max}))
+    )
+    answers = (
+        running(instants, [key], time, {"record": F.max})
+        .where("asked")
+        .select(key, time, F.col("running_record").alias("latest"))
+    )
+    return spread_join(probes, answers, [key, time], "left").select(*probes.columns, "latest")
 
 
 def look_ahead(

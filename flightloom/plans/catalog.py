@@ -1,45 +1,71 @@
 """Making a warehouse's layers queryable by name, as ``raw.*``, ``stg.*`` and ``curated.*``.
 
-Once they exist, the monitors' tables go by ``live.*``, the dashboard's result sets by
-``dashboard.*``, and each role's copy by names such as ``read_only_role_curated.*``.
+Once they exist, the monitors' tables go by ``live.*``, and each role's copy and dashboard by names
+such as ``read_only_role_curated.*`` and ``read_only_role_dashboard.*``.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Iterable
 from threading import RLock
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 
 from flightloom.feeds import FEEDS, JSON_FEEDS, Feed
 from flightloom.operators.cleanse import rejected_sql
 from flightloom.operators.kpis import KPI_VIEWS, kpi_sources
+from flightloom.operators.masking import MASK, READABLE_LAYERS, TRUSTED_ROLES
+from flightloom.plans.grants import checked_query
 from flightloom.plans.load import DOCUMENT_TABLES, HISTORY, UNREADABLE
-from flightloom.plans.warehouse import AUDIT_TABLE, LAYERS, READABLE_LAYERS, RawFeeds, Warehouse
-from flightloom.schema import CURATED_TABLES, LIVE_TABLES
+from flightloom.schema import (
+    AUDIT_TABLE,
+    CURATED_TABLES,
+    DIM_CREW,
+    LAYERS,
+    LIVE_TABLES,
+    SCHEDULE_HISTORY,
+    STAR_TABLES,
+)
 from flightloom.session import concurrently
+from flightloom.sources.files import Folder
 from flightloom.sources.store import Snapshot
 from flightloom.sources.tables import table_path
 
+if TYPE_CHECKING:
+    from flightloom.plans.warehouse import RawFeeds, Warehouse
+
+AREAS = (*LAYERS, "live", "published")
+"""The folders of a warehouse whose tables have names."""
+
+# The curated names that show crew ids. Untrusted roles read their twins in this namespace.
+_MASKED = "masked"
+_SHOWS_CREW = (DIM_CREW.name, *(view for view in KPI_VIEWS if DIM_CREW.name in kpi_sources(view)))
+
+_QUOTED_TEXT = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*\""""
+_NAMESPACES = "namespaces"
+
 _Views = dict[str, str | None]
 """The query behind each ``layer.name``, or ``None`` if the warehouse has no data for it."""
 
+_one_change_at_a_time = RLock()
+
 
 def _table_views(layer: str, snapshot: Snapshot, names: Iterable[str]) -> _Views:
     return {f"{layer}.{n}": snapshot.view_sql(n) if n in snapshot else None for n in names}
 
 
-def _raw_feed_view(raw: RawFeeds, feed: Feed) -> str:
-    """A feed's attached history and loaded rows. With neither, it is empty but has its columns."""
+def _raw_feed_view(raw: RawFeeds, feed: Feed) -> str | None:
+    """A feed's attached history and loaded rows, if it has either."""
     sources = []
     if feed.table in raw.history:
         sources.append(f"parquet.`{table_path(raw.history[feed.table], feed.table)}`")
     if feed.table in raw.loads:
         sources.append(f"({raw.loads.view_sql(feed.table)})")
-    if not sources:
-        return f"SELECT inline(CAST(NULL AS array<struct<{feed.schema}>>))"
     columns = ", ".join(field.name for field in feed.fields)
-    return " UNION ALL ".join(f"SELECT {columns} FROM {source}" for source in sources)
+    return " UNION ALL ".join(f"SELECT {columns} FROM {source}" for source in sources) or None
 
 
 def _clean_view(staged: Snapshot, feed: Feed) -> str | None:
@@ -48,108 +74,191 @@ def _clean_view(staged: Snapshot, feed: Feed) -> str | None:
     return f"SELECT {', '.join(feed.columns)} FROM ({staged.view_sql(feed.clean_table)})"
 
 
+def _digest(query: str | None) -> str | None:
+    return query and hashlib.sha256(query.encode()).hexdigest()
+
+
 class Catalog:
     """A view in Spark's catalog for every table and view of a warehouse. Get one with ``register``.
 
     Stored tables appear as views too, since replacing a view is atomic and never touches a file.
-    The names follow every commit made through the ``Warehouse`` object. ``sql`` and ``table`` also
-    pick up commits of other processes.
+    Spark's catalog holds all the state, so every commit repoints its own names, whichever object
+    makes it. A process with a catalog of its own sees the commits of others after a ``refresh``.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, prefix: str):
         self._warehouse = warehouse
         self._spark = warehouse.spark
-        self._lock = RLock()
-        self._namespaces: set[str] = set()
-        self._defined: _Views = {}
+        self._prefix = prefix
+        self._folder = Folder(warehouse.spark, f"{warehouse.root}/{_NAMESPACES}")
 
     @classmethod
     def register(cls, warehouse: Warehouse) -> Catalog:
         """Create the namespaces and their names, and keep those current from now on."""
-        catalog = cls(warehouse)
-        for layer in LAYERS:
-            catalog._open_namespace(layer)
-        catalog.refresh()
-        warehouse.after_commit = catalog.refresh
+        catalog = cls(warehouse, warehouse.catalog_prefix)
+        with _one_change_at_a_time:
+            for layer in LAYERS:
+                catalog._create_namespace(layer)
+            owner = f"COMMENT ON NAMESPACE {catalog._prefix}raw IS '{catalog._signature()}'"
+            warehouse.spark.sql(owner)
+            if not catalog._folder.exists(note := f"prefix={catalog._prefix}"):
+                catalog._folder.write_text(note, "")
+            catalog.refresh()
         return catalog
 
-    def sql(self, query: str) -> DataFrame:
-        """Run SQL over the current contents of the layers."""
-        with self._lock:
-            self.refresh()
+    @classmethod
+    def follow(cls, warehouse: Warehouse, area: str) -> None:
+        """After a commit in one of ``AREAS``, repoint whatever names the warehouse still owns."""
+        for note in Folder(warehouse.spark, warehouse.root).find(f"{_NAMESPACES}/prefix=*"):
+            catalog = cls(warehouse, note.partition("=")[2])
+            with _one_change_at_a_time:
+                if area in AREAS and catalog._owns_its_names():
+                    catalog.refresh([area])
+
+    def sql(self, query: str, role: str | None = None) -> DataFrame:
+        """Run SQL over the current contents of the layers, as the owner or else as a ``role``.
+
+        A role's statement raises ``PermissionError`` unless it is a query that reads only names of
+        that role's layers. For an untrusted role crew ids are masked as they are read, before any
+        filter, join or grouping, and also beneath views.
+        """
+        if role is None:
             return self._spark.sql(query)
+        if role in TRUSTED_ROLES:
+            layers = tuple(f"{self._prefix}{layer}.".lower() for layer in (*LAYERS, "live"))
+            return checked_query(self._spark, query, lambda name: name.startswith(layers))
+        curated = (*STAR_TABLES, *KPI_VIEWS) if role in READABLE_LAYERS else ()
+        readable = {self._name_for_untrusted(name).lower() for name in curated}
+        return checked_query(self._spark, self._with_masked_names(query), readable.__contains__)
 
-    def table(self, name: str, preview: int | None = None) -> DataFrame:
+    def table(self, name: str, preview: int | None = None, role: str | None = None) -> DataFrame:
         """Read ``layer.name`` whole, or as a ``preview`` of that many of its rows."""
-        rows = self.sql(f"TABLE {self._qualified(name)}")
+        rows = self.sql(f"TABLE {self._prefix}{name}", role)
         return rows if preview is None else rows.limit(preview)
 
-    def refresh(self) -> None:
+    def refresh(self, areas: Iterable[str] = AREAS) -> None:
         """Point every name at the latest commit. Only names that changed are touched."""
-        with self._lock:
-            self._define(self._layer_views() | self._result_views())
-            self._define(self._views_over_names(self._warehouse.staging_year()))
+        definitions = {
+            "raw": self._raw_views,
+            "stg": self._staging_views,
+            "curated": self._curated_views,
+            "live": self._live_views,
+            "published": self._published_views,
+        }
+        with _one_change_at_a_time:
+            over_files, over_names = {}, {}
+            for area in areas:
+                stored, derived = definitions[area]()
+                over_files |= stored
+                over_names |= derived
+            self._define(over_files, over_names)
+
+    def _signature(self) -> str:
+        return f"Warehouse {_digest(self._folder.path)}"
+
+    def _owns_its_names(self) -> bool:
+        known, namespace = self._spark.catalog, f"{self._prefix}raw"
+        if not known.databaseExists(namespace):
+            return False
+        return known.getDatabase(namespace).description == self._signature()
+
+    def _name_for_untrusted(self, table: str) -> str:
+        return f"{self._prefix}{_MASKED if table in _SHOWS_CREW else 'curated'}.{table}"
 
-    def _qualified(self, name: str) -> str:
-        return self._warehouse.catalog_prefix + name
+    def _with_masked_names(self, query: str) -> str:
+        """Redirect the names that show crew ids. One that is spelled so as to escape is refused."""
+        name = rf"`?\b{re.escape(self._prefix)}curated`?\s*\.\s*`?({'|'.join(_SHOWS_CREW)})\b`?"
 
-    def _open_namespace(self, layer: str) -> None:
-        """Create a layer's namespace, and mark the views that it already has as out of date."""
-        self._namespaces.add(layer)
-        namespace = self._qualified(layer)
+        def redirect(found: re.Match) -> str:
+            return self._name_for_untrusted(found[1].lower()) if found[1] else found[0]
+
+        return re.sub(rf"(?is)--[^\n]*|/\*.*?\*/|{_QUOTED_TEXT}|{name}", redirect, query)
+
+    def _create_namespace(self, layer: str) -> None:
         # The location holds no data, so dropping the namespace cannot delete any.
-        location = f"{self._warehouse.root}/namespaces/{layer}".replace("'", r"\'")
-        self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}'")
-        for view in self._spark.sql(f"SHOW VIEWS IN {namespace}").collect():
-            if not view.isTemporary:
-                self._defined[f"{layer}.{view.viewName}"] = "unknown"
+        location = f"{self._folder.path}/{layer}".replace("'", r"\'")
+        self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._prefix}{layer} LOCATION '{location}'")
+
+    def _defined(self, layer: str) -> dict[str, str]:
+        """The ``_digest`` that each view of a namespace carries as its comment."""
+        views = self._spark.sql(f"SHOW TABLE EXTENDED IN {self._prefix}{layer} LIKE '*'").collect()
+        comments = {view.tableName: re.search(r"Comment: (\w+)|$", view.information) for view in views}
+        return {f"{layer}.{name}": found[1] or "" for name, found in comments.items()}
+
+    def _define(self, *steps: _Views) -> None:
+        """Create, replace and drop views, so that each step can read the names of earlier ones."""
+        views = {name: query for step in steps for name, query in step.items()}
+        needed = {name.partition(".")[0] for name, query in views.items() if query}
+        defined = {}
+        for layer in {name.partition(".")[0] for name in views}:
+            if self._spark.catalog.databaseExists(self._prefix + layer):
+                defined |= self._defined(layer)
+            elif layer in needed:
+                self._create_namespace(layer)
 
-    def _define(self, views: _Views) -> None:
         def define(name: str) -> None:
-            if views[name]:
-                self._spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {views[name]}")
+            view, query = self._prefix + name, views[name]
+            if query:
+                self._spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{_digest(query)}' AS {query}")
             else:
-                self._spark.sql(f"DROP VIEW IF EXISTS {self._qualified(name)}")
-            self._defined[name] = views[name]
+                self._spark.sql(f"DROP VIEW IF EXISTS {view}")
 
-        needed = {name.partition(".")[0] for name, query in views.items() if query}
-        for layer in needed - self._namespaces:
-            self._open_namespace(layer)
-        changed = [name for name, query in views.items() if self._defined.get(name) != query]
-        concurrently(self._spark, define, changed)
+        for step in steps:
+            changed = [name for name in step if defined.get(name) != _digest(views[name])]
+            concurrently(self._spark, define, changed)
 
-    def _layer_views(self) -> _Views:
-        staged = {feed: self._warehouse.staging(feed).snapshot() for feed in FEEDS}
+    def _views_over_raw(self, raw: RawFeeds) -> _Views:
+        """The flattened JSON feeds, and the rows rejected as of staging's year."""
+        views, year = {}, self._warehouse.staging_year()
+        for feed in FEEDS:
+            source = _raw_feed_view(raw, feed) and f"{self._prefix}raw.{feed.table}"
+            views[f"stg.{feed.reject_view}"] = source and rejected_sql(feed, source, year)
+            if feed in JSON_FEEDS:
+                columns = ", ".join(feed.flattening)
+                views[f"raw.flat_{feed.name}"] = source and f"SELECT {columns} FROM {source}"
+        return views
+
+    def _raw_views(self) -> tuple[_Views, _Views]:
         raw = self._warehouse.raw_feeds()
-        return {
-            **{f"raw.{feed.table}": _raw_feed_view(raw, feed) for feed in FEEDS},
-            **_table_views("raw", raw.loads, (HISTORY, UNREADABLE, *DOCUMENT_TABLES)),
-            **{f"stg.{feed.clean_table}": _clean_view(staged[feed], feed) for feed in FEEDS},
-            **_table_views("stg", self._warehouse.audit.snapshot(), [AUDIT_TABLE]),
-            **_table_views("curated", self._warehouse.curated.snapshot(), CURATED_TABLES),
-        }
+        stored = {f"raw.{feed.table}": _raw_feed_view(raw, feed) for feed in FEEDS}
+        stored |= _table_views("raw", raw.loads, (HISTORY, UNREADABLE, *DOCUMENT_TABLES))
+        return stored, self._views_over_raw(raw)
+
+    def _staging_views(self) -> tuple[_Views, _Views]:
+        warehouse = self._warehouse
+        stored = _table_views("stg", warehouse.audit.snapshot(), [AUDIT_TABLE])
+        stored |= _table_views("stg", warehouse.schedule_history.snapshot(), [SCHEDULE_HISTORY])
+        for feed in FEEDS:
+            stored[f"stg.{feed.clean_table}"] = _clean_view(warehouse.staging(feed).snapshot(), feed)
+        return stored, self._views_over_raw(warehouse.raw_feeds())
+
+    def _curated_views(self) -> tuple[_Views, _Views]:
+        star = self._warehouse.curated.snapshot()
+        stored, derived = _table_views("curated", star, CURATED_TABLES), {}
+        hidden = (f"'{MASK}' AS {c}" if c == DIM_CREW.natural_id else c for c in DIM_CREW.columns)
+        crew = stored[f"curated.{DIM_CREW.name}"]
+        stored[f"{_MASKED}.{DIM_CREW.name}"] = crew and f"SELECT {', '.join(hidden)} FROM ({crew})"
+        for view, query in KPI_VIEWS.items():
+            sources = kpi_sources(view)
+            names = {"curated": {table: f"{self._prefix}curated.{table}" for table in sources}}
+            if view in _SHOWS_CREW:
+                names[_MASKED] = {table: self._name_for_untrusted(table) for table in sources}
+            for layer, tables in names.items():
+                is_built = all(table in star for table in sources)
+                derived[f"{layer}.{view}"] = query.format(**tables) if is_built else None
+        return stored, derived
 
-    def _result_views(self) -> _Views:
-        dashboard = self._warehouse.dashboard.snapshot()
-        views = _table_views("dashboard", dashboard, dashboard.tables)
+    def _live_views(self) -> tuple[_Views, _Views]:
+        views = {}
         for table in LIVE_TABLES:
             views |= _table_views("live", self._warehouse.live(table).snapshot(), [table])
+        return views, {}
+
+    def _published_views(self) -> tuple[_Views, _Views]:
+        views = {}
         for role in READABLE_LAYERS:
             copy = self._warehouse.published(role).snapshot()
             views |= {f"{role.lower()}_{name}": copy.view_sql(name) for name in copy.tables}
-        return views
-
-    def _views_over_names(self, current_year: int | None) -> _Views:
-        """The flattened JSON feeds, the KPIs, and the rows rejected as of staging's year."""
-        views: _Views = {}
-        for feed in FEEDS:
-            source = self._qualified(f"raw.{feed.table}")
-            views[f"stg.{feed.reject_view}"] = rejected_sql(feed, source, current_year)
-            if feed in JSON_FEEDS:
-                columns = ", ".join(feed.flattening)
-                views[f"raw.flat_{feed.name}"] = f"SELECT {columns} FROM {source}"
-        for name, query in KPI_VIEWS.items():
-            sources = {table: self._qualified(f"curated.{table}") for table in kpi_sources(name)}
-            is_built = all(self._defined.get(f"curated.{table}") for table in sources)
-            views[f"curated.{name}"] = query.format(**sources) if is_built else None
-        return views
+            dashboard = self._warehouse.dashboard(role).snapshot()
+            views |= _table_views(f"{role.lower()}_dashboard", dashboard, dashboard.tables)
+        return views, {}

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightloom import schema
-from flightloom.feeds import FLIGHTS, GATES, TURNAROUNDS, Feed
+from flightloom.feeds import FLIGHTS, GATES, TURNAROUNDS
 from flightloom.operators.cleanse import CleanFeeds, clean_feeds, flight_changes
 from flightloom.operators.frames import union_all
 from flightloom.operators.keys import number_rows
-from flightloom.operators.skew import spread_join
+from flightloom.operators.skew import many_to_many_join, spread_join
 from flightloom.operators.star import Star, airport_dimension, link_facts
 from flightloom.plans.warehouse import RawFeeds
 from flightloom.schema import DIM_AIRCRAFT, DIM_FLIGHT, OPERATIONS, Calendar, Dimension, Fact
@@ -46,6 +46,7 @@ def build_star(
         commit.tables.clear()
         concurrently(curated.spark, store, tables)
         commit.notes = {
+            "built_in": commit.number,
             "raw_commit": raw.loads.number,
             "history": raw.history,
             "current_year": current_year,
@@ -76,14 +77,17 @@ class _Refresh:
 
     Raw tables only grow, and a flight keeps its key and its id when a new version replaces it. So
     three facts only gain rows. Operations alone depend on a flight's version and are replaced.
+
+    Events, maintenance, gates and turnarounds are read whole only by the first refresh after a
+    build, which notes what later ones need to know of them.
     """
 
     def __init__(self, commit: Commit, raw: RawFeeds):
         start, days = commit.notes["calendar"]
         self.calendar = Calendar(date.fromisoformat(start), days)
         self.commit = commit
-        self.raw = raw
-        self.new_rows = clean_feeds(self._arrived, commit.notes["current_year"])
+        self.arrived = raw.loaded_since(commit.notes["raw_commit"])
+        self.new_rows = clean_feeds(self.arrived, commit.notes["current_year"])
         self.all_rows = clean_feeds(raw, commit.notes["current_year"])
         self.added: dict[Dimension, DataFrame] = {}
         self.changed_flights: DataFrame | None = None
@@ -94,10 +98,6 @@ class _Refresh:
         facts = (partial(self._update_fact, fact) for fact in schema.FACTS.values())
         together(spark, *facts, self._replace_airports)
 
-    def _arrived(self, feed: Feed) -> DataFrame:
-        since = self.commit.base.notes["raw_commit"]
-        return self.raw.loads.appended_since(feed.table, since, feed.schema)
-
     def _with_new_keys(self, dimension: Dimension, rows: DataFrame) -> DataFrame:
         (last_key,) = self.commit.base.read(dimension.name).agg(F.max(dimension.key)).first()
         return number_rows(rows, dimension.key, start=(last_key or 0) + 1)
@@ -112,7 +112,7 @@ class _Refresh:
     def _merge_flights(self) -> DataFrame:
         key = DIM_FLIGHT.key
         stored = self.commit.base.read(schema.KEYED_FLIGHTS)
-        changes = materialize(flight_changes(stored, self._arrived(FLIGHTS), key), "flight-changes")
+        changes = materialize(flight_changes(stored, self.arrived(FLIGHTS), key), "flight-changes")
         inserted = self._with_new_keys(DIM_FLIGHT, changes.where(F.isnull(key)).drop(key))
         self.changed_flights = inserted.unionByName(changes.dropna(subset=key))
         self.commit.upsert(schema.KEYED_FLIGHTS, self.changed_flights, [key])
@@ -120,10 +120,14 @@ class _Refresh:
         return inserted
 
     def _replace_airports(self) -> None:
-        """A replaced flight version may have been the last to name an airport, so list all anew."""
+        """A replaced flight version may have been the last to name an airport, so list those anew."""
+        is_noted = schema.GROUND_AIRPORTS in self.commit
+        unread = self.new_rows if is_noted else self.all_rows
+        noted = self.commit.read(schema.GROUND_AIRPORTS, "airport_code string")
+        codes = union_all([noted, *(unread(feed, "airport_code") for feed in (GATES, TURNAROUNDS))])
+        ground = self.commit.replace(schema.GROUND_AIRPORTS, codes.distinct())
         flights = self.commit.read(DIM_FLIGHT.name)
-        airports = airport_dimension(flights, self.all_rows(GATES), self.all_rows(TURNAROUNDS))
-        self.commit.replace(schema.DIM_AIRPORT, airports)
+        self.commit.replace(schema.DIM_AIRPORT, airport_dimension(flights, ground))
 
     def _link(self, fact: Fact, rows: DataFrame, keys: dict[Dimension, DataFrame]) -> DataFrame:
         return link_facts(fact, rows, keys, self.calendar).select(*fact.columns)
@@ -131,37 +135,73 @@ class _Refresh:
     def _update_fact(self, fact: Fact) -> None:
         if fact is OPERATIONS:
             self._replace_operations()
-            return
-        added = self.commit.append(fact.name, self._gained_facts(fact), fact.cluster_by)
-        if fact is schema.ASSIGNMENTS:
+        elif fact is schema.ASSIGNMENTS:
+            added = self.commit.append(fact.name, self._gained_assignments())
             counts = added.groupBy("crew_key").agg(F.count("*").alias("fact_rows"))
             self.commit.append(schema.CREW_FACT_COUNTS, counts)
+        else:
+            self.commit.append(fact.name, self._gained_facts(fact), fact.cluster_by)
 
     def _gained_facts(self, fact: Fact) -> DataFrame:
-        """The facts of any feed row with a new key, and of new feed rows with only old keys.
+        """What a fact with one dimension gains, without another pass over its feed.
 
-        A fact with several new keys counts under the first of them.
+        Rows whose id was unknown wait in a small table until that id first appears. An id that was
+        known and gets a further key takes a copy of the facts of its first key.
         """
+        (dimension,) = fact.dimensions
+        key, natural_id, waiting = dimension.key, dimension.natural_id, f"unmatched_{fact.name}"
+        known, added = self.commit.base.read(dimension.name), self.added[dimension]
+        new_rows = self.new_rows(fact.feed, *fact.feed_columns)
+        unread = new_rows if waiting in self.commit else self.all_rows(fact.feed, *fact.feed_columns)
+        self.commit.append(waiting, spread_join(unread, known.select(natural_id), natural_id, "anti"))
+
+        matched = spread_join(new_rows, known.select(natural_id), natural_id, "semi")
+        parts = [self._link(fact, matched, {dimension: self.commit.read(dimension.name)})]
+        if added.isEmpty():
+            return parts[0]
+
+        relisted = known.join(added, natural_id, "semi").groupBy(natural_id)
+        first_keys = materialize(relisted.agg(F.min(key).alias("first_key")), "first-keys")
+        newcomers = added.join(first_keys, natural_id, "anti")
+        parts.append(self._link(fact, self.commit.read(waiting), {dimension: newcomers}))
+        lowest, highest = first_keys.agg(F.min("first_key"), F.max("first_key")).first()
+        if lowest is not None:
+            stored = self.commit.base.read(fact.name).where(F.col(key).between(lowest, highest))
+            further = materialize(added.join(first_keys, natural_id).select("first_key", key), "keys")
+            copies = many_to_many_join(stored.withColumnRenamed(key, "first_key"), further, "first_key")
+            parts.append(copies.select(*fact.columns))
+        return materialize(union_all(parts), "gained-facts")
+
+    def _gained_assignments(self) -> DataFrame:
+        """The facts of any assignment with a new key, and of new assignments with only old keys.
+
+        Every new assignment gives its person a new key, which matches all their earlier ones. Those
+        are found in one scan of the feed. A fact with two new keys counts under the first of them.
+        """
+        fact = schema.ASSIGNMENTS
+        rows = self.all_rows(fact.feed, *fact.feed_columns)
+        grown = [dimension for dimension in fact.dimensions if not self.added[dimension].isEmpty()]
+        for dimension in grown:
+            new_ids = self.added[dimension].select(dimension.natural_id).distinct()
+            marked = new_ids.withColumn(dimension.name, F.lit(True))
+            rows = spread_join(rows, marked, dimension.natural_id, "left")
+        has_new_key = F.coalesce(*(dimension.name for dimension in grown), F.lit(False))
+        rows = materialize(rows.where(has_new_key), "matches")
+
         keys = {dimension: self.commit.read(dimension.name) for dimension in fact.dimensions}
         parts = []
-        for dimension in fact.dimensions:
-            rows = self._rows_with_new_key(fact, dimension)
+        for dimension in grown:
             parts.append(self._link(fact, rows, keys | {dimension: self.added[dimension]}))
             keys[dimension] = self.commit.base.read(dimension.name)
         return union_all([*parts, self._link(fact, self.new_rows(fact.feed), keys)])
 
-    def _rows_with_new_key(self, fact: Fact, dimension: Dimension) -> DataFrame:
-        """The feed rows of any age that match a dimension's new rows, found in a single scan."""
-        new_ids = self.added[dimension].select(dimension.natural_id).distinct()
-        rows = self.all_rows(fact.feed, *fact.feed_columns)
-        return materialize(spread_join(rows, new_ids, dimension.natural_id, "left_semi"), "matches")
-
     def _replace_operations(self) -> None:
         """Work out anew the operations of each flight id with a new version or aircraft listing."""
         flights = self.commit.read(schema.KEYED_FLIGHTS)
         relisted = spread_join(flights, self.added[DIM_AIRCRAFT], "aircraft_id", "left_semi")
         ids = union_all(rows.select("flight_id") for rows in (self.changed_flights, relisted))
-        touched = flights.join(materialize(ids.distinct(), "flight-ids"), "flight_id", "left_semi")
+        ids = self.commit.append(schema.CHANGED_FLIGHTS, ids.distinct())
+        touched = flights.join(ids, "flight_id", "left_semi")
         affected = materialize(touched.select(DIM_FLIGHT.key, *FLIGHTS.columns), "affected-flights")
         keys = {DIM_FLIGHT: affected, DIM_AIRCRAFT: self.commit.read(DIM_AIRCRAFT.name)}
         self.commit.upsert(

@@ -12,6 +12,7 @@ from flightloom.operators.cleanse import CleanFeeds
 from flightloom.operators.crew import CREW_SHOWN
 from flightloom.operators.frames import side_by_side
 from flightloom.operators.kpis import KPI_VIEWS, kpi, kpi_sources
+from flightloom.operators.masking import ENGINEER, READABLE_LAYERS, masked_star
 from flightloom.schema import CLEARANCES, DIM_AIRCRAFT, DIM_FLIGHT, DISRUPTIONS, OPERATIONS
 from flightloom.session import concurrently
 from flightloom.sources.scratch import job_scratch, materialize
@@ -21,30 +22,35 @@ from flightloom.sources.tables import Tables
 SOURCE_TABLES = tuple(sorted({table for view in KPI_VIEWS for table in kpi_sources(view)}))
 """The curated tables that the dashboard reads."""
 
+_ResultSets = dict[str, Callable[[], DataFrame]]
+"""How to compute each result set. Some run jobs of their own, so none is started early."""
 
-def _result_sets(
-    star: Tables, clean: CleanFeeds, lexicon: DataFrame
-) -> dict[str, Callable[[], DataFrame]]:
-    """How to compute each result set. Some run jobs of their own, so none is started here."""
+
+def _staging_results(clean: CleanFeeds) -> _ResultSets:
+    return {
+        "readiness_breaches": lambda: reports.readiness_breaches(clean(TURNAROUNDS)),
+        "alerts_by_severity": lambda: reports.alerts_by_severity(clean(ALERTS)),
+        "turnaround_efficiency": lambda: reports.turnaround_efficiency(clean(TURNAROUNDS)),
+    }
+
+
+def _curated_results(star: Tables, lexicon: DataFrame) -> _ResultSets:
     flights, aircraft = star(DIM_FLIGHT.name), star(DIM_AIRCRAFT.name)
     events, operations = star(DISRUPTIONS.name), star(OPERATIONS.name)
     delays = materialize(reports.flight_delays(events, flights), "flight-delays")
     return {
         "delay_summaries": lambda: narratives.delay_summaries(events, flights),
         "event_type_sentiment": lambda: narratives.event_type_sentiment(events, lexicon),
-        "kpi_on_time_performance": lambda: kpi("kpi_on_time_performance", star),
-        "kpi_airport_delay": lambda: kpi("kpi_airport_delay", star),
+        "kpi_on_time_performance": lambda: reports.on_time_performance(delays),
+        "kpi_airport_delay": lambda: reports.airport_delay(delays),
         "kpi_crew_utilization": lambda: kpi("kpi_crew_utilization", star).limit(CREW_SHOWN),
         "kpi_maintenance": lambda: kpi("kpi_maintenance", star),
         "kpi_flight_trend": lambda: kpi("kpi_flight_trend", star),
         "average_delay": lambda: reports.average_delay(delays),
         "impacted_flights": lambda: reports.impacted_flights(delays),
-        "readiness_breaches": lambda: reports.readiness_breaches(clean(TURNAROUNDS)),
-        "alerts_by_severity": lambda: reports.alerts_by_severity(clean(ALERTS)),
         "route_delay_top": lambda: reports.slowest_routes(delays),
         "airport_disruptions": lambda: reports.airport_disruptions(delays),
         "aircraft_type_delay": lambda: reports.aircraft_type_delay(delays, operations, aircraft),
-        "turnaround_efficiency": lambda: reports.turnaround_efficiency(clean(TURNAROUNDS)),
         "high_risk_flights": lambda: reports.high_risk_flights(events, flights),
         "repeated_disruption_routes": lambda: reports.repeated_disruption_routes(delays),
         "aircraft_readiness_issues": lambda: reports.aircraft_readiness_issues(
@@ -54,19 +60,25 @@ def _result_sets(
 
 
 def refresh_dashboard(
-    target: Store, star: Tables, clean: CleanFeeds, lexicon: DataFrame
+    target: Store, star: Tables, clean: CleanFeeds, lexicon: DataFrame, role: str = ENGINEER
 ) -> Snapshot:
-    """Replace all result sets in one commit, so that a viewer never sees two builds mixed."""
+    """Replace all result sets in one commit, so that a viewer never sees two builds mixed.
+
+    They hold only what ``role`` may read: nothing from staging unless it may read that layer, and
+    no crew id unless it is trusted.
+    """
     with job_scratch(target.spark), target.commit() as commit:
-        results = _result_sets(star, clean, lexicon)
+        results = _curated_results(masked_star(star, role), lexicon)
+        if "stg" in READABLE_LAYERS[role]:
+            results |= _staging_results(clean)
         concurrently(target.spark, lambda name: commit.replace(name, results[name]()), results)
     return target.snapshot()
 
 
 def overview_tiles(dashboard: Snapshot) -> DataFrame:
-    """The dashboard's headline figures as one row."""
+    """The dashboard's headline figures as one row, without those that its role may not see."""
     punctuality = dashboard.read("kpi_on_time_performance").selectExpr(
         "total_flights", "coalesce(delayed_flights, 0) AS delayed_flights"
     )
     others = ("average_delay", "impacted_flights", "readiness_breaches")
-    return side_by_side(punctuality, *map(dashboard.read, others))
+    return side_by_side(punctuality, *(dashboard.read(n) for n in others if n in dashboard))

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from flightloom.operators import deliveries, integrity, quality
+from flightloom.operators import deliveries, integrity, profile, quality
 from flightloom.operators.star import with_flight_id
 from flightloom.plans.load import landed_documents
 from flightloom.plans.warehouse import Warehouse
 from flightloom.schema import DIM_FLIGHT, DISRUPTIONS, OPERATIONS
 
 
+def feed_profile(warehouse: Warehouse) -> DataFrame:
+    """The missing values, variant spellings and dominant defaults of every raw column."""
+    return profile.profile_feeds(warehouse.raw_feeds())
+
+
 def grain_check(warehouse: Warehouse) -> DataFrame:
     """The flights with more than one stored operation."""
     star = warehouse.curated.snapshot().read
@@ -49,6 +54,7 @@ def unknown_json_keys(warehouse: Warehouse) -> DataFrame:
 REPORTS = {
     report.__name__: report
     for report in (
+        feed_profile,
         grain_check,
         orphan_check,
         reconciliation,

@@ -6,7 +6,8 @@ recorded, or neither. However the feeds are mixed among the deliveries, each fil
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from flightloom.operators.frames import labelled, union_all
 from flightloom.operators.skew import across_cores
 from flightloom.session import concurrently, session_settings
 from flightloom.sources import csv_files, json_files
+from flightloom.sources.json_exports import MalformedExport, export_parts
 from flightloom.sources.scratch import job_scratch, materialize
 from flightloom.sources.store import Commit, Store
 
@@ -33,7 +35,7 @@ OTHER_DOCUMENTS = "other_documents"
 MALFORMED_FILES = "malformed_json_files"
 EMPTY_FILES = "empty_json_files"
 
-DOCUMENT_SCHEMA = "file_name string, feed string, position bigint, src variant"
+DOCUMENT_SCHEMA = "file_name string, feed string, position bigint, src string"
 _HISTORY_SCHEMA = (
     "file_name string, feed string, status string, rows_parsed bigint, bad_rows bigint, "
     "rows_loaded bigint, format string, arrived_ts timestamp_ntz, checksum bigint, load_number int"
@@ -43,7 +45,10 @@ _FILE = ("file_name", "feed", "arrived_ts", "checksum")
 LONG_FILE_LINES = 10_000
 """The lines of a longer CSV file are shuffled, so that many tasks share the work on it."""
 
-_CSV_TASK_BYTES = 2**20
+_NAME_BUCKETS = 2**16
+"""The names of wanted files reach a scan as at most so many hash values."""
+
+_TASK_BYTES = 2**19
 """Each task writes a file per feed, so smaller tasks would cost more than they save."""
 
 
@@ -55,18 +60,28 @@ def document_table(feed: Feed) -> str:
 DOCUMENT_TABLES = (*map(document_table, JSON_FEEDS), OTHER_DOCUMENTS)
 
 
+def _named(files: DataFrame, names: DataFrame) -> DataFrame:
+    """The files with some names, picked so that the scan skips nearly all other contents."""
+    name, bucket = F.col("file_name"), f"pmod(hash(file_name), {_NAME_BUCKETS})"
+    first, last, buckets = names.agg(F.min(name), F.max(name), F.collect_set(F.expr(bucket))).first()
+    if not buckets:
+        return files.limit(0)
+    near = files.where(name.between(first, last)).where(f"{bucket} IN ({str(buckets)[1:-1]})")
+    return near.join(names, "file_name", "left_semi")
+
+
 def _new_files(commit: Commit, files: DataFrame, kind: str) -> DataFrame:
-    """The files still to be tried. A failed name is tried again only with changed content."""
-    files = files.withColumn("checksum", F.xxhash64("content"))
+    """The files still to be tried. A failed name is tried again only with changed content.
+
+    Loaded names are dropped first, so only new and failed files are ever read.
+    """
+    checksum = F.xxhash64("content")
     if HISTORY not in commit:
-        return files
+        return files.withColumn("checksum", checksum)
     tried = commit.read(HISTORY).where(F.col("format") == kind)
-    is_settled = (files.file_name == tried.file_name) & (
-        (tried.status == LOADED) | (files.checksum == tried.checksum)
-    )
-    # Only names meet the ever-growing history, so that the files' contents are not shuffled.
-    names = files.join(tried, is_settled, "left_anti").select("file_name")
-    return files.join(materialize(names, "new-files"), "file_name", "left_semi")
+    names = files.select("file_name").join(tried.where(tried.status == LOADED), "file_name", "anti")
+    unloaded = _named(files, materialize(names, "new-files")).withColumn("checksum", checksum)
+    return unloaded.join(tried.where(tried.status == FAILED), ["file_name", "checksum"], "anti")
 
 
 def _load_csv(commit: Commit, files: DataFrame) -> DataFrame | None:
@@ -75,7 +90,7 @@ def _load_csv(commit: Commit, files: DataFrame) -> DataFrame | None:
     The validated files are first stored by feed, so that each table reads only its own.
     """
     target = by_feed(CSV_FEEDS, lambda feed: feed.table)
-    checked = csv_files.check_files(across_cores(files, _CSV_TASK_BYTES))
+    checked = csv_files.check_files(across_cores(files, _TASK_BYTES))
     checked = materialize(checked.withColumn("target", target), "csv-files", partition_by="target")
     most_lines = dict(checked.groupBy("target").max("rows_parsed").collect())
     if not most_lines:
@@ -94,24 +109,24 @@ def _load_csv(commit: Commit, files: DataFrame) -> DataFrame | None:
     return checked.select(*_FILE, "rows_parsed", "bad_rows", is_good.alias("accepted"))
 
 
-def _land_documents(commit: Commit, files: DataFrame) -> dict[str, DataFrame]:
+def _land_documents(commit: Commit, documents: DataFrame) -> dict[str, DataFrame]:
     """Append each document to its feed's document table, and note the files that have none."""
     table = (
         F.when(~F.col("well_formed"), MALFORMED_FILES)
         .when(F.isnull("position"), EMPTY_FILES)
         .otherwise(F.coalesce(by_feed(JSON_FEEDS, document_table), F.lit(OTHER_DOCUMENTS)))
     )
-    with session_settings(files.sparkSession, json_files.LANDING_SETTINGS):
-        documents = json_files.flag_unreadable(json_files.split_documents(across_cores(files)))
-        return commit.append_each(documents.withColumn("table", table).drop("well_formed"), "table")
+    documents = json_files.flag_unreadable(documents).withColumn("table", table)
+    stored = documents.select(*_FILE, "position", "src", "unreadable", "table")
+    return commit.append_each(stored, "table")
 
 
-def _load_json(commit: Commit, files: DataFrame) -> DataFrame | None:
+def _load_documents(commit: Commit, documents: DataFrame) -> DataFrame | None:
     """Land the documents and type them, and return each file's outcome, if there are any.
 
     The first load creates both typed tables, even if it has no document for one.
     """
-    landed = _land_documents(commit, files)
+    landed = _land_documents(commit, documents)
     if not landed:
         return None
     everything = union_all(
@@ -125,13 +140,17 @@ def _load_json(commit: Commit, files: DataFrame) -> DataFrame | None:
             appends[feed.table] = json_files.shred(landed[document_table(feed)], feed)
         elif feed.table not in commit:
             appends[feed.table] = commit.read(feed.table, feed.schema)
-    concurrently(files.sparkSession, lambda name: commit.append(name, appends[name]), appends)
+    concurrently(commit.store.spark, lambda name: commit.append(name, appends[name]), appends)
 
     return everything.groupBy(*_FILE, "accepted").agg(
         F.count("position").alias("rows_parsed"), F.count_if(is_unreadable).alias("bad_rows")
     )
 
 
+def _load_json(commit: Commit, files: DataFrame) -> DataFrame | None:
+    return _load_documents(commit, json_files.split_documents(across_cores(files, _TASK_BYTES)))
+
+
 def _history_entries(outcomes: DataFrame, load_number: int) -> DataFrame:
     accepted = F.col("accepted")
     good_rows = F.col("rows_parsed") - F.col("bad_rows")
@@ -149,6 +168,16 @@ def _history_entries(outcomes: DataFrame, load_number: int) -> DataFrame:
     )
 
 
+@contextmanager
+def _loading(raw: Store, *inputs: DataFrame) -> Iterator[Commit]:
+    """A commit to the raw layer. The rows of a stream's cycle come with a session of their own."""
+    with ExitStack() as settings:
+        for session in (raw.spark, *(rows.sparkSession for rows in inputs)):
+            settings.enter_context(session_settings(session, json_files.PARSING_SETTINGS))
+        with job_scratch(raw.spark), raw.commit() as commit:
+            yield commit
+
+
 def load_files(raw: Store, deliveries: Mapping[str, DataFrame]) -> None:
     """Load the new ones of the ``CSV`` and ``JSON`` deliveries, and record what became of each.
 
@@ -157,7 +186,7 @@ def load_files(raw: Store, deliveries: Mapping[str, DataFrame]) -> None:
     typed; one with an unreadable number or time is set aside instead.
     """
     loaders = {CSV: _load_csv, JSON: _load_json}
-    with job_scratch(raw.spark), raw.commit() as commit:
+    with _loading(raw, *deliveries.values()) as commit:
 
         def load(kind: str) -> DataFrame | None:
             return loaders[kind](commit, _new_files(commit, deliveries[kind], kind))
@@ -193,9 +222,39 @@ def backfill(raw: Store, path: str, feed: Feed) -> None:
             done.append(path)
 
 
+def load_export(raw: Store, path: str, feed: Feed) -> bool:
+    """Load one JSON array of any size and layout, by the rules of delivered files.
+
+    Many tasks share the file. A path that was loaded before is skipped. An export that is not one
+    well-formed array loads nothing, is entered in the load history as failed, and gives false.
+    """
+    is_loaded = (F.col("file_name") == path) & (F.col("status") == LOADED)
+    if not raw.read(HISTORY, _HISTORY_SCHEMA).where(is_loaded).isEmpty():
+        return True
+    values = F.lit(path), F.lit(feed.table), F.localtimestamp(), F.lit(None).cast("bigint")
+    about = dict(zip(_FILE, values))
+
+    def record(commit: Commit, outcome: DataFrame) -> None:
+        commit.append(HISTORY, _history_entries(labelled(outcome, format=JSON), commit.number))
+
+    try:
+        with _loading(raw) as commit:
+            parts = json_files.split_documents(export_parts(raw.spark, path).withColumns(about))
+            outcome = _load_documents(commit, parts.withColumn("position", F.expr("position + before")))
+            if not outcome.where("NOT accepted").isEmpty():
+                raise MalformedExport
+            record(commit, outcome)
+    except MalformedExport:
+        with raw.commit() as commit:
+            refused = raw.spark.sql("SELECT false AS accepted, 0L AS rows_parsed, 0L AS bad_rows")
+            record(commit, refused.withColumns(about))
+        return False
+    return True
+
+
 def reshred(raw: Store, feed: Feed) -> None:
     """Create or replace a JSON feed's typed table from its documents, as after a schema change."""
-    with raw.commit() as commit:
+    with _loading(raw) as commit:
         documents = commit.read(document_table(feed), DOCUMENT_SCHEMA)
         commit.replace(feed.table, json_files.shred(json_files.flag_unreadable(documents), feed))
 

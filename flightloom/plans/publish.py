@@ -9,34 +9,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.feeds import FEEDS
+from flightloom.feeds import FEEDS, Feed
 from flightloom.operators import cleanse
 from flightloom.operators.frames import labelled, union_all
 from flightloom.operators.kpis import KPI_VIEWS, kpi
-from flightloom.operators.masking import MASK, TRUSTED_ROLES, masked_star
-from flightloom.plans.warehouse import READABLE_LAYERS, Warehouse
+from flightloom.operators.masking import MASK, READABLE_LAYERS, TRUSTED_ROLES, masked_star
+from flightloom.plans.warehouse import RETIRED, RawFeeds, Warehouse
 from flightloom.schema import STAR_TABLES
 from flightloom.session import concurrently
+from flightloom.sources.files import Folder
 from flightloom.sources.store import Snapshot
 
 
+def _clean_table(warehouse: Warehouse, raw: RawFeeds, feed: Feed, year: int) -> DataFrame:
+    """The stored clean table if it was built from this state of the feeds, else one made from it."""
+    staged = warehouse.staging(feed).snapshot()
+    state = [staged.notes.get(note) for note in ("raw_commit", "current_year", "generation")]
+    if state == [raw.loads.number, year, staged.number]:
+        return staged.read(feed.clean_table).select(*feed.columns)
+    return cleanse.clean(raw(feed), feed, year)
+
+
 def _relations(warehouse: Warehouse, role: str) -> dict[str, DataFrame]:
-    """Everything that a role may read, by ``layer.name``."""
-    layers = READABLE_LAYERS[role]
-    star, raw = warehouse.curated.snapshot(), warehouse.raw_feeds()
+    """Everything that a role may read, by ``layer.name``, as of the feeds that the star has seen."""
+    layers, star = READABLE_LAYERS[role], warehouse.curated.snapshot()
+    raw = warehouse.raw_feeds(star.notes["raw_commit"])
     visible = masked_star(star.read, role)
     relations = {f"curated.{table}": visible(table) for table in STAR_TABLES}
     relations |= {f"curated.{view}": kpi(view, visible) for view in KPI_VIEWS}
     year = star.notes["current_year"]
     for feed in FEEDS:
         if "stg" in layers:
-            relations[f"stg.{feed.clean_table}"] = cleanse.clean(raw(feed), feed, year)
+            relations[f"stg.{feed.clean_table}"] = _clean_table(warehouse, raw, feed, year)
             relations[f"stg.{feed.reject_view}"] = cleanse.rejected(raw(feed), feed, year)
         if "raw" in layers:
             relations[f"raw.{feed.table}"] = raw(feed)
     return relations
 
 
+def _retire(warehouse: Warehouse, role: str, copy: Snapshot) -> None:
+    """Move a replaced copy out of its role's reach. Removing it is left to the retention policy."""
+    root = Folder(warehouse.spark, warehouse.root)
+    location = copy.store.path.removeprefix(f"{root.path}/")
+    for folder in {table.whole.rpartition("/")[0] for table in copy.tables.values()}:
+        root.rename(f"{location}/{folder}", f"{RETIRED}/{role}/{folder.rpartition('/')[2]}")
+
+
 def publish(warehouse: Warehouse, role: str) -> Snapshot:
     """Replace a role's copy of the warehouse.
 
@@ -50,6 +68,7 @@ def publish(warehouse: Warehouse, role: str) -> Snapshot:
     with target.commit() as commit:
         commit.tables.clear()
         concurrently(target.spark, lambda name: commit.replace(name, relations[name]), relations)
+    _retire(warehouse, role, commit.base)
     return target.snapshot()
 
 

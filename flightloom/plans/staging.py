@@ -8,8 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from flightloom.feeds import FEEDS, FLIGHTS, Feed
-from flightloom.operators import audit, cleanse
-from flightloom.plans.warehouse import AUDIT_TABLE, Warehouse
+from flightloom.operators import audit, cleanse, periods
+from flightloom.plans.warehouse import Warehouse
+from flightloom.schema import AUDIT_TABLE, SCHEDULE_HISTORY
 from flightloom.session import concurrently
 from flightloom.sources.scratch import materialize
 from flightloom.sources.store import Store
@@ -61,3 +62,14 @@ def append_audit(log: Store, raw_flights: DataFrame, load_ts: datetime) -> None:
     """Add the current counts of raw, clean and rejected flights to the audit log."""
     with log.commit() as commit:
         commit.append(AUDIT_TABLE, audit.audit_flights(raw_flights, load_ts))
+
+
+def store_history(target: Store, versions: DataFrame) -> DataFrame:
+    """Replace the schedule history with that of raw flight rows and their ``arrived_ts``.
+
+    A late file can change any earlier period, so the history is derived whole, and a rerun can add
+    nothing twice.
+    """
+    with target.commit() as commit:
+        commit.replace(SCHEDULE_HISTORY, periods.schedule_history(versions))
+    return target.read(SCHEDULE_HISTORY)

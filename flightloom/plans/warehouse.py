@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flightloom.feeds import FEEDS, Feed
 from flightloom.operators.frames import union_all
-from flightloom.operators.masking import READ_ONLY, TRUSTED_ROLES
-from flightloom.schema import LIVE_TABLES
+from flightloom.operators.masking import ENGINEER, READABLE_LAYERS
+from flightloom.plans.catalog import Catalog
+from flightloom.schema import AUDIT_TABLE, LIVE_TABLES, SCHEDULE_HISTORY
 from flightloom.sources.files import Folder
 from flightloom.sources.scratch import scratch_path
 from flightloom.sources.store import Snapshot, Store
-from flightloom.sources.tables import read_table, stream_table
+from flightloom.sources.tables import FeedRows, read_table, stream_table
 
-LAYERS = ("raw", "stg", "curated")
-READABLE_LAYERS = {READ_ONLY: ("curated",), **dict.fromkeys(TRUSTED_ROLES, LAYERS)}
-AUDIT_TABLE = "flight_audit"
 SCRATCH_PREFIX = "scratch_"
 
+RETIRED = "retired"
+"""The folder, readable by no role, that takes the published copies which newer ones replaced."""
+
 
 class RawFeeds:
     """The raw feeds at one moment: each feed's attached history plus the rows loaded so far.
@@ -39,6 +40,10 @@ class RawFeeds:
             parts.append(self.loads.read(feed.table, feed.schema).drop("file_name"))
         return union_all(parts)
 
+    def loaded_since(self, commit: int) -> FeedRows:
+        """Only the rows that were loaded after a commit of the raw layer."""
+        return lambda feed: self.loads.appended_since(feed.table, commit, feed.schema)
+
     def stream(self, feed: Feed) -> DataFrame:
         """The same rows, followed by all that are loaded later."""
         data_dir = self.history.get(feed.table)
@@ -49,20 +54,19 @@ class RawFeeds:
 class Warehouse:
     """A folder with the layers ``raw``, ``stg`` and ``curated``, and the results made from them.
 
-    Tables that must change together share a store. ``after_commit`` is called after every commit
-    made through this object. ``catalog_prefix`` goes before the layer names in Spark's catalog, so
-    that several warehouses can share one.
+    Tables that must change together share a store. Each commit repoints the names that Spark's
+    catalog has for it. ``catalog_prefix`` goes before the layer names there, so that several
+    warehouses can share one catalog.
     """
 
     def __init__(self, spark: SparkSession, root: str, catalog_prefix: str = ""):
         self.spark = spark
         self.root = root
         self.catalog_prefix = catalog_prefix
-        self.after_commit: Callable[[], None] = lambda: None
         self.raw = self._store("raw")
         self.audit = self._store(f"stg/{AUDIT_TABLE}")
+        self.schedule_history = self._store(f"stg/{SCHEDULE_HISTORY}")
         self.curated = self._store("curated")
-        self.dashboard = self._store("dashboard")
         self.replies = self._store("replies")
 
     @classmethod
@@ -71,7 +75,8 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"), catalog_prefix)
 
     def _store(self, name: str) -> Store:
-        return Store(self.spark, f"{self.root}/{name}", lambda: self.after_commit())
+        area = name.partition("/")[0]
+        return Store(self.spark, f"{self.root}/{name}", lambda: Catalog.follow(self, area))
 
     def staging(self, feed: Feed) -> Store:
         """The store of one clean table. Each has its own, as each is kept by its own stream."""
@@ -81,17 +86,24 @@ class Warehouse:
         """The copy that one role may read. Storage permissions on it do the enforcing."""
         return self._store(f"published/{role}")
 
+    def dashboard(self, role: str = ENGINEER) -> Store:
+        """The result sets that one role may see. They lie inside that role's published folder."""
+        return self._store(f"published/{role}/dashboard")
+
     def live(self, monitor: str) -> Store:
         """The tables of one streaming monitor."""
         return self._store(f"live/{monitor}")
 
     def unused_folders(self) -> list[str]:
         """What a retention policy may remove once no job or reader that started earlier is left."""
-        stores = [self.raw, self.audit, self.curated, self.dashboard, self.replies]
+        stores = [self.raw, self.audit, self.schedule_history, self.curated, self.replies]
         stores += map(self.staging, FEEDS)
         stores += map(self.published, READABLE_LAYERS)
+        stores += map(self.dashboard, READABLE_LAYERS)
         stores += map(self.live, LIVE_TABLES)
-        return [folder for store in stores for folder in store.unused_folders()]
+        root = Folder(self.spark, self.root)
+        retired = [f"{root.path}/{folder}" for folder in root.find(f"{RETIRED}/*/*/*")]
+        return [folder for store in stores for folder in store.unused_folders()] + retired
 
     def attach_history(self, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> None:
         """Let the feed tables of a data folder be the start of the raw tables, without copying.
@@ -105,9 +117,9 @@ class Warehouse:
                 if history.setdefault(feed.table, location) != location:
                     raise ValueError(f"{feed.table} already starts from {history[feed.table]}.")
 
-    def raw_feeds(self) -> RawFeeds:
-        """The raw feeds as they are now. Later loads do not change what this reads."""
-        return RawFeeds(self.raw.snapshot())
+    def raw_feeds(self, commit: int | None = None) -> RawFeeds:
+        """The raw feeds now or at an earlier commit. Later loads do not change what this reads."""
+        return RawFeeds(self.raw.snapshot(commit))
 
     def staging_year(self) -> int | None:
         """The year that the clean tables were built for, or ``None`` if there are none."""

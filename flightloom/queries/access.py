@@ -3,17 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightloom.feeds import CREW, FLIGHTS
 from flightloom.operators import crew, masking
-from flightloom.operators.frames import union_all
+from flightloom.operators.frames import labelled, union_all
 from flightloom.operators.masking import ENGINEER, READ_ONLY, TRUSTED_ROLES
 from flightloom.operators.star import Star
+from flightloom.plans.catalog import Catalog
 from flightloom.plans.curated import build_star
 from flightloom.plans.publish import inventory, publish
+from flightloom.plans.staging import build_staging
+from flightloom.plans.warehouse import Warehouse
 from flightloom.queries.context import AS_OF, cleansed, scratch_warehouse
-from flightloom.schema import DIM_CREW
-from flightloom.session import concurrently
+from flightloom.schema import CREW_FACT_COUNTS, DIM_CREW
+from flightloom.session import concurrently, together
+
+# What each role asks of each relation that holds crew ids.
+CREW_RELATIONS = (
+    "raw.crew_assignments",
+    "stg.clean_crew",
+    "stg.rejected_crew",
+    "curated.dim_crew",
+    "curated.kpi_crew_utilization",
+)
+VISIBLE_CREW_IDS = """
+    SELECT true AS allowed, count(*) AS row_count, count(DISTINCT crew_id) AS distinct_crew_ids,
+           count_if(startswith(crew_id, 'CR')) AS matching_rows
+    FROM {}"""
 
 
 def mask_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +54,27 @@ def publish_for_role(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda role: inventory(publish(warehouse, role), role), [ENGINEER, READ_ONLY]
     )
     return union_all(copies.values())
+
+
+def read_as_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the crew tables once, and show what SQL on each of them returns to each role."""
+    warehouse = Warehouse.scratch(spark, "scratch_roles_")
+    warehouse.attach_history(data_dir, [CREW, FLIGHTS])
+    raw = warehouse.raw_feeds()
+    together(
+        spark,
+        lambda: build_staging(warehouse, raw, AS_OF.year, [CREW]),
+        lambda: build_star(warehouse.curated, raw, AS_OF.year, [DIM_CREW.name, CREW_FACT_COUNTS]),
+    )
+    catalog = Catalog.register(warehouse)
+
+    def ask(role: str, relation: str) -> DataFrame:
+        question = VISIBLE_CREW_IDS.format(warehouse.catalog_prefix + relation)
+        try:
+            answer = catalog.sql(question, role)
+        except PermissionError:
+            answer = spark.range(1, numPartitions=1).select(F.lit(False).alias("allowed"))
+        return labelled(answer, role=role, relation=relation)
+
+    roles = (*TRUSTED_ROLES, READ_ONLY, "GUEST")
+    return union_all(ask(role, relation) for role in roles for relation in CREW_RELATIONS)

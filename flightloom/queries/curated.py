@@ -10,7 +10,7 @@ from flightloom.feeds import CREW, EVENTS, FLIGHTS, GATES, TURNAROUNDS
 from flightloom.operators import integrity
 from flightloom.operators.frames import labelled, row_count, totals, union_all
 from flightloom.operators.keys import number_rows
-from flightloom.operators.star import Star, link_facts
+from flightloom.operators.star import Star, link_facts, with_natural_ids
 from flightloom.plans.build import build_warehouse, relation_sizes
 from flightloom.plans.catalog import Catalog
 from flightloom.plans.curated import build_star, refresh_star
@@ -75,14 +75,9 @@ def dim_airport(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_fact(spark: SparkSession, data_dir: str, fact: Fact) -> DataFrame:
-    """Store a fact and its dimensions, and return its rows with the ids behind their keys.
-
-    The stored fact has no ids. Linking the feed to the stored dimensions once more gives the same
-    rows with them, and moves less data than joining the larger fact back to those dimensions.
-    """
+    """Store a fact and its dimensions, and read the fact back with the ids behind its keys."""
     star = stored_star(spark, data_dir, fact.name, *(table.name for table in fact.dimensions))
-    dimensions = {table: star(table.name) for table in fact.dimensions}
-    return link_facts(fact, cleansed(spark, data_dir)(fact.feed, *fact.feed_columns), dimensions)
+    return with_natural_ids(fact, star)
 
 
 def fact_flight_operation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,16 +190,18 @@ def layer_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the layers in the catalog, and follow each airport's departures through all three.
 
     The namespaces are ``raw``, ``stg`` and ``curated``, with a prefix if others share the catalog.
+    They hold every table and view that follows from flights, gates, turnarounds and events.
     """
     is_private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
     warehouse = Warehouse.scratch(spark, "" if is_private else "scratch_layers_")
-    warehouse.attach_history(data_dir, [FLIGHTS, GATES, TURNAROUNDS, EVENTS])
+    feeds = [FLIGHTS, GATES, TURNAROUNDS, EVENTS]
+    warehouse.attach_history(data_dir, feeds)
     raw = warehouse.raw_feeds()
-    needed = (schema.DIM_AIRPORT, DIM_FLIGHT.name, DISRUPTIONS.name)
+    tables = (DIM_FLIGHT.name, schema.DIM_AIRPORT, schema.DIM_DATE, DISRUPTIONS.name)
     together(
         spark,
-        lambda: build_staging(warehouse, raw, AS_OF.year, [FLIGHTS]),
-        lambda: build_star(warehouse.curated, raw, AS_OF.year, needed),
+        lambda: build_staging(warehouse, raw, AS_OF.year, feeds),
+        lambda: build_star(warehouse.curated, raw, AS_OF.year, tables),
     )
     return Catalog.register(warehouse).sql(DEPARTURES_BY_LAYER.format(warehouse.catalog_prefix))
 

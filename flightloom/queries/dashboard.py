@@ -41,7 +41,7 @@ def _flight_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all eighteen result sets from one build, and return the overview tiles."""
     dashboard = refresh_dashboard(
-        Warehouse.scratch(spark).dashboard,
+        Warehouse.scratch(spark).dashboard(),
         stored_star(spark, data_dir, *SOURCE_TABLES),
         cleansed(spark, data_dir),
         read_table(spark, data_dir, LEXICON),
@@ -98,7 +98,7 @@ def impacted_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.impacted_flights(_flight_delays(spark, data_dir))
 
 
-def impacted_flights_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_impacted_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disruption facts and the flights that have any, per origin and overall."""
     return reports.impacted_flights_by_origin(_flight_delays(spark, data_dir))
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flightloom.feeds import AIRCRAFT, ALERTS, CREW, EVENTS, FLIGHTS, MAINTENANCE, TURNAROUNDS
-from flightloom.operators import crew, insights, predictions, propagation
+from flightloom.operators import crew, insights, patterns, periods, predictions, propagation
 from flightloom.queries.context import cleansed
 
 TRAINING_CUT_OFF = date(2025, 10, 1)
@@ -49,6 +49,21 @@ def clearance_at_departure(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.clearance_at_departure(flights, clean(MAINTENANCE))
 
 
+def aircraft_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each aircraft's spells without maintenance clearance, and the flights scheduled in them."""
+    clean = cleansed(spark, data_dir)
+    flights = clean(FLIGHTS, "aircraft_id", "scheduled_departure_ts")
+    return periods.downtime(clean(MAINTENANCE), flights)
+
+
+def disruption_patterns(
+    spark: SparkSession, data_dir: str, min_share: float = 0.01, min_flights: int = 5
+) -> DataFrame:
+    """The combinations of place, time, aircraft and open ground work that recur among delays."""
+    flights = patterns.flight_traits(cleansed(spark, data_dir))
+    return patterns.frequent_patterns(flights, min_share, min_flights)
+
+
 def aircraft_rotation_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights whose aircraft is scheduled to be at another airport, or still in the air."""
     return insights.rotation_breaks(cleansed(spark, data_dir)(FLIGHTS))

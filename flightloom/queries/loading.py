@@ -10,8 +10,10 @@ from flightloom.operators.cleanse import flatten
 from flightloom.operators.frames import union_all
 from flightloom.plans import load
 from flightloom.plans.warehouse import Warehouse
-from flightloom.queries.context import scratch_warehouse, staged_deliveries
+from flightloom.queries.context import staged_deliveries
 from flightloom.sources import csv_files, json_files
+from flightloom.sources.catalog_tables import append_by_position, replace_table
+from flightloom.sources.scratch import scratch_path
 from flightloom.sources.store import Store
 from flightloom.sources.tables import STAGED_CSV, STAGED_JSON, read_table
 
@@ -34,12 +36,11 @@ def load_csv_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_append(spark: SparkSession, data_dir: str, feed: Feed = GATES) -> DataFrame:
-    """Append a feed's good CSV deliveries to its raw table, and return the grown table."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    """Append a feed's good CSV deliveries to its table in Spark's catalog, and return that."""
+    name = f"scratch_{feed.table}"
+    replace_table(read_table(spark, data_dir, feed.table), name, scratch_path(spark, name))
     delivered = csv_files.loadable_rows(read_table(spark, data_dir, STAGED_CSV), feed)
-    with warehouse.raw.commit() as commit:
-        commit.append(feed.table, delivered)
-    return warehouse.raw_feeds()(feed)
+    return append_by_position(delivered, name)
 
 
 def _load_json(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> Store:
@@ -51,7 +52,7 @@ def _load_json(spark: SparkSession, data_dir: str, feed: Feed | None = None) ->
 
 def json_array_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every element of the delivered JSON arrays whole, unknown keys included."""
-    return json_files.as_text(load.landed_documents(_load_json(spark, data_dir)))
+    return json_files.with_key_count(load.landed_documents(_load_json(spark, data_dir)))
 
 
 def unknown_json_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +65,12 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.resent_files(union_all(staged_deliveries(spark, data_dir).values()))
 
 
+def delivery_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and day, how old the records are when their file arrives."""
+    files = staged_deliveries(spark, data_dir)
+    return deliveries.freshness(files[load.CSV], files[load.JSON])
+
+
 def json_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered JSON files, and report damaged files and unreadable documents per file."""
     return load.load_report(_load_json(spark, data_dir), load.JSON)

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightloom import feeds
 from flightloom.feeds import FLIGHTS, Feed
-from flightloom.operators import audit, cleanse, quality
+from flightloom.operators import audit, cleanse, profile, quality
 from flightloom.plans.catalog import Catalog
-from flightloom.plans.staging import append_audit, build_staging, merge_flights
-from flightloom.plans.warehouse import AUDIT_TABLE, Warehouse
+from flightloom.plans.staging import append_audit, build_staging, merge_flights, store_history
+from flightloom.plans.warehouse import Warehouse
 from flightloom.queries.context import AS_OF, cleansed, scratch_warehouse
+from flightloom.schema import AUDIT_TABLE
+from flightloom.sources.catalog_tables import replace_table
 from flightloom.sources.csv_files import loadable_rows
+from flightloom.sources.scratch import scratch_path
 from flightloom.sources.tables import STAGED_CSV, read_feeds, read_table
 
 
@@ -107,6 +110,11 @@ def rejected_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rejected(spark, data_dir, feeds.ALERTS)
 
 
+def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every raw column: missing values, variant spellings and dominant defaults."""
+    return profile.profile_feeds(read_feeds(spark, data_dir))
+
+
 def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the owner of each feed how many rows break each rule."""
     return quality.reject_reasons(read_feeds(spark, data_dir), AS_OF.year)
@@ -118,10 +126,9 @@ def unmatched_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_replace(spark: SparkSession, data_dir: str, feed: Feed = feeds.TURNAROUNDS) -> DataFrame:
-    """Create or replace one feed's clean table, and read it back."""
-    warehouse = Warehouse.scratch(spark)
-    build_staging(warehouse, read_feeds(spark, data_dir), AS_OF.year, [feed])
-    return warehouse.clean(feed)
+    """Create or replace a feed's clean rows as a table of Spark's catalog, and read it back."""
+    name = f"scratch_{feed.clean_table}"
+    return replace_table(_clean(spark, data_dir, feed), name, scratch_path(spark, name))
 
 
 def staging_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,3 +163,10 @@ def merge_flight_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     build_staging(warehouse, read_feeds(spark, data_dir), AS_OF.year, [FLIGHTS])
     arrivals = loadable_rows(read_table(spark, data_dir, STAGED_CSV), FLIGHTS)
     return merge_flights(warehouse.staging(FLIGHTS), arrivals)
+
+
+def flight_schedule_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each clean flight with the period in which it was in force."""
+    delivered = loadable_rows(read_table(spark, data_dir, STAGED_CSV), FLIGHTS, "arrived_ts")
+    versions = read_table(spark, data_dir, FLIGHTS.table).unionByName(delivered, True)
+    return store_history(Warehouse.scratch(spark).schedule_history, versions)

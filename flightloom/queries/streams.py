@@ -13,11 +13,12 @@ from flightloom.feeds import ALERTS, EVENTS, FEEDS, FLIGHTS, Feed
 from flightloom.operators.frames import labelled, union_all
 from flightloom.plans.load import CSV
 from flightloom.plans.warehouse import Warehouse
-from flightloom.queries.context import AS_OF, stored_star
+from flightloom.queries.context import AS_OF, STAGED_TABLES, scratch_warehouse, stored_star
 from flightloom.sources.tables import STAGED_CSV, stream_table
 from flightloom.streaming import monitors
 from flightloom.streaming.cycles import CATCH_UP, await_all
 from flightloom.streaming.ingest import ingest
+from flightloom.streaming.service import follow
 from flightloom.streaming.staging import keep_audit, keep_clean, latest_audit
 
 
@@ -94,3 +95,11 @@ def stream_alert_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep, for every alert, whether a real delay followed within three hours."""
     alerts, events = (stream_table(spark, data_dir, feed.table) for feed in (ALERTS, EVENTS))
     return _monitored(schema.ALERT_CONFIRMATIONS, monitors.keep_alert_confirmations, alerts, events)
+
+
+def stream_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep all layers current as files of all feeds arrive, and return the figures per origin."""
+    warehouse = scratch_warehouse(spark, data_dir, "scratch_streamed_")
+    files = {kind: stream_table(spark, data_dir, table) for kind, table in STAGED_TABLES.items()}
+    follow(warehouse, files, AS_OF.year, CATCH_UP, with_monitors=False)
+    return warehouse.live(schema.ORIGIN_PUNCTUALITY).read(schema.ORIGIN_PUNCTUALITY)

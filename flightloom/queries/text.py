@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightloom.feeds import ALERTS, EVENTS, FLIGHTS, MAINTENANCE
-from flightloom.operators import narratives
-from flightloom.operators.star import unkeyed_star, with_flight_id
+from flightloom.operators import cleanse, narratives
+from flightloom.operators.star import unkeyed_star
 from flightloom.queries.context import cleansed
 from flightloom.schema import DIM_FLIGHT, DISRUPTIONS
 from flightloom.sources.tables import GLOSSARY, LEXICON, read_table
@@ -20,7 +20,7 @@ def alert_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_reason_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the tone of every stated delay reason from -1 to 1."""
-    events = cleansed(spark, data_dir)(EVENTS)
+    events = cleanse.clean_unflattened(read_table(spark, data_dir, EVENTS.table), EVENTS)
     return narratives.delay_reason_sentiment(events, read_table(spark, data_dir, LEXICON))
 
 
@@ -46,5 +46,5 @@ def delay_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_type_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the tone of every disruption fact's event type from -1 to 1."""
     star = unkeyed_star(cleansed(spark, data_dir))
-    disruptions = with_flight_id(star(DISRUPTIONS.name), star(DIM_FLIGHT.name))
-    return narratives.event_type_sentiment(disruptions, read_table(spark, data_dir, LEXICON))
+    lexicon = read_table(spark, data_dir, LEXICON)
+    return narratives.event_type_sentiment(star(DISRUPTIONS.name), lexicon, star(DIM_FLIGHT.name))

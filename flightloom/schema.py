@@ -11,6 +11,10 @@ from datetime import date
 
 from flightloom.feeds import AIRCRAFT, CREW, EVENTS, FLIGHTS, MAINTENANCE, TIMESTAMP, Feed, Field
 
+LAYERS = ("raw", "stg", "curated")
+AUDIT_TABLE = "flight_audit"
+SCHEDULE_HISTORY = "flight_schedule_history"
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -158,6 +162,11 @@ CREW_FACT_COUNTS = "crew_fact_counts"
 
 CURATED_TABLES = (*STAR_TABLES, KEYED_FLIGHTS, CREW_FACT_COUNTS)
 
+# Kept by refreshes alone: the flight ids whose version or operations each one changed, and the
+# airports of gates and turnarounds.
+CHANGED_FLIGHTS = "changed_flights"
+GROUND_AIRPORTS = "ground_airports"
+
 FLIGHT_STATUS = "flight_status"
 HOURLY_DELAYS = "hourly_delays"
 ORIGIN_PUNCTUALITY = "origin_punctuality"

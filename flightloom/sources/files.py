@@ -62,6 +62,7 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Rename a subfolder, failing if the new name is taken."""
+        self._system.mkdirs(self._at(new_name).getParent())
         if self.exists(new_name) or not self._system.rename(self._at(name), self._at(new_name)):
             raise FileExistsError(f"{self.path}/{new_name}")
         # Hadoop moves a folder *into* a target that appeared after the check above.
@@ -71,12 +72,18 @@ class Folder:
             raise FileExistsError(f"{self.path}/{new_name}")
 
     @contextmanager
-    def temporary_subfolder(self) -> Iterator[str]:
-        """Make a subfolder with a random name, and remove it when the block ends unless renamed."""
-        name = f"{TEMPORARY}{uuid.uuid4().hex}"
-        made = self._at(name)
-        self._system.mkdirs(made)
+    def new_subfolder(self, prefix: str) -> Iterator[str]:
+        """Reserve a subfolder with a random name, and remove it again only if the block fails."""
+        name = f"{prefix}{uuid.uuid4().hex}"
         try:
             yield name
-        finally:
-            self._system.delete(made, True)
+        except BaseException:
+            self._system.delete(self._at(name), True)
+            raise
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Reserve a subfolder with a random name, and remove it when the block ends unless renamed."""
+        with self.new_subfolder(TEMPORARY) as name:
+            yield name
+            self._system.delete(self._at(name), True)

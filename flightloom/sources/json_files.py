@@ -1,13 +1,17 @@
 """Splitting delivered JSON arrays into documents, and shredding documents into typed rows.
 
+A document is kept as its own text, so it loses nothing, not even a number that no type can hold.
 Keys are case-sensitive, and unknown ones stay in the document. Numbers may be quoted. In a text
 column, a value that is no string becomes compact JSON.
 """
 
 from __future__ import annotations
 
+import json
+import re
 from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,68 +19,87 @@ from flightloom.feeds import JSON_FEEDS, Feed, Field
 from flightloom.functions.choices import by_feed
 from flightloom.functions.parsing import json_keys, json_value
 
-LANDING_SETTINGS = {
-    # JSON allows a key twice, and the last one wins. Spark refuses such files by default.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # Landed documents are always read whole, so storing each key on its own would gain nothing.
-    "spark.sql.variant.writeShredding.enabled": "false",
-}
+# JSON allows a key twice, and the last one wins. Spark refuses such documents by default.
+PARSING_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+WHOLE_DOCUMENT = "$"
+"""Stands among a document's unreadable keys if it is too large or too deep for Spark to parse."""
+
+_OPENING = re.compile(r"[ \t\r\n]*\[[ \t\r\n]*")
+_COMMA = re.compile(r"[ \t\r\n]*,[ \t\r\n]*")
+_CLOSING = re.compile(r"[ \t\r\n]*\][ \t\r\n]*")
+
+
+def _array_elements(content: str) -> list[str] | None:
+    """The text of each element, or ``None`` unless ``content`` is exactly one JSON array."""
+    # Numbers stay text, as Python limits their length, and int() refuses NaN and Infinity.
+    scan = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=int).raw_decode
+    if not (gap := _OPENING.match(content)):
+        return None
+    elements, end = [], gap.end()
+    while gap and not _CLOSING.fullmatch(content, end):
+        try:
+            _, end = scan(content, gap.end())
+        except (ValueError, RecursionError):
+            return None
+        elements.append(content[gap.end() : end])
+        gap = _COMMA.match(content, end)
+    return elements if _CLOSING.fullmatch(content, end) else None
 
 
 def split_documents(files: DataFrame) -> DataFrame:
     """Replace each file's ``content`` with one row per array element.
 
-    ``position`` counts from 1 and ``src`` is the whole element as a variant. ``well_formed`` tells
-    whether the file is exactly one JSON array. A damaged file or an empty array keeps one row with
-    a null position, so that it can be reported.
+    ``position`` counts from 1 and ``src`` is the element's own text. ``well_formed`` tells whether
+    the file is exactly one JSON array. A damaged file or an empty array keeps one row with a null
+    position, so that it can be reported. Spark's JSON functions all rewrite what they return, so
+    finding where the elements end is left to Python.
     """
-    kept = [column for column in files.columns if column != "content"]
 
-    # Spark's parser ignores whatever follows a complete value. So the file is parsed as the first
-    # of two arrays, and the second, which holds its checksum, proves that parsing reached the end.
-    seal = F.format_string("[%s]", F.xxhash64("content"))
-    sealed = F.concat(F.lit("["), "content", F.lit(","), "seal", F.lit("]"))
-    parsed = files.withColumn("seal", seal).select(
-        *kept, "seal", F.from_json(sealed, "array<array<variant>>", _STRICT).alias("arrays")
-    )
-    reached_the_end = (F.size("arrays") == 2) & (F.to_json(F.get("arrays", 1)) == F.col("seal"))
-    elements = F.when(reached_the_end, F.get("arrays", 0))
+    @F.arrow_udf("array<string>")
+    def array_elements(contents: pa.Array) -> pa.Array:
+        return pa.array((_array_elements(text.as_py()) for text in contents), pa.list_(pa.string()))
 
+    kept = [column for column in files.columns if column != "content"]
+    well_formed = F.isnotnull("elements").alias("well_formed")
     return (
-        parsed.select(*kept, elements.alias("elements"), elements.isNotNull().alias("well_formed"))
-        .select(*kept, "well_formed", F.posexplode_outer("elements").alias("index", "src"))
+        files.select(*kept, array_elements(F.make_valid_utf8("content")).alias("elements"))
+        .select(*kept, well_formed, F.posexplode_outer("elements").alias("index", "src"))
         .selectExpr(*kept, "well_formed", "index + 1L AS position", "src")
     )
 
 
-def flag_unreadable(documents: DataFrame) -> DataFrame:
-    """Add ``unreadable``: the keys, if any, that should hold a number or a time but do not."""
+def _parsed(documents: DataFrame) -> DataFrame:
+    # The generator keeps Spark from parsing a document once more for each later use.
+    return documents.withColumn("_parsed", F.explode_outer(F.array(F.try_parse_json("src"))))
+
 
+def _unreadable_keys(feed: Feed) -> Column:
     def name_if_unreadable(field: Field) -> Column:
-        text = F.try_variant_get("src", f"$.{field.name}", "string")
+        text = F.try_variant_get("_parsed", f"$.{field.name}", "string")
         return F.when(json_value(field, text).isNull() & text.isNotNull(), field.name)
 
-    def unreadable_keys(feed: Feed) -> Column:
-        return F.array(*(name_if_unreadable(f) for f in feed.fields if f.type != "string"))
+    whole = F.when(F.isnull("_parsed") & F.isnotnull("src"), WHOLE_DOCUMENT)
+    keys = (name_if_unreadable(field) for field in feed.fields if field.type != "string")
+    return F.array_compact(F.array(whole, *keys))
 
-    keys = F.coalesce(by_feed(JSON_FEEDS, unreadable_keys), F.array())
-    return documents.withColumn("unreadable", F.array_compact(keys))
+
+def flag_unreadable(documents: DataFrame) -> DataFrame:
+    """Add ``unreadable``: the keys, if any, that should hold a number or a time but do not."""
+    keys = F.coalesce(by_feed(JSON_FEEDS, _unreadable_keys), F.array())
+    return _parsed(documents).withColumn("unreadable", keys).drop("_parsed")
 
 
-def shred(documents: DataFrame, feed: Feed) -> DataFrame:
-    """The readable ones of a feed's flagged documents, as rows of its raw table."""
+def shred(documents: DataFrame, feed: Feed, *keep: str) -> DataFrame:
+    """The readable ones of a feed's flagged documents, as raw rows behind the columns in ``keep``."""
     all_text = ", ".join(replace(field, type="string").ddl for field in feed.fields)
     return (
-        documents.where(F.size("unreadable") == 0)
-        .select(F.try_variant_get("src", "$", f"struct<{all_text}>").alias("text"))
-        .select(*(json_value(f, F.col(f"text.{f.name}")).alias(f.name) for f in feed.fields))
+        _parsed(documents.where(F.size("unreadable") == 0))
+        .select(*keep, F.try_variant_get("_parsed", "$", f"struct<{all_text}>").alias("text"))
+        .select(*keep, *(json_value(f, F.col(f"text.{f.name}")).alias(f.name) for f in feed.fields))
     )
 
 
-def as_text(documents: DataFrame) -> DataFrame:
-    """Documents as JSON text, with the number of top-level keys of those that are objects."""
-    text = F.coalesce(F.to_json("src"), F.lit("null")).alias("src")
-    key_count = F.array_size(json_keys("src")).alias("key_count")
-    return documents.select("file_name", "feed", "position", text, key_count)
+def with_key_count(documents: DataFrame) -> DataFrame:
+    """Documents with the number of top-level keys of those that are objects."""
+    return documents.withColumn("key_count", F.array_size(json_keys("src")))

@@ -15,8 +15,10 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content bi
 
 
 def _deliveries(files: DataFrame) -> DataFrame:
+    # Spark applies a filter on a file's metadata while it lists files, and so never opens the rest.
+    name = "url_decode(replace(substring_index(_metadata.file_path, '/', -2), '+', '%2B'))"
     return files.selectExpr(
-        "substring_index(path, '/', -2) AS file_name",
+        f"{name} AS file_name",
         "split_part(path, '/', -2) AS feed",
         "CAST(modificationTime AS TIMESTAMP_NTZ) AS arrived_ts",
         "make_valid_utf8(CAST(content AS STRING)) AS content",

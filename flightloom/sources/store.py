@@ -1,16 +1,17 @@
 """Publishing the Parquet output of a job all at once.
 
-Overwriting a Parquet folder is not atomic, and neither is writing two of them. So a job writes all
-its output under one temporary folder and then renames that folder to the next commit number::
-
-    curated/00000001/dim_flight/          a whole table
-    curated/00000002/dim_crew.added/      appended rows
-    curated/00000002/dim_flight.changed/  rows that replace earlier rows with the same key
-    curated/00000002/_tables.json         the folders that make up each table at this commit
-
-Readers follow the highest number, so a job that stops half way leaves no trace. Committed files are
-never changed or removed. The file system must rename folders atomically, as streaming checkpoints
-also require. Spark reads, writes and joins all rows; this module only decides on folder names.
+Overwriting a Parquet folder is not atomic, and neither is writing two of them. So a job writes its
+tables to new folders, and then publishes a manifest that names them, under the next commit number::
+
+    curated/tables/00000001-<id>/dim_flight/          a whole table
+    curated/tables/00000002-<id>/dim_flight.changed/  rows that replace those with the same key
+    curated/00000002/_tables.json                     the folders of each table at this commit
+    curated/00000002/dim_crew.added/                  appended rows
+
+Tables are written in place and never moved. Only the manifest's folder is renamed, and appended rows
+go with it, because a file stream must not see them any earlier. Readers follow the highest number,
+so a job that stops half way changes nothing. Committed files are never changed or removed. Spark
+reads, writes and joins all rows; this module only decides on folder names.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ MAX_OPEN_UPSERTS = 96
 
 _COMMITS = "[0-9]*"
 _CONTENTS = "_tables.json"
+_IN_PLACE = "tables"
 
 
 @dataclass
@@ -135,40 +137,41 @@ class Commit(Snapshot):
     Each write returns the written rows, read back. They stay readable until the commit ends.
     """
 
-    def __init__(self, base: Snapshot, pending: str):
+    def __init__(self, base: Snapshot, pending: str, in_place: str):
         super().__init__(base.store, base.number + 1, deepcopy(base.tables), deepcopy(base.notes))
         self.base = base
         self._final = _folder_name(self.number)
         self._pending = pending
+        self._in_place = in_place
 
     def _path(self, folder: str) -> str:
         return super()._path(folder.replace(f"{self._final}/", f"{self._pending}/"))
 
-    def _write(self, name: str, rows: DataFrame, cluster_by: str | None = None) -> str:
-        folder = f"{self._final}/{name}"
+    def _write(self, folder: str, rows: DataFrame, cluster_by: str | None = None) -> str:
         (clustered(rows, cluster_by) if cluster_by else rows).write.parquet(self._path(folder))
         return folder
 
     def _numbered(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_commit", F.lit(self.number))
 
-    def _add(self, name: str, suffix: str, rows: DataFrame, cluster_by: str | None) -> DataFrame:
+    def _add(self, name: str, folder: str, rows: DataFrame, cluster_by: str | None) -> DataFrame:
         table = self.tables.setdefault(name, Table(dict(rows.dtypes)))
         if set(rows.columns) != set(table.columns):
-            rows = rows.toDF(*table.columns)
+            raise ValueError(f"{name} has the columns {list(table.columns)}, not {rows.columns}.")
         casts = (f"CAST(`{c}` AS {kind}) AS `{c}`" for c, kind in table.columns.items())
         numbered = self._numbered(rows.selectExpr(*casts))
-        table.additions.append(self._write(f"{name}.{suffix}", numbered, cluster_by))
+        table.additions.append(self._write(folder, numbered, cluster_by))
         return self._scan(table.schema, table.additions[-1:])
 
     def replace(self, name: str, rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
         """Create or replace a table."""
-        self.tables[name] = Table(dict(rows.dtypes), self._write(name, rows, cluster_by))
+        folder = self._write(f"{self._in_place}/{name}", rows, cluster_by)
+        self.tables[name] = Table(dict(rows.dtypes), folder)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
-        """Add rows, cast to the table's types. Columns match by name, or else by position."""
-        return self._add(name, "added", rows, cluster_by)
+        """Add rows, cast to the table's types. Columns must match by name."""
+        return self._add(name, f"{self._final}/{name}.added", rows, cluster_by)
 
     def append_each(self, rows: DataFrame, to: str) -> dict[str, DataFrame]:
         """Add each row to the table that its column ``to`` names, in a single pass."""
@@ -196,13 +199,13 @@ class Commit(Snapshot):
         """
         if name not in self:
             return self.replace(name, rows, cluster_by)
-        written = self._add(name, "changed", rows, cluster_by)
+        written = self._add(name, f"{self._in_place}/{name}.changed", rows, cluster_by)
         table = self.tables[name]
         table.key = list(key)
         table.superseding.append(table.additions[-1])
         if also_remove is not None:
             keys = self._numbered(also_remove.select(*key))
-            table.superseding.append(self._write(f"{name}.removed", keys))
+            table.superseding.append(self._write(f"{self._in_place}/{name}.removed", keys))
         if len(table.superseding) > MAX_OPEN_UPSERTS:
             self.replace(name, self.read(name), cluster_by)
         return written
@@ -225,10 +228,10 @@ class Store:
         self.path = self.folder.path
         self._on_commit = on_commit
 
-    def snapshot(self) -> Snapshot:
-        """The latest commit. Later commits do not change what it reads."""
-        latest = self.folder.last(_COMMITS)
-        if latest is None:
+    def snapshot(self, number: int | None = None) -> Snapshot:
+        """The given commit or else the latest. Later commits do not change what it reads."""
+        latest = self.folder.last(_COMMITS) if number is None else _folder_name(number)
+        if latest is None or number == 0:
             return Snapshot(self, 0, {}, {})
         contents = json.loads(self.folder.read_text(f"{latest}/{_CONTENTS}"))
         tables = {name: Table(**table) for name, table in contents["tables"].items()}
@@ -247,10 +250,13 @@ class Store:
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Collect writes, and make them visible together if the block ends without an error."""
+        base = self.snapshot()
         with self.folder.temporary_subfolder() as pending:
-            commit = Commit(self.snapshot(), pending)
-            yield commit
-            if (commit.tables, commit.notes) == (commit.base.tables, commit.base.notes):
+            # A failure to publish may hide a success, so from there on the tables have to stay.
+            with self.folder.new_subfolder(f"{_IN_PLACE}/{_folder_name(base.number + 1)}-") as data:
+                commit = Commit(base, pending, data)
+                yield commit
+            if (commit.tables, commit.notes) == (base.tables, base.notes):
                 return
             commit._publish()
         if self._on_commit:
@@ -261,10 +267,10 @@ class Store:
 
         Appended rows are never listed, because streams and incremental jobs replay them.
         """
-        stored = self.folder.find(f"{_COMMITS}/[a-z]*")
+        stored = self.folder.find(f"{_IN_PLACE}/*/*")
         tables = self.snapshot().tables.values()
         used = {folder for table in tables for folder in table.row_folders + table.superseding}
-        unused = [f for f in stored if f not in used and not f.endswith(".added")]
+        unused = [folder for folder in stored if folder not in used]
         return [f"{self.path}/{folder}" for folder in unused + self.folder.find(f"{TEMPORARY}*")]
 
 

@@ -31,12 +31,16 @@ from flightloom.schema import (
 from flightloom.sources.scratch import materialize
 from flightloom.sources.store import Commit, Store
 from flightloom.streaming.cycles import REFRESH_INTERVAL, maintain
-from flightloom.streaming.recall import HOUR, recall
+from flightloom.streaming.recall import History
 
 CONFIRMATION_WINDOW = timedelta(hours=3)
 
-_SEEN_EVENTS = "seen_events"
-_SIGNALS = "signals"
+HOUR = "hour_number"
+
+
+def _day() -> Column:
+    """The number of an ``HOUR``'s day, by which the monitors partition their histories."""
+    return F.floor(F.col(HOUR) / 24)
 
 
 def _valid(events: DataFrame) -> DataFrame:
@@ -72,8 +76,8 @@ def keep_hourly_delays(
 ) -> StreamingQuery:
     """Start keeping the events, delayed events and worst delay per airport and clock hour.
 
-    An event sent again counts once, however much later. So the events seen are logged by hour, and
-    a cycle recounts the hours that it touches from that log.
+    An event sent again counts once, however much later. So the events seen are logged by day, and a
+    cycle recounts the hours that it touches from the files of their days.
     """
     keys = ["airport_code", "hour_start"]
     readings = (
@@ -89,10 +93,9 @@ def keep_hourly_delays(
     )
 
     def apply(commit: Commit, batch: DataFrame) -> None:
-        arrived = commit.append(_SEEN_EVENTS, batch.sortWithinPartitions(HOUR))
-        earlier = recall(commit.base, _SEEN_EVENTS, arrived, [HOUR, "airport_code"])
+        seen = History(commit, batch, _day())
         figures = (
-            union_all([arrived, earlier])
+            union_all([seen.arrived, seen.recall(seen.arrived, [HOUR, "airport_code"])])
             .distinct()
             .withColumn("hour_start", floor_time(F.col("event_ts"), timedelta(hours=1)))
             .groupBy(*keys)
@@ -155,7 +158,7 @@ def keep_alert_confirmations(
     """Start keeping, for each dated alert, whether a delay of its flight followed in ``window``.
 
     A stream-to-stream join would hold both streams in state for ever, and pair every alert of a hot
-    flight with every event. Instead both are logged by hour, as signals, and a cycle looks again at
+    flight with every event. Instead both are logged by day, as signals, and a cycle looks again at
     its own alerts and at the earlier ones that its delays could confirm.
     """
     at, is_alert = F.col("at"), F.isnotnull("alert_id")
@@ -169,11 +172,12 @@ def keep_alert_confirmations(
     )
 
     def apply(commit: Commit, batch: DataFrame) -> None:
-        arrived = commit.append(_SIGNALS, batch.distinct().sortWithinPartitions(HOUR))
+        seen = History(commit, batch.distinct(), _day())
+        arrived = seen.arrived
 
         def signals_near(rows: DataFrame, start: Column, end: Column) -> DataFrame:
             hours = _once_per_hour(rows, start, end)
-            return union_all([arrived, recall(commit.base, _SIGNALS, hours, [HOUR, "flight_id"])])
+            return union_all([arrived, seen.recall(hours, [HOUR, "flight_id"])])
 
         open_alerts = signals_near(arrived.where(~is_alert), at - window, at).where(is_alert)
         reviewed = materialize(open_alerts.distinct(), "alerts")

@@ -1,6 +1,6 @@
-"""Fetching the stored rows that a cycle needs.
+"""The rows that a stream must remember, and fetching those that a cycle needs.
 
-Streams that must remember every row keep that history in tables rather than in Spark's state, which
+Streams that must remember every row keep that history in files rather than in Spark's state, which
 would grow without end on the executors' disks.
 """
 
@@ -8,40 +8,44 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.sources.store import Snapshot
+from flightloom.sources.scratch import materialize
+from flightloom.sources.store import Commit
 
-HOUR = "hour_number"
-"""The column that a history is sorted by. Parquet can skip by a number, not by a zoneless time."""
 
-MAX_PRUNED_HOURS = 10_000
-"""A cycle that touches more hours than this scans the history rather than listing them."""
+class History:
+    """One cycle's view of a plain Parquet folder, partitioned by a number such as the day.
 
-
-def _within_hours(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    hours = wanted.select(HOUR).distinct().limit(MAX_PRUNED_HOURS + 1).collect()
-    if not hours:
-        return stored.limit(0)
-    if len(hours) > MAX_PRUNED_HOURS:
-        return stored
-    return stored.where(f"{HOUR} IN ({', '.join(str(hour) for (hour,) in hours)})")
-
-
-def recall(snapshot: Snapshot, table: str, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a table whose keys occur in ``wanted``; null matches null.
-
-    A table that does not exist yet reads as empty, with the columns of ``wanted``. If one key is
-    ``HOUR``, the wanted hours are pushed into the scan, which skips the pages of all others.
+    It lies beside the commits of a store rather than in them. A cycle that is run again appends its
+    rows again, so rows carry their cycle's number, and ``recall`` returns each of them once.
     """
-    if table not in snapshot:
-        return wanted.limit(0)
-    asked = wanted.select(*(F.col(key).alias(f"wanted_{key}") for key in keys)).distinct()
-    same_keys = [F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in keys]
-
-    def narrow(stored: DataFrame) -> DataFrame:
-        candidates = _within_hours(stored, wanted) if HOUR in keys else stored
-        return candidates.join(asked, same_keys, "left_semi")
 
-    return snapshot.read(table, narrow=narrow)
+    def __init__(self, commit: Commit, rows: DataFrame, partition: Column):
+        """Append the cycle's ``rows``, which can then be read as ``arrived``."""
+        self._folder, self._cycle = commit.store.folder, commit.notes["cycle"]
+        self._name = f"history-{commit.notes.get('generation', 0)}"
+        self._partition = partition
+        self.arrived = materialize(rows, "arrived")
+        stamped = self.arrived.withColumns({"_cycle": F.lit(self._cycle), "part": partition})
+        self._schema = stamped.drop("part").schema
+        writer = stamped.hint("rebalance", "part").write
+        writer.parquet(f"{self._folder.path}/{self._name}", "append", partitionBy="part")
+
+    def recall(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows of earlier cycles whose keys occur in ``wanted``; null matches null.
+
+        Only the partitions that ``wanted`` touches are listed and opened.
+        """
+        if self._cycle == 0:
+            return self.arrived.limit(0)
+        touched = ",".join(str(part) for (part,) in wanted.select(self._partition).distinct().collect())
+        folders = self._folder.find(f"{self._name}/part={{{touched}}}") if touched else []
+        paths = (f"{self._folder.path}/{folder}" for folder in folders)
+        stored = wanted.sparkSession.read.schema(self._schema).parquet(*paths)
+
+        asked = wanted.select(*(F.col(key).alias(f"wanted_{key}") for key in keys)).distinct()
+        same_keys = [F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in keys]
+        earlier = stored.where(F.col("_cycle") < self._cycle).join(asked, same_keys, "left_semi")
+        return earlier.distinct().drop("_cycle")

@@ -10,9 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightloom import schema
 from flightloom.feeds import ALERTS, EVENTS, FEEDS, FLIGHTS, Feed
+from flightloom.plans.catalog import Catalog
+from flightloom.plans.curated import build_star, refresh_star
+from flightloom.plans.origins import update_origin_punctuality
 from flightloom.plans.warehouse import Warehouse
 from flightloom.streaming import monitors
-from flightloom.streaming.cycles import CATCH_UP, REFRESH_INTERVAL, await_all
+from flightloom.streaming.cycles import CATCH_UP, REFRESH_INTERVAL, await_all, scheduled
 from flightloom.streaming.ingest import ingest
 from flightloom.streaming.staging import keep_audit, keep_clean
 
@@ -33,28 +36,54 @@ def _keep_staged(
     return keep_clean(table, rows, feed, current_year, every, extend=built_from is not None)
 
 
+def _advance_star(warehouse: Warehouse, current_year: int) -> None:
+    """Bring the star and the figures per origin up to the raw layer. Repeating it does no harm."""
+    if warehouse.curated.snapshot().number:
+        refresh_star(warehouse.curated, warehouse.raw_feeds())
+    else:
+        build_star(warehouse.curated, warehouse.raw_feeds(), current_year)
+    update_origin_punctuality(warehouse)
+
+
+def _keep_star(warehouse: Warehouse, current_year: int, every: timedelta | None) -> StreamingQuery:
+    """Start advancing the star whenever a raw table has grown. The star knows how far it has read."""
+    any_growth = warehouse.raw.stream("*", "file_name string")
+    writer = scheduled(any_growth, f"{warehouse.curated.path}/checkpoint", every)
+    return writer.foreachBatch(lambda _rows, _cycle: _advance_star(warehouse, current_year)).start()
+
+
+def _keep_monitors(warehouse: Warehouse, every: timedelta | None) -> list[StreamingQuery]:
+    stream, live = warehouse.raw_feeds().stream, warehouse.live
+    return [
+        monitors.keep_flight_status(live(schema.FLIGHT_STATUS), stream(EVENTS), every),
+        monitors.keep_hourly_delays(live(schema.HOURLY_DELAYS), stream(EVENTS), every),
+        monitors.keep_alert_confirmations(
+            live(schema.ALERT_CONFIRMATIONS), stream(ALERTS), stream(EVENTS), every
+        ),
+    ]
+
+
 def follow(
     warehouse: Warehouse,
     deliveries: Mapping[str, DataFrame],
     current_year: int,
     every: timedelta | None = REFRESH_INTERVAL,
+    with_monitors: bool = True,
 ) -> None:
-    """Load streams of deliveries, and keep staging, the audit log and the monitors current.
+    """Load streams of deliveries, and keep every layer and the punctuality per origin current.
 
+    All tables can be read by name meanwhile. ``with_monitors`` also keeps the other live tables.
     This returns when a stream fails or, with ``CATCH_UP``, when all that has arrived is processed.
     """
+    _advance_star(warehouse, current_year)
+    Catalog.register(warehouse)
     loads = [ingest(warehouse.raw, files, kind, every) for kind, files in deliveries.items()]
     if every is CATCH_UP:
         await_all(*loads)
-
-    stream, live = warehouse.raw_feeds().stream, warehouse.live
     await_all(
         *loads,
+        _keep_star(warehouse, current_year, every),
         *(_keep_staged(warehouse, feed, current_year, every) for feed in FEEDS),
-        keep_audit(warehouse.audit, stream(FLIGHTS), every),
-        monitors.keep_flight_status(live(schema.FLIGHT_STATUS), stream(EVENTS), every),
-        monitors.keep_hourly_delays(live(schema.HOURLY_DELAYS), stream(EVENTS), every),
-        monitors.keep_alert_confirmations(
-            live(schema.ALERT_CONFIRMATIONS), stream(ALERTS), stream(EVENTS), every
-        ),
+        keep_audit(warehouse.audit, warehouse.raw_feeds().stream(FLIGHTS), every),
+        *(_keep_monitors(warehouse, every) if with_monitors else ()),
     )

@@ -6,18 +6,21 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightloom.feeds import FLIGHTS, Feed
 from flightloom.operators import audit, cleanse
 from flightloom.operators.frames import union_all
-from flightloom.plans.warehouse import AUDIT_TABLE
+from flightloom.schema import AUDIT_TABLE
 from flightloom.sources.scratch import materialize
 from flightloom.sources.store import Commit, Store
 from flightloom.streaming.cycles import REFRESH_INTERVAL, maintain
-from flightloom.streaming.recall import recall
+from flightloom.streaming.recall import History
+
+AUDIT_BUCKETS = 4096
+"""Flight ids that differ only in their last four characters share one of so many partitions."""
 
-_SUMMARIES = "flight_summaries"
 _LATEST_AUDIT = "latest_audit"
 
 
@@ -57,17 +60,18 @@ def keep_audit(
 ) -> StreamingQuery:
     """Start appending cumulative flight counts to the audit log, in each cycle that brings rows.
 
-    Nothing is recounted. A cycle updates the summaries of the ids that it touches, and moves the
-    previous totals by the difference, so all three counts describe the same input.
+    Nothing is recounted. A cycle looks up the earlier summaries of the ids that it touches, and
+    moves the previous totals by the difference, so all three counts describe the same input.
     """
 
     def apply(commit: Commit, rows: DataFrame) -> None:
-        arrived = materialize(audit.summarise_versions(rows), "arrived-flights")
-        if arrived.isEmpty():
+        bucket = F.pmod(F.hash(F.left("flight_id", F.length("flight_id") - 4)), AUDIT_BUCKETS)
+        seen = History(commit, audit.summarise_versions(rows), bucket)
+        if seen.arrived.isEmpty():
             return
-        before = recall(commit, _SUMMARIES, arrived, ["flight_id"])
-        merged = audit.merge_summaries(union_all([before, arrived]))
-        after = commit.upsert(_SUMMARIES, merged, ["flight_id"])
+        earlier = audit.merge_summaries(seen.recall(seen.arrived, ["flight_id"]))
+        before = materialize(earlier, "earlier-flights")
+        after = audit.merge_summaries(union_all([before, seen.arrived]))
         counts = [
             commit.read(_LATEST_AUDIT, audit.AUDIT_SCHEMA),
             audit.contributions(after),

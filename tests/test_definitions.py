@@ -12,10 +12,12 @@ from tests.support import OPEN_KEYS, assert_matches_definition, write_data_dir
 
 # Queries whose definition goes by another name.
 DEFINITIONS = {
+    "approx_impacted_flights": "impacted_flights_by_origin",
     "csv_scan": "delivered_crew",
     "table_append": "all_gates",
     "table_replace": "clean_turnarounds",
     "table_scan": "flat_events",
+    "stream_warehouse": "streamed_punctuality",
     "stream_ingest": "delivered_flights",
     "stream_refresh_flights": "clean_flights",
     "stream_flight_status": "flight_status",

@@ -70,15 +70,20 @@ def exact_page_rank(edges):
     return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, jumps)))
 
 
-@pytest.mark.parametrize("max_local_edges", [0, 100])
-def test_page_rank_with_a_loop_a_dead_end_and_an_unreached_node(spark, max_local_edges):
+def test_page_rank_with_a_loop_a_dead_end_and_an_unreached_node(spark):
     edges = [("a", "a", 3), ("a", "b", 3), ("b", "a", 1), ("b", "b", 1)]
     edges += [("b", "", 1), ("d", "a", 9)]
     rows = frame(spark, "source string, target string, weight bigint", edges)
-    ranks = graph.page_rank(rows, tolerance=1e-8, max_local_edges=max_local_edges)
+    ranks = graph.page_rank(rows, tolerance=1e-8)
     assert dict(ranks.collect()) == pytest.approx(exact_page_rank(edges), abs=1e-7)
 
 
+def test_page_rank_when_nearly_every_node_is_a_dead_end(spark):
+    edges = [("hub", f"leaf{n}", n + 1) for n in range(50)]
+    ranks = graph.page_rank(frame(spark, "source string, target string, weight bigint", edges))
+    assert dict(ranks.collect()) == pytest.approx(exact_page_rank(edges), abs=1e-11)
+
+
 def test_airport_rank(spark, messy_dir):
     edges = run_sql(
         messy_dir,

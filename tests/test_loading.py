@@ -14,7 +14,7 @@ from flightloom.operators.deliveries import unknown_keys
 from flightloom.plans import load
 from flightloom.queries.loading import json_array_scan
 from flightloom.session import session_settings
-from flightloom.sources import csv_files
+from flightloom.sources import csv_files, json_exports
 from flightloom.sources.landing import read_landing
 from flightloom.sources.tables import STAGED_CSV, STAGED_JSON, read_table
 from tests.support import assert_same_rows, at, table_of, write_data_dir
@@ -166,6 +166,23 @@ def test_landing_folder_is_read_like_a_staged_table(spark, store, tmp_path):
     assert_same_rows(loaded, [("aircraft_master/day 1.csv", "é")])
 
 
+def test_a_rerun_opens_no_file_that_was_loaded_before(spark, store, tmp_path):
+    folder = tmp_path / "landing" / AIRCRAFT.table
+    folder.mkdir(parents=True)
+
+    def deliver(*names, lines=1):
+        for name in names:
+            (folder / name).write_text("\n".join(["h", *[listing()] * lines]))
+        load.load_csv(store, read_landing(spark, str(folder.parent), "csv"))
+
+    deliver("b+ 100%.csv", lines=50)
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        deliver()
+        deliver("a.csv", "c.csv")
+    sizes = store.read(AIRCRAFT.table).groupBy(F.substring_index("file_name", "/", -1)).count()
+    assert_same_rows(sizes, [("a.csv", 1), ("b+ 100%.csv", 50), ("c.csv", 1)])
+
+
 MALFORMED = ["", "null", "{}", '"[]"', "[{}", "[{}]]", "[{}] x", "[{}],[{}]", "[{},]", "[NaN]"]
 MALFORMED += ["[{'a': 1}]", '[{"a": 01}]', '["a\nb"]', '[{"a": 1}, {"a":', "[{}]/* note */"]
 
@@ -180,6 +197,39 @@ def test_a_file_that_is_not_exactly_one_array_loads_nothing(spark, store):
     assert store.read(ALERTS.table).isEmpty()
 
 
+@pytest.fixture
+def tiny_splits(spark, monkeypatch):
+    monkeypatch.setattr(json_exports, "PART_BYTES", 200)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2500"}):
+        yield
+
+
+@pytest.mark.parametrize("indent", [None, 1])
+def test_many_tasks_load_one_export_once(spark, store, tmp_path, tiny_splits, indent):
+    dice = random.Random(5)
+    pieces = ["},{", '"', "\\", "]", "[", "\n", "é😀", '"},', " "]
+    advice = ["".join(dice.choices(pieces, k=size)) for size in [*range(40), 3000, 2]]
+    documents = [{"recommendation": text, "extra": [{"a": {}}, n]} for n, text in enumerate(advice)]
+    path = tmp_path / "export.json"
+    path.write_text(json.dumps([*documents, 7], indent=indent, ensure_ascii=False), "utf-8")
+    assert json_exports.export_parts(spark, str(path)).count() > 10
+    assert load.load_export(store, str(path), ALERTS) and load.load_export(store, str(path), ALERTS)
+
+    landed = load.landed_documents(store).orderBy("position").collect()
+    assert [(row.position, json.loads(row.src)) for row in landed] == [*enumerate([*documents, 7], 1)]
+    assert_same_rows(store.read(ALERTS.table).select("recommendation"), zip([*advice, None]))
+
+
+def test_an_export_that_is_not_exactly_one_array_loads_nothing(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_exports, "PART_BYTES", 1)
+    contents = ["", "{}", "[{}", "[{}]}", "[{}],[{}]", "[{},]", "[,{}]", "[{},,{}]", '[{},{"a":01},{}]']
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.json").write_text(content)
+        assert not load.load_export(store, str(tmp_path / f"{number}.json"), ALERTS)
+    assert store.snapshot().tables.keys() == {load.HISTORY}
+    assert_same_rows(load.load_report(store, "json").select("status"), [("FAILED",)] * len(contents))
+
+
 def assert_lands_whole(spark, data_dir):
     expected = {}
     for file in read_table(spark, data_dir, STAGED_JSON).collect():
@@ -201,7 +251,8 @@ def test_sample_documents_survive_a_round_trip(spark, data_root):
 
 def test_odd_documents_survive_a_round_trip(spark, tmp_path):
     content = r"""[1, "1", "{}", null, true, [], {}, [{"a": [0.1, -2.50, 1e3]}],
-        {"a": 1, "a": 2, "A": null, "": "😀 \"é\"\n", "n": 12345678901234567890123}]"""
+        {"a": 1, "a": 2, "A": null, "": "😀 \"é\"\n", "n": 12345678901234567890123},
+        1234567890123456789012345678901234567890123, 1e400, "\ud83d", {"k": ["\ud83d", 1e400]}]"""
     files = file_rows(EVENTS.table, {"a": content}) + file_rows("weather", {"b": content})
     assert_lands_whole(spark, write_data_dir(tmp_path, {STAGED_JSON: files}))
 

@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from flightloom.feeds import EVENTS
 from flightloom.operators.skew import across_cores
+from flightloom.plans import warehouse
 from flightloom.queries.registry import QUERIES
 from flightloom.session import session_settings
+from flightloom.sources import tables
 
 ROW_LOCAL = [
     "clean_crew",
@@ -20,8 +23,6 @@ ROW_LOCAL = [
 
 SHUFFLES = {
     "clean_flights": 1,
-    "crew_duty_hours": 1,
-    "clearance_at_departure": 1,
     "rejected_flights": 2,
     "monthly_punctuality": 4,
     "route_delay_top": 4,
@@ -49,6 +50,41 @@ def test_no_needless_shuffle_and_no_python(plan_of, name):
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", ["crew_duty_hours", "clearance_at_departure", "aircraft_downtime"])
+def test_no_window_takes_all_rows_of_a_key(plan_of, name):
+    plan = plan_of(name)
+    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
+    assert windows and all("_stretch" in window for window in windows)
+    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("fact_disruption_event", 2),
+        ("event_type_sentiment", 1),
+        ("delay_summaries", 1),
+        ("high_risk_flights", 1),
+    ],
+)
+def test_how_often_the_events_are_scanned(spark, messy, messy_dir, no_broadcast, monkeypatch, name, scans):
+    rows_read, read_table = spark.sparkContext.accumulator(0), tables.read_table
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counting(spark, data_dir, table):
+        rows = read_table(spark, data_dir, table)
+        return rows.mapInArrow(count, rows.schema) if table == EVENTS.table else rows
+
+    for module in (tables, warehouse):
+        monkeypatch.setattr(module, "read_table", counting)
+    QUERIES[name](spark, messy_dir).collect()
+    assert rows_read.value == scans * len(messy[EVENTS.table])
+
+
 def test_rules_are_pushed_into_the_scan(plan_of):
     (pushed,) = re.findall(r"PushedFilters: (.*)", plan_of("clean_gates"))
     assert "StringStartsWith(flight_id,FL)" in pushed and "In(allocation_status" in pushed

@@ -4,7 +4,7 @@ import pytest
 from pyspark import TaskContext
 
 from flightloom.operators.keys import number_rows
-from flightloom.operators.skew import spread_join
+from flightloom.operators.skew import many_to_many_join
 from tests.support import assert_same_rows
 
 ROWS = 12_000
@@ -36,7 +36,7 @@ def test_keys_stay_unique_and_fixed(flaky_rows):
 def test_a_salted_join_into_a_clustered_table_keeps_each_row_once(
     spark, store, flaky_rows, no_broadcast
 ):
-    joined = spread_join(flaky_rows, spark.range(ROWS).toDF("key"), "key")
+    joined = many_to_many_join(flaky_rows, spark.range(ROWS).toDF("key"), "key")
     with store.commit() as commit:
         commit.append("facts", joined, cluster_by="key")
     assert_same_rows(store.read("facts"), EXPECTED)

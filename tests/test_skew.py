@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from flightloom.feeds import FLIGHTS
 from flightloom.operators import cleanse
 from flightloom.operators.crew import distinct_flights, flights_handled
+from flightloom.operators.frames import repeat_rows
 from flightloom.operators.keys import number_rows
-from flightloom.operators.skew import spread_join
+from flightloom.operators.skew import hot_keys, spread_join
+from flightloom.operators.star import link_facts
+from flightloom.schema import CLEARANCES, DIM_AIRCRAFT, DIM_FLIGHT, OPERATIONS
 from flightloom.session import session_settings
 from tests.support import assert_same_rows, at, frame, table_of
 
@@ -36,14 +39,70 @@ def largest_share(rows) -> float:
 def test_spread_join_equals_a_plain_join(spark, how, hot):
     rows = skewed(spark, hot)
     lookup = spark.range(ROWS).selectExpr("id DIV 2 AS key", "id AS value")
-    assert_same_rows(spread_join(rows, lookup, "key", how), rows.join(lookup, "key", how))
+    expected = rows.join(lookup, "key", how).collect()
+    for splits in (None, hot_keys(rows, lookup, "key")):
+        assert_same_rows(spread_join(rows, lookup, "key", how, splits), expected)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_keys_that_are_hot_on_both_sides_give_each_pair_once(spark, how):
+    rows = skewed(spark).where("id < 600")
+    lookup = rows.where("id < 400").withColumnRenamed("id", "value")
+    joined = spread_join(rows, lookup, "key", how, hot_keys(rows, lookup, "key"))
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+    assert largest_share(joined) < 1 / 4
 
 
 @pytest.mark.parametrize("hot", ["0", "NULL"])
 def test_spread_join_splits_the_hot_key(spark, hot):
     rows, lookup = skewed(spark, hot), spark.range(ROWS).selectExpr("id AS key", "id AS value")
     assert largest_share(rows.join(lookup, "key", "left")) > 1 / 3
-    assert largest_share(spread_join(rows, lookup, "key", "left")) < 1 / 4
+    splits = hot_keys(rows, lookup, "key")
+    assert largest_share(spread_join(rows, lookup, "key", "left", splits)) < 1 / 4
+
+
+def test_without_counts_adaptive_execution_splits_even_a_join_with_an_aggregate(spark):
+    rows, lookup = skewed(spark), skewed(spark).groupBy("key").count()
+    in_miniature = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+
+    def share_of(joined):
+        return largest_share(joined.where("id + count > 0"))
+
+    with session_settings(spark, in_miniature):
+        assert share_of(rows.join(lookup, "key")) > 1 / 3
+        assert share_of(spread_join(rows, lookup, "key")) < 1 / 4
+
+
+def test_every_one_of_many_hot_keys_is_split(spark):
+    rows = spark.range(ROWS).selectExpr("id % 100 AS key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        assert len(hot_keys(rows, rows.distinct(), "key").row_parts) == 100
+
+
+@pytest.mark.parametrize("fact", [OPERATIONS, CLEARANCES], ids=lambda fact: fact.name)
+def test_a_third_of_all_listings_on_one_aircraft_does_not_pile_up_its_facts(spark, fact):
+    listings = skewed(spark).selectExpr("id AS aircraft_key", "STRING(key) AS aircraft_id")
+    time = F.lit("2025-01-01 08:00").cast("timestamp_ntz")
+    times = dict.fromkeys(["scheduled_departure_ts", "scheduled_arrival_ts", "clearance_ts"], time)
+    rows = spark.range(3000).selectExpr(
+        "id AS flight_key", "STRING(id) AS flight_id", "STRING(id DIV 5) AS aircraft_id", "'' AS status"
+    )
+    tables = {DIM_FLIGHT: rows, DIM_AIRCRAFT: listings}
+    facts = link_facts(fact, rows.withColumns(times), {d: tables[d] for d in fact.dimensions})
+    assert facts.count() == 5 * (ROWS // 3 + 400) and largest_share(facts) < 1 / 4
+
+
+def test_the_copies_of_a_large_count_are_made_by_several_tasks(spark):
+    counts = [("hot", 1_500_001), ("exact", 100_000), (None, 1)]
+    copies = repeat_rows(frame(spark, "name string, n bigint", counts), "n")
+    assert_same_rows(copies.groupBy("name").count(), counts)
+    assert largest_share(copies) < 1 / 4
 
 
 def test_keys_follow_the_order_however_the_input_is_split(spark):

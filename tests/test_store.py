@@ -8,6 +8,7 @@ import pytest
 
 from flightloom.session import concurrently
 from flightloom.sources import store as store_module
+from flightloom.sources.catalog_tables import append_by_position, replace_table
 from flightloom.sources.files import Folder
 from flightloom.sources.scratch import job_scratch, materialize, scratch_path
 from tests.support import assert_same_rows, frame
@@ -33,12 +34,27 @@ def test_replace_and_append(store):
     assert_holds(store, [("a", 1), ("a", 1), ("b", 2)])
 
 
-def test_append_matches_columns_by_name_or_else_by_position(spark, store):
+def test_append_matches_columns_by_name_and_refuses_other_names(spark, store):
     write(store, "replace", [])
-    for schema, row in (("amount int, id string", (1, "a")), ("x string, y int", ("b", 2))):
-        with store.commit() as commit:
-            commit.append("fares", frame(spark, schema, [row]))
-    assert_holds(store, [("a", 1), ("b", 2)])
+    with store.commit() as commit:
+        commit.append("fares", frame(spark, "amount int, id string", [(1, "a")]))
+    with pytest.raises(ValueError, match="has the columns"), store.commit() as commit:
+        commit.append("fares", frame(spark, "id string, amuont int", [("b", 2)]))
+    assert_holds(store, [("a", 1)])
+
+
+def test_a_commit_moves_no_file_of_a_whole_table(spark, store):
+    with store.commit() as commit:
+        written = commit.replace("fares", frame(spark, SCHEMA, [("a", 1)])).inputFiles()
+    assert store.read("fares").inputFiles() == written
+
+
+def test_catalog_tables_are_replaced_whole_and_appended_to_by_position(spark, tmp_path):
+    replace_table(spark.range(3), "fares", str(tmp_path / "first"))
+    replace_table(frame(spark, SCHEMA, [("a", 1)]), "fares", str(tmp_path / "second"))
+    grown = append_by_position(frame(spark, "x string, y int", [("b", 2)]), "fares")
+    assert_same_rows(grown, [("a", 1), ("b", 2)])
+    assert spark.read.parquet(str(tmp_path / "first")).count() == 3
 
 
 def test_one_pass_appends_to_several_tables(spark, store):
@@ -63,7 +79,8 @@ def test_upserts_are_folded_into_a_whole_table_from_time_to_time(store, monkeypa
     monkeypatch.setattr(store_module, "MAX_OPEN_UPSERTS", 2)
     for amount in range(4):
         write(store, "upsert", [("a", amount), (f"b{amount}", 0)], ["id"])
-    assert store.snapshot().tables["fares"].row_folders == ["00000004/fares"]
+    (folder,) = store.snapshot().tables["fares"].row_folders
+    assert folder.startswith("tables/00000004-")
     assert_holds(store, [("a", 3), ("b0", 0), ("b1", 0), ("b2", 0), ("b3", 0)])
     assert len(store.unused_folders()) == 4
 
@@ -76,7 +93,7 @@ def test_a_stop_before_the_commit_leaves_no_trace(spark, store):
         raise KeyboardInterrupt
     assert_holds(store, [("a", 1)])
     assert "other" not in store.snapshot()
-    assert store.folder.find("*") == ["00000001"]
+    assert store.folder.find("*") == ["00000001", "tables"] and store.unused_folders() == []
 
 
 def test_a_snapshot_ignores_later_commits(store):
@@ -125,7 +142,13 @@ def test_a_job_frees_only_its_own_scratch_tables(spark):
     assert outside.count() == 3
 
 
-def test_a_cluster_needs_a_shared_scratch_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch_path(SimpleNamespace(conf={}, sparkContext=context), "table")
+def test_a_job_can_keep_a_result_beyond_its_scratch_tables(spark):
+    with job_scratch(spark) as keep:
+        result = keep(materialize(spark.range(3), "step"))
+    assert result.count() == 3
+
+
+def test_without_a_checkpoint_folder_scratch_space_lies_in_the_shared_warehouse():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:/wh/"}, sparkContext=context)
+    assert scratch_path(session, "table").startswith("hdfs:/wh/scratch/")

@@ -10,28 +10,32 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from flightloom import schema
 from flightloom.feeds import AIRCRAFT, ALERTS, CREW, CSV_FEEDS, EVENTS, FLIGHTS
 from flightloom.operators.audit import audit_flights
 from flightloom.plans.load import load_report
 from flightloom.plans.staging import append_audit, build_staging
-from flightloom.plans.warehouse import AUDIT_TABLE, Warehouse
+from flightloom.plans.warehouse import Warehouse
 from flightloom.queries.context import AS_OF, stored_star
 from flightloom.queries.registry import QUERIES
 from flightloom.queries.streams import stream_audit
+from flightloom.schema import AUDIT_TABLE
 from flightloom.sources.csv_files import loadable_rows
 from flightloom.sources.store import Store
 from flightloom.sources.tables import STAGED_CSV, read_feeds, read_table, stream_table, table_path
-from flightloom.streaming import monitors, recall
+from flightloom.streaming import monitors
 from flightloom.streaming.cycles import CATCH_UP, await_all
 from flightloom.streaming.ingest import ingest
+from flightloom.streaming.recall import History
 from flightloom.streaming.staging import keep_audit, keep_clean
 from tests.support import (
     arrow_table,
     assert_matches_definition,
     assert_same_rows,
     at,
+    frame,
     table_of,
     write_data_dir,
 )
@@ -155,24 +159,25 @@ def confirm(target, arrivals):
     return monitors.keep_alert_confirmations(target, alerts, events, CATCH_UP)
 
 
-@pytest.mark.parametrize("most_hours", [1, recall.MAX_PRUNED_HOURS], ids=["scanned", "pruned"])
-def test_alert_confirmations(store, arrivals, messy_dir, monkeypatch, most_hours):
-    monkeypatch.setattr(recall, "MAX_PRUNED_HOURS", most_hours)
+def test_alert_confirmations(store, arrivals, messy_dir):
     tables = [ALERTS.table, EVENTS.table]
     run_with_a_crash(store, arrivals, tables, lambda target: confirm(target, arrivals))
     table = schema.ALERT_CONFIRMATIONS
     assert_matches_definition(store.read(table), messy_dir, table)
 
 
-def test_a_cycle_pushes_its_hours_into_the_scan_of_the_history(spark, store, capsys):
-    history = spark.range(1000).toDF(recall.HOUR)
-    with store.commit() as commit:
-        commit.append("history", history)
-    wanted = history.where(f"{recall.HOUR} IN (3, 700)")
-    recalled = recall.recall(store.snapshot(), "history", wanted, [recall.HOUR])
-    recalled.explain("formatted")
-    assert f"PushedFilters: [In({recall.HOUR}" in capsys.readouterr().out
-    assert_same_rows(recalled, [(3,), (700,)])
+def test_a_cycle_opens_only_the_days_it_touches_and_a_replay_adds_nothing(spark, store):
+    def cycle(number, *values):
+        with store.commit() as commit:
+            commit.notes["cycle"] = number
+            return History(commit, frame(spark, "day int, n int", list(values)), F.col("day"))
+
+    for _ in range(2):
+        cycle(0, (-3, 1), (5, 2), (7, 3))
+        seen = cycle(1, (-3, 4), (7, 5), (9, 6))
+    recalled = seen.recall(seen.arrived, ["day"])
+    assert_same_rows(recalled, [(-3, 1), (7, 3)])
+    assert not any("part=5" in file for file in recalled.inputFiles())
 
 
 def test_a_delay_after_midnight_confirms_an_alert_whichever_arrives_first(store, arrivals):

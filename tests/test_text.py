@@ -1,7 +1,5 @@
 """The four text jobs on made-up texts whose results were worked out by hand."""
 
-import pytest
-
 from flightloom.operators import text
 from flightloom.sources.tables import GLOSSARY, LEXICON, SCHEMAS
 from tests.support import assert_same_rows, frame
@@ -17,13 +15,7 @@ def assert_cases(result, cases):
     assert_same_rows(result, list(cases.items()) * 2)
 
 
-@pytest.fixture(params=["inline", "joined"])
-def any_dictionary_size(request, monkeypatch):
-    if request.param == "joined":
-        monkeypatch.setattr(text, "MAX_INLINE_TERMS", 1)
-
-
-def test_sentiment(spark, any_dictionary_size):
+def test_sentiment(spark):
     lexicon = frame(spark, SCHEMAS[LEXICON], [("grêle", -3), ("calm", 5), ("routine", 0)])
     cases = {
         "GRÊLE, grêle;calm": -1 / 15,
@@ -36,7 +28,7 @@ def test_sentiment(spark, any_dictionary_size):
     assert_cases(text.score_sentiment(texts(spark, cases), "body", lexicon, "result"), cases)
 
 
-def test_translation(spark, any_dictionary_size):
+def test_translation(spark):
     entries = [
         ("to", "en", "fr", "à"),
         ("flight", "en", "fr", "vol"),
@@ -80,3 +72,9 @@ def test_summaries_keep_the_rarest_sentences_in_order(spark):
         None: None,
     }
     assert_cases(text.summarise(texts(spark, cases), "body", "result", length=2), cases)
+
+
+def test_a_large_lexicon_is_used_whole(spark):
+    lexicon = spark.range(50_000).selectExpr("'w' || id AS term", "INT(id % 6) AS weight")
+    cases = {"w49997": 1.0, "w0 w5 w50000": 0.5}
+    assert_cases(text.score_sentiment(texts(spark, cases), "body", lexicon, "result"), cases)

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightloom.functions.clock import ceil_time, floor_time, to_the_second
-from flightloom.operators import timeline
 from flightloom.operators.timeline import covered_time, latest_as_of, look_ahead, running
 from tests.support import assert_same_rows, at, frame
 
@@ -35,13 +34,7 @@ def test_running_sum_carries_over_days(spark, include_current):
     assert_same_rows(result, expected)
 
 
-@pytest.fixture(params=["one window", "day by day"])
-def any_key_size(request, monkeypatch):
-    if request.param == "day by day":
-        monkeypatch.setattr(timeline, "hot_keys", lambda *_: {0: 1})
-
-
-def test_covered_time_counts_overlaps_once(spark, any_key_size):
+def test_covered_time_counts_overlaps_once(spark):
     dice = random.Random(6)
     spans = [(dice.choice("aab"), dice.randrange(300), dice.randrange(1, 6)) for _ in range(80)]
     spans += [*spans[:5], ("a", 10, 100), ("c", 0, 1)]
@@ -54,7 +47,7 @@ def test_covered_time_counts_overlaps_once(spark, any_key_size):
     assert_same_rows(covered, [(key, count * 3_600_000_000) for key, count in hours.items()])
 
 
-def test_latest_as_of(spark, any_key_size):
+def test_latest_as_of(spark):
     records = readings(2, 40) + [("a", None, 99), ("d", at("1999-01-01"), 1)]
     probes = [row[:2] for row in readings(3, 200) + records[:40]] + [("d", at("2030-01-01"))]
     expected = []

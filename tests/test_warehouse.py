@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightloom.cli import main
-from flightloom.feeds import AIRCRAFT, EVENTS, FEEDS, FLIGHTS, GATES, TURNAROUNDS
+from flightloom.feeds import AIRCRAFT, CREW, EVENTS, FEEDS, FLIGHTS, GATES, MAINTENANCE, TURNAROUNDS
 from flightloom.operators import cleanse, masking, star
 from flightloom.operators.kpis import KPI_VIEWS, kpi
 from flightloom.plans.build import relation_sizes
@@ -16,12 +16,13 @@ from flightloom.plans.catalog import Catalog
 from flightloom.plans.curated import build_star, refresh_star
 from flightloom.plans.diagnose import REPORTS
 from flightloom.plans.load import load_csv, load_json
+from flightloom.plans.origins import update_origin_punctuality
 from flightloom.plans.publish import publish
 from flightloom.plans.staging import build_staging, merge_flights
-from flightloom.plans.warehouse import AUDIT_TABLE, Warehouse
+from flightloom.plans.warehouse import Warehouse
 from flightloom.queries.context import AS_OF, scratch_warehouse
 from flightloom.queries.curated import layer_views
-from flightloom.schema import FACTS, KEYED_DIMENSIONS, STAR_TABLES
+from flightloom.schema import AUDIT_TABLE, FACTS, KEYED_DIMENSIONS, ORIGIN_PUNCTUALITY, STAR_TABLES
 from flightloom.sources.csv_files import loadable_rows
 from flightloom.sources.tables import STAGED_CSV, STAGED_JSON, read_table, table_path
 from tests.support import (
@@ -65,12 +66,16 @@ def append_raw(warehouse, feed, *rows):
         commit.append(feed.table, table_of(warehouse.spark, feed.table, list(rows)))
 
 
-def test_refreshes_equal_a_rebuild_and_keep_their_keys(spark, warehouse, store, messy):
+def test_refreshes_equal_a_rebuild_and_keep_their_keys(spark, warehouse, store, messy, messy_dir):
     first = warehouse.curated.snapshot()
+    update_origin_punctuality(warehouse)
     for half in (0, 1):
         load_csv(warehouse.raw, table_of(spark, STAGED_CSV, messy[STAGED_CSV][half::2]))
         load_json(warehouse.raw, table_of(spark, STAGED_JSON, messy[STAGED_JSON][half::2]))
         refreshed = refresh_star(warehouse.curated, warehouse.raw_feeds())
+        update_origin_punctuality(warehouse)
+    figures = warehouse.live(ORIGIN_PUNCTUALITY).read(ORIGIN_PUNCTUALITY)
+    assert_matches_definition(figures, messy_dir, "streamed_punctuality")
     assert refresh_star(warehouse.curated, warehouse.raw_feeds()).number == refreshed.number
 
     rebuilt = build_star(store, warehouse.raw_feeds(), AS_OF.year)
@@ -110,6 +115,36 @@ def test_a_flight_retimed_out_of_the_calendar_loses_its_operation_and_airport(sp
     assert_same_rows(after.read("dim_flight").select("flight_key", "origin_airport"), [(1, "NEW")])
 
 
+def test_later_refreshes_link_early_events_without_reading_their_feed_again(spark, tmp_path):
+    def flight(flight_id, origin, hour):
+        times = {"scheduled_departure_ts": at(f"2025-01-01 {hour}:00")}
+        times["scheduled_arrival_ts"] = at("2025-01-02")
+        return {"flight_id": flight_id, "aircraft_id": "AC1", "origin_airport": origin} | times
+
+    def figures_after(feed, row):
+        append_raw(warehouse, feed, row)
+        facts = refresh_star(warehouse.curated, warehouse.raw_feeds()).read("fact_disruption_event")
+        update_origin_punctuality(warehouse)
+        figures = warehouse.live(ORIGIN_PUNCTUALITY).read(ORIGIN_PUNCTUALITY)
+        per_origin = dict(figures.select("origin_airport", "total_flights").collect())
+        assert facts.count() == sum(per_origin.values())
+        return per_origin
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    event = {"event_id": "E1", "flight_id": "FL1", "status_code": "LATE", "tags": ["a", "b"]}
+    for feed, row in ((EVENTS, event), (MAINTENANCE, {}), (GATES, {})):
+        append_raw(warehouse, feed, row)
+    build_star(warehouse.curated, warehouse.raw_feeds(), AS_OF.year)
+    assert figures_after(FLIGHTS, flight("FL2", "AAA", 10)) == {"AAA": 0}
+
+    # These files are damaged on purpose, so that reading them again would fail.
+    for file in tmp_path.glob("raw/0000000[123]/*/*.parquet"):
+        file.write_bytes(b"unreadable")
+    assert figures_after(FLIGHTS, flight("FL1", "BBB", 10)) == {"AAA": 0, "BBB": 2}
+    append_raw(warehouse, FLIGHTS, flight("FL1", "CCC", 11))
+    assert figures_after(FLIGHTS, flight("fl1", "AAA", 10)) == {"AAA": 2, "CCC": 2}
+
+
 def test_a_failed_rebuild_leaves_the_old_star(warehouse, monkeypatch):
     before = warehouse.curated.snapshot()
     monkeypatch.setattr(star, "crew_fact_counts", lambda *_: 1 / 0)
@@ -146,11 +181,44 @@ def test_views_by_name_follow_the_tables(spark, warehouse, messy_dir):
     rejected = spark.table("stg.rejected_gates").count()
     append_raw(warehouse, GATES, {})
     assert spark.table("stg.rejected_gates").count() == rejected + 1
-    append_raw(Warehouse(spark, warehouse.root), GATES, {})
-    assert catalog.sql("SELECT count(*) FROM stg.rejected_gates").first()[0] == rejected + 2
+    append_raw(Warehouse(spark, f"{warehouse.root}/", "another_prefix_"), GATES, {})
+    assert spark.sql("SELECT count(*) FROM stg.rejected_gates").first()[0] == rejected + 2
 
     Catalog.register(scratch_warehouse(spark, messy_dir, catalog_prefix=""))
     assert not spark.catalog.tableExists("curated.kpi_maintenance")
+    append_raw(warehouse, GATES, {})
+    assert spark.table("stg.rejected_gates").count() == rejected
+
+
+def test_sql_under_a_role_is_masked_or_refused(spark, warehouse):
+    catalog = Catalog.register(warehouse)
+    crew_files = warehouse.curated.read("dim_crew").inputFiles()[0]
+    spark.table("curated.dim_crew").createOrReplaceTempView("side_door")
+    for query in (
+        "SELECT crew_id FROM curated.kpi_crew_utilization",
+        "SELECT DISTINCT curated.dim_crew.crew_id /* it's hidden */ FROM `CURATED` . Dim_Crew",
+        "WITH c AS (TABLE curated.dim_crew) SELECT (SELECT max(crew_id) FROM c)",
+        "SELECT min(crew_id) FROM curated.fact_crew_assignment JOIN curated.dim_crew USING (crew_key)",
+    ):
+        assert_same_rows(catalog.sql(query, masking.READ_ONLY), [(masking.MASK,)])
+        assert (masking.MASK,) not in catalog.sql(query, masking.ENGINEER).collect()
+    assert catalog.sql("SELECT 'curated.dim_crew'", "GUEST").first()[0] == "curated.dim_crew"
+
+    for query in (
+        "SELECT 1 FROM curated.dim_flight JOIN stg.clean_crew USING (flight_id)",
+        "SELECT 1 FROM curated.dim_date WHERE EXISTS (FROM raw.crew_assignments SELECT 1)",
+        "WITH hidden AS (TABLE stg.rejected_crew) SELECT 1 FROM range(1), LATERAL (TABLE hidden)",
+        "SELECT crew_id FROM IDENTIFIER('curated.' || 'dim_crew')",
+        f"SELECT crew_id FROM parquet.`{crew_files}`",
+        "TABLE side_door",
+        "TABLE curated.crew_fact_counts",
+        "SELECT (SELECT try_reflect('java.lang.System', 'lineSeparator'))",
+        "DROP VIEW curated.dim_date",
+    ):
+        with pytest.raises(PermissionError):
+            catalog.sql(query, masking.READ_ONLY)
+    with pytest.raises(PermissionError):
+        catalog.table("curated.dim_date", role="GUEST")
 
 
 @pytest.mark.parametrize("report", REPORTS)
@@ -177,7 +245,9 @@ def test_the_question_across_layers_needs_only_its_four_feeds(spark, tmp_path, m
     for feed in (FLIGHTS, GATES, TURNAROUNDS, EVENTS):
         shutil.copy(table_path(messy_dir, feed.table), tmp_path)
     assert_matches_definition(layer_views(spark, str(tmp_path)), messy_dir, "layer_views")
-    assert spark.table("raw.crew_assignments").isEmpty()
+    for feed in FEEDS:
+        for name in (f"raw.{feed.table}", f"stg.{feed.clean_table}", f"stg.{feed.reject_view}"):
+            assert spark.catalog.tableExists(name) == (feed in (FLIGHTS, GATES, TURNAROUNDS, EVENTS))
 
 
 @pytest.mark.parametrize("role", [masking.READ_ONLY, "sysadmin", "crew_id", None])
@@ -203,17 +273,27 @@ def test_the_read_only_copy_holds_no_crew_id_in_any_file(warehouse):
             assert real_ids.isdisjoint(column)
 
 
-def test_a_published_copy_is_readable_by_name_and_the_one_it_replaced_is_unused(spark, warehouse):
+def test_a_published_copy_is_readable_by_name_and_the_one_it_replaced_is_retired(spark, warehouse):
     first = publish(warehouse, masking.READ_ONLY)
     assert warehouse.unused_folders() == []
     Catalog.register(warehouse)
     publish(warehouse, masking.READ_ONLY)
     assert len(warehouse.unused_folders()) == len(first.tables)
+    assert len(list(Path(warehouse.root, "published").rglob("curated.dim_crew"))) == 1
     crew = spark.table("read_only_role_curated.dim_crew")
-    assert all("/00000002/" in file for file in crew.inputFiles())
+    assert all("/00000002-" in file for file in crew.inputFiles())
     assert_same_rows(crew.select("crew_id").distinct(), [(masking.MASK,)])
 
 
+def test_all_layers_of_a_published_copy_show_the_state_of_the_star(spark, warehouse, messy_dir):
+    load_csv(warehouse.raw, read_table(spark, messy_dir, STAGED_CSV))
+    raw = warehouse.raw_feeds()
+    build_staging(warehouse, raw, AS_OF.year, [CREW], raw.loads.number)
+    copy = publish(warehouse, masking.ENGINEER)
+    for name in ("stg.clean_crew", "stg.rejected_crew", "stg.clean_flights", "curated.dim_crew"):
+        assert_matches_definition(copy.read(name), messy_dir, name.partition(".")[2])
+
+
 def test_an_unknown_role_gets_nothing(warehouse):
     with pytest.raises(ValueError, match="Unknown role"):
         publish(warehouse, "GUEST")
@@ -242,20 +322,25 @@ def test_command_line_from_landing_folder_to_dashboard(spark, tmp_path, messy, m
         expected = cleanse.clean(raw(feed), feed, AS_OF.year)
         assert_same_rows(spark.table(f"stg.{feed.clean_table}"), expected)
         staged = warehouse.staging(feed).snapshot().tables[feed.clean_table]
-        assert staged.whole == f"00000001/{feed.clean_table}" and staged.additions
+        assert staged.whole.startswith("tables/00000001-") and staged.additions
     assert warehouse.audit.read(AUDIT_TABLE).count() == 2
     reported = raw(EVENTS).where(cleanse.passes(EVENTS)).select("flight_id").distinct()
     assert_same_rows(spark.table("live.flight_status").select("flight_id"), reported)
+    live_origins = spark.table("live.origin_punctuality")
+    assert_matches_definition(live_origins, messy_dir, "streamed_punctuality")
 
     assert main(["check", root]) == 1
     assert main(["dashboard", root, messy_dir, "--role", masking.READ_ONLY]) == 0
-    shown = spark.table("dashboard.kpi_crew_utilization").select("crew_id")
+    shown = spark.table("read_only_role_dashboard.kpi_crew_utilization").select("crew_id")
     assert_same_rows(shown, [(masking.MASK,)])
+    assert "alerts_by_severity" not in warehouse.dashboard(masking.READ_ONLY).snapshot()
+    assert warehouse.dashboard(masking.ENGINEER).snapshot().number == 0
     assert main(["sql", root, "SELECT DISTINCT status FROM raw.load_history"]) == 0
     printed = capsys.readouterr().out
     assert "impacted_flights" in printed and "FAILED" in printed
-    trends = (spark.table(f"{layer}.kpi_flight_trend") for layer in ("dashboard", "curated"))
-    assert_same_rows(*trends)
+    for view in ("kpi_flight_trend", "kpi_airport_delay", "kpi_on_time_performance"):
+        layers = ("read_only_role_dashboard", "curated")
+        assert_same_rows(*(spark.table(f"{layer}.{view}") for layer in layers))
 
     assert main(["build", root, "--history", messy_dir, *source, *as_of]) == 0
     assert_matches_definition(relation_sizes(warehouse), messy_dir, "warehouse_build")
