@@ -34,10 +34,13 @@ def cut_pieces(
     the ``ids`` as little-endian 32-bit integers. A null or empty text is the end id alone. Every
     input row is cut on its own, whatever its id, and other columns are ignored.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
+    # A worker keeps a broadcast's value between tasks, and with it the words that it has encoded.
+    shared = docs.sparkSession.sparkContext.broadcast({"file": read_tokenizer(tokenizer_file)})
 
     def tokenize(batches):
-        encoder = TextEncoder(definition.value)
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TextEncoder(shared.value["file"])
+        encoder = shared.value["encoder"]
         for batch in text_batches(batches, 2**22):
             ids, offsets = encoder.encode(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1

@@ -22,7 +22,8 @@ _TEXTS_AT_ONCE = 1024
 
 # Latin-1 letters never combine with each other, so a word of them is normalised letter by letter.
 _LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
-_PLAIN_WORD = re.compile(f"({_LETTER}+)([.,;:!?]*)")
+_PLAIN_WORD = re.compile(f"{_LETTER}+")
+_MARKS = ".,;:!?#$%&*)]\""
 _PROBE = "  The U.S. isn't\n\nONE word,or\tTwo?! Größe: 12ab, überall; tokenizations... end. "
 
 
@@ -56,25 +57,28 @@ class _WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer, self._model = tokenizer, tokenizer.model
-        self._spelling = {}
-        for letter in re.findall(_LETTER, "".join(map(chr, range(256)))):
+        self.letters, self._spelling = "".join(filter(_PLAIN_WORD.match, map(chr, range(256)))), {}
+        for letter in self.letters:
             text = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
             if splitter := tokenizer.pre_tokenizer:
                 text = "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
             self._spelling[ord(letter)] = text
 
     def __missing__(self, word: str) -> bytes:
-        if not (plain := _PLAIN_WORD.fullmatch(word)):
-            ids = array("I", *encode_each(self._tokenizer, [word])).tobytes()
-        elif (letters := plain[1].lower()) != word:
-            ids = self[letters] + self[plain[2]]
+        if _PLAIN_WORD.fullmatch(word):
+            numbers = [token.id for token in self._model.tokenize(word.translate(self._spelling))]
         else:
-            tokens = self._model.tokenize(word.translate(self._spelling))
-            ids = array("I", [token.id for token in tokens]).tobytes()
+            (numbers,) = encode_each(self._tokenizer, [word])
+        ids = array("I", numbers).tobytes()
         if len(self) < MAX_REMEMBERED_WORDS:
             self[word] = ids
         return ids
 
+    def of(self, words: pa.Array) -> pa.Array:
+        coded = words.dictionary_encode()
+        distinct = map(self.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False))
+        return pa.array(distinct, pa.binary()).take(coded.indices)
+
 
 class TextEncoder:
     """Encodes whole texts as the tokenizer does without added special tokens.
@@ -86,17 +90,26 @@ class TextEncoder:
     def __init__(self, definition: str):
         self._tokenizer = load_tokenizer(definition)
         self._words = _WordIds(self._tokenizer)
-        whole = array("I", *encode_each(self._tokenizer, [_PROBE])).tobytes()
-        self._by_word = whole == b"".join(self._words[word] for word in _PROBE.split())
+        by_word, _ = self._encode_words(pa.array([_PROBE]))
+        self._by_word = [by_word.tolist()] == list(encode_each(self._tokenizer, [_PROBE]))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and where each text's start. Null counts as empty."""
-        texts = texts.fill_null("")
-        if not self._by_word:
-            ids = pa.array(encode_each(self._tokenizer, texts.to_pylist()), pa.list_(pa.uint32()))
-            return ids.flatten().to_numpy(), offsets_of(ids.value_lengths().to_numpy())
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        distinct = [self._words[word] for word in coded.dictionary.to_pylist()]
-        data, word_offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(coded.indices))
+        forms = coded.dictionary
+        # Forms of a plain word that differ only in case or in the marks after it share its ids.
+        trimmed = pc.ascii_rtrim(forms, _MARKS)
+        is_plain = pc.match_substring_regex(trimmed, f"^{_LETTER}+$")
+        stems = pc.if_else(is_plain, pc.utf8_lower(trimmed), forms)
+        marks = pc.if_else(is_plain, pc.utf8_ltrim(forms, self._words.letters), "")
+        ids = pc.binary_join_element_wise(self._words.of(stems), self._words.of(marks), b"")
+        data, word_offsets = flat_bytes(ids.cast(pa.large_binary()).take(coded.indices))
         return data.view(np.uint32), word_offsets[offsets_of(words.value_lengths().to_numpy())] // 4
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and where each text's start. Null counts as empty."""
+        texts = texts.fill_null("")
+        if self._by_word:
+            return self._encode_words(texts)
+        ids = pa.array(encode_each(self._tokenizer, texts.to_pylist()), pa.list_(pa.uint32()))
+        return ids.flatten().to_numpy(), offsets_of(ids.value_lengths().to_numpy())
