@@ -158,7 +158,7 @@ def _join_pieces(batches):
 
 
 def decode_documents(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Replace each row's ``ids`` with the ``text`` that they spell, by a join with a ``piece_table``.
+    """Replace each row's ``ids`` with their ``text``, by a join with a ``piece_table``.
 
     The vocabulary is broadcast, so a row's pieces stay together and in order, and nothing is
     shuffled. Special tokens are spelled out, unknown and null ids are skipped, broken UTF-8 becomes

@@ -130,7 +130,7 @@ def _tiles(indexed: DataFrame, tile_rows: int) -> DataFrame:
 
 
 def _verify(tiles: DataFrame, threshold: float) -> DataFrame:
-    """For each tile and linked ``node``, its ``links`` there and a ``root`` that it is connected to."""
+    """For each tile and linked ``node``, its ``links`` there and a ``root`` connected to it."""
 
     def verify_tiles(batches):
         for batch, bounds in whole_groups(batches, key_changes("label", "length", "cell", "tile")):
@@ -198,7 +198,7 @@ def group_near_embeddings(
 def measure_recall(
     vectors: DataFrame, groups: DataFrame, threshold: float = 0.98, every: int = 50
 ) -> float | None:
-    """The share of true links that ``groups`` found for the rows whose id is divisible by ``every``.
+    """The share of true links that ``groups`` found for the ids divisible by ``every``.
 
     Those queries are compared with all rows of their label by brute force, block against block.
     The result is ``None`` if they have no link.
@@ -212,8 +212,8 @@ def measure_recall(
 
     def dealt(side: DataFrame, own: str, other: str):
         placed = side.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(blocks[own])))
-        repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
-        return repeated.groupBy(*same, *blocks)
+        all_others = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
+        return placed.withColumn(other, all_others).groupBy(*same, *blocks)
 
     def count_links(asking: pa.Table, asked: pa.Table) -> pa.Table:
         sides = (_by_length(side["embedding"].combine_chunks()) for side in (asking, asked))

@@ -163,7 +163,7 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, the likeliest language ``lang_pred`` of each whole text, and its posterior ``score``.
+    """``doc_id``, each whole text's likeliest language ``lang_pred``, and its posterior ``score``.
 
     Only ``text`` decides. A text that is null or has no letter gets ``und`` and 0, as do all texts
     if the model has no language. Ties go to the first language in sorted order. There is one row

@@ -48,9 +48,12 @@ _SHORTHANDS = {
     "GRANTED": "(?:licen[cs]ed|released|distributed|published|available|provided) under",
     "VERSION": "(?:version |ver |v ?)?",
     "GAP": "(?:[^ ]+ ){0,12}?",
+    "GPL": "(?:general public licen[cs]e|gpl)",
     "SPDX": "spdx licen[cs]e identifier",
     "CCURL": "creativecommons org licenses",
     "CCBY": "creative commons (?:licen[cs]e )?attribution",
+    "CCBYDE": "creative commons (?:lizenz )?namensnennung",
+    "CCBYES": "creative commons (?:atribución|reconocimiento)",
     "NC": "non ?commercial",
     "ND": "no ?deriv(?:s|atives|ative works)",
     "SA": "share ?alike",
@@ -130,7 +133,7 @@ _WORDINGS = """
 agpl-3        affero           affero general public LICENCE as published by GAPversion 3
 apache-2      asf              licensed to the apache software foundation asf under one or more
 apache-2      reproduction     terms and conditions for use reproduction and distribution
-artistic-2    package          this LICENCE establishes the terms under which a given free software package
+artistic-2    package          establishes the terms under which a given free software package
 beerware      beer             you think this stuff is worth it you can buy (?:me|us) a beer
 boost-1       organization     free of charge to any person or organization obtaining a copy
 bsd           redistribution   redistribution and use in source and binary forms with or without
@@ -142,7 +145,7 @@ gfdl          invariant        with no invariant sections no front cover texts
 gpl-2         gnu              gnu general public LICENCE as published by GAPversion 2
 gpl-3         gnu              gnu general public LICENCE as published by GAPversion 3
 hpnd          supporting       and this permission notice appear in supporting documentation
-isc           fee              distribute this software for any purpose with or without fee is hereby
+isc           fee              distribute this software for any purpose with or without fee
 json          evil             the software shall be used for good not evil
 lgpl-2        library          library general public LICENCE as published by GAPversion 2
 lgpl-2.1      lesser           lesser general public LICENCE as published by GAPversion 2 1
@@ -156,19 +159,19 @@ perl          perl             under the same terms as (?:the )?perl(?: 5)?(?: i
 php           php              this product includes php software freely available
 postgresql    written          for any purpose without fee and without a written agreement
 unlicense     unencumbered     free and unencumbered software released into the public domain
-verbatim      verbatim         verbatim copying and distribution of this entire [^ ]+ (?:is|are) permitted
+verbatim      verbatim         verbatim copying and distribution of this GAPpermitted
 zlib          misrepresented   the origin of this software must not be misrepresented
 fsf-permissive royalty         are permitted in any medium without royalty provided the copyright
 no-reproduction reproduced     no part of this GAPmay be (?:used or |copied or )?reproduced
 no-reproduction broadcast      may not be published broadcast rewritten or redistributed
-proprietary   prohibited       unauthori[sz]ed (?:copying|use|reproduction) GAPis (?:strictly )?prohibited
-no-ai-training train,training  (?:may|must|shall) not be used (?:to train|for training) GAP(?:ai|models?)
+proprietary   prohibited       unauthori[sz]ed (?:copying|use|reproduction) GAPprohibited
+no-ai-training train,training  not be used (?:to train|for training) GAP(?:ai|models?)
 no-ai-training mining          rights? GAPtext and data mining GAPreserved
 """
 
 _NAMES = """
 afl-3         academic         academic free LICENCE(?: afl)? VERSION3(?: 0)?
-agpl-3        affero           (?:gnu )?affero (?:general public LICENCE|gpl)(?: agpl)? VERSION3(?: 0)?
+agpl-3        affero           (?:gnu )?affero GPL(?: agpl)? VERSION3(?: 0)?
 agpl-3        agpl,agplv3      (?:gnu )?agpl(?:v3| VERSION3)(?: 0)?
 apache-1.1    apache           apache (?:software )?LICENCE VERSION1 1
 apache-2      apache           apache (?:software |public )?LICENCE VERSION2(?: 0)?
@@ -199,17 +202,17 @@ cc-by-nd      commons          CCBY ND
 cc-by-nc      commons          CCBY NC
 cc-by-nc-sa   commons          CCBY NC SA
 cc-by-nc-nd   commons          CCBY NC ND
-cc-by         namensnennung    creative commons (?:lizenz )?namensnennung
-cc-by-sa      namensnennung    creative commons (?:lizenz )?namensnennung weitergabe unter gleichen
-cc-by-nd      namensnennung    creative commons (?:lizenz )?namensnennung keine ?bearbeitung(?:en)?
-cc-by-nc      namensnennung    creative commons (?:lizenz )?namensnennung nicht ?kommerziell
+cc-by         namensnennung    CCBYDE
+cc-by-sa      namensnennung    CCBYDE weitergabe unter gleichen
+cc-by-nd      namensnennung    CCBYDE keine ?bearbeitung(?:en)?
+cc-by-nc      namensnennung    CCBYDE nicht ?kommerziell
 cc-by-sa      partage          CCBY partage (?:dans les mêmes conditions|à l identique)
 cc-by-nd      modification     CCBY pas de modification
 cc-by-nc      commerciale      CCBY pas d[ ’]utilisation commerciale
-cc-by         commons          creative commons (?:atribución|reconocimiento)
-cc-by-sa      commons          creative commons (?:atribución|reconocimiento) compartir ?igual
-cc-by-nd      commons          creative commons (?:atribución|reconocimiento) sin ?(?:obras? ?)?derivadas?
-cc-by-nc      commons          creative commons (?:atribución|reconocimiento) no ?comercial
+cc-by         commons          CCBYES
+cc-by-sa      commons          CCBYES compartir ?igual
+cc-by-nd      commons          CCBYES sin ?(?:obras? ?)?derivadas?
+cc-by-nc      commons          CCBYES no ?comercial
 cc0           cc0              cc0(?: 1 0)?(?: universal)?(?: public domain dedication)?
 cc0           zero             (?:creative commons|cc) zero
 cddl          common           common development and distribution LICENCE
@@ -237,8 +240,8 @@ hippocratic   hippocratic      hippocratic LICENCE
 ipl-1         ibm              ibm public LICENCE
 isc           isc              isc LICENCE
 lgpl-2        library          (?:gnu )?library general public LICENCE(?: lgpl)? VERSION2(?: 0)?
-lgpl-2.1      lesser           (?:gnu )?lesser (?:general public LICENCE|gpl)(?: lgpl)? VERSION2(?: 1)?
-lgpl-3        lesser           (?:gnu )?lesser (?:general public LICENCE|gpl)(?: lgpl)? VERSION3(?: 0)?
+lgpl-2.1      lesser           (?:gnu )?lesser GPL(?: lgpl)? VERSION2(?: 1)?
+lgpl-3        lesser           (?:gnu )?lesser GPL(?: lgpl)? VERSION3(?: 0)?
 lgpl-2.1      lgpl,lgplv2      (?:gnu )?lgpl(?:v2| VERSION2) 1
 lgpl-3        lgpl,lgplv3      (?:gnu )?lgpl(?:v3| VERSION3)(?: 0)?
 lppl          latex            latex project public LICENCE
@@ -291,7 +294,7 @@ eula          agreement        end user LICENCE agreement
 """
 
 _MENTIONS = """
-agpl          affero,agpl      (?:gnu )?(?:affero (?:general public LICENCE|gpl)|agpl)
+agpl          affero,agpl      (?:gnu )?(?:affero GPL|agpl)
 apache        apache           apache (?:software )?LICENCE
 artistic      artistic         (?:perl|under the) artistic LICENCE
 bsd           bsd              bsd (?:style |like )?licen[cs]ed?
@@ -301,9 +304,9 @@ creative-commons reserved      some rights reserved
 epl           eclipse          eclipse public LICENCE
 eupl          eupl             eupl
 gfdl          gfdl             gfdl
-gpl           general,gpl      (?:gnu )?(?:general public LICENCE|gpl)
+gpl           general,gpl      (?:gnu )?GPL
 gpl           gnu              licence publique générale gnu|licencia pública general (?:de )?gnu
-lgpl          lesser,lgpl      (?:gnu )?(?:lesser (?:general public LICENCE|gpl)|lgpl)
+lgpl          lesser,lgpl      (?:gnu )?(?:lesser GPL|lgpl)
 mit           license,licence  mit (?:style|like) LICENCE
 mpl           mozilla          mozilla public LICENCE
 odbl          odbl             odbl

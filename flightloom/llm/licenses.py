@@ -46,11 +46,12 @@ def _matches(docs: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
     # Every word follows exactly one space, so any stretch has as many words as spaces.
     padded = F.concat(F.lit(" "), ascii_lower(F.coalesce("text", F.lit(""))), F.lit(" "))
     plain = F.regexp_replace(padded, SEPARATORS, " ").alias("plain")
-    texts = docs.select(document_key().alias("key"), plain).withColumn("words", F.split("plain", " "))
+    texts = docs.select(document_key().alias("key"), plain)
+    texts = texts.withColumn("words", F.split("plain", " "))
     patterns = F.lit([f" (?:{signature.pattern})(?= )" for signature in signatures])
 
     def stretches(rule: Column) -> Column:
-        """The sizes of the stretches that a rule's matches cut a text into. Odd ones are matches."""
+        """The stretches that a rule's matches cut a text into. Odd ones are matches."""
         parts = F.split(F.regexp_replace("plain", patterns[rule], F.lit("|$0|")), r"\|")
         return F.transform(
             parts,

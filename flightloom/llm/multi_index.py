@@ -86,7 +86,7 @@ class MultiIndex:
         return _excess(front, self.first), _excess(back, self.second)
 
     def _traverse(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The multi-sequence algorithm for many vectors in step: yields rows and their next cells."""
+        """The multi-sequence algorithm for many vectors in step: rows and their next cells."""
         first, second = self._excesses(vectors)
         first_order, second_order = first.argsort(axis=1), second.argsort(axis=1)
         first = np.sort(first, axis=1)
@@ -104,10 +104,11 @@ class MultiIndex:
             reach += 1
 
     def nearest_cells(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a row and a cell within the margin, by row and then from its own cell outwards."""
+        """Pairs of a row and a cell within the margin, by row and then nearest first."""
         visits = [np.zeros((2, 0), np.int64)]
         for block in _blocks(len(vectors), max(len(self.first), len(self.second))):
-            visits += [(rows + block.start, cells) for rows, cells in self._traverse(vectors[block])]
+            for rows, cells in self._traverse(vectors[block]):
+                visits.append((rows + block.start, cells))
         rows, cells = np.concatenate(visits, axis=1)
         order = np.argsort(rows, kind="stable")
         return rows[order], cells[order]

@@ -186,7 +186,8 @@ def train_backoff_model(
         return ngrams.select("ngram", "count", "score", gain)
 
     with stored_steps(spark) as keep:
-        vocabulary = materialize(_count(texts, 1, _Wave(0, 1), shuffle_partitions(spark), 0), "words")
+        vocabulary = _count(texts, 1, _Wave(0, 1), shuffle_partitions(spark), discount=0)
+        vocabulary = materialize(vocabulary, "words")
         (words,) = vocabulary.agg(*totals("count")).first()
         log_unknown = -math.log(max(words - discount, 1))
         unigrams = vocabulary.withColumn("count", F.col("count") - discount).where("count > 0")

@@ -64,7 +64,7 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, steps: int = 200) -
 
 
 def _take(left: np.ndarray, pattern: Pattern, wanted: float) -> int:
-    """Remove the pieces of up to ``wanted`` sequences from ``left``, and say how many there were."""
+    """Fill up to ``wanted`` sequences from the pieces in ``left``, and say how many."""
     needs = Counter(pattern)
     repeats = int(min(wanted, *(left[length] // count for length, count in needs.items())))
     for length, count in needs.items():

@@ -22,7 +22,7 @@ from flightloom.session import shuffle_partitions
 
 SEQUENCE_TOKENS = 4096
 
-_SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+_SLOT_COLUMNS = "length first_rank end_rank per_sequence first_sequence first_offset".split()
 
 
 def cut_pieces(
@@ -57,7 +57,8 @@ def cut_pieces(
             )
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return docs.select(doc_id(), F.make_valid_utf8("text").alias("text")).mapInArrow(tokenize, schema)
+    texts = docs.select(doc_id(), F.make_valid_utf8("text").alias("text"))
+    return texts.mapInArrow(tokenize, schema)
 
 
 def _slots(spark: SparkSession, plan: Counter[Pattern]) -> DataFrame:
@@ -89,7 +90,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
         pieces = keep(pieces.select("length", bucket, F.struct("*").alias("row")))
         earlier = Window.partitionBy("length").orderBy("bucket")
         before = (F.sum("count").over(earlier) - F.col("count")).alias("before")
-        buckets = keep(pieces.groupBy("length", "bucket").count().select("length", "bucket", before))
+        sizes = pieces.groupBy("length", "bucket").count()
+        buckets = keep(sizes.select("length", "bucket", before))
 
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in pieces.groupBy("length").count().take(capacity + 1):
@@ -114,8 +116,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids`` end to end, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Each ``sequence_id`` with all its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     columns = F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
-    return packed.groupBy("sequence_id").agg(pieces).select("sequence_id", ids.alias("ids"), *columns)
+    sequences = packed.groupBy("sequence_id").agg(pieces)
+    return sequences.select("sequence_id", ids.alias("ids"), *columns)

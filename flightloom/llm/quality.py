@@ -88,7 +88,7 @@ class _Judge:
         return len(self._compress(text)) / len(text)
 
     def _odd_chunk_share(self, text: bytes) -> float:
-        """The share of bytes in chunks outside their band. The last chunk reaches back to be full."""
+        """The share of bytes in chunks outside their band. The last reaches back to be full."""
         size, (least, greatest) = self._rules.chunk_bytes, self._chunk_band
         if len(text) <= size:
             return 0.0

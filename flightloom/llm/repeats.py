@@ -6,7 +6,7 @@ Instead windows are dealt out by content, so that equal ones always meet:
 1. A window's *anchor* is the least hash among its substrings of a fixed length. Consecutive
    windows with one anchor form a *segment*.
 2. An anchor that occurs once cannot be part of a repeat. Of the other segments one copy each is
-   fetched, so the bytes of clean text are never indexed and a flood of copies costs no more than two.
+   fetched, so clean text is never indexed and a flood of copies costs no more than two.
 3. Segments are shuffled by anchor. Each task builds run-length indexes over them, streams their
    matching statistics and marks the long matches.
 4. The marks go back to every place where the segment occurs.
@@ -99,7 +99,7 @@ class _Anchors:
 
 
 def _segment_places(texts: DataFrame, window: int, anchor: int) -> DataFrame:
-    """Where each segment lies in which of ``texts``, with its ``anchor`` and a 128-bit ``digest``."""
+    """Where each segment of ``texts`` lies, with its ``anchor`` and a 128-bit ``digest``."""
 
     def cut_segments(batches):
         finder = _Anchors(window, anchor)
@@ -212,7 +212,7 @@ def _merge_ranges(ranges: pa.Array) -> pa.Array:
 def _repeated_spans(texts: DataFrame, window: int, anchors: Sequence[int]) -> DataFrame:
     """For each ``source`` with a repeated window, the maximal ``spans`` that such windows cover.
 
-    ``texts`` has a ``source`` key, the bytes of its ``text``, and how many ``copies`` it stands for.
+    ``texts`` has a ``source`` key, the bytes of its ``text``, and its number of ``copies``.
     """
     anchor, *longer = anchors
     places = _shared_places(texts, window, anchor)
@@ -261,7 +261,7 @@ def find_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
 
     Texts are taken as UTF-8 and matches never cross documents. The other place may lie in the same
     document and may overlap, and every occurrence is found, the first included. Returns ``doc_id``,
-    ``n_bytes``, the maximal repeated ``spans`` (``start``, exclusive ``end``) and the ``kept`` bytes.
+    ``n_bytes``, the maximal ``spans`` (``start``, exclusive ``end``) and the ``kept`` bytes.
 
     There is one row per input row, whatever its id, and a repeated row is a copy like any other. A
     null text counts as empty, and a text shorter than the window has no span. A long text is
@@ -282,5 +282,5 @@ def remove_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
         return "".join(part.decode(errors="ignore") for part in parts).encode()
 
     text = F.when(F.col("text").isNotNull(), _cutter(whole_characters).cast("string"))
-    columns = ((text if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns)
-    return _with_spans(docs, window).select(*columns)
+    columns = (text if name == "text" else F.col("row")[name] for name in docs.columns)
+    return _with_spans(docs, window).select(*columns).toDF(*docs.columns)

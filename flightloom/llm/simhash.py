@@ -56,7 +56,7 @@ def fingerprint(shingle_words: int = 3) -> Column:
 
 
 def _refinements(masks: list[int], blocks: int) -> Column:
-    """A map from each mask to the masks that add to it one block of the bits that it leaves free."""
+    """A map from each mask to the masks that add to it one block of its free bits."""
     entries = []
     for mask in masks:
         free = [1 << bit for bit in range(63) if not mask >> bit & 1] + [-(2**63)] * (mask >= 0)

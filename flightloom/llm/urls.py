@@ -27,7 +27,7 @@ _TAGS = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFrame:
-    """Pairs such as ``("block", "example.com/en/")`` as rows of ``verdict``, ``host`` and ``path``."""
+    """Pairs such as ``("block", "example.com/en/")`` as ``verdict``, ``host`` and ``path``."""
     rows = []
     for verdict, rule in rules:
         if verdict not in (ALLOW, BLOCK):

@@ -33,7 +33,8 @@ def prose(seed: int, words: int, vocabulary: int = 2000) -> str:
     """Random words with a skewed frequency."""
     spelling, dice = random.Random(0), random.Random(seed)
     syllables = "ka lo mi ne su tar vin ol e qué ba ris".split()
-    known = ["".join(spelling.choices(syllables, k=spelling.randint(1, 4))) for _ in range(vocabulary)]
+    sizes = (spelling.randint(1, 4) for _ in range(vocabulary))
+    known = ["".join(spelling.choices(syllables, k=size)) for size in sizes]
     weights = [1 / (rank + 10) for rank in range(vocabulary)]
     return " ".join(dice.choices(known, weights, k=words))
 

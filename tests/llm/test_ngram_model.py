@@ -56,7 +56,8 @@ def assert_scores(spark, training, scored, order, leave_one_out):
 @pytest.mark.parametrize(("order", "common_ngrams"), [(1, 2**18), (3, 4), (3, 2**18)])
 def test_scores_of_the_corpus_itself(spark, monkeypatch, order, common_ngrams):
     monkeypatch.setattr(ngram_model, "COMMON_NGRAMS", common_ngrams)
-    texts = [*ODD_TEXTS, *(prose(n, n, 30) for n in range(120)), prose(1, 30_000), "hot pair " * 9000]
+    texts = [*ODD_TEXTS, *(prose(n, n, 30) for n in range(120))]
+    texts += [prose(1, 30_000), "hot pair " * 9000]
     rows = [*enumerate(texts), (4, "two words"), (5, "the same id"), (None, "no id")]
     assert_scores(spark, rows, rows, order, leave_one_out=True)
 

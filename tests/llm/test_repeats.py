@@ -64,7 +64,8 @@ def test_passages_copies_and_periodic_text(spark):
     texts += ["a" * 200, "b" * 201, "c" * 70_000, "é" * 101, "xyz" * 67, "uvw" * 68]
     texts += [(prose(period, 99)[:period] * 40)[: 215 + period] for period in range(7, 260, 9)]
     repeated_row = (900, prose(5, 50))
-    rows = [*enumerate(texts), repeated_row, repeated_row, (900, prose(6, 50)), (None, passage[:250])]
+    rows = [*enumerate(texts), repeated_row, repeated_row]
+    rows += [(900, prose(6, 50)), (None, passage[:250])]
     assert_exact(spark, rows, 200)
 
 
@@ -78,16 +79,16 @@ def test_dense_repeats_over_two_letters(spark, window):
 def test_a_crowded_passage_is_split_further_and_stays_exact(spark, monkeypatch):
     monkeypatch.setattr(repeats, "INDEX_BYTES", 2000)
     monkeypatch.setattr("flightloom.llm.run_index.MAX_SYMBOLS", 4100)
-    footer, line = prose(0, 40), prose(1, 40)[:150]
-    texts = [f"{prose(n % 50, 9)} {(footer, line)[n % 2]} {prose(n % 49, 9)}" for n in range(2, 160)]
+    shared = prose(0, 40), prose(1, 40)[:150]
+    texts = [f"{prose(n % 50, 9)} {shared[n % 2]} {prose(n % 49, 9)}" for n in range(2, 160)]
     assert_exact(spark, list(enumerate([*texts, *[prose(7, 60)] * 50])), 200)
 
 
 def test_removal_keeps_all_rows_and_columns_and_whole_characters(spark):
-    passage = prose(1, 50)
+    passage, untouched = prose(1, 50), [(4, None), (5, "ok")]
     # "é" and "©" end in the same byte, and "é" and "è" start with the same one.
-    before = [(1, f"one é{passage}é!"), (2, f"two ©{passage}è?"), (3, passage), (4, None), (5, "ok")]
-    after = [(1, "one !"), (2, "two ?"), (3, ""), (4, None), (5, "ok")]
+    before = [(1, f"one é{passage}é!"), (2, f"two ©{passage}è?"), (3, passage), *untouched]
+    after = [(1, "one !"), (2, "two ?"), (3, ""), *untouched]
     found = remove_repeats(documents(spark, before))
     assert found.dtypes == documents(spark, after).dtypes
     assert_same_rows(found, documents(spark, after))

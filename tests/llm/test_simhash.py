@@ -27,7 +27,8 @@ def distance(a, b):
 def test_groups_equal_the_components_of_all_close_pairs(spark):
     original = prose(1, 900).split()
     drifting = [" ".join(original[n : n + 800]) for n in range(0, 100, 2)]
-    texts = [*ODD_TEXTS, *drifting, "TWO\nwords", "Two words", prose(2, 40_000), *[prose(3, 9)] * 40]
+    texts = [*ODD_TEXTS, *drifting, "TWO\nwords", "Two words"]
+    texts += [prose(2, 40_000), *[prose(3, 9)] * 40]
     rows = [*enumerate(texts), (4, texts[4])]
     prints = {n: plain_simhash(text) for n, text in rows}
     links = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 2]

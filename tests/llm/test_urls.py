@@ -27,7 +27,7 @@ def test_the_longest_fitting_rule_decides(spark):
         "https://M.Example.COM/en/1": ("m.example.com", "/en/1", "example.com/en/", "block"),
         "https://example.com/EN/1": ("example.com", "/EN/1", "com/", "allow"),
         "https://example.com/en": ("example.com", "/en", "com/", "allow"),
-        "https://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "https://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "ftp://É.net/es/?to=http://b.com/": ("É.net", "/es/", "net/es/", "block"),
         "://net/fr/\n": ("net", "/fr/\n", "net/fr/", "block"),
@@ -76,7 +76,8 @@ def test_a_hub_with_a_third_of_all_pages(spark):
 
 def test_links_are_found_and_resolved(spark):
     base = "https://a.org/one/two/three?q=1"
-    targets = ["x", "./x", "../x/./y", "../../../x", "/x", "//b.org/x", "?p=2", "http://c.org/?a=/../"]
+    targets = ["x", "./x", "../x/./y", "../../../x", "/x"]
+    targets += ["//b.org/x", "?p=2", "http://c.org/?a=/../"]
     cases = {canonical(target): [urljoin(base, target)] for target in targets} | {
         "<LINK href='/x?a=1&amp;b=2' REL=Canonical />": ["https://a.org/x?a=1&b=2"],
         "<meta content=\"5;URL='/moved'\" http-equiv=Refresh>": ["https://a.org/moved"],
