@@ -99,7 +99,7 @@ def clean(
 
 
 def clean_unflattened(raw: DataFrame, feed: Feed) -> DataFrame:
-    """The valid rows of a JSON feed, normalised but still nested, for work that tags only repeat."""
+    """The valid rows of a JSON feed, normalised but not yet repeated for each tag."""
     return raw.where(passes(feed)).selectExpr(*feed.normalisation(raw.columns))
 
 

@@ -71,7 +71,9 @@ def _lags(files: DataFrame, feed: Feed) -> DataFrame:
         records = csv_files.loadable_rows(files, feed, "feed", "arrived_ts")
     micros = epoch_micros(F.col("arrived_ts")) - epoch_micros(F.col(REPORTED_AT[feed]))
     return records.withColumn("micros", micros).selectExpr(
-        "feed", "DATE(arrived_ts) AS arrival_date", "(micros - pmod(micros, 1000000)) DIV 1000000 AS lag"
+        "feed",
+        "DATE(arrived_ts) AS arrival_date",
+        "(micros - pmod(micros, 1000000)) DIV 1000000 AS lag",
     )
 
 
@@ -83,7 +85,8 @@ def freshness(csv_deliveries: DataFrame, json_deliveries: DataFrame) -> DataFram
     """
     group, lag, count = ["feed", "arrival_date"], F.col("lag"), F.col("count")
     lags = union_all(
-        _lags(json_deliveries if feed in JSON_FEEDS else csv_deliveries, feed) for feed in REPORTED_AT
+        _lags(json_deliveries if feed in JSON_FEEDS else csv_deliveries, feed)
+        for feed in REPORTED_AT
     )
     with session_settings(lags.sparkSession, json_files.PARSING_SETTINGS):
         counts = materialize(lags.groupBy(*group, "lag").count(), "lag-counts")

@@ -110,5 +110,6 @@ def event_type_sentiment(
         per_flight = disruptions.groupBy("flight_key", "event_type").count()
         matched = spread_join(per_flight, dim_flight.select("flight_key"), "flight_key")
         types = matched.groupBy("event_type").agg(*totals("count"))
-    scores = text.score_sentiment(types.withColumn(SOURCE, fill(CAUSE)), SOURCE, lexicon, "sentiment")
+    described = types.withColumn(SOURCE, fill(CAUSE))
+    scores = text.score_sentiment(described, SOURCE, lexicon, "sentiment")
     return repeat_rows(scores.drop(SOURCE), "count")

@@ -24,29 +24,32 @@ _COUNTS = ("flights", "delayed_flights")
 
 
 def flight_traits(clean: CleanFeeds) -> DataFrame:
-    """Each flight with an event: its ``TRAITS``, any of which may be null, and if it was ``delayed``."""
+    """Each flight with an event: its ``TRAITS``, which may be null, and ``delayed``."""
     departure = "scheduled_departure_ts"
     flights = clean(FLIGHTS, "flight_id", "aircraft_id", departure, *_ROUTE)
     unfinished = (F.max(F.when(F.col(flag).isin("N", "NO"), "N")).alias(flag) for flag in _FLAGS)
     ground = clean(TURNAROUNDS).groupBy("flight_id").agg(*unfinished)
-    fleet = clean(AIRCRAFT).groupBy("aircraft_id").agg(F.min("aircraft_type").alias("aircraft_type"))
-    reported = flights.join(worst_delays(clean(EVENTS)), "flight_id").join(ground, "flight_id", "left")
+    least_type = F.min("aircraft_type").alias("aircraft_type")
+    fleet = clean(AIRCRAFT).groupBy("aircraft_id").agg(least_type)
+    reported = flights.join(worst_delays(clean(EVENTS)), "flight_id")
     return (
-        spread_join(reported, fleet, "aircraft_id", "left")
+        spread_join(reported.join(ground, "flight_id", "left"), fleet, "aircraft_id", "left")
         .withColumns({"month": F.month(departure), "hour": F.hour(departure)})
         .select(*TRAITS, is_delayed("max_delay").alias("delayed"))
     )
 
 
-def frequent_patterns(flights: DataFrame, min_share: float = 0.01, min_flights: int = 5) -> DataFrame:
-    """Every set of traits that ``min_share`` and at least ``min_flights`` of the delayed flights have.
+def frequent_patterns(
+    flights: DataFrame, min_share: float = 0.01, min_flights: int = 5
+) -> DataFrame:
+    """Every set of traits that ``min_share`` and ``min_flights`` of the delayed flights have.
 
-    Each comes with its flights, its delayed flights, and their ``lift`` over the share of all. As in
-    Apriori, no frequent set holds a rare trait. So rare traits are blanked and flights that then
+    Each comes with its flights, its delayed flights, and their ``lift`` over the share of all. As
+    in Apriori, no frequent set holds a rare trait. So rare traits are blanked and flights that then
     agree are merged, before the subsets of what is left are counted.
     """
     traits = [column for column in flights.columns if column != "delayed"]
-    written = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")).alias(name) for name in traits)
+    written = (F.concat(F.lit(f"{name}="), name).alias(name) for name in traits)
     counts = F.count("*").alias("flights"), F.count_if("delayed").alias("delayed_flights")
     profiles = materialize(flights.groupBy(*written).agg(*counts), "flight-profiles")
     everyone, delayed = profiles.agg(*totals(*_COUNTS)).first()

@@ -65,7 +65,8 @@ def downtime(maintenance: DataFrame, flights: DataFrame) -> DataFrame:
     latest = {"cleared": F.max, "issue": F.max}
     scanned = running(instants, ["aircraft_id"], "at", latest, include_current=False)
 
-    last_issue, last_clearance = (F.coalesce(kind, f"running_{kind}") for kind in ("issue", "cleared"))
+    last_issue = F.coalesce("issue", "running_issue")
+    last_clearance = F.coalesce("cleared", "running_cleared")
     is_down = F.coalesce(last_issue > last_clearance, last_issue.isNotNull())
     start, end = F.min("issue"), F.max("cleared")
     hours = (epoch_micros(end) - epoch_micros(start)) / (timedelta(hours=1) // MICROSECOND)

@@ -36,9 +36,9 @@ def _of_column(values: list) -> Column:
 
 
 def profile_feeds(raw: FeedRows) -> DataFrame:
-    """For each raw column its values, nulls and exact distinct values, and for text also its blanks,
-    its distinct values once tidied, and its commonest value.
+    """Count each raw column's values, nulls and exact distinct values.
 
+    Text columns also get their blanks, their distinct values once tidied and their commonest value.
     Each grouping coarsens the one before, from values to their tidy forms to columns, and each is
     combined before its shuffle. So a dominant value costs one row per task.
     """

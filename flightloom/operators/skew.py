@@ -75,8 +75,9 @@ def hot_keys(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str]) -> Hot
     one part's share of all work. That bounds the number of hot keys by the number of parts, so all
     of them are split. The larger side is split first, since the other is repeated for each part.
     """
-    key, parts = F.xxhash64(*_names(on)), PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    sides = rows.select(key, F.lit(1.0), F.lit(0.0)).union(lookup.select(key, F.lit(0.0), F.lit(1.0)))
+    parts = PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    key, one, zero = F.xxhash64(*_names(on)), F.lit(1.0), F.lit(0.0)
+    sides = rows.select(key, one, zero).union(lookup.select(key, zero, one))
     counts = (
         sides.toDF("key", "rows", "lookups")
         .groupBy("key")
@@ -96,7 +97,7 @@ def hot_keys(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str]) -> Hot
 
 
 def _parts_of(parts: dict[int, int]) -> Column:
-    """The number of parts of a row's key. Spark scans a map but hashes a list, so that goes first."""
+    """The parts of a row's key. Spark scans a map but hashes a list, so the list goes first."""
     hashes = ", ".join(f"{key}L" for key in parts)
     entries = ", ".join(f"{key}L, {count}" for key, count in parts.items())
     return F.expr(f"IF(_hash IN ({hashes}), map({entries})[_hash], 1)")
@@ -143,7 +144,8 @@ def spread_join(
         row_parts = {key: count * lookup_parts[key] for key, count in row_parts.items()}
         lookup_parts = dict.fromkeys(lookup_parts, 1)
     parts = {"_row_part": row_parts, "_lookup_part": lookup_parts}
-    left, right = _dealt(rows, keys, parts, "_row_part"), _dealt(lookup, keys, parts, "_lookup_part")
+    left = _dealt(rows, keys, parts, "_row_part")
+    right = _dealt(lookup, keys, parts, "_lookup_part")
     return left.join(right, [*keys, *parts], how).drop("_hash", *parts)
 
 

@@ -48,7 +48,7 @@ def _attach(rows: DataFrame, text: str, per_text: DataFrame) -> DataFrame:
 def _dictionary(entries: DataFrame) -> Callable[[Column], Column]:
     """The function that gives a word's value among ``(term, value)`` entries, or null.
 
-    Spark searches a map entry by entry, so the terms are hashed into as many maps as there are terms.
+    Spark searches a map entry by entry, so the terms are hashed into many small maps.
     """
     pairs = entries.dropna().take(MAX_DICTIONARY_TERMS + 1)
     if len(pairs) > MAX_DICTIONARY_TERMS:

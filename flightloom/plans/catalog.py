@@ -177,13 +177,14 @@ class Catalog:
     def _create_namespace(self, layer: str) -> None:
         # The location holds no data, so dropping the namespace cannot delete any.
         location = f"{self._folder.path}/{layer}".replace("'", r"\'")
-        self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._prefix}{layer} LOCATION '{location}'")
+        namespace = self._prefix + layer
+        self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}'")
 
     def _defined(self, layer: str) -> dict[str, str]:
         """The ``_digest`` that each view of a namespace carries as its comment."""
         views = self._spark.sql(f"SHOW TABLE EXTENDED IN {self._prefix}{layer} LIKE '*'").collect()
-        comments = {view.tableName: re.search(r"Comment: (\w+)|$", view.information) for view in views}
-        return {f"{layer}.{name}": found[1] or "" for name, found in comments.items()}
+        comment = re.compile(r"(?<=Comment: )\w+|$")
+        return {f"{layer}.{view.tableName}": comment.search(view.information)[0] for view in views}
 
     def _define(self, *steps: _Views) -> None:
         """Create, replace and drop views, so that each step can read the names of earlier ones."""
@@ -199,7 +200,8 @@ class Catalog:
         def define(name: str) -> None:
             view, query = self._prefix + name, views[name]
             if query:
-                self._spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{_digest(query)}' AS {query}")
+                comment = f"COMMENT '{_digest(query)}'"
+                self._spark.sql(f"CREATE OR REPLACE VIEW {view} {comment} AS {query}")
             else:
                 self._spark.sql(f"DROP VIEW IF EXISTS {view}")
 
@@ -229,7 +231,8 @@ class Catalog:
         stored = _table_views("stg", warehouse.audit.snapshot(), [AUDIT_TABLE])
         stored |= _table_views("stg", warehouse.schedule_history.snapshot(), [SCHEDULE_HISTORY])
         for feed in FEEDS:
-            stored[f"stg.{feed.clean_table}"] = _clean_view(warehouse.staging(feed).snapshot(), feed)
+            staged = warehouse.staging(feed).snapshot()
+            stored[f"stg.{feed.clean_table}"] = _clean_view(staged, feed)
         return stored, self._views_over_raw(warehouse.raw_feeds())
 
     def _curated_views(self) -> tuple[_Views, _Views]:

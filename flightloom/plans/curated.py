@@ -120,7 +120,7 @@ class _Refresh:
         return inserted
 
     def _replace_airports(self) -> None:
-        """A replaced flight version may have been the last to name an airport, so list those anew."""
+        """A replaced version may have been the last to name an airport, so list them anew."""
         is_noted = schema.GROUND_AIRPORTS in self.commit
         unread = self.new_rows if is_noted else self.all_rows
         noted = self.commit.read(schema.GROUND_AIRPORTS, "airport_code string")
@@ -152,10 +152,11 @@ class _Refresh:
         key, natural_id, waiting = dimension.key, dimension.natural_id, f"unmatched_{fact.name}"
         known, added = self.commit.base.read(dimension.name), self.added[dimension]
         new_rows = self.new_rows(fact.feed, *fact.feed_columns)
-        unread = new_rows if waiting in self.commit else self.all_rows(fact.feed, *fact.feed_columns)
-        self.commit.append(waiting, spread_join(unread, known.select(natural_id), natural_id, "anti"))
+        all_rows, known_ids = self.all_rows(fact.feed, *fact.feed_columns), known.select(natural_id)
+        unread = new_rows if waiting in self.commit else all_rows
+        self.commit.append(waiting, spread_join(unread, known_ids, natural_id, "anti"))
 
-        matched = spread_join(new_rows, known.select(natural_id), natural_id, "semi")
+        matched = spread_join(new_rows, known_ids, natural_id, "semi")
         parts = [self._link(fact, matched, {dimension: self.commit.read(dimension.name)})]
         if added.isEmpty():
             return parts[0]
@@ -167,8 +168,9 @@ class _Refresh:
         lowest, highest = first_keys.agg(F.min("first_key"), F.max("first_key")).first()
         if lowest is not None:
             stored = self.commit.base.read(fact.name).where(F.col(key).between(lowest, highest))
-            further = materialize(added.join(first_keys, natural_id).select("first_key", key), "keys")
-            copies = many_to_many_join(stored.withColumnRenamed(key, "first_key"), further, "first_key")
+            originals = stored.withColumnRenamed(key, "first_key")
+            further = added.join(first_keys, natural_id).select("first_key", key)
+            copies = many_to_many_join(originals, materialize(further, "keys"), "first_key")
             parts.append(copies.select(*fact.columns))
         return materialize(union_all(parts), "gained-facts")
 

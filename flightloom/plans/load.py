@@ -63,7 +63,8 @@ DOCUMENT_TABLES = (*map(document_table, JSON_FEEDS), OTHER_DOCUMENTS)
 def _named(files: DataFrame, names: DataFrame) -> DataFrame:
     """The files with some names, picked so that the scan skips nearly all other contents."""
     name, bucket = F.col("file_name"), f"pmod(hash(file_name), {_NAME_BUCKETS})"
-    first, last, buckets = names.agg(F.min(name), F.max(name), F.collect_set(F.expr(bucket))).first()
+    outline = names.agg(F.min(name), F.max(name), F.collect_set(F.expr(bucket)))
+    first, last, buckets = outline.first()
     if not buckets:
         return files.limit(0)
     near = files.where(name.between(first, last)).where(f"{bucket} IN ({str(buckets)[1:-1]})")
@@ -240,7 +241,8 @@ def load_export(raw: Store, path: str, feed: Feed) -> bool:
     try:
         with _loading(raw) as commit:
             parts = json_files.split_documents(export_parts(raw.spark, path).withColumns(about))
-            outcome = _load_documents(commit, parts.withColumn("position", F.expr("position + before")))
+            documents = parts.withColumn("position", F.expr("position + before"))
+            outcome = _load_documents(commit, documents)
             if not outcome.where("NOT accepted").isEmpty():
                 raise MalformedExport
             record(commit, outcome)

@@ -67,7 +67,8 @@ def update_origin_punctuality(warehouse: Warehouse) -> None:
         if seen.number == star.number:
             return
         if seen.number < star.notes.get("built_in", 1):
-            sums = _origin_totals(star, commit.replace(_ACTIVITY, _activity(clean_feeds(raw, year))))
+            activity = commit.replace(_ACTIVITY, _activity(clean_feeds(raw, year)))
+            sums = _origin_totals(star, activity)
         else:
             arrived = clean_feeds(raw.loaded_since(seen.notes["raw_commit"]), year)
             gained = commit.append(_ACTIVITY, _activity(arrived)).select("flight_id")

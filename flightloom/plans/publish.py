@@ -22,7 +22,7 @@ from flightloom.sources.store import Snapshot
 
 
 def _clean_table(warehouse: Warehouse, raw: RawFeeds, feed: Feed, year: int) -> DataFrame:
-    """The stored clean table if it was built from this state of the feeds, else one made from it."""
+    """The stored clean table if it was built from this state of the feeds, else a fresh one."""
     staged = warehouse.staging(feed).snapshot()
     state = [staged.notes.get(note) for note in ("raw_commit", "current_year", "generation")]
     if state == [raw.loads.number, year, staged.number]:
@@ -31,7 +31,7 @@ def _clean_table(warehouse: Warehouse, raw: RawFeeds, feed: Feed, year: int) ->
 
 
 def _relations(warehouse: Warehouse, role: str) -> dict[str, DataFrame]:
-    """Everything that a role may read, by ``layer.name``, as of the feeds that the star has seen."""
+    """Everything that a role may read, by ``layer.name``, in the state that the star has seen."""
     layers, star = READABLE_LAYERS[role], warehouse.curated.snapshot()
     raw = warehouse.raw_feeds(star.notes["raw_commit"])
     visible = masked_star(star.read, role)

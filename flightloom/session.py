@@ -44,7 +44,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def bytes_setting(spark: SparkSession, name: str) -> int:
     """A size setting such as ``10m``, in bytes."""
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    size = spark.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size).groups()
     return int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 

@@ -83,7 +83,7 @@ class Folder:
 
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
-        """Reserve a subfolder with a random name, and remove it when the block ends unless renamed."""
+        """A ``new_subfolder`` that is also removed when the block ends, unless it was renamed."""
         with self.new_subfolder(TEMPORARY) as name:
             yield name
             self._system.delete(self._at(name), True)

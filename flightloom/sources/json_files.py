@@ -91,7 +91,7 @@ def flag_unreadable(documents: DataFrame) -> DataFrame:
 
 
 def shred(documents: DataFrame, feed: Feed, *keep: str) -> DataFrame:
-    """The readable ones of a feed's flagged documents, as raw rows behind the columns in ``keep``."""
+    """The readable ones of a feed's flagged documents, as raw rows behind ``keep``."""
     all_text = ", ".join(replace(field, type="string").ddl for field in feed.fields)
     return (
         _parsed(documents.where(F.size("unreadable") == 0))

@@ -8,7 +8,7 @@ tables to new folders, and then publishes a manifest that names them, under the
     curated/00000002/_tables.json                     the folders of each table at this commit
     curated/00000002/dim_crew.added/                  appended rows
 
-Tables are written in place and never moved. Only the manifest's folder is renamed, and appended rows
+Whole tables are written in place. Only the manifest's folder is renamed, and appended rows
 go with it, because a file stream must not see them any earlier. Readers follow the highest number,
 so a job that stops half way changes nothing. Committed files are never changed or removed. Spark
 reads, writes and joins all rows; this module only decides on folder names.

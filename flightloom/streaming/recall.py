@@ -40,7 +40,8 @@ class History:
         """
         if self._cycle == 0:
             return self.arrived.limit(0)
-        touched = ",".join(str(part) for (part,) in wanted.select(self._partition).distinct().collect())
+        parts = wanted.select(self._partition).distinct().collect()
+        touched = ",".join(str(part) for (part,) in parts)
         folders = self._folder.find(f"{self._name}/part={{{touched}}}") if touched else []
         paths = (f"{self._folder.path}/{folder}" for folder in folders)
         stored = wanted.sparkSession.read.schema(self._schema).parquet(*paths)

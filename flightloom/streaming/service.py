@@ -46,7 +46,7 @@ def _advance_star(warehouse: Warehouse, current_year: int) -> None:
 
 
 def _keep_star(warehouse: Warehouse, current_year: int, every: timedelta | None) -> StreamingQuery:
-    """Start advancing the star whenever a raw table has grown. The star knows how far it has read."""
+    """Start advancing the star whenever a raw table has grown. It knows how far it has read."""
     any_growth = warehouse.raw.stream("*", "file_name string")
     writer = scheduled(any_growth, f"{warehouse.curated.path}/checkpoint", every)
     return writer.foreachBatch(lambda _rows, _cycle: _advance_star(warehouse, current_year)).start()

@@ -107,7 +107,8 @@ def test_classifier_with_little_to_learn_from(spark, examples, expected):
 
 @pytest.mark.parametrize(("kinds", "grades"), [(60, 2), (50, 50)])
 def test_classifier_learns_every_value_and_every_class(spark, kinds, grades):
-    rows = spark.range(10 * kinds).selectExpr(f"id % {kinds} AS kind", f"STRING(id % {grades}) AS grade")
+    columns = f"id % {kinds} AS kind", f"STRING(id % {grades}) AS grade"
+    rows = spark.range(10 * kinds).selectExpr(*columns)
     model = Classifier.fit(rows, "grade", Features([], [F.col("kind")]), penalty=0.001)
     assert len(model.classes) == grades
     assert model.predict(rows, "guess").where("guess = grade").count() == 10 * kinds

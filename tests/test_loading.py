@@ -216,18 +216,21 @@ def test_many_tasks_load_one_export_once(spark, store, tmp_path, tiny_splits, in
     assert load.load_export(store, str(path), ALERTS) and load.load_export(store, str(path), ALERTS)
 
     landed = load.landed_documents(store).orderBy("position").collect()
-    assert [(row.position, json.loads(row.src)) for row in landed] == [*enumerate([*documents, 7], 1)]
+    expected = list(enumerate([*documents, 7], 1))
+    assert [(row.position, json.loads(row.src)) for row in landed] == expected
     assert_same_rows(store.read(ALERTS.table).select("recommendation"), zip([*advice, None]))
 
 
 def test_an_export_that_is_not_exactly_one_array_loads_nothing(spark, store, tmp_path, monkeypatch):
     monkeypatch.setattr(json_exports, "PART_BYTES", 1)
-    contents = ["", "{}", "[{}", "[{}]}", "[{}],[{}]", "[{},]", "[,{}]", "[{},,{}]", '[{},{"a":01},{}]']
+    contents = ["", "{}", "[{}", "[{}]}", "[{}],[{}]", "[{},]", "[,{}]", "[{},,{}]"]
+    contents += ['[{},{"a":01},{}]']
     for number, content in enumerate(contents):
         (tmp_path / f"{number}.json").write_text(content)
         assert not load.load_export(store, str(tmp_path / f"{number}.json"), ALERTS)
     assert store.snapshot().tables.keys() == {load.HISTORY}
-    assert_same_rows(load.load_report(store, "json").select("status"), [("FAILED",)] * len(contents))
+    outcomes = load.load_report(store, "json").select("status")
+    assert_same_rows(outcomes, [("FAILED",)] * len(contents))
 
 
 def assert_lands_whole(spark, data_dir):

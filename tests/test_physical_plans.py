@@ -67,7 +67,9 @@ def test_no_window_takes_all_rows_of_a_key(plan_of, name):
         ("high_risk_flights", 1),
     ],
 )
-def test_how_often_the_events_are_scanned(spark, messy, messy_dir, no_broadcast, monkeypatch, name, scans):
+def test_how_often_the_events_are_scanned(
+    spark, messy, messy_dir, no_broadcast, monkeypatch, name, scans
+):
     rows_read, read_table = spark.sparkContext.accumulator(0), tables.read_table
 
     def count(batches):

@@ -91,7 +91,10 @@ def test_a_third_of_all_listings_on_one_aircraft_does_not_pile_up_its_facts(spar
     time = F.lit("2025-01-01 08:00").cast("timestamp_ntz")
     times = dict.fromkeys(["scheduled_departure_ts", "scheduled_arrival_ts", "clearance_ts"], time)
     rows = spark.range(3000).selectExpr(
-        "id AS flight_key", "STRING(id) AS flight_id", "STRING(id DIV 5) AS aircraft_id", "'' AS status"
+        "id AS flight_key",
+        "STRING(id) AS flight_id",
+        "STRING(id DIV 5) AS aircraft_id",
+        "'CLEARED' AS status",
     )
     tables = {DIM_FLIGHT: rows, DIM_AIRCRAFT: listings}
     facts = link_facts(fact, rows.withColumns(times), {d: tables[d] for d in fact.dimensions})

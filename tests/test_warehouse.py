@@ -198,7 +198,7 @@ def test_sql_under_a_role_is_masked_or_refused(spark, warehouse):
         "SELECT crew_id FROM curated.kpi_crew_utilization",
         "SELECT DISTINCT curated.dim_crew.crew_id /* it's hidden */ FROM `CURATED` . Dim_Crew",
         "WITH c AS (TABLE curated.dim_crew) SELECT (SELECT max(crew_id) FROM c)",
-        "SELECT min(crew_id) FROM curated.fact_crew_assignment JOIN curated.dim_crew USING (crew_key)",
+        "SELECT min(crew_id) FROM curated.fact_crew_assignment NATURAL JOIN curated.dim_crew",
     ):
         assert_same_rows(catalog.sql(query, masking.READ_ONLY), [(masking.MASK,)])
         assert (masking.MASK,) not in catalog.sql(query, masking.ENGINEER).collect()
@@ -242,12 +242,13 @@ def test_reports_on_deliveries(spark, data_root, tmp_path, command, definition):
 
 
 def test_the_question_across_layers_needs_only_its_four_feeds(spark, tmp_path, messy_dir):
-    for feed in (FLIGHTS, GATES, TURNAROUNDS, EVENTS):
+    attached = (FLIGHTS, GATES, TURNAROUNDS, EVENTS)
+    for feed in attached:
         shutil.copy(table_path(messy_dir, feed.table), tmp_path)
     assert_matches_definition(layer_views(spark, str(tmp_path)), messy_dir, "layer_views")
     for feed in FEEDS:
         for name in (f"raw.{feed.table}", f"stg.{feed.clean_table}", f"stg.{feed.reject_view}"):
-            assert spark.catalog.tableExists(name) == (feed in (FLIGHTS, GATES, TURNAROUNDS, EVENTS))
+            assert spark.catalog.tableExists(name) == (feed in attached)
 
 
 @pytest.mark.parametrize("role", [masking.READ_ONLY, "sysadmin", "crew_id", None])
