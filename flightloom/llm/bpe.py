@@ -105,9 +105,8 @@ def encode_documents(docs: DataFrame, table: WordTable) -> DataFrame:
     The result is lazy and is best computed under ``TOKEN_ROW_SETTINGS``, as ``encode_corpus`` does.
     """
     document = ["doc_id", "checksum"]
-    words = docs.select(
-        doc_id(), F.hash("text").alias("checksum"), F.posexplode_outer(_words()).alias("at", "word")
-    )
+    texts = docs.select(doc_id(), F.hash("text").alias("checksum"), "text")
+    words = texts.select(*document, F.posexplode_outer(_words()).alias("at", "word"))
     looked_up = words.join(F.broadcast(table.common), "word", "left").select(
         *document,
         F.coalesce("at", F.lit(0)).alias("position"),

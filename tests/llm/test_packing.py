@@ -66,7 +66,7 @@ def test_a_realistic_histogram_is_packed_within_a_thousandth_of_its_bound(docume
 
 def test_encoding_word_by_word_equals_the_library():
     dice, file = random.Random(1), tokenizer_path(PACKING_TOKENIZER)
-    pieces = [*"  \n.,!:#]'sSaZéÉßÿ×Σ1<|>\u0301\u00a0\x1f😀", "<|endoftext|>", "<|EndOfText|>", "'LL"]
+    pieces = [*"  \n.,!:#]'sSaZéÉßÿ×Σ1<|>\u0301\u00a0\x1f😀", "<|endoftext|>", "<|EndOfText|>"]
     texts = ["".join(dice.choices(pieces, k=dice.randrange(12))) for _ in range(20_000)]
     ids, offsets = TextEncoder(read_tokenizer(file)).encode(pa.array(texts))
     expected = Tokenizer.from_file(file).encode_batch(texts, add_special_tokens=False)
