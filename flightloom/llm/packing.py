@@ -6,6 +6,7 @@ the pieces of one length goes to which slot, so pieces find their places by a ra
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -86,6 +87,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     spark = pieces.sparkSession
     bucket = F.pmod(F.xxhash64("doc_id", "piece"), 4 * shuffle_partitions(spark)).alias("bucket")
     pieces = pieces.drop("sequence_id", "offset")
+    sortable = [name for name, kind in pieces.dtypes if not re.search("map<|variant", kind)]
     with stored_steps(spark) as keep:
         pieces = keep(pieces.select("length", bucket, F.struct("*").alias("row")))
         earlier = Window.partitionBy("length").orderBy("bucket")
@@ -100,7 +102,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
         histogram[length] = count
     slots = _slots(spark, plan_patterns(histogram))
 
-    in_bucket = Window.partitionBy("length", "bucket").orderBy("row")
+    in_bucket = Window.partitionBy("length", "bucket").orderBy([F.col("row")[n] for n in sortable])
     rank = F.col("before") + F.row_number().over(in_bucket) - 1
     return (
         pieces.join(buckets, ["length", "bucket"])

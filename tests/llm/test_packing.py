@@ -79,7 +79,8 @@ def test_sequences_hold_exactly_the_tokens_of_all_rows(spark, monkeypatch):
     texts += ["a " * size for size in (62, 63, 64, 127)] + ["the same"] * 150
     rows = [*enumerate(texts), (3, "x"), (3, "other"), (None, "no id")]
     pieces = cut_pieces(documents(spark, rows), tokenizer_path(PACKING_TOKENIZER), 1, capacity=64)
-    packed = pack_pieces(with_clashing_columns(pieces), capacity=64)
+    extras = with_clashing_columns(pieces).selectExpr("*", "map(1, 2) AS unsortable")
+    packed = pack_pieces(extras, capacity=64)
     found = packed.collect()
     assert_same_rows([(*row[:4], bytes(row.ids)) for row in found], plain_pieces(rows, 64))
     assert_tight(found, 64, spare_sequences=2)
