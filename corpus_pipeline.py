@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences, in five stored stages.
 
-Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``docs``.
+Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``docs``, extra
+ones included, and an empty table passes through every stage. Texts are always read whole.
 """
 
 from __future__ import annotations
@@ -16,27 +17,44 @@ from flightloom.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or incompressible."""
+    """Drop documents that are too short, repetitive or incompressible.
+
+    Null and empty texts are too short. Every row is judged alone, whatever its id.
+    """
     return quality.drop_low_quality(docs)
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are not clearly in one of the languages that the corpus labels."""
-    return language.keep_languages(docs, language.train_language_model(docs))
+    """Drop documents that are not clearly in one of the languages that the corpus labels.
+
+    A text without letters is in none. A row without a label is judged like any other, and a corpus
+    without any label gives nothing to judge by, so it passes unchanged.
+    """
+    model = language.train_language_model(docs)
+    return language.keep_languages(docs, model) if model.languages else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of fingerprints within two bits."""
+    """Keep one document of each group of fingerprints within two bits.
+
+    The smallest id stays, once, and a null id loses to any other. Texts without words are a group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 200 bytes or more that occurs twice out of all texts that hold it."""
+    """Cut every passage of 200 bytes or more that occurs twice out of all texts that hold it.
+
+    Every row stays, even if nothing is left of its text. A null text stays null.
+    """
     return repeats.remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece with its ids a place in a sequence."""
+    """Tokenize the documents, and give each piece with its ids a place in a sequence.
+
+    Every row is packed, whatever its id. A null or empty text is the end-of-document id alone.
+    """
     pieces = packing.cut_pieces(docs, tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT)
     place = "doc_id", "piece", "start", "length"
     digest = F.crc32("ids").alias("ids_crc32")
