@@ -1,6 +1,7 @@
 """The whole pipeline on a made-up corpus with one planted case per stage."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -8,7 +9,7 @@ import corpus_pipeline
 from flightloom.llm.queries import PACKING_TOKENIZER
 from flightloom.llm.tokens import tokenizer_path
 from flightloom.sources.scratch import materialize
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows
 
 
@@ -47,6 +48,18 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, tmp_path):
     assert packed == {n: [*tokenizer.encode(text).ids, 1] for n, text in final.items()}
 
 
+@pytest.mark.parametrize(("stage", "rows_left"), list(enumerate([4, 10, 10, 13, 13])))
+def test_a_stage_on_its_own_takes_odd_rows(spark, tmp_path, stage, rows_left):
+    rows = [*enumerate(ODD_TEXTS[:-1]), (20, prose(1, 20)), (20, prose(1, 20)), (20, prose(2, 20))]
+    docs = write_corpus(spark, tmp_path, [*rows, (None, prose(3, 20))])
+    assert len(corpus_pipeline.STAGES[stage][1](spark, docs, str(tmp_path)).collect()) == rows_left
+
+
+def test_a_corpus_without_labels_passes_the_language_stage(spark, tmp_path):
+    docs = documents(spark, [(1, "text")]).withColumn("lang", F.lit(None).cast("string"))
+    assert_same_rows(corpus_pipeline.filter_language(spark, docs, str(tmp_path)), docs)
+
+
 def test_no_documents(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
