@@ -19,12 +19,15 @@ from flightloom.llm.batches import binary_array, flat_bytes, offsets_of, whole_g
 from flightloom.llm.columns import doc_id
 from flightloom.llm.frequent import commonest
 from flightloom.llm.steps import in_waves, stored_steps
-from flightloom.llm.tokens import encode_each, load_tokenizer, read_tokenizer
+from flightloom.llm.tokens import LATIN_LETTERS, WordEncoder, load_tokenizer, read_tokenizer
 from flightloom.session import session_settings, shuffle_partitions
 
 # A word is white space and what follows it, up to the next white space or, after letters, a
 # punctuation mark. The tokenizer always cuts there too, whichever Unicode version either side has.
-WORD = r"(?U)\s*+(?:\p{L}++(?:(?=[.,;:!?])|\S*+)|\S++)|\s+"
+_ANY_WORD = r"(?U)\s*+(?:\p{L}++(?:(?=[.,;:!?])|\S*+)|\S++)|\s+"
+
+# Java matches a listed alphabet several times faster, so the usual cases are spelled out first.
+WORD = f" [{LATIN_LETTERS}]+(?=[ .,\n])|[.,](?=[ \n])|{_ANY_WORD}"
 
 COMMON_WORDS = 200_000
 COMMON_WORD_BYTES = 64
@@ -70,9 +73,9 @@ def build_word_table(
     definition = spark.sparkContext.broadcast(_byte_level_definition(tokenizer_file))
 
     def encode_words(batches):
-        tokenizer = load_tokenizer(definition.value)
+        encode = WordEncoder(load_tokenizer(definition.value))
         for batch in batches:
-            ids = encode_each(tokenizer, batch["word"].to_pylist())
+            ids = map(encode, batch["word"].to_pylist())
             yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
 
     with stored_steps(spark) as keep:

@@ -21,8 +21,8 @@ MAX_REMEMBERED_WORDS = 750_000
 _TEXTS_AT_ONCE = 1024
 
 # Latin-1 letters never combine with each other, so a word of them is normalised letter by letter.
-_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
-_PLAIN_WORD = re.compile(f"{_LETTER}+")
+LATIN_LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", "".join(map(chr, range(256)))))
+_PLAIN_WORD = re.compile(f" ?[{LATIN_LETTERS}]+")
 _MARKS = ".,;:!?#$%&*)]\""
 _PROBE = "  The U.S. isn't\n\nONE word,or\tTwo?! Größe: 12ab, überall; tokenizations... end. "
 
@@ -52,24 +52,34 @@ def encode_each(tokenizer: Tokenizer, texts: Sequence[str]) -> Iterator[list[int
             yield encoding.ids
 
 
-class _WordIds(dict):
-    """The ids of each word, as bytes, of which the first ``MAX_REMEMBERED_WORDS`` are kept."""
+class WordEncoder:
+    """Encodes single words. One of only ``LATIN_LETTERS`` goes straight to the tokenizer's model.
+
+    That spares most of a call's cost, which lies in normalising the word and splitting it again.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._model = tokenizer, tokenizer.model
-        self.letters, self._spelling = "".join(filter(_PLAIN_WORD.match, map(chr, range(256)))), {}
-        for letter in self.letters:
+        self._tokenizer, self._model, self._spelling = tokenizer, tokenizer.model, {}
+        for letter in f" {LATIN_LETTERS}":
             text = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
             if splitter := tokenizer.pre_tokenizer:
                 text = "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
             self._spelling[ord(letter)] = text
 
-    def __missing__(self, word: str) -> bytes:
+    def __call__(self, word: str) -> list[int]:
         if _PLAIN_WORD.fullmatch(word):
-            numbers = [token.id for token in self._model.tokenize(word.translate(self._spelling))]
-        else:
-            (numbers,) = encode_each(self._tokenizer, [word])
-        ids = array("I", numbers).tobytes()
+            return [token.id for token in self._model.tokenize(word.translate(self._spelling))]
+        return next(encode_each(self._tokenizer, [word]))
+
+
+class _WordIds(dict):
+    """The ids of each word, as bytes, of which the first ``MAX_REMEMBERED_WORDS`` are kept."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._encode = WordEncoder(tokenizer)
+
+    def __missing__(self, word: str) -> bytes:
+        ids = array("I", self._encode(word)).tobytes()
         if len(self) < MAX_REMEMBERED_WORDS:
             self[word] = ids
         return ids
@@ -99,9 +109,9 @@ class TextEncoder:
         forms = coded.dictionary
         # Forms of a plain word that differ only in case or in the marks after it share its ids.
         trimmed = pc.ascii_rtrim(forms, _MARKS)
-        is_plain = pc.match_substring_regex(trimmed, f"^{_LETTER}+$")
+        is_plain = pc.match_substring_regex(trimmed, f"^[{LATIN_LETTERS}]+$")
         stems = pc.if_else(is_plain, pc.utf8_lower(trimmed), forms)
-        marks = pc.if_else(is_plain, pc.utf8_ltrim(forms, self._words.letters), "")
+        marks = pc.if_else(is_plain, pc.utf8_ltrim(forms, LATIN_LETTERS), "")
         ids = pc.binary_join_element_wise(self._words.of(stems), self._words.of(marks), b"")
         data, word_offsets = flat_bytes(ids.cast(pa.large_binary()).take(coded.indices))
         return data.view(np.uint32), word_offsets[offsets_of(words.value_lengths().to_numpy())] // 4
