@@ -148,7 +148,7 @@ def piece_table(spark: SparkSession, tokenizer_file: str) -> DataFrame:
 
 
 def _document_starts(batch: pa.RecordBatch) -> np.ndarray:
-    return np.flatnonzero(batch["first"].to_numpy(zero_copy_only=False))
+    return np.flatnonzero(batch["row"].is_valid().to_numpy(zero_copy_only=False))
 
 
 def _join_pieces(batches):
@@ -171,9 +171,9 @@ def decode_documents(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
     others = F.struct("*").dropFields("ids", "text").alias("row")
     tokens = encoded.select(others, F.posexplode_outer("ids").alias("position", "id"))
     first = F.coalesce("position", F.lit(0)) == 0
-    # Only a row's first piece carries the other columns, in a list that is empty otherwise.
+    # Only a row's first piece carries the other columns, in a list that is null otherwise.
     spelled = tokens.join(F.broadcast(pieces), "id", "left").select(
-        first.alias("first"), F.when(first, F.array("row")).alias("row"), "piece"
+        F.when(first, F.array("row")).alias("row"), "piece"
     )
     schema = tokens.select("row", F.lit("").alias("text")).schema.toNullable()
     return spelled.mapInArrow(_join_pieces, schema).select("row.*", "text")
