@@ -182,7 +182,7 @@ def decode_documents(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
 def encode_corpus(
     docs: DataFrame,
     tokenizer_file: str,
-    waves: int = 4,
+    waves: int = 5,
     then: Callable[[DataFrame], DataFrame] = lambda encoded: encoded,
 ) -> DataFrame:
     """Build the word table, run ``encode_documents`` ``in_waves``, and store the result.
