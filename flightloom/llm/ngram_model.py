@@ -136,15 +136,16 @@ def _count(texts: DataFrame, length: int, wave: _Wave, shards: int, discount: in
             starts = run_starts(shard)
             offsets = np.append(starts, len(shard)).astype(np.int32)
             arrays = {name: pa.ListArray.from_arrays(offsets, sums[name]) for name in carried}
-            yield pa.record_batch({"shard": shard[starts], **arrays})
+            yield pa.record_batch({"shard": shard[starts].astype(np.int32), **arrays})
 
     def merge_shard(parts: pa.Table) -> pa.Table:
         sums = _add_up(*(parts[name].combine_chunks().flatten().to_numpy() for name in carried))
         sums["count"] -= discount
         return pa.table(sums).filter(sums["count"] > 0)
 
-    partial = ", ".join(["shard long", *(f"{name} array<long>" for name in carried)])
-    by_shard = texts.select("text").mapInArrow(count_batches, partial).groupBy("shard")
+    partial = ", ".join(["shard int", *(f"{name} array<long>" for name in carried)])
+    partial_counts = texts.select("text").mapInArrow(count_batches, partial)
+    by_shard = partial_counts.repartitionById(shards, "shard").groupBy("shard")
     return by_shard.applyInArrow(merge_shard, "ngram long, context long, suffix long, count long")
 
 
