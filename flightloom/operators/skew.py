@@ -6,7 +6,7 @@ Nothing here changes a result. Counts and size estimates only decide how the wor
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -50,14 +50,11 @@ def salt(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), rows["*"])
 
 
-def clustered(rows: DataFrame, *order: Column | str) -> DataFrame:
+def clustered(rows: DataFrame, *order: Column | str, tasks: int | None = None) -> DataFrame:
     """Sort rows into partitions of similar size whose ranges share at most a boundary value."""
     salted = rows.withColumn("_salt", salt(rows))
-    return salted.repartitionByRange(*order, "_salt").drop("_salt").sortWithinPartitions(*order)
-
-
-def _names(on: str | Sequence[str]) -> list[str]:
-    return [on] if isinstance(on, str) else list(on)
+    ranges = (tasks, *order, "_salt") if tasks else (*order, "_salt")
+    return salted.repartitionByRange(*ranges).drop("_salt").sortWithinPartitions(*order)
 
 
 @dataclass(frozen=True)
@@ -68,32 +65,40 @@ class HotKeys:
     lookup_parts: dict[int, int]
 
 
-def hot_keys(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str]) -> HotKeys:
-    """Count the keys of both sides in one pass over their key columns, and plan their splits.
+def hot_keys(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> dict[str, HotKeys]:
+    """Plan the splits for joining ``rows`` with each lookup on the column that it is filed under.
 
+    One pass over the key columns counts all sides, and none is made if all lookups are broadcast.
     A key's work is its rows on both sides plus the pairs that they make. It is hot if that exceeds
-    one part's share of all work. That bounds the number of hot keys by the number of parts, so all
-    of them are split. The larger side is split first, since the other is repeated for each part.
+    one part's share of its join. That bounds the number of hot keys by the number of parts, so all
+    of them are split.
     """
-    parts = PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    key, one, zero = F.xxhash64(*_names(on)), F.lit(1.0), F.lit(0.0)
-    sides = rows.select(key, one, zero).union(lookup.select(key, zero, one))
+    plans = {column: HotKeys({}, {}) for column in lookups}
+    shuffled = [column for column, lookup in lookups.items() if not fits_broadcast(lookup)]
+    if not shuffled:
+        return plans
+    keys = [f"{join}, xxhash64(`{column}`)" for join, column in enumerate(shuffled)]
+    sides = rows.selectExpr(f"stack({len(keys)}, {', '.join(keys)})", "1D", "0D")
+    for column, key in zip(shuffled, keys):
+        sides = sides.union(lookups[column].selectExpr(f"stack(1, {key})", "0D", "1D"))
     counts = (
-        sides.toDF("key", "rows", "lookups")
-        .groupBy("key")
+        sides.toDF("join", "key", "rows", "lookups")
+        .groupBy("join", "key")
         .agg(F.sum("rows").alias("rows"), F.sum("lookups").alias("lookups"))
-        .withColumn("work", F.expr("rows + lookups + rows * lookups"))
     )
-    per_part = counts.agg(F.greatest(F.sum("work") / parts, F.lit(MIN_PART_ROWS))).scalar()
-    needs = counts.withColumn("work", F.ceil(F.col("work") / per_part)).where("work > 1")
+    join, work = F.col("join"), F.expr("rows + lookups + rows * lookups")
+    per_join = F.array(*(F.sum(F.when(join == number, work)) for number in range(len(keys))))
+    parts = PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    per_part = F.greatest(F.get(counts.agg(per_join).scalar(), join) / parts, F.lit(MIN_PART_ROWS))
+    hot = counts.withColumn("parts", F.ceil(work / per_part)).where("parts > 1")
 
-    plan = HotKeys({}, {})
-    for key_hash, row_count, lookup_count, wanted in needs.collect():
+    for number, key, row_count, lookup_count, wanted in hot.collect():
         # Splitting in proportion to the sides' sizes repeats the fewest rows.
         balanced = round((wanted * row_count / max(lookup_count, 1)) ** 0.5)
-        plan.row_parts[key_hash] = row_parts = min(max(balanced, 1), wanted)
-        plan.lookup_parts[key_hash] = -(-wanted // row_parts)
-    return plan
+        plan = plans[shuffled[number]]
+        plan.row_parts[key] = min(max(balanced, 1), wanted)
+        plan.lookup_parts[key] = -(-wanted // plan.row_parts[key])
+    return plans
 
 
 def _parts_of(parts: dict[int, int]) -> Column:
@@ -127,7 +132,7 @@ def spread_join(
     partitioning of an aggregation. It goes by input size, though, and cannot see that a key
     multiplies. Where both sides may repeat a key, pass their ``hot_keys``, which are then salted.
     """
-    keys = _names(on)
+    keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         # Spark's estimates ignore exploded arrays, so without the hint it may pick the wrong side.
         return rows.join(F.broadcast(lookup), keys, how)
@@ -149,14 +154,6 @@ def spread_join(
     return left.join(right, [*keys, *parts], how).drop("_hash", *parts)
 
 
-def many_to_many_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], counted: DataFrame | None = None
-) -> DataFrame:
-    """An inner ``spread_join`` that first finds the ``hot_keys``, unless it can broadcast.
-
-    If ``rows`` are costly to compute, pass as ``counted`` an input of theirs with the same keys.
-    """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), on)
-    hot = hot_keys(rows if counted is None else counted, lookup, on)
-    return spread_join(rows, lookup, on, hot=hot)
+def many_to_many_join(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
+    """An inner ``spread_join`` that first finds its ``hot_keys``."""
+    return spread_join(rows, lookup, on, hot=hot_keys(rows, {on: lookup})[on])

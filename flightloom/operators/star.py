@@ -19,7 +19,7 @@ from flightloom.operators.cleanse import CleanFeeds, stored_columns
 from flightloom.operators.crew import crew_fact_counts
 from flightloom.operators.frames import union_all
 from flightloom.operators.keys import number_rows
-from flightloom.operators.skew import across_cores, many_to_many_join, spread_join
+from flightloom.operators.skew import across_cores, hot_keys, spread_join
 from flightloom.schema import DEFAULT_CALENDAR, DIM_CREW, DIM_FLIGHT, Calendar, Dimension, Fact
 from flightloom.session import concurrently
 from flightloom.sources.tables import Tables
@@ -66,12 +66,13 @@ def link_facts(
     """Turn clean rows into facts: the declared columns, followed by the ids behind their keys.
 
     Dimensions are joined in the order given, so the one that multiplies rows should come last.
+    The hot keys of all these joins are found in one pass over the rows.
     """
     values = _fact_values(fact, rows, calendar)
     linked = across_cores(values) if fact is schema.ASSIGNMENTS else values
-    for dimension, table in dimensions.items():
-        keys = table.select(dimension.key, dimension.natural_id)
-        linked = many_to_many_join(linked, keys, dimension.natural_id, counted=values)
+    lookups = {d.natural_id: table.select(d.key, d.natural_id) for d, table in dimensions.items()}
+    for natural_id, hot in hot_keys(values, lookups).items():
+        linked = spread_join(linked, lookups[natural_id], natural_id, hot=hot)
     declared = (f"CAST({field.name} AS {field.type}) AS {field.name}" for field in fact.fields)
     return linked.selectExpr(*declared, *fact.natural_ids)
 

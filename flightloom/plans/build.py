@@ -42,23 +42,21 @@ def build_warehouse(
     """
     load_files(warehouse.raw, deliveries)
     raw = warehouse.raw_feeds()
+    build_staging(warehouse, raw, as_of.year, raw_commit=raw.loads.number)
+    staged = warehouse.clean
     together(
         warehouse.spark,
-        lambda: build_staging(warehouse, raw, as_of.year, raw_commit=raw.loads.number),
+        lambda: build_star(warehouse.curated, raw, as_of.year, calendar=calendar, staged=staged),
         lambda: append_audit(warehouse.audit, raw(FLIGHTS), as_of),
+        lambda: Catalog.register(warehouse),
     )
-    build_star(warehouse.curated, raw, as_of.year, calendar=calendar, staged=warehouse.clean)
-    return _register_and_check(warehouse)
+    return check_star(warehouse)
 
 
 def refresh_warehouse(warehouse: Warehouse, deliveries: Mapping[str, DataFrame]) -> Row:
     """Load new files and take them into the star, keeping its keys. Staging is left to streams."""
     load_files(warehouse.raw, deliveries)
     refresh_star(warehouse.curated, warehouse.raw_feeds())
-    return _register_and_check(warehouse)
-
-
-def _register_and_check(warehouse: Warehouse) -> Row:
     _, checks = together(
         warehouse.spark, lambda: Catalog.register(warehouse), lambda: check_star(warehouse)
     )

@@ -11,9 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightloom.operators.skew import clustered
+from flightloom.session import estimated_bytes
 from flightloom.sources.scratch import materialize
 from flightloom.sources.store import Commit
 
+# A task writes about so many bytes or, as when a backlog spans years, so many partitions.
+_TASK_BYTES = 2**26
+_TASK_PARTITIONS = 64
+
 
 class History:
     """One cycle's view of a plain Parquet folder, partitioned by a number such as the day.
@@ -30,7 +36,9 @@ class History:
         self.arrived = materialize(rows, "arrived")
         stamped = self.arrived.withColumns({"_cycle": F.lit(self._cycle), "part": partition})
         self._schema = stamped.drop("part").schema
-        writer = stamped.hint("rebalance", "part").write
+        parts = stamped.select("part").distinct().count()
+        tasks = 1 + max(estimated_bytes(self.arrived) // _TASK_BYTES, parts // _TASK_PARTITIONS)
+        writer = clustered(stamped, "part", tasks=tasks).write
         writer.parquet(f"{self._folder.path}/{self._name}", "append", partitionBy="part")
 
     def recall(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -29,6 +29,10 @@ def skewed(spark, hot="0"):
     return spark.range(ROWS, numPartitions=16).selectExpr(f"IF(id % 3 = 0, {hot}, id) AS key", "id")
 
 
+def splits_for(rows, lookup):
+    return hot_keys(rows, {"key": lookup})["key"]
+
+
 def largest_share(rows) -> float:
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -40,7 +44,7 @@ def test_spread_join_equals_a_plain_join(spark, how, hot):
     rows = skewed(spark, hot)
     lookup = spark.range(ROWS).selectExpr("id DIV 2 AS key", "id AS value")
     expected = rows.join(lookup, "key", how).collect()
-    for splits in (None, hot_keys(rows, lookup, "key")):
+    for splits in (None, splits_for(rows, lookup)):
         assert_same_rows(spread_join(rows, lookup, "key", how, splits), expected)
 
 
@@ -48,7 +52,7 @@ def test_spread_join_equals_a_plain_join(spark, how, hot):
 def test_keys_that_are_hot_on_both_sides_give_each_pair_once(spark, how):
     rows = skewed(spark).where("id < 600")
     lookup = rows.where("id < 400").withColumnRenamed("id", "value")
-    joined = spread_join(rows, lookup, "key", how, hot_keys(rows, lookup, "key"))
+    joined = spread_join(rows, lookup, "key", how, splits_for(rows, lookup))
     assert_same_rows(joined, rows.join(lookup, "key", how))
     assert largest_share(joined) < 1 / 4
 
@@ -57,7 +61,7 @@ def test_keys_that_are_hot_on_both_sides_give_each_pair_once(spark, how):
 def test_spread_join_splits_the_hot_key(spark, hot):
     rows, lookup = skewed(spark, hot), spark.range(ROWS).selectExpr("id AS key", "id AS value")
     assert largest_share(rows.join(lookup, "key", "left")) > 1 / 3
-    splits = hot_keys(rows, lookup, "key")
+    splits = splits_for(rows, lookup)
     assert largest_share(spread_join(rows, lookup, "key", "left", splits)) < 1 / 4
 
 
@@ -82,7 +86,7 @@ def test_without_counts_adaptive_execution_splits_even_a_join_with_an_aggregate(
 def test_every_one_of_many_hot_keys_is_split(spark):
     rows = spark.range(ROWS).selectExpr("id % 100 AS key")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
-        assert len(hot_keys(rows, rows.distinct(), "key").row_parts) == 100
+        assert len(splits_for(rows, rows.distinct()).row_parts) == 100
 
 
 @pytest.mark.parametrize("fact", [OPERATIONS, CLEARANCES], ids=lambda fact: fact.name)
