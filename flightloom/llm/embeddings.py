@@ -56,9 +56,20 @@ def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, vectors.take(rows).flatten().to_numpy().astype(float).reshape(-1, length)
 
 
+def _rescaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors scaled by a power of two, which is exact and rules out overflow, and their norms."""
+    _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True, initial=0))
+    scaled = np.ldexp(vectors.astype(float), -exponents)
+    return scaled, np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+    return np.divide(*_rescaled(vectors))
+
+
+def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    (a, a_norms), (b, b_norms) = _rescaled(a), _rescaled(b)
+    return a @ b.T / (a_norms * b_norms.T)
 
 
 def _fit_index(classes: DataFrame, threshold: float, settings: IndexSettings) -> MultiIndex:
@@ -141,8 +152,7 @@ def _verify(tiles: DataFrame, threshold: float) -> DataFrame:
             for start, end in zip(bounds, bounds[1:]):
                 nodes, copies, resident, visitor, member, _ = (x[start:end] for x in table)
                 vectors = values[offsets[start] : offsets[end]].reshape(end - start, -1)
-                vectors = _unit(vectors.astype(float))
-                a, b = np.nonzero(vectors[visitor] @ vectors[member].T >= threshold)
+                a, b = np.nonzero(_cosines(vectors[visitor], vectors[member]) >= threshold)
                 a, b = np.flatnonzero(visitor)[a], np.flatnonzero(member)[b]
                 once = (nodes[a] < nodes[b]) | ~resident[a] & (nodes[a] != nodes[b])
                 if once.any():
@@ -217,7 +227,7 @@ def measure_recall(
 
     def count_links(asking: pa.Table, asked: pa.Table) -> pa.Table:
         sides = (_by_length(side["embedding"].combine_chunks()) for side in (asking, asked))
-        links = [(_unit(a) @ _unit(b).T >= threshold).sum() for (_, a), (_, b) in zip(*sides)]
+        links = [(_cosines(a, b) >= threshold).sum() for (_, a), (_, b) in zip(*sides)]
         return pa.table({"links": pa.array(links, pa.int64())})
 
     asking = dealt(usable.where(is_query).toDF(*usable.columns), "across", "down")

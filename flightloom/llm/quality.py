@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -136,12 +137,24 @@ class _Judge:
 
 
 def _repeated_words(words: list[bytes]) -> int:
-    """The number of words that lie in a window which the text holds more than once."""
-    windows = list(zip(*(words[shift:] for shift in range(REPEAT_WINDOW))))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
+    """The number of words that lie in a window which the text holds more than once.
+
+    Sorting their hashes rules out most windows, so only the suspects are ever held and compared.
+    """
+
+    def windows():
+        return zip(*(islice(words, shift, None) for shift in range(REPEAT_WINDOW)))
+
+    hashes = np.fromiter(map(hash, windows()), np.int64)
+    in_order = np.sort(hashes)
+    shared = in_order[1:][in_order[1:] == in_order[:-1]]
+    if not len(shared):
+        return 0
+    suspects = np.isin(hashes, shared).tolist()
+    counts = Counter(compress(windows(), suspects))
+    repeated = np.fromiter(map(counts.get, compress(windows(), suspects)), np.int64) > 1
+    if not len(starts := np.flatnonzero(suspects)[repeated]):
         return 0
-    starts = np.flatnonzero(np.fromiter(map(counts.get, windows), np.int64, len(windows)) > 1)
     return REPEAT_WINDOW + int(np.minimum(np.diff(starts), REPEAT_WINDOW).sum())
 
 

@@ -78,6 +78,9 @@ def test_odd_vectors(spark):
     rows += [(32, [1e38, 2e38, 3e38], 1), (40, [5], 1), (41, [7], 1)]
     expected += [(30, 3, 30, True), (30, 3, 30, True), (31, 3, 30, False), (32, 3, 30, False)]
     expected += [(40, 1, 40, True), (41, 1, 40, False)]
+    # The cosine of these two is exactly 49 / 50.
+    rows += [(50, [1, 0, 0, 0], 3), (51, [49, 7, 7, 1], 3)]
+    expected += [(50, 1, 50, True), (51, 1, 50, False)]
     assert_same_rows(group_near_embeddings(frame(spark, SCHEMA, rows)), expected)
 
 
