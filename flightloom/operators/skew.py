@@ -6,8 +6,9 @@ Nothing here changes a result. Counts and size estimates only decide how the wor
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,10 +60,11 @@ def clustered(rows: DataFrame, *order: Column | str, tasks: int | None = None) -
 
 @dataclass(frozen=True)
 class HotKeys:
-    """For the hash of each hot key of a join, into how many parts to split either side."""
+    """For the hash of each hot key of a join, its share of the work and the parts of each side."""
 
-    row_parts: dict[int, int]
-    lookup_parts: dict[int, int]
+    shares: dict[int, float] = field(default_factory=dict)
+    row_parts: dict[int, int] = field(default_factory=dict)
+    lookup_parts: dict[int, int] = field(default_factory=dict)
 
 
 def hot_keys(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> dict[str, HotKeys]:
@@ -73,7 +75,7 @@ def hot_keys(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> dict[str, Hot
     one part's share of its join. That bounds the number of hot keys by the number of parts, so all
     of them are split.
     """
-    plans = {column: HotKeys({}, {}) for column in lookups}
+    plans = {column: HotKeys() for column in lookups}
     shuffled = [column for column, lookup in lookups.items() if not fits_broadcast(lookup)]
     if not shuffled:
         return plans
@@ -89,13 +91,18 @@ def hot_keys(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> dict[str, Hot
     join, work = F.col("join"), F.expr("rows + lookups + rows * lookups")
     per_join = F.array(*(F.sum(F.when(join == number, work)) for number in range(len(keys))))
     parts = PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    per_part = F.greatest(F.get(counts.agg(per_join).scalar(), join) / parts, F.lit(MIN_PART_ROWS))
-    hot = counts.withColumn("parts", F.ceil(work / per_part)).where("parts > 1")
-
-    for number, key, row_count, lookup_count, wanted in hot.collect():
+    total, least = F.col("total"), F.lit(MIN_PART_ROWS)
+    hot = (
+        counts.withColumn("total", F.get(counts.agg(per_join).scalar(), join))
+        .withColumn("parts", F.ceil(work / F.greatest(total / parts, least)))
+        .where("parts > 1")
+        .select(*counts.columns, "parts", work / total)
+    )
+    for number, key, row_count, lookup_count, wanted, share in hot.collect():
         # Splitting in proportion to the sides' sizes repeats the fewest rows.
         balanced = round((wanted * row_count / max(lookup_count, 1)) ** 0.5)
         plan = plans[shuffled[number]]
+        plan.shares[key] = share
         plan.row_parts[key] = min(max(balanced, 1), wanted)
         plan.lookup_parts[key] = -(-wanted // plan.row_parts[key])
     return plans
@@ -157,3 +164,33 @@ def spread_join(
 def many_to_many_join(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
     """An inner ``spread_join`` that first finds its ``hot_keys``."""
     return spread_join(rows, lookup, on, hot=hot_keys(rows, {on: lookup})[on])
+
+
+def clustered_join(rows: DataFrame, lookup: DataFrame, on: str, key: str) -> DataFrame:
+    """A ``many_to_many_join``, ``clustered`` by the ``key`` that numbers the lookup's rows from 1.
+
+    Finding range bounds by sampling would run a shuffled join twice. But its counts already tell
+    them: hot keys take their share of all partitions, and the other keys equal shares of the rest.
+    """
+    if fits_broadcast(lookup):
+        return clustered(spread_join(rows, lookup, on), key)
+    hot = hot_keys(rows, {on: lookup})[on]
+    number, hashed = F.col(key), F.xxhash64(on)
+    hot_row = F.when(hashed.isin(list(hot.shares)), F.struct(number, hashed))
+    size, hot_rows = lookup.agg(F.count("*"), F.collect_list(hot_row)).first()
+    namesakes = Counter(key_hash for _, key_hash in hot_rows)
+    pairs = "".join(f", struct({n}L, {hot.shares[h] / namesakes[h]}D)" for n, h in hot_rows)
+    usual_share = (1 - sum(hot.shares[key_hash] for key_hash in namesakes)) / max(size, 1)
+
+    def share_up_to(last: Column) -> Column:
+        earlier = F.filter(F.expr(f"array(struct(0L, 0D){pairs})"), lambda pair: pair.col1 <= last)
+        return F.aggregate(earlier, last * usual_share, lambda total, pair: total + pair.col2)
+
+    ranges = lookup.withColumns({"_from": share_up_to(number - 1), "_to": share_up_to(number)})
+    joined = spread_join(rows, ranges, on, hot=hot)
+    within = F.pmod(salt(joined), 2**20) / 2**20
+    place = F.col("_from") + within * (F.col("_to") - F.col("_from"))
+    tasks = shuffle_partitions(rows.sparkSession)
+    task = F.least((place * tasks).cast("int"), F.lit(tasks - 1))
+    dealt = joined.withColumn("_task", task).drop("_from", "_to").repartitionById(tasks, "_task")
+    return dealt.drop("_task").sortWithinPartitions(key)

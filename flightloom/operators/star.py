@@ -19,7 +19,7 @@ from flightloom.operators.cleanse import CleanFeeds, stored_columns
 from flightloom.operators.crew import crew_fact_counts
 from flightloom.operators.frames import union_all
 from flightloom.operators.keys import number_rows
-from flightloom.operators.skew import across_cores, hot_keys, spread_join
+from flightloom.operators.skew import across_cores, clustered, clustered_join, hot_keys, spread_join
 from flightloom.schema import DEFAULT_CALENDAR, DIM_CREW, DIM_FLIGHT, Calendar, Dimension, Fact
 from flightloom.session import concurrently
 from flightloom.sources.tables import Tables
@@ -150,8 +150,16 @@ class Star:
         rows = self._clean(fact.feed, *fact.feed_columns)
         return link_facts(fact, rows, dimensions, self._calendar)
 
+    def _laid_out(self, fact: Fact) -> DataFrame:
+        if fact is schema.DISRUPTIONS:
+            values = _fact_values(fact, self._clean(fact.feed, *fact.feed_columns), self._calendar)
+            linked = clustered_join(values, self.keys(DIM_FLIGHT), "flight_id", fact.cluster_by)
+            return linked.select(*fact.columns)
+        rows = self.facts(fact).select(*fact.columns)
+        return clustered(rows, fact.cluster_by) if fact.cluster_by else rows
+
     def table(self, name: str) -> DataFrame:
-        """A curated table as it is stored."""
+        """A curated table with the columns and in the order in which it is stored."""
         match name:
             case schema.DIM_AIRPORT:
                 flights = self._clean(FLIGHTS, *_ROUTE)
@@ -164,7 +172,7 @@ class Star:
                 flights = self._clean(FLIGHTS, "flight_id")
                 return crew_fact_counts(self._clean(CREW), flights, self._keyed[DIM_CREW])
         if fact := schema.FACTS.get(name):
-            return self.facts(fact).select(*fact.columns)
+            return self._laid_out(fact)
         dimension = schema.KEYED_DIMENSIONS[name]
         return self._keyed[dimension].select(*dimension.columns)
 

@@ -38,13 +38,8 @@ def build_star(
     """
     with job_scratch(curated.spark), curated.commit() as commit:
         star = Star(curated.spark, staged or clean_feeds(raw, current_year), tables, calendar)
-
-        def store(name: str) -> None:
-            fact = schema.FACTS.get(name)
-            commit.replace(name, star.table(name), fact and fact.cluster_by)
-
         commit.tables.clear()
-        concurrently(curated.spark, store, tables)
+        concurrently(curated.spark, lambda name: commit.replace(name, star.table(name)), tables)
         commit.notes = {
             "built_in": commit.number,
             "raw_commit": raw.loads.number,

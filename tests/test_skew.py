@@ -10,7 +10,7 @@ from flightloom.operators import cleanse
 from flightloom.operators.crew import distinct_flights, flights_handled
 from flightloom.operators.frames import repeat_rows
 from flightloom.operators.keys import number_rows
-from flightloom.operators.skew import hot_keys, spread_join
+from flightloom.operators.skew import clustered_join, hot_keys, spread_join
 from flightloom.operators.star import link_facts
 from flightloom.schema import CLEARANCES, DIM_AIRCRAFT, DIM_FLIGHT, OPERATIONS
 from flightloom.session import session_settings
@@ -130,15 +130,21 @@ def test_keys_have_no_gaps_and_copies_do_not_pile_up(spark, order_by):
     assert max(size for _, size in files) < (ROWS - 6000) / 4
 
 
-def test_clustered_files_share_at_most_a_boundary_key(spark, store):
+@pytest.mark.parametrize("bounds", ["sampled", "counted"])
+def test_clustered_files_share_at_most_a_boundary_key(spark, store, bounds):
+    rows = skewed(spark, "9000").withColumnRenamed("key", "name")
+    lookup = spark.range(ROWS + 10_000).selectExpr("id + 1 AS key", f"id % {ROWS} AS name")
     with store.commit() as commit:
-        commit.replace("facts", skewed(spark), cluster_by="key")
+        if bounds == "sampled":
+            commit.replace("facts", rows.join(lookup, "name"), cluster_by="key")
+        else:
+            commit.replace("facts", clustered_join(rows, lookup, "name", "key"))
     stored = store.read("facts")
     files = stored.groupBy(F.input_file_name()).agg(F.min("key"), F.max("key"), F.count("*"))
     ranges = sorted(file[1:] for file in files.collect())
-    assert len(ranges) == 8 and max(size for _, _, size in ranges) < ROWS / 4
+    assert len(ranges) == 8 and max(size for _, _, size in ranges) < stored.count() / 4
     assert all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
-    assert_same_rows(stored, skewed(spark))
+    assert_same_rows(stored, rows.join(lookup, "name"))
 
 
 def test_of_many_copies_of_a_flight_exactly_one_is_not_rejected(spark):
