@@ -65,7 +65,6 @@ _DENIALS = """
 -  source             (?:not|never|no longer) (?:an? )?open source
 -  compatible         (?:[al]?gpl|mit|bsd|apache) compatible
 -  incompatible       incompatible with (?:the )?(?:gnu )?[al]?gpl
--  driver,drivers     drivers? (?:s )?LICENCE
 """
 
 _IDENTIFIERS = """

@@ -71,7 +71,7 @@ class QualityRules:
     level: int = 3
 
 
-class _Judge:
+class _Assessor:
     """Applies the rules to one text after another."""
 
     def __init__(self, rules: QualityRules):
@@ -161,8 +161,8 @@ def _repeated_words(words: list[bytes]) -> int:
 def _measures(rules: QualityRules) -> Column:
     @F.arrow_udf(_MEASURES_DDL)
     def measure_quality(texts: pa.Array) -> pa.Array:
-        judge = _Judge(rules)
-        return pa.array([judge.measure(text.as_py()) for text in texts], _MEASURES)
+        assessor = _Assessor(rules)
+        return pa.array([assessor.measure(text.as_py()) for text in texts], _MEASURES)
 
     return measure_quality(text_bytes())
 

@@ -121,7 +121,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether ``URL_RULES`` allow or block every page, directly or through an alias."""
     pages = read_corpus(spark, data_dir, "pages")
-    return urls.judge_urls(pages, urls.rule_table(spark, URL_RULES))
+    return urls.decide_urls(pages, urls.rule_table(spark, URL_RULES))
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ class RunLengthIndex:
     @classmethod
     def build(cls, data: np.ndarray, offsets: np.ndarray) -> RunLengthIndex:
         """Index the byte segments ``data[offsets[i]:offsets[i + 1]]``."""
-        # Numbering only the bytes that occur lets the first round of sorting see more of them.
+        # Numbering only the bytes that occur lets the first pass of sorting see more of them.
         alphabet = np.cumsum(np.bincount(data) > 0, dtype=np.uint16)
         symbols = np.insert(alphabet[data], offsets[1:], _TERMINATOR)
         if len(symbols) > MAX_SYMBOLS:

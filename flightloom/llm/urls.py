@@ -138,7 +138,9 @@ def _address(url: Column) -> list[Column]:
     return [url_host(url).alias("host"), url_path(url).alias("path")]
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def decide_urls(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+) -> DataFrame:
     """Allow or block each of ``pages`` (``page_id``, ``url``, ``html``) by a ``rule_table``.
 
     Addresses are aliases if they have the same ``normal_url``, or are connected by ``alias_links``

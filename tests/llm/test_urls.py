@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightloom.llm.queries import URL_RULES
-from flightloom.llm.urls import alias_links, judge_urls, normal_url, rule_table
+from flightloom.llm.urls import alias_links, decide_urls, normal_url, rule_table
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, frame
 
@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, frame
 def judged(spark, pages, rules=URL_RULES, redirects=()):
     rows = with_clashing_columns(frame(spark, "page_id bigint, url string, html string", pages))
     moves = frame(spark, "url string, target string", list(redirects))
-    return judge_urls(rows, rule_table(spark, rules), moves)
+    return decide_urls(rows, rule_table(spark, rules), moves)
 
 
 def canonical(url):
