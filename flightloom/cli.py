@@ -21,6 +21,7 @@ from flightloom.plans.dashboard import overview_tiles, refresh_dashboard
 from flightloom.plans.diagnose import REPORTS
 from flightloom.plans.enrich import LanguageModel, enrich
 from flightloom.plans.publish import inventory, publish
+from flightloom.plans.staging import flight_versions, store_history
 from flightloom.plans.warehouse import Warehouse
 from flightloom.queries.context import STAGED_TABLES
 from flightloom.queries.registry import QUERIES, purpose
@@ -99,6 +100,13 @@ def _reshred(spark: SparkSession, args: Namespace) -> None:
     load.reshred(_warehouse(spark, args).raw, _JSON_FEEDS[args.feed])
 
 
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Store every version of each flight with the period in which it was in force."""
+    warehouse = _warehouse(spark, args)
+    store_history(warehouse.schedule_history, flight_versions(warehouse.raw_feeds()))
+    Catalog.register(warehouse)
+
+
 def _check(spark: SparkSession, args: Namespace) -> int:
     """Run the grain and orphan checks. The exit code is 1 if either finds rows."""
     report = check_star(_warehouse(spark, args))
@@ -208,6 +216,7 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("path", help="a file, or for CSV also a folder or a pattern")
 
     command(_reshred, located).add_argument("feed", choices=_JSON_FEEDS)
+    command(_history, located)
     command(_check, located)
     command(_unused, located)
     command(_diagnose, located, written).add_argument("report", choices=REPORTS)

@@ -16,7 +16,7 @@ from flightloom.functions.clock import MICROSECOND, month_start
 from flightloom.operators.frames import union_all
 from flightloom.operators.masking import TRUSTED_ROLES, mask, once_per_role
 from flightloom.operators.skew import spread_join
-from flightloom.operators.timeline import covered_time
+from flightloom.operators.timeline import covered_time, running
 
 CREW_SHOWN = 20
 
@@ -96,3 +96,17 @@ def duty_hours(crew: DataFrame) -> DataFrame:
             (F.sum("covered") / (timedelta(hours=1) // MICROSECOND)).alias("duty_hours"),
         )
     )
+
+
+def double_bookings(crew: DataFrame) -> DataFrame:
+    """The duties that start while their person is still ``busy_until`` an earlier one ends."""
+    start, end = "duty_start_ts", "duty_end_ts"
+    columns = ["assignment_id", "crew_id", "flight_id", start, end]
+    duties = crew.dropna(subset="crew_id").select(*columns)
+    starts = duties.groupBy("crew_id", start).agg(F.max(end).alias("end"))
+    clashes = (
+        running(starts, ["crew_id"], start, {"end": F.max}, include_current=False)
+        .where(F.col("running_end") > F.col(start))
+        .select("crew_id", start, F.col("running_end").alias("busy_until"))
+    )
+    return spread_join(duties, clashes, ["crew_id", start]).select(*columns, "busy_until")

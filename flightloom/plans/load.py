@@ -20,7 +20,7 @@ from flightloom.session import concurrently, session_settings
 from flightloom.sources import csv_files, json_files
 from flightloom.sources.json_exports import MalformedExport, export_parts
 from flightloom.sources.scratch import job_scratch, materialize
-from flightloom.sources.store import Commit, Store
+from flightloom.sources.store import Commit, Snapshot, Store
 
 CSV = "csv"
 JSON = "json"
@@ -268,6 +268,12 @@ def landed_documents(raw: Store) -> DataFrame:
     return union_all(tables).select("file_name", "feed", "position", "src")
 
 
+def arrival_times(raw: Snapshot) -> DataFrame:
+    """The ``arrived_ts`` of each loaded ``file_name``."""
+    loaded = raw.read(HISTORY, _HISTORY_SCHEMA).where(F.col("status") == LOADED)
+    return loaded.select("file_name", "arrived_ts")
+
+
 def load_report(raw: Store, kind: str) -> DataFrame:
     """The outcome of the latest attempt at each ``CSV`` or ``JSON`` file."""
     outcome = F.struct("feed", "status", "rows_parsed", "bad_rows", "rows_loaded")

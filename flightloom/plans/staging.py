@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 
 from flightloom.feeds import FEEDS, FLIGHTS, Feed
 from flightloom.operators import audit, cleanse, periods
-from flightloom.plans.warehouse import Warehouse
+from flightloom.operators.frames import union_all
+from flightloom.operators.skew import spread_join
+from flightloom.plans.load import arrival_times
+from flightloom.plans.warehouse import RawFeeds, Warehouse
 from flightloom.schema import AUDIT_TABLE, SCHEDULE_HISTORY
 from flightloom.session import concurrently
 from flightloom.sources.scratch import materialize
 from flightloom.sources.store import Store
-from flightloom.sources.tables import FeedRows
+from flightloom.sources.tables import FeedRows, read_table
 
 
 def build_staging(
@@ -64,6 +67,15 @@ def append_audit(log: Store, raw_flights: DataFrame, load_ts: datetime) -> None:
         commit.append(AUDIT_TABLE, audit.audit_flights(raw_flights, load_ts))
 
 
+def flight_versions(raw: RawFeeds) -> DataFrame:
+    """All raw flights with the ``arrived_ts`` of their file. History and backfills have none."""
+    loaded = raw.loads.read(FLIGHTS.table, f"file_name string, {FLIGHTS.schema}")
+    parts = [spread_join(loaded, arrival_times(raw.loads), "file_name", "left")]
+    if data_dir := raw.history.get(FLIGHTS.table):
+        parts.append(read_table(loaded.sparkSession, data_dir, FLIGHTS.table))
+    return union_all(parts)
+
+
 def store_history(target: Store, versions: DataFrame) -> DataFrame:
     """Replace the schedule history with that of raw flight rows and their ``arrived_ts``.
 

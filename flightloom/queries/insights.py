@@ -30,6 +30,11 @@ def crew_duty_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return crew.duty_hours(cleansed(spark, data_dir)(CREW))
 
 
+def crew_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The duties that start before an earlier duty of the same person has ended."""
+    return crew.double_bookings(cleansed(spark, data_dir)(CREW))
+
+
 def alert_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and why estimated delays exceed the alerts' service-level thresholds."""
     return insights.alert_sla_breaches(cleansed(spark, data_dir)(ALERTS))

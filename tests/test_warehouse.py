@@ -171,6 +171,13 @@ def test_merging_the_same_files_again_changes_nothing(spark, warehouse, messy_di
     assert_same_rows(second, first.withColumn("change", F.lit("UNCHANGED")))
 
 
+def test_schedule_history_of_a_stored_warehouse(spark, warehouse, messy_dir):
+    load_csv(warehouse.raw, read_table(spark, messy_dir, STAGED_CSV))
+    assert main(["history", warehouse.root]) == main(["history", warehouse.root]) == 0
+    history = spark.table("stg.flight_schedule_history")
+    assert_matches_definition(history, messy_dir, "flight_schedule_history")
+
+
 def test_views_by_name_follow_the_tables(spark, warehouse, messy_dir):
     catalog = Catalog.register(warehouse)
     for name in (*(f"curated.{view}" for view in KPI_VIEWS), "stg.rejected_flights"):

@@ -152,7 +152,7 @@ def test_query(spark, example_dir, name):
 
 
 def test_dashboard_has_eighteen_result_sets_that_a_refresh_replaces(spark, example_dir):
-    target = Warehouse.scratch(spark).dashboard
+    target = Warehouse.scratch(spark).dashboard()
     with target.commit() as commit:
         commit.replace("average_delay", spark.range(3))
     dashboard = refresh_dashboard(
