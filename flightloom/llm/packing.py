@@ -42,7 +42,7 @@ def cut_pieces(
         if "encoder" not in shared.value:
             shared.value["encoder"] = TextEncoder(shared.value["file"])
         encoder = shared.value["encoder"]
-        for batch in text_batches(batches, 2**22):
+        for batch in text_batches(batches, 5 * 2**20):
             ids, offsets = encoder.encode(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
             rows, pieces = expand(-(-sizes // capacity))
@@ -56,6 +56,7 @@ def cut_pieces(
                     "ids": binary_array(ids, 4 * offsets_of(lengths)),
                 }
             )
+        pa.default_memory_pool().release_unused()
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     texts = docs.select(doc_id(), F.make_valid_utf8("text").alias("text"))

@@ -16,6 +16,8 @@ _STEP_SETTINGS = {
     # A step's result is stored, so nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Python workers live outside the executor's heap, so their batches are kept small.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Steps join stored tables, and rely on Spark to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

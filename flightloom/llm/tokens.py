@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from flightloom.llm.batches import flat_bytes, offsets_of
 
-MAX_REMEMBERED_WORDS = 750_000
+MAX_REMEMBERED_WORDS = 400_000
 
 _TEXTS_AT_ONCE = 1024
 
@@ -72,22 +72,20 @@ class WordEncoder:
         return next(encode_each(self._tokenizer, [word]))
 
 
-class _WordIds(dict):
-    """The ids of each word, as bytes, of which the first ``MAX_REMEMBERED_WORDS`` are kept."""
+class _WordIds:
+    """The ids of words, as bytes. The first ``MAX_REMEMBERED_WORDS`` are encoded only once."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._encode = WordEncoder(tokenizer)
-
-    def __missing__(self, word: str) -> bytes:
-        ids = array("I", self._encode(word)).tobytes()
-        if len(self) < MAX_REMEMBERED_WORDS:
-            self[word] = ids
-        return ids
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def of(self, words: pa.Array) -> pa.Array:
-        coded = words.dictionary_encode()
-        distinct = map(self.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False))
-        return pa.array(distinct, pa.binary()).take(coded.indices)
+        known = len(self._words)
+        coded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
+        new = (array("I", self._encode(w)).tobytes() for w in coded.dictionary[known:].to_pylist())
+        ids = pa.concat_arrays([self._ids, pa.array(new, pa.binary())])
+        self._words, self._ids = coded.dictionary[:MAX_REMEMBERED_WORDS], ids[:MAX_REMEMBERED_WORDS]
+        return ids.take(coded.indices[known:])
 
 
 class TextEncoder:
@@ -99,7 +97,7 @@ class TextEncoder:
 
     def __init__(self, definition: str):
         self._tokenizer = load_tokenizer(definition)
-        self._words = _WordIds(self._tokenizer)
+        self._stems, self._marks = _WordIds(self._tokenizer), _WordIds(self._tokenizer)
         by_word, _ = self._encode_words(pa.array([_PROBE]))
         self._by_word = [by_word.tolist()] == list(encode_each(self._tokenizer, [_PROBE]))
 
@@ -112,7 +110,7 @@ class TextEncoder:
         is_plain = pc.match_substring_regex(trimmed, f"^[{LATIN_LETTERS}]+$")
         stems = pc.if_else(is_plain, pc.utf8_lower(trimmed), forms)
         marks = pc.if_else(is_plain, pc.utf8_ltrim(forms, LATIN_LETTERS), "")
-        ids = pc.binary_join_element_wise(self._words.of(stems), self._words.of(marks), b"")
+        ids = pc.binary_join_element_wise(self._stems.of(stems), self._marks.of(marks), b"")
         data, word_offsets = flat_bytes(ids.cast(pa.large_binary()).take(coded.indices))
         return data.view(np.uint32), word_offsets[offsets_of(words.value_lengths().to_numpy())] // 4
 
