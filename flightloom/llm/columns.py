@@ -21,9 +21,11 @@ def doc_id() -> Column:
 def document_key() -> Column:
     """A key that is never null and tells apart different texts which share a ``doc_id``.
 
-    Keys sort by id, with null ids last.
+    Keys sort by id, with null ids last. Their type is that of a stored key, as a join would
+    otherwise cast them and so hide how its result is partitioned.
     """
-    return F.struct(doc_id().isNull().alias("unnamed"), doc_id(), F.hash("text").alias("checksum"))
+    key = F.struct(doc_id().isNull(), doc_id(), F.hash("text"))
+    return key.cast("struct<unnamed: boolean, doc_id: long, checksum: int>")
 
 
 def ascii_lower(text: Column) -> Column:

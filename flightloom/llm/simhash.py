@@ -139,5 +139,5 @@ def drop_near_duplicates(
         winners = keep(groups.select(F.col("first").alias("key")).distinct())
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    kept = rows.join(winners, "key", "left_semi").withColumn("copy", copy).where("copy = 1")
+    kept = rows.join(winners, "key").withColumn("copy", copy).where("copy = 1")
     return kept.select("row.*")
