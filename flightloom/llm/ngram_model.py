@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.llm.batches import offsets_of, run_starts, text_batches
+from flightloom.llm.batches import binary_array, flat_bytes, offsets_of, run_starts, text_batches
 from flightloom.llm.columns import doc_id, text_bytes
 from flightloom.llm.frequent import commonest
 from flightloom.llm.steps import stored_steps
@@ -116,16 +116,16 @@ def _add_up(context: np.ndarray, suffix: np.ndarray, count: np.ndarray) -> dict[
     starts = run_starts(hashes[order])
     columns = {"ngram": hashes, "context": context, "suffix": suffix}
     distinct = {name: values[order[starts]] for name, values in columns.items()}
-    return distinct | {"count": np.add.reduceat(count[order], starts)}
+    return distinct | {"count": np.add.reduceat(count[order], starts, dtype=np.int64)}
 
 
 def _count(texts: DataFrame, length: int, wave: _Wave, shards: int, discount: int) -> DataFrame:
     """The positive discounted ``count`` of each ``ngram`` of one length, with its two parts.
 
     Counts are summed before the shuffle, so a hot n-gram weighs no more than once per batch. They
-    travel as one row of arrays per shard, which costs a fraction of a row per n-gram.
+    travel as one row of packed arrays per shard, which costs a fraction of a row per n-gram.
     """
-    carried = "context", "suffix", "count"
+    carried = {"context": np.dtype("<i8"), "suffix": np.dtype("<i8"), "count": np.dtype("<i4")}
 
     def count_batches(batches):
         for _, words in _words(batches):
@@ -134,16 +134,20 @@ def _count(texts: DataFrame, length: int, wave: _Wave, shards: int, discount: in
             sums = _add_up(context[chosen], suffix[chosen], np.ones(len(chosen), np.int64))
             shard = ((sums["ngram"] >> 40) + 2**23) * shards >> 24
             starts = run_starts(shard)
-            offsets = np.append(starts, len(shard)).astype(np.int32)
-            arrays = {name: pa.ListArray.from_arrays(offsets, sums[name]) for name in carried}
+            offsets = np.append(starts, len(shard))
+            arrays = {
+                name: binary_array(sums[name].astype(kind), offsets * kind.itemsize)
+                for name, kind in carried.items()
+            }
             yield pa.record_batch({"shard": shard[starts].astype(np.int32), **arrays})
 
     def merge_shard(parts: pa.Table) -> pa.Table:
-        sums = _add_up(*(parts[name].combine_chunks().flatten().to_numpy() for name in carried))
+        packed = (flat_bytes(parts[name].combine_chunks())[0] for name in carried)
+        sums = _add_up(*(data.view(kind) for data, kind in zip(packed, carried.values())))
         sums["count"] -= discount
         return pa.table(sums).filter(sums["count"] > 0)
 
-    partial = ", ".join(["shard int", *(f"{name} array<long>" for name in carried)])
+    partial = ", ".join(["shard int", *(f"{name} binary" for name in carried)])
     partial_counts = texts.select("text").mapInArrow(count_batches, partial)
     by_shard = partial_counts.repartitionById(shards, "shard").groupBy("shard")
     return by_shard.applyInArrow(merge_shard, "ngram long, context long, suffix long, count long")
