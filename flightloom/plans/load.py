@@ -18,7 +18,7 @@ from flightloom.operators.frames import labelled, union_all
 from flightloom.operators.skew import across_cores
 from flightloom.session import concurrently, session_settings
 from flightloom.sources import csv_files, json_files
-from flightloom.sources.json_exports import MalformedExport, export_parts
+from flightloom.sources.json_exports import PART_SETTINGS, MalformedExport, export_parts
 from flightloom.sources.scratch import job_scratch, materialize
 from flightloom.sources.store import Commit, Snapshot, Store
 
@@ -51,6 +51,9 @@ _NAME_BUCKETS = 2**16
 _TASK_BYTES = 2**19
 """Each task writes a file per feed, so smaller tasks would cost more than they save."""
 
+# With a file open for each table, a task need not hold all its rows to sort them by table.
+_LOAD_SETTINGS = json_files.PARSING_SETTINGS | {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def document_table(feed: Feed) -> str:
     """The raw table that holds a JSON feed's documents as they were delivered."""
@@ -174,7 +177,7 @@ def _loading(raw: Store, *inputs: DataFrame) -> Iterator[Commit]:
     """A commit to the raw layer. The rows of a stream's cycle come with a session of their own."""
     with ExitStack() as settings:
         for session in (raw.spark, *(rows.sparkSession for rows in inputs)):
-            settings.enter_context(session_settings(session, json_files.PARSING_SETTINGS))
+            settings.enter_context(session_settings(session, _LOAD_SETTINGS))
         with job_scratch(raw.spark), raw.commit() as commit:
             yield commit
 
@@ -239,7 +242,7 @@ def load_export(raw: Store, path: str, feed: Feed) -> bool:
         commit.append(HISTORY, _history_entries(labelled(outcome, format=JSON), commit.number))
 
     try:
-        with _loading(raw) as commit:
+        with session_settings(raw.spark, PART_SETTINGS), _loading(raw) as commit:
             parts = json_files.split_documents(export_parts(raw.spark, path).withColumns(about))
             documents = parts.withColumn("position", F.expr("position + before"))
             outcome = _load_documents(commit, documents)

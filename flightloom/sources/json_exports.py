@@ -22,6 +22,9 @@ from flightloom.sources.scratch import materialize
 PART_BYTES = 2**20
 """About how large each of the small arrays is."""
 
+PART_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "32"}
+"""For jobs that read the small arrays, of which a scan would otherwise hold thousands at once."""
+
 # Spark splits the file after this character. It ends every document, whatever the layout, and in
 # valid JSON it is never part of an escape or of a longer character.
 _RECORD_END = b"}"
