@@ -24,6 +24,9 @@ MIN_PART_ROWS = 100
 MIN_TASK_BYTES = 128 * 1024
 """The least stored input that is worth a task of its own, if each row takes some parsing."""
 
+BLOCK_ROWS = 512
+"""So many neighbouring rows of a file look up their keys together."""
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
@@ -166,6 +169,34 @@ def many_to_many_join(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
     return spread_join(rows, lookup, on, hot=hot_keys(rows, {on: lookup})[on])
 
 
+def block_join(stored: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """Inner-join a Parquet scan whose neighbouring rows share few keys with some lookups.
+
+    Each lookup holds the unique key that it is filed under, and one value. Only the distinct keys
+    of each block of rows travel to a lookup, and come back as one small map. So the rows are never
+    sorted, and are shuffled at most once, in equal blocks that stay together and compress well.
+    """
+    # Blocks that happen to share a number merely share a map.
+    file = "shiftleft(BIGINT(hash(_metadata.file_name)), 31)"
+    blocks = stored.selectExpr("*", f"{file} + _metadata.row_index DIV {BLOCK_ROWS} AS _block")
+    rows = blocks
+    for key, lookup in lookups.items():
+        if fits_broadcast(lookup):
+            rows = spread_join(rows, lookup, key)
+            continue
+        (value,) = lookup.drop(key).columns
+        found = spread_join(blocks.select("_block", key).distinct(), lookup, key)
+        entries = F.map_from_entries(F.collect_list(F.struct(key, value))).alias("_found")
+        maps = found.repartition("_block").groupBy("_block").agg(entries)
+        rows = (
+            rows.join(maps.hint("shuffle_hash"), "_block")
+            .where(F.map_contains_key("_found", F.col(key)))
+            .withColumn(value, F.try_element_at("_found", key))
+            .drop("_found")
+        )
+    return rows.drop("_block")
+
+
 def clustered_join(rows: DataFrame, lookup: DataFrame, on: str, key: str) -> DataFrame:
     """A ``many_to_many_join``, ``clustered`` by the ``key`` that numbers the lookup's rows from 1.
 

@@ -19,7 +19,15 @@ from flightloom.operators.cleanse import CleanFeeds, stored_columns
 from flightloom.operators.crew import crew_fact_counts
 from flightloom.operators.frames import union_all
 from flightloom.operators.keys import number_rows
-from flightloom.operators.skew import across_cores, clustered, clustered_join, hot_keys, spread_join
+from flightloom.operators.skew import (
+    across_cores,
+    block_join,
+    clustered,
+    clustered_join,
+    fits_broadcast,
+    hot_keys,
+    spread_join,
+)
 from flightloom.schema import DEFAULT_CALENDAR, DIM_CREW, DIM_FLIGHT, Calendar, Dimension, Fact
 from flightloom.session import concurrently
 from flightloom.sources.tables import Tables
@@ -72,7 +80,11 @@ def link_facts(
     linked = across_cores(values) if fact is schema.ASSIGNMENTS else values
     lookups = {d.natural_id: table.select(d.key, d.natural_id) for d, table in dimensions.items()}
     for natural_id, hot in hot_keys(values, lookups).items():
-        linked = spread_join(linked, lookups[natural_id], natural_id, hot=hot)
+        lookup = lookups[natural_id]
+        if natural_id == DIM_CREW.natural_id and not fits_broadcast(lookup):
+            # A merge join leaves the facts of a person next to each other.
+            lookup = lookup.hint("merge")
+        linked = spread_join(linked, lookup, natural_id, hot=hot)
     declared = (f"CAST({field.name} AS {field.type}) AS {field.name}" for field in fact.fields)
     return linked.selectExpr(*declared, *fact.natural_ids)
 
@@ -83,11 +95,18 @@ def with_flight_id(facts: DataFrame, dim_flight: DataFrame) -> DataFrame:
 
 
 def with_natural_ids(fact: Fact, star: Tables) -> DataFrame:
-    """A stored fact, followed by the id that each of its keys stands for."""
+    """A stored fact, followed by the id that each of its keys stands for.
+
+    The m * n crew facts of a person lie together and hold only m + n keys, so those are looked up
+    block by block.
+    """
     rows = star(fact.name)
-    for dimension in fact.dimensions:
-        ids = star(dimension.name).select(dimension.key, dimension.natural_id)
-        rows = spread_join(rows, ids, dimension.key)
+    lookups = {d.key: star(d.name).select(d.key, d.natural_id) for d in fact.dimensions}
+    if fact is schema.ASSIGNMENTS:
+        rows = block_join(rows, lookups)
+    else:
+        for key, ids in lookups.items():
+            rows = spread_join(rows, ids, key)
     return rows.select(*fact.columns, *fact.natural_ids)
 
 

@@ -10,9 +10,9 @@ from flightloom.operators import cleanse
 from flightloom.operators.crew import distinct_flights, flights_handled
 from flightloom.operators.frames import repeat_rows
 from flightloom.operators.keys import number_rows
-from flightloom.operators.skew import clustered_join, hot_keys, spread_join
-from flightloom.operators.star import link_facts
-from flightloom.schema import CLEARANCES, DIM_AIRCRAFT, DIM_FLIGHT, OPERATIONS
+from flightloom.operators.skew import block_join, clustered_join, hot_keys, spread_join
+from flightloom.operators.star import link_facts, with_natural_ids
+from flightloom.schema import ASSIGNMENTS, CLEARANCES, DIM_AIRCRAFT, DIM_FLIGHT, OPERATIONS
 from flightloom.session import session_settings
 from tests.support import assert_same_rows, at, frame, table_of
 
@@ -167,3 +167,44 @@ def test_crew_workload_does_not_form_the_pairs_of_a_hot_person(spark):
     dim_crew = spark.range(assignments).selectExpr("id AS crew_key", "'CR1' AS crew_id")
     per_key = distinct_flights(crew, flights, dim_crew).groupBy("distinct_flights").count()
     assert_same_rows(per_key, [(100_000, assignments)])
+
+
+def shuffled_rows(plan) -> list[int]:
+    """How many rows each shuffle of an executed plan carried."""
+    children = (plan.children().apply(number) for number in range(plan.children().size()))
+    counts = [count for child in children for count in shuffled_rows(child)]
+    if plan.nodeName() == "Exchange":
+        counts.append(plan.metrics().apply("shuffleRecordsWritten").value())
+    return counts
+
+
+def test_stored_crew_facts_are_shuffled_only_once_to_get_their_ids(spark, store):
+    duties = spark.range(1600).selectExpr(
+        "id AS flight_key",
+        "STRING(id) AS flight_id",
+        "id + 1 AS crew_key",
+        "STRING(id % 80) AS crew_id",
+        "TIMESTAMP_NTZ '2025-01-01 08:00' AS duty_start_ts",
+        "TIMESTAMP_NTZ '2025-01-01 09:00' AS duty_end_ts",
+    )
+    facts = link_facts(ASSIGNMENTS, duties, dict.fromkeys(ASSIGNMENTS.dimensions, duties))
+    with store.commit() as commit:
+        commit.replace(ASSIGNMENTS.name, facts.select(*ASSIGNMENTS.columns))
+        for dimension in ASSIGNMENTS.dimensions:
+            commit.replace(dimension.name, duties)
+    resolved = with_natural_ids(ASSIGNMENTS, store.read)
+    assert_same_rows(resolved, facts)
+    *others, largest = sorted(shuffled_rows(resolved._jdf.queryExecution().executedPlan()))
+    assert largest == 80 * 20 * 20 and max(others) < largest / 4
+
+
+@pytest.mark.parametrize("threshold", ["-1", "1k", "10m"])
+def test_block_join_equals_plain_joins(spark, store, threshold):
+    with store.commit() as commit:
+        commit.replace("rows", skewed(spark, "NULL").selectExpr("key DIV 9 AS a", "id % 7 AS b"))
+    rows = store.read("rows")
+    few = spark.range(5).selectExpr("id AS b", "nullif(id, 2) AS value")
+    many = spark.range(2000).selectExpr("id AS a", "STRING(id) AS name")
+    expected = rows.join(few, "b").join(many, "a")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert_same_rows(block_join(rows, {"b": few, "a": many}).select(expected.columns), expected)
