@@ -19,8 +19,12 @@ from flightloom.feeds import JSON_FEEDS, Feed, Field
 from flightloom.functions.choices import by_feed
 from flightloom.functions.parsing import json_keys, json_value
 
-# JSON allows a key twice, and the last one wins. Spark refuses such documents by default.
-PARSING_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+PARSING_SETTINGS = {
+    # JSON allows a key twice, and the last one wins. Spark refuses such documents by default.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Each row is a whole file, and a Python worker needs several times the size of its batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 WHOLE_DOCUMENT = "$"
 """Stands among a document's unreadable keys if it is too large or too deep for Spark to parse."""
