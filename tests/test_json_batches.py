@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flightloom.feeds import EVENTS
 from flightloom.plans.load import load_files
+from flightloom.queries import loading
 from flightloom.queries.context import staged_deliveries
 from flightloom.sources.tables import STAGED_JSON
 from tests.support import assert_same_rows, at, write_data_dir
@@ -48,3 +49,9 @@ def test_loading_all_deliveries(spark, store, long_files_dir, files_in_small_bat
     load_files(store, staged_deliveries(spark, long_files_dir))
     assert_same_rows(store.read(EVENTS.table).select("event_id"), zip(map(str, range(FILES))))
     assert files_in_small_batches.value == FILES
+
+
+def test_loading_event_files(spark, long_files_dir, files_in_small_batches):
+    events = loading.load_event_files(spark, long_files_dir)
+    assert_same_rows(events.select("event_id", "tags"), [(str(n), "a") for n in range(FILES)])
+    assert files_in_small_batches.value == FILES
