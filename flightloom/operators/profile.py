@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.feeds import FEEDS, Feed
 from flightloom.functions.text import tidy
 from flightloom.operators.frames import totals, union_all
+from flightloom.session import bytes_setting, estimated_bytes, session_settings, shuffle_partitions
+from flightloom.sources.scratch import materialize
 from flightloom.sources.tables import FeedRows
 
+TASK_BYTES = 8 * 2**20
+"""The compressed input of one task. Its distinct values take many times that in memory."""
+
+_UNKNOWN_BYTES = 2**50
+"""Spark's estimate for a source that does not know its size lies above this."""
+
 # The profiled columns, as (feed, field, name). A struct's members stand in its place.
 _COLUMNS = [
     (feed, field, name)
@@ -35,15 +45,35 @@ def _of_column(values: list) -> Column:
     return F.get(F.lit(values), "column")
 
 
+def _small_tasks(spark: SparkSession, inputs: Iterable[DataFrame]) -> dict[str, str]:
+    """Settings under which larger inputs take more tasks rather than larger ones."""
+    size = sum(size for size in map(estimated_bytes, inputs) if size < _UNKNOWN_BYTES)
+    # Shuffled values take more room than stored ones.
+    partitions = max(shuffle_partitions(spark), 2 * size // TASK_BYTES)
+    limits = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    settings = {name: str(min(bytes_setting(spark, name), TASK_BYTES)) for name in limits}
+    return settings | {"spark.sql.shuffle.partitions": str(partitions)}
+
+
 def profile_feeds(raw: FeedRows) -> DataFrame:
     """Count each raw column's values, nulls and exact distinct values.
 
     Text columns also get their blanks, their distinct values once tidied and their commonest value.
+    A task holds all distinct values that it meets, so the job runs at once, in tasks of one size.
+    """
+    feeds = {feed: raw(feed) for feed in FEEDS}
+    cells = union_all(_cells(rows, feed) for feed, rows in feeds.items())
+    with session_settings(cells.sparkSession, _small_tasks(cells.sparkSession, feeds.values())):
+        return materialize(_figures(cells), "profile")
+
+
+def _figures(cells: DataFrame) -> DataFrame:
+    """The profile of each column.
+
     Each grouping coarsens the one before, from values to their tidy forms to columns, and each is
     combined before its shuffle. So a dominant value costs one row per task.
     """
     value, n = F.col("value"), F.col("n")
-    cells = union_all(_cells(raw(feed), feed) for feed in FEEDS)
     numbers = cells.sparkSession.range(len(_COLUMNS), numPartitions=1)
     even_if_empty = numbers.selectExpr("INT(id) AS column", "0 AS n")
     per_form = (
