@@ -55,3 +55,9 @@ def test_loading_event_files(spark, long_files_dir, files_in_small_batches):
     events = loading.load_event_files(spark, long_files_dir)
     assert_same_rows(events.select("event_id", "tags"), [(str(n), "a") for n in range(FILES)])
     assert files_in_small_batches.value == FILES
+
+
+def test_shredding_events_again(spark, long_files_dir, files_in_small_batches):
+    events = loading.shred_events(spark, long_files_dir)
+    assert_same_rows(events.select("event_id", "tags"), [(str(n), "a") for n in range(FILES)])
+    assert files_in_small_batches.value == FILES
