@@ -61,3 +61,9 @@ def test_shredding_events_again(spark, long_files_dir, files_in_small_batches):
     events = loading.shred_events(spark, long_files_dir)
     assert_same_rows(events.select("event_id", "tags"), [(str(n), "a") for n in range(FILES)])
     assert files_in_small_batches.value == FILES
+
+
+def test_reporting_on_a_load(spark, long_files_dir, files_in_small_batches):
+    report = loading.json_load_report(spark, long_files_dir)
+    assert_same_rows(report, [(str(n), EVENTS.table, "LOADED", 1, 0, 1) for n in range(FILES)])
+    assert files_in_small_batches.value == FILES
