@@ -35,7 +35,7 @@ COMMON_NGRAMS = 2**19
 """The gains of at most so many of the commonest n-grams are broadcast, and not joined."""
 
 SHARD_NGRAMS = 2**21
-"""A task merges the counts of at most about so many n-grams at once."""
+"""A task merges the counts, or holds the gains, of at most about so many n-grams at once."""
 
 _BATCH_BYTES = 2**20
 _MIXER = 0x2545F4914F6CDD1D
@@ -52,7 +52,8 @@ class _Ngrams(NamedTuple):
 
 
 def _ngram_hash(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
-    mixed = context * _MIXER + suffix
+    mixed = context * _MIXER
+    mixed += suffix
     mixed ^= (mixed.view(np.uint64) >> 32).view(np.int64)
     mixed *= _MIXER
     return mixed
@@ -109,13 +110,39 @@ class _Wave:
         return F.shiftright(F.col(name).bitwiseAND(0xFFFF) * self.of, 16) == self.number
 
 
+def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Which of several equal ranges each hash lies in."""
+    return ((hashes >> 40) + 2**23) * shards >> 24
+
+
+def _shard_column(name: str, shards: int) -> Column:
+    return F.shiftright((F.shiftright(name, 40) + 2**23) * shards, 24).cast("int")
+
+
+def _sorted(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in ascending order, and where each came from.
+
+    Sorting values is much faster than ``argsort``, so each hash's place rides in its low bits. The
+    rare hashes that differ only there are put right afterwards.
+    """
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    order = hashes & ~low_bits
+    order |= np.arange(len(hashes))
+    order.sort()
+    order &= low_bits
+    ascending = hashes[order]
+    if (ascending[1:] < ascending[:-1]).any():
+        repair = np.argsort(ascending, kind="stable")
+        return ascending[repair], order[repair]
+    return ascending, order
+
+
 def _add_up(context: np.ndarray, suffix: np.ndarray, count: np.ndarray) -> dict[str, np.ndarray]:
     """Sum the counts of equal n-grams, in the order of their hashes."""
-    hashes = _ngram_hash(context, suffix)
-    order = np.argsort(hashes)
-    starts = run_starts(hashes[order])
-    columns = {"ngram": hashes, "context": context, "suffix": suffix}
-    distinct = {name: values[order[starts]] for name, values in columns.items()}
+    hashes, order = _sorted(_ngram_hash(context, suffix))
+    starts = run_starts(hashes)
+    firsts = order[starts]
+    distinct = {"ngram": hashes[starts], "context": context[firsts], "suffix": suffix[firsts]}
     return distinct | {"count": np.add.reduceat(count[order], starts, dtype=np.int64)}
 
 
@@ -132,7 +159,7 @@ def _count(texts: DataFrame, length: int, wave: _Wave, shards: int, discount: in
             _, hashes, context, suffix = _ngrams(words, length)[-1]
             chosen = np.flatnonzero(wave.holds(hashes))
             sums = _add_up(context[chosen], suffix[chosen], np.ones(len(chosen), np.int64))
-            shard = ((sums["ngram"] >> 40) + 2**23) * shards >> 24
+            shard = _shard(sums["ngram"], shards)
             starts = run_starts(shard)
             offsets = np.append(starts, len(shard))
             arrays = {
@@ -179,12 +206,11 @@ def train_backoff_model(
     log_backoff = math.log(backoff)
 
     def scored(length: int, shorter: DataFrame) -> DataFrame:
-        with stored_steps(spark) as keep:
-            parts = [_count(texts, length, _Wave(n, waves), shards, discount) for n in range(waves)]
-            counts = union_all([materialize(part, "counts") for part in parts])
-            contexts = shorter.select(F.col("ngram").alias("context"), F.col("count").alias("all"))
-            score = F.log(F.col("count") / F.col("all")).cast("float").alias("score")
-            return keep(counts.join(contexts, "context").select("ngram", "suffix", "count", score))
+        parts = [_count(texts, length, _Wave(n, waves), shards, discount) for n in range(waves)]
+        counts = union_all([materialize(part, "counts") for part in parts])
+        contexts = shorter.select(F.col("ngram").alias("context"), F.col("count").alias("all"))
+        score = F.log(F.col("count") / F.col("all")).cast("float").alias("score")
+        return counts.join(contexts, "context").select("ngram", "suffix", "count", score)
 
     def with_gain(ngrams: DataFrame, fallback: Column) -> DataFrame:
         gain = (F.col("score") - fallback - log_backoff).cast("float").alias("gain")
@@ -239,19 +265,50 @@ def _base_scores(texts: DataFrame, model: BackoffModel, common: Broadcast) -> Da
     return texts.mapInArrow(score_common_ngrams, "doc_id long, n_words long, log_score double")
 
 
-def _exploded(texts: DataFrame, order: int, wave: _Wave, common: Broadcast) -> DataFrame:
-    """One row of ``doc_id`` and ``ngram`` for each n-gram of a wave that is not a common one."""
+def _exploded(
+    texts: DataFrame, order: int, wave: _Wave, common: Broadcast, shards: int
+) -> DataFrame:
+    """One row of ``doc_id`` and ``ngram`` for each n-gram of a wave that is not a common one.
+
+    The rows are partitioned by ``shard``. They travel there as arrays and are exploded only on
+    arrival, which costs a fraction of shuffling a row per n-gram.
+    """
 
-    def explode_ngrams(batches):
+    def pack_ngrams(batches):
         common_hashes, _ = common.value
         for batch, words in _words(batches):
+            found = []
             for rows, hashes, _, _ in _ngrams(words, order):
                 chosen = np.flatnonzero(wave.holds(hashes))
                 chosen = chosen[common_hashes[_slot(hashes[chosen])] != hashes[chosen]]
-                ids = batch["doc_id"].take(rows[chosen])
-                yield pa.record_batch({"doc_id": ids, "ngram": hashes[chosen]})
+                found.append((rows[chosen], hashes[chosen]))
+            rows, hashes = map(np.concatenate, zip(*found))
+            shard = _shard(hashes, shards).astype(np.min_scalar_type(shards))
+            by_shard = np.argsort(shard, kind="stable")
+            starts = run_starts(shard[by_shard])
+            offsets = np.append(starts, len(shard)).astype(np.int32)
+            packed = {
+                "shard": shard[by_shard[starts]].astype(np.int32),
+                "doc_ids": pa.ListArray.from_arrays(offsets, batch["doc_id"].take(rows[by_shard])),
+                "ngrams": pa.ListArray.from_arrays(offsets, hashes[by_shard]),
+            }
+            yield pa.record_batch(packed)
 
-    return texts.mapInArrow(explode_ngrams, "doc_id long, ngram long")
+    return (
+        texts.mapInArrow(pack_ngrams, "shard int, doc_ids array<long>, ngrams array<long>")
+        .repartitionById(shards, "shard")
+        .select("shard", "doc_ids", F.posexplode("ngrams").alias("at", "ngram"))
+        .select("shard", F.get("doc_ids", "at").alias("doc_id"), "ngram")
+    )
+
+
+def _with_gains(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """Join n-grams with their gains, where both sides are partitioned by ``shard`` already."""
+    # Spark's fastest hash table takes keys of 64 bits in all: the shard and half of the hash.
+    half = F.shiftright(F.shiftleft("ngram", 16), 32).cast("int")
+    known = known.withColumn("half", half).withColumnRenamed("ngram", "known").hint("shuffle_hash")
+    alike = asked.withColumn("half", half).join(known, ["shard", "half"])
+    return alike.where(F.col("ngram").bitwiseXOR(F.col("known")) == 0)
 
 
 def score_documents(docs: DataFrame, model: BackoffModel, waves: int = 3) -> DataFrame:
@@ -262,14 +319,16 @@ def score_documents(docs: DataFrame, model: BackoffModel, waves: int = 3) -> Dat
     share an id, null included, are added up into one. Other columns are ignored, and no rows give
     no rows.
     """
-    texts, order = docs.select(doc_id(), text_bytes()), len(model.tables)
+    spark, texts, order = docs.sparkSession, docs.select(doc_id(), text_bytes()), len(model.tables)
     ngrams = union_all(model.tables)
-    gains, common = ngrams.select("ngram", "gain"), _common_ngrams(ngrams)
-    with stored_steps(docs.sparkSession) as keep:
+    shards = max(shuffle_partitions(spark), math.ceil(ngrams.count() / waves / SHARD_NGRAMS))
+    gains = ngrams.select(_shard_column("ngram", shards).alias("shard"), "ngram", "gain")
+    common = _common_ngrams(ngrams)
+    with stored_steps(spark) as keep:
         parts = [_base_scores(texts, model, common)]
         for wave in (_Wave(number, waves) for number in range(waves)):
-            known = gains.where(wave.holds_column("ngram"))
-            joined = _exploded(texts, order, wave, common).join(known, "ngram")
+            known = gains.where(wave.holds_column("ngram")).repartitionById(shards, "shard")
+            joined = _with_gains(_exploded(texts, order, wave, common, shards), known)
             sums = joined.groupBy("doc_id").agg(F.sum("gain").alias("log_score"))
             parts.append(materialize(sums, "gains"))
         scores = union_all(parts).groupBy("doc_id").agg(*totals("n_words", "log_score"))

@@ -2,13 +2,16 @@
 
 import math
 import random
+import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from flightloom.llm import ngram_model
 from flightloom.llm.ngram_model import score_documents, train_backoff_model
 from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.support import assert_same_rows, frame
 
 
 def words_of(text):
@@ -71,5 +74,40 @@ def test_other_documents_score_better_the_more_they_resemble_the_corpus(spark):
     assert perplexity[1] < perplexity[2] < perplexity[3]
 
 
+def test_ngrams_are_exploded_only_after_their_shuffle(spark, monkeypatch, capsys):
+    store = ngram_model.materialize
+
+    def explaining(rows, label):
+        if label == "gains":
+            rows.explain()
+        return store(rows, label)
+
+    monkeypatch.setattr(ngram_model, "materialize", explaining)
+    monkeypatch.setattr(ngram_model, "SHARD_NGRAMS", 50)
+    rows = [(n, prose(n, 100, 300)) for n in range(5)]
+    assert_scores(spark, rows, rows, order=2, leave_one_out=False)
+    plans = capsys.readouterr().out
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plans) == ["doc_id"] * 2
+    assert re.findall("Generate|MapInArrow", plans) == ["Generate", "MapInArrow"] * 2
+
+
+def test_joined_ngrams_find_their_gains_in_every_shard(spark, monkeypatch):
+    monkeypatch.setattr(ngram_model, "commonest", lambda entries, _: entries.limit(0))
+    monkeypatch.setattr(ngram_model, "SHARD_NGRAMS", 50)
+    rows = [*((n, prose(n, 100, 300)) for n in range(5)), (None, "no id"), (1, "the same id")]
+    assert_scores(spark, rows, rows, order=2, leave_one_out=False)
+
+
+def test_hashes_that_differ_in_few_bits_are_told_apart(spark):
+    hashes = np.array([2**62 + 1, 3, -1, 2, 3, -(2**63), 2**62, -2, 2])
+    ascending, order = ngram_model._sorted(hashes)
+    assert ascending.tolist() == hashes[order].tolist() == sorted(hashes.tolist())
+    assert sorted(order) == list(range(len(hashes)))
+
+    asked = frame(spark, "shard int, ngram long", [(0, 2), (0, 3), (0, 2**50 + 3)])
+    known = frame(spark, "shard int, ngram long, gain double", [(0, 3, 0.5)])
+    assert_same_rows(ngram_model._with_gains(asked, known).select("ngram", "gain"), [(3, 0.5)])
+
+
 def test_an_empty_corpus_knows_no_word(spark):
     assert_scores(spark, [], [(1, "some words"), (2, None)], order=2, leave_one_out=True)
