@@ -1,7 +1,8 @@
 """Byte-level BPE encoding through a table of distinct words, and decoding through a join.
 
-Spark splits texts into words, and the tokenizer sees each distinct word once. The commonest words
-are joined back by a bounded broadcast, so no hot word is ever shuffled, and the rest by a shuffle.
+Tasks split texts into words, Spark counts them, and the tokenizer sees each distinct word once. The
+commonest words are joined back by a bounded broadcast, so no hot word is ever shuffled, and the
+rest by a shuffle.
 """
 
 from __future__ import annotations
@@ -9,34 +10,43 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightloom.llm.batches import binary_array, flat_bytes, offsets_of, whole_groups
+from flightloom.llm.batches import (
+    binary_array,
+    expand,
+    flat_bytes,
+    offsets_of,
+    text_batches,
+    whole_groups,
+)
 from flightloom.llm.columns import doc_id
 from flightloom.llm.frequent import commonest
 from flightloom.llm.steps import in_waves, stored_steps
-from flightloom.llm.tokens import LATIN_LETTERS, WordEncoder, load_tokenizer, read_tokenizer
+from flightloom.llm.tokens import WordEncoder, load_tokenizer, read_tokenizer
 from flightloom.session import session_settings, shuffle_partitions
 
-# A word is white space and what follows it, up to the next white space or, after letters, a
-# punctuation mark. The tokenizer always cuts there too, whichever Unicode version either side has.
-_ANY_WORD = r"(?U)\s*+(?:\p{L}++(?:(?=[.,;:!?])|\S*+)|\S++)|\s+"
+_MARKS = b".,;:!?"
 
-# Java matches a listed alphabet several times faster, so the usual cases are spelled out first.
-WORD = f" [{LATIN_LETTERS}]+(?=[ .,\n])|[.,](?=[ \n])|{_ANY_WORD}"
+# What any Unicode version counts as white space beyond ASCII, and its UTF-8 bytes as numbers.
+_WIDE_SPACES = [*"\x85\xa0\u1680\u180e\u2028\u2029\u202f\u205f\u3000", *map(chr, range(8192, 8204))]
+_WIDE_SPACE_BYTES = [int.from_bytes(space.encode(), "big") for space in _WIDE_SPACES]
 
 COMMON_WORDS = 200_000
 COMMON_WORD_BYTES = 64
 """The broadcast holds at most so many words of at most this size."""
 
-_RUN_WORDS = 1024
+_BATCH_BYTES = 2**22
 
-# Rows of single words or tokens are tiny. Unless batches are limited by rows alone, Spark measures
-# the whole batch after each of them, which costs ten times as much as all other work.
+# Rows of single tokens are tiny. Unless batches are limited by rows alone, Spark measures the whole
+# batch after each of them, which costs ten times as much as all other work.
 TOKEN_ROW_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     "spark.sql.execution.arrow.maxRecordsPerBatch": "100000",
@@ -45,10 +55,21 @@ TOKEN_ROW_SETTINGS = {
 
 @dataclass(frozen=True)
 class WordTable:
-    """The ``ids`` of each distinct ``word`` of a corpus, and a bounded copy of the common ones."""
+    """The ``ids`` of each distinct ``word`` of a corpus, and a bounded copy of the common ones.
+
+    ``marks`` holds the punctuation at which its words were cut.
+    """
 
     words: DataFrame
     common: DataFrame
+    marks: bytes = _MARKS
+
+    @cached_property
+    def shared_common(self) -> Broadcast:
+        """The common words and their ids as two Arrow arrays, sent to each executor once."""
+        columns = self.common.select("word", "ids").toArrow().columns
+        arrays = [column.combine_chunks() for column in columns]
+        return self.common.sparkSession.sparkContext.broadcast(arrays)
 
 
 def _byte_level_definition(tokenizer_file: str) -> str:
@@ -61,8 +82,33 @@ def _byte_level_definition(tokenizer_file: str) -> str:
     return definition
 
 
-def _words():
-    return F.regexp_extract_all("text", F.lit(WORD), 0)
+def _valid_text() -> Column:
+    return F.make_valid_utf8("text").alias("text")
+
+
+def _split_words(texts: pa.Array, marks: bytes) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts end to end, and the ``offsets_of`` each text's words.
+
+    A word ends where ASCII white space follows anything but white space, and where one of the
+    ``marks`` follows an ASCII letter. The tokenizer always cuts there too.
+    """
+    data, offsets = flat_bytes(texts)
+    before, after = data[:-1], data[1:]
+    at_space = (after == ord(" ")) | ((after >= ord("\t")) & (after <= ord("\r")))
+    at_mark = np.zeros(len(after), bool)
+    for mark in marks:
+        at_mark |= after == mark
+    lower = before | 0x20
+    after_letter = (lower >= ord("a")) & (lower <= ord("z"))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (at_space & (before > ord(" "))) | (at_mark & after_letter)
+
+    doubtful = np.flatnonzero(at_space & (before > 0x7F)) + 1
+    tail = sum(data[doubtful - 1 - back].astype(np.int32) << 8 * back for back in range(3))
+    is_cut[doubtful] = ~np.isin([tail, tail & 0xFFFF], _WIDE_SPACE_BYTES).any(axis=0)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return binary_array(data, cuts).view(pa.string()), cuts.searchsorted(offsets)
 
 
 def build_word_table(
@@ -71,6 +117,14 @@ def build_word_table(
     """Encode every distinct word of ``docs`` once, and store the result."""
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(_byte_level_definition(tokenizer_file))
+    special = "".join(token["content"] for token in json.loads(definition.value)["added_tokens"])
+    # A special token is found only within one word, so its own punctuation must not end words.
+    marks = _MARKS.translate(None, special.encode())
+
+    def count_words(batches):
+        for batch in text_batches(batches, _BATCH_BYTES):
+            words, _ = _split_words(batch["text"], marks)
+            yield pa.record_batch(pc.value_counts(words).flatten(), ["word", "n"])
 
     def encode_words(batches):
         encode = WordEncoder(load_tokenizer(definition.value))
@@ -79,23 +133,42 @@ def build_word_table(
             yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
 
     with stored_steps(spark) as keep:
-        counts = docs.select(F.explode(_words()).alias("word")).groupBy("word").count()
+        partial_counts = docs.select(_valid_text()).mapInArrow(count_words, "word string, n long")
+        counts = partial_counts.groupBy("word").agg(F.sum("n").alias("count"))
         words = keep(counts.mapInArrow(encode_words, "word string, count long, ids array<int>"))
         short = words.where(F.octet_length("word") <= COMMON_WORD_BYTES)
-        return WordTable(words.drop("count"), keep(commonest(short, common_words).drop("count")))
+        common = keep(commonest(short, common_words).drop("count"))
+        return WordTable(words.drop("count"), common, marks)
 
 
-def _run_starts(batch: pa.RecordBatch) -> np.ndarray:
-    after_rare_word = np.append(True, batch["word"].is_valid().to_numpy(zero_copy_only=False)[:-1])
-    return np.flatnonzero(after_rare_word | (batch["position"].to_numpy() % _RUN_WORDS == 0))
+def _runs(texts: DataFrame, table: WordTable) -> DataFrame:
+    """A row for each rare ``word`` of a text and one for its end, numbered by ``position``.
 
+    Common words never become rows. Each row holds the ids of those ``leading`` up to it.
+    """
+    common, marks = table.shared_common, table.marks
+
+    def look_up_common_words(batches):
+        common_words, common_ids = common.value
+        for batch in text_batches(batches, _BATCH_BYTES):
+            words, firsts = _split_words(batch["text"], marks)
+            ids = common_ids.take(pc.index_in(words, common_words))
+            rare = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False))
+            rare_counts = np.diff(rare.searchsorted(firsts))
+            rows, positions = expand(rare_counts + 1)
+            is_last, ends = positions == rare_counts[rows], firsts[rows + 1]
+            ends[~is_last] = rare
+            runs = {
+                "doc_id": batch["doc_id"].take(rows),
+                "checksum": batch["checksum"].take(rows),
+                "position": positions.astype(np.int32),
+                "word": words.take(pa.array(ends, mask=is_last)),
+                "leading": pa.ListArray.from_arrays(ids.offsets.take(np.r_[0, ends]), ids.values),
+            }
+            yield pa.record_batch(runs)
 
-def _merge_runs(batches):
-    """Merge the ids of consecutive common words into one row, with the rare word that follows."""
-    for batch, runs in whole_groups(batches, _run_starts):
-        offsets = offsets_of(batch["ids"].value_lengths().fill_null(0).to_numpy())[runs]
-        ids = pa.ListArray.from_arrays(offsets.astype(np.int32), batch["ids"].flatten())
-        yield batch.drop_columns("ids").take(runs[1:] - 1).append_column("leading", ids)
+    schema = "doc_id long, checksum int, position int, word string, leading array<int>"
+    return texts.mapInArrow(look_up_common_words, schema)
 
 
 def encode_documents(docs: DataFrame, table: WordTable) -> DataFrame:
@@ -108,16 +181,7 @@ def encode_documents(docs: DataFrame, table: WordTable) -> DataFrame:
     The result is lazy and is best computed under ``TOKEN_ROW_SETTINGS``, as ``encode_corpus`` does.
     """
     document = ["doc_id", "checksum"]
-    texts = docs.select(doc_id(), F.hash("text").alias("checksum"), "text")
-    words = texts.select(*document, F.posexplode_outer(_words()).alias("at", "word"))
-    looked_up = words.join(F.broadcast(table.common), "word", "left").select(
-        *document,
-        F.coalesce("at", F.lit(0)).alias("position"),
-        F.when(F.col("ids").isNull(), F.col("word")).alias("word"),
-        "ids",
-    )
-    schema = "doc_id long, checksum int, position int, word string, leading array<int>"
-    runs = looked_up.mapInArrow(_merge_runs, schema)
+    runs = _runs(docs.select(doc_id(), F.hash("text").alias("checksum"), _valid_text()), table)
 
     # A run without a rare word gets a key that no word equals, which spreads such runs evenly.
     no_word = F.format_string("no word %d", F.hash(*document, "position"))

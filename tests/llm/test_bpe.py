@@ -39,6 +39,36 @@ def test_ids_equal_the_library_s_wherever_words_are_looked_up(spark, file, libra
     assert_same_rows(found, [(n, tuple(e.ids)) for (n, _), e in zip(rows, encodings)])
 
 
+def test_common_words_never_become_rows(spark, file, library, monkeypatch):
+    texts = [" the cat" * 2000, " the" * 3000]
+    docs = documents(spark, list(enumerate(texts)))
+    rows, map_in_arrow = spark.sparkContext.accumulator(0), type(docs).mapInArrow
+
+    def counted(batches):
+        for batch in batches:
+            rows.add(len(batch))
+            yield batch
+
+    def counting(source, job, schema):
+        return map_in_arrow(source, lambda batches: counted(job(counted(batches))), schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counting)
+    found = dict(encode_documents(docs, build_word_table(docs, file)).collect())
+    assert found == {n: library.encode(text).ids for n, text in enumerate(texts)}
+    assert 0 < rows.value < 20
+
+
+def test_no_white_space_and_no_special_token_is_cut_apart(spark, file, tmp_path):
+    library, extended = Tokenizer.from_file(file), str(tmp_path / "tokenizer.json")
+    library.add_special_tokens(["<|turn:end|>"])
+    library.save(extended)
+    spaces = [*filter(str.isspace, map(chr, range(0x3001))), "\u180e", "\u200b", "\ufeff"]
+    texts = [f"{s} {s} é {s}{s} a{s}\n\nb.{s}  語 c{s}" for s in spaces] + ["so:<|turn:end|>ok."]
+    docs = documents(spark, list(enumerate(texts)))
+    found = dict(encode_documents(docs, build_word_table(docs, extended, 3)).collect())
+    assert found == {n: library.encode(text).ids for n, text in enumerate(texts)}
+
+
 def test_any_ids_decode_as_in_the_library(spark, file, library):
     dice = random.Random(2)
     lists = [[dice.randrange(300) for _ in range(dice.randrange(12))] for _ in range(400)]
