@@ -90,8 +90,10 @@ def clean(
     valid = flatten(raw, feed).where(passes(feed, current_year))
     if feed is not FLIGHTS:
         return valid.selectExpr(*feed.normalisation(columns))
+    # This aggregation sorts, which is faster by a hash. A stream's state is filed by id alone.
+    leading = [] if raw.isStreaming else [F.xxhash64("flight_id")]
     return (
-        valid.groupBy("flight_id")
+        valid.groupBy(*leading, "flight_id")
         .agg(F.min(flight_version(columns)).alias("version"))
         .select(F.col("flight_id").alias("raw_flight_id"), "flight_id", "version", "version.*")
         .selectExpr(*feed.normalisation(columns))

@@ -134,6 +134,7 @@ def spread_join(
     on: str | Sequence[str],
     how: str = "inner",
     hot: HotKeys | None = None,
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join whose hot keys spread over many tasks. It runs no job.
 
@@ -141,15 +142,17 @@ def spread_join(
     because adaptive execution splits large partitions only where a join does not reuse the
     partitioning of an aggregation. It goes by input size, though, and cannot see that a key
     multiplies. Where both sides may repeat a key, pass their ``hot_keys``, which are then salted.
+    The columns ``also_on`` must be equal too, but play no part in which keys are hot.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         # Spark's estimates ignore exploded arrays, so without the hint it may pick the wrong side.
-        return rows.join(F.broadcast(lookup), keys, how)
+        return rows.join(F.broadcast(lookup), [*keys, *also_on], how)
     rows, lookup = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, lookup))
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"The two sides must have the same types for {', '.join(keys)}.")
-    keys.append("_hash")
+    # Spark sorts fastest by the first eight bytes, which ids tend to share and hashes do not.
+    keys = ["_hash", *keys, *also_on]
     if hot is None or not hot.row_parts:
         return rows.join(lookup, keys, how).drop("_hash")
 

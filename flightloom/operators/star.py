@@ -20,6 +20,7 @@ from flightloom.operators.crew import crew_fact_counts
 from flightloom.operators.frames import union_all
 from flightloom.operators.keys import number_rows
 from flightloom.operators.skew import (
+    HotKeys,
     across_cores,
     block_join,
     clustered,
@@ -65,6 +66,13 @@ def _fact_values(fact: Fact, rows: DataFrame, calendar: Calendar) -> DataFrame:
     return rows.select(*fact.unkeyed_columns)
 
 
+def _look_up(rows: DataFrame, keys: DataFrame, on: str, hot: HotKeys, *also_on: str) -> DataFrame:
+    if on == DIM_CREW.natural_id and not fits_broadcast(keys):
+        # A merge join leaves the facts of a person next to each other.
+        keys = keys.hint("merge")
+    return spread_join(rows, keys, on, hot=hot, also_on=also_on)
+
+
 def link_facts(
     fact: Fact,
     rows: DataFrame,
@@ -80,15 +88,43 @@ def link_facts(
     linked = across_cores(values) if fact is schema.ASSIGNMENTS else values
     lookups = {d.natural_id: table.select(d.key, d.natural_id) for d, table in dimensions.items()}
     for natural_id, hot in hot_keys(values, lookups).items():
-        lookup = lookups[natural_id]
-        if natural_id == DIM_CREW.natural_id and not fits_broadcast(lookup):
-            # A merge join leaves the facts of a person next to each other.
-            lookup = lookup.hint("merge")
-        linked = spread_join(linked, lookup, natural_id, hot=hot)
+        linked = _look_up(linked, lookups[natural_id], natural_id, hot)
     declared = (f"CAST({field.name} AS {field.type}) AS {field.name}" for field in fact.fields)
     return linked.selectExpr(*declared, *fact.natural_ids)
 
 
+def gained_assignments(
+    earlier: DataFrame,
+    arrived: DataFrame,
+    known: Mapping[Dimension, DataFrame],
+    added: Mapping[Dimension, DataFrame],
+) -> DataFrame:
+    """The crew facts whose assignment has just ``arrived``, or that hold an ``added`` key.
+
+    Each dimension is joined once. A new pair of assignment and flight meets all keys of its person
+    and an old pair only the added ones, so the m * n facts from before are never formed again.
+    """
+
+    def flagged(old: DataFrame, new: DataFrame, flag: str, *columns: str) -> DataFrame:
+        parts = ((old, False), (new, True))
+        return union_all(rows.select(*columns, F.lit(value).alias(flag)) for rows, value in parts)
+
+    fact = schema.ASSIGNMENTS
+    duties = flagged(earlier, arrived, "_new_duty", *fact.unkeyed_columns)
+    flights, crew = (
+        flagged(known[d], added[d], "_new_key", d.key, d.natural_id) for d in (DIM_FLIGHT, DIM_CREW)
+    )
+    meets = F.explode(F.expr("IF(_new_key, array(true, false), array(true))"))
+    crew = crew.withColumn("_new_pair", meets).drop("_new_key")
+    hot = hot_keys(duties, {"flight_id": flights, "crew_id": crew})
+    pairs = (
+        _look_up(across_cores(duties), flights, "flight_id", hot["flight_id"])
+        .withColumn("_new_pair", F.expr("_new_duty OR _new_key"))
+        .drop("flight_id", "_new_duty", "_new_key")
+    )
+    return _look_up(pairs, crew, "crew_id", hot["crew_id"], "_new_pair").select(*fact.columns)
+
+
 def with_flight_id(facts: DataFrame, dim_flight: DataFrame) -> DataFrame:
     """Add the ``flight_id`` that each fact's ``flight_key`` stands for."""
     return spread_join(facts, dim_flight.select("flight_key", "flight_id"), "flight_key")

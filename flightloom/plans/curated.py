@@ -14,11 +14,11 @@ from flightloom.feeds import FLIGHTS, GATES, TURNAROUNDS
 from flightloom.operators.cleanse import CleanFeeds, clean_feeds, flight_changes
 from flightloom.operators.frames import union_all
 from flightloom.operators.keys import number_rows
-from flightloom.operators.skew import many_to_many_join, spread_join
-from flightloom.operators.star import Star, airport_dimension, link_facts
+from flightloom.operators.skew import fits_broadcast, many_to_many_join, spread_join
+from flightloom.operators.star import Star, airport_dimension, gained_assignments, link_facts
 from flightloom.plans.warehouse import RawFeeds
 from flightloom.schema import DIM_AIRCRAFT, DIM_FLIGHT, OPERATIONS, Calendar, Dimension, Fact
-from flightloom.session import concurrently, together
+from flightloom.session import concurrently, hash_joins, together
 from flightloom.sources.scratch import job_scratch, materialize
 from flightloom.sources.store import Commit, Snapshot, Store
 
@@ -36,7 +36,7 @@ def build_star(
     Keys are given out afresh, so the tables change in one commit and no older table survives.
     ``staged`` passes clean tables that were already stored from the same ``raw`` state.
     """
-    with job_scratch(curated.spark), curated.commit() as commit:
+    with hash_joins(curated.spark), job_scratch(curated.spark), curated.commit() as commit:
         star = Star(curated.spark, staged or clean_feeds(raw, current_year), tables, calendar)
         commit.tables.clear()
         concurrently(curated.spark, lambda name: commit.replace(name, star.table(name)), tables)
@@ -57,7 +57,7 @@ def refresh_star(curated: Store, raw: RawFeeds) -> Snapshot:
     Only changes are written, in one commit that also records how far the raw layer has been read,
     so repeating or restarting a refresh changes nothing further.
     """
-    with job_scratch(curated.spark), curated.commit() as commit:
+    with hash_joins(curated.spark), job_scratch(curated.spark), curated.commit() as commit:
         is_complete = all(name in commit for name in schema.CURATED_TABLES)
         if not is_complete or commit.notes["history"] != raw.history:
             raise ValueError("A refresh needs a complete star built from the same feed history.")
@@ -67,6 +67,10 @@ def refresh_star(curated: Store, raw: RawFeeds) -> Snapshot:
     return curated.snapshot()
 
 
+def _unmatched(fact: Fact) -> str:
+    return f"unmatched_{fact.name}"
+
+
 class _Refresh:
     """One incremental refresh: first the dimensions, then the facts.
 
@@ -84,12 +88,20 @@ class _Refresh:
         self.arrived = raw.loaded_since(commit.notes["raw_commit"])
         self.new_rows = clean_feeds(self.arrived, commit.notes["current_year"])
         self.all_rows = clean_feeds(raw, commit.notes["current_year"])
+        earlier = RawFeeds(raw.loads.store.snapshot(commit.notes["raw_commit"]))
+        self.earlier_rows = clean_feeds(earlier, commit.notes["current_year"])
         self.added: dict[Dimension, DataFrame] = {}
         self.changed_flights: DataFrame | None = None
 
     def run(self) -> None:
         spark = self.commit.store.spark
-        self.added = concurrently(spark, self._update_dimension, schema.KEYED_DIMENSIONS.values())
+        self.added, *_ = together(
+            spark,
+            partial(concurrently, spark, self._update_dimension, schema.KEYED_DIMENSIONS.values()),
+            partial(self._note_unmatched, schema.DISRUPTIONS),
+            partial(self._note_unmatched, schema.CLEARANCES),
+            self._note_ground_airports,
+        )
         facts = (partial(self._update_fact, fact) for fact in schema.FACTS.values())
         together(spark, *facts, self._replace_airports)
 
@@ -114,14 +126,16 @@ class _Refresh:
         self.commit.upsert(DIM_FLIGHT.name, self.changed_flights.select(*DIM_FLIGHT.columns), [key])
         return inserted
 
-    def _replace_airports(self) -> None:
-        """A replaced version may have been the last to name an airport, so list them anew."""
+    def _note_ground_airports(self) -> None:
         is_noted = schema.GROUND_AIRPORTS in self.commit
         unread = self.new_rows if is_noted else self.all_rows
         noted = self.commit.read(schema.GROUND_AIRPORTS, "airport_code string")
         codes = union_all([noted, *(unread(feed, "airport_code") for feed in (GATES, TURNAROUNDS))])
-        ground = self.commit.replace(schema.GROUND_AIRPORTS, codes.distinct())
-        flights = self.commit.read(DIM_FLIGHT.name)
+        self.commit.replace(schema.GROUND_AIRPORTS, codes.distinct())
+
+    def _replace_airports(self) -> None:
+        """A replaced version may have been the last to name an airport, so list them anew."""
+        flights, ground = map(self.commit.read, (DIM_FLIGHT.name, schema.GROUND_AIRPORTS))
         self.commit.replace(schema.DIM_AIRPORT, airport_dimension(flights, ground))
 
     def _link(self, fact: Fact, rows: DataFrame, keys: dict[Dimension, DataFrame]) -> DataFrame:
@@ -137,6 +151,14 @@ class _Refresh:
         else:
             self.commit.append(fact.name, self._gained_facts(fact), fact.cluster_by)
 
+    def _note_unmatched(self, fact: Fact) -> None:
+        """Set aside the rows of a fact with one dimension whose id was unknown until now."""
+        (dimension,) = fact.dimensions
+        unread = self.new_rows if _unmatched(fact) in self.commit else self.all_rows
+        rows, natural_id = unread(fact.feed, *fact.feed_columns), dimension.natural_id
+        known_ids = self.commit.base.read(dimension.name).select(natural_id)
+        self.commit.append(_unmatched(fact), spread_join(rows, known_ids, natural_id, "anti"))
+
     def _gained_facts(self, fact: Fact) -> DataFrame:
         """What a fact with one dimension gains, without another pass over its feed.
 
@@ -144,53 +166,50 @@ class _Refresh:
         known and gets a further key takes a copy of the facts of its first key.
         """
         (dimension,) = fact.dimensions
-        key, natural_id, waiting = dimension.key, dimension.natural_id, f"unmatched_{fact.name}"
+        key, natural_id = dimension.key, dimension.natural_id
         known, added = self.commit.base.read(dimension.name), self.added[dimension]
         new_rows = self.new_rows(fact.feed, *fact.feed_columns)
-        all_rows, known_ids = self.all_rows(fact.feed, *fact.feed_columns), known.select(natural_id)
-        unread = new_rows if waiting in self.commit else all_rows
-        self.commit.append(waiting, spread_join(unread, known_ids, natural_id, "anti"))
-
-        matched = spread_join(new_rows, known_ids, natural_id, "semi")
-        parts = [self._link(fact, matched, {dimension: self.commit.read(dimension.name)})]
         if added.isEmpty():
-            return parts[0]
+            return self._link(fact, new_rows, {dimension: known})
 
         relisted = known.join(added, natural_id, "semi").groupBy(natural_id)
-        first_keys = materialize(relisted.agg(F.min(key).alias("first_key")), "first-keys")
-        newcomers = added.join(first_keys, natural_id, "anti")
-        parts.append(self._link(fact, self.commit.read(waiting), {dimension: newcomers}))
-        lowest, highest = first_keys.agg(F.min("first_key"), F.max("first_key")).first()
+        first_keys = relisted.agg(F.min(key).alias("first_key"))
+        added = added.select(key, natural_id).join(first_keys, natural_id, "left")
+        added = materialize(added, "added-keys")
+        newcomers = added.where("first_key IS NULL")
+        further = materialize(added.where("first_key IS NOT NULL"), "further-keys")
+        of_known_ids = union_all(keys.select(key, natural_id) for keys in (known, further))
+        parts = together(
+            self.commit.store.spark,
+            partial(self._link, fact, new_rows, {dimension: of_known_ids}),
+            partial(self._link, fact, self.commit.read(_unmatched(fact)), {dimension: newcomers}),
+        )
+        lowest, highest = further.agg(F.min("first_key"), F.max("first_key")).first()
         if lowest is not None:
             stored = self.commit.base.read(fact.name).where(F.col(key).between(lowest, highest))
             originals = stored.withColumnRenamed(key, "first_key")
-            further = added.join(first_keys, natural_id).select("first_key", key)
-            copies = many_to_many_join(originals, materialize(further, "keys"), "first_key")
+            copies = many_to_many_join(originals, further.select("first_key", key), "first_key")
             parts.append(copies.select(*fact.columns))
         return materialize(union_all(parts), "gained-facts")
 
     def _gained_assignments(self) -> DataFrame:
         """The facts of any assignment with a new key, and of new assignments with only old keys.
 
-        Every new assignment gives its person a new key, which matches all their earlier ones. Those
-        are found in one scan of the feed. A fact with two new keys counts under the first of them.
+        Every new assignment gives its person a new key, which matches all their earlier ones. If
+        the new ids can be broadcast, one scan picks those out and the rest are never shuffled.
         """
         fact = schema.ASSIGNMENTS
-        rows = self.all_rows(fact.feed, *fact.feed_columns)
-        grown = [dimension for dimension in fact.dimensions if not self.added[dimension].isEmpty()]
-        for dimension in grown:
-            new_ids = self.added[dimension].select(dimension.natural_id).distinct()
-            marked = new_ids.withColumn(dimension.name, F.lit(True))
-            rows = spread_join(rows, marked, dimension.natural_id, "left")
-        has_new_key = F.coalesce(*(dimension.name for dimension in grown), F.lit(False))
-        rows = materialize(rows.where(has_new_key), "matches")
-
-        keys = {dimension: self.commit.read(dimension.name) for dimension in fact.dimensions}
-        parts = []
-        for dimension in grown:
-            parts.append(self._link(fact, rows, keys | {dimension: self.added[dimension]}))
-            keys[dimension] = self.commit.base.read(dimension.name)
-        return union_all([*parts, self._link(fact, self.new_rows(fact.feed), keys)])
+        earlier = self.earlier_rows(fact.feed, *fact.feed_columns)
+        marks = {
+            d: self.added[d].select(d.natural_id).distinct().withColumn(d.name, F.lit(True))
+            for d in fact.dimensions
+        }
+        if all(map(fits_broadcast, marks.values())):
+            for dimension, marked in marks.items():
+                earlier = spread_join(earlier, marked, dimension.natural_id, "left")
+            earlier = materialize(earlier.where(F.coalesce(*(d.name for d in marks))), "matches")
+        known = {dimension: self.commit.base.read(dimension.name) for dimension in fact.dimensions}
+        return gained_assignments(earlier, self.new_rows(fact.feed), known, self.added)
 
     def _replace_operations(self) -> None:
         """Work out anew the operations of each flight id with a new version or aircraft listing."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -17,12 +17,14 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+_HASH_JOIN_LIMIT = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing rather than sorting wherever each partition of one side proves this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    _HASH_JOIN_LIMIT: "64m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -70,6 +72,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def hash_joins(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, join without sorting where one side's partitions prove small enough.
+
+    Unless the session has a limit of its own for that, it is the advisory size of a partition.
+    """
+    limit = {_HASH_JOIN_LIMIT: spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")}
+    return session_settings(spark, {} if spark.conf.get(_HASH_JOIN_LIMIT, None) else limit)
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
