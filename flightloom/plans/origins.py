@@ -13,8 +13,10 @@ from flightloom.feeds import ALERTS, EVENTS, TURNAROUNDS
 from flightloom.functions.punctuality import ON_TIME_PERCENTAGE, is_delayed
 from flightloom.operators.cleanse import CleanFeeds, clean_feeds
 from flightloom.operators.frames import totals, union_all
+from flightloom.operators.skew import fits_broadcast
 from flightloom.plans.warehouse import Warehouse
 from flightloom.schema import CHANGED_FLIGHTS, DIM_FLIGHT, OPERATIONS, ORIGIN_PUNCTUALITY
+from flightloom.session import hash_joins
 from flightloom.sources.scratch import job_scratch, materialize
 from flightloom.sources.store import Snapshot
 
@@ -58,11 +60,12 @@ def update_origin_punctuality(warehouse: Warehouse) -> None:
     """Bring the live table up to the star's latest commit.
 
     After a rebuild of the star everything is counted. After a refresh only the flight ids that it
-    touched are: what they added before is taken away, and what they add now is put in.
+    touched are: what they added before is taken away, and what they add now is put in. If they are
+    too many to broadcast, picking them out costs more than adding up the stored counts again.
     """
     star, target = warehouse.curated.snapshot(), warehouse.live(ORIGIN_PUNCTUALITY)
     raw, year = warehouse.raw_feeds(star.notes["raw_commit"]), star.notes["current_year"]
-    with job_scratch(warehouse.spark), target.commit() as commit:
+    with hash_joins(warehouse.spark), job_scratch(warehouse.spark), target.commit() as commit:
         seen = warehouse.curated.snapshot(commit.notes.get("star_commit", 0))
         if seen.number == star.number:
             return
@@ -74,13 +77,16 @@ def update_origin_punctuality(warehouse: Warehouse) -> None:
             gained = commit.append(_ACTIVITY, _activity(arrived)).select("flight_id")
             changed = star.appended_since(CHANGED_FLIGHTS, seen.number, "flight_id string")
             ids = materialize(gained.union(changed).distinct(), "flight-ids")
-            before = _origin_totals(seen, commit.base.read(_ACTIVITY), ids)
-            parts = [
-                commit.read(_TOTALS),
-                before.withColumns({count: -F.col(count) for count in _PER_ORIGIN}),
-                _origin_totals(star, commit.read(_ACTIVITY), ids),
-            ]
-            sums = union_all(parts).groupBy("origin_airport").agg(*totals(*_PER_ORIGIN))
+            if fits_broadcast(ids):
+                before = _origin_totals(seen, commit.base.read(_ACTIVITY), ids)
+                parts = [
+                    commit.read(_TOTALS),
+                    before.withColumns({count: -F.col(count) for count in _PER_ORIGIN}),
+                    _origin_totals(star, commit.read(_ACTIVITY), ids),
+                ]
+                sums = union_all(parts).groupBy("origin_airport").agg(*totals(*_PER_ORIGIN))
+            else:
+                sums = _origin_totals(star, commit.read(_ACTIVITY))
         figures = commit.replace(_TOTALS, sums.where("flights > 0")).selectExpr(
             "origin_airport",
             "operations",

@@ -13,7 +13,8 @@ from flightloom.feeds import ALERTS, EVENTS, FEEDS, FLIGHTS, Feed
 from flightloom.plans.catalog import Catalog
 from flightloom.plans.curated import build_star, refresh_star
 from flightloom.plans.origins import update_origin_punctuality
-from flightloom.plans.warehouse import Warehouse
+from flightloom.plans.warehouse import RawFeeds, Warehouse
+from flightloom.session import together
 from flightloom.streaming import monitors
 from flightloom.streaming.cycles import CATCH_UP, REFRESH_INTERVAL, await_all, scheduled
 from flightloom.streaming.ingest import ingest
@@ -36,12 +37,13 @@ def _keep_staged(
     return keep_clean(table, rows, feed, current_year, every, extend=built_from is not None)
 
 
-def _advance_star(warehouse: Warehouse, current_year: int) -> None:
+def _advance_star(warehouse: Warehouse, current_year: int, raw: RawFeeds | None = None) -> None:
     """Bring the star and the figures per origin up to the raw layer. Repeating it does no harm."""
+    raw = raw or warehouse.raw_feeds()
     if warehouse.curated.snapshot().number:
-        refresh_star(warehouse.curated, warehouse.raw_feeds())
+        refresh_star(warehouse.curated, raw)
     else:
-        build_star(warehouse.curated, warehouse.raw_feeds(), current_year)
+        build_star(warehouse.curated, raw, current_year)
     update_origin_punctuality(warehouse)
 
 
@@ -72,18 +74,31 @@ def follow(
 ) -> None:
     """Load streams of deliveries, and keep every layer and the punctuality per origin current.
 
-    All tables can be read by name meanwhile. ``with_monitors`` also keeps the other live tables.
-    This returns when a stream fails or, with ``CATCH_UP``, when all that has arrived is processed.
+    Loading and staging begin while the star is still being brought up to the rows that were there
+    at the start. From then on all tables can be read by name. ``with_monitors`` also keeps the
+    other live tables. This returns when a stream fails or, with ``CATCH_UP``, when all that has
+    arrived is processed.
     """
-    _advance_star(warehouse, current_year)
-    Catalog.register(warehouse)
-    loads = [ingest(warehouse.raw, files, kind, every) for kind, files in deliveries.items()]
-    if every is CATCH_UP:
-        await_all(*loads)
-    await_all(
-        *loads,
-        _keep_star(warehouse, current_year, every),
-        *(_keep_staged(warehouse, feed, current_year, every) for feed in FEEDS),
-        keep_audit(warehouse.audit, warehouse.raw_feeds().stream(FLIGHTS), every),
-        *(_keep_monitors(warehouse, every) if with_monitors else ()),
-    )
+    at_start = warehouse.raw_feeds()
+    streams: list[StreamingQuery] = []
+
+    def prepare_star() -> None:
+        _advance_star(warehouse, current_year, at_start)
+        Catalog.register(warehouse)
+
+    def start_feeds() -> None:
+        for kind, files in deliveries.items():
+            streams.append(ingest(warehouse.raw, files, kind, every))
+        if every is CATCH_UP:
+            await_all(*streams)
+        for feed in FEEDS:
+            streams.append(_keep_staged(warehouse, feed, current_year, every))
+        streams.append(keep_audit(warehouse.audit, warehouse.raw_feeds().stream(FLIGHTS), every))
+
+    try:
+        together(warehouse.spark, prepare_star, start_feeds)
+        streams.append(_keep_star(warehouse, current_year, every))
+        await_all(*streams, *(_keep_monitors(warehouse, every) if with_monitors else ()))
+    finally:
+        for stream in streams:
+            stream.stop()

@@ -71,7 +71,9 @@ def keep_audit(
             return
         earlier = audit.merge_summaries(seen.recall(seen.arrived, ["flight_id"]))
         before = materialize(earlier, "earlier-flights")
-        after = audit.merge_summaries(union_all([before, seen.arrived]))
+        after = seen.arrived
+        if not before.isEmpty():
+            after = audit.merge_summaries(union_all([before, after]))
         counts = [
             commit.read(_LATEST_AUDIT, audit.AUDIT_SCHEMA),
             audit.contributions(after),
