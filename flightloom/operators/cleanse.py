@@ -25,17 +25,20 @@ _RANKING = ", ".join(
 )
 
 # Versions first compete within salted heats, and only the winners of those then meet, so that no
-# task has to rank all rows of a hot or missing flight id.
+# task has to rank all rows of a hot or missing flight id. The id's hash makes the sorts faster.
 _REJECTED_FLIGHTS = """
     WITH drawn AS (
-        SELECT *, pmod(xxhash64(spark_partition_id(), {columns}), 4096) AS heat FROM {source}
+        SELECT *, xxhash64(flight_id) AS id_hash,
+            pmod(xxhash64(spark_partition_id(), {columns}), 4096) AS heat
+        FROM {source}
     ), heats AS (
         SELECT *, row_number() OVER (
-            PARTITION BY flight_id, heat ORDER BY {ranking}) > 1 AS lost_heat
+            PARTITION BY id_hash, flight_id, heat ORDER BY {ranking}) > 1 AS lost_heat
         FROM drawn
     ), finals AS (
         SELECT *, row_number() OVER (
-            PARTITION BY flight_id, IF(lost_heat, heat, -1) ORDER BY {ranking}) > 1 AS lost_final
+            PARTITION BY id_hash, flight_id, IF(lost_heat, heat, -1)
+            ORDER BY {ranking}) > 1 AS lost_final
         FROM heats
     )
     SELECT {columns} FROM finals WHERE lost_heat OR lost_final OR NOT {passes}"""

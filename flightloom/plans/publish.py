@@ -9,21 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.feeds import FEEDS, Feed
+from flightloom.feeds import FEEDS, FLIGHTS, Feed
 from flightloom.operators import cleanse
 from flightloom.operators.frames import labelled, union_all
 from flightloom.operators.kpis import KPI_VIEWS, kpi
 from flightloom.operators.masking import MASK, READABLE_LAYERS, TRUSTED_ROLES, masked_star
 from flightloom.plans.warehouse import RETIRED, RawFeeds, Warehouse
-from flightloom.schema import STAR_TABLES
+from flightloom.schema import KEYED_FLIGHTS, STAR_TABLES
 from flightloom.session import concurrently
 from flightloom.sources.files import Folder
 from flightloom.sources.store import Snapshot
 
 
-def _clean_table(warehouse: Warehouse, raw: RawFeeds, feed: Feed, year: int) -> DataFrame:
-    """The stored clean table if it was built from this state of the feeds, else a fresh one."""
-    staged = warehouse.staging(feed).snapshot()
+def _clean_table(warehouse: Warehouse, raw: RawFeeds, feed: Feed, star: Snapshot) -> DataFrame:
+    """The clean rows that were stored from the star's state of the feeds, else fresh ones."""
+    if feed is FLIGHTS and KEYED_FLIGHTS in star:
+        return star.read(KEYED_FLIGHTS).select(*feed.columns)
+    staged, year = warehouse.staging(feed).snapshot(), star.notes["current_year"]
     state = [staged.notes.get(note) for note in ("raw_commit", "current_year", "generation")]
     if state == [raw.loads.number, year, staged.number]:
         return staged.read(feed.clean_table).select(*feed.columns)
@@ -40,7 +42,7 @@ def _relations(warehouse: Warehouse, role: str) -> dict[str, DataFrame]:
     year = star.notes["current_year"]
     for feed in FEEDS:
         if "stg" in layers:
-            relations[f"stg.{feed.clean_table}"] = _clean_table(warehouse, raw, feed, year)
+            relations[f"stg.{feed.clean_table}"] = _clean_table(warehouse, raw, feed, star)
             relations[f"stg.{feed.reject_view}"] = cleanse.rejected(raw(feed), feed, year)
         if "raw" in layers:
             relations[f"raw.{feed.table}"] = raw(feed)
